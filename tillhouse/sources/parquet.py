@@ -1,0 +1,25 @@
+"""Plain Parquet tables, and DataFrames that need no reading at all."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def save_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet table and return it as read back. An existing path is refused."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def literal_table(spark: SparkSession, schema: str, rows: Iterable[Mapping] = ()) -> DataFrame:
+    """A DataFrame of a few given rows, such as a job's arguments. Columns that a row omits are null.
+
+    Going through Arrow makes it a constant of the plan, which needs no Python worker and has a known size.
+    """
+    struct = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), schema=to_arrow_schema(struct)), struct)

@@ -1,0 +1,36 @@
+"""Intermediate results, kept in the folder that all machines share so that they survive a lost executor."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints. Only a single-machine session may go without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/tillhouse/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and keep them as a reliable checkpoint, for a result that is used more than once."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()

@@ -1,0 +1,140 @@
+"""The store: the 50 fact tables, however they are grouped into physical tables."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse import layouts
+from tillhouse.functions.fields import format_sql
+from tillhouse.functions.records import joined_line_sql
+from tillhouse.layouts import COMMON_FIELDS, LAYOUTS, Field, Kind, Layout, layout_of
+
+Transform = Callable[[DataFrame], DataFrame]
+
+# Reserved by name, but it holds the amount of bonus that expired.
+_EXPIRED_BONUS = (layouts.BONUS, "reserved_20")
+
+
+@dataclass(frozen=True)
+class Stack:
+    """A physical table that holds the records of one or more layouts, with one column per field name."""
+
+    name: str
+    layouts: tuple[Layout, ...]
+    keeps_reserved: bool = True
+
+    def keeps(self, layout: Layout, field: Field) -> bool:
+        """Whether this table has the values of that field for the records of that layout."""
+        return self.keeps_reserved or not field.is_reserved or (layout, field.name) == _EXPIRED_BONUS
+
+    @property
+    def kinds(self) -> dict[str, Kind]:
+        """The field columns. Where layouts disagree about a name, the first one decides its type."""
+        kinds: dict[str, Kind] = {}
+        for layout in self.layouts:
+            for field in layout.fields:
+                if self.keeps(layout, field):
+                    kinds.setdefault(field.name, field.kind)
+        return kinds
+
+    @property
+    def schema(self) -> str:
+        first, *rest = [f"{name} {kind.sql_type}" for name, kind in self.kinds.items()]
+        return ", ".join([first, "source_folder STRING", "table_name STRING", *rest])
+
+    def record_line_sql(self) -> str:
+        """SQL for a row as a line of a file: all fields of its layout, null as empty, with semicolons between."""
+        kinds = self.kinds
+
+        def text_of(layout: Layout, field: Field) -> str:
+            return f"coalesce({format_sql(field.name, kinds[field.name])}, '')" if self.keeps(layout, field) else "''"
+
+        return joined_line_sql(self.layouts, text_of)
+
+
+TX_ITEM = Stack("tx_item", (layouts.ITEM,))
+TX_DOCUMENT = Stack("tx_document", (layouts.DOCUMENT,))
+TX_PAYMENT = Stack("tx_payment", (layouts.FISCAL_PAYMENT, layouts.NON_FISCAL_PAYMENT))
+TX_OTHER = Stack(
+    "tx_other",
+    tuple(layout for layout in LAYOUTS if layout not in TX_ITEM.layouts + TX_DOCUMENT.layouts + TX_PAYMENT.layouts),
+    keeps_reserved=False,
+)
+#: The four wide tables that the analyses read.
+ANALYSIS_STACKS = (TX_ITEM, TX_DOCUMENT, TX_PAYMENT, TX_OTHER)
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def _union(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, frames)
+
+
+@dataclass(frozen=True)
+class Store:
+    """Read access to the fact tables. A physical table is opened only if a result needs it.
+
+    Attributes:
+        stacks: The physical tables.
+        read: Opens one of them.
+        extra_columns: Columns that all of them have besides the fields, passed on to every result.
+        visible: Takes out the rows that a later load replaced or deleted.
+    """
+
+    stacks: Sequence[Stack]
+    read: Callable[[Stack], DataFrame]
+    extra_columns: tuple[str, ...] = ()
+    visible: Transform = _unchanged
+
+    def narrowed(self, select: Transform, adds: Sequence[str] = ()) -> Store:
+        """The store with a filter or join applied to each physical table, before any line is formatted."""
+        return replace(self, read=lambda stack: select(self.read(stack)), extra_columns=(*self.extra_columns, *adds))
+
+    def keys(self) -> DataFrame:
+        """One row per stored record, with its table, its source and the fields that all layouts share."""
+        return self._across_stacks(lambda stack: [])
+
+    def lines(self) -> DataFrame:
+        """As :meth:`keys`, with the whole record as text in ``record_line``."""
+        return self._across_stacks(lambda stack: [f"{stack.record_line_sql()} AS record_line"])
+
+    def rows_of(self, stack: Stack) -> DataFrame:
+        """The records of one physical table, with its own columns."""
+        return self.visible(self.read(stack))
+
+    def table(self, name: str) -> DataFrame:
+        """One fact table, with all fields of its layout."""
+        layout = layout_of(name)
+        return self.restacked(Stack(name, (layout,))).where(F.col("table_name") == name)
+
+    def restacked(self, target: Stack) -> DataFrame:
+        """The records of the target's layouts, with the target's columns."""
+        parts = [
+            self._reshaped(stack, layout, target)
+            for stack in self.stacks
+            for layout in stack.layouts
+            if layout in target.layouts
+        ]
+        return self.visible(_union(parts))
+
+    def _across_stacks(self, more: Callable[[Stack], list[str]]) -> DataFrame:
+        shared = ["table_name", "source_folder", *(field.name for field in COMMON_FIELDS), *self.extra_columns]
+        return self.visible(_union(self.read(stack).selectExpr(*shared, *more(stack)) for stack in self.stacks))
+
+    def _reshaped(self, stack: Stack, layout: Layout, target: Stack) -> DataFrame:
+        present = {field.name for field in layout.fields if stack.keeps(layout, field) and target.keeps(layout, field)}
+        first, *rest = [
+            f"CAST({name if name in present else 'NULL'} AS {kind.sql_type}) AS {name}"
+            for name, kind in target.kinds.items()
+        ]
+        rows = self.read(stack)
+        if len(stack.layouts) > 1:
+            rows = rows.where(F.col("table_name").isin(*layout.tables))
+        return rows.selectExpr(first, "source_folder", "table_name", *rest, *self.extra_columns)

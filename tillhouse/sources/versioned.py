@@ -1,0 +1,154 @@
+"""Parquet tables that change together or not at all.
+
+A writer puts new data into folders of its own, ``<root>/<table>/attempt=<name>``, and then publishes one small
+file, ``<root>/commits/<version>.json``, that lists the folders making up each table. Readers go by that list. A
+writer that stops half-way thus leaves only folders that nobody reads, and every old version stays readable.
+Nothing is ever overwritten or removed. One writer at a time is assumed; a second is refused when it commits.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.sources.hadoop import Folder
+from tillhouse.sources.parquet import literal_table
+
+#: The column that says which attempt wrote a row. Names sort in the order of their commits.
+ATTEMPT = "attempt"
+#: In a keyed table, the column that marks a row as the removal of its key.
+REMOVED = "removed"
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer committed first. Nothing of this attempt is visible, and it can be run again."""
+
+
+def version_of(attempt: str) -> int:
+    """The version that an attempt became, from its name."""
+    return int(attempt.partition("-")[0])
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """All tables as of one commit. Version 0 is the empty state before the first.
+
+    Attributes:
+        parts: For each table, the attempts whose folders make it up, oldest first.
+        notes: Small facts that writers commit along with the data, such as the last stream batch taken.
+    """
+
+    spark: SparkSession
+    root: str
+    version: int = 0
+    parts: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    notes: Mapping[str, object] = field(default_factory=dict)
+
+    def attempts(self, table: str) -> list[str]:
+        return list(self.parts.get(table, []))
+
+    def attempts_since(self, table: str, other: Snapshot) -> list[str]:
+        """The attempts that are part of a table here but not in the other snapshot."""
+        return sorted(set(self.attempts(table)) - set(other.attempts(table)))
+
+    def read_attempts(self, table: str, schema: str, attempts: Sequence[str]) -> DataFrame:
+        """What the given attempts wrote to a table, with the ``attempt`` column."""
+        schema = f"{schema}, {ATTEMPT} STRING"
+        if not attempts:
+            return literal_table(self.spark, schema)
+        folders = [f"{self.root}/{table}/{ATTEMPT}={attempt}" for attempt in attempts]
+        return self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*folders)
+
+    def read(self, table: str, schema: str) -> DataFrame:
+        """All rows of a table; none if it has never been written."""
+        return self.read_attempts(table, schema, self.attempts(table)).drop(ATTEMPT)
+
+    def read_keyed(self, table: str, schema: str, key: Sequence[str]) -> DataFrame:
+        """A table in which a later attempt's row replaces, or removes, an earlier one with the same key."""
+        attempts = self.attempts(table)
+        rows = self.read_attempts(table, f"{schema}, {REMOVED} BOOLEAN", attempts)
+        columns = [column for column in rows.columns if column not in (ATTEMPT, REMOVED)]
+        if len(attempts) > 1:
+            # One aggregate per column rather than one over a struct, so that unused columns are still pruned.
+            values = [column for column in [*columns, REMOVED] if column not in key]
+            rows = rows.groupBy(*key).agg(*[F.max_by(column, ATTEMPT).alias(column) for column in values])
+        return rows.where(~F.col(REMOVED).eqNullSafe(True)).select(columns)
+
+
+class Attempt:
+    """Writes that nobody sees until :meth:`commit`. Each table may be written once, different ones concurrently."""
+
+    def __init__(self, tables: VersionedTables, base: Snapshot, version: int) -> None:
+        self.name = f"{version:010d}-{uuid.uuid4().hex[:8]}"
+        self.base = base
+        self.notes = dict(base.notes)
+        self._tables = tables
+        self._parts = dict(base.parts)
+
+    def append(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), instead_of: Collection[str] = ()
+    ) -> None:
+        """Add rows to a table, and leave out of it what the attempts in ``instead_of`` wrote."""
+        rows.write.partitionBy(*partition_by).parquet(f"{self.base.root}/{table}/{ATTEMPT}={self.name}")
+        self._parts[table] = [*(part for part in self.base.attempts(table) if part not in instead_of), self.name]
+
+    def written(self, table: str, schema: str) -> DataFrame:
+        """Read back what this attempt wrote to a table."""
+        return self.base.read_attempts(table, schema, [self.name]).drop(ATTEMPT)
+
+    def preview(self) -> Snapshot:
+        """The tables as they would be if the attempt committed now."""
+        return replace(self.base, version=version_of(self.name), parts=dict(self._parts), notes=dict(self.notes))
+
+    def commit(self) -> Snapshot:
+        """Make everything written so far visible, in one step."""
+        snapshot = self.preview()
+        self._tables.publish(snapshot)
+        return snapshot
+
+
+class VersionedTables:
+    """A folder of tables with a numbered history of commits."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.root = str(root).rstrip("/")
+        self._commits = Folder(spark, f"{self.root}/commits")
+
+    def latest_version(self) -> int:
+        """The number of the last commit. Numbers have no gaps, so a few probes find it without listing them all."""
+        found, step = 0, 1
+        while step:
+            if self._commits.has(self._file_name(found + step)):
+                found, step = found + step, step * 2
+            else:
+                step //= 2
+        return found
+
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The tables as of a commit, by default the last."""
+        version = self.latest_version() if version is None else version
+        if version == 0:
+            return Snapshot(self.spark, self.root)
+        return Snapshot(self.spark, self.root, version, **json.loads(self._commits.read(self._file_name(version))))
+
+    def begin(self, base_version: int | None = None) -> Attempt:
+        """Start the next commit. Building it on an earlier ``base_version`` undoes everything since then."""
+        latest = self.latest_version()
+        return Attempt(self, self.snapshot(latest if base_version is None else base_version), latest + 1)
+
+    def publish(self, snapshot: Snapshot) -> None:
+        text = json.dumps({"parts": snapshot.parts, "notes": snapshot.notes}, indent=1, sort_keys=True)
+        try:
+            self._commits.publish(self._file_name(snapshot.version), text)
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"version {snapshot.version} of {self.root} is already committed") from error
+
+    @staticmethod
+    def _file_name(version: int) -> str:
+        return f"{version:010d}.json"
