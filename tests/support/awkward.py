@@ -110,12 +110,25 @@ def _value(rng: random.Random, field: Field):
 def _stored_records(rng: random.Random) -> list[dict]:
     records = {}
     for _ in range(4000):
-        code = _type(rng)
-        row = {field.name: _value(rng, field) for field in layout_of(table_of(code)).fields}
-        row |= {ID: _id(rng), "transaction_type": code, "table_name": table_of(code)}
+        row = _stored_record(rng, _type(rng))
         for source in rng.sample(SOURCES, rng.choice([1] * 20 + [2, 4])):
             records[row["table_name"], source, row[ID]] = {**row, "source_folder": source}
-    return list(records.values())
+    return [*records.values(), *_whole_receipts(rng)]
+
+
+def _stored_record(rng: random.Random, code: int) -> dict:
+    row = {field.name: _value(rng, field) for field in layout_of(table_of(code)).fields}
+    return row | {ID: _id(rng), "transaction_type": code, "table_name": table_of(code)}
+
+
+def _whole_receipts(rng: random.Random) -> list[dict]:
+    """Receipts that hang together, which scattered records seldom do."""
+    rows = []
+    for number in range(100, 180):
+        document = {"source_folder": rng.choice(SOURCES), "cash_register_code": 1, "document_number": number}
+        for code in [42, *rng.choices([1, 11, 11, 12], k=rng.randint(1, 12)), 40, rng.choice([36, 45]), 49, 55]:
+            rows.append(_stored_record(rng, code) | document | {ID: 1000 + len(rows), "operation_type": 0})
+    return rows
 
 
 def _sound_line(rng: random.Random) -> str:

@@ -49,6 +49,11 @@ def id_sql(fields: str) -> str:
     return parse_sql(field_sql(fields, _ID), Kind.INTEGER)
 
 
+def date_sql(fields: str) -> str:
+    """SQL for a record's date, null if it is empty or malformed."""
+    return parse_sql(field_sql(fields, STRICT_FIELDS["bad_date"]), Kind.DATE)
+
+
 def table_sql(record_type: str) -> str:
     """SQL for the fact table of a type code, null if it has none."""
     return f"try_element_at({literal_sql(TABLE_OF_TYPE)}, {record_type})"

@@ -109,6 +109,8 @@ def repair_column(warehouse: Warehouse, table: str, column: str, repairs: DataFr
     field = layout.field(column)
     if column in (ID, "transaction_type"):
         raise InvalidRequestError(f"{column} says which record a row is, and cannot be repaired")
+    if repeated := repairs.groupBy(ID).count().where(F.col("count") > 1).first():
+        raise InvalidRequestError(f"there is more than one repair for id {repeated[ID]}")
     update = warehouse.begin()
     rows = materialize(repaired_rows(update.before.store.table(table), field, repairs))
     update.overwrite(layout, rows.drop("old_value"))

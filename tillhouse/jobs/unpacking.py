@@ -9,41 +9,46 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_concurrently
 from tillhouse.file_format import TILL_FORMAT, FileFormat
-from tillhouse.layouts import LAYOUTS
-from tillhouse.operators.decoding import decode, records_of, rejects, with_fault
+from tillhouse.layouts import LAYOUTS, RECORD_KEY, Layout
+from tillhouse.operators.decoding import records_of, rejects, with_fault
 from tillhouse.operators.files import opened, quarantined_versions, validated, with_identity
 from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.sources.fact_tables import (
+    LAYOUT,
+    LINEAGE,
+    TABLE_ORDER,
+    in_table_order,
+    stack_of,
+    stored_schema,
+    typed_rows,
+)
 from tillhouse.sources.parquet import save_table
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Stack, Store
-from tillhouse.sources.warehouse import LINEAGE
 
-_RECORD_COLUMNS = [*LINEAGE, "source_folder", "table_name", "raw_line"]
+_RECORD_COLUMNS = [*LINEAGE, *RECORD_KEY, "raw_line"]
 
 
 def unpack_files(files: DataFrame, out: str, file_format: FileFormat = TILL_FORMAT) -> Store:
     """Write every sound record, repeats included, to its typed table, and every other one to ``<out>/rejects``.
 
-    The tables are ``<out>/tables/<layout>/table_name=<table>``. Files are read and checked once, into a narrow table
-    sorted by fact table, from which each layout then takes its own part.
+    The tables are ``<out>/facts/<layout>/table_name=<table>``.
     """
     checked = with_fault(records_of(opened(files, file_format), file_format).select(_RECORD_COLUMNS), file_format)
-    lines = save_table(checked.sortWithinPartitions("table_name"), f"{out}/lines")
-    stacks = [Stack(f"{out}/tables/{layout.name}", (layout,)) for layout in LAYOUTS]
+    feed = save_table(in_table_order(materialize(checked)), f"{out}/feed", partition_by=[LAYOUT])
 
-    def write_table(stack: Stack) -> None:
-        (layout,) = stack.layouts
-        own = lines.where(F.col("table_name").isin(*layout.tables) & F.col("fault").isNull())
-        typed = decode(own, layout.fields, ["table_name", "source_folder", *LINEAGE], file_format)
-        typed.write.partitionBy("table_name").parquet(stack.name)
+    def write_table(layout: Layout) -> None:
+        rows = typed_rows(feed.where(F.col("fault").isNull()), layout, file_format)
+        rows.sortWithinPartitions(TABLE_ORDER).write.partitionBy("table_name").parquet(f"{out}/{stack_of(layout).name}")
 
     def write_rejects() -> None:
-        rejects(lines, file_format).write.parquet(f"{out}/rejects")
+        rejects(feed, file_format).write.parquet(f"{out}/rejects")
 
     def read(stack: Stack) -> DataFrame:
-        return files.sparkSession.read.schema(f"{stack.schema}, delivery_seq BIGINT, line_no BIGINT").parquet(stack.name)
+        return files.sparkSession.read.schema(stored_schema(stack)).parquet(f"{out}/{stack.name}")
 
-    run_concurrently(files.sparkSession, [*[partial(write_table, stack) for stack in stacks], write_rejects])
-    return Store(stacks, read, LINEAGE)
+    run_concurrently(files.sparkSession, [*[partial(write_table, layout) for layout in LAYOUTS], write_rejects])
+    return Store([stack_of(layout) for layout in LAYOUTS], read, LINEAGE)
 
 
 def screen_files(files: DataFrame, out: str, file_format: FileFormat = TILL_FORMAT) -> DataFrame:

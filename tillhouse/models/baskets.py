@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.retail import DOCUMENT_KEY, is_sale, line_sign
 from tillhouse.operators.documents import completed_lines
-from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.operators.joins import broadcast_if_small, matching
 from tillhouse.sources.scratch import materialize
 
 
@@ -30,28 +30,46 @@ def frequent_item_sets(bought: DataFrame, min_share: Fraction, min_baskets: int)
     """Every set of two or more items that is in at least that share and that number of baskets, with its lift.
 
     Rare items are dropped before baskets are gathered. At most (mean basket size / ``min_share``) items can be
-    frequent, which bounds a basket however long its receipt. FP-growth then mines them without listing candidates.
+    frequent, which bounds a basket however long its receipt.
     """
     bought = materialize(bought)
     all_baskets = bought.select(DOCUMENT_KEY).distinct().count()
     threshold = max(min_baskets, math.ceil(min_share * all_baskets))
-    singles = broadcast_if_small(materialize(bought.groupBy("item_identifier").count().where(F.col("count") >= threshold)))
-    baskets = materialize(
+    singles = bought.groupBy("item_identifier").count().where(F.col("count") >= threshold)
+    singles = broadcast_if_small(materialize(singles))
+    distinct_baskets = (
         bought.join(singles, "item_identifier", "left_semi")
         .groupBy(DOCUMENT_KEY)
-        .agg(F.collect_list("item_identifier").alias("items"))
-        .select("items")
+        .agg(F.sort_array(F.collect_list("item_identifier")).alias("items"))
+        .groupBy("items")
+        .agg(F.count("*").alias("baskets"))
     )
-    # Half a basket less, so that rounding the share back to a count gives exactly the threshold.
-    support = min(1.0, (threshold - 0.5) / max(baskets.count(), 1))
-    miner = FPGrowth(minSupport=support, numPartitions=bought.sparkSession.sparkContext.defaultParallelism)
     share_by_chance = F.product(F.col("count") / all_baskets)
     return (
-        miner.fit(baskets)
-        .freqItemsets.where(F.size("items") > 1)
-        .select(F.sort_array("items").alias("item_set"), F.col("freq").alias("baskets"))
+        _grow_sets(materialize(distinct_baskets), threshold)
         .withColumn("item_identifier", F.explode("item_set"))
         .join(singles, "item_identifier")
         .groupBy("item_set", F.size("item_set").cast("long").alias("set_size"), "baskets")
         .agg((F.col("baskets") / all_baskets / share_by_chance).alias("lift"))
     )
+
+
+def _grow_sets(baskets: DataFrame, threshold: int) -> DataFrame:
+    """Find the frequent sets size by size: a set is only tried where it extends a frequent one by a later item.
+
+    Each size takes one pass in which the baskets stay where they are and only counts are shuffled. FP-growth would
+    instead gather the baskets of each item in one task's memory, and overflows its stack on a very large one.
+    """
+    found = []
+    occurrences = baskets.select("*", F.posexplode("items").alias("last", "item")).withColumn("item_set", F.array("item"))
+    while not (found and found[-1].isEmpty()):
+        later = F.sequence(F.col("last") + 1, F.size("items") - 1)
+        extended = (
+            occurrences.where(F.col("last") + 1 < F.size("items"))
+            .withColumn("last", F.explode(later))
+            .withColumn("item_set", F.array_append("item_set", F.col("items")[F.col("last")]))
+        )
+        counts = extended.groupBy("item_set").agg(F.sum("baskets").alias("baskets"))
+        found.append(materialize(counts.where(F.col("baskets") >= threshold)))
+        occurrences = matching(extended, found[-1], "item_set")
+    return reduce(DataFrame.union, found)

@@ -12,7 +12,7 @@ from tillhouse.functions import records as rules
 from tillhouse.functions.expressions import evaluate_once, let_sql, unfused_sql
 from tillhouse.functions.fields import parse_sql, stored_value_sql
 from tillhouse.functions.text import transcode
-from tillhouse.layouts import ID, ITEM, Field
+from tillhouse.layouts import ID, Field
 from tillhouse.operators.files import LOAD, PARSE
 
 
@@ -32,7 +32,6 @@ def numbered_lines(opened_files: DataFrame, file_format: FileFormat = TILL_FORMA
 
 def routed(lines: DataFrame) -> DataFrame:
     """Add each record's ``transaction_type``, ``table_name``, id and date; null where it has no valid one."""
-    date = ITEM.field("transaction_date")
     return (
         lines.withColumn("first_fields", evaluate_once(F.expr(rules.leading_fields_sql("raw_line"))))
         .withColumn("transaction_type", evaluate_once(F.expr(rules.type_sql("first_fields"))))
@@ -40,7 +39,7 @@ def routed(lines: DataFrame) -> DataFrame:
             {
                 "table_name": F.expr(rules.table_sql("transaction_type")),
                 ID: F.expr(rules.id_sql("first_fields")),
-                date.name: F.expr(parse_sql(rules.field_sql("first_fields", date), date.kind)),
+                "transaction_date": F.expr(rules.date_sql("first_fields")),
             }
         )
         .drop("first_fields")

@@ -6,22 +6,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 BROADCAST_BYTES_LIMIT = 64 * 1024 * 1024
 _BYTES_PER_VALUE = 8
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES_LIMIT) -> DataFrame:
-    """Measure flat ``rows`` and mark them for broadcast if they fit in ``limit`` bytes; otherwise the join shuffles.
+    """Measure ``rows`` and mark them for broadcast if they fit in ``limit`` bytes; otherwise the join shuffles.
 
     The measuring costs a pass over ``rows``. It pays where the other side carries whole files or whole records,
     because adaptive execution would only switch to a broadcast after it had shuffled those.
     """
     row_bytes = F.lit(_BYTES_PER_VALUE * (len(rows.columns) + 1)).cast("long")
     for field in rows.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
+        if isinstance(field.dataType, _VARIABLE_WIDTH):
+            row_bytes += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
     total_bytes = rows.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(rows) if total_bytes <= limit else rows
 

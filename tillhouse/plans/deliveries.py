@@ -14,9 +14,10 @@ from tillhouse.layouts import DOCUMENT, ITEM, RECORD_KEY, Layout
 from tillhouse.operators import decoding, files
 from tillhouse.operators.ledger import manifest_lists
 from tillhouse.plans.inputs import delivered_records, queued
+from tillhouse.sources.fact_tables import LINEAGE
 from tillhouse.sources.parquet import save_table
 from tillhouse.sources.scratch import new_folder
-from tillhouse.sources.warehouse import LINEAGE, open_tables
+from tillhouse.sources.warehouse import open_tables
 
 
 def fingerprint_files(spark: SparkSession, data: str) -> DataFrame:

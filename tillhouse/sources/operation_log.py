@@ -58,16 +58,20 @@ class OperationLog:
     @contextmanager
     def track(self, operations: Sequence[Operation]) -> Iterator[None]:
         """Record that ``operations`` started, and afterwards how they ended. An exception fails them all."""
-        self._append(operations, {"status": oc.STARTED})
+        self._record(operations, {"status": oc.STARTED})
         try:
             yield
         except Exception as error:
             failure = {"status": oc.FAILED, "error_message": str(error), "failed_stage": "pipeline"}
-            self._append(operations, {**failure, "finished_at": utc_now()})
+            self._record(operations, {**failure, "finished_at": utc_now()})
             raise
-        self._append(operations, {"finished_at": utc_now()})
+        self._record(operations, {"finished_at": utc_now()})
 
-    def _append(self, operations: Sequence[Operation], overrides: Mapping[str, object]) -> None:
+    def append(self, events: DataFrame) -> None:
+        """Add events. Each write has its own folder, because two jobs that append to one disturb each other."""
+        events.write.parquet(f"{self._root}/{_TABLE}/{time.time_ns()}-{uuid.uuid4().hex[:8]}")
+
+    def _record(self, operations: Sequence[Operation], overrides: Mapping[str, object]) -> None:
         common = {
             "component": "tillhouse",
             "instance_id": self._spark.sparkContext.applicationId,
@@ -80,6 +84,4 @@ class OperationLog:
             {"event_seq": first_seq + offset, **vars(operation), **common, **overrides}
             for offset, operation in enumerate(operations)
         ]
-        # A folder per write, because two Spark jobs that append to one folder disturb each other.
-        folder = f"{self._root}/{_TABLE}/{first_seq}-{uuid.uuid4().hex[:8]}"
-        literal_table(self._spark, OPERATION_EVENTS, events).coalesce(1).write.parquet(folder)
+        self.append(literal_table(self._spark, OPERATION_EVENTS, events).coalesce(1))

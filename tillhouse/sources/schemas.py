@@ -50,7 +50,7 @@ TABLE_COUNTS = "run_id BIGINT, table_name STRING, records BIGINT"
 #: The last edit of each record key in a load: the line as the till wrote it, or null for a delete.
 CHANGES = """
     table_name STRING, source_folder STRING, transaction_id_unique BIGINT, delivery_seq BIGINT, line_no BIGINT,
-    raw_line STRING"""
+    raw_line STRING, layout STRING"""
 
 #: The report of a run, as of the last time it was started.
 RUN_REPORTS = """

@@ -17,36 +17,31 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import run_concurrently
 from tillhouse.file_format import TILL_FORMAT, FileFormat
 from tillhouse.functions.keys import logical_key
-from tillhouse.layouts import ID, LAYOUT_OF_TABLE, LAYOUTS, RECORD_KEY, Layout, layout_of
+from tillhouse.layouts import LAYOUT_OF_TABLE, LAYOUTS, RECORD_KEY, Layout, layout_of
 from tillhouse.operators.changes import CHANGE_COLUMNS, is_write
 from tillhouse.operators.classification import is_commit
-from tillhouse.operators.decoding import decode
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.operators.ledger import merged_ledger
 from tillhouse.sources import schemas
+from tillhouse.sources.fact_tables import (
+    LAYOUT,
+    LINEAGE,
+    TABLE_ORDER,
+    in_table_order,
+    stack_of,
+    stored_schema,
+    typed_rows,
+)
 from tillhouse.sources.operation_log import OperationLog
 from tillhouse.sources.store import Stack, Store
 from tillhouse.sources.tables import TableFolder, Tables
 from tillhouse.sources.versioned import ATTEMPT, Attempt, Snapshot, VersionedTables
 
-#: The file and line that last wrote a record; null for records taken over from the opening state.
-LINEAGE = ("delivery_seq", "line_no")
-
 _CHANGES = "changes"
 # The attempts whose changed keys still hide older rows.
 _UNMERGED = "unmerged_changes"
 
 
-def _facts_of(layout: Layout) -> Stack:
-    return Stack(f"facts/{layout.name}", (layout,))
-
-
-def _clustered(rows: DataFrame) -> DataFrame:
-    """Rows grouped by table and date into files of even size. A large day is split, and small ones share a file."""
-    balanced = rows.hint("rebalance", "table_name", "transaction_date")
-    return balanced.sortWithinPartitions("table_name", "transaction_date", "source_folder", ID)
-
-
 class WarehouseView(Tables):
     """The warehouse as of one commit. Later commits do not change what it shows."""
 
@@ -74,9 +69,8 @@ class WarehouseView(Tables):
         """The fact tables, each row with its :data:`LINEAGE`."""
         if self._opening is not None:
             unknown = {column: F.lit(None).cast("long") for column in LINEAGE}
-            kept = F.col("table_name").isin(*self._warehouse.fact_tables)
-            return self._opening.store.narrowed(lambda rows: rows.where(kept).withColumns(unknown), adds=LINEAGE)
-        stacks = [_facts_of(layout) for layout in LAYOUTS]
+            return self._opening.store.narrowed(lambda rows: self._warehouse.kept(rows).withColumns(unknown), LINEAGE)
+        stacks = [stack_of(layout) for layout in LAYOUTS]
         return Store(stacks, self.stored_rows, (*LINEAGE, ATTEMPT), self._without_replaced)
 
     @property
@@ -120,8 +114,7 @@ class WarehouseView(Tables):
 
     def stored_rows(self, stack: Stack) -> DataFrame:
         """All rows of one layout that lie in the committed folders, replaced ones included."""
-        schema = f"{stack.schema}, delivery_seq BIGINT, line_no BIGINT"
-        return self.snapshot.read_attempts(stack.name, schema, self.snapshot.attempts(stack.name))
+        return self.snapshot.read_attempts(stack.name, stored_schema(stack), self.snapshot.attempts(stack.name))
 
     def replaced(self, rows: DataFrame, how: str = "left_semi") -> DataFrame:
         """Those stored ``rows`` whose key a later attempt changed, or with ``left_anti`` all the others."""
@@ -155,21 +148,16 @@ class Update:
 
     def apply(self, changes: DataFrame, file_format: FileFormat = TILL_FORMAT) -> None:
         """Decode changes, one per record key, into the typed tables."""
-
-        def decoded(layout: Layout) -> DataFrame:
-            lines = self.changes.where(F.col("table_name").isin(*layout.tables) & is_write())
-            return decode(lines, layout.fields, ["table_name", "source_folder", *LINEAGE], file_format)
-
-        self._write_facts(changes, decoded)
+        self._write_facts(changes, lambda layout: typed_rows(self.changes, layout, file_format))
 
     def overwrite(self, layout: Layout, rows: DataFrame) -> None:
         """Put typed rows of one layout in place of the stored rows with their keys."""
-        changes = rows.withColumn("raw_line", F.expr(_facts_of(layout).record_line_sql()))
+        changes = rows.withColumn("raw_line", F.expr(stack_of(layout).record_line_sql()))
         self._write_facts(changes, lambda wanted: rows if wanted is layout else None)
 
     def _write_facts(self, changes: DataFrame, new_rows: Callable[[Layout], DataFrame | None]) -> None:
-        kept = changes.where(F.col("table_name").isin(*self._warehouse.fact_tables))
-        self.attempt.append(_CHANGES, kept.select(CHANGE_COLUMNS).sortWithinPartitions(RECORD_KEY))
+        feed = in_table_order(self._warehouse.kept(changes).select(CHANGE_COLUMNS))
+        self.attempt.append(_CHANGES, feed, partition_by=[LAYOUT])
         if self.attempt.base.version > 0:
             self.attempt.notes[_UNMERGED] = [*self.attempt.notes.get(_UNMERGED, []), self.attempt.name]
         if self._takes_over:
@@ -179,17 +167,17 @@ class Update:
             tables, rows_of = {row.table_name for row in written_tables.collect()}, new_rows
 
         def write(layout: Layout) -> None:
-            self.attempt.append(_facts_of(layout).name, _clustered(rows_of(layout)), partition_by=["table_name"])
+            self.attempt.append(stack_of(layout).name, rows_of(layout).sortWithinPartitions(TABLE_ORDER), ["table_name"])
 
         touched = [layout for layout in LAYOUTS if not tables.isdisjoint(layout.tables)]
         run_concurrently(self._warehouse.spark, [partial(write, layout) for layout in touched])
 
     def _with_opening_rows(self, new_rows: Callable[[Layout], DataFrame | None]) -> Callable[[Layout], DataFrame]:
-        store, changed_keys = self.before.store, broadcast_if_small(self.changes.select(RECORD_KEY))
+        store, changed_keys = self.before.store, broadcast_if_small(self.changes.select(LAYOUT, *RECORD_KEY))
 
         def merged(layout: Layout) -> DataFrame:
-            own_keys = changed_keys.where(F.col("table_name").isin(*layout.tables))
-            untouched = store.restacked(_facts_of(layout)).join(own_keys, RECORD_KEY, "left_anti")
+            own_keys = changed_keys.where(F.col(LAYOUT) == layout.name)
+            untouched = store.restacked(stack_of(layout)).join(own_keys, RECORD_KEY, "left_anti")
             rows = new_rows(layout)
             return untouched if rows is None else rows.unionByName(untouched)
 
@@ -245,6 +233,11 @@ class Warehouse:
         self.operations = OperationLog(spark, self.root)
         self._tables = VersionedTables(spark, self.root)
 
+    def kept(self, rows: DataFrame) -> DataFrame:
+        """The rows that belong to this warehouse's fact tables."""
+        keeps_all = len(self.fact_tables) == len(LAYOUT_OF_TABLE)
+        return rows if keeps_all else rows.where(F.col("table_name").isin(*self.fact_tables))
+
     def view(self, version: int | None = None) -> WarehouseView:
         """The warehouse as of a commit, by default the last."""
         return WarehouseView(self, self._tables.snapshot(version))
@@ -262,15 +255,15 @@ class Warehouse:
         before, attempt = update.before, update.attempt
         if not before.unmerged_commits:
             return before
-        all_rows = Store([_facts_of(layout) for layout in LAYOUTS], before.stored_rows, (ATTEMPT,)).keys()
+        all_rows = Store([stack_of(layout) for layout in LAYOUTS], before.stored_rows, (ATTEMPT,)).keys()
         # At most one row per fact table and commit.
         stale = before.replaced(all_rows).select("table_name", ATTEMPT).distinct().collect()
 
         def rewrite(layout: Layout) -> None:
-            stack = _facts_of(layout)
+            stack = stack_of(layout)
             folders = {row[ATTEMPT] for row in stale if row.table_name in layout.tables}
             rows = before.replaced(before.stored_rows(stack).where(F.col(ATTEMPT).isin(*folders)), "left_anti")
-            attempt.append(stack.name, _clustered(rows.drop(ATTEMPT)), partition_by=["table_name"], instead_of=folders)
+            attempt.append(stack.name, rows.drop(ATTEMPT).orderBy(TABLE_ORDER), ["table_name"], instead_of=folders)
 
         def rewrite_ledger() -> None:
             attempt.append("load_ledger", before.load_ledger, instead_of=before.snapshot.attempts("load_ledger"))
