@@ -98,13 +98,15 @@ def _value(rng: random.Random, field: Field):
         "base_document_number": [*range(1, 28), *[None] * 8],
         "operation_type": [0, 0, 0, 1],
         "customer_card_numbers": CARD_LISTS,
+        "external_comment": [*TEXTS, "long " * 5000],
         "promotion_code": [None, 1, 2],
         "event_code": [None, 1],
         "payment_type_operation": [*map(Decimal, "0001356789"), Decimal("0.5")],
     }
     by_kind = {Kind.TEXT: TEXTS, Kind.INTEGER: [None, 1, 2, 3], Kind.DECIMAL: AMOUNTS, Kind.DATE: DAYS, Kind.TIME: TIMES}
     value = rng.choice(special.get(field.name, by_kind[field.kind]))
-    return value or (0 if field.keeps_zero else None)
+    never_null = field.name in ("operation_type", "payment_type_operation")
+    return value or (0 if field.keeps_zero and (never_null or rng.random() < 0.9) else None)
 
 
 def _stored_records(rng: random.Random) -> list[dict]:

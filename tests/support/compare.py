@@ -2,33 +2,47 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import math
+from collections import defaultdict
 from collections.abc import Iterable
-from importlib import resources
+from itertools import chain
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from tests.support.tables import SCHEMAS
+from tillhouse.statements import statements_of
 
 
-def _comparable(value):
-    if isinstance(value, float):
-        return float(f"{value:.9g}")
+def _exact_part(value):
+    """A value in hashable form, with a placeholder for each floating-point number."""
     if isinstance(value, dict):
-        return _comparable(sorted(value.items()))
-    return tuple(map(_comparable, value)) if isinstance(value, (list, tuple)) else value
+        value = sorted(value.items())
+    if isinstance(value, (list, tuple)):
+        return tuple(map(_exact_part, value))
+    return float if isinstance(value, float) else value
+
+
+def _floats_by_exact_part(rows: Iterable[tuple]) -> dict[tuple, list[list[float]]]:
+    groups = defaultdict(list)
+    for row in rows:
+        groups[_exact_part(row)].append([value for value in row if isinstance(value, float)])
+    return groups
 
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
-    """Both hold the same rows equally often. Floating-point values must agree to nine digits."""
-    got = Counter(map(_comparable, actual.collect() if isinstance(actual, DataFrame) else actual))
-    wanted = Counter(map(_comparable, expected))
-    surplus, missing = list(got - wanted), list(wanted - got)
+    """Both hold the same rows equally often. Floating-point values must agree to ten digits."""
+    got = _floats_by_exact_part(actual.collect() if isinstance(actual, DataFrame) else actual)
+    wanted = _floats_by_exact_part(expected)
+    surplus = sorted((row for row in got if len(got[row]) > len(wanted.get(row, []))), key=repr)
+    missing = sorted((row for row in wanted if len(wanted[row]) > len(got.get(row, []))), key=repr)
     assert not (surplus or missing), (
-        f"{len(surplus)} rows too many, such as {sorted(surplus, key=repr)[:3]!r:.1500}; "
-        f"{len(missing)} of {wanted.total()} missing, such as {sorted(missing, key=repr)[:3]!r:.1500}"
+        f"{len(surplus)} rows too many, such as {surplus[:3]!r:.1500}; "
+        f"{len(missing)} of {len(wanted)} missing, such as {missing[:3]!r:.1500}"
     )
+    for row, numbers in wanted.items():
+        for own, other in zip(chain(*sorted(got[row])), chain(*sorted(numbers))):
+            assert math.isclose(own, other, rel_tol=1e-10), f"{own} is not {other} in {row}"
 
 
 def assert_matches_sql(actual: DataFrame, package: str, name: str, data: str) -> None:
@@ -36,6 +50,6 @@ def assert_matches_sql(actual: DataFrame, package: str, name: str, data: str) ->
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.read_parquet(f"{data}/{table}.parquet").create_view(table)
-        answer = connection.sql(resources.files(package).joinpath(f"sql/{name}.sql").read_text(encoding="utf-8"))
+        answer = connection.sql(statements_of(package)[name])
         assert actual.columns == answer.columns
         assert_same_rows(actual, answer.fetchall())

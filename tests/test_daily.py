@@ -23,6 +23,7 @@ from tillhouse.sources.warehouse import Warehouse
 # The torn file is made up for the test.
 FIRST_RUN = {
     "K1/MAIN/1/response.txt": content(line(1), line(2), line(3, 55)),
+    "K1/MAIN/1/.response.txt.crc": b"sum",
     "K1/MAIN/2/SaveResult001.txt": b"ok",
     "K1/MAIN/3/.upload": b"...",
     "K1/MAIN/4/_torn.txt": content(line(8), "9;14.02"),
@@ -60,6 +61,12 @@ def test_the_listing_has_hidden_and_empty_files(spark, tmp_path):
     )
 
 
+def test_two_files_cannot_be_one_delivery(spark, tmp_path):
+    landing = land(tmp_path, 1, {"K1/MAIN/1/response.txt": content(), "K2/MAIN/1/response.txt": content()})
+    with pytest.raises(ValueError, match="as delivery 1"):
+        open_landing(spark, landing, [Run(1, DAY)])
+
+
 def test_a_run_is_loaded_reported_and_safe_to_start_again(spark, tmp_path, roster):
     warehouse, landing = Warehouse(spark, tmp_path / "warehouse"), land(tmp_path, 1, FIRST_RUN)
     report = load_day(warehouse, landing, roster, "2025-02-14", 1).first()

@@ -10,7 +10,7 @@ import pytest
 
 from tests.support import expected
 from tests.support.compare import assert_same_rows
-from tests.support.tables import line, record, write_tables
+from tests.support.tables import DAY, line, record, write_tables
 from tillhouse.jobs.archiving import ArchiveSummary, DamagedArchiveError, archive_store, restore_archive
 from tillhouse.jobs.dates import InvalidRequestError
 from tillhouse.jobs.exporting import export_day, export_type_range, read_type_range, serve_requests
@@ -80,6 +80,13 @@ def test_a_range_gives_every_column_back(spark, awkward, tmp_path, output_format
     assert_same_rows(read_type_range(spark, 11, output_format, out), stored.collect())
 
 
+def test_csv_keeps_an_empty_text_apart_from_null(spark, tmp_path):
+    store = TableFolder(spark, write_tables(tmp_path, records=[record(55, 1, external_comment="")])).store
+    export_type_range(store, 55, DAY, DAY, "csv", str(tmp_path / "out"))
+    row = read_type_range(spark, 55, "csv", str(tmp_path / "out")).first()
+    assert (row.external_comment, row.user_variables, row.reserved_12) == ("", None, None)
+
+
 def test_an_archive_counts_what_it_leaves_out(store, tmp_path):
     assert archive_store(store, str(tmp_path / "archive")) == ArchiveSummary(files=2, records=3, undated_records=1)
 

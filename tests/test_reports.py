@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from importlib import resources
-
 import pytest
 
 from tests.support import expected
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tillhouse.plans.catalogue import REPORTS
+from tillhouse.statements import statements_of
 
-STATED_IN_SQL = sorted(file.name.removesuffix(".sql") for file in resources.files("tillhouse.plans").joinpath("sql").iterdir())
+STATED_IN_SQL = list(statements_of("tillhouse.plans"))
 MODELLED = [name for name in REPORTS if hasattr(expected, name)]
 TESTED_BY_PROPERTIES = [
     "approx_distinct_cards",

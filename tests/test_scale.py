@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.support import expected
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.tables import record, sample_folder, write_tables
+from tillhouse.operators.batch import Batch
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.operators.ordered import nulls_last, with_highest_before, with_position, with_running_sum, with_slice
 from tillhouse.plans import audits, deliveries, exports, loads, loyalty, runs, sales
@@ -53,6 +55,11 @@ def test_a_hot_group_is_spread_over_many_slices(skewed):
     assert sizes.agg(F.max("count")).first()[0] < 10_000
 
 
+def test_the_change_feed_is_the_same_when_a_key_might_not_fit_in_a_task(spark, awkward, awkward_world, monkeypatch):
+    monkeypatch.setattr(Batch, "most_commits_of_a_source", lambda _: 10**9)
+    assert_same_rows(loads.record_change_history(spark, awkward), expected.record_change_history(awkward_world))
+
+
 def test_a_hot_document_is_split_in_its_join(spark, settings, tmp_path):
     lines = [record(11, id_, document_number=max(1, id_ % 3 * id_), item_identifier=str(id_)) for id_ in range(9000)]
     data = write_tables(tmp_path, records=[record(55, id_, document_number=id_) for id_ in range(1, 3000)])

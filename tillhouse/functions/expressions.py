@@ -70,7 +70,11 @@ def timestamp_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """The exact seconds from one moment without a zone to another, whatever the session's zone."""
+    return (end - start).cast("decimal(20,6)")
+
+
 def time_slot(moment: Column, length: timedelta) -> Column:
     """The number of the interval of that length, counted from 1970, in which a moment without a zone lies."""
-    seconds = F.timestamp_diff("SECOND", timestamp_literal(datetime(1970, 1, 1)), moment)
-    return F.floor(seconds / int(length.total_seconds()))
+    return F.floor(seconds_between(timestamp_literal(datetime(1970, 1, 1)), moment) / length.total_seconds())

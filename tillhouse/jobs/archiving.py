@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.file_format import EXPORT_HEADER, HEADER_LINES
+from tillhouse.file_format import ARCHIVE_FORMAT, EXPORT_HEADER, HEADER_LINES
 from tillhouse.functions.expressions import first_that_fits
 from tillhouse.functions.records import fault_sql
 from tillhouse.layouts import ID
@@ -63,7 +63,7 @@ def restore_archive(warehouse: Warehouse, archive: str) -> WarehouseView:
         F.col("line").alias("raw_line"),
     )
     update = warehouse.begin()
-    update.apply(last_writes(routed(records)))
+    update.apply(last_writes(routed(records)), ARCHIVE_FORMAT)
     return update.commit()
 
 

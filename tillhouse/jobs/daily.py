@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from tillhouse import outcomes as oc
 from tillhouse.concurrency import run_concurrently
 from tillhouse.file_format import TILL_FORMAT, FileFormat
-from tillhouse.functions.expressions import timestamp_literal
 from tillhouse.jobs.dates import requested_day
 from tillhouse.jobs.loading import stage_deliveries
-from tillhouse.operators.run_reports import folder_reports, run_reports
+from tillhouse.operators.run_reports import folder_reports, run_reports, with_timing
 from tillhouse.sources import schemas
 from tillhouse.sources.landing import Run, mark_processed, open_landing
 from tillhouse.sources.operation_log import Operation, utc_now
@@ -67,8 +66,7 @@ def load_runs(
 def _stage_reports(update: Update, log: DataFrame, runs: DataFrame, roster: DataFrame) -> None:
     def write_run_reports() -> None:
         reports = run_reports(log, runs, roster, update.after.table_counts)
-        timed = reports.join(runs.select("run_id", "started_at"), "run_id")
-        update.attempt.append("run_reports", timed.withColumn("finished_at", timestamp_literal(utc_now())))
+        update.attempt.append("run_reports", with_timing(reports, runs, utc_now()))
 
     def write_folder_reports() -> None:
         update.attempt.append("folder_reports", folder_reports(log, runs, roster))

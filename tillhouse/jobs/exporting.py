@@ -16,7 +16,7 @@ from tillhouse.operators import exports
 from tillhouse.sources import schemas
 from tillhouse.sources.operation_log import Operation, OperationLog, utc_now
 from tillhouse.sources.parquet import literal_table, save_table
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import stash
 from tillhouse.sources.store import Stack, Store
 from tillhouse.sources.text_files import folder_name_for, write_export_files
 
@@ -66,7 +66,7 @@ def export_day(spark: SparkSession, store: Store, selector: str, day: str | date
 
 def _serve(store: Store, requests: DataFrame, out: str, operation: Operation) -> tuple[DataFrame, DataFrame]:
     with OperationLog(requests.sparkSession, out).track([operation]):
-        records = materialize(exports.selected_records(store, exports.wanted_exports(requests)))
+        records = stash(exports.selected_records(store, exports.wanted_exports(requests)))
         files = write_export_files(records, exports.EXPORT_KEY, export_path(), exports.EXPORT_ORDER, out)
         sizes = exports.wanted_exports(requests).withColumn("path", export_path()).join(files, "path")
         answers = save_table(exports.request_report(requests, sizes), f"{out}/answers/{operation.operation_id}")
@@ -102,4 +102,5 @@ def read_type_range(spark: SparkSession, record_type: int, output_format: str, f
     """Read what :func:`export_type_range` wrote, with the fact table's schema. A damaged row fails the read."""
     table = table_of(record_type)
     reader = spark.read.schema(Stack(table, (layout_of(table),)).schema).format(output_format)
-    return reader.options(mode="FAILFAST", **_RANGE_OPTIONS[output_format]).load(folder)
+    # With a null marker that no field can hold, a quoted empty text stays text and only a bare empty field is null.
+    return reader.options(mode="FAILFAST", nullValue="\n", **_RANGE_OPTIONS[output_format]).load(folder)

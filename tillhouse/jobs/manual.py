@@ -96,7 +96,8 @@ def _numbered_files(spark: SparkSession, paths: Sequence[str]) -> FilesOnDisk:
         raise InvalidRequestError("give at least one path, and all on one file system")
     found = materialize(list_files(spark, *roots, [path for _, path in split]))
     numbered = with_position(found, [], ["origin", "path"], "delivery_seq")
-    return FilesOnDisk(*roots, materialize(numbered.select("delivery_seq", "path", "size_bytes")))
+    located = materialize(numbered.select("delivery_seq", "path", "size_bytes"))
+    return FilesOnDisk(*roots, located, readable=located)
 
 
 def repair_column(warehouse: Warehouse, table: str, column: str, repairs: DataFrame) -> DataFrame:

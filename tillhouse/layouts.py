@@ -246,6 +246,8 @@ COMMON_FIELDS = ITEM.fields[:7]
 ID = "transaction_id_unique"
 #: What identifies a stored record. The date is not part of it, so a rewritten record may change date.
 RECORD_KEY = ["table_name", "source_folder", ID]
+#: The same for grouping and joining. Spark sorts by a key's first eight bytes, and only the id's tell rows apart.
+BY_RECORD = RECORD_KEY[::-1]
 
 
 def layout_of(table: str) -> Layout:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.expressions import zero_if_null
 from tillhouse.functions.keys import selected_by
 from tillhouse.functions.retail import has_type
-from tillhouse.layouts import ID, LAYOUT_OF_TABLE, RECORD_KEY, Kind
+from tillhouse.layouts import BY_RECORD, ID, LAYOUT_OF_TABLE, RECORD_KEY, Kind
 from tillhouse.operators.joins import broadcast_if_small, lookup, matching
 from tillhouse.operators.ordered import with_highest_before
 from tillhouse.sources.parquet import literal_table
@@ -113,7 +113,7 @@ def key_violations(keys: DataFrame) -> DataFrame:
     """Per table, the null and the repeated record keys. Parquet enforces no key, so this stands in for one."""
     copies, has_id = F.col("count"), F.col(ID).isNotNull()
     return (
-        keys.groupBy(RECORD_KEY)
+        keys.groupBy(BY_RECORD)
         .count()
         .groupBy("table_name")
         .agg(

@@ -67,6 +67,10 @@ class Batch:
     def _opened_commits(self) -> DataFrame:
         return opened(self.fetch(self.outcomes.where(is_commit()).select(_COMMIT_COLUMNS)), self.file_format)
 
+    def most_commits_of_a_source(self) -> int:
+        """The highest number of files that any one source commits."""
+        return self.outcomes.where(is_commit()).groupBy("source_folder").count().agg(F.max("count")).first()[0] or 0
+
     def records(self) -> DataFrame:
         """Every record of every committed file."""
         return records_of(self._opened_commits, self.file_format)

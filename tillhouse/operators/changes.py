@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.file_format import TILL_FORMAT, FileFormat
 from tillhouse.functions.expressions import first_that_fits
-from tillhouse.layouts import ID, ITEM, RECORD_KEY
+from tillhouse.layouts import BY_RECORD, ID, ITEM, RECORD_KEY
 from tillhouse.operators.decoding import decode, with_record_line
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.operators.ledger import listed_ids
+from tillhouse.operators.ordered import with_next, with_previous
 from tillhouse.sources.store import Store
 
 #: The columns of a change: the one edit per record key that is left when a load is done.
@@ -38,7 +39,7 @@ def edits_of(records: DataFrame, replaced_entries: DataFrame) -> DataFrame:
 def last_writes(records: DataFrame) -> DataFrame:
     """The record that wins each key: that of the latest file and, within it, the latest line."""
     latest = F.max(F.struct("delivery_seq", "line_no", "raw_line"))
-    return records.groupBy(RECORD_KEY).agg(latest.alias("latest")).select(*RECORD_KEY, "latest.*")
+    return records.groupBy(BY_RECORD).agg(latest.alias("latest")).select(*RECORD_KEY, "latest.*")
 
 
 def net_changes(edits: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def net_changes(edits: DataFrame) -> DataFrame:
 
     A file deletes before it writes, so a record stands unless a strictly later file deletes its key.
     """
-    folded = edits.groupBy(RECORD_KEY).agg(
+    folded = edits.groupBy(BY_RECORD).agg(
         F.max(F.struct("delivery_seq", "line_no", "raw_line")).alias("latest"),
         F.max("replaced_at").alias("replaced_at"),
     )
@@ -78,7 +79,7 @@ def upsert_actions(winners: DataFrame, stored_lines: DataFrame, file_format: Fil
     dated = decode(winners, [ITEM.field("transaction_date")], CHANGE_COLUMNS, file_format)
     is_stored = F.col("old_line").isNotNull()
     # Only a record that has a stored twin is worth formatting for the comparison.
-    paired = dated.join(stored, RECORD_KEY, "left").withColumn("raw_line", F.when(is_stored, F.col("raw_line")))
+    paired = dated.join(stored, BY_RECORD, "left").withColumn("raw_line", F.when(is_stored, F.col("raw_line")))
     action = first_that_fits(
         {"inserted": ~is_stored, "unchanged": F.col("old_line") == F.col("record_line")}, otherwise="updated"
     )
@@ -92,48 +93,47 @@ def upsert_actions(winners: DataFrame, stored_lines: DataFrame, file_format: Fil
     )
 
 
-def change_history(edits: DataFrame, stored_lines: DataFrame, file_format: FileFormat = TILL_FORMAT) -> DataFrame:
+def change_history(
+    edits: DataFrame, stored_lines: DataFrame, files_per_source: int, file_format: FileFormat = TILL_FORMAT
+) -> DataFrame:
     """One row per file and record key that the file really changed, with the record line before and after.
 
-    Edits are first reduced to one state per key and file, so a key's window has one row per file that touched it.
+    A key has at most one state per file of its source. ``files_per_source`` is the most files that any source has,
+    and so tells whether a key's history is sure to fit in one task.
     """
-    no_line = F.lit(None).cast("string").alias("new_line")
+    seq, old, new = F.col("delivery_seq"), F.col("old_line"), F.col("new_line")
+    # The stored record has no delivery_seq, and so sorts first.
+    stored = stored_lines.select(*RECORD_KEY, F.col("record_line").alias("new_line"))
+    states = _states_after_each_file(edits, file_format).unionByName(stored, allowMissingColumns=True)
+    compared = with_previous(states, BY_RECORD, "delivery_seq", "old_line", new, largest_group=files_per_source)
+    changed = compared.where(seq.isNotNull() & ~old.eqNullSafe(new))
+    change = first_that_fits({"inserted": old.isNull(), "deleted": new.isNull()}, otherwise="updated")
+    linked = with_next(changed, BY_RECORD, "delivery_seq", "next_delivery_seq", seq, largest_group=files_per_source)
+    return linked.select(*RECORD_KEY, seq, change.alias("change"), old, new, "next_delivery_seq")
+
+
+def _states_after_each_file(edits: DataFrame, file_format: FileFormat) -> DataFrame:
+    """Per record key and file that touches it, the ``new_line`` that the file leaves; null if it deletes the key."""
     own_state = F.struct("delivery_seq", "line_no", F.col("record_line").alias("new_line"))
-    taken_back = F.struct(F.col("replaced_at").alias("delivery_seq"), F.lit(None).cast("long").alias("line_no"), no_line)
-    after_each_file = (
+    taken_back = F.struct(
+        F.col("replaced_at").alias("delivery_seq"), F.lit(None).alias("line_no"), F.lit(None).alias("new_line")
+    )
+    return (
         with_record_line(edits, file_format)
         .select(*RECORD_KEY, F.inline(F.array(own_state, taken_back)))
         .where(F.col("delivery_seq").isNotNull())
-        .groupBy(*RECORD_KEY, "delivery_seq")
+        .groupBy(*BY_RECORD, "delivery_seq")
         .agg(F.max_by("new_line", "line_no").alias("new_line"))
     )
-    # The stored record has no delivery_seq, and so sorts first.
-    states = after_each_file.unionByName(
-        stored_lines.select(*RECORD_KEY, F.col("record_line").alias("new_line")), allowMissingColumns=True
-    )
-    in_order = Window.partitionBy(RECORD_KEY).orderBy("delivery_seq")
-    old, new = F.col("old_line"), F.col("new_line")
-    return (
-        states.withColumn("old_line", F.lag(new).over(in_order))
-        .where(F.col("delivery_seq").isNotNull() & ~old.eqNullSafe(new))
-        .select(
-            *RECORD_KEY,
-            "delivery_seq",
-            first_that_fits({"inserted": old.isNull(), "deleted": new.isNull()}, otherwise="updated").alias("change"),
-            old,
-            new,
-            F.lead("delivery_seq").over(in_order).alias("next_delivery_seq"),
-        )
-    )
 
 
 def arrival_delays(records: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """Per source, how many new record keys first arrived how many days after their own date, and in how many files."""
     delay = F.datediff(F.col("received_at").cast("date"), "transaction_date").cast("long")
     return (
-        records.groupBy(RECORD_KEY)
+        records.groupBy(BY_RECORD)
         .agg(F.min(F.struct("delivery_seq", "line_no", delay.alias("delay_days"))).alias("first"))
-        .join(stored_keys.select(RECORD_KEY), RECORD_KEY, "left_anti")
+        .join(stored_keys.select(RECORD_KEY), BY_RECORD, "left_anti")
         .groupBy("source_folder", "first.delay_days")
         .agg(F.count("*").alias("records"), F.count_distinct("first.delivery_seq").alias("files"))
     )

@@ -107,7 +107,7 @@ def decode(
     return (
         records.selectExpr(*keep, "split(raw_line, ';') AS fields")
         .selectExpr(*keep, *parsed)
-        .selectExpr(*keep, *[f"{stored_value_sql(field)} AS {field.name}" for field in fields])
+        .selectExpr(*keep, *[f"{stored_value_sql(field, file_format)} AS {field.name}" for field in fields])
     )
 
 

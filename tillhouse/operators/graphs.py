@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, stash
 
 
 def follow_to_roots(links: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -18,53 +18,53 @@ def follow_to_roots(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     Returns ``root``, ``depth`` and ``dangling`` (the root names an absent parent) per node. All three are null for a
     node that lies on a loop or leads into one.
 
-    Each pass replaces a node's pointer by that of the node it points to, doubling the distance covered, and only
-    unfinished nodes take part. A pass that finishes no node shows that the rest never will.
+    Only nodes that name a parent take part in the passes. Each pass replaces a node's pointer by that of the node it
+    points to, which doubles the distance covered. A pass that finishes no node shows that the rest never will.
     """
     links = materialize(links)
-    known = links.select(*scope, F.col("node").alias("parent"), F.lit(True).alias("has_parent"))
-    has_parent = F.col("has_parent").isNotNull()
-    children = lookup(links.where(F.col("parent").isNotNull()), known, [*scope, "parent"], "left")
-    state = children.unionByName(links.where(F.col("parent").isNull()), allowMissingColumns=True).select(
+    names_parent, is_finished = F.col("parent").isNotNull(), F.col("dangling").isNotNull()
+    parents = links.select(*scope, F.col("node").alias("parent"), names_parent.alias("goes_on"))
+    is_absent = F.col("goes_on").isNull()
+    first_steps = lookup(links.where(names_parent), parents, [*scope, "parent"], "left").select(
         *scope,
         "node",
-        F.when(has_parent, F.col("parent")).otherwise(F.col("node")).alias("root"),
-        has_parent.cast("long").alias("depth"),
-        F.when(~has_parent, F.col("parent").isNotNull()).alias("dangling"),
+        F.when(is_absent, F.col("node")).otherwise(F.col("parent")).alias("root"),
+        (~is_absent).cast("long").alias("depth"),
+        F.when(is_absent, True).when(~F.col("goes_on"), False).alias("dangling"),
     )
-    is_finished = F.col("dangling").isNotNull()
-    results = []
-    while True:
-        state = materialize(state)
-        results.append(state.where(is_finished))
-        walking = state.where(~is_finished)
-        finished_now, left = state.agg(F.count_if(is_finished), F.count_if(~is_finished)).first()
-        if finished_now == 0 or left == 0:
-            break
-        targets = reduce(DataFrame.union, [*results, walking]).toDF(*scope, "root", "next", "further", "dangling")
-        state = lookup(walking.drop("dangling"), targets, [*scope, "root"]).select(
-            *scope, "node", F.col("next").alias("root"), (F.col("depth") + F.col("further")).alias("depth"), "dangling"
+    (state, unfinished), unfinished_before = _stash_counting(first_steps, ~is_finished), 0
+    while unfinished not in (0, unfinished_before):
+        targets = state.toDF(*scope, "root", "next", "further", "dangling")
+        advanced = lookup(state.where(~is_finished).drop("dangling"), targets, [*scope, "root"]).select(
+            *scope, "node", "next", F.col("depth") + F.col("further"), "dangling"
         )
-    return reduce(DataFrame.union, results).unionByName(walking.select(*scope, "node"), allowMissingColumns=True)
+        unfinished_before = unfinished
+        state, unfinished = _stash_counting(state.where(is_finished).union(advanced), ~is_finished)
+
+    walked = state.withColumns({column: F.when(is_finished, F.col(column)) for column in ("root", "depth")})
+    return walked.union(links.where(~names_parent).select(*scope, "node", "node", F.lit(0), F.lit(False)))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every ``node`` on an edge between ``a`` and ``b`` with the same ``component`` as all it can reach.
+    """Label every ``node`` on an edge between ``a`` and ``b`` with the same ``component`` as all that it can reach.
 
-    In each pass, every node merges into the first of itself and its neighbours, in an order that is shuffled anew
-    by a hash. That shrinks paths and stars alike by a constant factor. Finding the first neighbour is an aggregate,
-    so a node with very many neighbours is never gathered in one task.
+    In each pass, every node merges into the first of itself and its neighbours, in an order that a hash shuffles
+    anew. That shrinks paths and stars alike by a constant factor. Finding the first neighbour is an aggregate, so
+    the edges of a node with very many neighbours are never gathered in one task.
     """
     merges = []
-    edges = _simple(edges)
-    while not edges.isEmpty():
-        neighbours = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
+    edges, remaining = _stash_counting(_simple(edges), F.lit(True))
+    while remaining:
         ranked = [F.struct(F.xxhash64(end, F.lit(len(merges))).alias("rank"), F.col(end).alias("name")) for end in "ab"]
-        merged = materialize(neighbours.groupBy("node").agg(F.min(F.least(*ranked))["name"].alias("component")))
+        merged = materialize(
+            edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("first"))
+            .groupBy("node")
+            .agg(F.min("first")["name"].alias("component"))
+        )
         merges.append(merged)
         for end in "ab":
             edges = lookup(edges, merged.toDF(end, "merged"), [end]).drop(end).withColumnRenamed("merged", end)
-        edges = _simple(edges)
+        edges, remaining = _stash_counting(_simple(edges), F.lit(True))
 
     def followed_by(later: DataFrame, earlier: DataFrame) -> DataFrame:
         joined = lookup(earlier, later.toDF("component", "final"), ["component"], "left")
@@ -74,6 +74,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _simple(edges: DataFrame) -> DataFrame:
-    """The edges without loops and repeats, materialized."""
-    ordered = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.distinct())
+    """The edges without loops and repeats."""
+    ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+    return edges.where(F.col("a") != F.col("b")).select(ends).distinct()
+
+
+def _stash_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+    """End a pass: stash its rows, and count on the way those that meet a condition."""
+    counter = Observation()
+    return stash(rows.observe(counter, F.count_if(condition).alias("count"))), counter.get["count"]

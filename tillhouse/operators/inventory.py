@@ -16,6 +16,16 @@ HIDDEN = "hidden"
 FILE_IN_RUN = ["run_id", "source_folder", "file_name"]
 
 
+def is_hidden() -> Column:
+    """Whether the file's name starts with a dot, as that of an unfinished upload does."""
+    return F.col("file_name").startswith(".")
+
+
+def is_marker() -> Column:
+    """Whether the file only says that another has been handled."""
+    return F.col("file_name").endswith(MARKER_SUFFIX)
+
+
 def is_queued() -> Column:
     """Whether ``disposition`` says that the file is to be loaded."""
     return F.col("disposition") == QUEUED
@@ -29,7 +39,7 @@ def is_skipped() -> Column:
 def marked_names(files: DataFrame) -> DataFrame:
     """The run, source and name of every file that a marker among ``files`` declares handled."""
     name = F.col("file_name")
-    markers = files.where(name.endswith(MARKER_SUFFIX))
+    markers = files.where(is_marker())
     return markers.withColumn("file_name", F.left(name, F.length(name) - len(MARKER_SUFFIX))).select(FILE_IN_RUN)
 
 
@@ -39,13 +49,12 @@ def with_disposition(files: DataFrame, marked: DataFrame | None = None) -> DataF
     ``marked`` gives the distinct files that have a marker, if there are markers beyond those among ``files``.
     """
     marked = marked_names(files) if marked is None else marked
-    name = F.col("file_name")
     disposition = first_that_fits(
         {
-            HIDDEN: name.startswith("."),
-            "marker": name.endswith(MARKER_SUFFIX),
+            HIDDEN: is_hidden(),
+            "marker": is_marker(),
             "has_marker": F.col("has_marker"),
-            "excluded": name.isin(EXCLUDED_NAMES),
+            "excluded": F.col("file_name").isin(EXCLUDED_NAMES),
         },
         otherwise=QUEUED,
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.expressions import evaluate_once, first_that_fits
 from tillhouse.functions.keys import remote_path
-from tillhouse.layouts import ID, RECORD_KEY
+from tillhouse.layouts import BY_RECORD, ID, RECORD_KEY
 from tillhouse.operators.files import manifest
 
 
@@ -100,7 +100,7 @@ def ledger_findings(ledger: DataFrame, stored_keys: DataFrame) -> DataFrame:
     listed = listed_ids(ledger, ["source_folder"]).select(*RECORD_KEY, F.lit(False).alias("stored"))
     tally = (
         listed.unionByName(stored_keys.select(*RECORD_KEY, F.lit(True).alias("stored")))
-        .groupBy(RECORD_KEY)
+        .groupBy(BY_RECORD)
         .agg(F.bool_or("stored").alias("stored"), F.count_if(~F.col("stored")).alias("entries"))
     )
     entries = F.col("entries")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import outcomes as oc
-from tillhouse.functions.expressions import first_that_fits, non_empty, timestamp_literal, zero_if_null
+from tillhouse.functions.expressions import first_that_fits, non_empty, seconds_between, timestamp_literal, zero_if_null
 
 STALE_AFTER = timedelta(hours=2)
 MAX_ATTEMPTS = 3
@@ -75,7 +75,7 @@ def abandon_stale(operations: DataFrame, now: datetime, timeout: timedelta = STA
 
 def daily_metrics(operations: DataFrame, lifecycle_events: DataFrame) -> DataFrame:
     """Per day: loads started, their success rate and mean duration, and the files and records finished."""
-    microseconds = F.timestamp_diff("MICROSECOND", "started_at", "finished_at")
+    seconds = seconds_between(F.col("started_at"), F.col("finished_at"))
     loads = (
         operations.where(F.col("operation_type").isin(LOAD_TYPES))
         .groupBy(F.col("started_at").cast("date").alias("run_date"))
@@ -83,7 +83,7 @@ def daily_metrics(operations: DataFrame, lifecycle_events: DataFrame) -> DataFra
             F.count("*").alias("loads"),
             F.count_if(F.col("status") == oc.COMPLETED).alias("completed"),
             (F.count_if(F.col("status") == oc.COMPLETED) / F.count("*")).alias("success_rate"),
-            (F.avg(microseconds) / 1e6).alias("mean_seconds"),
+            F.try_divide(F.sum(seconds).cast("double"), F.count(seconds)).alias("mean_seconds"),
         )
     )
     files = (

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tillhouse.sources.scratch import stash
+
 ROWS_PER_SLICE = 1_000_000
 MAX_SLICES = 50_000
 
@@ -103,3 +105,27 @@ def with_highest_before(rows: DataFrame, keys: Sequence[str], order: SortKey, na
     For a value that rises along the order, this is the previous one.
     """
     return with_preceding(rows, keys, order, name, value, F.max, F.greatest)
+
+
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], step: str, name: str, value: Column, largest_group: int
+) -> DataFrame:
+    """Add ``name``: the ``value`` in the group's row with the next lower ``step``, a number unique in its group.
+
+    Groups that are known to fit in a slice get a plain window, which spares the passes that slicing takes.
+    """
+    if largest_group <= ROWS_PER_SLICE:
+        return rows.withColumn(name, F.lag(value).over(Window.partitionBy(*keys).orderBy(step)))
+    return _with_sliced_previous(rows, keys, F.col(step), name, value)
+
+
+def with_next(rows: DataFrame, keys: Sequence[str], step: str, name: str, value: Column, largest_group: int) -> DataFrame:
+    """As :func:`with_previous`, for the next higher ``step``, which must not be null."""
+    if largest_group <= ROWS_PER_SLICE:
+        return rows.withColumn(name, F.lead(value).over(Window.partitionBy(*keys).orderBy(step)))
+    return _with_sliced_previous(rows, keys, F.bitwise_not(step), name, value)
+
+
+def _with_sliced_previous(rows: DataFrame, keys: Sequence[str], step: Column, name: str, value: Column) -> DataFrame:
+    stepped_value = F.struct(step.alias("step"), value.alias("value"))
+    return with_highest_before(stash(rows), keys, [step], name, stepped_value).withColumn(name, F.col(name)["value"])

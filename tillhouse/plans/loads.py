@@ -14,7 +14,7 @@ from tillhouse.operators.sales import daily_revenue
 from tillhouse.plans.inputs import loadable_records, outcomes, pending_batch
 from tillhouse.sources.deliveries import DeliveryTable
 from tillhouse.sources.parquet import save_table
-from tillhouse.sources.scratch import materialize, new_folder
+from tillhouse.sources.scratch import materialize, new_folder, stash
 from tillhouse.sources.warehouse import Warehouse, open_tables
 
 
@@ -61,8 +61,10 @@ def loaded_table_counts(spark: SparkSession, data: str) -> DataFrame:
 def record_change_history(spark: SparkSession, data: str, out: str | None = None) -> DataFrame:
     """Write and return the feed of inserts, updates and deletes that the pending deliveries cause, file by file."""
     tables = open_tables(spark, data)
-    edits = materialize(pending_batch(tables).edits())
-    history = changes.change_history(edits, changes.around_keys(tables.store, edits).lines())
+    batch = pending_batch(tables)
+    edits = stash(batch.edits())
+    stored = changes.around_keys(tables.store, edits).lines()
+    history = changes.change_history(edits, stored, batch.most_commits_of_a_source())
     return save_table(history, out or new_folder(spark, "change-feed"))
 
 

@@ -35,6 +35,7 @@ _LISTED = pa.schema(
         "modified_at": pa.timestamp("us"),
     }
 )
+PIECES = "path STRING, slice BIGINT, start BIGINT, size BIGINT, lines BIGINT"
 _BYTES_PER_BATCH = 16 * 1024 * 1024
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -49,14 +50,24 @@ def open_root(root: str) -> fs.FileSystem:
 
 
 @contextmanager
-def _whole_file(files: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+def work_folder(root: str) -> Iterator[str]:
+    """A new folder below ``root`` for the drafts and pieces of one job, which is removed when the job ends."""
+    files, name = open_root(root), f"_work-{uuid.uuid4().hex}"
+    files.create_dir(name)
+    try:
+        yield name
+    finally:
+        files.delete_dir(name)
+
+
+@contextmanager
+def _whole_file(files: fs.FileSystem, path: str, work: str) -> Iterator[pa.NativeFile]:
     """A stream whose bytes appear under ``path`` only once they are all there."""
-    folder = posixpath.dirname(path)
-    draft = posixpath.join(folder, f".draft-{uuid.uuid4().hex}")
-    if folder:
-        files.create_dir(folder)
+    draft = f"{work}/{uuid.uuid4().hex}"
     with files.open_output_stream(draft, compression=None) as stream:
         yield stream
+    if folder := posixpath.dirname(path):
+        files.create_dir(folder)
     files.move(draft, path)
 
 
@@ -86,46 +97,49 @@ def read_files(batches: Batches, root: str) -> Batches:
                 contents, size = [], 0
 
 
-def write_files(batches: Batches, root: str) -> Batches:
+def write_files(batches: Batches, root: str, work: str) -> Batches:
     """Write each row's ``content`` to its ``path``, and yield the paths."""
     files = open_root(root)
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            with _whole_file(files, path) as stream:
+            with _whole_file(files, path, work) as stream:
                 stream.write(content.as_buffer())
         yield batch.select(["path"])
 
 
-def _runs_of_equal_piece(batches: Batches) -> Iterator[tuple[str, pa.Array]]:
+def _runs_of_equal_slice(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
-        runs = pc.run_end_encode(batch["piece"])
+        runs = pc.run_end_encode(batch["slice"])
         ends = runs.run_ends.to_pylist()
-        for piece, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-            yield piece, batch["line"][start:end]
+        for number, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+            yield number, batch[start:end]
 
 
-def write_pieces(batches: Batches, root: str) -> Batches:
-    """Write the ``line`` values of each ``piece``, which arrive together and in order, and yield their number."""
+def write_slices(batches: Batches, root: str, work: str) -> Batches:
+    """Write the sorted ``line`` values of each ``slice`` to one work file, and yield where each ``path`` has its own."""
     files = open_root(root)
-    written = []
-    for piece, runs in itertools.groupby(_runs_of_equal_piece(batches), key=lambda run: run[0]):
-        count = 0
-        with _whole_file(files, piece) as stream:
-            for _, lines in runs:
-                stream.write(b"\n".join([*lines.cast(pa.binary()).to_pylist(), b""]))
-                count += len(lines)
-        written.append({"piece": piece, "lines": count})
-    yield pa.RecordBatch.from_pylist(written, schema=pa.schema({"piece": pa.string(), "lines": pa.int64()}))
-
-
-def join_pieces(batches: Batches, root: str, header: Sequence[str]) -> Batches:
+    for number, runs in itertools.groupby(_runs_of_equal_slice(batches), key=lambda run: run[0]):
+        pieces = {}
+        with _whole_file(files, f"{work}/slice-{number}", work) as stream:
+            for _, rows in runs:
+                lines = zip(rows["path"].to_pylist(), rows["line"].cast(pa.binary()).to_pylist())
+                for path, own in itertools.groupby(lines, key=lambda line: line[0]):
+                    new_piece = {"path": path, "slice": number, "start": stream.tell(), "size": 0, "lines": 0}
+                    piece, texts = pieces.setdefault(path, new_piece), [text for _, text in own]
+                    piece["size"] += stream.write(b"\n".join([*texts, b""]))
+                    piece["lines"] += len(texts)
+        yield pa.RecordBatch.from_pylist(list(pieces.values()))
+
+
+def join_pieces(batches: Batches, root: str, work: str, header: Sequence[str]) -> Batches:
     """Write each ``path`` as the header, its number of ``records``, and the bytes of its ``pieces``."""
     files = open_root(root)
     for batch in batches:
-        for row in batch.select(["path", "records", "pieces"]).to_pylist():
-            with _whole_file(files, row["path"]) as stream:
+        for row in batch.to_pylist():
+            with _whole_file(files, row["path"], work) as stream:
                 stream.write("\n".join([*header, str(row["records"]), ""]).encode())
                 for piece in row["pieces"]:
-                    with files.open_input_stream(piece, compression=None) as source:
-                        shutil.copyfileobj(source, stream)
+                    with files.open_input_file(f"{work}/slice-{piece['slice']}") as source:
+                        own_bytes = source.get_stream(piece["start"], piece["size"])
+                        shutil.copyfileobj(own_bytes, stream, min(piece["size"], _BYTES_PER_BATCH))
         yield batch.drop_columns(["pieces"])

@@ -23,11 +23,6 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def created(self) -> Folder:
-        """The folder itself, made if it was not there."""
-        self._fs.mkdirs(self._path)
-        return self
-
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

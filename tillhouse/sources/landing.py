@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.file_format import MARKER_SUFFIX
+from tillhouse.operators.inventory import is_hidden, is_marker
 from tillhouse.sources.loose_files import FilesOnDisk, list_files, over_all_cores, write_files
 from tillhouse.sources.scratch import materialize
 
@@ -42,12 +43,10 @@ def open_landing(spark: SparkSession, root: str, runs: Sequence[Run]) -> FilesOn
 
     def part(number: int) -> Column:
         misplaced = F.raise_error(F.concat(F.lit("not in a delivery's folder: "), "path"))
-        return F.when(F.col("path").rlike(_LANDING_PATH), F.regexp_extract("path", _LANDING_PATH, number)).otherwise(
-            misplaced
-        )
+        found = F.regexp_extract("path", _LANDING_PATH, number)
+        return F.when(found != "", found).otherwise(misplaced)
 
-    found = list_files(spark, root, [f"{run.requested_date.isoformat()}/{run.run_id}" for run in runs])
-    located = found.select(
+    located = list_files(spark, root, [f"{run.requested_date}/{run.run_id}" for run in runs]).select(
         part(4).cast("long").alias("delivery_seq"),
         part(2).cast("long").alias("run_id"),
         part(3).alias("source_folder"),
@@ -58,14 +57,17 @@ def open_landing(spark: SparkSession, root: str, runs: Sequence[Run]) -> FilesOn
         "size_bytes",
     )
     # Files may land while a load runs; all of its steps must see the same ones.
-    return FilesOnDisk(root, materialize(located))
+    landed = materialize(located)
+    deliveries = landed.where(~is_hidden() & ~is_marker())
+    if shared := deliveries.groupBy("delivery_seq").count().where(F.col("count") > 1).first():
+        raise ValueError(f"more than one file has landed as delivery {shared.delivery_seq}")
+    return FilesOnDisk(root, landed, deliveries)
 
 
 def mark_processed(landing: FilesOnDisk, handled: DataFrame) -> int:
     """Put an empty ``<name>.processed`` beside each of the ``handled`` deliveries that has none. Nothing is moved."""
-    is_marker = F.col("file_name").endswith(MARKER_SUFFIX)
-    unmarked = landing.located.join(handled, ["delivery_seq", "file_name"], "left_semi").join(
-        landing.located.where(is_marker), "delivery_seq", "left_anti"
+    unmarked = landing.readable.join(handled, ["delivery_seq", "file_name"], "left_semi").join(
+        landing.located.where(is_marker()), "delivery_seq", "left_anti"
     )
     markers = unmarked.select(F.concat("path", F.lit(MARKER_SUFFIX)).alias("path"), F.lit(b"").alias("content"))
     return write_files(over_all_cores(markers), landing.root)

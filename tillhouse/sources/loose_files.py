@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,24 +38,35 @@ def list_files(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFram
 
 def write_files(files: DataFrame, root: str) -> int:
     """Write each row's ``content`` to its ``path`` below ``root``, and return the number of files."""
-    writer = partial(file_tasks.write_files, root=Folder(files.sparkSession, root).created().uri)
-    return files.select("path", "content").mapInArrow(writer, "path STRING").count()
+    root = Folder(files.sparkSession, root).uri
+    with file_tasks.work_folder(root) as work:
+        writer = partial(file_tasks.write_files, root=root, work=work)
+        return files.select("path", "content").mapInArrow(writer, "path STRING").count()
 
 
 @dataclass(frozen=True)
 class FilesOnDisk:
-    """Deliveries that lie in a folder. ``located`` is their listing with each one's ``path`` and ``size_bytes``."""
+    """Deliveries that lie below ``root``.
+
+    Attributes:
+        located: Their listing, with each file's ``path`` and ``size_bytes``.
+        readable: Those of its rows that can be fetched, at most one per ``delivery_seq``.
+    """
 
     root: str
     located: DataFrame
+    readable: DataFrame
 
     @property
     def listing(self) -> DataFrame:
         return self.located.drop("path", "size_bytes")
 
     def fetch(self, selection: DataFrame) -> DataFrame:
-        wanted = selection.join(self.located.select("delivery_seq", "path"), "delivery_seq")
-        total_bytes = self.located.agg(F.sum("size_bytes")).first()[0] or 0
+        wanted = selection.join(self.readable.select("delivery_seq", "path"), "delivery_seq")
         reader = partial(file_tasks.read_files, root=Folder(selection.sparkSession, self.root).uri)
         schema = StructType([*wanted.schema, StructField("content", BinaryType())])
-        return over_all_cores(wanted, total_bytes // BYTES_PER_TASK).mapInArrow(reader, schema).drop("path")
+        return over_all_cores(wanted, self._tasks).mapInArrow(reader, schema).drop("path")
+
+    @cached_property
+    def _tasks(self) -> int:
+        return (self.readable.agg(F.sum("size_bytes")).first()[0] or 0) // BYTES_PER_TASK

@@ -57,7 +57,8 @@ RUN_REPORTS = """
     run_id BIGINT, requested_date DATE, status STRING, files_processed BIGINT, files_skipped BIGINT,
     files_recovered BIGINT, transactions_loaded BIGINT, errors BIGINT, error_breakdown MAP<STRING, BIGINT>,
     error_samples ARRAY<STRUCT<position: BIGINT, stage: STRING, path: STRING, file_name: STRING, error: STRING>>,
-    table_details MAP<STRING, BIGINT>, started_at TIMESTAMP_NTZ, finished_at TIMESTAMP_NTZ"""
+    table_details MAP<STRING, BIGINT>, started_at TIMESTAMP_NTZ, finished_at TIMESTAMP_NTZ, seconds DOUBLE,
+    seconds_per_file DOUBLE"""
 
 #: The details of a run's report, one row per source.
 FOLDER_REPORTS = """

@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.parquet import save_table
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -34,3 +36,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def stash(rows: DataFrame) -> DataFrame:
+    """As :func:`materialize`, but as a Parquet table.
+
+    That suits wide rows, of which later passes read only some columns. It also suits loops: a checkpoint hands its
+    plan's size estimate on, and estimates that multiply from pass to pass soon take minutes to compute.
+    """
+    return save_table(rows, new_folder(rows.sparkSession, "stash"))

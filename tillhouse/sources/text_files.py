@@ -10,13 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.file_format import EXPORT_HEADER
+from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.operators.ordered import SortKey, with_slice
 from tillhouse.sources import file_tasks
 from tillhouse.sources.hadoop import Folder
 from tillhouse.sources.loose_files import over_all_cores
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, stash
 
 _FOLDER_PREFIX = "source-"
+_SPLITS_PER_TASK = 8
 
 
 def folder_name_for(text: Column) -> Column:
@@ -37,26 +39,22 @@ def write_export_files(records: DataFrame, keys: Sequence[str], path: Column, or
     Lines are sorted and written in slices, so a large file is shared among many tasks. The only step that one task
     does for a whole file is to copy its slices' bytes behind the header.
     """
-    root = Folder(records.sparkSession, root).created().uri
-    pieces_folder = f"_pieces-{uuid.uuid4().hex}"
-    piece = F.concat(F.lit(f"{pieces_folder}/"), path, F.lit("."), F.lpad(F.col("slice").cast("string"), 6, "0"))
-    written = (
-        with_slice(records, [*keys, *order])
-        .repartition("slice")
-        .sortWithinPartitions("slice", *keys, *order)
-        .select(piece.alias("piece"), F.col("record_line").alias("line"))
-        .mapInArrow(partial(file_tasks.write_pieces, root=root), "piece STRING, lines BIGINT")
-    )
-    files = written.groupBy(F.regexp_extract("piece", r"(?s)^[^/]+/(.*)\.\d+\z", 1).alias("path")).agg(
-        F.sum("lines").alias("records"), F.sort_array(F.collect_list("piece")).alias("pieces")
-    )
-    joiner = partial(file_tasks.join_pieces, root=root, header=EXPORT_HEADER)
-    file_system = file_tasks.open_root(root)
-    file_system.create_dir(pieces_folder)
-    try:
+    root = Folder(records.sparkSession, root).uri
+    with file_tasks.work_folder(root) as work:
+        files = (
+            with_slice(records, [*keys, *order])
+            .repartition("slice")
+            .sortWithinPartitions("slice", *keys, *order)
+            .select("slice", path.alias("path"), F.col("record_line").alias("line"))
+            .mapInArrow(partial(file_tasks.write_slices, root=root, work=work), file_tasks.PIECES)
+            .groupBy("path")
+            .agg(
+                F.sum("lines").alias("records"),
+                F.sort_array(F.collect_list(F.struct("slice", "start", "size"))).alias("pieces"),
+            )
+        )
+        joiner = partial(file_tasks.join_pieces, root=root, work=work, header=EXPORT_HEADER)
         return materialize(over_all_cores(files).mapInArrow(joiner, "path STRING, records BIGINT"))
-    finally:
-        file_system.delete_dir(pieces_folder)
 
 
 def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -65,21 +63,19 @@ def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
     Files are read in splits like any other. Lines are numbered within their split, and each split adds the lines of
     the splits before it, so no task needs a whole file.
     """
-    text = spark.read.text(root, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.txt")
-    lines = materialize(
-        text.select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("line"),
-        )
+    text = spark.read.text(root, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.txt").select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line"),
     )
+    # Spark gives a task only some thirty files, however small they are.
+    tasks = max(spark.sparkContext.defaultParallelism, text.rdd.getNumPartitions() // _SPLITS_PER_TASK)
+    lines = stash(text.coalesce(tasks).withColumn("row_id", F.monotonically_increasing_id()))
     lines_so_far = F.sum("lines").over(Window.partitionBy("uri").orderBy("split_start"))
-    shifts = (
+    shifts = materialize(
         lines.groupBy("uri", "split_start")
         .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_row_id"))
         .select("uri", "split_start", (lines_so_far - F.col("last_row_id")).alias("shift"))
     )
-    return lines.join(shifts, ["uri", "split_start"]).select(
-        "uri", (F.col("row_id") + F.col("shift")).alias("line_number"), "line"
-    )
+    numbered = lines.join(broadcast_if_small(shifts), ["uri", "split_start"])
+    return numbered.select("uri", (F.col("row_id") + F.col("shift")).alias("line_number"), "line")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import run_concurrently
 from tillhouse.file_format import TILL_FORMAT, FileFormat
 from tillhouse.functions.keys import logical_key
-from tillhouse.layouts import LAYOUT_OF_TABLE, LAYOUTS, RECORD_KEY, Layout, layout_of
+from tillhouse.layouts import BY_RECORD, LAYOUT_OF_TABLE, LAYOUTS, RECORD_KEY, Layout, layout_of
 from tillhouse.operators.changes import CHANGE_COLUMNS, is_write
 from tillhouse.operators.classification import is_commit
 from tillhouse.operators.joins import broadcast_if_small
@@ -120,7 +120,7 @@ class WarehouseView(Tables):
         """Those stored ``rows`` whose key a later attempt changed, or with ``left_anti`` all the others."""
         changes = self.snapshot.read_attempts(_CHANGES, schemas.CHANGES, self.snapshot.notes.get(_UNMERGED, []))
         later = changes.select(*[F.col(column).alias(f"later_{column}") for column in (*RECORD_KEY, ATTEMPT)])
-        same_key = [F.col(column) == F.col(f"later_{column}") for column in RECORD_KEY]
+        same_key = [F.col(column) == F.col(f"later_{column}") for column in BY_RECORD]
         return rows.join(later, [*same_key, F.col(ATTEMPT) < F.col(f"later_{ATTEMPT}")], how)
 
     def _without_replaced(self, rows: DataFrame) -> DataFrame:
@@ -177,7 +177,7 @@ class Update:
 
         def merged(layout: Layout) -> DataFrame:
             own_keys = changed_keys.where(F.col(LAYOUT) == layout.name)
-            untouched = store.restacked(stack_of(layout)).join(own_keys, RECORD_KEY, "left_anti")
+            untouched = store.restacked(stack_of(layout)).join(own_keys, BY_RECORD, "left_anti")
             rows = new_rows(layout)
             return untouched if rows is None else rows.unionByName(untouched)
 

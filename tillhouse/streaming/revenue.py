@@ -38,7 +38,9 @@ def start_daily_revenue(
 
 
 def read_daily_revenue(warehouse: WarehouseView) -> DataFrame:
-    """The maintained figures: one row per source and day that has a sale."""
+    """The maintained figures: one row per source and day that has a sale. Before any batch, those of the store."""
+    if not warehouse.snapshot.attempts(_DAILY):
+        return daily_revenue(warehouse.store.table(SALES_TABLE))
     return warehouse.snapshot.read_keyed(_DAILY, _DAILY_SCHEMA, SOURCE_DAY)
 
 

@@ -16,6 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.expressions import time_slot
 from tillhouse.functions.retail import TOTAL, moment
 from tillhouse.operators.documents import sales
+from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.versioned import REMOVED
 from tillhouse.streaming.runner import LiveTable, start
 
@@ -50,7 +52,7 @@ def session_changes(sessions: DataFrame, new_sales: DataFrame) -> DataFrame:
     Sales in the same half hour always share a session, so they are summed first. The window that follows then sees
     at most 48 rows per cashier and day, however many sales that cashier code has.
     """
-    spells = (
+    spells = materialize(
         new_sales.groupBy(*_CASHIER, time_slot(F.col("sold_at"), MAX_PAUSE).alias("slot"))
         .agg(
             F.min("sold_at").alias("first_sale_at"),
@@ -60,7 +62,7 @@ def session_changes(sessions: DataFrame, new_sales: DataFrame) -> DataFrame:
         )
         .drop("slot")
     )
-    touched = sessions.join(spells.select(_CASHIER), _CASHIER, "left_semi")
+    touched = sessions.join(broadcast_if_small(spells.select(_CASHIER).distinct()), _CASHIER, "left_semi")
     pieces = touched.withColumn("is_new", F.lit(False)).unionByName(spells.withColumn("is_new", F.lit(True)))
 
     in_order = Window.partitionBy(_CASHIER).orderBy("first_sale_at", "is_new")
