@@ -18,19 +18,21 @@ SOURCES = ["K1/MAIN"] * 4 + ["K1/BAR 2", "K10/MAIN", "K1_MAIN/A", "k1/main", "К
 DAYS = [date(2025, 2, 14)] * 3 + [date(2025, 2, 23), date(2025, 2, 24), date(2024, 2, 29), date(2031, 1, 1), None]
 TIMES = ["00:00:00", "09:50:00", "09:59:59", "10:00:00", "10:00:00", "10:30:00", "11:00:01", "23:59:59", None]
 TEXTS = [None, None, "a", "A", " a", "  ", "007", "Чай", "чай ", 'say "hi", \\ twice', '""', "tab\there", "one\rtwo"]
+CODES = [None, 1, 2, 3]
 AMOUNTS = [None, *map(Decimal, ["1", "1", "-1", "2", "3", "12.5", "-12.5", "0.000001", "100000", "100000.01"])]
 CARD_LISTS = [None, "1", "1|2", " 2 |3|3", "|", "@79|4", "#5", "$6| ", "7|8|9", "9|10", "Я|я", "11"]
 COMMON_TYPES = [1, 11, 11, 11, 2, 12, 42, 42, 55, 55, 55, 45, 49, 40, 40, 36, 21, 27, 57, 60, 9, 32, 61, 63, 26, 29]
 
 FIELD_TEXTS = {
-    Kind.INTEGER: ["0", "-0", "1", "+7", "007", "-3", " 1", "1 ", "1.0", "x", "9223372036854775807", "9223372036854775808"],
-    Kind.DECIMAL: (
-        "0 0,00 -0.0 1 12,50 -2,5 .5 +5. 5, ,5 0,485 0.485 ,485 1,2345 2,150.75 1.234,56 1,000. 1.2.3 1.2.3,4 1,2,3 1,5.x "
-        "1.5e2 1,5E-2 1e5,3 1e-7 5e-7 0.0000005 -0.0000005 0e50 1e-999999999 NaN Inf 0x10 1d 1_0 - . e5 "
-        "999999999999.999999 000000000000000012 0.1234567890123456789012345678901234567890123"
-    ).split()
-    + [" 1", "1 "],
-    Kind.DATE: ["29.02.2024", "29.02.2025", "31.04.2025", "01.01.0001", "1.02.2025", "14.02.2025 10:00:00", "2025-02-14"],
+    Kind.INTEGER: ["0", "-0", "1", "+7", "007", "-3", " 1", "1 ", "1.0", "x", str(2**63 - 1), str(2**63)],
+    Kind.DECIMAL: [
+        *"0 0,00 -0.0 1 12,50 -2,5 .5 +5. 5, ,5 0,485 0.485 ,485 1,2345 2,150.75 1.234,56 1,000. 1.2.3 1.2.3,4".split(),
+        *"1,2,3 1,5.x 1.5e2 1,5E-2 1e5,3 1e-7 5e-7 0.0000005 -0.0000005 0e50 1e-999999999 NaN Inf 0x10 1d".split(),
+        *"1_0 - . e5 999999999999.999999 000000000000000012 0.1234567890123456789012345678901234567890123".split(),
+        " 1",
+        "1 ",
+    ],
+    Kind.DATE: [*"29.02.2024 29.02.2025 31.04.2025 01.01.0001 1.02.2025".split(), "14.02.2025 10:00:00", "2025-02-14"],
     Kind.TEXT: [text for text in TEXTS if text] + ["0", "\xa0"],
 }
 PARSE_FAULTS = [
@@ -76,10 +78,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         **_earlier_loads(rng, [File(row) for row in files]),
         "operation_events": _operation_events(rng),
         "export_requests": _requests(rng),
-        "audit_probes": [
-            {"probe_seq": seq, ID: rng.choice([None, _id(rng), 999]), "new_document_info": rng.choice([*TEXTS, "", "a;b"])}
-            for seq in range(150)
-        ],
+        "audit_probes": [_probe(rng, seq) for seq in range(150)],
     }
 
 
@@ -103,7 +102,7 @@ def _value(rng: random.Random, field: Field):
         "event_code": [None, 1],
         "payment_type_operation": [*map(Decimal, "0001356789"), Decimal("0.5")],
     }
-    by_kind = {Kind.TEXT: TEXTS, Kind.INTEGER: [None, 1, 2, 3], Kind.DECIMAL: AMOUNTS, Kind.DATE: DAYS, Kind.TIME: TIMES}
+    by_kind = {Kind.TEXT: TEXTS, Kind.INTEGER: CODES, Kind.DECIMAL: AMOUNTS, Kind.DATE: DAYS, Kind.TIME: TIMES}
     value = rng.choice(special.get(field.name, by_kind[field.kind]))
     never_null = field.name in ("operation_type", "payment_type_operation")
     return value or (0 if field.keeps_zero and (never_null or rng.random() < 0.9) else None)
@@ -173,7 +172,8 @@ def _deliveries(rng: random.Random, runs: list[dict]) -> list[dict]:
             key = source, name, run["requested_date"]
             versions[key] = versions.get(key) or [_version(rng) for _ in range(4)]
             details = {"run_id": run["run_id"], "source_folder": source, "file_name": name, "requested_date": key[2]}
-            rows.append(delivery(10 * len(rows) + 5, rng.choice(versions[key]), received_at=run["started_at"], **details))
+            version = rng.choice(versions[key])
+            rows.append(delivery(10 * len(rows) + 5, version, received_at=run["started_at"], **details))
     rng.shuffle(rows)
     return rows
 
@@ -190,7 +190,8 @@ def _earlier_loads(rng: random.Random, files: list[File]) -> dict[str, list[dict
         day = rng.choice([None, file.requested_date])
         ledger[file.logical_key] = {**identity(file), "requested_date": day, "transaction_manifest": manifest}
     for seq, file in enumerate(rng.choices(rng.sample(files, 40), k=70)):
-        state = {"stage": rng.choice(["pending_finalize", "completed", "parse_failed"]), "last_error": rng.choice(TEXTS)}
+        stage = rng.choice(["pending_finalize", "completed", "parse_failed"])
+        state = {"stage": stage, "last_error": rng.choice(TEXTS)}
         names = {"version_key": file.version_key, "filename": file.file_name}
         events += [{"event_seq": seq, "transaction_count": seq, **identity(file), **names, **state}] * rng.randint(1, 2)
     return {"load_ledger": list(ledger.values()), "lifecycle_events": events}
@@ -212,7 +213,7 @@ def _operation_events(rng: random.Random) -> list[dict]:
         "timeout_report_sent": [False, False, False, True],
         "crash_suspected": [False, True],
     }
-    events = [{"event_seq": seq, **{name: rng.choice(values) for name, values in choices.items()}} for seq in range(350)]
+    events = [{"event_seq": seq} | {name: rng.choice(choices[name]) for name in choices} for seq in range(350)]
     return rng.sample(events + events[::5], len(events) + len(events[::5]))
 
 
@@ -228,3 +229,8 @@ def _requests(rng: random.Random) -> list[dict]:
         }
         for seq in range(400)
     ]
+
+
+def _probe(rng: random.Random, seq: int) -> dict:
+    id_ = rng.choice([None, _id(rng), 999])
+    return {"probe_seq": seq, ID: id_, "new_document_info": rng.choice([*TEXTS, "", "a;b"])}

@@ -119,9 +119,11 @@ def record_change_history(world: World):
 
 def daily_revenue(store: dict[tuple, Stored]) -> dict[tuple, tuple]:
     """The count and the revenue of the sales in a store, by source and date."""
-    closings = [(key[1], stored) for key, stored in store.items() if key[0] == "tx_document_close_55"]
-    sales = [(source, s.date, s.values["reserved_12"] or 0) for source, s in closings if s.values["operation_type"] == 0]
-    return {day: (len(group), sum(sale[2] for sale in group)) for day, group in grouped(sales, lambda s: s[:2]).items()}
+    totals = defaultdict(list)
+    for (table, source, _), stored in store.items():
+        if table == "tx_document_close_55" and stored.values["operation_type"] == 0:
+            totals[source, stored.date].append(stored.values["reserved_12"] or 0)
+    return {day: (len(amounts), sum(amounts)) for day, amounts in totals.items()}
 
 
 def restated_daily_revenue(world: World):
@@ -170,7 +172,8 @@ def folder_report(world: World):
         failures = [outcome for outcome in outcomes if outcome in FAILED] if outcomes else ["no_response"]
         processed = sum(outcome not in FAILED for outcome in outcomes)
         status = "loaded" if not failures else "partial" if processed else failures[-1]
-        counts = len(outcomes), skipped[key], processed, sum(outcome in RECOVERED for outcome in outcomes), len(failures)
+        recovered = sum(outcome in RECOVERED for outcome in outcomes)
+        counts = len(outcomes), skipped[key], processed, recovered, len(failures)
         yield *key, status, len(outcomes) + skipped[key], *counts, failures[-1] if failures else None
 
 

@@ -19,6 +19,7 @@ from tillhouse.layouts import BONUS, ID, LAYOUT_OF_TABLE, TABLE_OF_TYPE, Field,
 MALFORMED = object()
 FAILED = {"empty_response", "file_quarantined", "file_parse_error", "file_load_error"}
 RECOVERED = {"recovered", "duplicate", "already_processed"}
+STRICT_POSITIONS = {1: "bad_id", 2: "bad_date", 3: "bad_time", 5: "bad_register", 6: "bad_document"}
 LOAD_FAULTS = {"no_id", "overflow"}
 
 
@@ -97,7 +98,7 @@ class Record:
             return "few_fields", None
         if self.table is None:
             return "bad_type" if self.type is None else "unknown_type", 4
-        for position, fault in {1: "bad_id", 2: "bad_date", 3: "bad_time", 5: "bad_register", 6: "bad_document"}.items():
+        for position, fault in STRICT_POSITIONS.items():
             if position in self.malformed:
                 return fault, position
         if not self.texts[0] or int(self.texts[0]) == 0:
@@ -110,7 +111,8 @@ class Record:
 
     @cached_property
     def malformed(self) -> dict[int, str]:
-        return {field.position: text for field, text in self.fields if text and parse_value(text, field.kind) is MALFORMED}
+        filled = [(field, text) for field, text in self.fields if text]
+        return {field.position: text for field, text in filled if parse_value(text, field.kind) is MALFORMED}
 
     @cached_property
     def stored(self) -> Stored:

@@ -15,15 +15,18 @@ from tillhouse.sources import schemas
 from tillhouse.sources.store import ANALYSIS_STACKS
 
 SCHEMAS = {
-    "export_files": schemas.EXPORT_FILES,
-    "load_runs": schemas.LOAD_RUNS,
-    "source_roster": schemas.SOURCE_ROSTER,
-    "load_ledger": schemas.LOAD_LEDGER,
-    "lifecycle_events": schemas.LIFECYCLE_EVENTS,
-    "operation_events": schemas.OPERATION_EVENTS,
-    "export_requests": schemas.EXPORT_REQUESTS,
-    "audit_probes": schemas.AUDIT_PROBES,
-    **{stack.name: stack.schema for stack in ANALYSIS_STACKS},
+    table.name: table.schema
+    for table in (
+        schemas.EXPORT_FILES,
+        schemas.LOAD_RUNS,
+        schemas.SOURCE_ROSTER,
+        schemas.LOAD_LEDGER,
+        schemas.LIFECYCLE_EVENTS,
+        schemas.OPERATION_EVENTS,
+        schemas.EXPORT_REQUESTS,
+        schemas.AUDIT_PROBES,
+        *ANALYSIS_STACKS,
+    )
 }
 DAY = date(2025, 2, 14)
 

@@ -33,7 +33,8 @@ def every_history() -> dict[str, list[dict]]:
         source = f"K{number}/MAIN"
         tables["records"].append(record(11, 9, source_folder=source))
         for run, name in enumerate(history):
-            tables["export_files"].append(delivery(run * 100_000 + number, VERSIONS[name], run_id=run, source_folder=source))
+            seq = run * 100_000 + number
+            tables["export_files"].append(delivery(seq, VERSIONS[name], run_id=run, source_folder=source))
         if entry:
             tables["load_ledger"].append({**saved(source, entry[0]), "transaction_manifest": entry[1]})
         if stage:

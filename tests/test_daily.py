@@ -17,7 +17,7 @@ from tillhouse.operators.operations import fold_events
 from tillhouse.sources.landing import Run, open_landing
 from tillhouse.sources.operation_log import Operation, OperationLog, utc_now
 from tillhouse.sources.parquet import literal_table
-from tillhouse.sources.schemas import SOURCE_ROSTER
+from tillhouse.sources.schemas import FOLDER_REPORTS, RUN_REPORTS, SOURCE_ROSTER
 from tillhouse.sources.warehouse import Warehouse
 
 # The torn file is made up for the test.
@@ -43,7 +43,8 @@ def land(folder, run_id: int, files: dict[str, bytes]) -> str:
 
 @pytest.fixture
 def roster(spark):
-    return literal_table(spark, SOURCE_ROSTER, [{"kassa_code": kassa, "folder_name": "MAIN"} for kassa in ("K1", "K3")])
+    sources = [{"kassa_code": kassa, "folder_name": "MAIN"} for kassa in ("K1", "K3")]
+    return literal_table(spark, SOURCE_ROSTER.schema, sources)
 
 
 def test_the_listing_has_hidden_and_empty_files(spark, tmp_path):
@@ -76,17 +77,18 @@ def test_a_run_is_loaded_reported_and_safe_to_start_again(spark, tmp_path, roste
     assert report.error_samples[0] == (1, "file_parse_error", "/response/K1/MAIN", "_torn.txt", "line 2: few_fields")
     assert report.table_details == {"tx_item_registration_1_11": 2, "tx_document_close_55": 1}
     statuses = [("K1/MAIN", "partial"), ("K2/Зал 1", "empty_response"), ("K3/MAIN", "no_response")]
-    assert_same_rows(warehouse.view().folder_reports.select("source_folder", "status"), statuses)
+    assert_same_rows(warehouse.view().snapshot.read(FOLDER_REPORTS).select("source_folder", "status"), statuses)
     markers = {path.parent.name for path in tmp_path.glob("landing/**/*.processed")}
     assert markers == {"1", "7"}
     operation = fold_events(warehouse.operations.events()).first()
-    assert (operation.status, operation.failed_stage, operation.requested_date) == ("partial", "file_parse_error", str(DAY))
+    assert (operation.status, operation.failed_stage) == ("partial", "file_parse_error")
+    assert operation.requested_date == "2025-02-14"
 
     land(tmp_path, 2, {"K1/MAIN/10/response.txt": content(line(2)), "K3/MAIN/11/response.txt": content()})
     assert load_day(warehouse, landing, roster, DAY, 2).first().status == "completed"
     assert load_day(warehouse, landing, roster, DAY, 1).first()[:11] == report[:11]
     assert_same_rows(warehouse.view().store.keys().select(ID), [(2,)])
-    assert warehouse.view().run_reports.count() == 2
+    assert warehouse.view().snapshot.read(RUN_REPORTS).count() == 2
 
 
 @pytest.mark.parametrize("day", ["", "14.02.2025", "2025-2-14", "20250214", "2025-02-30", "2025-02-14 ", "2025-02-16"])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import awkward, model
 from tests.support.compare import assert_same_rows
 from tests.support.tables import content, delivery, line, sample_folder
-from tillhouse.file_format import LINE_BYTES_LIMIT, TILL_FORMAT, FileFormat
+from tillhouse.file_format import LINE_BYTES_LIMIT, FileFormat
 from tillhouse.functions.fields import format_sql, parse_sql
 from tillhouse.functions.records import plainly_sound_pattern
 from tillhouse.layouts import FISCAL_PAYMENT, TABLE_OF_TYPE, Kind
@@ -33,13 +33,16 @@ VALUES = {
         "-0.0000005": Decimal("-0.000001"),
         **dict.fromkeys(["1,000", "1,234,567", "1.2.3", "abc", "NaN", ""]),
     },
-    Kind.DATE: {"29.02.2024": date(2024, 2, 29), **dict.fromkeys(["29.02.2025", "1.12.2024", "32.13.2024", "01.01.0000"])},
+    Kind.DATE: {
+        "29.02.2024": date(2024, 2, 29),
+        **dict.fromkeys(["29.02.2025", "1.12.2024", "32.13.2024", "01.01.0000"]),
+    },
     Kind.TIME: {"9:05:10": "09:05:10", "23:59:59": "23:59:59", **dict.fromkeys(["24:00:00", "9:5:10", "09:05:10.5"])},
 }
 
 
 def frame(spark, *contents: bytes):
-    return literal_table(spark, EXPORT_FILES, [delivery(seq, data) for seq, data in enumerate(contents)])
+    return literal_table(spark, EXPORT_FILES.schema, [delivery(seq, data) for seq, data in enumerate(contents)])
 
 
 def evaluate(spark, sql: str, texts) -> dict:
@@ -79,7 +82,8 @@ def test_every_byte_is_decoded_once(spark):
 def test_utf8_files_can_be_read(spark):
     utf8 = FileFormat("utf-8")
     opened = files.opened(frame(spark, "#\nбаза\n1\nЧай ☕\n".encode() + b"\xff"), utf8)
-    assert_same_rows(decoding.numbered_lines(opened, utf8).select("db_id", "raw_line"), [("база", "Чай ☕"), ("база", "�")])
+    lines = decoding.numbered_lines(opened, utf8).select("db_id", "raw_line")
+    assert_same_rows(lines, [("база", "Чай ☕"), ("база", "\ufffd")])
 
 
 def test_headers(spark):
@@ -108,7 +112,8 @@ def test_random_lines_get_the_faults_and_values_of_the_model(spark):
     pieces = [text for texts in awkward.FIELD_TEXTS.values() for text in texts] + ["1000000000000", "1e12", "9E11"]
     lines = awkward.PARSE_FAULTS + awkward.LOAD_FAULTS
     for _ in range(6000):
-        day = f"{rng.choice([0, 1, 28, 29, 30, 31, 32]):02}.{rng.randint(1, 12):02}.{rng.choice([1900, 2000, 2024, 2025])}"
+        year = rng.choice([1900, 2000, 2024, 2025])
+        day = f"{rng.choice([0, 1, 28, 29, 30, 31, 32]):02}.{rng.randint(1, 12):02}.{year}"
         texts = line(rng.randint(1, 99), rng.choice(list(TABLE_OF_TYPE)), *[""] * 38, day=day).split(";")
         for _ in range(rng.randint(0, 8)):
             noise = "".join(rng.choices("0123456789" * 2 + ".,.,eE+- ", k=rng.randint(1, 4)))

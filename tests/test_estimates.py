@@ -65,7 +65,8 @@ def test_distinct_cards_are_within_five_percent(spark, data, world):
 def test_quantiles_are_real_totals_within_one_percent_in_rank(spark, data, world):
     groups = {**grouped(sales_of(world), lambda sale: sale["kassa"]), None: sales_of(world)}
     rows = sales.approx_receipt_quantiles(spark, data).collect()
-    assert_same_rows([row[:3] for row in rows], [(k, p, len(group)) for k, group in groups.items() for p in (50, 90, 99)])
+    sizes = [(kassa, percent, len(group)) for kassa, group in groups.items() for percent in (50, 90, 99)]
+    assert_same_rows([row[:3] for row in rows], sizes)
     for row in rows:
         totals = [sale["total"] for sale in groups[row.kassa_code]]
         assert row.total in totals
@@ -138,19 +139,19 @@ def test_the_forecast_beats_last_week_without_seeing_the_future(spark, tmp_path)
     assert errors.forecast_rmse < 0.9 * errors.naive_rmse
     assert LinearRegressionModel.load(str(tmp_path / "model")).numFeatures == 9
 
-    past = TableFolder(spark, sample_folder("sf0.1")).tx_document.where("transaction_date < '2025-02-24'").repartition(5)
-    series = forecast.revenue_series(past, FIRST_DAY, 3)
+    past = TableFolder(spark, sample_folder("sf0.1")).tx_document.where("transaction_date < '2025-02-24'")
+    series = forecast.revenue_series(past.repartition(5), FIRST_DAY, 3)
     again = forecast.predict(forecast.fit(series, 3), series, FIRST_DAY, 3)
     assert_same_rows(again.drop("actual"), forecasts.drop("actual").collect())
 
 
 def test_card_profiles(spark, data, world):
-    in_period = [s for s in sales_of(world) if s["transaction_date"] and 0 <= (s["transaction_date"] - FIRST_DAY).days < 28]
-    uses = grouped([(card, sale) for sale in in_period for card in sale["cards"]], lambda use: use[0])
-    wanted = [
-        (card, (date(2025, 3, 3) - max(s["transaction_date"] for _, s in used)).days, len(used), sum(s["total"] for _, s in used))
-        for card, used in uses.items()
-    ]
+    uses = defaultdict(list)
+    for sale in sales_of(world):
+        if "2025-02-03" <= str(sale["transaction_date"]) <= "2025-03-02":
+            for card in sale["cards"]:
+                uses[card].append(((date(2025, 3, 3) - sale["transaction_date"]).days, sale["total"]))
+    wanted = [(card, min(used)[0], len(used), sum(total for _, total in used)) for card, used in uses.items()]
     assert_same_rows(models.card_segments(spark, data).drop("segment"), wanted)
 
 
@@ -194,8 +195,9 @@ def test_rates_that_are_constant_or_follow_each_other_give_no_score(spark, tmp_p
     ids, rows = itertools.count(1), []
     for cashier in range(1, 8):
         returns = returns_per_void * cashier or 3
-        work = [(11, 0)] * (30 - returns) + [(11, 1)] * returns + [(12, 0)] * cashier + [(55, 0)] * cashier**2 + [(56, 0)]
-        rows += [record(code, next(ids), cashier_code=cashier, operation_type=operation) for code, operation in work]
+        work = {(11, 0): 30 - returns, (11, 1): returns, (12, 0): cashier, (55, 0): cashier**2, (56, 0): 1}
+        for code, operation in Counter(work).elements():
+            rows.append(record(code, next(ids), cashier_code=cashier, operation_type=operation))
     scores = models.cashier_anomaly_scores(spark, write_tables(tmp_path, records=rows)).select("score")
     assert_same_rows(scores, [(None,)] * 7)
 
@@ -205,9 +207,11 @@ def test_recommendations_find_held_out_purchases(spark, tmp_path):
     tastes = [[f"{taste}{number}" for number in range(10)] for taste in "abcdef"]
     wishes = {f"card {number}": rng.sample(rng.choice(tastes), 7) for number in range(300)}
     bought = {card: items[1:] for card, items in wishes.items()} | {"shop": sum(tastes, [])[2:]}
-    offers = models.item_recommendations(spark, write_tables(tmp_path, records=receipts(bought.values(), bought))).collect()
+    data = write_tables(tmp_path, records=receipts(bought.values(), bought))
 
-    offered = {card: {row.item_identifier for row in rows} for card, rows in grouped(offers, lambda row: row.card).items()}
+    offered = defaultdict(set)
+    for offer in models.item_recommendations(spark, data).collect():
+        offered[offer.card].add(offer.item_identifier)
     assert offered.pop("shop") == {"a0", "a1"}
     assert all(len(offered[card]) == 5 and offered[card].isdisjoint(bought[card]) for card in wishes)
     # Five items picked blindly would find one in eleven.

@@ -30,7 +30,8 @@ def skewed(spark):
     """Half of the rows in one group and at one time, and nulls among both groups and times."""
     hot = F.col("id") % 2 == 0
     group = F.when(hot, 7).otherwise(F.nullifzero(F.col("id") % 101))
-    return spark.range(40_000).select("id", group.alias("group"), F.when(~hot, F.nullifzero(F.hash("id") % 50)).alias("time"))
+    time = F.when(~hot, F.nullifzero(F.hash("id") % 50))
+    return spark.range(40_000).select("id", group.alias("group"), time.alias("time"))
 
 
 def test_sliced_windows_equal_plain_ones(skewed):
@@ -92,20 +93,23 @@ def test_long_chains_loops_and_one_base_of_many(spark, tmp_path):
     loop_with_tail = {number: 1000 + (number + 1) % 7 for number in range(1000, 1007)} | {1100: 1100, 1101: 1003}
     star = dict.fromkeys(range(2000, 4000), 150)
     bases = chain | loop_with_tail | star | {5000: 9999, 5001: 5000}
-    data = write_tables(tmp_path, records=[record(42, n, document_number=n, base_document_number=b) for n, b in bases.items()])
+    openings = [record(42, number, document_number=number, base_document_number=base) for number, base in bases.items()]
+    data = write_tables(tmp_path, records=openings)
     assert_matches_sql(sales.base_document_chains(spark, data), "tillhouse.plans", "base_document_chains", data)
 
 
 def test_long_paths_of_cards_and_one_card_shown_with_many(spark, tmp_path):
     path = [f"p{number}" for number in random.Random(5).sample(range(1000), 1000)]
     lists = [f"{a}|{b}" for a, b in zip(path, path[1:])] + [f"s{number}|shop" for number in range(2000)] + ["alone"]
-    data = write_tables(tmp_path, records=[record(55, id_, customer_card_numbers=text) for id_, text in enumerate(lists)])
+    closings = [record(55, id_, customer_card_numbers=text) for id_, text in enumerate(lists)]
+    data = write_tables(tmp_path, records=closings)
     groups = loyalty.linked_cards(spark, data).groupBy("group_card", "group_size").count()
     assert_same_rows(groups, [("p0", 1000, 1000), ("s0", 2001, 2001), ("alone", 1, 1)])
 
 
 @pytest.mark.parametrize(
-    "report", [deliveries.decode_item_records, deliveries.silent_value_loss, loads.classify_deliveries, audits.key_audit]
+    "report",
+    [deliveries.decode_item_records, deliveries.silent_value_loss, loads.classify_deliveries, audits.key_audit],
 )
 def test_files_are_parsed_without_python(spark, report):
     assert not re.search("Python|Arrow|Pandas", plan_of(report(spark, sample_folder("sf0.001"))))

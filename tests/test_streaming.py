@@ -12,9 +12,10 @@ from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.tables import SCHEMAS, content, delivery, line, record, write_table, write_tables
 from tillhouse.layouts import ID, RECORD_KEY
 from tillhouse.sources.parquet import literal_table
+from tillhouse.sources.schemas import DELIVERY_LOG, Table
 from tillhouse.sources.tables import TableFolder
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming import deliveries, operations, payments, revenue, runner, sessions
+from tillhouse.streaming import operations, payments, revenue, runner, sessions
 
 
 class Feed:
@@ -22,8 +23,12 @@ class Feed:
 
     def __init__(self, spark, folder, start, *names: str) -> None:
         self.root = str(folder / "job")
-        self._folder, self._names, self._arrivals = folder, names, 0
-        self._run = lambda: start(*[runner.read_inbox(spark, str(folder / name), SCHEMAS[name]) for name in names], self.root)
+        self._spark, self._folder, self._start, self._names = spark, folder, start, names
+        self._arrivals = 0
+
+    def _run(self):
+        inboxes = [runner.read_inbox(self._spark, str(self._folder / name), SCHEMAS[name]) for name in self._names]
+        return self._start(*inboxes, self.root)
 
     def send(self, *tables: list[dict]) -> None:
         for name, rows in zip(self._names, tables):
@@ -63,7 +68,8 @@ def test_deliveries_keep_the_store_and_the_revenue_current(spark, awkward, awkwa
     view, store = Warehouse(spark, feed.root).view(), awkward_world.after.store
     rows = view.store.lines().select(*RECORD_KEY, "delivery_seq", "line_no", "record_line")
     assert_same_rows(rows, [(*key, row.delivery_seq, row.line_no, row.line) for key, row in store.items()])
-    assert_same_rows(view.delivery_log.select("delivery_seq", "outcome").dropna(), awkward_world.after.outcomes.items())
+    outcomes = view.snapshot.read(DELIVERY_LOG).select("delivery_seq", "outcome").dropna()
+    assert_same_rows(outcomes, awkward_world.after.outcomes.items())
     figures = [(*day, *values) for day, values in expected.daily_revenue(store).items()]
     assert_same_rows(revenue.read_daily_revenue(view), figures)
 
@@ -76,12 +82,16 @@ def test_revenue_follows_corrections_and_late_markers(spark, tmp_path):
         rows = revenue.read_daily_revenue(Warehouse(spark, feed.root).view()).collect()
         return {row.transaction_date.day: (row.sale_count, row.revenue) for row in rows}
 
-    feed = Feed(spark, tmp_path, lambda files, root: revenue.start_daily_revenue(files, revenue.revenue_mart(spark, root)), "export_files")
+    def start(files, root):
+        return revenue.start_daily_revenue(files, revenue.revenue_mart(spark, root))
+
+    feed = Feed(spark, tmp_path, start, "export_files")
     feed.send([delivery(1, content(sale(1, "10"), sale(2, "5")))])
     assert figures() == {14: (2, 15)}
     feed.send([delivery(2, content(sale(1, "12", day="15.02.2025")))])
     assert figures() == {15: (1, 12)}
-    feed.send([delivery(3, b"", run_id=2, file_name=f"{name}.processed") | {"delivery_seq": seq} for seq, name in [(3, "response.txt"), (4, "next.txt")]])
+    markers = {3: "response.txt.processed", 4: "next.txt.processed"}
+    feed.send([delivery(seq, b"", run_id=2, file_name=name) for seq, name in markers.items()])
     assert figures() == {14: (2, 15)}
     feed.send([delivery(5, content(sale(9, "100")), run_id=2, file_name="next.txt")])
     assert figures() == {14: (2, 15)}
@@ -97,26 +107,30 @@ def test_operation_status(spark, awkward, awkward_world, tmp_path):
 def test_hourly_revenue(spark, awkward, awkward_world, tmp_path):
     feed = Feed(spark, tmp_path, revenue.start_hourly_revenue, "tx_document")
     feed.send_all(awkward_world.tables["tx_document"])
-    assert_matches_sql(revenue.hourly_revenue_table(spark, feed.root).read(), "tillhouse.streaming", "hourly_revenue", awkward)
+    hours = revenue.hourly_revenue_table(spark, feed.root).read()
+    assert_matches_sql(hours, "tillhouse.streaming", "hourly_revenue", awkward)
 
 
 def test_matched_payments(spark, data, world, tmp_path):
     feed = Feed(spark, tmp_path, payments.start_payment_matching, "tx_document", "tx_payment")
     feed.send_all(shuffled(world.tables["tx_document"]), shuffled(world.tables["tx_payment"]))
-    assert_matches_sql(payments.read_matched_payments(spark, feed.root), "tillhouse.streaming", "matched_payments", data)
+    pairs = payments.read_matched_payments(spark, feed.root)
+    assert_matches_sql(pairs, "tillhouse.streaming", "matched_payments", data)
 
 
 def test_both_ends_of_the_payment_window_count(spark, tmp_path):
     times = ["11:54:59", "11:55:00", "12:00:00", "12:05:00", "12:05:01"]
     paid = [record(40, id_, transaction_time=time) for id_, time in enumerate(times, 1)]
     tables = TableFolder(spark, write_tables(tmp_path, records=[record(55, 9, transaction_time="12:05:00"), *paid]))
-    assert_same_rows(payments.matched_payments(tables.tx_document, tables.tx_payment).select("payment_id"), [(2,), (3,), (4,)])
+    pairs = payments.matched_payments(tables.tx_document, tables.tx_payment)
+    assert_same_rows(pairs.select("payment_id"), [(2,), (3,), (4,)])
 
 
 def test_cashier_sessions(spark, data, world, tmp_path):
     feed = Feed(spark, tmp_path, sessions.start_cashier_sessions, "tx_document")
     feed.send_all(shuffled(world.tables["tx_document"]))
-    assert_matches_sql(sessions.sessions_table(spark, feed.root).read(), "tillhouse.streaming", "cashier_sessions", data)
+    spells = sessions.sessions_table(spark, feed.root).read()
+    assert_matches_sql(spells, "tillhouse.streaming", "cashier_sessions", data)
 
 
 def test_a_late_sale_joins_two_sessions(spark, tmp_path):
@@ -136,7 +150,7 @@ def test_a_late_sale_joins_two_sessions(spark, tmp_path):
 
 def test_a_live_table_is_rewritten_before_it_falls_into_many_pieces(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "MAX_PIECES", 3)
-    table = runner.LiveTable(spark, str(tmp_path), f"{ID} BIGINT, value STRING", [ID])
+    table = runner.LiveTable(spark, str(tmp_path), Table("values", f"{ID} BIGINT, value STRING", key=(ID,)))
     batches = [[{ID: 1, "value": "a"}, {ID: 2, "value": "b"}], [{ID: 1}], [{ID: 2, "removed": True}], [{"value": "c"}]]
     for batch_id, rows in enumerate(batches):
         table.upsert(literal_table(spark, f"{ID} BIGINT, value STRING, removed BOOLEAN", rows), batch_id)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tests.support import expected
 from tests.support.compare import assert_same_rows
-from tests.support.tables import content, delivery, line, record, write_tables
+from tests.support.tables import DAY, content, delivery, line, record, write_tables
 from tillhouse.file_format import FileFormat
+from tillhouse.jobs.compaction import compact
 from tillhouse.jobs.dates import InvalidRequestError
 from tillhouse.jobs.loading import load_deliveries, stage_deliveries
 from tillhouse.jobs.manual import load_paths, repair_column
@@ -22,7 +24,7 @@ from tillhouse.operators.operations import fold_events
 from tillhouse.plans import audits, sales
 from tillhouse.sources.deliveries import DeliveryTable
 from tillhouse.sources.parquet import literal_table
-from tillhouse.sources.schemas import EXPORT_FILES
+from tillhouse.sources.schemas import DELIVERY_LOG, EXPORT_FILES, QUARANTINE, Table
 from tillhouse.sources.tables import TableFolder
 from tillhouse.sources.versioned import ConcurrentWriteError, VersionedTables
 from tillhouse.sources.warehouse import Warehouse
@@ -31,7 +33,7 @@ ITEMS = "tx_item_registration_1_11"
 
 
 def deliveries(spark, *rows: dict) -> DeliveryTable:
-    return DeliveryTable(literal_table(spark, EXPORT_FILES, rows))
+    return DeliveryTable(literal_table(spark, EXPORT_FILES.schema, rows))
 
 
 def item_ids(view) -> list[int]:
@@ -61,15 +63,20 @@ def test_a_stopped_load_shows_nothing(resumed, awkward_world):
 def test_a_resumed_load_ends_like_an_uninterrupted_one(resumed, awkward_world):
     view, model = resumed.view(), awkward_world.after
     assert_same_rows(lines_of(view), expected.load_backlog(awkward_world))
-    assert_same_rows(view.delivery_log.select("delivery_seq", "disposition"), awkward_world.dispositions.items())
-    assert_same_rows(view.delivery_log.select("delivery_seq", "outcome").dropna(), model.outcomes.items())
-    ledger = [(e.logical_key, e.content_hash, json.loads(e.transaction_manifest or "{}")) for e in view.load_ledger.collect()]
-    assert_same_rows(ledger, [(key, entry["content_hash"], model.manifest(key)) for key, entry in model.ledger.items()])
+    log = view.snapshot.read(DELIVERY_LOG)
+    assert_same_rows(log.select("delivery_seq", "disposition"), awkward_world.dispositions.items())
+    assert_same_rows(log.select("delivery_seq", "outcome").dropna(), model.outcomes.items())
+    entries = view.load_ledger.select("logical_key", "content_hash", "transaction_manifest").collect()
+    assert_same_rows(
+        [(key, content_hash, json.loads(manifest or "{}")) for key, content_hash, manifest in entries],
+        [(key, entry["content_hash"], model.manifest(key)) for key, entry in model.ledger.items()],
+    )
 
 
 def test_unparsable_versions_are_kept_with_their_bytes(resumed, awkward_world):
     failed = [file for file in awkward_world.files if awkward_world.outcome(file) == "file_parse_error"]
-    assert_same_rows(resumed.view().quarantine.select("version_key", "content"), [(f.version_key, f.content) for f in failed])
+    kept = resumed.view().snapshot.read(QUARANTINE).select("version_key", "content")
+    assert_same_rows(kept, [(file.version_key, file.content) for file in failed])
 
 
 def test_loading_again_changes_nothing(spark, resumed, awkward):
@@ -77,12 +84,13 @@ def test_loading_again_changes_nothing(spark, resumed, awkward):
     assert load_deliveries(resumed, DeliveryTable(TableFolder(spark, awkward).export_files)).snapshot.version == version
 
 
-def test_each_fact_table_is_written_with_its_own_columns(resumed, tmp_path):
-    written = {path.parent.name.removeprefix("table_name="): path for path in (tmp_path / resumed.root).glob("facts/*/*/*/*.parquet")}
+def test_each_fact_table_is_written_with_its_own_columns(resumed):
+    files = Path(resumed.root).glob("facts/*/*/*/*.parquet")
+    written = {path.parent.name.removeprefix("table_name="): path for path in files}
     assert written.keys() == LAYOUT_OF_TABLE.keys()
     for table, path in written.items():
         fields = [field.name for field in LAYOUT_OF_TABLE[table].fields]
-        assert pq.read_schema(path).names == ["source_folder", "delivery_seq", "line_no", *fields]
+        assert pq.read_schema(path).names == [ID, "source_folder", *fields[1:], "delivery_seq", "line_no"]
 
 
 def test_reports_run_on_a_warehouse(spark, resumed, awkward_world):
@@ -93,19 +101,25 @@ def test_reports_run_on_a_warehouse(spark, resumed, awkward_world):
     assert total.first()[0] == len(awkward_world.after.store)
 
 
-def test_compaction_rewrites_only_what_was_corrected(spark, tmp_path):
-    warehouse = Warehouse(spark, tmp_path)
+def test_compaction_rewrites_only_folders_with_many_obsolete_rows(spark, tmp_path):
+    warehouse, many = Warehouse(spark, tmp_path), range(100, 200)
     load_deliveries(warehouse, deliveries(spark, delivery(1, content(line(1), line(2), line(3, 50)))))
-    load_deliveries(warehouse, deliveries(spark, delivery(2, content(line(7)), file_name="other.txt")))
-    before = load_deliveries(warehouse, deliveries(spark, delivery(3, content(line(2, day="15.02.2025")))))
-    after = warehouse.compact()
+    load_deliveries(warehouse, deliveries(spark, delivery(2, content(*map(line, many)), file_name="large.txt")))
+    correction = content(line(2, day="15.02.2025"), line(100, day="15.02.2025"))
+    before = load_deliveries(warehouse, deliveries(spark, delivery(3, correction)))
+    after = compact(warehouse)
 
-    assert (before.unmerged_commits, after.unmerged_commits) == (2, 0)
+    dates = dict.fromkeys(many, DAY) | dict.fromkeys([2, 100], date(2025, 2, 15))
     for view in (before, after):
-        assert_same_rows(view.store.keys().select(ID, "transaction_date"), [(2, date(2025, 2, 15)), (7, date(2025, 2, 14))])
+        assert_same_rows(view.store.keys().select(ID, "transaction_date"), dates.items())
+    assert_same_rows(after.replacements.select(ID), [(100,)])
     assert_same_rows(after.load_ledger, before.load_ledger.collect())
-    assert after.snapshot.attempts("facts/item")[:2] == before.snapshot.attempts("facts/item")[1:]
-    assert item_ids(load_deliveries(warehouse, deliveries(spark, delivery(4, content())))) == [7]
+    assert after.snapshot.parts["facts/item"][:2] == before.snapshot.parts["facts/item"][1:]
+
+    assert item_ids(load_deliveries(warehouse, deliveries(spark, delivery(4, content())))) == list(many[1:])
+    thorough = compact(warehouse, min_obsolete_share=0)
+    assert item_ids(thorough) == list(many[1:])
+    assert thorough.replacements.isEmpty()
 
 
 def test_a_correction_deletes_a_record_that_another_file_rewrote(spark, tmp_path):
@@ -120,16 +134,16 @@ def test_a_correction_deletes_a_record_that_another_file_rewrote(spark, tmp_path
 
 
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
-    tables = VersionedTables(spark, tmp_path)
+    tables, numbers = VersionedTables(spark, tmp_path), Table("numbers", "id BIGINT")
     for _ in range(6):
         tables.begin().commit()
     first, second = tables.begin(), tables.begin()
-    first.append("numbers", spark.range(1))
-    second.append("numbers", spark.range(5))
+    first.append(numbers, spark.range(1))
+    second.append(numbers, spark.range(5))
     first.commit()
     with pytest.raises(ConcurrentWriteError):
         second.commit()
-    assert (tables.latest_version(), tables.snapshot().read("numbers", "id BIGINT").count()) == (7, 1)
+    assert (tables.latest_version(), tables.snapshot().read(numbers).count()) == (7, 1)
 
 
 def test_loose_files_load_in_the_given_order_and_whole(spark, tmp_path):
@@ -164,8 +178,8 @@ def test_a_repair_changes_one_column_and_nothing_else(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "warehouse", opening, fact_tables=[table, "tx_bill_storno_22_24"])
 
     def repair(*values: str, column: str = "bill_quantity"):
-        repairs = literal_table(spark, f"{ID} BIGINT, new_value STRING", [{ID: 1, "new_value": value} for value in values])
-        return repair_column(warehouse, table, column, repairs)
+        rows = [{ID: 1, "new_value": value} for value in values]
+        return repair_column(warehouse, table, column, literal_table(spark, f"{ID} BIGINT, new_value STRING", rows))
 
     repair("2,5")
     assert {row.old_value for row in repair("2,5").collect()} == {Decimal("2.5")}

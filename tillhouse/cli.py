@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillhouse import outcomes as oc
 from tillhouse.file_format import ENCODINGS, FileFormat
 from tillhouse.jobs import archiving, daily, exporting, manual, publishing
+from tillhouse.jobs.compaction import compact
 from tillhouse.jobs.dates import InvalidRequestError, parse_day
 from tillhouse.jobs.recovery import recover_operations
 from tillhouse.layouts import ID
@@ -59,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _load_day(spark: SparkSession, args: Arguments) -> int:
     """Load one requested day from the landing folder."""
     warehouse = _warehouse(spark, args)
-    roster = spark.read.csv(args.roster, schema=schemas.SOURCE_ROSTER, header=True, mode="FAILFAST")
+    roster = spark.read.csv(args.roster, schema=schemas.SOURCE_ROSTER.schema, header=True, mode="FAILFAST")
     recover_operations(warehouse.operations)
     report = daily.load_day(warehouse, args.landing, roster, args.date, args.run_id, _file_format(args)).first()
     _print_json(report.asDict(recursive=True))
@@ -76,7 +77,7 @@ def _load_files(spark: SparkSession, args: Arguments) -> int:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Load deliveries as they appear in an inbox of Parquet files."""
-    arrivals = read_inbox(spark, args.inbox, schemas.EXPORT_FILES)
+    arrivals = read_inbox(spark, args.inbox, schemas.EXPORT_FILES.schema)
     start_loading(arrivals, _warehouse(spark, args), args.interval, _file_format(args)).awaitTermination()
 
 
@@ -88,8 +89,8 @@ def _repair(spark: SparkSession, args: Arguments) -> None:
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite the parts of the warehouse that hold replaced rows."""
-    _print_json({"version": _warehouse(spark, args).compact().snapshot.version})
+    """Make the warehouse quick to read again after many loads."""
+    _print_json({"version": compact(_warehouse(spark, args)).snapshot.version})
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:

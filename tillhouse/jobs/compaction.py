@@ -1,0 +1,71 @@
+"""Keeping the warehouse quick to read. Its content stays the same.
+
+Most keys that loads change are new and hide nothing, yet readers have to look all of them up. Compaction finds the
+few rows that are really obsolete. It rewrites the folders in which they are a noticeable share, and keeps a short
+list of the others, so that one corrected record never costs the rewrite of a year.
+"""
+
+from __future__ import annotations
+
+from collections import Counter
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.concurrency import run_concurrently
+from tillhouse.layouts import BY_RECORD, RECORD_KEY, Layout, layout_of
+from tillhouse.operators.changes import around_keys
+from tillhouse.sources.fact_tables import STACK_OF, TABLE_ORDER, as_table
+from tillhouse.sources.parquet import literal_table
+from tillhouse.sources.schemas import LIFECYCLE_EVENTS, LOAD_LEDGER, REPLACEMENTS
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.versioned import ATTEMPT, MAX_PIECES
+from tillhouse.sources.warehouse import UNMERGED, Warehouse, WarehouseView, join_replacements
+
+MIN_OBSOLETE_SHARE = 0.05
+
+
+def compact_if_due(warehouse: Warehouse) -> None:
+    """Compact the warehouse if many commits have gone by since the last time."""
+    if len(warehouse.view().unmerged) >= MAX_PIECES:
+        compact(warehouse)
+
+
+def compact(warehouse: Warehouse, min_obsolete_share: float = MIN_OBSOLETE_SHARE) -> WarehouseView:
+    """Compact the warehouse in one commit, and return it as it then is."""
+    update = warehouse.begin()
+    before, attempt = update.before, update.attempt
+    nearby = around_keys(before.all_written, before.replacements).keys()
+    obsolete = materialize(
+        join_replacements(nearby, before.replacements, "inner")
+        .groupBy(*BY_RECORD, ATTEMPT)
+        .agg(F.max("replaced_by").alias("replaced_by"))
+    )
+    sizes = _rows_per_folder(before.all_written.keys())
+    worn = [folder for folder, rows in _rows_per_folder(obsolete).items() if rows >= min_obsolete_share * sizes[folder]]
+
+    def rewrite_facts(layout: Layout) -> None:
+        table, attempts = as_table(STACK_OF[layout]), [name for of_layout, name in worn if of_layout is layout]
+        rows = join_replacements(attempt.base.read_attempts(table, attempts), obsolete.drop(ATTEMPT), "left_anti")
+        attempt.append(table, rows.drop(ATTEMPT).orderBy(TABLE_ORDER), instead_of=attempts)
+
+    rewritten = [{"table_name": table, ATTEMPT: name} for layout, name in worn for table in layout.tables]
+    gone = literal_table(warehouse.spark, f"table_name STRING, {ATTEMPT} STRING", rewritten)
+    small_tables = {
+        REPLACEMENTS: obsolete.join(gone, gone.columns, "left_anti").select(*RECORD_KEY, "replaced_by"),
+        LOAD_LEDGER: before.load_ledger,
+        LIFECYCLE_EVENTS: before.lifecycle_events,
+    }
+    jobs = [partial(rewrite_facts, layout) for layout in {layout for layout, _ in worn}]
+    run_concurrently(warehouse.spark, jobs + [partial(attempt.rewrite, *item) for item in small_tables.items()])
+    attempt.notes[UNMERGED] = []
+    return update.commit()
+
+
+def _rows_per_folder(rows: DataFrame) -> Counter[tuple[Layout, str]]:
+    """Row counts by layout and attempt. At most one count per fact table and commit is collected."""
+    counts = Counter()
+    for table, attempt, count in rows.groupBy("table_name", ATTEMPT).count().collect():
+        counts[layout_of(table), attempt] += count
+    return counts

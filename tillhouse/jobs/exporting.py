@@ -50,14 +50,14 @@ def serve_requests(store: Store, requests: DataFrame, out: str) -> tuple[DataFra
 
 
 def export_day(spark: SparkSession, store: Store, selector: str, day: str | date, out: str) -> Row:
-    """Export one shop's (``K1``) or one folder's (``K1/MAIN``) day, and return the answer. Bad arguments are refused."""
+    """Export one day of a shop (``K1``) or a source (``K1/MAIN``), and return the answer."""
     if not selector:
         raise InvalidRequestError("a shop or a source folder is required")
     text = requested_day(day).isoformat()
     request = {"request_seq": 1, "source_selector": selector, "requested_date": text, "requested_at": utc_now()}
     answers, _ = _serve(
         store.narrowed(lambda rows: rows.where(selected_by(selector))),
-        literal_table(spark, schemas.EXPORT_REQUESTS, [request]),
+        literal_table(spark, schemas.EXPORT_REQUESTS.schema, [request]),
         out,
         Operation("download", requested_date=text, source_folder=selector),
     )

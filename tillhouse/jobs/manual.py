@@ -23,6 +23,7 @@ from tillhouse.operators.repairs import repair_report, repaired_rows
 from tillhouse.sources.hadoop import Folder
 from tillhouse.sources.loose_files import FilesOnDisk, list_files
 from tillhouse.sources.operation_log import Operation
+from tillhouse.sources.schemas import MANUAL_COUNTS, MANUAL_FILES
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
@@ -74,8 +75,8 @@ def load_paths(
             warehouse.spark,
             [
                 lambda: update.apply(last_writes(records), file_format),
-                lambda: update.attempt.append("manual_files", report.withColumn("operation_id", operation_id)),
-                lambda: update.attempt.append("manual_counts", counts.withColumn("operation_id", operation_id)),
+                lambda: update.attempt.append(MANUAL_FILES, report.withColumn("operation_id", operation_id)),
+                lambda: update.attempt.append(MANUAL_COUNTS, counts.withColumn("operation_id", operation_id)),
             ],
         )
         update.commit()

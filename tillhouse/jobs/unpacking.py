@@ -13,15 +13,7 @@ from tillhouse.layouts import LAYOUTS, RECORD_KEY, Layout
 from tillhouse.operators.decoding import records_of, rejects, with_fault
 from tillhouse.operators.files import opened, quarantined_versions, validated, with_identity
 from tillhouse.operators.joins import broadcast_if_small
-from tillhouse.sources.fact_tables import (
-    LAYOUT,
-    LINEAGE,
-    TABLE_ORDER,
-    in_table_order,
-    stack_of,
-    stored_schema,
-    typed_rows,
-)
+from tillhouse.sources.fact_tables import LAYOUT, LINEAGE, STACK_OF, as_table, as_written, in_table_order, typed_rows
 from tillhouse.sources.parquet import save_table
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Stack, Store
@@ -39,23 +31,20 @@ def unpack_files(files: DataFrame, out: str, file_format: FileFormat = TILL_FORM
 
     def write_table(layout: Layout) -> None:
         rows = typed_rows(feed.where(F.col("fault").isNull()), layout, file_format)
-        rows.sortWithinPartitions(TABLE_ORDER).write.partitionBy("table_name").parquet(f"{out}/{stack_of(layout).name}")
+        as_written(rows, layout).write.partitionBy("table_name").parquet(f"{out}/{STACK_OF[layout].name}")
 
     def write_rejects() -> None:
         rejects(feed, file_format).write.parquet(f"{out}/rejects")
 
     def read(stack: Stack) -> DataFrame:
-        return files.sparkSession.read.schema(stored_schema(stack)).parquet(f"{out}/{stack.name}")
+        return files.sparkSession.read.schema(as_table(stack).schema).parquet(f"{out}/{stack.name}")
 
     run_concurrently(files.sparkSession, [*[partial(write_table, layout) for layout in LAYOUTS], write_rejects])
-    return Store([stack_of(layout) for layout in LAYOUTS], read, LINEAGE)
+    return Store(list(STACK_OF.values()), read, LINEAGE)
 
 
 def screen_files(files: DataFrame, out: str, file_format: FileFormat = TILL_FORMAT) -> DataFrame:
-    """Put the versions that do not parse into ``<out>/quarantine``, and the other files' records into ``<out>/records``.
-
-    Returns the quarantine.
-    """
+    """Write and return ``<out>/quarantine``, the versions that do not parse. The rest go on to ``<out>/records``."""
     versions = with_identity(files)
     quarantine = save_table(quarantined_versions(validated(versions, file_format)), f"{out}/quarantine")
     passed = versions.join(broadcast_if_small(quarantine.select("version_key")), "version_key", "left_anti")

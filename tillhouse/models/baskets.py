@@ -61,7 +61,8 @@ def _grow_sets(baskets: DataFrame, threshold: int) -> DataFrame:
     instead gather the baskets of each item in one task's memory, and overflows its stack on a very large one.
     """
     found = []
-    occurrences = baskets.select("*", F.posexplode("items").alias("last", "item")).withColumn("item_set", F.array("item"))
+    single_items = baskets.select("*", F.posexplode("items").alias("last", "item"))
+    occurrences = single_items.withColumn("item_set", F.array("item"))
     while not (found and found[-1].isEmpty()):
         later = F.sequence(F.col("last") + 1, F.size("items") - 1)
         extended = (

@@ -50,12 +50,12 @@ def _per_weekday(series: DataFrame, known: Column) -> DataFrame:
     weekday, level, days = F.col("weekday"), F.col("level"), F.col("known")
     median = F.sort_array(days)[(F.size(days) / 2).cast("int")]
     same_weekday = _mean(F.filter(days, lambda _, index: index % WEEK == weekday))
-    features = [*[F.when(weekday == day, level).otherwise(0.0) for day in range(WEEK)], same_weekday - level, median - level]
+    level_by_weekday = [F.when(weekday == day, level).otherwise(0.0) for day in range(WEEK)]
     return (
         series.withColumn("known", known.cast("array<double>"))
         .withColumn("level", _mean(days))
         .withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(WEEK - 1))))
-        .withColumn("features", array_to_vector(F.array(*features)))
+        .withColumn("features", array_to_vector(F.array(*level_by_weekday, same_weekday - level, median - level)))
     )
 
 

@@ -22,7 +22,7 @@ _TIER_BASE = 32
 
 
 def card_purchases(items: DataFrame, documents: DataFrame) -> DataFrame:
-    """Per card and item, the number of ``baskets`` in which it bought the item. A receipt's last closing names its cards."""
+    """Per card and item, the number of ``baskets`` that held both. A receipt's last closing names its cards."""
     holders = (
         sales(documents)
         .where(in_document())
@@ -53,13 +53,12 @@ class Recommender:
 
         def numbered(column: str, number: str) -> DataFrame:
             distinct = materialize(purchases.groupBy(column).count())
-            return materialize(with_position(distinct, [], [column], number).withColumn(number, F.col(number).cast("int")))
+            positions = with_position(distinct, [], [column], number)
+            return materialize(positions.withColumn(number, F.col(number).cast("int")))
 
         card_numbers, item_numbers = numbered("card", "user"), numbered("item_identifier", "item")
-        with_user = lookup(purchases, card_numbers.drop("count"), ["card"])
-        ratings = materialize(
-            lookup(with_user, item_numbers, ["item_identifier"]).select("user", "item", F.log1p("baskets").alias("rating"))
-        )
+        indexed = lookup(lookup(purchases, card_numbers.drop("count"), ["card"]), item_numbers, ["item_identifier"])
+        ratings = materialize(indexed.select("user", "item", F.log1p("baskets").alias("rating")))
         blocks = 4 + ratings.count() // _PURCHASES_PER_BLOCK
         als = ALS(rank=rank, maxIter=iterations, regParam=0.3, alpha=4.0, implicitPrefs=True, seed=1)
         return cls(als.setNumBlocks(blocks).fit(ratings), card_numbers, item_numbers.drop("count"), ratings)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
@@ -23,7 +23,7 @@ def card_profiles(documents: DataFrame, first_day: date, last_day: date) -> Data
         card_uses(documents.where(F.col("transaction_date").between(first_day, last_day)))
         .groupBy("card")
         .agg(
-            F.datediff(F.lit(last_day + timedelta(days=1)), F.max("transaction_date")).cast("long").alias("recency_days"),
+            (F.datediff(F.lit(last_day), F.max("transaction_date")) + 1).cast("long").alias("recency_days"),
             F.count("*").alias("sale_count"),
             F.sum("total").alias("revenue"),
         )

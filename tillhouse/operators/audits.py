@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.expressions import zero_if_null
 from tillhouse.functions.keys import selected_by
-from tillhouse.functions.retail import has_type
-from tillhouse.layouts import BY_RECORD, ID, LAYOUT_OF_TABLE, RECORD_KEY, Kind
+from tillhouse.functions.retail import DOCUMENT_KEY, has_type
+from tillhouse.layouts import BY_RECORD, ID, LAYOUT_OF_TABLE, Kind
 from tillhouse.operators.joins import broadcast_if_small, lookup, matching
 from tillhouse.operators.ordered import with_highest_before
 from tillhouse.sources.parquet import literal_table
@@ -162,7 +162,7 @@ def twin_days(stored_keys: DataFrame) -> DataFrame:
     Records are never paired with each other. Each is reduced to the set of sources that hold it, equal sets are
     counted, and only those few sets are opened into the pairs that the result consists of.
     """
-    same_record = [ID, "transaction_type", "transaction_date", "transaction_time", "cash_register_code", "document_number"]
+    same_record = [ID, "transaction_type", "transaction_date", "transaction_time", *DOCUMENT_KEY[1:]]
     id_range = [F.min("min_id").alias("min_id"), F.max("max_id").alias("max_id")]
     source_sets = (
         stored_keys.dropna(subset=same_record)

@@ -51,7 +51,12 @@ class Batch:
 
     @classmethod
     def classify(
-        cls, queued: DataFrame, fetch: Fetch, ledger: DataFrame, events: DataFrame, file_format: FileFormat = TILL_FORMAT
+        cls,
+        queued: DataFrame,
+        fetch: Fetch,
+        ledger: DataFrame,
+        events: DataFrame,
+        file_format: FileFormat = TILL_FORMAT,
     ) -> Batch:
         """Validate the ``queued`` files, which come with their bytes, and decide their outcomes.
 

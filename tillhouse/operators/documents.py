@@ -57,16 +57,11 @@ def assemble_receipts(documents: DataFrame, items: DataFrame) -> DataFrame:
     opening = F.min(F.when(has_type(rt.OPENING), _summary(F.lit(0))))
     folded = papers.groupBy(DOCUMENT_KEY).agg(opening.alias("opening"), _ending().alias("ending"))
     lines = items.where(has_type(*rt.ITEM_LINES)).groupBy(DOCUMENT_KEY).agg(F.sum(line_sign()).alias("net_lines"))
-    bases = (
-        papers.where(has_type(*rt.ENDINGS))
-        .groupBy("source_folder", "cash_register_code", F.col("document_number").alias("base_number"))
-        .agg(_ending()["total"].alias("base_total"))
-        .withColumnRenamed("base_number", "base_document_number")
-    )
-
-    def latest(column: str) -> Column:
-        return F.when(F.col("ending").isNull(), F.col("opening")[column]).otherwise(F.col("ending")[column]).alias(column)
+    base_key = ["source_folder", "cash_register_code", "base_document_number"]
+    endings = papers.where(has_type(*rt.ENDINGS))
+    bases = endings.groupBy(DOCUMENT_KEY).agg(_ending()["total"]).toDF(*base_key, "base_total")
 
+    latest = F.coalesce("ending", "opening")
     ended_by = F.col("ending.transaction_type")
     status = first_that_fits(
         {"open": ended_by.isNull(), "closed": ended_by == rt.CLOSING, "cancelled": ended_by == rt.CANCELLATION},
@@ -77,12 +72,11 @@ def assemble_receipts(documents: DataFrame, items: DataFrame) -> DataFrame:
         status.alias("status"),
         F.col("opening.at").alias("opened_at"),
         F.col("ending.at").alias("ended_at"),
-        latest("operation_type"),
+        latest["operation_type"].alias("operation_type"),
         F.col("ending.total").alias("total"),
         F.zeroifnull("net_lines").alias("net_lines"),
-        latest("base_document_number"),
+        latest["base_document_number"].alias("base_document_number"),
     )
-    base_key = ["source_folder", "cash_register_code", "base_document_number"]
     return lookup(receipts, bases, base_key, "left").select(*receipts.columns, "base_total")
 
 

@@ -119,7 +119,9 @@ def with_previous(
     return _with_sliced_previous(rows, keys, F.col(step), name, value)
 
 
-def with_next(rows: DataFrame, keys: Sequence[str], step: str, name: str, value: Column, largest_group: int) -> DataFrame:
+def with_next(
+    rows: DataFrame, keys: Sequence[str], step: str, name: str, value: Column, largest_group: int
+) -> DataFrame:
     """As :func:`with_previous`, for the next higher ``step``, which must not be null."""
     if largest_group <= ROWS_PER_SLICE:
         return rows.withColumn(name, F.lead(value).over(Window.partitionBy(*keys).orderBy(step)))

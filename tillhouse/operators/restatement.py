@@ -17,7 +17,7 @@ from tillhouse.operators.sales import SOURCE_DAY
 
 SALES_TABLE = table_of(rt.CLOSING)
 
-_SALE_FIELDS = [DOCUMENT.field(name) for name in ("transaction_date", "transaction_type", "reserved_12", "operation_type")]
+_SALE_FIELDS = list(map(DOCUMENT.field, ["transaction_date", "transaction_type", "reserved_12", "operation_type"]))
 
 
 def of_sales(changes: DataFrame) -> DataFrame:

@@ -8,16 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse import record_types as rt
 from tillhouse.functions.expressions import first_that_fits
 from tillhouse.functions.keys import kassa_code
-from tillhouse.functions.retail import (
-    DOCUMENT_KEY,
-    TOTAL,
-    amount,
-    has_type,
-    in_document,
-    is_selling,
-    line_sign,
-    sum_where,
-)
+from tillhouse.functions.retail import DOCUMENT_KEY, TOTAL, amount, has_type, is_selling, line_sign, sum_where
 from tillhouse.operators.documents import completed_lines, last_sales, sales
 from tillhouse.operators.joins import lookup
 
@@ -73,15 +64,17 @@ def daily_revenue(documents: DataFrame) -> DataFrame:
 def revenue_levels(documents: DataFrame) -> DataFrame:
     """Sales, revenue and average receipt for each source's day, each source, each shop and the chain."""
     hierarchy = ["kassa_code", *SOURCE_DAY]
-    level = first_that_fits(
-        {name: F.grouping(column) == 1 for name, column in zip(["chain", "kassa", "source"], hierarchy)}, otherwise="day"
-    )
+    summed_over = {name: F.grouping(column) == 1 for name, column in zip(["chain", "kassa", "source"], hierarchy)}
     # Rolling up the daily figures, not the sales, keeps the fourfold expansion off the large table.
     return (
         daily_revenue(documents)
         .withColumn("kassa_code", kassa_code())
         .rollup(*hierarchy)
-        .agg(level.alias("level"), F.sum("sale_count").alias("sale_count"), F.sum("revenue").cast(TOTAL).alias("revenue"))
+        .agg(
+            first_that_fits(summed_over, otherwise="day").alias("level"),
+            F.sum("sale_count").alias("sale_count"),
+            F.sum("revenue").cast(TOTAL).alias("revenue"),
+        )
         .select("level", *hierarchy, "sale_count", "revenue")
         .withColumn("average_sale", F.col("revenue").cast("double") / F.col("sale_count"))
     )

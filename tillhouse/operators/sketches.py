@@ -48,14 +48,14 @@ def total_quantiles(documents: DataFrame, percents: Sequence[int]) -> DataFrame:
 
     Totals are sketched as whole millionths, so each percentile is a total that really occurred, to the last digit.
     """
-    millionths = (F.col("total") * _MILLIONTHS).cast("long")
+    sketch = F.kll_sketch_agg_bigint((F.col("total") * _MILLIONTHS).cast("long"), QUANTILE_SKETCH_SIZE)
     quantiles = F.kll_sketch_get_quantile_bigint(F.col("sketch"), F.lit([percent / 100 for percent in percents]))
     return (
         sales(documents)
         .withColumn("kassa_code", kassa_code())
         .rollup("kassa_code")
-        .agg(F.count("*").alias("sale_count"), F.kll_sketch_agg_bigint(millionths, QUANTILE_SKETCH_SIZE).alias("sketch"))
-        .select("kassa_code", "sale_count", F.inline(F.arrays_zip(F.lit(list(percents)), quantiles)).alias("percent", "value"))
+        .agg(F.count("*").alias("sale_count"), sketch.alias("sketch"))
+        .select("*", F.inline(F.arrays_zip(F.lit(list(percents)), quantiles)).alias("percent", "value"))
         .select(
             "kassa_code",
             F.col("percent").cast("long"),

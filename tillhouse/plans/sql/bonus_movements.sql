@@ -11,6 +11,7 @@ SELECT source_folder, transaction_id_unique, transaction_type, counter_type_code
     if(transaction_type = 10, coalesce(reserved_20, 0), 0) AS expired,
     sum(change) OVER (
         PARTITION BY counter_type_code, counter_code
-        ORDER BY transaction_date + transaction_time::TIME NULLS FIRST, source_folder, transaction_id_unique, transaction_type
+        ORDER BY transaction_date + transaction_time::TIME NULLS FIRST, source_folder, transaction_id_unique,
+            transaction_type
     )::DECIMAL(28, 6) AS balance
 FROM movements

@@ -1,7 +1,8 @@
 -- Each card's status, validity and gift balance.
 WITH history AS (
     SELECT *, row_number() OVER (
-        ORDER BY transaction_date + transaction_time::TIME NULLS FIRST, source_folder, transaction_id_unique, transaction_type
+        ORDER BY transaction_date + transaction_time::TIME NULLS FIRST, source_folder, transaction_id_unique,
+            transaction_type
     ) AS step
     FROM tx_other
     WHERE transaction_type IN (27, 57)

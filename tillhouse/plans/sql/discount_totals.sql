@@ -1,6 +1,7 @@
 -- The cost of each promotion per source.
 WITH discounts AS (
-    SELECT *, coalesce(discount_amount_base, 0) AS amount FROM tx_other WHERE transaction_type IN (3, 15, 17, 35, 37, 38)
+    SELECT *, coalesce(discount_amount_base, 0) AS amount
+    FROM tx_other WHERE transaction_type IN (3, 15, 17, 35, 37, 38)
 )
 SELECT source_folder, promotion_code,
     sum(if(transaction_type IN (15, 17), amount, 0))::DECIMAL(28, 6) AS line_discount,

@@ -13,7 +13,8 @@ WITH stored AS (
     GROUP BY table_name, source_folder, transaction_id_unique
 )
 SELECT table_name, source_folder, transaction_id_unique,
-    CASE WHEN is_stored IS NULL THEN 'lost' WHEN files IS NULL THEN 'unlisted' WHEN files > 1 THEN 'shared' END AS finding,
+    CASE WHEN is_stored IS NULL THEN 'lost' WHEN files IS NULL THEN 'unlisted' WHEN files > 1 THEN 'shared' END
+        AS finding,
     coalesce(files, 0) AS entries
 FROM listed FULL JOIN (SELECT *, true AS is_stored FROM stored) USING (table_name, source_folder, transaction_id_unique)
 WHERE finding IS NOT NULL

@@ -2,10 +2,12 @@
 WITH queued AS (
     SELECT source_folder, requested_date
     FROM export_files f
-    WHERE NOT starts_with(file_name, '.') AND NOT ends_with(file_name, '.processed') AND file_name <> 'SaveResult001.txt'
+    WHERE NOT starts_with(file_name, '.') AND NOT ends_with(file_name, '.processed')
+        AND file_name <> 'SaveResult001.txt'
         AND NOT EXISTS (
             SELECT 1 FROM export_files m
-            WHERE m.run_id = f.run_id AND m.source_folder = f.source_folder AND m.file_name = f.file_name || '.processed'
+            WHERE m.run_id = f.run_id AND m.source_folder = f.source_folder
+                AND m.file_name = f.file_name || '.processed'
         )
 ), expected AS (
     SELECT source_folder, requested_date, count(*) AS runs_asked, max(started_at) AS last_asked_at

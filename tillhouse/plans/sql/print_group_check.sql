@@ -30,4 +30,5 @@ SELECT *, CASE
     ELSE 'ok'
 END AS status
 FROM groups
-SEMI JOIN (SELECT * FROM tx_document WHERE transaction_type = 55) USING (source_folder, cash_register_code, document_number)
+SEMI JOIN (SELECT * FROM tx_document WHERE transaction_type = 55)
+    USING (source_folder, cash_register_code, document_number)

@@ -1,6 +1,7 @@
 -- Sales that disagree with their lines, payments or printer.
 WITH sales AS (
-    SELECT source_folder, cash_register_code, document_number, arg_max(coalesce(reserved_12, 0), transaction_id_unique) AS total
+    SELECT source_folder, cash_register_code, document_number,
+        arg_max(coalesce(reserved_12, 0), transaction_id_unique) AS total
     FROM tx_document
     WHERE transaction_type = 55 AND operation_type = 0
     GROUP BY source_folder, cash_register_code, document_number

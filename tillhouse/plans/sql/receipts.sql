@@ -21,7 +21,8 @@ WITH papers AS (
     GROUP BY source_folder, cash_register_code, document_number
 ), receipts AS (
     SELECT source_folder, cash_register_code, document_number,
-        CASE e.transaction_type WHEN 55 THEN 'closed' WHEN 56 THEN 'cancelled' WHEN 58 THEN 'non_financial' ELSE 'open' END
+        CASE e.transaction_type WHEN 55 THEN 'closed' WHEN 56 THEN 'cancelled'
+            WHEN 58 THEN 'non_financial' ELSE 'open' END
             AS status,
         o.moment AS opened_at,
         e.moment AS ended_at,

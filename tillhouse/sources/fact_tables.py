@@ -1,7 +1,8 @@
 """Writing a mixed feed of records as typed fact tables.
 
 Every layout has its own schema and so needs its own write. To keep those cheap, the feed is first written once as
-text, in a folder per layout and cut into ranges of the tables' order. A layout's write then only decodes its own files.
+text, in a folder per layout and cut into ranges of the tables' order. A layout's write then only decodes its own
+files, without a shuffle.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from tillhouse.file_format import TILL_FORMAT, FileFormat
 from tillhouse.functions.expressions import literal_sql
 from tillhouse.functions.records import date_sql, leading_fields_sql
-from tillhouse.layouts import ID, LAYOUT_OF_TABLE, Layout
+from tillhouse.layouts import ID, LAYOUT_OF_TABLE, LAYOUTS, Layout
 from tillhouse.operators.decoding import decode
+from tillhouse.sources.schemas import Table
 from tillhouse.sources.store import Stack
 
 #: The file and line that last wrote a record; null for records taken over from an opening state.
@@ -23,14 +25,14 @@ LAYOUT = "layout"
 #: The order of rows in a fact table's files. It lets filters on date or source skip most of them.
 TABLE_ORDER = ["table_name", "transaction_date", "source_folder", ID]
 
+#: The physical table of each layout.
+STACK_OF = {layout: Stack(f"facts/{layout.name}", (layout,)) for layout in LAYOUTS}
 
-def stack_of(layout: Layout) -> Stack:
-    """The physical table of one layout. Its folder has a ``table_name=…`` subfolder per fact table."""
-    return Stack(f"facts/{layout.name}", (layout,))
 
-
-def stored_schema(stack: Stack) -> str:
-    return ", ".join([stack.schema, *(f"{column} BIGINT" for column in LINEAGE)])
+def as_table(stack: Stack) -> Table:
+    """How a layout's records are written: with their lineage, and in a folder per fact table."""
+    schema = ", ".join([stack.schema, *(f"{column} BIGINT" for column in LINEAGE)])
+    return Table(stack.name, schema, partition_by=("table_name",))
 
 
 def in_table_order(records: DataFrame) -> DataFrame:
@@ -46,3 +48,9 @@ def typed_rows(feed: DataFrame, layout: Layout, file_format: FileFormat = TILL_F
     """One layout's records of a written feed, decoded."""
     own = feed.where((F.col(LAYOUT) == layout.name) & F.col("raw_line").isNotNull())
     return decode(own, layout.fields, ["table_name", "source_folder", *LINEAGE], file_format)
+
+
+def as_written(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Typed rows with the columns, and within each partition the rows, in their table's order."""
+    first, *rest = [field.name for field in layout.fields]
+    return rows.selectExpr(first, "source_folder", "table_name", *rest, *LINEAGE).sortWithinPartitions(TABLE_ORDER)

@@ -116,7 +116,7 @@ def _runs_of_equal_slice(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch
 
 
 def write_slices(batches: Batches, root: str, work: str) -> Batches:
-    """Write the sorted ``line`` values of each ``slice`` to one work file, and yield where each ``path`` has its own."""
+    """Write each ``slice`` of sorted lines to one work file, and yield the piece of it that each ``path`` owns."""
     files = open_root(root)
     for number, runs in itertools.groupby(_runs_of_equal_slice(batches), key=lambda run: run[0]):
         pieces = {}

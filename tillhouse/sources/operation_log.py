@@ -19,8 +19,6 @@ from tillhouse.sources.hadoop import Folder
 from tillhouse.sources.parquet import literal_table
 from tillhouse.sources.schemas import OPERATION_EVENTS
 
-_TABLE = "operation_events"
-
 
 def utc_now() -> datetime:
     """The present moment as the control tables keep it: UTC, without a zone."""
@@ -50,10 +48,10 @@ class OperationLog:
         self._root = root
 
     def events(self) -> DataFrame:
-        if not Folder(self._spark, self._root).has(_TABLE):
-            return literal_table(self._spark, OPERATION_EVENTS)
-        reader = self._spark.read.schema(OPERATION_EVENTS).option("recursiveFileLookup", "true")
-        return reader.parquet(f"{self._root}/{_TABLE}")
+        if not Folder(self._spark, self._root).has(OPERATION_EVENTS.name):
+            return literal_table(self._spark, OPERATION_EVENTS.schema)
+        reader = self._spark.read.schema(OPERATION_EVENTS.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(f"{self._root}/{OPERATION_EVENTS.name}")
 
     @contextmanager
     def track(self, operations: Sequence[Operation]) -> Iterator[None]:
@@ -69,7 +67,7 @@ class OperationLog:
 
     def append(self, events: DataFrame) -> None:
         """Add events. Each write has its own folder, because two jobs that append to one disturb each other."""
-        events.write.parquet(f"{self._root}/{_TABLE}/{time.time_ns()}-{uuid.uuid4().hex[:8]}")
+        events.write.parquet(f"{self._root}/{OPERATION_EVENTS.name}/{time.time_ns()}-{uuid.uuid4().hex[:8]}")
 
     def _record(self, operations: Sequence[Operation], overrides: Mapping[str, object]) -> None:
         common = {
@@ -84,4 +82,4 @@ class OperationLog:
             {"event_seq": first_seq + offset, **vars(operation), **common, **overrides}
             for offset, operation in enumerate(operations)
         ]
-        self.append(literal_table(self._spark, OPERATION_EVENTS, events).coalesce(1))
+        self.append(literal_table(self._spark, OPERATION_EVENTS.schema, events).coalesce(1))

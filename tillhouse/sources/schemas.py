@@ -1,67 +1,124 @@
-"""The declared schemas of the control tables. Times are UTC, without a zone."""
+"""The declared tables other than the facts. Times are UTC, without a zone."""
 
-#: One row per file that a run found in a source's folder, without its bytes.
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+
+@dataclass(frozen=True)
+class Table:
+    """A table's name and columns.
+
+    Attributes:
+        key: If given, a row written later replaces an earlier one that has the same values in these columns.
+        partition_by: The columns that become folders.
+    """
+
+    name: str
+    schema: str
+    key: tuple[str, ...] = ()
+    partition_by: tuple[str, ...] = ()
+
+
+#: What is known about a delivered file without opening it.
 LISTING = """
     delivery_seq BIGINT, run_id BIGINT, source_folder STRING, requested_date DATE, file_name STRING,
     received_at TIMESTAMP_NTZ"""
-EXPORT_FILES = f"{LISTING}, content BINARY"
+_RECORD_KEY = "table_name STRING, source_folder STRING, transaction_id_unique BIGINT"
+
+#: One row per file that a run found in a source's folder.
+EXPORT_FILES = Table("export_files", f"{LISTING}, content BINARY")
 
 #: One row per accepted request to load a day from all sources.
-LOAD_RUNS = "run_id BIGINT, requested_date DATE, started_at TIMESTAMP_NTZ"
+LOAD_RUNS = Table("load_runs", "run_id BIGINT, requested_date DATE, started_at TIMESTAMP_NTZ")
 
 #: The sources that are expected to answer.
-SOURCE_ROSTER = "kassa_code STRING, folder_name STRING"
+SOURCE_ROSTER = Table("source_roster", "kassa_code STRING, folder_name STRING")
+
+#: Calls for a day's records, as they were typed.
+EXPORT_REQUESTS = Table(
+    "export_requests", "request_seq BIGINT, source_selector STRING, requested_date STRING, requested_at TIMESTAMP_NTZ"
+)
+
+#: Ids that someone reported as missing or damaged, some with a repair value.
+AUDIT_PROBES = Table("audit_probes", "probe_seq BIGINT, transaction_id_unique BIGINT, new_document_info STRING")
 
 #: The last committed version of each logical file. The manifest is a JSON object from fact tables to ids.
-LOAD_LEDGER = """
-    logical_key STRING, remote_path STRING, requested_date DATE, source_folder STRING, content_hash STRING,
-    transaction_manifest STRING, updated_at TIMESTAMP_NTZ"""
+LOAD_LEDGER = Table(
+    "load_ledger",
+    """logical_key STRING, remote_path STRING, requested_date DATE, source_folder STRING, content_hash STRING,
+    transaction_manifest STRING, updated_at TIMESTAMP_NTZ""",
+    key=("logical_key",),
+)
 
 #: Every save of a file version's stage.
-LIFECYCLE_EVENTS = """
-    event_seq BIGINT, version_key STRING, logical_key STRING, remote_path STRING, requested_date STRING,
+LIFECYCLE_EVENTS = Table(
+    "lifecycle_events",
+    """event_seq BIGINT, version_key STRING, logical_key STRING, remote_path STRING, requested_date STRING,
     filename STRING, source_folder STRING, db_id STRING, report_num STRING, content_hash STRING,
-    transaction_count BIGINT, stage STRING, updated_at TIMESTAMP_NTZ, last_error STRING"""
+    transaction_count BIGINT, stage STRING, updated_at TIMESTAMP_NTZ, last_error STRING""",
+)
 
 #: Every status write of a load or download.
-OPERATION_EVENTS = """
-    event_seq BIGINT, operation_id STRING, request_id STRING, operation_type STRING, status STRING,
+OPERATION_EVENTS = Table(
+    "operation_events",
+    """event_seq BIGINT, operation_id STRING, request_id STRING, operation_type STRING, status STRING,
     requested_date STRING, source_folder STRING, component STRING, instance_id STRING, started_at TIMESTAMP_NTZ,
     updated_at TIMESTAMP_NTZ, finished_at TIMESTAMP_NTZ, error_message STRING, failed_stage STRING,
-    timeout_report_sent BOOLEAN, crash_suspected BOOLEAN"""
+    timeout_report_sent BOOLEAN, crash_suspected BOOLEAN""",
+)
 
-#: Calls for a day's records, as they were typed.
-EXPORT_REQUESTS = "request_seq BIGINT, source_selector STRING, requested_date STRING, requested_at TIMESTAMP_NTZ"
+#: What the warehouse did with each file that it was given. ``outcome`` is null for a file that was not queued.
+DELIVERY_LOG = Table(
+    "delivery_log",
+    f"{LISTING}, disposition STRING, version_key STRING, outcome STRING, records_loaded BIGINT, error STRING",
+)
 
-#: Ids that someone reported as missing or damaged, some with a repair value.
-AUDIT_PROBES = "probe_seq BIGINT, transaction_id_unique BIGINT, new_document_info STRING"
+#: The file versions that did not parse, with their bytes, for someone to look at.
+QUARANTINE = Table(
+    "quarantine",
+    """version_key STRING, logical_key STRING, first_delivery_seq BIGINT, deliveries BIGINT, reason STRING,
+    line_no BIGINT, faulty_records BIGINT, withheld_records BIGINT, content BINARY""",
+)
 
-#: What the warehouse did with each file it was given. ``outcome`` is null for a file that was not queued.
-DELIVERY_LOG = f"{LISTING}, disposition STRING, version_key STRING, outcome STRING, records_loaded BIGINT, error STRING"
+#: The last edit of each record key in each commit: the line as the till wrote it, or null for a delete.
+CHANGES = Table(
+    "changes",
+    f"{_RECORD_KEY}, delivery_seq BIGINT, line_no BIGINT, raw_line STRING, layout STRING",
+    partition_by=("layout",),
+)
 
-#: The file versions that did not parse, with their bytes, for someone to look at.
-QUARANTINE = """
-    version_key STRING, logical_key STRING, first_delivery_seq BIGINT, deliveries BIGINT, reason STRING,
-    line_no BIGINT, faulty_records BIGINT, withheld_records BIGINT, content BINARY"""
+#: The keys of outdated rows that compaction left in place, each with the attempt that changed it last.
+REPLACEMENTS = Table("replacements", f"{_RECORD_KEY}, replaced_by STRING")
 
 #: The records that each run loaded into each fact table. A run loaded in pieces has a row per piece.
-TABLE_COUNTS = "run_id BIGINT, table_name STRING, records BIGINT"
-
-#: The last edit of each record key in a load: the line as the till wrote it, or null for a delete.
-CHANGES = """
-    table_name STRING, source_folder STRING, transaction_id_unique BIGINT, delivery_seq BIGINT, line_no BIGINT,
-    raw_line STRING, layout STRING"""
+TABLE_COUNTS = Table("table_counts", "run_id BIGINT, table_name STRING, records BIGINT")
 
-#: The report of a run, as of the last time it was started.
-RUN_REPORTS = """
-    run_id BIGINT, requested_date DATE, status STRING, files_processed BIGINT, files_skipped BIGINT,
+#: The report of a run, as of the last time that it was started.
+RUN_REPORTS = Table(
+    "run_reports",
+    """run_id BIGINT, requested_date DATE, status STRING, files_processed BIGINT, files_skipped BIGINT,
     files_recovered BIGINT, transactions_loaded BIGINT, errors BIGINT, error_breakdown MAP<STRING, BIGINT>,
     error_samples ARRAY<STRUCT<position: BIGINT, stage: STRING, path: STRING, file_name: STRING, error: STRING>>,
     table_details MAP<STRING, BIGINT>, started_at TIMESTAMP_NTZ, finished_at TIMESTAMP_NTZ, seconds DOUBLE,
-    seconds_per_file DOUBLE"""
+    seconds_per_file DOUBLE""",
+    key=("run_id",),
+)
 
 #: The details of a run's report, one row per source.
-FOLDER_REPORTS = """
-    run_id BIGINT, source_folder STRING, status STRING, files_found BIGINT, files_queued BIGINT,
+FOLDER_REPORTS = Table(
+    "folder_reports",
+    """run_id BIGINT, source_folder STRING, status STRING, files_found BIGINT, files_queued BIGINT,
     files_skipped BIGINT, files_processed BIGINT, files_recovered BIGINT, files_failed BIGINT,
-    last_issue_stage STRING"""
+    last_issue_stage STRING""",
+    key=("run_id", "source_folder"),
+)
+
+#: What became of each file that was loaded by hand.
+MANUAL_FILES = Table(
+    "manual_files",
+    "path STRING, delivery_seq BIGINT, outcome STRING, records BIGINT, error STRING, operation_id STRING",
+)
+
+#: The records that each load by hand brought into each fact table.
+MANUAL_COUNTS = Table("manual_counts", "table_name STRING, records BIGINT, operation_id STRING")

@@ -14,7 +14,7 @@ class Tables(ABC):
     """The control tables and the store. :mod:`tillhouse.sources.schemas` says what each table holds."""
 
     @abstractmethod
-    def control_table(self, name: str, schema: str) -> DataFrame:
+    def control_table(self, table: schemas.Table) -> DataFrame:
         """Open a table other than the facts."""
 
     @abstractmethod
@@ -28,35 +28,35 @@ class Tables(ABC):
 
     @property
     def export_files(self) -> DataFrame:
-        return self.control_table("export_files", schemas.EXPORT_FILES)
+        return self.control_table(schemas.EXPORT_FILES)
 
     @property
     def load_runs(self) -> DataFrame:
-        return self.control_table("load_runs", schemas.LOAD_RUNS)
+        return self.control_table(schemas.LOAD_RUNS)
 
     @property
     def source_roster(self) -> DataFrame:
-        return self.control_table("source_roster", schemas.SOURCE_ROSTER)
+        return self.control_table(schemas.SOURCE_ROSTER)
 
     @property
     def load_ledger(self) -> DataFrame:
-        return self.control_table("load_ledger", schemas.LOAD_LEDGER)
+        return self.control_table(schemas.LOAD_LEDGER)
 
     @property
     def lifecycle_events(self) -> DataFrame:
-        return self.control_table("lifecycle_events", schemas.LIFECYCLE_EVENTS)
+        return self.control_table(schemas.LIFECYCLE_EVENTS)
 
     @property
     def operation_events(self) -> DataFrame:
-        return self.control_table("operation_events", schemas.OPERATION_EVENTS)
+        return self.control_table(schemas.OPERATION_EVENTS)
 
     @property
     def export_requests(self) -> DataFrame:
-        return self.control_table("export_requests", schemas.EXPORT_REQUESTS)
+        return self.control_table(schemas.EXPORT_REQUESTS)
 
     @property
     def audit_probes(self) -> DataFrame:
-        return self.control_table("audit_probes", schemas.AUDIT_PROBES)
+        return self.control_table(schemas.AUDIT_PROBES)
 
     @property
     def tx_item(self) -> DataFrame:
@@ -82,11 +82,11 @@ class TableFolder(Tables):
         self._spark = spark
         self._folder = str(folder).rstrip("/")
 
-    def control_table(self, name: str, schema: str) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(f"{self._folder}/{name}.parquet")
+    def control_table(self, table: schemas.Table) -> DataFrame:
+        return self._spark.read.schema(table.schema).parquet(f"{self._folder}/{table.name}.parquet")
 
     def stacked(self, stack: Stack) -> DataFrame:
-        return self.control_table(stack.name, stack.schema)
+        return self.control_table(schemas.Table(stack.name, stack.schema))
 
     @property
     def store(self) -> Store:

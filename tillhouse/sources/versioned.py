@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.hadoop import Folder
 from tillhouse.sources.parquet import literal_table
+from tillhouse.sources.schemas import Table
 
 #: The column that says which attempt wrote a row. Names sort in the order of their commits.
 ATTEMPT = "attempt"
-#: In a keyed table, the column that marks a row as the removal of its key.
+#: In a table with a key, the column that marks a row as the removal of that key.
 REMOVED = "removed"
+#: A table that has been written in this many pieces is due to be rewritten in one.
+MAX_PIECES = 20
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -49,34 +52,32 @@ class Snapshot:
     parts: Mapping[str, Sequence[str]] = field(default_factory=dict)
     notes: Mapping[str, object] = field(default_factory=dict)
 
-    def attempts(self, table: str) -> list[str]:
-        return list(self.parts.get(table, []))
+    def attempts(self, table: Table) -> list[str]:
+        return list(self.parts.get(table.name, []))
 
-    def attempts_since(self, table: str, other: Snapshot) -> list[str]:
+    def attempts_since(self, table: Table, other: Snapshot) -> list[str]:
         """The attempts that are part of a table here but not in the other snapshot."""
         return sorted(set(self.attempts(table)) - set(other.attempts(table)))
 
-    def read_attempts(self, table: str, schema: str, attempts: Sequence[str]) -> DataFrame:
-        """What the given attempts wrote to a table, with the ``attempt`` column."""
-        schema = f"{schema}, {ATTEMPT} STRING"
+    def read_attempts(self, table: Table, attempts: Sequence[str] | None = None) -> DataFrame:
+        """Everything that some attempts, by default all committed ones, wrote to a table, with ``attempt``."""
+        attempts = self.attempts(table) if attempts is None else attempts
+        schema, folder = f"{table.schema}, {ATTEMPT} STRING", f"{self.root}/{table.name}"
         if not attempts:
             return literal_table(self.spark, schema)
-        folders = [f"{self.root}/{table}/{ATTEMPT}={attempt}" for attempt in attempts]
-        return self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*folders)
-
-    def read(self, table: str, schema: str) -> DataFrame:
-        """All rows of a table; none if it has never been written."""
-        return self.read_attempts(table, schema, self.attempts(table)).drop(ATTEMPT)
-
-    def read_keyed(self, table: str, schema: str, key: Sequence[str]) -> DataFrame:
-        """A table in which a later attempt's row replaces, or removes, an earlier one with the same key."""
-        attempts = self.attempts(table)
-        rows = self.read_attempts(table, f"{schema}, {REMOVED} BOOLEAN", attempts)
+        reader = self.spark.read.schema(schema).option("basePath", folder)
+        return reader.parquet(*[f"{folder}/{ATTEMPT}={attempt}" for attempt in attempts])
+
+    def read(self, table: Table) -> DataFrame:
+        """The current rows of a table; none if it has never been written."""
+        if not table.key:
+            return self.read_attempts(table).drop(ATTEMPT)
+        rows = self.read_attempts(replace(table, schema=f"{table.schema}, {REMOVED} BOOLEAN"))
         columns = [column for column in rows.columns if column not in (ATTEMPT, REMOVED)]
-        if len(attempts) > 1:
+        if len(self.attempts(table)) > 1:
             # One aggregate per column rather than one over a struct, so that unused columns are still pruned.
-            values = [column for column in [*columns, REMOVED] if column not in key]
-            rows = rows.groupBy(*key).agg(*[F.max_by(column, ATTEMPT).alias(column) for column in values])
+            values = [column for column in [*columns, REMOVED] if column not in table.key]
+            rows = rows.groupBy(*table.key).agg(*[F.max_by(column, ATTEMPT).alias(column) for column in values])
         return rows.where(~F.col(REMOVED).eqNullSafe(True)).select(columns)
 
 
@@ -90,16 +91,21 @@ class Attempt:
         self._tables = tables
         self._parts = dict(base.parts)
 
-    def append(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), instead_of: Collection[str] = ()
-    ) -> None:
+    def append(self, table: Table, rows: DataFrame, instead_of: Collection[str] = ()) -> None:
         """Add rows to a table, and leave out of it what the attempts in ``instead_of`` wrote."""
-        rows.write.partitionBy(*partition_by).parquet(f"{self.base.root}/{table}/{ATTEMPT}={self.name}")
-        self._parts[table] = [*(part for part in self.base.attempts(table) if part not in instead_of), self.name]
+        rows.write.partitionBy(*table.partition_by).parquet(f"{self.base.root}/{table.name}/{ATTEMPT}={self.name}")
+        self._parts[table.name] = [*(part for part in self.base.attempts(table) if part not in instead_of), self.name]
+
+    def rewrite(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows`` the whole of a table."""
+        self.append(table, rows, instead_of=self.base.attempts(table))
+
+    def has_written(self, table: Table) -> bool:
+        return self.name in self._parts.get(table.name, [])
 
-    def written(self, table: str, schema: str) -> DataFrame:
+    def written(self, table: Table) -> DataFrame:
         """Read back what this attempt wrote to a table."""
-        return self.base.read_attempts(table, schema, [self.name]).drop(ATTEMPT)
+        return self.base.read_attempts(table, [self.name]).drop(ATTEMPT)
 
     def preview(self) -> Snapshot:
         """The tables as they would be if the attempt committed now."""

@@ -1,14 +1,15 @@
 """The warehouse: 50 typed fact tables and the loader's own tables, committed together.
 
-Each fact table is Parquet with exactly its layout's columns, under ``facts/<layout>/attempt=…/table_name=…``, sorted
-by date and source so that filters on either skip most of it. A load does not rewrite what is stored. It adds its
-rows and the list of keys it changed, and readers leave out the older rows with those keys. The cost of a load thus
-follows the size of the delivery, not of the store. :meth:`Warehouse.compact` folds the lists in.
+Each fact table is Parquet with exactly its layout's columns, under ``facts/<layout>/attempt=…/table_name=…``. A load
+does not rewrite what is stored. It adds its rows and the list of keys that it changed, and readers leave out the
+older rows with those keys, whatever their date. The cost of a load thus follows the size of the delivery, not that
+of the store. :mod:`tillhouse.jobs.compaction` keeps the lists short.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from dataclasses import replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,115 +17,82 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_concurrently
 from tillhouse.file_format import TILL_FORMAT, FileFormat
-from tillhouse.functions.keys import logical_key
 from tillhouse.layouts import BY_RECORD, LAYOUT_OF_TABLE, LAYOUTS, RECORD_KEY, Layout, layout_of
 from tillhouse.operators.changes import CHANGE_COLUMNS, is_write
-from tillhouse.operators.classification import is_commit
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.operators.ledger import merged_ledger
-from tillhouse.sources import schemas
-from tillhouse.sources.fact_tables import (
-    LAYOUT,
-    LINEAGE,
-    TABLE_ORDER,
-    in_table_order,
-    stack_of,
-    stored_schema,
-    typed_rows,
-)
+from tillhouse.sources.fact_tables import LAYOUT, LINEAGE, STACK_OF, as_table, as_written, in_table_order, typed_rows
 from tillhouse.sources.operation_log import OperationLog
+from tillhouse.sources.schemas import CHANGES, LIFECYCLE_EVENTS, LOAD_LEDGER, OPERATION_EVENTS, REPLACEMENTS, Table
 from tillhouse.sources.store import Stack, Store
 from tillhouse.sources.tables import TableFolder, Tables
 from tillhouse.sources.versioned import ATTEMPT, Attempt, Snapshot, VersionedTables
 
-_CHANGES = "changes"
-# The attempts whose changed keys still hide older rows.
-_UNMERGED = "unmerged_changes"
+#: The note that lists the attempts whose changes have not been through compaction.
+UNMERGED = "unmerged_changes"
+_HAS_OPENING = "has_opening"
+
+
+def join_replacements(rows: DataFrame, replacements: DataFrame, how: str) -> DataFrame:
+    """Join stored rows to the later changes of their keys."""
+    later = replacements.withColumnsRenamed({column: f"later_{column}" for column in RECORD_KEY})
+    same_key = [F.col(column) == F.col(f"later_{column}") for column in BY_RECORD]
+    return rows.join(later, [*same_key, F.col(ATTEMPT) < F.col("replaced_by")], how)
 
 
 class WarehouseView(Tables):
-    """The warehouse as of one commit. Later commits do not change what it shows."""
+    """The warehouse as of one commit. Later commits do not change what it shows.
+
+    Tables that the warehouse does not keep itself, such as the roster, are read from ``<root>/<name>.parquet``.
+    """
 
     def __init__(self, warehouse: Warehouse, snapshot: Snapshot) -> None:
         self.snapshot = snapshot
         self._warehouse = warehouse
         self._opening = warehouse.opening if snapshot.version == 0 else None
 
-    def control_table(self, name: str, schema: str) -> DataFrame:
-        if name == "operation_events":
+    def control_table(self, table: Table) -> DataFrame:
+        if table == OPERATION_EVENTS:
             return self._warehouse.operations.events()
-        if name not in ("load_ledger", "lifecycle_events"):
-            return TableFolder(self._warehouse.spark, self._warehouse.root).control_table(name, schema)
-        if self._opening is not None:
-            return self._opening.control_table(name, schema)
-        if name == "load_ledger":
-            return self.snapshot.read_keyed(name, schema, ["logical_key"])
-        return self.snapshot.read(name, schema)
+        if table in (LOAD_LEDGER, LIFECYCLE_EVENTS):
+            return self._opening.control_table(table) if self._opening else self.snapshot.read(table)
+        return TableFolder(self._warehouse.spark, self._warehouse.root).control_table(table)
 
     def stacked(self, stack: Stack) -> DataFrame:
         return self.store.restacked(stack).drop(*LINEAGE)
 
     @property
     def store(self) -> Store:
-        """The fact tables, each row with its :data:`LINEAGE`."""
-        if self._opening is not None:
+        """The fact tables, each row with the file and line that wrote it."""
+        if self._opening:
             unknown = {column: F.lit(None).cast("long") for column in LINEAGE}
             return self._opening.store.narrowed(lambda rows: self._warehouse.kept(rows).withColumns(unknown), LINEAGE)
-        stacks = [stack_of(layout) for layout in LAYOUTS]
-        return Store(stacks, self.stored_rows, (*LINEAGE, ATTEMPT), self._without_replaced)
+        return replace(self.all_written, visible=self._without_replaced)
 
     @property
-    def delivery_log(self) -> DataFrame:
-        return self.snapshot.read("delivery_log", schemas.DELIVERY_LOG)
+    def all_written(self) -> Store:
+        """Every fact row in the committed folders, replaced or not, with the ``attempt`` that wrote it."""
 
-    @property
-    def quarantine(self) -> DataFrame:
-        return self.snapshot.read("quarantine", schemas.QUARANTINE)
-
-    @property
-    def table_counts(self) -> DataFrame:
-        return self.snapshot.read("table_counts", schemas.TABLE_COUNTS)
+        def read(stack: Stack) -> DataFrame:
+            return self.snapshot.read_attempts(as_table(stack))
 
-    @property
-    def run_reports(self) -> DataFrame:
-        return self.snapshot.read_keyed("run_reports", schemas.RUN_REPORTS, ["run_id"])
+        return Store(list(STACK_OF.values()), read, (*LINEAGE, ATTEMPT))
 
     @property
-    def folder_reports(self) -> DataFrame:
-        return self.snapshot.read_keyed("folder_reports", schemas.FOLDER_REPORTS, ["run_id", "source_folder"])
+    def unmerged(self) -> list[str]:
+        """The attempts whose changes have not been through compaction."""
+        return self.snapshot.notes.get(UNMERGED, [])
 
     @property
-    def unmerged_commits(self) -> int:
-        """The number of commits whose changed keys readers still have to look up."""
-        return len(self.snapshot.notes.get(_UNMERGED, []))
-
-    def keys_changed_since(self, earlier: WarehouseView) -> DataFrame:
-        """The record keys, some more than once, whose rows may differ from those of an earlier view."""
-        return self._written_between(earlier, _CHANGES, schemas.CHANGES).select(RECORD_KEY)
-
-    def files_changed_since(self, earlier: WarehouseView) -> DataFrame:
-        """The logical keys whose ledger entries may differ from those of an earlier view."""
-        log = self._written_between(earlier, "delivery_log", schemas.DELIVERY_LOG)
-        return log.where(is_commit()).select(logical_key().alias("logical_key")).distinct()
-
-    def _written_between(self, earlier: WarehouseView, table: str, schema: str) -> DataFrame:
-        added = self.snapshot.attempts_since(table, earlier.snapshot)
-        undone = earlier.snapshot.attempts_since(table, self.snapshot)
-        return self.snapshot.read_attempts(table, schema, [*added, *undone])
-
-    def stored_rows(self, stack: Stack) -> DataFrame:
-        """All rows of one layout that lie in the committed folders, replaced ones included."""
-        return self.snapshot.read_attempts(stack.name, stored_schema(stack), self.snapshot.attempts(stack.name))
-
-    def replaced(self, rows: DataFrame, how: str = "left_semi") -> DataFrame:
-        """Those stored ``rows`` whose key a later attempt changed, or with ``left_anti`` all the others."""
-        changes = self.snapshot.read_attempts(_CHANGES, schemas.CHANGES, self.snapshot.notes.get(_UNMERGED, []))
-        later = changes.select(*[F.col(column).alias(f"later_{column}") for column in (*RECORD_KEY, ATTEMPT)])
-        same_key = [F.col(column) == F.col(f"later_{column}") for column in BY_RECORD]
-        return rows.join(later, [*same_key, F.col(ATTEMPT) < F.col(f"later_{ATTEMPT}")], how)
+    def replacements(self) -> DataFrame:
+        """Record keys with an attempt, ``replaced_by``, that made all earlier rows with that key obsolete."""
+        changes = self.snapshot.read_attempts(CHANGES, self.unmerged)
+        return self.snapshot.read(REPLACEMENTS).union(changes.select(*RECORD_KEY, ATTEMPT))
 
     def _without_replaced(self, rows: DataFrame) -> DataFrame:
-        return self.replaced(rows, "left_anti").drop(ATTEMPT)
+        if self.unmerged or self.snapshot.attempts(REPLACEMENTS):
+            rows = join_replacements(rows, self.replacements, "left_anti")
+        return rows.drop(ATTEMPT)
 
 
 class Update:
@@ -134,7 +102,6 @@ class Update:
         self.attempt = attempt
         self.before = WarehouseView(warehouse, attempt.base)
         self._warehouse = warehouse
-        self._takes_over = attempt.base.version == 0 and warehouse.opening is not None
 
     @property
     def after(self) -> WarehouseView:
@@ -144,71 +111,72 @@ class Update:
     @cached_property
     def changes(self) -> DataFrame:
         """The changes given to :meth:`apply`, as written."""
-        return self.attempt.written(_CHANGES, schemas.CHANGES)
+        return self.attempt.written(CHANGES)
 
     def apply(self, changes: DataFrame, file_format: FileFormat = TILL_FORMAT) -> None:
         """Decode changes, one per record key, into the typed tables."""
-        self._write_facts(changes, lambda layout: typed_rows(self.changes, layout, file_format))
+        self._write_changes(changes)
+        written = {row[LAYOUT] for row in self.changes.where(is_write()).select(LAYOUT).distinct().collect()}
+        decoded = partial(typed_rows, self.changes, file_format=file_format)
+        self._write_facts([layout for layout in LAYOUTS if layout.name in written], decoded)
 
     def overwrite(self, layout: Layout, rows: DataFrame) -> None:
         """Put typed rows of one layout in place of the stored rows with their keys."""
-        changes = rows.withColumn("raw_line", F.expr(stack_of(layout).record_line_sql()))
-        self._write_facts(changes, lambda wanted: rows if wanted is layout else None)
+        self._write_changes(rows.withColumn("raw_line", F.expr(STACK_OF[layout].record_line_sql())))
+        self._write_facts([layout], lambda _: rows)
+
+    def add_ledger_entries(self, entries: DataFrame) -> None:
+        """Put entries, at most one per logical key, into the ledger."""
+        self.attempt.append(LOAD_LEDGER, entries)
+
+    def add_lifecycle_events(self, events: DataFrame) -> None:
+        """Save the stages of file versions."""
+        self.attempt.append(LIFECYCLE_EVENTS, events)
+
+    def commit(self) -> WarehouseView:
+        """Make all of the update visible at once."""
+        return WarehouseView(self._warehouse, self.attempt.commit())
 
-    def _write_facts(self, changes: DataFrame, new_rows: Callable[[Layout], DataFrame | None]) -> None:
-        feed = in_table_order(self._warehouse.kept(changes).select(CHANGE_COLUMNS))
-        self.attempt.append(_CHANGES, feed, partition_by=[LAYOUT])
+    def _write_changes(self, changes: DataFrame) -> None:
+        self.attempt.append(CHANGES, in_table_order(self._warehouse.kept(changes).select(CHANGE_COLUMNS)))
         if self.attempt.base.version > 0:
-            self.attempt.notes[_UNMERGED] = [*self.attempt.notes.get(_UNMERGED, []), self.attempt.name]
-        if self._takes_over:
-            tables, rows_of = self._warehouse.fact_tables, self._with_opening_rows(new_rows)
-        else:
-            written_tables = self.changes.where(is_write()).select("table_name").distinct()
-            tables, rows_of = {row.table_name for row in written_tables.collect()}, new_rows
+            self.attempt.notes[UNMERGED] = [*self.before.unmerged, self.attempt.name]
 
+    def _write_facts(self, layouts: list[Layout], rows_of: Callable[[Layout], DataFrame]) -> None:
         def write(layout: Layout) -> None:
-            self.attempt.append(stack_of(layout).name, rows_of(layout).sortWithinPartitions(TABLE_ORDER), ["table_name"])
-
-        touched = [layout for layout in LAYOUTS if not tables.isdisjoint(layout.tables)]
-        run_concurrently(self._warehouse.spark, [partial(write, layout) for layout in touched])
+            self.attempt.append(as_table(STACK_OF[layout]), as_written(rows_of(layout), layout))
 
-    def _with_opening_rows(self, new_rows: Callable[[Layout], DataFrame | None]) -> Callable[[Layout], DataFrame]:
-        store, changed_keys = self.before.store, broadcast_if_small(self.changes.select(LAYOUT, *RECORD_KEY))
+        run_concurrently(self._warehouse.spark, [partial(write, layout) for layout in layouts])
 
-        def merged(layout: Layout) -> DataFrame:
-            own_keys = changed_keys.where(F.col(LAYOUT) == layout.name)
-            untouched = store.restacked(stack_of(layout)).join(own_keys, BY_RECORD, "left_anti")
-            rows = new_rows(layout)
-            return untouched if rows is None else rows.unionByName(untouched)
 
-        return merged
+class _FirstUpdate(Update):
+    """The commit that takes over an opening state. It writes each table merged with what the update adds to it."""
 
     def add_ledger_entries(self, entries: DataFrame) -> None:
-        """Put entries, at most one per logical key, into the ledger."""
-        if self._takes_over:
-            entries = merged_ledger(self.before.load_ledger, entries)
-        self.attempt.append("load_ledger", entries)
+        super().add_ledger_entries(merged_ledger(self.before.load_ledger, entries))
 
     def add_lifecycle_events(self, events: DataFrame) -> None:
-        """Save the stages of file versions."""
-        if self._takes_over:
-            events = self.before.lifecycle_events.unionByName(events)
-        self.attempt.append("lifecycle_events", events)
+        super().add_lifecycle_events(self.before.lifecycle_events.unionByName(events))
 
     def commit(self) -> WarehouseView:
-        """Make all of the update visible at once."""
-        if self._takes_over:
-            self._take_over_the_rest()
-        return WarehouseView(self._warehouse, self.attempt.commit())
+        if not self.attempt.has_written(CHANGES):
+            self.apply(self.attempt.base.read(CHANGES))
+        for table in (LOAD_LEDGER, LIFECYCLE_EVENTS):
+            if not self.attempt.has_written(table):
+                self.attempt.append(table, self.before.control_table(table))
+        self.attempt.notes[_HAS_OPENING] = True
+        return super().commit()
+
+    def _write_facts(self, layouts: list[Layout], rows_of: Callable[[Layout], DataFrame]) -> None:
+        store, changed_keys = self.before.store, broadcast_if_small(self.changes.select(LAYOUT, *RECORD_KEY))
+
+        def merged(layout: Layout) -> DataFrame:
+            own_keys = changed_keys.where(F.col(LAYOUT) == layout.name)
+            untouched = store.restacked(STACK_OF[layout]).join(own_keys, BY_RECORD, "left_anti")
+            return rows_of(layout).unionByName(untouched) if layout in layouts else untouched
 
-    def _take_over_the_rest(self) -> None:
-        written = self.attempt.preview().parts
-        if _CHANGES not in written:
-            self.apply(self.attempt.base.read(_CHANGES, schemas.CHANGES))
-        if "load_ledger" not in written:
-            self.attempt.append("load_ledger", self.before.load_ledger)
-        if "lifecycle_events" not in written:
-            self.attempt.append("lifecycle_events", self.before.lifecycle_events)
+        kept = {layout_of(table) for table in self._warehouse.fact_tables}
+        super()._write_facts([layout for layout in LAYOUTS if layout in kept], merged)
 
 
 class Warehouse:
@@ -224,14 +192,14 @@ class Warehouse:
     def __init__(
         self, spark: SparkSession, root: str, opening: Tables | None = None, fact_tables: Collection[str] | None = None
     ) -> None:
-        for table in fact_tables or ():
-            layout_of(table)
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.opening = opening
         self.fact_tables = frozenset(fact_tables or LAYOUT_OF_TABLE)
         self.operations = OperationLog(spark, self.root)
         self._tables = VersionedTables(spark, self.root)
+        if unknown := sorted(self.fact_tables - LAYOUT_OF_TABLE.keys()):
+            raise ValueError(f"unknown fact tables {unknown}")
 
     def kept(self, rows: DataFrame) -> DataFrame:
         """The rows that belong to this warehouse's fact tables."""
@@ -244,34 +212,12 @@ class Warehouse:
 
     def begin(self, base_version: int | None = None) -> Update:
         """Start an update. Building it on an earlier ``base_version`` undoes everything since then."""
-        return Update(self, self._tables.begin(base_version))
-
-    def compact(self) -> WarehouseView:
-        """Rewrite the folders that hold replaced rows, so that reading needs no join. The content stays the same.
-
-        A day that was never corrected is not touched.
-        """
-        update = self.begin()
-        before, attempt = update.before, update.attempt
-        if not before.unmerged_commits:
-            return before
-        all_rows = Store([stack_of(layout) for layout in LAYOUTS], before.stored_rows, (ATTEMPT,)).keys()
-        # At most one row per fact table and commit.
-        stale = before.replaced(all_rows).select("table_name", ATTEMPT).distinct().collect()
-
-        def rewrite(layout: Layout) -> None:
-            stack = stack_of(layout)
-            folders = {row[ATTEMPT] for row in stale if row.table_name in layout.tables}
-            rows = before.replaced(before.stored_rows(stack).where(F.col(ATTEMPT).isin(*folders)), "left_anti")
-            attempt.append(stack.name, rows.drop(ATTEMPT).orderBy(TABLE_ORDER), ["table_name"], instead_of=folders)
-
-        def rewrite_ledger() -> None:
-            attempt.append("load_ledger", before.load_ledger, instead_of=before.snapshot.attempts("load_ledger"))
-
-        layouts = {layout_of(row.table_name) for row in stale}
-        run_concurrently(self.spark, [rewrite_ledger, *[partial(rewrite, layout) for layout in layouts]])
-        attempt.notes[_UNMERGED] = []
-        return update.commit()
+        attempt = self._tables.begin(base_version)
+        if attempt.base.version == 0 and self.opening:
+            return _FirstUpdate(self, attempt)
+        if attempt.base.version == 0 and self._tables.snapshot().notes.get(_HAS_OPENING):
+            raise ValueError("going back to before the first commit needs the opening state that it took over")
+        return Update(self, attempt)
 
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:

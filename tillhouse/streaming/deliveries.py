@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.file_format import TILL_FORMAT, FileFormat
+from tillhouse.jobs.compaction import compact_if_due
 from tillhouse.jobs.loading import stage_deliveries
 from tillhouse.operators.inventory import FILE_IN_RUN, is_queued, marked_names
-from tillhouse.sources import schemas
 from tillhouse.sources.deliveries import DeliveryTable
+from tillhouse.sources.schemas import CHANGES, DELIVERY_LOG, EXPORT_FILES, Table
 from tillhouse.sources.versioned import ATTEMPT, Snapshot, version_of
 from tillhouse.sources.warehouse import Update, Warehouse
-from tillhouse.streaming.runner import MAX_PIECES, start
+from tillhouse.streaming.runner import start
 
-_ARRIVALS = "arrivals"
+#: Every delivery that the stream has taken, with its bytes.
+ARRIVALS = Table("arrivals", EXPORT_FILES.schema)
 
 
 def start_loading(
@@ -55,27 +57,26 @@ def load_batch(
     """
     latest = warehouse.view().snapshot
     update = warehouse.begin(_version_before_marked_files(batch, latest))
-    undone = latest.attempts_since(_ARRIVALS, update.attempt.base)
-    if set(latest.attempts_since("changes", update.attempt.base)) - set(undone):
+    undone = latest.attempts_since(ARRIVALS, update.attempt.base)
+    if set(latest.attempts_since(CHANGES, update.attempt.base)) - set(undone):
         raise RuntimeError("a late marker would undo changes that were not made by this stream")
 
-    again = latest.read_attempts(_ARRIVALS, schemas.EXPORT_FILES, undone).drop(ATTEMPT)
+    again = latest.read_attempts(ARRIVALS, undone).drop(ATTEMPT)
     arrivals = again.unionByName(batch).dropDuplicates(["delivery_seq"]) if undone else batch
-    update.attempt.append(_ARRIVALS, arrivals)
-    if stage_deliveries(update, DeliveryTable(update.attempt.written(_ARRIVALS, schemas.EXPORT_FILES)), file_format):
+    update.attempt.append(ARRIVALS, arrivals)
+    if stage_deliveries(update, DeliveryTable(update.attempt.written(ARRIVALS)), file_format):
         if before_commit:
             before_commit(update)
-        if update.commit().unmerged_commits >= MAX_PIECES:
-            warehouse.compact()
+        update.commit()
+        compact_if_due(warehouse)
 
 
 def _version_before_marked_files(batch: DataFrame, latest: Snapshot) -> int:
     """The last version that had loaded none of the files which the batch's markers declare handled."""
-    logged = latest.attempts("delivery_log")
-    first_run = marked_names(batch).agg(F.min("run_id")).first()[0] if logged else None
+    first_run = marked_names(batch).agg(F.min("run_id")).first()[0] if latest.attempts(DELIVERY_LOG) else None
     if first_run is None:
         return latest.version
-    log = latest.read_attempts("delivery_log", schemas.DELIVERY_LOG, logged)
+    log = latest.read_attempts(DELIVERY_LOG)
     loaded_too_soon = log.where(is_queued() & (F.col("run_id") >= first_run)).join(marked_names(batch), FILE_IN_RUN)
     first_attempt = loaded_too_soon.agg(F.min(ATTEMPT)).first()[0]
     return latest.version if first_attempt is None else version_of(first_attempt) - 1

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.operations import STALE_AFTER, is_stale, merge_rules
+from tillhouse.sources.schemas import Table
 from tillhouse.streaming.runner import LiveTable, start
 
 _MERGED = ["status", "started_at", "updated_at", "error_message", "timeout_report_sent"]
-_SCHEMA = """
-    operation_id STRING, status STRING, started_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ, error_message STRING,
-    timeout_report_sent BOOLEAN, events BIGINT"""
-
-
-def _table(spark: SparkSession, root: str) -> LiveTable:
-    return LiveTable(spark, root, _SCHEMA, ["operation_id"])
+OPERATION_STATUS = Table(
+    "operation_status",
+    """operation_id STRING, status STRING, started_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ, error_message STRING,
+    timeout_report_sent BOOLEAN, events BIGINT""",
+    key=("operation_id",),
+)
 
 
 def start_operation_status(events: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
@@ -29,10 +29,10 @@ def start_operation_status(events: DataFrame, root: str, interval: str | None =
         .groupBy("operation_id")
         .agg(*[rules[column].alias(column) for column in _MERGED], F.count("*").alias("events"))
     )
-    table = _table(events.sparkSession, root)
+    table = LiveTable(events.sparkSession, root, OPERATION_STATUS)
     return start(status.writeStream.outputMode("update").foreachBatch(table.upsert), root, interval)
 
 
 def read_operation_status(spark: SparkSession, root: str, now: datetime, timeout: timedelta = STALE_AFTER) -> DataFrame:
     """The live table, with ``stale`` judged at ``now``: an operation goes stale precisely by sending nothing."""
-    return _table(spark, root).read().withColumn("stale", is_stale(now, timeout))
+    return LiveTable(spark, root, OPERATION_STATUS).read().withColumn("stale", is_stale(now, timeout))

@@ -34,7 +34,9 @@ def matched_payments(documents: DataFrame, payments: DataFrame) -> DataFrame:
 
     closings = (
         documents.where(has_type(rt.CLOSING) & in_document())
-        .select(*DOCUMENT_KEY, F.col(ID).alias("closing_id"), moment().alias("closed_at"), document_total().alias("total"))
+        .select(
+            *DOCUMENT_KEY, F.col(ID).alias("closing_id"), moment().alias("closed_at"), document_total().alias("total")
+        )
         .where(F.col("closed_at").isNotNull())
         .withColumn("slot", F.explode(F.array(slot("closed_at") - 1, slot("closed_at"))))
     )

@@ -14,15 +14,23 @@ from tillhouse.functions.retail import TOTAL, document_total, has_type, is_selli
 from tillhouse.operators.changes import around_keys
 from tillhouse.operators.restatement import SALES_TABLE, revenue_movements
 from tillhouse.operators.sales import SOURCE_DAY, daily_revenue
+from tillhouse.sources.schemas import Table
 from tillhouse.sources.tables import Tables
-from tillhouse.sources.versioned import REMOVED
+from tillhouse.sources.versioned import MAX_PIECES, REMOVED
 from tillhouse.sources.warehouse import Update, Warehouse, WarehouseView
 from tillhouse.streaming.deliveries import start_loading
-from tillhouse.streaming.runner import MAX_PIECES, LiveTable, start
+from tillhouse.streaming.runner import LiveTable, start
 
-_DAILY = "daily_revenue"
-_DAILY_SCHEMA = f"source_folder STRING, transaction_date DATE, sale_count BIGINT, revenue {TOTAL}"
-_HOURLY_SCHEMA = f"source_folder STRING, hour_start TIMESTAMP_NTZ, sale_count BIGINT, cancellations BIGINT, revenue {TOTAL}"
+DAILY_REVENUE = Table(
+    "daily_revenue",
+    f"source_folder STRING, transaction_date DATE, sale_count BIGINT, revenue {TOTAL}",
+    key=tuple(SOURCE_DAY),
+)
+HOURLY_REVENUE = Table(
+    "hourly_revenue",
+    f"source_folder STRING, hour_start TIMESTAMP_NTZ, sale_count BIGINT, cancellations BIGINT, revenue {TOTAL}",
+    key=("source_folder", "hour_start"),
+)
 
 
 def revenue_mart(spark: SparkSession, root: str, opening: Tables | None = None) -> Warehouse:
@@ -34,21 +42,21 @@ def start_daily_revenue(
     deliveries: DataFrame, warehouse: Warehouse, interval: str | None = None, file_format: FileFormat = TILL_FORMAT
 ) -> StreamingQuery:
     """Load a stream of files and keep the revenue per source and day current, in the same commits."""
-    return start_loading(deliveries, warehouse, interval, file_format, partial(restate_revenue, file_format=file_format))
+    restate = partial(restate_revenue, file_format=file_format)
+    return start_loading(deliveries, warehouse, interval, file_format, before_commit=restate)
 
 
 def read_daily_revenue(warehouse: WarehouseView) -> DataFrame:
     """The maintained figures: one row per source and day that has a sale. Before any batch, those of the store."""
-    if not warehouse.snapshot.attempts(_DAILY):
+    if not warehouse.snapshot.attempts(DAILY_REVENUE):
         return daily_revenue(warehouse.store.table(SALES_TABLE))
-    return warehouse.snapshot.read_keyed(_DAILY, _DAILY_SCHEMA, SOURCE_DAY)
+    return warehouse.snapshot.read(DAILY_REVENUE)
 
 
 def restate_revenue(update: Update, file_format: FileFormat = TILL_FORMAT) -> None:
     """Add the new figures of the days that an update moves. The first time, and now and then, write them all."""
-    pieces = update.attempt.base.attempts(_DAILY)
-    if not 0 < len(pieces) < MAX_PIECES:
-        update.attempt.append(_DAILY, daily_revenue(update.after.store.table(SALES_TABLE)), instead_of=pieces)
+    if not 0 < len(update.attempt.base.attempts(DAILY_REVENUE)) < MAX_PIECES:
+        update.attempt.rewrite(DAILY_REVENUE, daily_revenue(update.after.store.table(SALES_TABLE)))
         return
     stored_sales = around_keys(update.before.store, update.changes).table(SALES_TABLE)
     moved, old = revenue_movements(stored_sales, update.changes, file_format), read_daily_revenue(update.before)
@@ -57,12 +65,12 @@ def restate_revenue(update: Update, file_format: FileFormat = TILL_FORMAT) -> No
         (moved["sale_count"] + F.zeroifnull(old["sale_count"])).alias("sale_count"),
         (moved["revenue"] + F.zeroifnull(old["revenue"])).cast(TOTAL).alias("revenue"),
     )
-    update.attempt.append(_DAILY, figures.withColumn(REMOVED, F.col("sale_count") == 0))
+    update.attempt.append(DAILY_REVENUE, figures.withColumn(REMOVED, F.col("sale_count") == 0))
 
 
 def hourly_revenue_table(spark: SparkSession, root: str) -> LiveTable:
     """Sales, cancellations and revenue per source and clock hour."""
-    return LiveTable(spark, root, _HOURLY_SCHEMA, ["source_folder", "hour_start"])
+    return LiveTable(spark, root, HOURLY_REVENUE)
 
 
 def start_hourly_revenue(documents: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:

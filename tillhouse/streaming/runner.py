@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.sources.versioned import VersionedTables
+from tillhouse.sources.schemas import Table
+from tillhouse.sources.versioned import MAX_PIECES, VersionedTables
 
-#: A live table is rewritten in one piece when it has grown to this many.
-MAX_PIECES = 20
-
-_ROWS = "rows"
 _LAST_BATCH = "last_batch"
 
 
@@ -36,27 +33,25 @@ def start(writer: DataStreamWriter, root: str, interval: str | None) -> Streamin
 class LiveTable:
     """A table with one row per key, to which each batch adds only the rows that it changes."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, key: Sequence[str]) -> None:
-        self._tables = VersionedTables(spark, root)
-        self._schema = schema
-        self._key = key
+    def __init__(self, spark: SparkSession, root: str, table: Table) -> None:
+        self._versions = VersionedTables(spark, root)
+        self._table = table
 
     def read(self) -> DataFrame:
         """The rows as of the last finished batch."""
-        return self._tables.snapshot().read_keyed(_ROWS, self._schema, self._key)
+        return self._versions.snapshot().read(self._table)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Put rows in place of those with their keys; one with ``removed`` set deletes its key. Safe to repeat."""
-        attempt = self._tables.begin()
-        attempt.append(_ROWS, rows)
+        attempt = self._versions.begin()
+        attempt.append(self._table, rows)
         attempt.notes[_LAST_BATCH] = batch_id
-        pieces = attempt.commit().attempts(_ROWS)
-        if len(pieces) >= MAX_PIECES:
-            rewrite = self._tables.begin()
-            rewrite.append(_ROWS, self.read(), instead_of=pieces)
-            rewrite.commit()
+        if len(attempt.commit().attempts(self._table)) >= MAX_PIECES:
+            tidying = self._versions.begin()
+            tidying.rewrite(self._table, self.read())
+            tidying.commit()
 
     def update_once(self, changes_to: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
         """Upsert what follows from the current rows, unless this batch has been taken before."""
-        if batch_id > self._tables.snapshot().notes.get(_LAST_BATCH, -1):
+        if batch_id > self._versions.snapshot().notes.get(_LAST_BATCH, -1):
             self.upsert(changes_to(self.read()), batch_id)

@@ -17,6 +17,7 @@ from tillhouse.functions.expressions import time_slot
 from tillhouse.functions.retail import TOTAL, moment
 from tillhouse.operators.documents import sales
 from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.sources.schemas import Table
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.versioned import REMOVED
 from tillhouse.streaming.runner import LiveTable, start
@@ -25,14 +26,17 @@ from tillhouse.streaming.runner import LiveTable, start
 MAX_PAUSE = timedelta(minutes=30)
 
 _CASHIER = ["source_folder", "cashier_code"]
-_SCHEMA = f"""
-    source_folder STRING, cashier_code BIGINT, first_sale_at TIMESTAMP_NTZ, last_sale_at TIMESTAMP_NTZ,
-    sale_count BIGINT, revenue {TOTAL}"""
+SESSIONS = Table(
+    "sessions",
+    f"""source_folder STRING, cashier_code BIGINT, first_sale_at TIMESTAMP_NTZ, last_sale_at TIMESTAMP_NTZ,
+    sale_count BIGINT, revenue {TOTAL}""",
+    key=(*_CASHIER, "first_sale_at"),
+)
 
 
 def sessions_table(spark: SparkSession, root: str) -> LiveTable:
     """One row per session, the unfinished ones included."""
-    return LiveTable(spark, root, _SCHEMA, [*_CASHIER, "first_sale_at"])
+    return LiveTable(spark, root, SESSIONS)
 
 
 def start_cashier_sessions(documents: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:

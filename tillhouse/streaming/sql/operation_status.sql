@@ -7,7 +7,8 @@ SELECT operation_id,
     bool_or(timeout_report_sent) AS timeout_report_sent,
     count(DISTINCT event_seq) AS events,
     arg_max(
-        status IN ('started', 'queued', 'processing', 'timeout_reported') AND updated_at < TIMESTAMP '2025-03-10 10:00:00',
+        status IN ('started', 'queued', 'processing', 'timeout_reported')
+            AND updated_at < TIMESTAMP '2025-03-10 10:00:00',
         event_seq
     ) AS stale
 FROM operation_events
