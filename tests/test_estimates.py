@@ -137,12 +137,31 @@ def test_the_forecast_beats_last_week_without_seeing_the_future(spark, tmp_path)
     forecasts = models.revenue_forecast(spark, sample_folder("sf0.1"), out=str(tmp_path))
     errors = spark.read.parquet(str(tmp_path / "errors")).first()
     assert errors.forecast_rmse < 0.9 * errors.naive_rmse
-    assert LinearRegressionModel.load(str(tmp_path / "model")).numFeatures == 9
 
     past = TableFolder(spark, sample_folder("sf0.1")).tx_document.where("transaction_date < '2025-02-24'")
     series = forecast.revenue_series(past.repartition(5), FIRST_DAY, 3)
-    again = forecast.predict(forecast.fit(series, 3), series, FIRST_DAY, 3)
-    assert_same_rows(again.drop("actual"), forecasts.drop("actual").collect())
+    for model in (forecast.fit(series, 3), LinearRegressionModel.load(str(tmp_path / "model"))):
+        again = forecast.predict(model, series, FIRST_DAY, 3)
+        assert_same_rows(again.drop("actual"), forecasts.drop("actual").collect())
+
+
+@pytest.mark.parametrize("weekly_growth", [0, 0.05])
+def test_the_forecast_is_not_thrown_by_one_huge_source_with_its_own_ways(spark, tmp_path, weekly_growth):
+    """The huge source is free of noise, so that any error in its forecast is the model's and not chance."""
+    rng, rows = random.Random(11), []
+    for offset, source in itertools.product(range(28), range(60)):
+        week, weekday = divmod(offset, 7)
+        if source == 0:
+            totals = [600] * int((4000 - 300 * weekday) * (1 + weekly_growth * week))
+        else:
+            totals = [int(rng.expovariate(1 / 600)) for _ in range(rng.randint(weekday, weekday + 6))]
+        place = {"source_folder": f"K{source}/MAIN", "transaction_date": FIRST_DAY + timedelta(days=offset)}
+        rows += [record(55, id_, reserved_12=total, **place) for id_, total in enumerate(totals, len(rows))]
+    forecasts = models.revenue_forecast(spark, write_tables(tmp_path, tx_document=rows))
+    for day in forecasts.where("source_folder = 'K0/MAIN'").collect():
+        assert day.forecast == pytest.approx(float(day.actual), rel=0.005)
+    errors = forecast.errors(forecasts).first()
+    assert errors.forecast_rmse < errors.naive_rmse
 
 
 def test_card_profiles(spark, data, world):

@@ -1,7 +1,8 @@
 """Next week's daily revenue for every source, from one regression fitted across all of them.
 
-A source has too few days to learn its own weekly rhythm, but the chain has plenty. So the model learns one factor
-per weekday for a source's usual level, and how far to trust that source's own weekdays and its median day.
+A small source has too few sales to show its own weekly rhythm or trend, so it borrows the chain's weekday factors.
+A large source shows both clearly, and would be badly served by the chain's. Every feature is therefore scaled by the
+source's *credibility*, which rises from 0 to 1 with its sales, and the regression learns each end of that range.
 """
 
 from __future__ import annotations
@@ -13,10 +14,13 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.expressions import evaluate_once
 from tillhouse.functions.retail import TOTAL
 from tillhouse.operators.sales import daily_revenue
 
 WEEK = 7
+#: A source with this many sales a day has a credibility of one half.
+CREDIBLE_DAILY_SALES = 50
 
 
 def revenue_series(documents: DataFrame, first_day: date, weeks: int) -> DataFrame:
@@ -26,6 +30,7 @@ def revenue_series(documents: DataFrame, first_day: date, weeks: int) -> DataFra
     """
     days = weeks * WEEK
     last_day = F.date_add(F.lit(first_day), days + WEEK - 1)
+    daily_sales = F.sum(F.when(F.col("offset") < days, F.col("sale_count"))) / days
 
     def series(start: int, length: int) -> Column:
         offsets = F.sequence(F.lit(start), F.lit(start + length - 1))
@@ -35,9 +40,12 @@ def revenue_series(documents: DataFrame, first_day: date, weeks: int) -> DataFra
         daily_revenue(documents.where(F.col("transaction_date").between(first_day, last_day)))
         .withColumn("offset", F.datediff("transaction_date", F.lit(first_day)))
         .groupBy("source_folder")
-        .agg(F.map_from_entries(F.collect_list(F.struct("offset", "revenue"))).alias("by_offset"))
-        .where(F.array_min(F.map_keys("by_offset")) < days)
-        .select("source_folder", series(0, days).alias("history"), series(days, WEEK).alias("future"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("offset", "revenue"))).alias("by_offset"),
+            (daily_sales / (daily_sales + CREDIBLE_DAILY_SALES)).alias("credibility"),
+        )
+        .where(F.col("credibility").isNotNull())
+        .select("source_folder", "credibility", series(0, days).alias("history"), series(days, WEEK).alias("future"))
     )
 
 
@@ -45,34 +53,50 @@ def _mean(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / F.size(values)
 
 
-def _per_weekday(series: DataFrame, known: Column) -> DataFrame:
-    """One row per ``weekday`` of a week to predict, with the ``features`` that the ``known`` whole weeks give."""
-    weekday, level, days = F.col("weekday"), F.col("level"), F.col("known")
-    median = F.sort_array(days)[(F.size(days) / 2).cast("int")]
-    same_weekday = _mean(F.filter(days, lambda _, index: index % WEEK == weekday))
+def _with_features(series: DataFrame) -> DataFrame:
+    """One row per ``weekday`` of each ``target_week``, with the features that the history's other weeks give."""
+
+    def day_of(revenue: Column, index: Column) -> Column:
+        when = [F.floor(index / WEEK).alias("week"), (index % WEEK).alias("weekday")]
+        return F.struct(revenue.cast("double").alias("revenue"), *when)
+
+    known, level, weekday, centre = F.col("known"), F.col("level"), F.col("weekday"), F.col("centre_week")
+    covariance = _mean(F.transform(known, lambda day: (day["week"] - centre) * day["revenue"]))
+    slope = covariance / _mean(F.transform(known, lambda day: (day["week"] - centre) ** 2))
+    size = _mean(F.transform(known, lambda day: F.abs(day["revenue"])))
+    same_weekday = _mean(F.filter(known, lambda day: day["weekday"] == weekday)["revenue"])
+    # One outsized receipt lifts a small source's mean but not its median.
+    lopsidedness = F.sort_array(known["revenue"])[(F.size(known) / 2).cast("int")] - level
+
+    own_rhythm_and_trend = [F.col("same_weekday") - level, F.col("same_weekday") * F.col("growth")]
+    credibility = F.col("credibility")
     level_by_weekday = [F.when(weekday == day, level).otherwise(0.0) for day in range(WEEK)]
+    features = [
+        *[(1 - credibility) * value for value in [*level_by_weekday, lopsidedness, *own_rhythm_and_trend]],
+        *[credibility * value for value in [level, *own_rhythm_and_trend]],
+    ]
+    other_weeks = F.filter(F.transform("history", day_of), lambda day: day["week"] != F.col("target_week"))
     return (
-        series.withColumn("known", known.cast("array<double>"))
-        .withColumn("level", _mean(days))
+        series.withColumn("known", evaluate_once(other_weeks))
+        .withColumns({"level": _mean(known["revenue"]), "centre_week": _mean(known["week"])})
+        .withColumn("growth", F.zeroifnull(F.try_divide(slope, size)) * (F.col("target_week") - centre))
         .withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(WEEK - 1))))
-        .withColumn("features", array_to_vector(F.array(*level_by_weekday, same_weekday - level, median - level)))
+        .withColumn("same_weekday", same_weekday)
+        .withColumn("features", array_to_vector(F.array(*features)))
     )
 
 
 def fit(series: DataFrame, weeks: int) -> LinearRegressionModel:
     """Learn to predict each week of the history from its other weeks. The future is never looked at.
 
-    A day's revenue varies more the higher it is, so days are weighted by the inverse of their source's level. That
-    also keeps one very large source from deciding the model alone.
+    A day's revenue varies more the higher it is, so days are weighted by the inverse of their source's level.
     """
-    if weeks < 2:
-        raise ValueError("a forecast needs at least two weeks of history")
-    held_out = F.col("held_out")
-    other_weeks = F.filter("history", lambda _, index: F.floor(index / WEEK) != held_out)
-    by_week = series.select("history", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))).alias("held_out"))
-    examples = _per_weekday(by_week, other_weeks).select(
+    if weeks < 3:
+        raise ValueError("a forecast needs at least three weeks of history")
+    by_week = series.drop("future").withColumn("target_week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
+    examples = _with_features(by_week).select(
         "features",
-        F.col("history")[held_out * WEEK + F.col("weekday")].cast("double").alias("label"),
+        F.col("history")[F.col("target_week") * WEEK + F.col("weekday")].cast("double").alias("label"),
         (1 / (1 + F.abs(_mean(F.col("history").cast("array<double>"))))).alias("weight"),
     )
     return LinearRegression(solver="normal", fitIntercept=False, weightCol="weight").fit(examples)
@@ -85,7 +109,7 @@ def predict(model: LinearRegressionModel | None, series: DataFrame, first_day: d
     """
     weekday = F.col("weekday")
     naive = F.col("history")[(weeks - 1) * WEEK + weekday]
-    days = _per_weekday(series, F.col("history"))
+    days = _with_features(series.withColumn("target_week", F.lit(weeks)))
     predicted = model.transform(days) if model else days.withColumn("prediction", naive.cast("double"))
     return predicted.select(
         "source_folder",

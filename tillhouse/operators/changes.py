@@ -14,7 +14,7 @@ from tillhouse.file_format import TILL_FORMAT, FileFormat
 from tillhouse.functions.expressions import first_that_fits
 from tillhouse.layouts import BY_RECORD, ID, ITEM, RECORD_KEY
 from tillhouse.operators.decoding import decode, with_record_line
-from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.ledger import listed_ids
 from tillhouse.operators.ordered import with_next, with_previous
 from tillhouse.sources.store import Store
@@ -68,7 +68,7 @@ def around_keys(store: Store, keys: DataFrame) -> Store:
     """
     block = F.shiftright(ID, (keys.count() // _KEYS_PER_BROADCAST).bit_length())
     blocks = broadcast_if_small(keys.select("source_folder", block.alias("id_block")).distinct())
-    return store.narrowed(lambda rows: rows.withColumn("id_block", block).join(blocks, blocks.columns, "left_semi"))
+    return store.narrowed(lambda rows: lookup(rows.withColumn("id_block", block), blocks, blocks.columns, "left_semi"))
 
 
 def upsert_actions(winners: DataFrame, stored_lines: DataFrame, file_format: FileFormat = TILL_FORMAT) -> DataFrame:

@@ -105,7 +105,7 @@ def decode(
     first, *rest = [parse_sql(rules.field_sql("fields", field), field.kind, file_format) for field in fields]
     parsed = [f"{value} AS {field.name}" for value, field in zip([unfused_sql(first), *rest], fields)]
     return (
-        records.selectExpr(*keep, "split(raw_line, ';') AS fields")
+        records.select(*keep, evaluate_once(F.split("raw_line", ";")).alias("fields"))
         .selectExpr(*keep, *parsed)
         .selectExpr(*keep, *[f"{stored_value_sql(field, file_format)} AS {field.name}" for field in fields])
     )

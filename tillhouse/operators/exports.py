@@ -45,14 +45,11 @@ def selection(wanted: DataFrame) -> Transform:
     The wanted dates, which are few whatever the number of requests, go into the scan as a filter.
     """
     dates = [row.export_date for row in wanted.select("export_date").distinct().collect()]
-    wanted = broadcast_if_small(wanted)
+    on_wanted_day, wanted = F.col("transaction_date").isin(dates), broadcast_if_small(wanted)
 
     def select(rows: DataFrame) -> DataFrame:
-        return (
-            rows.where(F.col("transaction_date").isin(dates))
-            .withColumns({"source_selector": F.explode(selectors()), "export_date": F.col("transaction_date")})
-            .join(wanted, EXPORT_KEY)
-        )
+        export_key = {"source_selector": F.explode(selectors()), "export_date": F.col("transaction_date")}
+        return lookup(rows.where(on_wanted_day).withColumns(export_key), wanted, EXPORT_KEY)
 
     return select
 

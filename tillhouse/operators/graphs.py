@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
@@ -80,6 +80,6 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _stash_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """End a pass: stash its rows, and count on the way those that meet a condition."""
-    counter = Observation()
-    return stash(rows.observe(counter, F.count_if(condition).alias("count"))), counter.get["count"]
+    """End a pass: stash its rows, and count those that meet a condition."""
+    stashed = stash(rows)
+    return stashed, stashed.where(condition).count()

@@ -29,7 +29,7 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES_LIMIT) -> D
 
 def matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in ``wanted``, without shuffling them if the wanted keys are few."""
-    return rows.join(broadcast_if_small(wanted.select(key)), key, "left_semi")
+    return lookup(rows, broadcast_if_small(wanted.select(key)), [key], "left_semi")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

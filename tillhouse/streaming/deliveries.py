@@ -41,7 +41,7 @@ def start_loading(
     def load(batch: DataFrame, _: int) -> None:
         load_batch(batch, warehouse, file_format, before_commit)
 
-    return start(deliveries.writeStream.foreachBatch(load), warehouse.root, interval)
+    return start(warehouse.spark, deliveries.writeStream.foreachBatch(load), warehouse.root, interval)
 
 
 def load_batch(

@@ -30,7 +30,8 @@ def start_operation_status(events: DataFrame, root: str, interval: str | None =
         .agg(*[rules[column].alias(column) for column in _MERGED], F.count("*").alias("events"))
     )
     table = LiveTable(events.sparkSession, root, OPERATION_STATUS)
-    return start(status.writeStream.outputMode("update").foreachBatch(table.upsert), root, interval)
+    writer = status.writeStream.outputMode("update").foreachBatch(table.upsert)
+    return start(events.sparkSession, writer, root, interval)
 
 
 def read_operation_status(spark: SparkSession, root: str, now: datetime, timeout: timedelta = STALE_AFTER) -> DataFrame:

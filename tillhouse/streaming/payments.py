@@ -64,7 +64,7 @@ def start_payment_matching(
 ) -> StreamingQuery:
     """Append each pair exactly once. Rows wait for their partner in the query's state, however long that takes."""
     writer = matched_payments(documents, payments).writeStream.format("parquet").option("path", f"{root}/pairs")
-    return start(writer, root, interval)
+    return start(documents.sparkSession, writer, root, interval)
 
 
 def read_matched_payments(spark: SparkSession, root: str) -> DataFrame:

@@ -91,4 +91,5 @@ def start_hourly_revenue(documents: DataFrame, root: str, interval: str | None =
         )
     )
     table = hourly_revenue_table(documents.sparkSession, root)
-    return start(hours.writeStream.outputMode("update").foreachBatch(table.upsert), root, interval)
+    writer = hours.writeStream.outputMode("update").foreachBatch(table.upsert)
+    return start(documents.sparkSession, writer, root, interval)

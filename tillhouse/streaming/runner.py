@@ -7,10 +7,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillhouse.session import unless_set
 from tillhouse.sources.schemas import Table
 from tillhouse.sources.versioned import MAX_PIECES, VersionedTables
 
 _LAST_BATCH = "last_batch"
+# State that no watermark ever clears would outgrow the heap, where Spark keeps it by default.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -21,13 +29,14 @@ def read_inbox(spark: SparkSession, folder: str, schema: str, files_per_batch: i
     return reader.parquet(folder)
 
 
-def start(writer: DataStreamWriter, root: str, interval: str | None) -> StreamingQuery:
+def start(spark: SparkSession, writer: DataStreamWriter, root: str, interval: str | None) -> StreamingQuery:
     """Start a query from where it last stopped; its progress and state are kept beside its output, under ``root``.
 
     With an ``interval`` such as "1 minute" it runs until stopped. Without, it takes what has arrived and ends.
     """
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{root}/checkpoint").start()
+    with unless_set(spark, _STATE_ON_DISK):
+        return writer.option("checkpointLocation", f"{root}/checkpoint").start()
 
 
 class LiveTable:

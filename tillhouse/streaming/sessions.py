@@ -47,7 +47,7 @@ def start_cashier_sessions(documents: DataFrame, root: str, interval: str | None
         table.update_once(partial(session_changes, new_sales=batch), batch_id)
 
     timed_sales = sales(documents).select(*_CASHIER, moment().alias("sold_at"), "total").dropna()
-    return start(timed_sales.writeStream.foreachBatch(merge), root, interval)
+    return start(documents.sparkSession, timed_sales.writeStream.foreachBatch(merge), root, interval)
 
 
 def session_changes(sessions: DataFrame, new_sales: DataFrame) -> DataFrame:
