@@ -13,13 +13,15 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegressionModel
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
 from tests.support.expected import daily_revenue, grouped
 from tests.support.tables import record, sample_folder, write_tables
-from tillhouse.models import forecast, segments
+from tillhouse.models import forecast, recommendations, segments
 from tillhouse.plans import loyalty, models, sales
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import TableFolder
 
 FIRST_DAY = date(2025, 2, 3)
@@ -235,3 +237,17 @@ def test_recommendations_find_held_out_purchases(spark, tmp_path):
     assert all(len(offered[card]) == 5 and offered[card].isdisjoint(bought[card]) for card in wishes)
     # Five items picked blindly would find one in eleven.
     assert sum(items[0] in offered[card] for card, items in wishes.items()) >= 0.9 * len(wishes)
+
+
+def test_recommendations_beat_best_sellers_on_each_cards_last_purchase(spark):
+    tables, of_card = TableFolder(spark, sample_folder("sf0.1")), Window.partitionBy("card")
+    is_last = (F.col("place") == F.max("place").over(of_card)) & (F.count("*").over(of_card) > 1)
+    purchases = recommendations.card_purchases(tables.tx_item, tables.tx_document)
+    purchases = materialize(purchases.withColumn("held_out", is_last))
+    known, held_out = purchases.where("NOT held_out"), purchases.where("held_out")
+    rules = materialize(recommendations.learn_rules(known))
+
+    def hits(used_rules) -> int:
+        return recommendations.best_offers(known, used_rules, 5).join(held_out, ["card", "item_identifier"]).count()
+
+    assert hits(rules) > 1.5 * hits(rules.where(F.col("premise") == recommendations.ANY_ITEM)) > 0

@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.retail import DOCUMENT_KEY, is_sale, line_sign
+from tillhouse.layouts import ID
 from tillhouse.operators.documents import completed_lines
 from tillhouse.operators.joins import broadcast_if_small, matching
 from tillhouse.sources.scratch import materialize
 
 
 def bought_items(items: DataFrame, documents: DataFrame) -> DataFrame:
-    """One row per completed sale and item that was registered in it more often than voided."""
+    """One row per completed sale and item registered in it more often than voided, with its first line's id."""
     return (
         completed_lines(items.where(F.col("item_identifier").isNotNull()), documents, closed_by=is_sale())
         .groupBy(*DOCUMENT_KEY, "item_identifier")
-        .agg(F.sum(line_sign()).alias("lines"))
+        .agg(F.sum(line_sign()).alias("lines"), F.min(ID).alias("first_line"))
         .where(F.col("lines") > 0)
         .drop("lines")
     )
@@ -32,7 +33,7 @@ def frequent_item_sets(bought: DataFrame, min_share: Fraction, min_baskets: int)
     Rare items are dropped before baskets are gathered. At most (mean basket size / ``min_share``) items can be
     frequent, which bounds a basket however long its receipt.
     """
-    bought = materialize(bought)
+    bought = materialize(bought.select(*DOCUMENT_KEY, "item_identifier"))
     all_baskets = bought.select(DOCUMENT_KEY).distinct().count()
     threshold = max(min_baskets, math.ceil(min_share * all_baskets))
     singles = bought.groupBy("item_identifier").count().where(F.col("count") >= threshold)

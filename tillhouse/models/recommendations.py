@@ -1,92 +1,78 @@
-"""Items to offer each loyalty card, by factorizing who bought what (implicit-feedback ALS)."""
+"""Items to offer each loyalty card, from what other cards bought right before or after the same things.
 
-from __future__ import annotations
+Only neighbouring purchases are linked, so a card with a long history adds as many links as it has purchases, not as
+many as they have pairs. The model is a table of rules, "after this item, that one, with this chance". A rule must have
+a chance worth acting on, which also means that no item has more than 1 / ``MIN_CHANCE`` of them.
+"""
 
-from dataclasses import dataclass
-from functools import reduce
+from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.retail import DOCUMENT_KEY, cards, in_document
+from tillhouse.functions.retail import DOCUMENT_KEY, cards, in_document, moment
 from tillhouse.layouts import ID
 from tillhouse.models.baskets import bought_items
 from tillhouse.operators.documents import sales
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordered import with_position
+from tillhouse.operators.ordered import with_highest_before
 from tillhouse.sources.scratch import materialize
 
-_PURCHASES_PER_BLOCK = 2_000_000
-_TIER_BASE = 32
+MIN_CHANCE = 0.005
+#: How many links an item needs before its own rules count as much as the items' general popularity.
+CREDIBLE_LINKS = 100
+#: The premise of the rules that hold for every card. No item has an empty identifier.
+ANY_ITEM = ""
 
 
 def card_purchases(items: DataFrame, documents: DataFrame) -> DataFrame:
-    """Per card and item, the number of ``baskets`` that held both. A receipt's last closing names its cards."""
+    """One row per card and item that it has bought, with ``place``: when it first did, in a total order."""
     holders = (
         sales(documents)
-        .where(in_document())
+        .where(in_document() & F.col("customer_card_numbers").isNotNull())
         .groupBy(DOCUMENT_KEY)
-        .agg(F.max_by("customer_card_numbers", ID).alias("customer_card_numbers"))
-        .dropna()
+        .agg(F.max_by(cards(), ID).alias("cards"), F.max(moment()).alias("sold_at"))
     )
     return (
         lookup(bought_items(items, documents), holders, DOCUMENT_KEY)
-        .select(F.explode(cards()).alias("card"), "item_identifier")
+        .withColumn("card", F.explode("cards"))
         .groupBy("card", "item_identifier")
-        .agg(F.count("*").alias("baskets"))
+        .agg(F.min(F.struct("sold_at", "source_folder", "first_line", "item_identifier")).alias("place"))
     )
 
 
-@dataclass(frozen=True)
-class Recommender:
-    """A fitted model with the numbering of cards (``user``) and items (``item``) that it works in."""
-
-    model: ALSModel
-    cards: DataFrame
-    items: DataFrame
-    ratings: DataFrame
-
-    @classmethod
-    def fit(cls, purchases: DataFrame, rank: int = 8, iterations: int = 8) -> Recommender:
-        """Fit to at least one purchase. Repeats count logarithmically, so a shop's own card does not set the taste."""
-
-        def numbered(column: str, number: str) -> DataFrame:
-            distinct = materialize(purchases.groupBy(column).count())
-            positions = with_position(distinct, [], [column], number)
-            return materialize(positions.withColumn(number, F.col(number).cast("int")))
-
-        card_numbers, item_numbers = numbered("card", "user"), numbered("item_identifier", "item")
-        indexed = lookup(lookup(purchases, card_numbers.drop("count"), ["card"]), item_numbers, ["item_identifier"])
-        ratings = materialize(indexed.select("user", "item", F.log1p("baskets").alias("rating")))
-        blocks = 4 + ratings.count() // _PURCHASES_PER_BLOCK
-        als = ALS(rank=rank, maxIter=iterations, regParam=0.3, alpha=4.0, implicitPrefs=True, seed=1)
-        return cls(als.setNumBlocks(blocks).fit(ratings), card_numbers, item_numbers.drop("count"), ratings)
+def learn_rules(purchases: DataFrame) -> DataFrame:
+    """The ``chance`` that an ``offer`` is bought next to a ``premise``, and next to :data:`ANY_ITEM`.
 
-    def save(self, folder: str) -> None:
-        self.model.save(f"{folder}/factors")
-        self.cards.write.parquet(f"{folder}/cards")
-        self.items.write.parquet(f"{folder}/items")
-
-    def offers(self, per_card: int) -> DataFrame:
-        """Each card's best items among those that it has not bought, with their ``position`` and ``score``.
-
-        A card that has bought n items needs the best n + ``per_card`` to be sure of them. Cards are asked for in
-        tiers of similar n, so that a few very busy cards do not lengthen everybody's list.
-        """
-        tiered = self.cards.select("user", F.floor(F.log(float(_TIER_BASE), "count")).alias("tier"), "count")
-        candidates = [
-            self.model.recommendForUserSubset(tiered.where(F.col("tier") == tier), most_bought + per_card)
-            for tier, most_bought in tiered.groupBy("tier").agg(F.max("count")).collect()
-        ]
-        best_first = Window.partitionBy("user").orderBy(F.desc("rating"), "item")
-        best = (
-            reduce(DataFrame.union, candidates)
-            .select("user", F.inline("recommendations"))
-            .join(self.ratings, ["user", "item"], "left_anti")
-            .withColumn("position", F.row_number().over(best_first))
-            .where(F.col("position") <= per_card)
-        )
-        return lookup(best.join(self.cards, "user"), self.items, ["item"]).select(
-            "card", F.col("position").cast("long"), "item_identifier", F.col("rating").cast("double").alias("score")
-        )
+    An item with few links says little, so its chances are shrunk towards zero and popularity decides instead.
+    """
+    item, earlier = F.col("item_identifier"), F.col("earlier.item_identifier")
+    links = materialize(
+        with_highest_before(purchases, ["card"], ["place"], "earlier", F.col("place"))
+        .select(F.stack(F.lit(3), earlier, item, item, earlier, F.lit(ANY_ITEM), item).alias("premise", "offer"))
+        .dropna()
+        .groupBy("premise", "offer")
+        .count()
+    )
+    totals = links.groupBy("premise").agg(F.sum("count").alias("total"))
+    chance = F.col("count") / (F.col("total") + CREDIBLE_LINKS)
+    rules = lookup(links, totals, ["premise"]).select("premise", "offer", chance.alias("chance"))
+    return rules.where(F.col("chance") >= MIN_CHANCE)
+
+
+def best_offers(purchases: DataFrame, rules: DataFrame, per_card: int) -> DataFrame:
+    """Each card's most likely items among those that it has not bought. ``score`` adds up the rules that apply."""
+    bought = purchases.select("card", "item_identifier")
+    premises = bought.union(bought.select("card", F.lit(ANY_ITEM)).distinct()).toDF("card", "premise")
+    # Summing decimals gives the same score, and so the same ranking, in whatever order the rules are met.
+    score = F.sum(F.col("chance").cast("decimal(12,11)")).cast("double")
+    ranking = Window.partitionBy("card").orderBy(F.desc("score"), "item_identifier")
+    return (
+        lookup(premises, rules, ["premise"])
+        .groupBy("card", F.col("offer").alias("item_identifier"))
+        .agg(score.alias("score"))
+        .join(bought, bought.columns, "left_anti")
+        .withColumn("position", F.row_number().over(ranking))
+        .where(F.col("position") <= per_card)
+        .select("card", F.col("position").cast("long"), "item_identifier", "score")
+    )

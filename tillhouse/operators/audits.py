@@ -174,6 +174,7 @@ def twin_days(stored_keys: DataFrame) -> DataFrame:
     )
     return (
         source_sets.select("*", F.posexplode("sources").alias("index", "source_a"))
+        .repartition("source_a")
         .withColumn("source_b", F.explode(F.slice("sources", F.col("index") + 2, F.size("sources"))))
         .groupBy("source_a", "source_b", "transaction_date")
         .agg(F.sum("twins").alias("twins"), *id_range)

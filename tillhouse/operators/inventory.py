@@ -38,9 +38,8 @@ def is_skipped() -> Column:
 
 def marked_names(files: DataFrame) -> DataFrame:
     """The run, source and name of every file that a marker among ``files`` declares handled."""
-    name = F.col("file_name")
-    markers = files.where(is_marker())
-    return markers.withColumn("file_name", F.left(name, F.length(name) - len(MARKER_SUFFIX))).select(FILE_IN_RUN)
+    marked_name = F.left("file_name", F.length("file_name") - len(MARKER_SUFFIX))
+    return files.where(is_marker()).withColumn("file_name", marked_name).select(FILE_IN_RUN).distinct()
 
 
 def with_disposition(files: DataFrame, marked: DataFrame | None = None) -> DataFrame:

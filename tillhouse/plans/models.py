@@ -9,9 +9,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.models import anomalies, baskets, forecast, segments
-from tillhouse.models.recommendations import Recommender, card_purchases
-from tillhouse.sources.parquet import literal_table, save_table
+from tillhouse.models import anomalies, baskets, forecast, recommendations, segments
+from tillhouse.sources.parquet import save_table
 from tillhouse.sources.scratch import materialize, new_folder
 from tillhouse.sources.warehouse import open_tables
 
@@ -66,11 +65,8 @@ def frequent_baskets(
 
 
 def item_recommendations(spark: SparkSession, data: str, per_card: int = 5, out: str | None = None) -> DataFrame:
-    """For each loyalty card, the items that it has not bought but is most likely to. The model is saved."""
+    """For each loyalty card, the items that it has not bought but is most likely to. The learned rules are saved."""
     tables = open_tables(spark, data)
-    purchases = materialize(card_purchases(tables.tx_item, tables.tx_document))
-    if purchases.isEmpty():
-        return literal_table(spark, "card STRING, position BIGINT, item_identifier STRING, score DOUBLE")
-    recommender = Recommender.fit(purchases)
-    recommender.save(out or new_folder(spark, "recommender"))
-    return recommender.offers(per_card)
+    purchases = materialize(recommendations.card_purchases(tables.tx_item, tables.tx_document))
+    rules = save_table(recommendations.learn_rules(purchases), out or new_folder(spark, "offer-rules"))
+    return recommendations.best_offers(purchases, rules, per_card)

@@ -60,7 +60,7 @@ class OperationLog:
         try:
             yield
         except Exception as error:
-            failure = {"status": oc.FAILED, "error_message": str(error), "failed_stage": "pipeline"}
+            failure = {"status": oc.FAILED, "error_message": str(error), "failed_stage": "job"}
             self._record(operations, {**failure, "finished_at": utc_now()})
             raise
         self._record(operations, {"finished_at": utc_now()})
