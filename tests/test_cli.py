@@ -24,6 +24,8 @@ def test_a_day_is_loaded_looked_up_and_exported(spark, tmp_path, capsys):
     assert run("report check_missing_transactions --data {0}/warehouse --set ids=1,2,3 --save {0}/found") == 0
     found = spark.read.parquet(str(tmp_path / "found")).select("transaction_id_unique", "result")
     assert_same_rows(found, [(1, "elsewhere"), (2, "bill"), (3, "missing")])
+    assert run("report items_by_source --data {0}/warehouse --set selector=K1 --set day=2025-02-14") == 0
+    assert "K1/MAIN" in capsys.readouterr().out
     assert run("report items_since --data {0}/warehouse --set first_day=soon") == 2
     assert run("report items_since --data {0}/warehouse --set colour=red") == 2
 

@@ -87,26 +87,29 @@ def test_csv_keeps_an_empty_text_apart_from_null(spark, tmp_path):
     assert (row.external_comment, row.user_variables, row.reserved_12) == ("", None, None)
 
 
-def test_an_archive_counts_what_it_leaves_out(store, tmp_path):
-    assert archive_store(store, str(tmp_path / "archive")) == ArchiveSummary(files=2, records=3, undated_records=1)
-
-
-# The damage is made up for the test.
-@pytest.mark.parametrize(
-    ("text", "damage"),
-    [
-        (f"#\n1\n2\n{line(1)}\n", "wrong number of records"),
-        (f"#\n1\n1\n{line('x')}\n", "faulty records"),
-        (f"{line(1)}\n", "wrong header"),
-    ],
-)
-def test_a_damaged_archive_restores_nothing(spark, tmp_path, text, damage):
-    (tmp_path / "archive/source-K1").mkdir(parents=True)
-    (tmp_path / "archive/source-K1/2025-02-13.txt").write_text(f"#\n1\n1\n{line(1)}\n")
-    (tmp_path / "archive/source-K1/2025-02-14.txt").write_text(text)
-    warehouse = Warehouse(spark, tmp_path / "warehouse")
-    with pytest.raises(DamagedArchiveError, match=f"2025-02-14.txt: {damage}$"):
-        restore_archive(warehouse, str(tmp_path / "archive"))
+def test_an_archive_counts_what_it_leaves_out_and_is_never_overwritten(spark, store, tmp_path):
+    archive = str(tmp_path / "archive")
+    assert archive_store(spark, store, archive) == ArchiveSummary(files=2, records=3, undated_records=1)
+    with pytest.raises(InvalidRequestError, match="already holds"):
+        archive_store(spark, store, archive)
+
+
+def test_a_damaged_archive_restores_nothing(spark, store, tmp_path):
+    archive, warehouse = tmp_path / "archive", Warehouse(spark, tmp_path / "warehouse")
+    with pytest.raises(DamagedArchiveError, match="never finished"):
+        restore_archive(warehouse, str(archive))
+    archive_store(spark, store, str(archive))
+    # The damage is made up for the test.
+    damages = {
+        "2025-02-14.txt: wrong number of records$": f"#\n1\n2\n{line(1)}\n",
+        "2025-02-14.txt: faulty records$": f"#\n1\n1\n{line('x')}\n",
+        "2025-02-14.txt: wrong header$": f"{line(1)}\n",
+        "1 of 2 files": "",
+    }
+    for message, text in damages.items():
+        (archive / "source-K1%2FMAIN/2025-02-14.txt").write_text(text)
+        with pytest.raises(DamagedArchiveError, match=message):
+            restore_archive(warehouse, str(archive))
     assert warehouse.view().snapshot.version == 0
 
 

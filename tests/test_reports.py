@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import expected
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tillhouse.plans.catalogue import REPORTS
+from tillhouse.sources.scratch import materialize
 from tillhouse.statements import statements_of
 
 STATED_IN_SQL = list(statements_of("tillhouse.plans"))
@@ -23,15 +26,28 @@ TESTED_BY_PROPERTIES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(spark, data, request):
+    """The selected reports, run a few at a time, because one small report leaves most cores idle."""
+
+    def run(name: str):
+        return materialize(REPORTS[name](spark, data))
+
+    tests = [test for test in request.session.items if "results" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in dict.fromkeys(test.callspec.params["name"] for test in tests)}
+    pool.shutdown(cancel_futures=True)
+
+
 def test_no_report_goes_untested():
     assert sorted([*STATED_IN_SQL, *MODELLED, *TESTED_BY_PROPERTIES]) == sorted(REPORTS)
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_report_matches_its_sql(spark, data, name):
-    assert_matches_sql(REPORTS[name](spark, data), "tillhouse.plans", name, data)
+def test_report_matches_its_sql(results, data, name):
+    assert_matches_sql(results[name].result(), "tillhouse.plans", name, data)
 
 
 @pytest.mark.parametrize("name", MODELLED)
-def test_report_matches_the_model(spark, data, world, name):
-    assert_same_rows(REPORTS[name](spark, data), getattr(expected, name)(world))
+def test_report_matches_the_model(results, world, name):
+    assert_same_rows(results[name].result(), getattr(expected, name)(world))

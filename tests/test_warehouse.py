@@ -101,6 +101,12 @@ def test_reports_run_on_a_warehouse(spark, resumed, awkward_world):
     assert total.first()[0] == len(awkward_world.after.store)
 
 
+def test_a_mart_can_open_with_a_warehouse(spark, resumed, tmp_path):
+    mart = Warehouse(spark, tmp_path, opening=resumed.view(), fact_tables=[ITEMS]).begin().commit()
+    assert item_ids(mart) == item_ids(resumed.view())
+    assert mart.store.keys().count() == len(item_ids(mart))
+
+
 def test_compaction_rewrites_only_folders_with_many_obsolete_rows(spark, tmp_path):
     warehouse, many = Warehouse(spark, tmp_path), range(100, 200)
     load_deliveries(warehouse, deliveries(spark, delivery(1, content(line(1), line(2), line(3, 50)))))

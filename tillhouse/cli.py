@@ -114,7 +114,7 @@ def _export_range(spark: SparkSession, args: Arguments) -> None:
 
 def _archive(spark: SparkSession, args: Arguments) -> None:
     """Write the whole store as one file per source and day."""
-    _print_json(vars(archiving.archive_store(open_tables(spark, args.data).store, args.out)))
+    _print_json(vars(archiving.archive_store(spark, open_tables(spark, args.data).store, args.out)))
 
 
 def _restore(spark: SparkSession, args: Arguments) -> None:

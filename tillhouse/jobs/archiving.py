@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.file_format import ARCHIVE_FORMAT, EXPORT_HEADER, HEADER_LINES
 from tillhouse.functions.expressions import first_that_fits
 from tillhouse.functions.records import fault_sql
+from tillhouse.jobs.dates import InvalidRequestError
 from tillhouse.layouts import ID
 from tillhouse.operators.changes import last_writes
 from tillhouse.operators.decoding import routed
+from tillhouse.sources.hadoop import Folder
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Store
 from tillhouse.sources.text_files import folder_name_for, read_numbered_lines, text_of_folder_name, write_export_files
 from tillhouse.sources.warehouse import Warehouse, WarehouseView
 
+SUMMARY_FILE = "summary.json"
 _DAMAGE_SHOWN = 5
 
 logger = logging.getLogger(__name__)
@@ -36,14 +41,18 @@ class ArchiveSummary:
     undated_records: int
 
 
-def archive_store(store: Store, out: str) -> ArchiveSummary:
-    """Write every dated record to ``<out>/<source's folder>/<date>.txt``, in UTF-8."""
+def archive_store(spark: SparkSession, store: Store, out: str) -> ArchiveSummary:
+    """Write every dated record to ``<out>/<source's folder>/<date>.txt``, and last of all a summary."""
+    folder = Folder(spark, out)
+    if folder.has(SUMMARY_FILE):
+        raise InvalidRequestError(f"{out} already holds an archive")
     keys, order = ["source_folder", "transaction_date"], ["transaction_time", ID, "table_name"]
     day = F.col("transaction_date")
     path = F.concat(folder_name_for(F.col("source_folder")), F.lit("/"), day.cast("string"), F.lit(".txt"))
     files = write_export_files(store.lines().where(day.isNotNull()), keys, path, order, out)
     file_count, record_count = files.agg(F.count("*"), F.zeroifnull(F.sum("records"))).first()
     summary = ArchiveSummary(file_count, record_count, store.keys().where(day.isNull()).count())
+    folder.publish(SUMMARY_FILE, json.dumps(vars(summary)))
     if summary.undated_records:
         logger.warning("%d records have no date and were left out of the archive", summary.undated_records)
     return summary
@@ -51,9 +60,11 @@ def archive_store(store: Store, out: str) -> ArchiveSummary:
 
 def restore_archive(warehouse: Warehouse, archive: str) -> WarehouseView:
     """Load an archive, each file under its own source, in one commit. Any damaged file stops the whole restore."""
+    folder = Folder(warehouse.spark, archive)
+    if not folder.has(SUMMARY_FILE):
+        raise DamagedArchiveError(f"{archive} has no {SUMMARY_FILE}, so it was never finished")
     lines = read_numbered_lines(warehouse.spark, archive)
-    if damaged := damaged_files(lines).limit(_DAMAGE_SHOWN).collect():
-        raise DamagedArchiveError("; ".join(f"{file.uri}: {file.damage}" for file in damaged))
+    _verify(lines, ArchiveSummary(**json.loads(folder.read(SUMMARY_FILE))))
     # The folder name is encoded twice: once by the archive, and once more as part of a URI.
     source = text_of_folder_name(F.url_decode(F.substring_index(F.substring_index("uri", "/", -2), "/", 1)))
     records = lines.where(F.col("line_number") > HEADER_LINES).select(
@@ -67,15 +78,17 @@ def restore_archive(warehouse: Warehouse, archive: str) -> WarehouseView:
     return update.commit()
 
 
-def damaged_files(lines: DataFrame) -> DataFrame:
-    """The files whose header is wrong, whose records are not as many as it says, or that have a faulty record."""
+def _verify(lines: DataFrame, summary: ArchiveSummary) -> None:
+    """Refuse an archive in which a file has a wrong header, a wrong length or a faulty record, or is missing."""
     number, line = F.col("line_number"), F.col("line")
-    in_header = number <= len(EXPORT_HEADER)
-    checked = lines.groupBy("uri").agg(
-        F.count_if(in_header & (line == F.get(F.lit(EXPORT_HEADER), number.try_cast("int") - 1))).alias("header_lines"),
-        F.max(F.when(number == HEADER_LINES, line.try_cast("long"))).alias("declared"),
-        F.count_if(number > HEADER_LINES).alias("records"),
-        F.count_if((number > HEADER_LINES) & F.expr(fault_sql("line")).isNotNull()).alias("faulty"),
+    expected_header_line = F.try_element_at(F.lit(EXPORT_HEADER), number.try_cast("int"))
+    files = materialize(
+        lines.groupBy("uri").agg(
+            F.count_if(line == expected_header_line).alias("header_lines"),
+            F.max(F.when(number == HEADER_LINES, line.try_cast("long"))).alias("declared"),
+            F.count_if(number > HEADER_LINES).alias("records"),
+            F.count_if((number > HEADER_LINES) & F.expr(fault_sql("line")).isNotNull()).alias("faulty"),
+        )
     )
     damage = first_that_fits(
         {
@@ -84,4 +97,7 @@ def damaged_files(lines: DataFrame) -> DataFrame:
             "faulty records": F.col("faulty") > 0,
         }
     )
-    return checked.select("uri", damage.alias("damage")).where(F.col("damage").isNotNull())
+    if damaged := files.select("uri", damage.alias("damage")).dropna().take(_DAMAGE_SHOWN):
+        raise DamagedArchiveError("; ".join(f"{file.uri}: {file.damage}" for file in damaged))
+    if (found := files.count()) != summary.files:
+        raise DamagedArchiveError(f"{found} of {summary.files} files are there")

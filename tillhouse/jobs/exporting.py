@@ -49,26 +49,28 @@ def serve_requests(store: Store, requests: DataFrame, out: str) -> tuple[DataFra
     return _serve(store, requests, out, Operation("download"))
 
 
-def export_day(spark: SparkSession, store: Store, selector: str, day: str | date, out: str) -> Row:
-    """Export one day of a shop (``K1``) or a source (``K1/MAIN``), and return the answer."""
+def single_request(spark: SparkSession, selector: str | None, day: str | date | None) -> DataFrame:
+    """A table of one request, made now. A missing selector and a malformed or future day are refused."""
     if not selector:
         raise InvalidRequestError("a shop or a source folder is required")
-    text = requested_day(day).isoformat()
-    request = {"request_seq": 1, "source_selector": selector, "requested_date": text, "requested_at": utc_now()}
-    answers, _ = _serve(
-        store.narrowed(lambda rows: rows.where(selected_by(selector))),
-        literal_table(spark, schemas.EXPORT_REQUESTS.schema, [request]),
-        out,
-        Operation("download", requested_date=text, source_folder=selector),
-    )
+    request = {"source_selector": selector, "requested_date": requested_day(day).isoformat(), "requested_at": utc_now()}
+    return literal_table(spark, schemas.EXPORT_REQUESTS.schema, [{"request_seq": 1, **request}])
+
+
+def export_day(spark: SparkSession, store: Store, selector: str, day: str | date, out: str) -> Row:
+    """Export one day of a shop (``K1``) or a source (``K1/MAIN``), and return the answer."""
+    request = single_request(spark, selector, day)
+    own_rows = store.narrowed(lambda rows: rows.where(selected_by(selector)))
+    answers, _ = _serve(own_rows, request, out, Operation("download", requested_date=str(day), source_folder=selector))
     return answers.first()
 
 
 def _serve(store: Store, requests: DataFrame, out: str, operation: Operation) -> tuple[DataFrame, DataFrame]:
     with OperationLog(requests.sparkSession, out).track([operation]):
-        records = stash(exports.selected_records(store, exports.wanted_exports(requests)))
+        wanted = exports.wanted_exports(requests)
+        records = stash(exports.selected_records(store, wanted))
         files = write_export_files(records, exports.EXPORT_KEY, export_path(), exports.EXPORT_ORDER, out)
-        sizes = exports.wanted_exports(requests).withColumn("path", export_path()).join(files, "path")
+        sizes = wanted.withColumn("path", export_path()).join(files, "path")
         answers = save_table(exports.request_report(requests, sizes), f"{out}/answers/{operation.operation_id}")
         if unserved := answers.where(F.col("outcome") != exports.SENT).count():
             operation.status, operation.failed_stage = oc.PARTIAL, "request"

@@ -11,6 +11,7 @@ from tillhouse.functions.keys import selectors
 from tillhouse.layouts import ID
 from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.ordered import with_position
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Store, Transform
 
 #: What identifies an export.
@@ -35,8 +36,8 @@ def checked_requests(requests: DataFrame) -> DataFrame:
 
 
 def wanted_exports(requests: DataFrame) -> DataFrame:
-    """The distinct selectors and dates of the valid requests."""
-    return checked_requests(requests).where(F.col("refusal").isNull()).select(EXPORT_KEY).distinct()
+    """The distinct selectors and dates of the valid requests, materialized."""
+    return materialize(checked_requests(requests).where(F.col("refusal").isNull()).select(EXPORT_KEY).distinct())
 
 
 def selection(wanted: DataFrame) -> Transform:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse import record_types as rt
 from tillhouse.concurrency import run_concurrently
 from tillhouse.jobs.archiving import archive_store, restore_archive
-from tillhouse.jobs.exporting import RANGE_FORMATS, export_type_range, read_type_range, serve_requests
+from tillhouse.jobs.exporting import RANGE_FORMATS, export_type_range, read_type_range, serve_requests, single_request
 from tillhouse.layouts import ID, RECORD_KEY
 from tillhouse.operators import exports, lookups
 from tillhouse.sources.scratch import new_folder
@@ -43,7 +43,7 @@ def export_type_distribution(spark: SparkSession, data: str) -> DataFrame:
 def export_reload_round_trip(spark: SparkSession, data: str, out: str | None = None) -> DataFrame:
     """Archive the store, restore it into an empty warehouse, and return the restored records."""
     out = out or new_folder(spark, "archive")
-    archive_store(open_tables(spark, data).store, f"{out}/archive")
+    archive_store(spark, open_tables(spark, data).store, f"{out}/archive")
     restored = restore_archive(Warehouse(spark, f"{out}/restored"), f"{out}/archive")
     return restored.store.lines().select(*RECORD_KEY, "transaction_date", "line_no", "record_line")
 
@@ -74,10 +74,11 @@ def items_by_register(spark: SparkSession, data: str, register: int = 1, day: da
     return lookups.of_register(open_tables(spark, data).tx_item, register, day)
 
 
-def items_by_source(spark: SparkSession, data: str) -> DataFrame:
-    """The item registrations of every requested shop or folder and day, in time order."""
+def items_by_source(spark: SparkSession, data: str, selector: str | None = None, day: date | None = None) -> DataFrame:
+    """The item registrations of a shop or folder for a day, in time order. Without the two, of every request."""
     tables = open_tables(spark, data)
-    return lookups.of_selectors(tables.tx_item, exports.wanted_exports(tables.export_requests))
+    requests = single_request(spark, selector, day) if selector or day else tables.export_requests
+    return lookups.of_selectors(tables.tx_item, exports.wanted_exports(requests))
 
 
 def items_since(spark: SparkSession, data: str, first_day: date = date(2025, 2, 24)) -> DataFrame:

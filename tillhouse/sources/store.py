@@ -95,7 +95,8 @@ class Store:
 
     def narrowed(self, select: Transform, adds: Sequence[str] = ()) -> Store:
         """The store with a filter or join applied to each physical table, before any line is formatted."""
-        return replace(self, read=lambda stack: select(self.read(stack)), extra_columns=(*self.extra_columns, *adds))
+        extra_columns = tuple(dict.fromkeys([*self.extra_columns, *adds]))
+        return replace(self, read=lambda stack: select(self.read(stack)), extra_columns=extra_columns)
 
     def keys(self) -> DataFrame:
         """One row per stored record, with its table, its source and the fields that all layouts share."""
