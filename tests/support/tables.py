@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 
 from tillhouse.layouts import ID, layout_of, table_of
 from tillhouse.sources import schemas
-from tillhouse.sources.store import ANALYSIS_STACKS
+from tillhouse.store import ANALYSIS_STACKS
 
 SCHEMAS = {
     table.name: table.schema

@@ -29,6 +29,8 @@ def test_a_day_is_loaded_looked_up_and_exported(spark, tmp_path, capsys):
     assert run("report items_since --data {0}/warehouse --set first_day=soon") == 2
     assert run("report items_since --data {0}/warehouse --set colour=red") == 2
 
+    days = "--first 2025-02-14 --last 2025-02-14"
+    assert run("export-range --data {0}/warehouse --type 5 --format csv --out {0}/range " + days) == 2
     export = "export --data {0}/warehouse --out {0}/out --date 2025-02-14 --selector "
     assert (run(export + "K1/MAIN"), run(export + "K2")) == (0, 1)
     assert [path.name for path in tmp_path.glob("out/*/*.txt")] == ["kassa_K1_MAIN_2025-02-14.txt"]

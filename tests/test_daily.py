@@ -8,15 +8,15 @@ import pytest
 
 from tests.support.compare import assert_same_rows
 from tests.support.tables import DAY, content, line
+from tillhouse.errors import InvalidRequestError
+from tillhouse.frames import literal_table
 from tillhouse.jobs.daily import load_day
-from tillhouse.jobs.dates import InvalidRequestError
 from tillhouse.jobs.recovery import recover_operations
 from tillhouse.layouts import ID
 from tillhouse.operators.inventory import inventory
 from tillhouse.operators.operations import fold_events
 from tillhouse.sources.landing import Run, open_landing
 from tillhouse.sources.operation_log import Operation, OperationLog, utc_now
-from tillhouse.sources.parquet import literal_table
 from tillhouse.sources.schemas import FOLDER_REPORTS, RUN_REPORTS, SOURCE_ROSTER
 from tillhouse.sources.warehouse import Warehouse
 

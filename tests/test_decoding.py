@@ -13,12 +13,12 @@ from tests.support import awkward, model
 from tests.support.compare import assert_same_rows
 from tests.support.tables import content, delivery, line, sample_folder
 from tillhouse.file_format import LINE_BYTES_LIMIT, FileFormat
+from tillhouse.frames import literal_table
 from tillhouse.functions.fields import format_sql, parse_sql
 from tillhouse.functions.records import plainly_sound_pattern
 from tillhouse.layouts import FISCAL_PAYMENT, TABLE_OF_TYPE, Kind
 from tillhouse.operators import decoding, files
 from tillhouse.plans.deliveries import route_records
-from tillhouse.sources.parquet import literal_table
 from tillhouse.sources.schemas import EXPORT_FILES
 
 VALUES = {

@@ -21,7 +21,7 @@ from tests.support.expected import daily_revenue, grouped
 from tests.support.tables import record, sample_folder, write_tables
 from tillhouse.models import forecast, recommendations, segments
 from tillhouse.plans import loyalty, models, sales
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.sources.tables import TableFolder
 
 FIRST_DAY = date(2025, 2, 3)

@@ -11,8 +11,8 @@ import pytest
 from tests.support import expected
 from tests.support.compare import assert_same_rows
 from tests.support.tables import DAY, line, record, write_tables
-from tillhouse.jobs.archiving import ArchiveSummary, DamagedArchiveError, archive_store, restore_archive
-from tillhouse.jobs.dates import InvalidRequestError
+from tillhouse.errors import DamagedArchiveError, InvalidRequestError
+from tillhouse.jobs.archiving import ArchiveSummary, archive_store, restore_archive
 from tillhouse.jobs.exporting import export_day, export_type_range, read_type_range, serve_requests
 from tillhouse.operators.operations import fold_events
 from tillhouse.sources.operation_log import OperationLog

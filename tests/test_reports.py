@@ -9,7 +9,7 @@ import pytest
 from tests.support import expected
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tillhouse.plans.catalogue import REPORTS
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.statements import statements_of
 
 STATED_IN_SQL = list(statements_of("tillhouse.plans"))

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from tests.support import expected
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.tables import record, sample_folder, write_tables
+from tillhouse import scratch
 from tillhouse.operators.batch import Batch
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.operators.ordered import nulls_last, with_highest_before, with_position, with_running_sum, with_slice
 from tillhouse.plans import audits, deliveries, exports, loads, loyalty, runs, sales
-from tillhouse.sources import scratch
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 

@@ -10,12 +10,13 @@ import pytest
 from tests.support import expected
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.tables import SCHEMAS, content, delivery, line, record, write_table, write_tables
+from tillhouse.frames import literal_table
 from tillhouse.layouts import ID, RECORD_KEY
-from tillhouse.sources.parquet import literal_table
 from tillhouse.sources.schemas import DELIVERY_LOG, Table
 from tillhouse.sources.tables import TableFolder
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import operations, payments, revenue, runner, sessions
+from tillhouse.streaming.deliveries import load_batch
 
 
 class Feed:
@@ -97,6 +98,19 @@ def test_revenue_follows_corrections_and_late_markers(spark, tmp_path):
     assert figures() == {14: (2, 15)}
 
 
+def test_one_late_marker_after_another(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+
+    def ids_after(files: dict[int, str]) -> set[int]:
+        rows = [delivery(seq, content(line(seq)), run_id=1, file_name=name) for seq, name in files.items()]
+        load_batch(literal_table(spark, SCHEMAS["export_files"], rows), warehouse)
+        return {row[ID] for row in warehouse.view().store.keys().collect()}
+
+    assert ids_after({1: "a.txt", 2: "b.txt", 3: "c.txt"}) == {1, 2, 3}
+    assert ids_after({4: "a.txt.processed"}) == {2, 3}
+    assert ids_after({5: "b.txt.processed"}) == {3}
+
+
 def test_operation_status(spark, awkward, awkward_world, tmp_path):
     feed = Feed(spark, tmp_path, operations.start_operation_status, "operation_events")
     feed.send_all(awkward_world.tables["operation_events"])

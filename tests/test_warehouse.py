@@ -14,19 +14,19 @@ from pyspark.sql import functions as F
 from tests.support import expected
 from tests.support.compare import assert_same_rows
 from tests.support.tables import DAY, content, delivery, line, record, write_tables
+from tillhouse.errors import ConcurrentWriteError, InvalidRequestError
 from tillhouse.file_format import FileFormat
+from tillhouse.frames import literal_table
 from tillhouse.jobs.compaction import compact
-from tillhouse.jobs.dates import InvalidRequestError
 from tillhouse.jobs.loading import load_deliveries, stage_deliveries
 from tillhouse.jobs.manual import load_paths, repair_column
 from tillhouse.layouts import ID, LAYOUT_OF_TABLE, RECORD_KEY
 from tillhouse.operators.operations import fold_events
 from tillhouse.plans import audits, sales
 from tillhouse.sources.deliveries import DeliveryTable
-from tillhouse.sources.parquet import literal_table
 from tillhouse.sources.schemas import DELIVERY_LOG, EXPORT_FILES, QUARANTINE, Table
 from tillhouse.sources.tables import TableFolder
-from tillhouse.sources.versioned import ConcurrentWriteError, VersionedTables
+from tillhouse.sources.versioned import VersionedTables
 from tillhouse.sources.warehouse import Warehouse
 
 ITEMS = "tx_item_registration_1_11"

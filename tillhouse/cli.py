@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import outcomes as oc
+from tillhouse.errors import InvalidRequestError
 from tillhouse.file_format import ENCODINGS, FileFormat
 from tillhouse.jobs import archiving, daily, exporting, manual, publishing
 from tillhouse.jobs.compaction import compact
-from tillhouse.jobs.dates import InvalidRequestError, parse_day
+from tillhouse.jobs.dates import parse_day
 from tillhouse.jobs.recovery import recover_operations
 from tillhouse.layouts import ID
 from tillhouse.operators.exports import SENT

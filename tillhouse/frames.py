@@ -1,4 +1,4 @@
-"""Plain Parquet tables, and DataFrames that need no reading at all."""
+"""Two plain ways to a DataFrame: from a few given rows, and by saving a result."""
 
 from __future__ import annotations
 

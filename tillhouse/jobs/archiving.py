@@ -9,18 +9,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import DamagedArchiveError, InvalidRequestError
 from tillhouse.file_format import ARCHIVE_FORMAT, EXPORT_HEADER, HEADER_LINES
 from tillhouse.functions.expressions import first_that_fits
 from tillhouse.functions.records import fault_sql
-from tillhouse.jobs.dates import InvalidRequestError
 from tillhouse.layouts import ID
 from tillhouse.operators.changes import last_writes
 from tillhouse.operators.decoding import routed
+from tillhouse.scratch import materialize
 from tillhouse.sources.hadoop import Folder
-from tillhouse.sources.scratch import materialize
-from tillhouse.sources.store import Store
 from tillhouse.sources.text_files import folder_name_for, read_numbered_lines, text_of_folder_name, write_export_files
 from tillhouse.sources.warehouse import Warehouse, WarehouseView
+from tillhouse.store import Store
 
 SUMMARY_FILE = "summary.json"
 _DAMAGE_SHOWN = 5
@@ -28,10 +28,6 @@ _DAMAGE_SHOWN = 5
 logger = logging.getLogger(__name__)
 
 
-class DamagedArchiveError(RuntimeError):
-    """Some files of an archive are not as they were written. Nothing has been restored."""
-
-
 @dataclass(frozen=True)
 class ArchiveSummary:
     """What went into an archive. Records without a date belong to no day's file and are left out."""

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_concurrently
+from tillhouse.frames import literal_table
 from tillhouse.layouts import BY_RECORD, RECORD_KEY, Layout, layout_of
 from tillhouse.operators.changes import around_keys
+from tillhouse.scratch import materialize
 from tillhouse.sources.fact_tables import STACK_OF, TABLE_ORDER, as_table
-from tillhouse.sources.parquet import literal_table
 from tillhouse.sources.schemas import LIFECYCLE_EVENTS, LOAD_LEDGER, REPLACEMENTS
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.versioned import ATTEMPT, MAX_PIECES
 from tillhouse.sources.warehouse import UNMERGED, Warehouse, WarehouseView, join_replacements
 

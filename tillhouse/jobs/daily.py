@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse import outcomes as oc
 from tillhouse.concurrency import run_concurrently
 from tillhouse.file_format import TILL_FORMAT, FileFormat
+from tillhouse.frames import literal_table
 from tillhouse.jobs.compaction import compact_if_due
 from tillhouse.jobs.dates import requested_day
 from tillhouse.jobs.loading import stage_deliveries
@@ -18,7 +19,6 @@ from tillhouse.operators.run_reports import folder_reports, run_reports, with_ti
 from tillhouse.sources import schemas
 from tillhouse.sources.landing import Run, mark_processed, open_landing
 from tillhouse.sources.operation_log import Operation, utc_now
-from tillhouse.sources.parquet import literal_table
 from tillhouse.sources.warehouse import Update, Warehouse
 
 

@@ -5,13 +5,10 @@ from __future__ import annotations
 import re
 from datetime import date
 
+from tillhouse.errors import InvalidRequestError
 from tillhouse.sources.operation_log import utc_now
 
 
-class InvalidRequestError(ValueError):
-    """A job was asked for something it refuses to do."""
-
-
 def parse_day(text: str | date) -> date:
     """A real day written exactly ``YYYY-MM-DD``."""
     if isinstance(text, date):

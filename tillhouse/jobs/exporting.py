@@ -9,16 +9,17 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import outcomes as oc
+from tillhouse.errors import InvalidRequestError
+from tillhouse.frames import literal_table, save_table
 from tillhouse.functions.keys import kassa_code, selected_by
-from tillhouse.jobs.dates import InvalidRequestError, parse_day, requested_day
+from tillhouse.jobs.dates import parse_day, requested_day
 from tillhouse.layouts import layout_of, table_of
 from tillhouse.operators import exports
+from tillhouse.scratch import stash
 from tillhouse.sources import schemas
 from tillhouse.sources.operation_log import Operation, OperationLog, utc_now
-from tillhouse.sources.parquet import literal_table, save_table
-from tillhouse.sources.scratch import stash
-from tillhouse.sources.store import Stack, Store
 from tillhouse.sources.text_files import folder_name_for, write_export_files
+from tillhouse.store import Stack, Store
 
 # Spark's CSV defaults trim values, escape with a backslash and end a row at any line break. These options make it
 # standard CSV that gives every value back exactly.

@@ -11,20 +11,20 @@ from pyspark.sql import functions as F
 
 from tillhouse import outcomes as oc
 from tillhouse.concurrency import run_concurrently
+from tillhouse.errors import InvalidRequestError
 from tillhouse.file_format import TILL_FORMAT, FileFormat
 from tillhouse.functions.expressions import first_that_fits
-from tillhouse.jobs.dates import InvalidRequestError
 from tillhouse.layouts import ID, layout_of
 from tillhouse.operators.changes import around_keys, last_writes, upsert_actions
 from tillhouse.operators.decoding import records_of
 from tillhouse.operators.files import LOAD, PARSE, fault_message, is_loadable, opened, validated
 from tillhouse.operators.ordered import with_position
 from tillhouse.operators.repairs import repair_report, repaired_rows
+from tillhouse.scratch import materialize
 from tillhouse.sources.hadoop import Folder
 from tillhouse.sources.loose_files import FilesOnDisk, list_files
 from tillhouse.sources.operation_log import Operation
 from tillhouse.sources.schemas import MANUAL_COUNTS, MANUAL_FILES
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 LOCAL_SOURCE = "local"

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.operations import STALE_AFTER, abandon_stale, fold_events
 from tillhouse.operators.ordered import with_position
+from tillhouse.scratch import materialize
 from tillhouse.sources.operation_log import OperationLog, utc_now
-from tillhouse.sources.scratch import materialize
 
 
 def recover_operations(log: OperationLog, now: datetime | None = None, timeout: timedelta = STALE_AFTER) -> int:

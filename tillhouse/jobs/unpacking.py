@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_concurrently
 from tillhouse.file_format import TILL_FORMAT, FileFormat
+from tillhouse.frames import save_table
 from tillhouse.layouts import LAYOUTS, RECORD_KEY, Layout
 from tillhouse.operators.decoding import records_of, rejects, with_fault
 from tillhouse.operators.files import opened, quarantined_versions, validated, with_identity
 from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.scratch import materialize
 from tillhouse.sources.fact_tables import LAYOUT, LINEAGE, STACK_OF, as_table, as_written, in_table_order, typed_rows
-from tillhouse.sources.parquet import save_table
-from tillhouse.sources.scratch import materialize
-from tillhouse.sources.store import Stack, Store
+from tillhouse.store import Stack, Store
 
 _RECORD_COLUMNS = [*LINEAGE, *RECORD_KEY, "raw_line"]
 

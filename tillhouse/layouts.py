@@ -12,6 +12,8 @@ import re
 from dataclasses import dataclass
 from enum import Enum
 
+from tillhouse.errors import InvalidRequestError
+
 
 class Kind(Enum):
     """What a field holds. The value is the letter that stands for the kind in a layout."""
@@ -62,7 +64,7 @@ class Layout:
         for field in self.fields:
             if field.name == name:
                 return field
-        raise ValueError(f"the {self.name} layout has no field {name!r}")
+        raise InvalidRequestError(f"the {self.name} layout has no field {name!r}")
 
 
 def types_of(table: str) -> tuple[int, ...]:
@@ -253,12 +255,12 @@ BY_RECORD = RECORD_KEY[::-1]
 def layout_of(table: str) -> Layout:
     """The layout of a fact table; an unknown name is refused."""
     if table not in LAYOUT_OF_TABLE:
-        raise ValueError(f"unknown fact table {table!r}")
+        raise InvalidRequestError(f"unknown fact table {table!r}")
     return LAYOUT_OF_TABLE[table]
 
 
 def table_of(record_type: int) -> str:
     """The fact table of a record type; an unknown type is refused."""
     if record_type not in TABLE_OF_TYPE:
-        raise ValueError(f"unknown record type {record_type!r}")
+        raise InvalidRequestError(f"unknown record type {record_type!r}")
     return TABLE_OF_TYPE[record_type]

@@ -13,7 +13,7 @@ from tillhouse.functions.retail import DOCUMENT_KEY, is_sale, line_sign
 from tillhouse.layouts import ID
 from tillhouse.operators.documents import completed_lines
 from tillhouse.operators.joins import broadcast_if_small, matching
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 
 def bought_items(items: DataFrame, documents: DataFrame) -> DataFrame:

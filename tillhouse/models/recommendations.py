@@ -16,7 +16,7 @@ from tillhouse.models.baskets import bought_items
 from tillhouse.operators.documents import sales
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import with_highest_before
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 MIN_CHANCE = 0.005
 #: How many links an item needs before its own rules count as much as the items' general popularity.

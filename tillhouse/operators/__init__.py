@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know no paths and write no tables."""
+"""Transformations from DataFrames to DataFrames. They know no paths, and write only intermediate results."""

@@ -8,15 +8,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.frames import literal_table
 from tillhouse.functions.expressions import zero_if_null
 from tillhouse.functions.keys import selected_by
 from tillhouse.functions.retail import DOCUMENT_KEY, has_type
 from tillhouse.layouts import BY_RECORD, ID, LAYOUT_OF_TABLE, Kind
 from tillhouse.operators.joins import broadcast_if_small, lookup, matching
 from tillhouse.operators.ordered import with_highest_before
-from tillhouse.sources.parquet import literal_table
-from tillhouse.sources.scratch import materialize
-from tillhouse.sources.store import Stack, Store
+from tillhouse.scratch import materialize
+from tillhouse.store import Stack, Store
 
 TOTAL = "total"
 

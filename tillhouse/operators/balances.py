@@ -27,7 +27,7 @@ from tillhouse.layouts import ID
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import with_highest_before
 from tillhouse.operators.sales import TENDERS
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 #: For each amount column, the record types that hold an original and the types that spread it over lines or groups.
 DISTRIBUTIONS = {

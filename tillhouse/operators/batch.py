@@ -17,7 +17,7 @@ from tillhouse.operators.decoding import records_of
 from tillhouse.operators.files import opened, quarantined_versions, summaries
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.operators.ledger import entries_of, manifest_differences
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 Fetch = Callable[[DataFrame], DataFrame]
 

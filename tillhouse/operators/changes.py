@@ -17,7 +17,7 @@ from tillhouse.operators.decoding import decode, with_record_line
 from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.ledger import listed_ids
 from tillhouse.operators.ordered import with_next, with_previous
-from tillhouse.sources.store import Store
+from tillhouse.store import Store
 
 #: The columns of a change: the one edit per record key that is left when a load is done.
 CHANGE_COLUMNS = [*RECORD_KEY, "delivery_seq", "line_no", "raw_line"]
@@ -127,13 +127,13 @@ def _states_after_each_file(edits: DataFrame, file_format: FileFormat) -> DataFr
     )
 
 
-def arrival_delays(records: DataFrame, stored_keys: DataFrame) -> DataFrame:
+def arrival_delays(records: DataFrame, store: Store) -> DataFrame:
     """Per source, how many new record keys first arrived how many days after their own date, and in how many files."""
     delay = F.datediff(F.col("received_at").cast("date"), "transaction_date").cast("long")
+    first = F.min(F.struct("delivery_seq", "line_no", delay.alias("delay_days")))
+    arrivals = materialize(records.groupBy(BY_RECORD).agg(first.alias("first")))
     return (
-        records.groupBy(BY_RECORD)
-        .agg(F.min(F.struct("delivery_seq", "line_no", delay.alias("delay_days"))).alias("first"))
-        .join(stored_keys.select(RECORD_KEY), BY_RECORD, "left_anti")
+        arrivals.join(around_keys(store, arrivals).keys(), BY_RECORD, "left_anti")
         .groupBy("source_folder", "first.delay_days")
         .agg(F.count("*").alias("records"), F.count_distinct("first.delivery_seq").alias("files"))
     )

@@ -11,8 +11,8 @@ from tillhouse.functions.keys import selectors
 from tillhouse.layouts import ID
 from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.ordered import with_position
-from tillhouse.sources.scratch import materialize
-from tillhouse.sources.store import Store, Transform
+from tillhouse.scratch import materialize
+from tillhouse.store import Store, Transform
 
 #: What identifies an export.
 EXPORT_KEY = ["source_selector", "export_date"]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize, stash
+from tillhouse.scratch import materialize, stash
 
 
 def follow_to_roots(links: DataFrame, scope: Sequence[str]) -> DataFrame:

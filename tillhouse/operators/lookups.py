@@ -12,7 +12,7 @@ from tillhouse.functions.retail import has_type
 from tillhouse.layouts import ID
 from tillhouse.operators.exports import selection
 from tillhouse.operators.ordered import SortKey, nulls_last, with_position
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 _DETAILS = ["transaction_time", "document_number", "item_identifier", "quantity", "position_total_amount"]
 

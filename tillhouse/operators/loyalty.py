@@ -13,7 +13,7 @@ from tillhouse.operators.documents import sales
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import with_running_sum
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 #: A card list entry that starts with one of these is a phone sign-in.
 PHONE_PREFIXES = ["@", "#", "$"]

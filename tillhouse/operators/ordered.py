@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillhouse.sources.scratch import stash
+from tillhouse.scratch import stash
 
 ROWS_PER_SLICE = 1_000_000
 MAX_SLICES = 50_000

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.retail import has_type
 from tillhouse.layouts import RECORD_KEY, TABLE_OF_TYPE, layout_of, table_of
-from tillhouse.sources.store import Stack, Store
+from tillhouse.store import Stack, Store
 
 CHECKS = ("present", "not_future", "between")
 

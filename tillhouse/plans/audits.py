@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import record_types as rt
+from tillhouse.frames import literal_table
 from tillhouse.jobs.manual import repair_column
 from tillhouse.layouts import ID, RECORD_KEY, table_of
 from tillhouse.operators import audits, quality
@@ -18,8 +19,7 @@ from tillhouse.operators.files import PARSE
 from tillhouse.operators.ledger import ledger_findings
 from tillhouse.operators.repairs import latest_repairs
 from tillhouse.plans.inputs import delivered_records
-from tillhouse.sources.parquet import literal_table
-from tillhouse.sources.scratch import new_folder
+from tillhouse.scratch import new_folder
 from tillhouse.sources.warehouse import Warehouse, open_tables
 
 BANKNOTES = table_of(rt.BANKNOTE_COUNT)

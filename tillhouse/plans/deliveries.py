@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import record_types as rt
+from tillhouse.frames import save_table
 from tillhouse.functions.retail import has_type
 from tillhouse.jobs.unpacking import screen_files, unpack_files
 from tillhouse.layouts import DOCUMENT, ITEM, RECORD_KEY, Layout
 from tillhouse.operators import decoding, files
 from tillhouse.operators.ledger import manifest_lists
 from tillhouse.plans.inputs import delivered_records, queued
+from tillhouse.scratch import new_folder
 from tillhouse.sources.fact_tables import LINEAGE
-from tillhouse.sources.parquet import save_table
-from tillhouse.sources.scratch import new_folder
 from tillhouse.sources.warehouse import open_tables
 
 

@@ -15,7 +15,7 @@ from tillhouse.jobs.archiving import archive_store, restore_archive
 from tillhouse.jobs.exporting import RANGE_FORMATS, export_type_range, read_type_range, serve_requests, single_request
 from tillhouse.layouts import ID, RECORD_KEY
 from tillhouse.operators import exports, lookups
-from tillhouse.sources.scratch import new_folder
+from tillhouse.scratch import new_folder
 from tillhouse.sources.warehouse import Warehouse, open_tables
 
 

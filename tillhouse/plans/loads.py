@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.frames import save_table
 from tillhouse.jobs.loading import load_deliveries
 from tillhouse.jobs.manual import upsert_records
 from tillhouse.layouts import RECORD_KEY
@@ -12,9 +13,8 @@ from tillhouse.operators.batch import standing_entries
 from tillhouse.operators.run_reports import loaded_counts
 from tillhouse.operators.sales import daily_revenue
 from tillhouse.plans.inputs import loadable_records, outcomes, pending_batch
+from tillhouse.scratch import materialize, new_folder, stash
 from tillhouse.sources.deliveries import DeliveryTable
-from tillhouse.sources.parquet import save_table
-from tillhouse.sources.scratch import materialize, new_folder, stash
 from tillhouse.sources.warehouse import Warehouse, open_tables
 
 
@@ -79,4 +79,4 @@ def restated_daily_revenue(spark: SparkSession, data: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, data: str) -> DataFrame:
     """How many days after their date new records first reach the loader, per source."""
     tables = open_tables(spark, data)
-    return changes.arrival_delays(loadable_records(tables), tables.store.keys())
+    return changes.arrival_delays(loadable_records(tables), tables.store)

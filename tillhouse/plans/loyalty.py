@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.frames import save_table
 from tillhouse.operators import loyalty, sketches
-from tillhouse.sources.parquet import save_table
-from tillhouse.sources.scratch import new_folder
+from tillhouse.scratch import new_folder
 from tillhouse.sources.warehouse import open_tables
 
 

@@ -9,9 +9,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.frames import save_table
 from tillhouse.models import anomalies, baskets, forecast, recommendations, segments
-from tillhouse.sources.parquet import save_table
-from tillhouse.sources.scratch import materialize, new_folder
+from tillhouse.scratch import materialize, new_folder
 from tillhouse.sources.warehouse import open_tables
 
 logger = logging.getLogger(__name__)

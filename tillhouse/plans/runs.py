@@ -7,12 +7,12 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.frames import save_table
 from tillhouse.operators import operations, run_reports
 from tillhouse.operators.inventory import is_queued, with_disposition
 from tillhouse.operators.lifecycle import version_states
 from tillhouse.plans.inputs import outcomes
-from tillhouse.sources.parquet import save_table
-from tillhouse.sources.scratch import materialize, new_folder
+from tillhouse.scratch import materialize, new_folder
 from tillhouse.sources.tables import Tables
 from tillhouse.sources.warehouse import open_tables
 

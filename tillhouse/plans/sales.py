@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.frames import save_table
 from tillhouse.jobs.manual import LOCAL_SOURCE
 from tillhouse.operators import documents, sales, sketches
-from tillhouse.sources.parquet import save_table
-from tillhouse.sources.scratch import new_folder
+from tillhouse.scratch import new_folder
 from tillhouse.sources.warehouse import open_tables
 
 

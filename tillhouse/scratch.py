@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.parquet import save_table
+from tillhouse.frames import save_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -16,7 +16,7 @@ from tillhouse.functions.records import date_sql, leading_fields_sql
 from tillhouse.layouts import ID, LAYOUT_OF_TABLE, LAYOUTS, Layout
 from tillhouse.operators.decoding import decode
 from tillhouse.sources.schemas import Table
-from tillhouse.sources.store import Stack
+from tillhouse.store import Stack
 
 #: The file and line that last wrote a record; null for records taken over from an opening state.
 LINEAGE = ("delivery_seq", "line_no")

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.file_format import MARKER_SUFFIX
 from tillhouse.operators.inventory import is_hidden, is_marker
+from tillhouse.scratch import materialize
 from tillhouse.sources.loose_files import FilesOnDisk, list_files, over_all_cores, write_files
-from tillhouse.sources.scratch import materialize
 
 _LANDING_PATH = r"(?s)^(\d{4}-\d\d-\d\d)/(-?\d+)/(.+)/(-?\d+)/([^/]+)\z"
 

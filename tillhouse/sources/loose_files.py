@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from tillhouse.frames import literal_table
 from tillhouse.sources import file_tasks
 from tillhouse.sources.hadoop import Folder
-from tillhouse.sources.parquet import literal_table
 
 BYTES_PER_TASK = 64 * 1024 * 1024
 

@@ -15,8 +15,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import outcomes as oc
+from tillhouse.frames import literal_table
 from tillhouse.sources.hadoop import Folder
-from tillhouse.sources.parquet import literal_table
 from tillhouse.sources.schemas import OPERATION_EVENTS
 
 

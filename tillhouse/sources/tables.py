@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources import schemas
-from tillhouse.sources.store import ANALYSIS_STACKS, TX_DOCUMENT, TX_ITEM, TX_OTHER, TX_PAYMENT, Stack, Store
+from tillhouse.store import ANALYSIS_STACKS, TX_DOCUMENT, TX_ITEM, TX_OTHER, TX_PAYMENT, Stack, Store
 
 
 class Tables(ABC):

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tillhouse.file_format import EXPORT_HEADER
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.operators.ordered import SortKey, with_slice
+from tillhouse.scratch import materialize, stash
 from tillhouse.sources import file_tasks
 from tillhouse.sources.hadoop import Folder
 from tillhouse.sources.loose_files import over_all_cores
-from tillhouse.sources.scratch import materialize, stash
 
 _FOLDER_PREFIX = "source-"
 _SPLITS_PER_TASK = 8

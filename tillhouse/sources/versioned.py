@@ -16,8 +16,9 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import ConcurrentWriteError
+from tillhouse.frames import literal_table
 from tillhouse.sources.hadoop import Folder
-from tillhouse.sources.parquet import literal_table
 from tillhouse.sources.schemas import Table
 
 #: The column that says which attempt wrote a row. Names sort in the order of their commits.
@@ -28,10 +29,6 @@ REMOVED = "removed"
 MAX_PIECES = 20
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another writer committed first. Nothing of this attempt is visible, and it can be run again."""
-
-
 def version_of(attempt: str) -> int:
     """The version that an attempt became, from its name."""
     return int(attempt.partition("-")[0])
@@ -42,6 +39,7 @@ class Snapshot:
     """All tables as of one commit. Version 0 is the empty state before the first.
 
     Attributes:
+        built_on: The version that this one extends. It is the one before, unless the commit undid some.
         parts: For each table, the attempts whose folders make it up, oldest first.
         notes: Small facts that writers commit along with the data, such as the last stream batch taken.
     """
@@ -49,6 +47,7 @@ class Snapshot:
     spark: SparkSession
     root: str
     version: int = 0
+    built_on: int = 0
     parts: Mapping[str, Sequence[str]] = field(default_factory=dict)
     notes: Mapping[str, object] = field(default_factory=dict)
 
@@ -109,7 +108,8 @@ class Attempt:
 
     def preview(self) -> Snapshot:
         """The tables as they would be if the attempt committed now."""
-        return replace(self.base, version=version_of(self.name), parts=dict(self._parts), notes=dict(self.notes))
+        base = self.base
+        return Snapshot(base.spark, base.root, version_of(self.name), base.version, dict(self._parts), dict(self.notes))
 
     def commit(self) -> Snapshot:
         """Make everything written so far visible, in one step."""
@@ -149,9 +149,9 @@ class VersionedTables:
         return Attempt(self, self.snapshot(latest if base_version is None else base_version), latest + 1)
 
     def publish(self, snapshot: Snapshot) -> None:
-        text = json.dumps({"parts": snapshot.parts, "notes": snapshot.notes}, indent=1, sort_keys=True)
+        record = {"built_on": snapshot.built_on, "parts": snapshot.parts, "notes": snapshot.notes}
         try:
-            self._commits.publish(self._file_name(snapshot.version), text)
+            self._commits.publish(self._file_name(snapshot.version), json.dumps(record, indent=1, sort_keys=True))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"version {snapshot.version} of {self.root} is already committed") from error
 

@@ -24,9 +24,9 @@ from tillhouse.operators.ledger import merged_ledger
 from tillhouse.sources.fact_tables import LAYOUT, LINEAGE, STACK_OF, as_table, as_written, in_table_order, typed_rows
 from tillhouse.sources.operation_log import OperationLog
 from tillhouse.sources.schemas import CHANGES, LIFECYCLE_EVENTS, LOAD_LEDGER, OPERATION_EVENTS, REPLACEMENTS, Table
-from tillhouse.sources.store import Stack, Store
 from tillhouse.sources.tables import TableFolder, Tables
 from tillhouse.sources.versioned import ATTEMPT, Attempt, Snapshot, VersionedTables
+from tillhouse.store import Stack, Store
 
 #: The note that lists the attempts whose changes have not been through compaction.
 UNMERGED = "unmerged_changes"

@@ -56,7 +56,8 @@ def load_batch(
     this commit is built on the version before that one, and takes all arrivals since then once more.
     """
     latest = warehouse.view().snapshot
-    update = warehouse.begin(_version_before_marked_files(batch, latest))
+    too_soon = _first_commit_of_marked_files(batch, latest)
+    update = warehouse.begin(warehouse.view(too_soon).snapshot.built_on if too_soon else latest.version)
     undone = latest.attempts_since(ARRIVALS, update.attempt.base)
     if set(latest.attempts_since(CHANGES, update.attempt.base)) - set(undone):
         raise RuntimeError("a late marker would undo changes that were not made by this stream")
@@ -71,12 +72,12 @@ def load_batch(
         compact_if_due(warehouse)
 
 
-def _version_before_marked_files(batch: DataFrame, latest: Snapshot) -> int:
-    """The last version that had loaded none of the files which the batch's markers declare handled."""
+def _first_commit_of_marked_files(batch: DataFrame, latest: Snapshot) -> int | None:
+    """The first version that loaded a file which the batch's markers declare handled, if there is one."""
     first_run = marked_names(batch).agg(F.min("run_id")).first()[0] if latest.attempts(DELIVERY_LOG) else None
     if first_run is None:
-        return latest.version
+        return None
     log = latest.read_attempts(DELIVERY_LOG)
     loaded_too_soon = log.where(is_queued() & (F.col("run_id") >= first_run)).join(marked_names(batch), FILE_IN_RUN)
     first_attempt = loaded_too_soon.agg(F.min(ATTEMPT)).first()[0]
-    return latest.version if first_attempt is None else version_of(first_attempt) - 1
+    return version_of(first_attempt) if first_attempt else None

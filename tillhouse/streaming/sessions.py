@@ -17,8 +17,8 @@ from tillhouse.functions.expressions import time_slot
 from tillhouse.functions.retail import TOTAL, moment
 from tillhouse.operators.documents import sales
 from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.scratch import materialize
 from tillhouse.sources.schemas import Table
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.versioned import REMOVED
 from tillhouse.streaming.runner import LiveTable, start
 
