@@ -1,7 +1,7 @@
 """Numbering and running totals within groups of any size.
 
 A plain window gives each group to one task, which fails when a third of all rows belong to one shop or one
-card. Here the whole sort order is first cut into *slices* of about equal size, at boundaries drawn from a sample.
+card. Here the whole sort order is first cut into *slices* of about equal size, at the quantiles of a sample.
 Windows then run per group and slice, and a group that crosses a boundary gets the total of its earlier slices
 added. The boundaries are constants of the plan, so a task that is run again puts every row in the same slice.
 """
@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType
 from tillhouse.scratch import stash
 
 ROWS_PER_SLICE = 1_000_000
-MAX_SLICES = 50_000
+_SAMPLES_PER_SLICE = 32
 
 SortKey = Sequence[str | Column]
 
@@ -32,14 +32,20 @@ def _packed(parts: SortKey) -> Column:
     return F.struct(*[column.alias(f"part_{index}") for index, column in enumerate(columns)])
 
 
-def with_slice(rows: DataFrame, order: SortKey) -> DataFrame:
-    """Add ``slice``, a number below ``MAX_SLICES`` that never falls along ``order`` (ascending, nulls first)."""
+def with_slice(rows: DataFrame, order: SortKey, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    """Add ``slice``, a number that never falls along ``order`` (ascending, nulls first).
+
+    There are as many slices as it takes for each to hold about ``rows_per_slice``, and enough for all cores. As in
+    Spark's own sort, every task holds one boundary for each of them.
+    """
     places = rows.select(_packed(order).alias("place"))
     count = places.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    wanted = min(max(count // ROWS_PER_SLICE, 4 * cores), MAX_SLICES // 2)
-    sample = places.sample(min(1.0, wanted / max(count, 1)), seed=0)
-    drawn = sample.agg(F.count("*"), F.to_json(F.slice(F.collect_list("place"), 1, MAX_SLICES - 1))).first()
+    wanted = max(count // rows_per_slice + 1, 2 * rows.sparkSession.sparkContext.defaultParallelism)
+    fraction = min(1.0, wanted * _SAMPLES_PER_SLICE / max(count, 1))
+    stride = max(1, round(count * fraction / wanted))
+    ranked = places.sample(fraction, seed=0).withColumn("rank", F.row_number().over(Window.orderBy("place")))
+    quantiles = ranked.where(F.col("rank") % stride == 0)
+    drawn = quantiles.agg(F.count("*"), F.to_json(F.collect_list("place"))).first()
     boundaries = F.sort_array(F.from_json(F.lit(drawn[1]), ArrayType(places.schema["place"].dataType)))
 
     # A binary search for the number of boundaries at or before the row, one projection per step.
@@ -71,7 +77,7 @@ def with_preceding(
     def earlier(partition: Sequence[str], sort_key: SortKey) -> Window:
         return Window.partitionBy(*partition).orderBy(*sort_key).rowsBetween(Window.unboundedPreceding, -1)
 
-    # Only one group continues across each boundary, so this has fewer than MAX_SLICES rows.
+    # Only one group continues across each boundary, so this has fewer rows than there are slices.
     carried = (
         sliced.groupBy("slice", *keys)
         .agg(aggregate(value).alias("total"))

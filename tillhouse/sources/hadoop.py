@@ -23,6 +23,11 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def made(self) -> Folder:
+        """The folder, created first if it does not exist."""
+        self._fs.mkdirs(self._path)
+        return self
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
@@ -33,12 +38,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: str | bytes) -> None:
         """Make a new file appear whole, by writing a draft and renaming it. An existing name is refused."""
         draft = self._child(f".{name}.{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self.has(name) or not self._fs.rename(draft, self._child(name)):
