@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -32,7 +33,8 @@ from tillhouse.llm.tasks import MIB, Fields, text_function, text_slices
 COUNTS = "n_bytes BIGINT, n_tokens BIGINT, n_chunks BIGINT"
 
 _LOOK_AHEAD = 4
-_SLICE_BYTES = 24 * MIB
+_SLICE_BYTES = 16 * MIB
+_REMEMBERED_BYTES = 24 * MIB
 _BYTES_PER_CALL = 32 * 1024
 
 
@@ -70,7 +72,8 @@ class ChunkedEncoder:
         self._chunk_chars, self._overlap = chunk_chars, overlap
         settings = json.loads(definition)
         self._margin = _LOOK_AHEAD + max((len(token["content"]) for token in settings["added_tokens"]), default=0)
-        self._splits_before_spaces = _splits_before_spaces(settings)
+        self._always_apart = _always_apart(settings)
+        self._known_parts, self._known_sizes = pa.array([], pa.large_binary()), np.empty(0, np.int32)
 
     def spliced_ids(self, text: str) -> Iterator[list[int]]:
         """The token ids of the whole text, chunk by chunk.
@@ -121,28 +124,43 @@ class ChunkedEncoder:
         """Texts without a seam need no offsets. They are cut at certain boundaries, and equal parts encoded once."""
         data, offsets = utf8_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._splits_before_spaces:
-            # Printable ASCII and the two-byte characters from U+00C0 on are never white space.
-            after_ascii = (data[1:-1] > 0x20) & (data[1:-1] < 0x7F)
-            is_cut[2:-1] = (data[2:] == 0x20) & (after_ascii | (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF))
+        is_cut[1:-1] = self._always_apart[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         parts = pc.dictionary_encode(cut_bytes(data, cuts))
-        sizes = np.zeros(len(parts.dictionary), np.int32)
-        for some in text_slices(parts.dictionary, _BYTES_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(as_strings(parts.dictionary[some]), add_special_tokens=False)
-            sizes[some] = [len(encoding) for encoding in encodings]
-        return np.diff(offsets_of(sizes[parts.indices.to_numpy()])[np.searchsorted(cuts, offsets)])
-
-
-def _splits_before_spaces(settings: dict) -> bool:
-    """Whether a space that follows anything but white space always begins a pre-token, as in plain byte-level BPE."""
-    splitter = settings["pre_tokenizer"] or {}
+        sizes = self._sizes_of(parts.dictionary)[parts.indices.to_numpy()]
+        return np.diff(offsets_of(sizes)[np.searchsorted(cuts, offsets)])
+
+    def _sizes_of(self, parts: pa.Array) -> np.ndarray:
+        """The tokens of distinct parts. The first that a worker meets, which include the frequent, are remembered."""
+        places = pc.index_in(parts, self._known_parts).fill_null(-1).to_numpy().copy()
+        new_parts, sizes = parts.filter(places < 0), [self._known_sizes]
+        places[places < 0] = len(self._known_parts) + np.arange(len(new_parts))
+        for some in text_slices(new_parts, _BYTES_PER_CALL):
+            encodings = self._tokenizer.encode_batch_fast(as_strings(new_parts[some]), add_special_tokens=False)
+            sizes.append(np.fromiter(map(len, encodings), np.int32, len(encodings)))
+        sizes = np.concatenate(sizes)
+        if self._known_parts.nbytes + new_parts.nbytes <= _REMEMBERED_BYTES:
+            self._known_parts, self._known_sizes = pa.concat_arrays([self._known_parts, new_parts]), sizes
+        return sizes[places]
+
+
+def _always_apart(settings: dict) -> np.ndarray:
+    """For each pair of bytes, whether a pre-token is sure to begin between them.
+
+    In plain byte-level BPE, one begins at white space after a visible character, and at punctuation after a letter or
+    digit, unless the two are part of a special token. For other tokenizers nothing is assumed.
+    """
+    apart, splitter, added = np.zeros((256, 256), bool), settings["pre_tokenizer"] or {}, settings["added_tokens"]
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    has_spaced_token = any(
-        " " in token["content"] or token["lstrip"] or token["rstrip"] for token in settings["added_tokens"]
-    )
-    return is_byte_level and not (splitter["add_prefix_space"] or settings["normalizer"] or has_spaced_token)
+    looks_around = any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+    if is_byte_level and not (splitter["add_prefix_space"] or settings["normalizer"] or looks_around):
+        ends_white_space = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
+        apart[np.ix_(np.setdiff1d(range(256), ends_white_space), list(b" \n"))] = True
+        apart[np.ix_(list((string.ascii_letters + string.digits).encode()), list(string.punctuation.encode()))] = True
+        for content in (list(token["content"].encode()) for token in added):
+            apart[content[:-1], content[1:]] = False
+    return apart.ravel()
 
 
 @lru_cache(2)
