@@ -16,7 +16,7 @@ from tillhouse.file_format import LINE_BYTES_LIMIT, FileFormat
 from tillhouse.frames import literal_table
 from tillhouse.functions.fields import format_sql, parse_sql
 from tillhouse.functions.records import plainly_sound_pattern
-from tillhouse.layouts import FISCAL_PAYMENT, TABLE_OF_TYPE, Kind
+from tillhouse.layouts import FISCAL_PAYMENT, ITEM, TABLE_OF_TYPE, Kind
 from tillhouse.operators import decoding, files
 from tillhouse.plans.deliveries import route_records
 from tillhouse.sources.schemas import EXPORT_FILES
@@ -55,6 +55,15 @@ def test_field_values(spark, kind):
     assert evaluate(spark, parse_sql("text", kind), VALUES[kind]) == VALUES[kind]
 
 
+def test_digits_and_exponent_together_decide_a_decimal(spark):
+    zeros = "0" * 9999
+    expected = {f"5{zeros}e-10000": Decimal("0.5"), f"0.{zeros}5e10000": 5, "5e-9999999999": None, "0e9999999999": None}
+    lines = [line(1, 11, "", "", text) for text in [*expected, f"5{zeros}e-9987", "5e2147483647"]]
+    checked = decoding.with_fault(decoding.records_of(files.opened(frame(spark, content(*lines)))))
+    rows = decoding.decode(checked, [ITEM.field("price_without_discounts")], keep=["fault"]).collect()
+    assert rows == [*[(None, value) for value in expected.values()], *[("overflow", None)] * 2]
+
+
 def test_three_digits_after_a_comma_can_be_allowed(spark):
     sql = parse_sql("text", Kind.DECIMAL, FileFormat(comma_is_always_decimal=True))
     assert evaluate(spark, sql, ["0,485", "1,2,3"]) == {"0,485": Decimal("0.485"), "1,2,3": None}

@@ -15,13 +15,10 @@ _PATTERNS = {
     Kind.DATE: r"^\d\d\.\d\d\.(?!0000)\d{4}\z",
     Kind.TIME: r"^(?:[01]?\d|2[0-3]):[0-5]\d:[0-5]\d\z",
 }
-_ANY_EXPONENT = r"\d+"
-# A longer exponent can only mean zero or an overflow, and scaling a decimal by it would take minutes.
-_WORKABLE_EXPONENT = r"0*\d{1,4}"
 
 
-def _decimal_pattern(file_format: FileFormat, exponent_digits: str) -> str:
-    exponent = rf"(?:[eE][+-]?{exponent_digits})?"
+def _decimal_pattern(file_format: FileFormat) -> str:
+    exponent = r"(?:[eE][+-]?\d++)?"
     whole_text = rf"(?:\d++(?:[.,]\d*+)?|[.,]\d++){exponent}\z"
     up_to_second_mark = rf"(?=[^,]*+,[^,]*+\z)(?:\d++[.,]\d*+|[.,]\d++){exponent}[.,]"
     not_thousands = "" if file_format.comma_is_always_decimal else r"(?![^.,]*+,\d{3}\z)"
@@ -32,6 +29,15 @@ def _decimal_digits_sql(text: str) -> str:
     return f"substring_index(replace({text}, ',', '.'), '.', 2)"
 
 
+def _worth_scaling_sql(text: str) -> str:
+    """SQL that is false if digits and exponent together give what must round to zero or overflow.
+
+    A double tells the magnitude at once, whereas scaling a decimal by a wild exponent would take minutes.
+    """
+    magnitude = f"log10(abs(try_cast({_decimal_digits_sql(text)} AS DOUBLE)))"
+    return f"(NOT contains(lower({text}), 'e') OR abs({magnitude}) < 13)"
+
+
 def parse_sql(text: str, kind: Kind, file_format: FileFormat = TILL_FORMAT) -> str:
     """SQL for the value of a field's text: null if it is missing, empty or malformed.
 
@@ -40,20 +46,23 @@ def parse_sql(text: str, kind: Kind, file_format: FileFormat = TILL_FORMAT) -> s
     """
     if kind is Kind.TEXT:
         return f"IF({text} <> '', {text}, NULL)"
-    pattern = _decimal_pattern(file_format, _WORKABLE_EXPONENT) if kind is Kind.DECIMAL else _PATTERNS[kind]
+    pattern = _decimal_pattern(file_format) if kind is Kind.DECIMAL else _PATTERNS[kind]
     castable = {
         Kind.INTEGER: text,
         Kind.DECIMAL: _decimal_digits_sql(text),
         Kind.DATE: f"concat_ws('-', substr({text}, 7, 4), substr({text}, 4, 2), substr({text}, 1, 2))",
         Kind.TIME: f"lpad({text}, 8, '0')",
     }[kind]
-    return f"IF({text} <> '' AND {text} RLIKE r'{pattern}', try_cast({castable} AS {kind.sql_type}), NULL)"
+    checks = [f"{text} <> ''", f"{text} RLIKE r'{pattern}'"]
+    if kind is Kind.DECIMAL:
+        checks.append(_worth_scaling_sql(text))
+    return f"IF({' AND '.join(checks)}, try_cast({castable} AS {kind.sql_type}), NULL)"
 
 
 def malformed_sql(text: str, kind: Kind, file_format: FileFormat = TILL_FORMAT) -> str:
     """SQL that is true for a non-empty text that does not fit its kind."""
     if kind is Kind.DECIMAL:
-        return f"({text} <> '' AND NOT {text} RLIKE r'{_decimal_pattern(file_format, _ANY_EXPONENT)}')"
+        return f"({text} <> '' AND NOT {text} RLIKE r'{_decimal_pattern(file_format)}')"
     return f"({text} <> '' AND {parse_sql(text, kind)} IS NULL)"
 
 
