@@ -119,10 +119,11 @@ def test_frequent_baskets_match_a_level_by_level_search(spark, data, world):
 
 
 def test_one_receipt_may_hold_every_frequent_item(spark, tmp_path):
-    items = [f"item {number:04}" for number in range(1200)]
-    baskets = [items, *[items[start : start + 3] for start in range(0, len(items), 3)] * 4]
+    items = [f"item {number:04}" for number in range(3000)]
+    baskets = [items, *[items[start : start + 6] for start in range(0, len(items), 6)] * 4]
     found = models.frequent_baskets(spark, write_tables(tmp_path, records=receipts(baskets)))
-    assert_same_rows(found.groupBy("set_size", "baskets").count(), [(2, 5, 1200), (3, 5, 400)])
+    subsets = [(size, 5, 500 * math.comb(6, size)) for size in range(2, 7)]
+    assert_same_rows(found.groupBy("set_size", "baskets").count(), subsets)
 
 
 def test_forecast_rows_show_the_actual_and_last_weeks_revenue(spark, data, world):
@@ -239,6 +240,15 @@ def test_recommendations_find_held_out_purchases(spark, tmp_path):
     assert sum(items[0] in offered[card] for card, items in wishes.items()) >= 0.9 * len(wishes)
 
 
+def test_every_card_gets_offers_however_rare_all_items_are(spark, tmp_path):
+    bought = {f"card {number}": [f"item {number}"] for number in range(1000)}
+    closed_again = record(55, 9999, document_number=1, customer_card_numbers="second closing")
+    data = write_tables(tmp_path, records=[*receipts(bought.values(), bought), closed_again])
+    offers = grouped(models.item_recommendations(spark, data).collect(), lambda offer: offer.card)
+    for card, own in {**bought, "second closing": ["item 0"]}.items():
+        assert len({offer.item_identifier for offer in offers[card]} - set(own)) == 5
+
+
 def test_recommendations_beat_best_sellers_on_each_cards_last_purchase(spark):
     tables, of_card = TableFolder(spark, sample_folder("sf0.1")), Window.partitionBy("card")
     is_last = (F.col("place") == F.max("place").over(of_card)) & (F.count("*").over(of_card) > 1)

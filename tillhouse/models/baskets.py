@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.retail import DOCUMENT_KEY, is_sale, line_sign
 from tillhouse.layouts import ID
 from tillhouse.operators.documents import completed_lines
-from tillhouse.operators.joins import broadcast_if_small, matching
-from tillhouse.scratch import materialize
+from tillhouse.operators.joins import broadcast_if_small, lookup
+from tillhouse.operators.lists import with_each_head
+from tillhouse.scratch import materialize, stash
 
 
 def bought_items(items: DataFrame, documents: DataFrame) -> DataFrame:
@@ -56,22 +57,31 @@ def frequent_item_sets(bought: DataFrame, min_share: Fraction, min_baskets: int)
 
 
 def _grow_sets(baskets: DataFrame, threshold: int) -> DataFrame:
-    """Find the frequent sets size by size: a set is only tried where it extends a frequent one by a later item.
+    """Find the frequent sets size by size. Each size starts from the stored result of the one before.
 
-    Each size takes one pass in which the baskets stay where they are and only counts are shuffled. FP-growth would
-    instead gather the baskets of each item in one task's memory, and overflows its stack on a very large one.
+    A row stands for ``baskets`` that hold ``item_set`` and the later ``items``, each of which makes a frequent set with
+    it. Extending the set by one of them keeps only the items that may follow it in the frequent sets of the last size.
+    FP-growth would instead gather the baskets of each item in one task, and overflows its stack on a very large one.
     """
-    found = []
-    single_items = baskets.select("*", F.posexplode("items").alias("last", "item"))
-    occurrences = single_items.withColumn("item_set", F.array("item"))
-    while not (found and found[-1].isEmpty()):
-        later = F.sequence(F.col("last") + 1, F.size("items") - 1)
-        extended = (
-            occurrences.where(F.col("last") + 1 < F.size("items"))
-            .withColumn("last", F.explode(later))
-            .withColumn("item_set", F.array_append("item_set", F.col("items")[F.col("last")]))
-        )
-        counts = extended.groupBy("item_set").agg(F.sum("baskets").alias("baskets"))
-        found.append(materialize(counts.where(F.col("baskets") >= threshold)))
-        occurrences = matching(extended, found[-1], "item_set")
-    return reduce(DataFrame.union, found)
+    found, followers = [], None
+    baskets = baskets.withColumn("item_set", F.array().cast("array<string>"))
+    while True:
+        extended = with_each_head(baskets, "items", "item")
+        extended = extended.withColumn("item_set", F.array_append("item_set", F.col("item"))).drop("item")
+        if followers is not None:
+            extended = _narrowed(extended, F.slice("item_set", 2, len(found)), followers)
+        counts = extended.withColumn("item", F.explode("items")).groupBy("item_set", "item")
+        frequent = stash(counts.agg(F.sum("baskets").alias("baskets")).where(F.col("baskets") >= threshold))
+        found.append(frequent.select(F.array_append("item_set", F.col("item")).alias("item_set"), "baskets"))
+        if frequent.isEmpty():
+            return reduce(DataFrame.union, found)
+        followers = frequent.groupBy(F.col("item_set").alias("start")).agg(F.collect_list("item").alias("allowed"))
+        followers = broadcast_if_small(followers)
+        remaining = _narrowed(extended, F.col("item_set"), followers).where(F.size("items") > 1)
+        baskets = stash(remaining.groupBy("item_set", "items").agg(F.sum("baskets").alias("baskets")))
+
+
+def _narrowed(baskets: DataFrame, start: Column, followers: DataFrame) -> DataFrame:
+    """The rows with only those ``items`` that make a frequent set with ``start``."""
+    joined = lookup(baskets.withColumn("start", start), followers, ["start"])
+    return joined.select("item_set", F.array_intersect("items", "allowed").alias("items"), "baskets")

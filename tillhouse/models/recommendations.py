@@ -1,8 +1,9 @@
-"""Items to offer each loyalty card, from what other cards bought right before or after the same things.
+"""Items to offer each loyalty card, from what similar cards bought and from what tends to be bought next.
 
-Only neighbouring purchases are linked, so a card with a long history adds as many links as it has purchases, not as
-many as they have pairs. The model is a table of rules, "after this item, that one, with this chance". A rule must have
-a chance worth acting on, which also means that no item has more than 1 / ``MIN_CHANCE`` of them.
+Cards are grouped several times over by a min-hash of *all* their purchases, so that two cards share a group with a
+chance equal to the overlap of what they bought (Das et al., 2007). The model is a table of rules: how often an item is
+bought in each group, right after each item, and at all. Every purchase counts, in a fixed number of rules, so learning
+and offering are both linear in the purchases. No rule is dropped for being rare.
 """
 
 from __future__ import annotations
@@ -10,65 +11,62 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.retail import DOCUMENT_KEY, cards, in_document, moment
-from tillhouse.layouts import ID
+from tillhouse.functions.retail import DOCUMENT_KEY, moment
 from tillhouse.models.baskets import bought_items
-from tillhouse.operators.documents import sales
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordered import with_highest_before
+from tillhouse.operators.loyalty import card_uses
+from tillhouse.operators.ordered import with_highest_before, with_position
 from tillhouse.scratch import materialize
 
-MIN_CHANCE = 0.005
-#: How many links an item needs before its own rules count as much as the items' general popularity.
-CREDIBLE_LINKS = 100
+#: How many purchases a premise needs before its rules count half.
+CREDIBLE_PURCHASES = 30
 #: The premise of the rules that hold for every card. No item has an empty identifier.
 ANY_ITEM = ""
 
+_GROUPINGS = [f"group_{number}" for number in range(6)]
+_NEXT, _POPULAR = "next", "popular"
+#: What each relation between premise and offer adds to a score.
+WEIGHTS = {**dict.fromkeys(_GROUPINGS, 1 / len(_GROUPINGS)), _NEXT: 1.0, _POPULAR: 0.3}
+_CONTEXT = ["relation", "premise"]
+
 
 def card_purchases(items: DataFrame, documents: DataFrame) -> DataFrame:
     """One row per card and item that it has bought, with ``place``: when it first did, in a total order."""
-    holders = (
-        sales(documents)
-        .where(in_document() & F.col("customer_card_numbers").isNotNull())
-        .groupBy(DOCUMENT_KEY)
-        .agg(F.max_by(cards(), ID).alias("cards"), F.max(moment()).alias("sold_at"))
-    )
+    holders = card_uses(documents).groupBy(*DOCUMENT_KEY, "card").agg(F.min(moment()).alias("sold_at"))
     return (
         lookup(bought_items(items, documents), holders, DOCUMENT_KEY)
-        .withColumn("card", F.explode("cards"))
         .groupBy("card", "item_identifier")
         .agg(F.min(F.struct("sold_at", "source_folder", "first_line", "item_identifier")).alias("place"))
     )
 
 
 def learn_rules(purchases: DataFrame) -> DataFrame:
-    """The ``chance`` that an ``offer`` is bought next to a ``premise``, and next to :data:`ANY_ITEM`.
-
-    An item with few links says little, so its chances are shrunk towards zero and popularity decides instead.
-    """
-    item, earlier = F.col("item_identifier"), F.col("earlier.item_identifier")
-    links = materialize(
-        with_highest_before(purchases, ["card"], ["place"], "earlier", F.col("place"))
-        .select(F.stack(F.lit(3), earlier, item, item, earlier, F.lit(ANY_ITEM), item).alias("premise", "offer"))
-        .dropna()
-        .groupBy("premise", "offer")
-        .count()
-    )
-    totals = links.groupBy("premise").agg(F.sum("count").alias("total"))
-    chance = F.col("count") / (F.col("total") + CREDIBLE_LINKS)
-    rules = lookup(links, totals, ["premise"]).select("premise", "offer", chance.alias("chance"))
-    return rules.where(F.col("chance") >= MIN_CHANCE)
+    """For each ``relation`` and ``premise``, every ``offer`` with its weighted ``chance`` and its ``rank``."""
+    offer = F.col("item_identifier").alias("offer")
+    of_cards = lookup(purchases, _contexts(purchases).where(F.col("relation") != _NEXT), ["card"])
+    in_sequence = with_highest_before(purchases, ["card"], ["place"], "earlier", F.col("place"))
+    seen = of_cards.select(*_CONTEXT, offer).union(in_sequence.select(F.lit(_NEXT), "earlier.item_identifier", offer))
+    counts = materialize(seen.dropna().groupBy(*_CONTEXT, "offer").count())
+    totals = counts.groupBy(_CONTEXT).agg(F.sum("count").alias("total"))
+    weight = F.create_map(*[F.lit(part) for entry in WEIGHTS.items() for part in entry])[F.col("relation")]
+    chance = weight * F.col("count") / (F.col("total") + CREDIBLE_PURCHASES)
+    ranked = with_position(counts, _CONTEXT, [-F.col("count"), "offer"], "rank")
+    return lookup(ranked, totals, _CONTEXT).select(*_CONTEXT, "rank", "offer", chance.alias("chance"))
 
 
 def best_offers(purchases: DataFrame, rules: DataFrame, per_card: int) -> DataFrame:
-    """Each card's most likely items among those that it has not bought. ``score`` adds up the rules that apply."""
+    """Each card's best items among those that it has not bought. ``score`` adds up the rules that it has read.
+
+    A card reads each ranking that applies to it down to its number of purchases plus ``per_card``, which is sure to
+    pass that many new items. One ranking holds all items, so only a card that has bought nearly all gets fewer.
+    """
     bought = purchases.select("card", "item_identifier")
-    premises = bought.union(bought.select("card", F.lit(ANY_ITEM)).distinct()).toDF("card", "premise")
+    reading = _contexts(purchases).withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("purchases") + per_card)))
     # Summing decimals gives the same score, and so the same ranking, in whatever order the rules are met.
-    score = F.sum(F.col("chance").cast("decimal(12,11)")).cast("double")
+    score = F.sum(F.col("chance").cast("decimal(20,18)")).cast("double")
     ranking = Window.partitionBy("card").orderBy(F.desc("score"), "item_identifier")
     return (
-        lookup(premises, rules, ["premise"])
+        lookup(reading, rules, [*_CONTEXT, "rank"])
         .groupBy("card", F.col("offer").alias("item_identifier"))
         .agg(score.alias("score"))
         .join(bought, bought.columns, "left_anti")
@@ -76,3 +74,13 @@ def best_offers(purchases: DataFrame, rules: DataFrame, per_card: int) -> DataFr
         .where(F.col("position") <= per_card)
         .select("card", F.col("position").cast("long"), "item_identifier", "score")
     )
+
+
+def _contexts(purchases: DataFrame) -> DataFrame:
+    """Each card's number of ``purchases`` and its ``premise`` in every ``relation``. A group is named by an item."""
+    premises = {name: F.min_by("item_identifier", F.xxhash64(F.lit(name), "item_identifier")) for name in _GROUPINGS}
+    premises |= {_NEXT: F.max("place")["item_identifier"], _POPULAR: F.lit(ANY_ITEM)}
+    per_card = purchases.groupBy("card").agg(
+        F.count("*").alias("purchases"), *[premise.alias(name) for name, premise in premises.items()]
+    )
+    return per_card.unpivot(["card", "purchases"], list(premises), *_CONTEXT)
