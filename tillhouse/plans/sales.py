@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import save_table
 from tillhouse.jobs.manual import LOCAL_SOURCE
-from tillhouse.operators import documents, sales, sketches
+from tillhouse.operators import documents, lines, sales, sketches
 from tillhouse.scratch import new_folder
 from tillhouse.sources.warehouse import open_tables
 
@@ -26,6 +26,18 @@ def base_document_chains(spark: SparkSession, data: str) -> DataFrame:
     return documents.base_chains(open_tables(spark, data).tx_document)
 
 
+def sales_line_facts(spark: SparkSession, data: str, out: str | None = None) -> DataFrame:
+    """Write and return each item line with its receipt's closing and cards, its discounts, promotions and employee."""
+    tables = open_tables(spark, data)
+    facts = lines.line_facts(tables.tx_item, tables.tx_document, tables.tx_other)
+    return save_table(facts, out or new_folder(spark, "sales-lines"))
+
+
+def item_price_history(spark: SparkSession, data: str, out: str | None = None) -> DataFrame:
+    """Write and return the periods in which each source charged one price for an item."""
+    return save_table(lines.price_periods(open_tables(spark, data).tx_item), out or new_folder(spark, "price-history"))
+
+
 def net_item_sales(spark: SparkSession, data: str) -> DataFrame:
     """Quantity and revenue per source, day and item, net of voids and cancelled receipts."""
     tables = open_tables(spark, data)

@@ -1,6 +1,7 @@
 """Names for the record type codes that the analyses refer to."""
 
-REGISTRATIONS = [1, 11]
+CATALOGUE_REGISTRATION = 11
+REGISTRATIONS = [1, CATALOGUE_REGISTRATION]
 VOIDS = [2, 12]
 ITEM_LINES = REGISTRATIONS + VOIDS
 LINE_TAXES = [4, 14]
