@@ -9,6 +9,7 @@ from itertools import chain
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tests.support.tables import SCHEMAS
 from tillhouse.statements import statements_of
@@ -45,6 +46,11 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
             assert math.isclose(own, other, rel_tol=1e-10), f"{own} is not {other} in {row}"
 
 
+def assert_columns(actual: DataFrame, schema: str) -> None:
+    """A result has exactly these columns, in this order and with these types."""
+    assert actual.dtypes == [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(schema)]
+
+
 def assert_matches_sql(actual: DataFrame, package: str, name: str, data: str) -> None:
     """A result has the columns and the rows of the package's SQL statement of that name, run by DuckDB."""
     with duckdb.connect() as connection:

@@ -7,7 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.support import expected
-from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.columns import REPORT_COLUMNS
+from tests.support.compare import assert_columns, assert_matches_sql, assert_same_rows
 from tillhouse.plans.catalogue import REPORTS
 from tillhouse.scratch import materialize
 from tillhouse.statements import statements_of
@@ -43,6 +44,11 @@ def test_no_report_goes_untested():
     assert sorted([*STATED_IN_SQL, *MODELLED, *TESTED_BY_PROPERTIES]) == sorted(REPORTS)
 
 
+@pytest.mark.parametrize("name", REPORTS)
+def test_report_has_its_columns(results, name):
+    assert_columns(results[name].result(), REPORT_COLUMNS[name])
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_report_matches_its_sql(results, data, name):
     assert_matches_sql(results[name].result(), "tillhouse.plans", name, data)
