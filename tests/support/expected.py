@@ -234,7 +234,9 @@ def export_source_days(world: World):
 def export_reload_round_trip(world: World):
     for (_, day), records in grouped(world.before.store.items(), lambda item: (item[0][1], item[1].date)).items():
         for line_no, (key, stored) in enumerate(_in_file_order(records) if day else [], 1):
-            yield *key, day, line_no, stored.line
+            # As in any decoding, a field that keeps zero comes back as 0 if it was empty.
+            zeros = {f.name: stored.values[f.name] or 0 for f in LAYOUT_OF_TABLE[key[0]].fields if f.keeps_zero}
+            yield *key, day, line_no, Stored(stored.values | zeros).line
 
 
 def export_range(world: World):

@@ -78,6 +78,8 @@ def test_a_run_is_loaded_reported_and_safe_to_start_again(spark, tmp_path, roste
     assert report.table_details == {"tx_item_registration_1_11": 2, "tx_document_close_55": 1}
     statuses = [("K1/MAIN", "partial"), ("K2/Зал 1", "empty_response"), ("K3/MAIN", "no_response")]
     assert_same_rows(warehouse.view().snapshot.read(FOLDER_REPORTS).select("source_folder", "status"), statuses)
+    messages = {row.last_issue_message for row in warehouse.view().read(FOLDER_REPORTS).collect()}
+    assert messages == {"_torn.txt does not parse: line 2: few_fields", "response.txt is empty", "no file arrived"}
     markers = {path.parent.name for path in tmp_path.glob("landing/**/*.processed")}
     assert markers == {"1", "7"}
     operation = fold_events(warehouse.operations.events()).first()
@@ -91,6 +93,19 @@ def test_a_run_is_loaded_reported_and_safe_to_start_again(spark, tmp_path, roste
     assert warehouse.view().snapshot.read(RUN_REPORTS).count() == 2
 
 
+def test_a_file_is_loaded_although_its_unfinished_upload_was_seen_first(spark, tmp_path, roster):
+    def run(files: dict[str, bytes]) -> tuple:
+        return load_day(warehouse, land(tmp_path, 1, files), roster, DAY, 1).first()[3:8]
+
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    assert run({"K1/MAIN/1/.response.txt": b"#"}) == (0, 0, 0, 0, 2)
+    assert run({"K1/MAIN/1/response.txt": content(line(1), line(2))}) == (1, 0, 0, 2, 1)
+    stored = warehouse.view().store.keys()
+    assert run({}) == (1, 0, 0, 2, 1)
+    assert_same_rows(stored.select(ID), [(1,), (2,)])
+    assert warehouse.view().store.keys().inputFiles() == stored.inputFiles()
+
+
 @pytest.mark.parametrize("day", ["", "14.02.2025", "2025-2-14", "20250214", "2025-02-30", "2025-02-14 ", "2025-02-16"])
 def test_malformed_and_future_dates_are_refused(spark, tmp_path, roster, day):
     with pytest.raises(InvalidRequestError):

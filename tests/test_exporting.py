@@ -34,7 +34,7 @@ def store(spark, tmp_path):
 
 def test_every_requested_export_is_one_file(spark, awkward, awkward_world, tmp_path):
     tables = TableFolder(spark, awkward)
-    answers, _ = serve_requests(tables.store, tables.export_requests, str(tmp_path))
+    answers = serve_requests(tables.store, tables.export_requests, str(tmp_path)).answers
 
     wanted = expected.grouped(expected.export_source_days(awkward_world), lambda row: (row[0], row[3]))
     files = {

@@ -15,6 +15,7 @@ from tests.support.tables import record, sample_folder, write_tables
 from tillhouse import scratch
 from tillhouse.operators.batch import Batch
 from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.operators.lists import with_each_head
 from tillhouse.operators.ordered import nulls_last, with_highest_before, with_position, with_running_sum, with_slice
 from tillhouse.plans import audits, deliveries, exports, loads, loyalty, runs, sales
 
@@ -56,6 +57,26 @@ def test_a_hot_group_is_spread_over_many_slices(skewed):
     assert sizes.agg(F.max("count")).first()[0] < 10_000
 
 
+def test_slices_are_even_and_multiply_with_the_rows(skewed):
+    sizes = with_slice(skewed, ["group", "time", "id"], rows_per_slice=100).groupBy("slice").count()
+    slices, largest = sizes.agg(F.count("*"), F.max("count")).first()
+    assert slices == pytest.approx(400, rel=0.05) and largest < 200
+
+
+def test_the_pairs_of_one_long_list_are_shared_among_all_tasks(spark):
+    tails = with_each_head(spark.range(1).select(F.sequence(F.lit(1), F.lit(3000)).alias("items")), "items", "head")
+    by_task = tails.withColumn("task", F.spark_partition_id()).groupBy("task")
+    pairs = [row[1] for row in by_task.agg(F.sum(F.size("items"))).collect()]
+    assert len(pairs) >= 8 and sum(pairs) == 3000 * 2999 // 2 > 4 * max(pairs)
+
+
+def test_one_source_may_hold_most_twins(spark, tmp_path):
+    copies = [record(11, id_, source_folder=f"K{2 + id_ % 300}/MAIN") for id_ in range(3000)]
+    everywhere = [record(11, 5000, source_folder=f"K{number}/MAIN") for number in range(1, 100)]
+    data = write_tables(tmp_path, records=[*[record(11, id_) for id_ in range(4000)], *copies, *everywhere])
+    assert_matches_sql(audits.cross_source_duplicates(spark, data), "tillhouse.plans", "cross_source_duplicates", data)
+
+
 def test_the_change_feed_is_the_same_when_a_key_might_not_fit_in_a_task(spark, awkward, awkward_world, monkeypatch):
     monkeypatch.setattr(Batch, "most_commits_of_a_source", lambda _: 10**9)
     assert_same_rows(loads.record_change_history(spark, awkward), expected.record_change_history(awkward_world))

@@ -9,14 +9,16 @@ import pytest
 
 from tests.support import expected
 from tests.support.compare import assert_matches_sql, assert_same_rows
-from tests.support.tables import SCHEMAS, content, delivery, line, record, write_table, write_tables
+from tests.support.tables import DAY, SCHEMAS, content, delivery, line, record, write_table, write_tables
 from tillhouse.frames import literal_table
+from tillhouse.jobs.manual import load_paths, repair_column
 from tillhouse.layouts import ID, RECORD_KEY
 from tillhouse.sources.schemas import DELIVERY_LOG, Table
 from tillhouse.sources.tables import TableFolder
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import operations, payments, revenue, runner, sessions
-from tillhouse.streaming.deliveries import load_batch
+from tillhouse.streaming.deliveries import Inbox, LandingFolder
+from tillhouse.streaming.source_status import read_source_status, start_watching
 
 
 class Feed:
@@ -28,6 +30,8 @@ class Feed:
         self._arrivals = 0
 
     def _run(self):
+        if self._names == ("export_files",):
+            return self._start(Inbox(self._spark, str(self._folder / "export_files")), self.root)
         inboxes = [runner.read_inbox(self._spark, str(self._folder / name), SCHEMAS[name]) for name in self._names]
         return self._start(*inboxes, self.root)
 
@@ -98,17 +102,45 @@ def test_revenue_follows_corrections_and_late_markers(spark, tmp_path):
     assert figures() == {14: (2, 15)}
 
 
-def test_one_late_marker_after_another(spark, tmp_path):
-    warehouse = Warehouse(spark, tmp_path)
-
-    def ids_after(files: dict[int, str]) -> set[int]:
-        rows = [delivery(seq, content(line(seq)), run_id=1, file_name=name) for seq, name in files.items()]
-        load_batch(literal_table(spark, SCHEMAS["export_files"], rows), warehouse)
-        return {row[ID] for row in warehouse.view().store.keys().collect()}
-
-    assert ids_after({1: "a.txt", 2: "b.txt", 3: "c.txt"}) == {1, 2, 3}
-    assert ids_after({4: "a.txt.processed"}) == {2, 3}
-    assert ids_after({5: "b.txt.processed"}) == {3}
+def test_landing_files_with_work_by_hand_and_one_late_marker_after_another(spark, tmp_path):
+    items, opening = "tx_item_registration_1_11", [record(11, 1, item_identifier="stored")]
+    warehouse = Warehouse(spark, tmp_path / "warehouse", TableFolder(spark, write_tables(tmp_path, records=opening)))
+
+    def after_landing(files: dict[str, bytes]) -> dict[int, str]:
+        for name, data in files.items():
+            path = tmp_path / f"landing/{DAY}/1" / name
+            path.parent.mkdir(parents=True)
+            path.write_bytes(data)
+        start_watching(LandingFolder(spark, str(tmp_path / "landing")), warehouse).awaitTermination()
+        return dict(warehouse.view().store.table(items).select(ID, "item_identifier").collect())
+
+    first_files = {
+        "K1/MAIN/1/a.txt": content(line(1, 11, "a"), line(2, 11, "a"), line(6, 11, "a")),
+        "K1/MAIN/2/_b.txt": content(line(3, 11, "b")),
+        "K1/MAIN/3/c.txt": content(line(4, 11, "c")),
+        "K2/MAIN/4/a.txt": content(line(5, 11, "other")),
+        "K2/MAIN/5/empty.txt": b"",
+    }
+    assert after_landing(first_files) == {1: "a", 2: "a", 3: "b", 4: "c", 5: "other", 6: "a"}
+    warehouse = Warehouse(spark, warehouse.root)
+    repairs = [{ID: id_, "new_value": "repaired"} for id_ in (2, 4)]
+    repair_column(warehouse, items, "item_identifier", literal_table(spark, f"{ID} BIGINT, new_value STRING", repairs))
+    (tmp_path / "loose.txt").write_bytes(content(line(6, 11, "by hand")))
+    load_paths(warehouse, [tmp_path / "loose.txt"], source="K1/MAIN")
+
+    remaining = {1: "stored", 4: "repaired", 5: "other", 6: "by hand"}
+    assert after_landing({"K1/MAIN/6/a.txt.processed": b""}) == {**remaining, 3: "b"}
+    assert after_landing({"K1/MAIN/7/_b.txt.processed": b""}) == remaining
+    view = warehouse.view()
+    assert after_landing({}) == remaining and warehouse.view().snapshot.version == view.snapshot.version
+
+    in_ledger = {row.remote_path for row in view.load_ledger.collect()}
+    assert in_ledger == {"/response/K1/MAIN/c.txt", "/response/K2/MAIN/a.txt"}
+    assert view.read(DELIVERY_LOG).where("source_folder = 'K2/MAIN' AND version > 2").isEmpty()
+    assert_same_rows(
+        read_source_status(view).drop("stored_chars"),
+        [("K1/MAIN", 1, 1, 0, 3, None, None, None), ("K2/MAIN", 2, 1, 1, 1, 5, "empty_response", "empty.txt is empty")],
+    )
 
 
 def test_operation_status(spark, awkward, awkward_world, tmp_path):
@@ -162,8 +194,7 @@ def test_a_late_sale_joins_two_sessions(spark, tmp_path):
     assert spells() == [("10:00", "11:00", 27), ("11:30", "11:30", 4)]
 
 
-def test_a_live_table_is_rewritten_before_it_falls_into_many_pieces(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(runner, "MAX_PIECES", 3)
+def test_a_live_table_holds_only_its_current_rows(spark, tmp_path):
     table = runner.LiveTable(spark, str(tmp_path), Table("values", f"{ID} BIGINT, value STRING", key=(ID,)))
     batches = [[{ID: 1, "value": "a"}, {ID: 2, "value": "b"}], [{ID: 1}], [{ID: 2, "removed": True}], [{"value": "c"}]]
     for batch_id, rows in enumerate(batches):

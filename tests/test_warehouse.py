@@ -1,33 +1,32 @@
-"""Loads as commits: batching, stops, repeats, compaction and loads by hand."""
+"""Loads as commits: batching, stops, repeats, corrections and loads by hand."""
 
 from __future__ import annotations
 
 import json
+import re
 from datetime import date
 from decimal import Decimal
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import expected
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_columns, assert_same_rows
 from tests.support.tables import DAY, content, delivery, line, record, write_tables
 from tillhouse.errors import ConcurrentWriteError, InvalidRequestError
 from tillhouse.file_format import FileFormat
 from tillhouse.frames import literal_table
-from tillhouse.jobs.compaction import compact
 from tillhouse.jobs.loading import load_deliveries, stage_deliveries
 from tillhouse.jobs.manual import load_paths, repair_column
 from tillhouse.layouts import ID, LAYOUT_OF_TABLE, RECORD_KEY
 from tillhouse.operators.operations import fold_events
-from tillhouse.plans import audits, sales
+from tillhouse.plans import audits, exports, sales
 from tillhouse.sources.deliveries import DeliveryTable
 from tillhouse.sources.schemas import DELIVERY_LOG, EXPORT_FILES, QUARANTINE, Table
 from tillhouse.sources.tables import TableFolder
-from tillhouse.sources.versioned import VersionedTables
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.versioned import MAX_SMALL_FILES, Attempt, Snapshot
+from tillhouse.sources.warehouse import FACTS, Warehouse
 
 ITEMS = "tx_item_registration_1_11"
 
@@ -84,13 +83,14 @@ def test_loading_again_changes_nothing(spark, resumed, awkward):
     assert load_deliveries(resumed, DeliveryTable(TableFolder(spark, awkward).export_files)).snapshot.version == version
 
 
-def test_each_fact_table_is_written_with_its_own_columns(resumed):
-    files = Path(resumed.root).glob("facts/*/*/*/*.parquet")
-    written = {path.parent.name.removeprefix("table_name="): path for path in files}
-    assert written.keys() == LAYOUT_OF_TABLE.keys()
-    for table, path in written.items():
-        fields = [field.name for field in LAYOUT_OF_TABLE[table].fields]
-        assert pq.read_schema(path).names == [ID, "source_folder", *fields[1:], "delivery_seq", "line_no"]
+def test_each_fact_table_is_written_to_its_own_folders_and_typed(resumed):
+    view = resumed.view()
+    written = {name.split("/")[1] for table in FACTS.values() for name in view.snapshot.files[table.name]}
+    assert written == {f"table_name={table}" for table in LAYOUT_OF_TABLE}
+    for table, layout in LAYOUT_OF_TABLE.items():
+        first, *rest = [f"{field.name} {field.kind.sql_type}" for field in layout.fields]
+        columns = [first, "source_folder STRING, table_name STRING", *rest, "delivery_seq BIGINT, line_no BIGINT"]
+        assert_columns(view.store.table(table), ", ".join(columns))
 
 
 def test_reports_run_on_a_warehouse(spark, resumed, awkward_world):
@@ -107,25 +107,29 @@ def test_a_mart_can_open_with_a_warehouse(spark, resumed, tmp_path):
     assert mart.store.keys().count() == len(item_ids(mart))
 
 
-def test_compaction_rewrites_only_folders_with_many_obsolete_rows(spark, tmp_path):
-    warehouse, many = Warehouse(spark, tmp_path), range(100, 200)
+def test_a_correction_rewrites_only_its_files_and_reads_stay_plain_scans(spark, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"})
+    warehouse, january = Warehouse(spark, tmp_path), [line(id_, day="10.01.2025") for id_ in range(100, 200)]
     load_deliveries(warehouse, deliveries(spark, delivery(1, content(line(1), line(2), line(3, 50)))))
-    load_deliveries(warehouse, deliveries(spark, delivery(2, content(*map(line, many)), file_name="large.txt")))
-    correction = content(line(2, day="15.02.2025"), line(100, day="15.02.2025"))
-    before = load_deliveries(warehouse, deliveries(spark, delivery(3, correction)))
-    after = compact(warehouse)
+    before = load_deliveries(warehouse, deliveries(spark, delivery(2, content(line(9), *january), file_name="b.txt")))
+    after = load_deliveries(warehouse, deliveries(spark, delivery(3, content(line(2, day="01.03.2025")))))
 
-    dates = dict.fromkeys(many, DAY) | dict.fromkeys([2, 100], date(2025, 2, 15))
-    for view in (before, after):
-        assert_same_rows(view.store.keys().select(ID, "transaction_date"), dates.items())
-    assert_same_rows(after.replacements.select(ID), [(100,)])
-    assert_same_rows(after.load_ledger, before.load_ledger.collect())
-    assert after.snapshot.parts["facts/item"][:2] == before.snapshot.parts["facts/item"][1:]
+    on_disk = [pq.ParquetFile(uri.removeprefix("file://")).read() for uri in after.store.keys().inputFiles()]
+    dates = dict.fromkeys(range(100, 200), date(2025, 1, 10)) | {9: DAY, 2: date(2025, 3, 1)}
+    rows = [row for file in on_disk for row in file.to_pylist()]
+    assert_same_rows([(row[ID], row["transaction_date"]) for row in rows], dates.items())
+    assert len(set(before.tx_item.inputFiles()) & set(after.tx_item.inputFiles())) == 2
+    plan = exports.items_since(spark, warehouse.root, date(2025, 3, 1))._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Join|Exchange|Aggregate|Union", plan) and re.search(r"PartitionFilters: [^]]*202503", plan)
 
-    assert item_ids(load_deliveries(warehouse, deliveries(spark, delivery(4, content())))) == list(many[1:])
-    thorough = compact(warehouse, min_obsolete_share=0)
-    assert item_ids(thorough) == list(many[1:])
-    assert thorough.replacements.isEmpty()
+
+def test_changes_too_many_to_broadcast_give_the_same_store(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.warehouse.BROADCAST_BYTES_LIMIT", 0)
+    monkeypatch.setattr("tillhouse.sources.deliveries.BROADCAST_BYTES_LIMIT", 0)
+    warehouse = Warehouse(spark, tmp_path)
+    first = delivery(1, content(line(1), line(2))), delivery(2, content(line(7)), file_name="b.txt")
+    load_deliveries(warehouse, deliveries(spark, *first))
+    assert item_ids(load_deliveries(warehouse, deliveries(spark, delivery(3, content(line(2), line(3)))))) == [2, 3, 7]
 
 
 def test_a_correction_deletes_a_record_that_another_file_rewrote(spark, tmp_path):
@@ -139,17 +143,21 @@ def test_a_correction_deletes_a_record_that_another_file_rewrote(spark, tmp_path
     assert item_ids(load_deliveries(Warehouse(spark, tmp_path), history)) == [2, 4, 5, 6]
 
 
-def test_the_second_of_two_writers_is_refused(spark, tmp_path):
-    tables, numbers = VersionedTables(spark, tmp_path), Table("numbers", "id BIGINT")
-    for _ in range(6):
-        tables.begin().commit()
-    first, second = tables.begin(), tables.begin()
-    first.append(numbers, spark.range(1))
-    second.append(numbers, spark.range(5))
+def test_small_files_do_not_pile_up_and_a_second_writer_is_refused(spark, tmp_path):
+    def adding(number: int) -> Attempt:
+        attempt = Attempt(Snapshot.open(spark, tmp_path))
+        attempt.merge(numbers, spark.range(number, number + 1))
+        return attempt
+
+    numbers = Table("numbers", "id BIGINT")
+    for number in range(9):
+        assert len(adding(number).commit().files["numbers"]) <= MAX_SMALL_FILES
+    first, second = adding(9), adding(10)
     first.commit()
     with pytest.raises(ConcurrentWriteError):
         second.commit()
-    assert (tables.latest_version(), tables.snapshot().read(numbers).count()) == (7, 1)
+    latest = Snapshot.open(spark, tmp_path)
+    assert (latest.version, sorted(row.id for row in latest.read(numbers).collect())) == (10, list(range(10)))
 
 
 def test_loose_files_load_in_the_given_order_and_whole(spark, tmp_path):

@@ -22,7 +22,6 @@ from tillhouse import outcomes as oc
 from tillhouse.errors import InvalidRequestError
 from tillhouse.file_format import ENCODINGS, FileFormat
 from tillhouse.jobs import archiving, daily, exporting, manual, publishing
-from tillhouse.jobs.compaction import compact
 from tillhouse.jobs.dates import parse_day
 from tillhouse.jobs.recovery import recover_operations
 from tillhouse.layouts import ID
@@ -34,8 +33,8 @@ from tillhouse.sources.database import Database
 from tillhouse.sources.operation_log import utc_now
 from tillhouse.sources.tables import TableFolder
 from tillhouse.sources.warehouse import Warehouse, open_tables
-from tillhouse.streaming.deliveries import start_loading
-from tillhouse.streaming.runner import read_inbox
+from tillhouse.streaming.deliveries import Inbox, LandingFolder
+from tillhouse.streaming.source_status import start_watching
 
 Arguments = argparse.Namespace
 
@@ -77,9 +76,9 @@ def _load_files(spark: SparkSession, args: Arguments) -> int:
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
-    """Load deliveries as they appear in an inbox of Parquet files."""
-    arrivals = read_inbox(spark, args.inbox, schemas.EXPORT_FILES.schema)
-    start_loading(arrivals, _warehouse(spark, args), args.interval, _file_format(args)).awaitTermination()
+    """Load deliveries as they appear in the landing folder or in an inbox of Parquet files."""
+    arrivals = LandingFolder(spark, args.landing) if args.landing else Inbox(spark, args.inbox)
+    start_watching(arrivals, _warehouse(spark, args), args.interval, _file_format(args)).awaitTermination()
 
 
 def _repair(spark: SparkSession, args: Arguments) -> None:
@@ -89,15 +88,10 @@ def _repair(spark: SparkSession, args: Arguments) -> None:
     manual.repair_column(_warehouse(spark, args), args.table, args.column, repairs).groupBy("result").count().show()
 
 
-def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Make the warehouse quick to read again after many loads."""
-    _print_json({"version": compact(_warehouse(spark, args)).snapshot.version})
-
-
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Bring a relational database up to the warehouse's last commit."""
-    properties = json.loads(Path(args.properties).read_text(encoding="utf-8")) if args.properties else {}
-    _print_json({"version": publishing.publish(_warehouse(spark, args), Database(spark, args.url, properties))})
+    database = Database(spark, args.url, _read_json(args.properties))
+    _print_json({"version": publishing.publish(_warehouse(spark, args), database, _read_json(args.column_names))})
 
 
 def _export(spark: SparkSession, args: Arguments) -> int:
@@ -158,6 +152,10 @@ def _file_format(args: Arguments) -> FileFormat:
     return FileFormat(args.encoding, args.comma_is_always_decimal)
 
 
+def _read_json(path: str | None) -> dict:
+    return json.loads(Path(path).read_text(encoding="utf-8")) if path else {}
+
+
 def _print_json(values: dict) -> None:
     print(json.dumps(values, default=str, ensure_ascii=False))
 
@@ -192,7 +190,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("paths", nargs="+")
 
     command = add("stream", _stream, warehouse, files)
-    command.add_argument("--inbox", required=True)
+    place = command.add_mutually_exclusive_group(required=True)
+    place.add_argument("--landing")
+    place.add_argument("--inbox")
     command.add_argument("--interval", help='such as "1 minute"; without it, the stream ends once it is drained')
 
     command = add("repair", _repair, warehouse)
@@ -200,11 +200,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--column", required=True)
     command.add_argument("--repairs", required=True, help=f"a CSV file with the columns {ID} and new_value")
 
-    add("compact", _compact, warehouse)
-
     command = add("publish", _publish, warehouse)
     command.add_argument("--url", required=True, help="a JDBC URL")
     command.add_argument("--properties", help="a JSON file of connection properties, such as user and password")
+    command.add_argument("--column-names", help='a JSON file like {"<fact table>": {"<field>": "<column name>"}}')
 
     command = add("export", _export, data)
     command.add_argument("--selector", required=True, help="a shop, such as K1, or a source, such as K1/MAIN")

@@ -1,0 +1,36 @@
+"""The calendar month of a record, by which the warehouse divides its fact tables into folders."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: ``transaction_date`` as the number yyyymm, null if it is.
+MONTH = "month"
+
+
+def with_month(records: DataFrame) -> DataFrame:
+    return records.withColumn(MONTH, F.year("transaction_date") * 100 + F.month("transaction_date"))
+
+
+def on_days(records: DataFrame, days: Collection[date]) -> DataFrame:
+    """The records of some days. Where they lie in folders by month, the other months are not opened."""
+    if MONTH in records.columns:
+        records = records.where(F.col(MONTH).isin(sorted(set(map(_month_of, days)))))
+    return records.where(F.col("transaction_date").isin(list(days)))
+
+
+def between_days(records: DataFrame, first: date, last: date | None = None) -> DataFrame:
+    """As :func:`on_days` for a period, both ends included. Without ``last`` it has no end."""
+    if MONTH in records.columns:
+        records = records.where(F.col(MONTH) >= _month_of(first))
+        records = records.where(F.col(MONTH) <= _month_of(last)) if last else records
+    day = F.col("transaction_date")
+    return records.where(day.between(first, last) if last else day >= first)
+
+
+def _month_of(day: date) -> int:
+    return day.year * 100 + day.month

@@ -132,12 +132,13 @@ def per_position_sql(layouts: Sequence[Layout], rule: Callable[[Layout, Field],
         for field in layout.fields:
             types_by_value[field.position][rule(layout, field)].extend(layout.types)
     type_count = sum(len(layout.types) for layout in layouts)
-    return [_case_by_type_sql(cases, type_count) for cases in types_by_value.values()]
+    return [case_by_type_sql(cases, type_count) for cases in types_by_value.values()]
 
 
-def _case_by_type_sql(types_by_value: Mapping[str, list[int]], type_count: int) -> str:
+def case_by_type_sql(types_by_value: Mapping[str, list[int]], type_count: int | None = None) -> str:
+    """SQL for the value of the row's ``transaction_type``. Of ``type_count`` types, those not listed get null."""
     cases = sorted(types_by_value.items(), key=lambda case: len(case[1]))
-    otherwise = cases.pop()[0] if sum(len(codes) for _, codes in cases) == type_count else "NULL"
+    otherwise = cases.pop()[0] if type_count in (None, sum(len(codes) for _, codes in cases)) else "NULL"
     whens = [f"WHEN transaction_type IN ({', '.join(map(str, codes))}) THEN {value}" for value, codes in cases]
     return f"CASE {' '.join(whens)} ELSE {otherwise} END" if whens else otherwise
 

@@ -16,10 +16,16 @@ from tillhouse.functions.records import fault_sql
 from tillhouse.layouts import ID
 from tillhouse.operators.changes import last_writes
 from tillhouse.operators.decoding import routed
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, stash
 from tillhouse.sources.hadoop import Folder
-from tillhouse.sources.text_files import folder_name_for, read_numbered_lines, text_of_folder_name, write_export_files
-from tillhouse.sources.warehouse import Warehouse, WarehouseView
+from tillhouse.sources.text_files import (
+    folder_name_for,
+    read_numbered_lines,
+    sorted_lines,
+    text_of_folder_name,
+    write_export_files,
+)
+from tillhouse.sources.warehouse import MANUAL_LOAD, Warehouse, WarehouseView
 from tillhouse.store import Store
 
 SUMMARY_FILE = "summary.json"
@@ -45,9 +51,11 @@ def archive_store(spark: SparkSession, store: Store, out: str) -> ArchiveSummary
     keys, order = ["source_folder", "transaction_date"], ["transaction_time", ID, "table_name"]
     day = F.col("transaction_date")
     path = F.concat(folder_name_for(F.col("source_folder")), F.lit("/"), day.cast("string"), F.lit(".txt"))
-    files = write_export_files(store.lines().where(day.isNotNull()), keys, path, order, out)
+    # The only pass over the store. Counting these rows afterwards reads no more than their files' footers.
+    records = stash(store.lines().select(*keys, *order, "record_line"))
+    files = write_export_files(sorted_lines(records.where(day.isNotNull()), keys, order), path, out)
     file_count, record_count = files.agg(F.count("*"), F.zeroifnull(F.sum("records"))).first()
-    summary = ArchiveSummary(file_count, record_count, store.keys().where(day.isNull()).count())
+    summary = ArchiveSummary(file_count, record_count, records.count() - record_count)
     folder.publish(SUMMARY_FILE, json.dumps(vars(summary)))
     if summary.undated_records:
         logger.warning("%d records have no date and were left out of the archive", summary.undated_records)
@@ -70,7 +78,7 @@ def restore_archive(warehouse: Warehouse, archive: str) -> WarehouseView:
         F.col("line").alias("raw_line"),
     )
     update = warehouse.begin()
-    update.apply(last_writes(routed(records)), ARCHIVE_FORMAT)
+    update.apply(last_writes(routed(records)), ARCHIVE_FORMAT, MANUAL_LOAD)
     return update.commit()
 
 

@@ -12,7 +12,6 @@ from tillhouse import outcomes as oc
 from tillhouse.concurrency import run_concurrently
 from tillhouse.file_format import TILL_FORMAT, FileFormat
 from tillhouse.frames import literal_table
-from tillhouse.jobs.compaction import compact_if_due
 from tillhouse.jobs.dates import requested_day
 from tillhouse.jobs.loading import stage_deliveries
 from tillhouse.operators.run_reports import folder_reports, run_reports, with_timing
@@ -52,26 +51,23 @@ def load_runs(
         deliveries = open_landing(warehouse.spark, landing, runs)
         update = warehouse.begin()
         stage_deliveries(update, deliveries, file_format)
-        log = update.after.snapshot.read(schemas.DELIVERY_LOG).where(of_these_runs)
+        log = update.after.read(schemas.DELIVERY_LOG).where(of_these_runs)
         _stage_reports(update, log, literal_table(warehouse.spark, schemas.LOAD_RUNS.schema, started), roster)
-        update.commit()
+        reports = update.commit().read(schemas.RUN_REPORTS).where(of_these_runs)
 
         # Markers are a courtesy to the transport. It is the delivery log that keeps a file from loading twice.
         mark_processed(deliveries, log.where(~F.col("outcome").isin(oc.FAILING)))
-        reports = update.attempt.written(schemas.RUN_REPORTS)
         for report in reports.where(F.col("errors") > 0).select("run_id", "errors", "error_samples").collect():
             _note_errors(operations[report.run_id], report)
-    compact_if_due(warehouse)
     return reports
 
 
 def _stage_reports(update: Update, log: DataFrame, runs: DataFrame, roster: DataFrame) -> None:
     def write_run_reports() -> None:
-        reports = run_reports(log, runs, roster, update.after.snapshot.read(schemas.TABLE_COUNTS))
-        update.attempt.append(schemas.RUN_REPORTS, with_timing(reports, runs, utc_now()))
+        update.upsert(schemas.RUN_REPORTS, with_timing(run_reports(log, runs, roster), runs, utc_now()))
 
     def write_folder_reports() -> None:
-        update.attempt.append(schemas.FOLDER_REPORTS, folder_reports(log, runs, roster))
+        update.upsert(schemas.FOLDER_REPORTS, folder_reports(log, runs, roster))
 
     run_concurrently(log.sparkSession, [write_run_reports, write_folder_reports])
 

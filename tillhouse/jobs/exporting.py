@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -12,13 +13,14 @@ from tillhouse import outcomes as oc
 from tillhouse.errors import InvalidRequestError
 from tillhouse.frames import literal_table, save_table
 from tillhouse.functions.keys import kassa_code, selected_by
+from tillhouse.functions.months import between_days
 from tillhouse.jobs.dates import parse_day, requested_day
 from tillhouse.layouts import layout_of, table_of
 from tillhouse.operators import exports
-from tillhouse.scratch import stash
+from tillhouse.scratch import materialize, stash
 from tillhouse.sources import schemas
 from tillhouse.sources.operation_log import Operation, OperationLog, utc_now
-from tillhouse.sources.text_files import folder_name_for, write_export_files
+from tillhouse.sources.text_files import folder_name_for, sorted_lines, with_record_number, write_export_files
 from tillhouse.store import Stack, Store
 
 # Spark's CSV defaults trim values, escape with a backslash and end a row at any line break. These options make it
@@ -37,16 +39,32 @@ _RANGE_OPTIONS = {
 RANGE_FORMATS = tuple(_RANGE_OPTIONS)
 
 
+@dataclass(frozen=True)
+class Served:
+    """The outcome of some requests.
+
+    Attributes:
+        answers: The answer to each, which is also kept under ``<out>/answers``.
+        records: The exported lines, as they were sorted.
+        files: One row per file that was written.
+    """
+
+    answers: DataFrame
+    records: DataFrame
+    files: DataFrame
+
+    def lines(self) -> DataFrame:
+        """Every line of every file, with its number."""
+        return exports.export_lines(with_record_number(self.records, self.files, exports.EXPORT_KEY), self.files)
+
+
 def export_path() -> Column:
     """Where an export goes. Each selector has a folder, because ``A/B`` and ``A_B`` give the same file name."""
     return F.concat(folder_name_for(F.col("source_selector")), F.lit("/"), exports.export_file_name())
 
 
-def serve_requests(store: Store, requests: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
-    """Write one file under ``out`` for each distinct valid request that finds records.
-
-    Returns the answer to every request, which is also kept under ``<out>/answers``, and the exported records.
-    """
+def serve_requests(store: Store, requests: DataFrame, out: str) -> Served:
+    """Write one file under ``out`` for each distinct valid request that finds records."""
     return _serve(store, requests, out, Operation("download"))
 
 
@@ -62,21 +80,23 @@ def export_day(spark: SparkSession, store: Store, selector: str, day: str | date
     """Export one day of a shop (``K1``) or a source (``K1/MAIN``), and return the answer."""
     request = single_request(spark, selector, day)
     own_rows = store.narrowed(lambda rows: rows.where(selected_by(selector)))
-    answers, _ = _serve(own_rows, request, out, Operation("download", requested_date=str(day), source_folder=selector))
-    return answers.first()
+    served = _serve(own_rows, request, out, Operation("download", requested_date=str(day), source_folder=selector))
+    return served.answers.first()
 
 
-def _serve(store: Store, requests: DataFrame, out: str, operation: Operation) -> tuple[DataFrame, DataFrame]:
+def _serve(store: Store, requests: DataFrame, out: str, operation: Operation) -> Served:
     with OperationLog(requests.sparkSession, out).track([operation]):
         wanted = exports.wanted_exports(requests)
         records = stash(exports.selected_records(store, wanted))
-        files = write_export_files(records, exports.EXPORT_KEY, export_path(), exports.EXPORT_ORDER, out)
-        sizes = wanted.withColumn("path", export_path()).join(files, "path")
+        lines = materialize(sorted_lines(records, exports.EXPORT_KEY, exports.EXPORT_ORDER))
+        files = write_export_files(lines, export_path(), out)
+        files = materialize(wanted.withColumn("path", export_path()).join(files, "path"))
+        sizes = files.select(*exports.EXPORT_KEY, "records")
         answers = save_table(exports.request_report(requests, sizes), f"{out}/answers/{operation.operation_id}")
         if unserved := answers.where(F.col("outcome") != exports.SENT).count():
             operation.status, operation.failed_stage = oc.PARTIAL, "request"
             operation.error_message = f"{unserved} requests were refused or found nothing"
-    return answers, records
+    return Served(answers, lines, files)
 
 
 def export_type_range(
@@ -94,7 +114,8 @@ def export_type_range(
     first_day, last_day = parse_day(first_day), parse_day(last_day)
     if first_day > last_day:
         raise InvalidRequestError(f"the range from {first_day} to {last_day} is empty")
-    wanted = (F.col("transaction_type") == record_type) & F.col("transaction_date").between(first_day, last_day)
+    store = store.narrowed(lambda rows: between_days(rows, first_day, last_day))
+    wanted = F.col("transaction_type") == record_type
     if kassas:
         wanted &= kassa_code().isin(*kassas)
     rows = store.table(table_of(record_type)).where(wanted).drop(*store.extra_columns)

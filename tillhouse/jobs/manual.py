@@ -21,11 +21,13 @@ from tillhouse.operators.files import LOAD, PARSE, fault_message, is_loadable, o
 from tillhouse.operators.ordered import with_position
 from tillhouse.operators.repairs import repair_report, repaired_rows
 from tillhouse.scratch import materialize
+from tillhouse.sources.fact_tables import LINEAGE, STACK_OF
 from tillhouse.sources.hadoop import Folder
 from tillhouse.sources.loose_files import FilesOnDisk, list_files
 from tillhouse.sources.operation_log import Operation
 from tillhouse.sources.schemas import MANUAL_COUNTS, MANUAL_FILES
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import MANUAL_LOAD, REPAIR, Warehouse
+from tillhouse.store import Store
 
 LOCAL_SOURCE = "local"
 LOADED = "loaded"
@@ -36,9 +38,9 @@ logger = logging.getLogger(__name__)
 def upsert_records(warehouse: Warehouse, records: DataFrame, file_format: FileFormat = TILL_FORMAT) -> DataFrame:
     """Merge sound records into the store, last write winning, and return what happened to each key."""
     update = warehouse.begin()
-    update.apply(last_writes(records), file_format)
+    winners = update.apply(last_writes(records), file_format, MANUAL_LOAD)
     update.commit()
-    return upsert_actions(update.changes, around_keys(update.before.store, update.changes).lines(), file_format)
+    return upsert_actions(winners, around_keys(update.before.store, winners).lines(), file_format)
 
 
 def load_paths(
@@ -74,9 +76,9 @@ def load_paths(
         run_concurrently(
             warehouse.spark,
             [
-                lambda: update.apply(last_writes(records), file_format),
-                lambda: update.attempt.append(MANUAL_FILES, report.withColumn("operation_id", operation_id)),
-                lambda: update.attempt.append(MANUAL_COUNTS, counts.withColumn("operation_id", operation_id)),
+                lambda: update.apply(last_writes(records), file_format, MANUAL_LOAD),
+                lambda: update.merge(MANUAL_FILES, report.withColumn("operation_id", operation_id)),
+                lambda: update.merge(MANUAL_COUNTS, counts.withColumn("operation_id", operation_id)),
             ],
         )
         update.commit()
@@ -115,6 +117,6 @@ def repair_column(warehouse: Warehouse, table: str, column: str, repairs: DataFr
         raise InvalidRequestError(f"there is more than one repair for id {repeated[ID]}")
     update = warehouse.begin()
     rows = materialize(repaired_rows(update.before.store.table(table), field, repairs))
-    update.overwrite(layout, rows.drop("old_value"))
+    update.overwrite(Store([STACK_OF[layout]], lambda _: rows, LINEAGE), REPAIR)
     update.commit()
     return repair_report(rows, field, repairs)

@@ -14,6 +14,7 @@ from tillhouse.functions.keys import selected_by
 from tillhouse.functions.retail import DOCUMENT_KEY, has_type
 from tillhouse.layouts import BY_RECORD, ID, LAYOUT_OF_TABLE, Kind
 from tillhouse.operators.joins import broadcast_if_small, lookup, matching
+from tillhouse.operators.lists import with_each_head
 from tillhouse.operators.ordered import with_highest_before
 from tillhouse.scratch import materialize
 from tillhouse.store import Stack, Store
@@ -75,8 +76,8 @@ def _completeness(rows: DataFrame, stack: Stack) -> DataFrame:
         for name, kind in stack.kinds.items()
     ]
     in_file_order = " ".join(
-        f"WHEN transaction_type IN ({', '.join(map(str, layout.types))}) "
-        f"THEN array({', '.join(f'with_{f.name}' if stack.keeps(layout, f) else '0L' for f in layout.fields)})"
+        f"WHEN transaction_type IN ({', '.join(map(str, layout.types))}) THEN "
+        f"array({', '.join(f'with_{stack.column(f)}' if stack.keeps(layout, f) else '0L' for f in layout.fields)})"
         for layout in stack.layouts
     )
     return (
@@ -159,23 +160,24 @@ def id_gaps(stored_keys: DataFrame) -> DataFrame:
 def twin_days(stored_keys: DataFrame) -> DataFrame:
     """Per pair of sources and day, the records that both hold, as after loading a day by hand.
 
-    Records are never paired with each other. Each is reduced to the set of sources that hold it, equal sets are
-    counted, and only those few sets are opened into the pairs that the result consists of.
+    Records are never paired with each other. A plain count finds the few that are stored more than once. Each of them
+    is reduced to the set of sources that hold it, equal sets are counted, and only those sets are opened into pairs.
     """
     same_record = [ID, "transaction_type", "transaction_date", "transaction_time", *DOCUMENT_KEY[1:]]
     id_range = [F.min("min_id").alias("min_id"), F.max("max_id").alias("max_id")]
+    records = stored_keys.dropna(subset=same_record).withColumn("record_hash", F.xxhash64(*same_record))
+    repeated = materialize(records.groupBy("record_hash").count().where(F.col("count") > 1))
     source_sets = (
-        stored_keys.dropna(subset=same_record)
+        matching(records, repeated, "record_hash")
         .groupBy(same_record)
-        .agg(F.sort_array(F.collect_list("source_folder")).alias("sources"))
+        .agg(F.sort_array(F.collect_set("source_folder")).alias("sources"))
         .where(F.size("sources") > 1)
         .groupBy("sources", "transaction_date")
         .agg(F.count("*").alias("twins"), F.min(ID).alias("min_id"), F.max(ID).alias("max_id"))
     )
     return (
-        source_sets.select("*", F.posexplode("sources").alias("index", "source_a"))
-        .repartition("source_a")
-        .withColumn("source_b", F.explode(F.slice("sources", F.col("index") + 2, F.size("sources"))))
+        with_each_head(source_sets, "sources", "source_a")
+        .withColumn("source_b", F.explode("sources"))
         .groupBy("source_a", "source_b", "transaction_date")
         .agg(F.sum("twins").alias("twins"), *id_range)
     )

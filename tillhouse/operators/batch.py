@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +12,10 @@ from tillhouse.file_format import TILL_FORMAT, FileFormat
 from tillhouse.operators.changes import edits_of
 from tillhouse.operators.classification import classify, is_commit
 from tillhouse.operators.decoding import records_of
-from tillhouse.operators.files import opened, quarantined_versions, summaries
-from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.operators.files import opened, quarantined_versions, summaries_with_manifests
 from tillhouse.operators.ledger import entries_of, manifest_differences
 from tillhouse.scratch import materialize
-
-Fetch = Callable[[DataFrame], DataFrame]
+from tillhouse.store import Transform
 
 _COMMIT_COLUMNS = [
     "delivery_seq",
@@ -36,41 +32,42 @@ _COMMIT_COLUMNS = [
 
 @dataclass(frozen=True)
 class Batch:
-    """Classified deliveries. Only the outcomes are kept; bytes are fetched again for the files that need it.
+    """Classified deliveries. Bytes are split into lines once for all that follows here, and once more for the records.
 
     Attributes:
         outcomes: One row per queued file: its summary, ``outcome``, ``records_loaded`` and ``replaced_at``.
+        manifests: The ``transaction_manifest`` of each loadable file, by ``delivery_seq``.
         ledger: The entries, from before the batch, of its logical files.
         fetch: Adds ``content`` to rows that name files by ``delivery_seq``.
+        per_file: Marks a table with a row of names per file for broadcast, if the batch is small enough.
     """
 
     outcomes: DataFrame
+    manifests: DataFrame
     ledger: DataFrame
-    fetch: Fetch
+    fetch: Transform
+    per_file: Transform
     file_format: FileFormat = TILL_FORMAT
 
     @classmethod
     def classify(
         cls,
         queued: DataFrame,
-        fetch: Fetch,
+        fetch: Transform,
+        per_file: Transform,
         ledger: DataFrame,
         events: DataFrame,
         file_format: FileFormat = TILL_FORMAT,
     ) -> Batch:
-        """Validate the ``queued`` files, which come with their bytes, and decide their outcomes.
+        """Fetch and validate the ``queued`` files, and decide their outcomes.
 
         Ledger and events cover all history. They are cut down to this batch's keys at the scan, not shuffled whole.
         """
-        files = materialize(summaries(queued, file_format))
-        keys = broadcast_if_small(files.select("logical_key", "version_key"))
-        ledger = ledger.join(keys, "logical_key", "left_semi")
-        events = events.join(keys, "version_key", "left_semi")
-        return cls(materialize(classify(files, ledger, events)), ledger, fetch, file_format)
-
-    @cached_property
-    def _opened_commits(self) -> DataFrame:
-        return opened(self.fetch(self.outcomes.where(is_commit()).select(_COMMIT_COLUMNS)), self.file_format)
+        files = materialize(summaries_with_manifests(fetch(queued), file_format))
+        ledger = ledger.join(per_file(files.select("logical_key")), "logical_key", "left_semi")
+        events = events.join(per_file(files.select("version_key")), "version_key", "left_semi")
+        outcomes = materialize(classify(files.drop("transaction_manifest"), ledger, events))
+        return cls(outcomes, files.select("delivery_seq", "transaction_manifest"), ledger, fetch, per_file, file_format)
 
     def most_commits_of_a_source(self) -> int:
         """The highest number of files that any one source commits."""
@@ -78,11 +75,13 @@ class Batch:
 
     def records(self) -> DataFrame:
         """Every record of every committed file."""
-        return records_of(self._opened_commits, self.file_format)
+        commits = self.outcomes.where(is_commit()).select("delivery_seq", "source_folder", "replaced_at")
+        return records_of(opened(self.fetch(commits), self.file_format), self.file_format)
 
     def entries(self) -> DataFrame:
         """The ledger entry of every committed file, with its ``run_id``, ``delivery_seq`` and ``replaced_at``."""
-        return entries_of(self._opened_commits, keep=["run_id", "delivery_seq", "replaced_at"])
+        commits = self.per_file(self.outcomes.where(is_commit()).select(_COMMIT_COLUMNS))
+        return entries_of(self.manifests.join(commits, "delivery_seq"), keep=["run_id", "delivery_seq", "replaced_at"])
 
     def replaced_entries(self) -> DataFrame:
         """The manifests from before the batch that it replaces, each with the file that does so and its source."""
@@ -99,9 +98,7 @@ class Batch:
 
     def corrections(self) -> DataFrame:
         """Per corrected file and table: the ids kept, added and withdrawn, against the version it replaced."""
-        involved = is_commit() & ((F.col("outcome") == oc.CORRECTED) | F.col("replaced_at").isNotNull())
-        files = opened(self.fetch(self.outcomes.where(involved).select(_COMMIT_COLUMNS)), self.file_format)
-        entries = materialize(entries_of(files, keep=["delivery_seq", "replaced_at"]))
+        entries = self.entries()
         replaced = (
             entries.where(F.col("replaced_at").isNotNull())
             .select("replaced_at", "transaction_manifest")
@@ -112,7 +109,7 @@ class Batch:
 
     def quarantined(self) -> DataFrame:
         """The versions that this batch found unparsable, with their bytes and first fault."""
-        failed = self.outcomes.where(F.col("outcome") == oc.PARSE_ERROR).drop("db_id", "report_num")
+        failed = self.outcomes.where(F.col("outcome") == oc.PARSE_ERROR).drop("db_id", "report_num", "table_counts")
         return quarantined_versions(self.fetch(failed))
 
 

@@ -18,7 +18,7 @@ from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.ledger import listed_ids
 from tillhouse.operators.ordered import with_next, with_previous
 from tillhouse.scratch import materialize
-from tillhouse.store import Store
+from tillhouse.store import Store, Transform
 
 #: The columns of a change: the one edit per record key that is left when a load is done.
 CHANGE_COLUMNS = [*RECORD_KEY, "delivery_seq", "line_no", "raw_line"]
@@ -61,15 +61,20 @@ def net_changes(edits: DataFrame) -> DataFrame:
     )
 
 
-def around_keys(store: Store, keys: DataFrame) -> Store:
-    """A part of the store that holds all records with the given keys, and few others.
+def near_keys(keys: DataFrame) -> Transform:
+    """A step that keeps all records with the given keys, and few others.
 
     Tills count their ids up, so even a huge load touches few blocks of ids. Those blocks, unlike the keys, can
     usually be broadcast, and the rest of the store is then dropped at the scan instead of being shuffled.
     """
     block = F.shiftright(ID, (keys.count() // _KEYS_PER_BROADCAST).bit_length())
-    blocks = broadcast_if_small(keys.select("source_folder", block.alias("id_block")).distinct())
-    return store.narrowed(lambda rows: lookup(rows.withColumn("id_block", block), blocks, blocks.columns, "left_semi"))
+    blocks = broadcast_if_small(materialize(keys.select("source_folder", block.alias("id_block")).distinct()))
+    return lambda rows: lookup(rows.withColumn("id_block", block), blocks, blocks.columns, "left_semi")
+
+
+def around_keys(store: Store, keys: DataFrame) -> Store:
+    """The part of the store that :func:`near_keys` keeps."""
+    return store.narrowed(near_keys(keys))
 
 
 def upsert_actions(winners: DataFrame, stored_lines: DataFrame, file_format: FileFormat = TILL_FORMAT) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +14,9 @@ from tillhouse.functions import records as rules
 from tillhouse.functions.expressions import evaluate_once, let_sql, unfused_sql
 from tillhouse.functions.fields import parse_sql, stored_value_sql
 from tillhouse.functions.text import transcode
-from tillhouse.layouts import ID, Field
+from tillhouse.layouts import COMMON_FIELDS, ID, Field
 from tillhouse.operators.files import LOAD, PARSE
+from tillhouse.store import Stack
 
 
 def numbered_lines(opened_files: DataFrame, file_format: FileFormat = TILL_FORMAT) -> DataFrame:
@@ -111,6 +114,26 @@ def decode(
     )
 
 
+def decode_stack(
+    records: DataFrame, stack: Stack, keep: Sequence[str], file_format: FileFormat = TILL_FORMAT
+) -> DataFrame:
+    """The routed records of a table that keeps every field, with its typed columns followed by those in ``keep``.
+
+    Layouts mostly agree about a position's kind, so each position is parsed once or twice and then sent to the column
+    that the record's layout names.
+    """
+    slots, types_by_value = {}, defaultdict(lambda: defaultdict(list))
+    for layout in stack.layouts:
+        for field in layout.fields:
+            name = field.name if field in COMMON_FIELDS else f"parsed_{len(slots)}"
+            slot = slots.setdefault((field.position, field.kind, field.keeps_zero), replace(field, name=name))
+            types_by_value[stack.column(field)][slot.name].extend(layout.types)
+    type_count = sum(len(layout.types) for layout in stack.layouts)
+    first, *rest = [f"{rules.case_by_type_sql(types_by_value[name], type_count)} AS {name}" for name in stack.kinds]
+    own, identity = records.where(F.col("table_name").isin(stack.tables)), ["source_folder", "table_name"]
+    return decode(own, list(slots.values()), [*identity, *keep], file_format).selectExpr(first, *identity, *rest, *keep)
+
+
 def lost_values(sound: DataFrame, file_format: FileFormat = TILL_FORMAT) -> DataFrame:
     """Per source, table and field position: how many values decoding discards, in how many files, with an example."""
     return (

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tillhouse.file_format import EXPORT_HEADER, HEADER_LINES
 from tillhouse.functions.expressions import first_that_fits, non_empty
 from tillhouse.functions.keys import selectors
+from tillhouse.functions.months import on_days
 from tillhouse.layouts import ID
-from tillhouse.operators.joins import broadcast_if_small, lookup
-from tillhouse.operators.ordered import with_position
+from tillhouse.operators.joins import BROADCAST_BYTES_LIMIT, lookup, total_bytes
 from tillhouse.scratch import materialize
 from tillhouse.store import Store, Transform
 
@@ -45,12 +45,12 @@ def selection(wanted: DataFrame) -> Transform:
 
     The wanted dates, which are few whatever the number of requests, go into the scan as a filter.
     """
-    dates = [row.export_date for row in wanted.select("export_date").distinct().collect()]
-    on_wanted_day, wanted = F.col("transaction_date").isin(dates), broadcast_if_small(wanted)
+    dates, size = wanted.agg(F.collect_set("export_date"), total_bytes(wanted)).first()
+    wanted = F.broadcast(wanted) if size <= BROADCAST_BYTES_LIMIT else wanted
 
     def select(rows: DataFrame) -> DataFrame:
         export_key = {"source_selector": F.explode(selectors()), "export_date": F.col("transaction_date")}
-        return lookup(rows.where(on_wanted_day).withColumns(export_key), wanted, EXPORT_KEY)
+        return lookup(on_days(rows, dates).withColumns(export_key), wanted, EXPORT_KEY)
 
     return select
 
@@ -66,18 +66,15 @@ def export_file_name() -> Column:
     return F.concat(F.lit("kassa_"), selector, F.lit("_"), F.col("export_date").cast("string"), F.lit(".txt"))
 
 
-def export_lines(records: DataFrame) -> DataFrame:
-    """Every line of every export, header included, with its ``line_number`` and ``file_name``."""
-    header = F.array(*map(F.lit, EXPORT_HEADER), F.col("count").cast("string"))
-    headers = (
-        records.groupBy(EXPORT_KEY)
-        .count()
-        .select(*EXPORT_KEY, F.posexplode(header).alias("index", "line"))
-        .select(*EXPORT_KEY, (F.col("index") + 1).cast("long").alias("line_number"), "line")
-    )
-    body = with_position(records, EXPORT_KEY, EXPORT_ORDER).select(
-        *EXPORT_KEY, F.col("position") + HEADER_LINES, "record_line"
-    )
+def export_lines(records: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Every line of every export, header included, with its ``line_number`` and ``file_name``.
+
+    ``records`` has each record's ``line`` and ``position``, and ``sizes`` each export's number of ``records``.
+    """
+    header = F.array(*map(F.lit, EXPORT_HEADER), F.col("records").cast("string"))
+    headers = sizes.select(*EXPORT_KEY, F.posexplode(header).alias("index", "line"))
+    headers = headers.select(*EXPORT_KEY, (F.col("index") + 1).cast("long").alias("line_number"), "line")
+    body = records.select(*EXPORT_KEY, F.col("position") + HEADER_LINES, "line")
     return headers.union(body).select(*EXPORT_KEY, "line_number", export_file_name().alias("file_name"), "line")
 
 

@@ -97,8 +97,22 @@ def loadable_files(files: DataFrame, file_format: FileFormat = TILL_FORMAT) -> D
 
 def summaries(files: DataFrame, file_format: FileFormat = TILL_FORMAT) -> DataFrame:
     """Each file's identity, header and faults, without its bytes: all that deciding its outcome takes."""
-    sized = with_identity(files).withColumn("size_bytes", F.length("content").cast("long"))
-    return validated(sized, file_format).drop("content", "body")
+    return _examined(files, file_format).drop("content", "body")
+
+
+def summaries_with_manifests(files: DataFrame, file_format: FileFormat = TILL_FORMAT) -> DataFrame:
+    """As :func:`summaries`, and for a loadable file its ``transaction_manifest``, as JSON, and ``table_counts``."""
+    counts = F.transform_values("listed", lambda _, ids: F.size(ids).cast("long"))
+    return (
+        _examined(files, file_format)
+        .withColumn("listed", evaluate_once(F.when(is_loadable(), manifest())))
+        .withColumns({"transaction_manifest": F.to_json("listed"), "table_counts": counts})
+        .drop("content", "body", "listed")
+    )
+
+
+def _examined(files: DataFrame, file_format: FileFormat) -> DataFrame:
+    return validated(with_identity(files).withColumn("size_bytes", F.length("content").cast("long")), file_format)
 
 
 def manifest() -> Column:

@@ -9,9 +9,11 @@ from tillhouse.file_format import EXCLUDED_NAMES, MARKER_SUFFIX
 from tillhouse.functions.expressions import first_that_fits
 from tillhouse.functions.keys import folder_name, kassa_code
 from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.store import Transform
 
 QUEUED = "queued"
 HIDDEN = "hidden"
+HAS_MARKER = "has_marker"
 
 FILE_IN_RUN = ["run_id", "source_folder", "file_name"]
 
@@ -42,23 +44,24 @@ def marked_names(files: DataFrame) -> DataFrame:
     return files.where(is_marker()).withColumn("file_name", marked_name).select(FILE_IN_RUN).distinct()
 
 
-def with_disposition(files: DataFrame, marked: DataFrame | None = None) -> DataFrame:
+def with_disposition(files: DataFrame, marked: DataFrame | None = None, hint: Transform | None = None) -> DataFrame:
     """Add ``disposition``: hidden, marker, has_marker, excluded or queued.
 
     ``marked`` gives the distinct files that have a marker, if there are markers beyond those among ``files``.
+    ``hint`` marks them for broadcast or not, if their size is known already.
     """
     marked = marked_names(files) if marked is None else marked
     disposition = first_that_fits(
         {
             HIDDEN: is_hidden(),
             "marker": is_marker(),
-            "has_marker": F.col("has_marker"),
+            HAS_MARKER: F.col("has_marker"),
             "excluded": F.col("file_name").isin(EXCLUDED_NAMES),
         },
         otherwise=QUEUED,
     )
-    flagged = files.join(broadcast_if_small(marked.withColumn("has_marker", F.lit(True))), FILE_IN_RUN, "left")
-    return flagged.select(*files.columns, disposition.alias("disposition"))
+    flags = (hint or broadcast_if_small)(marked.withColumn("has_marker", F.lit(True)))
+    return files.join(flags, FILE_IN_RUN, "left").select(*files.columns, disposition.alias("disposition"))
 
 
 def queued_files(files: DataFrame, listing: DataFrame) -> DataFrame:

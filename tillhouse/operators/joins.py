@@ -13,18 +13,31 @@ _BYTES_PER_VALUE = 8
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
+def total_bytes(rows: DataFrame) -> Column:
+    """The size of all ``rows``, as an aggregate."""
+    variable = [field.name for field in rows.schema if isinstance(field.dataType, _VARIABLE_WIDTH)]
+    sizes = [f"zeroifnull(octet_length(string(`{name}`)))" for name in variable]
+    return F.expr(f"zeroifnull(sum({' + '.join([f'{_BYTES_PER_VALUE * (len(rows.columns) + 1)}L', *sizes])}))")
+
+
+def broadcast_rule(rows: DataFrame, limit: int = BROADCAST_BYTES_LIMIT) -> Callable[[DataFrame], DataFrame]:
+    """Measure ``rows`` once, for many joins: a step that marks a table for broadcast if they fit in ``limit`` bytes."""
+    return F.broadcast if rows.agg(total_bytes(rows)).first()[0] <= limit else lambda table: table
+
+
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES_LIMIT) -> DataFrame:
     """Measure ``rows`` and mark them for broadcast if they fit in ``limit`` bytes; otherwise the join shuffles.
 
     The measuring costs a pass over ``rows``. It pays where the other side carries whole files or whole records,
     because adaptive execution would only switch to a broadcast after it had shuffled those.
     """
-    row_bytes = F.lit(_BYTES_PER_VALUE * (len(rows.columns) + 1)).cast("long")
-    for field in rows.schema:
-        if isinstance(field.dataType, _VARIABLE_WIDTH):
-            row_bytes += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
-    total_bytes = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(rows) if total_bytes <= limit else rows
+    return broadcast_rule(rows, limit)(rows)
+
+
+def join_equal(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all columns of ``keys``, in which null equals null."""
+    same = " AND ".join(f"{column} <=> other_{column}" for column in keys.columns)
+    return rows.join(keys.toDF(*[f"other_{column}" for column in keys.columns]), F.expr(same), how)
 
 
 def matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

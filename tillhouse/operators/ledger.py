@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.expressions import evaluate_once, first_that_fits
 from tillhouse.functions.keys import remote_path
 from tillhouse.layouts import BY_RECORD, ID, RECORD_KEY
-from tillhouse.operators.files import manifest
 
 
 def parsed_manifest(column: str = "transaction_manifest") -> Column:
@@ -33,15 +32,15 @@ def listed_ids(entries: DataFrame, keep: Sequence[str]) -> DataFrame:
     return manifest_lists(entries, keep).select(*keep, "table_name", F.explode(F.array_distinct("ids")).alias(ID))
 
 
-def entries_of(opened_commits: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def entries_of(commits: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The ledger entry of each committed file, followed by the columns in ``keep``."""
-    return opened_commits.select(
+    return commits.select(
         "logical_key",
         remote_path().alias("remote_path"),
         "requested_date",
         "source_folder",
         "content_hash",
-        F.to_json(manifest()).alias("transaction_manifest"),
+        "transaction_manifest",
         F.col("received_at").alias("updated_at"),
         *keep,
     )

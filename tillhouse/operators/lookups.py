@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse import record_types as rt
+from tillhouse.functions.months import between_days, on_days
 from tillhouse.functions.retail import has_type
 from tillhouse.layouts import ID
 from tillhouse.operators.exports import selection
@@ -28,7 +29,7 @@ def _time_order() -> SortKey:
 
 def of_register(items: DataFrame, register: int, day: date) -> DataFrame:
     """One register code's registrations on a day, from any source, numbered in time order."""
-    rows = registrations(items).where((F.col("cash_register_code") == register) & (F.col("transaction_date") == day))
+    rows = on_days(registrations(items), [day]).where(F.col("cash_register_code") == register)
     numbered = with_position(materialize(rows.select("source_folder", ID, *_DETAILS)), [], _time_order())
     return numbered.select("source_folder", ID, "position", *_DETAILS)
 
@@ -42,7 +43,7 @@ def of_selectors(items: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def since(items: DataFrame, first_day: date) -> DataFrame:
     """All registrations on or after a day."""
-    rows = registrations(items).where(F.col("transaction_date") >= first_day)
+    rows = between_days(registrations(items), first_day)
     return rows.select("source_folder", ID, "transaction_date", *_DETAILS)
 
 

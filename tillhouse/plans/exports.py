@@ -22,8 +22,7 @@ from tillhouse.sources.warehouse import Warehouse, open_tables
 def export_source_days(spark: SparkSession, data: str, out: str | None = None) -> DataFrame:
     """Write a file in the tills' format for every requested selector and day, and return the files' lines."""
     tables = open_tables(spark, data)
-    _, records = serve_requests(tables.store, tables.export_requests, out or new_folder(spark, "exports"))
-    return exports.export_lines(records)
+    return serve_requests(tables.store, tables.export_requests, out or new_folder(spark, "exports")).lines()
 
 
 def export_request_report(spark: SparkSession, data: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tillhouse.operators.batch import Batch
 from tillhouse.operators.classification import classify
 from tillhouse.operators.decoding import records_of
 from tillhouse.operators.files import loadable_files, opened, summaries
-from tillhouse.operators.inventory import queued_files
+from tillhouse.operators.inventory import is_queued, queued_files, with_disposition
 from tillhouse.sources.deliveries import DeliveryTable, spread
 from tillhouse.sources.tables import Tables
 
@@ -35,5 +35,6 @@ def outcomes(tables: Tables) -> DataFrame:
 
 def pending_batch(tables: Tables) -> Batch:
     """All queued files as one classified batch."""
-    fetch = DeliveryTable(tables.export_files).fetch
-    return Batch.classify(queued(tables), fetch, tables.load_ledger, tables.lifecycle_events)
+    files = DeliveryTable(tables.export_files)
+    names = with_disposition(files.listing, hint=files.per_file).where(is_queued()).drop("disposition")
+    return Batch.classify(names, files.fetch, files.per_file, tables.load_ledger, tables.lifecycle_events)

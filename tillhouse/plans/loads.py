@@ -46,7 +46,7 @@ def reconcile_corrections(spark: SparkSession, data: str) -> DataFrame:
 def ledger_after_load(spark: SparkSession, data: str, out: str | None = None) -> DataFrame:
     """Write the ledger as the pending deliveries leave it, and return its entries with their manifests' sizes."""
     tables = open_tables(spark, data)
-    entries = standing_entries(materialize(pending_batch(tables).entries()))
+    entries = standing_entries(pending_batch(tables).entries())
     saved = save_table(ledger.merged_ledger(tables.load_ledger, entries), out or new_folder(spark, "ledger"))
     identity = ["logical_key", "remote_path", "requested_date", "source_folder", "content_hash"]
     return ledger.with_manifest_sizes(saved).select(*identity, "manifest_tables", "manifest_ids", "updated_at")
@@ -54,7 +54,7 @@ def ledger_after_load(spark: SparkSession, data: str, out: str | None = None) ->
 
 def loaded_table_counts(spark: SparkSession, data: str) -> DataFrame:
     """The records, distinct keys and files that each run loads per fact table, with a total."""
-    entries = materialize(pending_batch(open_tables(spark, data)).entries())
+    entries = pending_batch(open_tables(spark, data)).entries()
     return loaded_counts(ledger.manifest_lists(entries, ["run_id", "delivery_seq", "source_folder"]))
 
 

@@ -34,7 +34,8 @@ def _operations(spark: SparkSession, data: str) -> DataFrame:
 def folder_report(spark: SparkSession, data: str) -> DataFrame:
     """Per run and source, how many files were found, skipped, processed, recovered and failed."""
     tables = open_tables(spark, data)
-    return run_reports.folder_reports(_delivery_log(tables), tables.load_runs, tables.source_roster)
+    reports = run_reports.folder_reports(_delivery_log(tables), tables.load_runs, tables.source_roster)
+    return reports.drop("last_issue_message")
 
 
 def run_report(spark: SparkSession, data: str) -> DataFrame:

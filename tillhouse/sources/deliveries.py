@@ -6,24 +6,36 @@ every join and window that the bookkeeping needs.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from typing import Protocol
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.operators.joins import BROADCAST_BYTES_LIMIT, broadcast_rule
+from tillhouse.store import Transform
 
+# What a load notes about a file, with its keys and hashes, is at most this many times as large as its listed row.
+_GROWTH_OF_LISTED_ROW = 8
 
-class Deliveries(Protocol):
+
+class Deliveries(ABC):
     """A set of delivered files."""
 
     @property
+    @abstractmethod
     def listing(self) -> DataFrame:
         """One row per file, with the columns of :data:`tillhouse.sources.schemas.LISTING`."""
 
+    @abstractmethod
     def fetch(self, selection: DataFrame) -> DataFrame:
         """Add ``content`` to rows that name some of the files by ``delivery_seq``."""
 
+    @cached_property
+    def per_file(self) -> Transform:
+        """Marks a table with one row of names per file for broadcast, if the listing, measured once, is small."""
+        return broadcast_rule(self.listing, BROADCAST_BYTES_LIMIT // _GROWTH_OF_LISTED_ROW)
+
 
 def spread(files: DataFrame) -> DataFrame:
     """Deal files out to all cores if they come in too few splits. A file is far more work than its size suggests."""
@@ -32,7 +44,7 @@ def spread(files: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class DeliveryTable:
+class DeliveryTable(Deliveries):
     """Deliveries held as the rows of a table, bytes included."""
 
     files: DataFrame
@@ -42,5 +54,8 @@ class DeliveryTable:
         return self.files.drop("content")
 
     def fetch(self, selection: DataFrame) -> DataFrame:
-        contents = spread(self.files.select("delivery_seq", "content"))
-        return contents.join(broadcast_if_small(selection), "delivery_seq")
+        return self._contents.join(self.per_file(selection), "delivery_seq")
+
+    @cached_property
+    def _contents(self) -> DataFrame:
+        return spread(self.files.select("delivery_seq", "content"))

@@ -35,7 +35,7 @@ _LISTED = pa.schema(
         "modified_at": pa.timestamp("us"),
     }
 )
-PIECES = "path STRING, slice BIGINT, start BIGINT, size BIGINT, lines BIGINT"
+PIECES = "path STRING, slice BIGINT, start BIGINT, first_row BIGINT, size BIGINT, lines BIGINT"
 _BYTES_PER_BATCH = 16 * 1024 * 1024
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -107,28 +107,34 @@ def write_files(batches: Batches, root: str, work: str) -> Batches:
         yield batch.select(["path"])
 
 
-def _runs_of_equal_slice(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
+def _runs_of_equal_path(batches: Batches) -> Iterator[tuple[str, pa.RecordBatch]]:
     for batch in batches:
-        runs = pc.run_end_encode(batch["slice"])
+        runs = pc.run_end_encode(batch["path"])
         ends = runs.run_ends.to_pylist()
-        for number, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-            yield number, batch[start:end]
+        for path, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+            yield path, batch[start:end]
 
 
-def write_slices(batches: Batches, root: str, work: str) -> Batches:
-    """Write each ``slice`` of sorted lines to one work file, and yield the piece of it that each ``path`` owns."""
-    files = open_root(root)
-    for number, runs in itertools.groupby(_runs_of_equal_slice(batches), key=lambda run: run[0]):
-        pieces = {}
-        with _whole_file(files, f"{work}/slice-{number}", work) as stream:
-            for _, rows in runs:
-                lines = zip(rows["path"].to_pylist(), rows["line"].cast(pa.binary()).to_pylist())
-                for path, own in itertools.groupby(lines, key=lambda line: line[0]):
-                    new_piece = {"path": path, "slice": number, "start": stream.tell(), "size": 0, "lines": 0}
-                    piece, texts = pieces.setdefault(path, new_piece), [text for _, text in own]
-                    piece["size"] += stream.write(b"\n".join([*texts, b""]))
-                    piece["lines"] += len(texts)
-        yield pa.RecordBatch.from_pylist(list(pieces.values()))
+def _bytes_of(lines: pa.Array) -> pa.Buffer:
+    """All lines in a row, as Arrow already holds them."""
+    lines = lines.cast(pa.large_binary())
+    _, offsets, data = lines.buffers()
+    offsets = pa.Array.from_buffers(pa.int64(), len(lines) + 1, [None, offsets], offset=lines.offset)
+    return data[offsets[0].as_py() : offsets[-1].as_py()]
+
+
+def write_slice(batches: Batches, root: str, work: str) -> Batches:
+    """Write a partition of sorted, ended lines to one work file, and yield the piece of it that each ``path`` owns."""
+    if (first := next(batches, None)) is None:
+        return
+    number, pieces = first["slice"][0].as_py(), {}
+    with _whole_file(open_root(root), f"{work}/slice-{number}", work) as stream:
+        for path, rows in _runs_of_equal_path(itertools.chain([first], batches)):
+            begins = {"path": path, "slice": number, "start": stream.tell(), "first_row": rows["row"][0].as_py()}
+            piece = pieces.setdefault(path, {**begins, "size": 0, "lines": 0})
+            piece["size"] += stream.write(_bytes_of(rows["line"]))
+            piece["lines"] += len(rows)
+    yield pa.RecordBatch.from_pylist(list(pieces.values()))
 
 
 def join_pieces(batches: Batches, root: str, work: str, header: Sequence[str]) -> Batches:
@@ -142,4 +148,4 @@ def join_pieces(batches: Batches, root: str, work: str, header: Sequence[str]) -
                     with files.open_input_file(f"{work}/slice-{piece['slice']}") as source:
                         own_bytes = source.get_stream(piece["start"], piece["size"])
                         shutil.copyfileobj(own_bytes, stream, min(piece["size"], _BYTES_PER_BATCH))
-        yield batch.drop_columns(["pieces"])
+        yield batch

@@ -38,15 +38,17 @@ def landing_path() -> Column:
     return F.concat_ws("/", "requested_date", "run_id", "source_folder", "delivery_seq", "file_name")
 
 
-def open_landing(spark: SparkSession, root: str, runs: Sequence[Run]) -> FilesOnDisk:
-    """The deliveries of some runs, as the landing folder holds them now. A file outside the layout is an error."""
+def open_landing(spark: SparkSession, root: str, runs: Sequence[Run] | None = None) -> FilesOnDisk:
+    """The deliveries of some runs or of all, as the folder holds them now. A file outside the layout is an error."""
 
     def part(number: int) -> Column:
         misplaced = F.raise_error(F.concat(F.lit("not in a delivery's folder: "), "path"))
         found = F.regexp_extract("path", _LANDING_PATH, number)
         return F.when(found != "", found).otherwise(misplaced)
 
-    located = list_files(spark, root, [f"{run.requested_date}/{run.run_id}" for run in runs]).select(
+    # Either way, what one task walks is one source's folder of one run.
+    starts, levels = ([""], 4) if runs is None else ([f"{run.requested_date}/{run.run_id}" for run in runs], 2)
+    located = list_files(spark, root, starts, levels).select(
         part(4).cast("long").alias("delivery_seq"),
         part(2).cast("long").alias("run_id"),
         part(3).alias("source_folder"),

@@ -12,6 +12,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tillhouse.frames import literal_table
 from tillhouse.sources import file_tasks
+from tillhouse.sources.deliveries import Deliveries
 from tillhouse.sources.hadoop import Folder
 
 BYTES_PER_TASK = 64 * 1024 * 1024
@@ -22,17 +23,18 @@ def over_all_cores(rows: DataFrame, at_least: int = 1) -> DataFrame:
     return rows.repartition(max(at_least, rows.sparkSession.sparkContext.defaultParallelism), "path")
 
 
-def list_files(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
+def list_files(spark: SparkSession, root: str, paths: Sequence[str], levels: int = 1) -> DataFrame:
     """Every file at or below ``paths``, hidden and empty ones included. All paths are relative to ``root``.
 
-    ``origin`` is the index of the path under which a file was found. Each folder is opened one level first, so that
-    its subfolders are then walked by different tasks.
+    ``origin`` is the index of the path under which a file was found. The first ``levels`` of folders are opened one
+    by one, and after each the subfolders are dealt out to all tasks anew.
     """
     lister = partial(file_tasks.list_folders, root=Folder(spark, root).uri)
     origins = [{"origin": index, "path": path} for index, path in enumerate(dict.fromkeys(paths))]
-    starts = literal_table(spark, "origin INT, path STRING", origins)
-    first_level = starts.mapInArrow(partial(lister, recursive=False), file_tasks.LISTED)
-    everything = over_all_cores(first_level).mapInArrow(partial(lister, recursive=True), file_tasks.LISTED)
+    found = literal_table(spark, "origin INT, path STRING", origins)
+    for _ in range(levels):
+        found = over_all_cores(found.mapInArrow(partial(lister, recursive=False), file_tasks.LISTED))
+    everything = found.mapInArrow(partial(lister, recursive=True), file_tasks.LISTED)
     return everything.where(~F.col("is_folder")).drop("is_folder")
 
 
@@ -45,7 +47,7 @@ def write_files(files: DataFrame, root: str) -> int:
 
 
 @dataclass(frozen=True)
-class FilesOnDisk:
+class FilesOnDisk(Deliveries):
     """Deliveries that lie below ``root``.
 
     Attributes:

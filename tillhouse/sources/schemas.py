@@ -10,14 +10,16 @@ class Table:
     """A table's name and columns.
 
     Attributes:
-        key: If given, a row written later replaces an earlier one that has the same values in these columns.
+        key: The columns by which an upsert replaces rows.
         partition_by: The columns that become folders.
+        sort_by: The order of the rows within a file.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
 
 #: What is known about a delivered file without opening it.
@@ -69,9 +71,11 @@ OPERATION_EVENTS = Table(
 )
 
 #: What the warehouse did with each file that it was given. ``outcome`` is null for a file that was not queued.
+#: ``version`` is the commit that did it, and ``base_version`` one that shows the file's source before it.
 DELIVERY_LOG = Table(
     "delivery_log",
-    f"{LISTING}, disposition STRING, version_key STRING, outcome STRING, records_loaded BIGINT, error STRING",
+    f"""{LISTING}, disposition STRING, version_key STRING, outcome STRING, records_loaded BIGINT, error STRING,
+    table_counts MAP<STRING, BIGINT>, version BIGINT, base_version BIGINT""",
 )
 
 #: The file versions that did not parse, with their bytes, for someone to look at.
@@ -81,18 +85,8 @@ QUARANTINE = Table(
     line_no BIGINT, faulty_records BIGINT, withheld_records BIGINT, content BINARY""",
 )
 
-#: The last edit of each record key in each commit: the line as the till wrote it, or null for a delete.
-CHANGES = Table(
-    "changes",
-    f"{_RECORD_KEY}, delivery_seq BIGINT, line_no BIGINT, raw_line STRING, layout STRING",
-    partition_by=("layout",),
-)
-
-#: The keys of outdated rows that compaction left in place, each with the attempt that changed it last.
-REPLACEMENTS = Table("replacements", f"{_RECORD_KEY}, replaced_by STRING")
-
-#: The records that each run loaded into each fact table. A run loaded in pieces has a row per piece.
-TABLE_COUNTS = Table("table_counts", "run_id BIGINT, table_name STRING, records BIGINT")
+#: The key of every record that a commit wrote or deleted, and whether a delivery, a manual load or a repair did it.
+CHANGES = Table("changes", f"{_RECORD_KEY}, version BIGINT, origin STRING")
 
 #: The report of a run, as of the last time that it was started.
 RUN_REPORTS = Table(
@@ -110,7 +104,7 @@ FOLDER_REPORTS = Table(
     "folder_reports",
     """run_id BIGINT, source_folder STRING, status STRING, files_found BIGINT, files_queued BIGINT,
     files_skipped BIGINT, files_processed BIGINT, files_recovered BIGINT, files_failed BIGINT,
-    last_issue_stage STRING""",
+    last_issue_stage STRING, last_issue_message STRING""",
     key=("run_id", "source_folder"),
 )
 

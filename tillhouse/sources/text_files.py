@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.file_format import EXPORT_HEADER
-from tillhouse.operators.joins import broadcast_if_small
-from tillhouse.operators.ordered import SortKey, with_slice
+from tillhouse.operators.joins import broadcast_if_small, broadcast_rule
 from tillhouse.scratch import materialize, stash
 from tillhouse.sources import file_tasks
 from tillhouse.sources.hadoop import Folder
@@ -30,30 +29,40 @@ def text_of_folder_name(name: Column) -> Column:
     return F.url_decode(F.substr(name, F.lit(len(_FOLDER_PREFIX) + 1)))
 
 
-def write_export_files(records: DataFrame, keys: Sequence[str], path: Column, order: SortKey, root: str) -> DataFrame:
-    """Write each group's ``record_line`` values, in ``order``, as one UTF-8 file at ``path`` below ``root``.
+def sorted_lines(records: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The ``keys`` and ``line`` of stored records, sorted once into even slices, whatever the sizes of their groups.
 
-    ``path`` must follow from ``keys``. Returns one row per file: its ``path`` and its number of ``records``.
+    Each partition is one ``slice``, in which ``row`` counts up by one.
+    """
+    places = [F.spark_partition_id().cast("long").alias("slice"), F.monotonically_increasing_id().alias("row")]
+    return records.orderBy(*keys, *order).select(*keys, F.col("record_line").alias("line"), *places)
+
+
+def write_export_files(lines: DataFrame, path: Column, root: str) -> DataFrame:
+    """Write each group of :func:`sorted_lines` as one UTF-8 file below ``root``. Its ``path`` follows from its keys.
 
-    Lines are sorted and written in slices, so a large file is shared among many tasks. The only step that one task
-    does for a whole file is to copy its slices' bytes behind the header.
+    Returns one row per file: its ``path``, its number of ``records``, and the ``pieces`` that the slices gave it.
+
+    A large file is shared among many tasks. The only step that one task does for a whole file is to copy its pieces'
+    bytes behind the header.
     """
-    root = Folder(records.sparkSession, root).uri
+    root = Folder(lines.sparkSession, root).uri
     with file_tasks.work_folder(root) as work:
-        files = (
-            with_slice(records, [*keys, *order])
-            .repartition("slice")
-            .sortWithinPartitions("slice", *keys, *order)
-            .select("slice", path.alias("path"), F.col("record_line").alias("line"))
-            .mapInArrow(partial(file_tasks.write_slices, root=root, work=work), file_tasks.PIECES)
-            .groupBy("path")
-            .agg(
-                F.sum("lines").alias("records"),
-                F.sort_array(F.collect_list(F.struct("slice", "start", "size"))).alias("pieces"),
-            )
-        )
+        ended = lines.select("slice", "row", path.alias("path"), F.concat("line", F.lit("\n")).alias("line"))
+        pieces = ended.mapInArrow(partial(file_tasks.write_slice, root=root, work=work), file_tasks.PIECES)
+        in_order = F.sort_array(F.collect_list(F.struct("slice", "start", "size", "first_row", "lines")))
+        files = over_all_cores(pieces).groupBy("path").agg(F.sum("lines").alias("records"), in_order.alias("pieces"))
         joiner = partial(file_tasks.join_pieces, root=root, work=work, header=EXPORT_HEADER)
-        return materialize(over_all_cores(files).mapInArrow(joiner, "path STRING, records BIGINT"))
+        return materialize(files.mapInArrow(joiner, files.schema))
+
+
+def with_record_number(lines: DataFrame, files: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``position``, from 1, to lines that were written as ``files``, given with their keys, without a sort."""
+    lines_so_far = F.sum("lines").over(Window.partitionBy(*keys).orderBy("slice"))
+    shift = lines_so_far - F.col("lines") - F.col("first_row") + 1
+    shifts = files.select(*keys, F.inline("pieces")).select(*keys, "slice", shift.alias("shift"))
+    shifted = lines.join(broadcast_rule(files)(shifts), [*keys, "slice"])
+    return shifted.withColumn("position", F.col("row") + F.col("shift"))
 
 
 def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -1,16 +1,17 @@
 """Parquet tables that change together or not at all.
 
-A writer puts new data into folders of its own, ``<root>/<table>/attempt=<name>``, and then publishes one small
-file, ``<root>/commits/<version>.json``, that lists the folders making up each table. Readers go by that list. A
-writer that stops half-way thus leaves only folders that nobody reads, and every old version stays readable.
-Nothing is ever overwritten or removed. One writer at a time is assumed; a second is refused when it commits.
+A writer puts its files into new folders, and then publishes one small file, ``<root>/commits/<version>.json``, which
+names the files of every table. Reading a table is a plain scan of those. A writer that stops half-way leaves only files
+that nobody reads. One writer at a time is assumed; a second is refused when it commits.
 """
 
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,20 +19,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import ConcurrentWriteError
 from tillhouse.frames import literal_table
+from tillhouse.operators.joins import join_equal
 from tillhouse.sources.hadoop import Folder
 from tillhouse.sources.schemas import Table
 
-#: The column that says which attempt wrote a row. Names sort in the order of their commits.
-ATTEMPT = "attempt"
-#: In a table with a key, the column that marks a row as the removal of that key.
-REMOVED = "removed"
-#: A table that has been written in this many pieces is due to be rewritten in one.
-MAX_PIECES = 20
+SMALL_FILE_BYTES = 8 * 1024 * 1024
+#: A partition with this many small files has them folded into the next write, so that they do not pile up.
+MAX_SMALL_FILES = 4
 
-
-def version_of(attempt: str) -> int:
-    """The version that an attempt became, from its name."""
-    return int(attempt.partition("-")[0])
+_WRITE = "write"
 
 
 @dataclass(frozen=True)
@@ -39,122 +35,115 @@ class Snapshot:
     """All tables as of one commit. Version 0 is the empty state before the first.
 
     Attributes:
-        built_on: The version that this one extends. It is the one before, unless the commit undid some.
-        parts: For each table, the attempts whose folders make it up, oldest first.
+        files: For each table, the names and sizes of its files.
         notes: Small facts that writers commit along with the data, such as the last stream batch taken.
     """
 
     spark: SparkSession
     root: str
     version: int = 0
-    built_on: int = 0
-    parts: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    files: Mapping[str, Mapping[str, int]] = field(default_factory=dict)
     notes: Mapping[str, object] = field(default_factory=dict)
 
-    def attempts(self, table: Table) -> list[str]:
-        return list(self.parts.get(table.name, []))
-
-    def attempts_since(self, table: Table, other: Snapshot) -> list[str]:
-        """The attempts that are part of a table here but not in the other snapshot."""
-        return sorted(set(self.attempts(table)) - set(other.attempts(table)))
-
-    def read_attempts(self, table: Table, attempts: Sequence[str] | None = None) -> DataFrame:
-        """Everything that some attempts, by default all committed ones, wrote to a table, with ``attempt``."""
-        attempts = self.attempts(table) if attempts is None else attempts
-        schema, folder = f"{table.schema}, {ATTEMPT} STRING", f"{self.root}/{table.name}"
-        if not attempts:
-            return literal_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", folder)
-        return reader.parquet(*[f"{folder}/{ATTEMPT}={attempt}" for attempt in attempts])
-
-    def read(self, table: Table) -> DataFrame:
-        """The current rows of a table; none if it has never been written."""
-        if not table.key:
-            return self.read_attempts(table).drop(ATTEMPT)
-        rows = self.read_attempts(replace(table, schema=f"{table.schema}, {REMOVED} BOOLEAN"))
-        columns = [column for column in rows.columns if column not in (ATTEMPT, REMOVED)]
-        if len(self.attempts(table)) > 1:
-            # One aggregate per column rather than one over a struct, so that unused columns are still pruned.
-            values = [column for column in [*columns, REMOVED] if column not in table.key]
-            rows = rows.groupBy(*table.key).agg(*[F.max_by(column, ATTEMPT).alias(column) for column in values])
-        return rows.where(~F.col(REMOVED).eqNullSafe(True)).select(columns)
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, version: int | None = None) -> Snapshot:
+        """The tables as of a commit, by default the last. Versions have no gaps, so a few probes find that one."""
+        commits = Folder(spark, f"{root}/commits")
+        version, step = (0, 1) if version is None else (version, 0)
+        while step:
+            if commits.has(_commit_name(version + step)):
+                version, step = version + step, 2 * step
+            else:
+                step //= 2
+        return cls(spark, str(root), version, **(json.loads(commits.read(_commit_name(version))) if version else {}))
 
+    def has(self, table: Table) -> bool:
+        return table.name in self.files
 
-class Attempt:
-    """Writes that nobody sees until :meth:`commit`. Each table may be written once, different ones concurrently."""
+    def read(self, table: Table, names: Collection[str] | None = None) -> DataFrame:
+        """The rows of a table, or of some of its files; none if it has never been written."""
+        folder, names = f"{self.root}/{table.name}", self.files.get(table.name) if names is None else names
+        if not names:
+            return literal_table(self.spark, table.schema)
+        reader = self.spark.read.schema(f"{table.schema}, {_WRITE} STRING").option("basePath", folder)
+        return reader.parquet(*[f"{folder}/{name}" for name in names]).drop(_WRITE)
 
-    def __init__(self, tables: VersionedTables, base: Snapshot, version: int) -> None:
-        self.name = f"{version:010d}-{uuid.uuid4().hex[:8]}"
-        self.base = base
-        self.notes = dict(base.notes)
-        self._tables = tables
-        self._parts = dict(base.parts)
-
-    def append(self, table: Table, rows: DataFrame, instead_of: Collection[str] = ()) -> None:
-        """Add rows to a table, and leave out of it what the attempts in ``instead_of`` wrote."""
-        rows.write.partitionBy(*table.partition_by).parquet(f"{self.base.root}/{table.name}/{ATTEMPT}={self.name}")
-        self._parts[table.name] = [*(part for part in self.base.attempts(table) if part not in instead_of), self.name]
+    def since(self, earlier: Snapshot) -> Snapshot:
+        """Only the files that an earlier commit did not have. They hold every row that was written after it."""
+        files = {
+            table: {name: size for name, size in sizes.items() if name not in earlier.files.get(table, {})}
+            for table, sizes in self.files.items()
+        }
+        return replace(self, files=files)
 
-    def rewrite(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole of a table."""
-        self.append(table, rows, instead_of=self.base.attempts(table))
 
-    def has_written(self, table: Table) -> bool:
-        return self.name in self._parts.get(table.name, [])
+class Attempt:
+    """Writes that nobody sees until :meth:`commit`. Different tables may be written at the same time."""
 
-    def written(self, table: Table) -> DataFrame:
-        """Read back what this attempt wrote to a table."""
-        return self.base.read_attempts(table, [self.name]).drop(ATTEMPT)
+    def __init__(self, base: Snapshot) -> None:
+        self.version = base.version + 1
+        self.notes = dict(base.notes)
+        self._base = base
+        self._files = dict(base.files)
+
+    def merge(
+        self,
+        table: Table,
+        rows: DataFrame,
+        replaced: DataFrame | None = None,
+        prefilter: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Delete the rows that equal one of ``replaced`` in all its columns, and add ``rows``.
+
+        Only the files that hold such a row are written again. ``prefilter`` may spare the search for them a shuffle,
+        by dropping stored rows that cannot match.
+        """
+        stored, name = self._files.get(table.name, {}), f"{_WRITE}={self.version}-{uuid.uuid4().hex[:8]}"
+        rewritten = _crowded(stored)
+        if stored and replaced is not None:
+            file = F.substring_index("_metadata.file_path", "/", -2 - len(table.partition_by))
+            keys = self._base.read(table, stored).select(*replaced.columns, file.alias("file"))
+            holders = join_equal(prefilter(keys) if prefilter else keys, replaced, "left_semi")
+            rewritten |= {row.file for row in holders.select("file").distinct().collect()}
+        if rewritten:
+            rows = rows.unionByName(without(self._base.read(table, rewritten), replaced))
+
+        rows, folder = rows.hint("rebalance", *table.partition_by), f"{self._base.root}/{table.name}/{name}"
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
+        rows.write.partitionBy(*table.partition_by).parquet(folder)
+        written = Folder(self._base.spark, folder).parquet_sizes()
+        untouched = {file: size for file, size in stored.items() if file not in rewritten}
+        self._files[table.name] = untouched | {f"{name}/{file}": size for file, size in written.items()}
 
     def preview(self) -> Snapshot:
         """The tables as they would be if the attempt committed now."""
-        base = self.base
-        return Snapshot(base.spark, base.root, version_of(self.name), base.version, dict(self._parts), dict(self.notes))
+        return replace(self._base, version=self.version, files=dict(self._files), notes=dict(self.notes))
 
     def commit(self) -> Snapshot:
         """Make everything written so far visible, in one step."""
         snapshot = self.preview()
-        self._tables.publish(snapshot)
+        record = json.dumps({"files": snapshot.files, "notes": snapshot.notes}, indent=1, sort_keys=True)
+        try:
+            Folder(snapshot.spark, f"{snapshot.root}/commits").publish(_commit_name(self.version), record)
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"version {self.version} of {snapshot.root} is already committed") from error
         return snapshot
 
 
-class VersionedTables:
-    """A folder of tables with a numbered history of commits."""
+def without(rows: DataFrame, replaced: DataFrame | None) -> DataFrame:
+    """The rows that equal none of ``replaced`` in all its columns."""
+    return rows if replaced is None else join_equal(rows, replaced, "left_anti")
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
-        self.root = str(root).rstrip("/")
-        self._commits = Folder(spark, f"{self.root}/commits")
 
-    def latest_version(self) -> int:
-        """The number of the last commit. Numbers have no gaps, so a few probes find it without listing them all."""
-        found, step = 0, 1
-        while step:
-            if self._commits.has(self._file_name(found + step)):
-                found, step = found + step, step * 2
-            else:
-                step //= 2
-        return found
-
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """The tables as of a commit, by default the last."""
-        version = self.latest_version() if version is None else version
-        if version == 0:
-            return Snapshot(self.spark, self.root)
-        return Snapshot(self.spark, self.root, version, **json.loads(self._commits.read(self._file_name(version))))
-
-    def begin(self, base_version: int | None = None) -> Attempt:
-        """Start the next commit. Building it on an earlier ``base_version`` undoes everything since then."""
-        latest = self.latest_version()
-        return Attempt(self, self.snapshot(latest if base_version is None else base_version), latest + 1)
-
-    def publish(self, snapshot: Snapshot) -> None:
-        record = {"built_on": snapshot.built_on, "parts": snapshot.parts, "notes": snapshot.notes}
-        try:
-            self._commits.publish(self._file_name(snapshot.version), json.dumps(record, indent=1, sort_keys=True))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"version {snapshot.version} of {self.root} is already committed") from error
+def _crowded(sizes: Mapping[str, int]) -> set[str]:
+    """The small files of those partitions that have too many."""
+    by_partition = defaultdict(list)
+    for name, size in sizes.items():
+        if size < SMALL_FILE_BYTES:
+            by_partition[posixpath.dirname(name).partition("/")[2]].append(name)
+    return {name for names in by_partition.values() if len(names) >= MAX_SMALL_FILES for name in names}
+
 
-    @staticmethod
-    def _file_name(version: int) -> str:
-        return f"{version:010d}.json"
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"

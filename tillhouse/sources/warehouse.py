@@ -1,43 +1,47 @@
 """The warehouse: 50 typed fact tables and the loader's own tables, committed together.
 
-Each fact table is Parquet with exactly its layout's columns, under ``facts/<layout>/attempt=…/table_name=…``. A load
-does not rewrite what is stored. It adds its rows and the list of keys that it changed, and readers leave out the
-older rows with those keys, whatever their date. The cost of a load thus follows the size of the delivery, not that
-of the store. :mod:`tillhouse.jobs.compaction` keeps the lists short.
+Facts lie under ``facts/<stack>/write=…/table_name=<fact table>/month=<yyyymm>``. Tables with similar fields share one
+of four schemas, so a load is four writes and a report reads one scan. The committed files hold each record once: a load
+appends its records, and writes again only the files that hold a record which it replaces or deletes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from dataclasses import replace
-from functools import cached_property, partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_concurrently
 from tillhouse.file_format import TILL_FORMAT, FileFormat
-from tillhouse.layouts import BY_RECORD, LAYOUT_OF_TABLE, LAYOUTS, RECORD_KEY, Layout, layout_of
-from tillhouse.operators.changes import CHANGE_COLUMNS, is_write
-from tillhouse.operators.joins import broadcast_if_small
-from tillhouse.operators.ledger import merged_ledger
-from tillhouse.sources.fact_tables import LAYOUT, LINEAGE, STACK_OF, as_table, as_written, in_table_order, typed_rows
+from tillhouse.frames import literal_table
+from tillhouse.functions.months import MONTH, with_month
+from tillhouse.layouts import BY_RECORD, ID, LAYOUT_OF_TABLE, layout_of
+from tillhouse.operators.changes import CHANGE_COLUMNS, is_write, near_keys
+from tillhouse.operators.decoding import decode_stack
+from tillhouse.operators.joins import BROADCAST_BYTES_LIMIT, total_bytes
+from tillhouse.scratch import materialize, stash
+from tillhouse.sources.fact_tables import LINEAGE
 from tillhouse.sources.operation_log import OperationLog
-from tillhouse.sources.schemas import CHANGES, LIFECYCLE_EVENTS, LOAD_LEDGER, OPERATION_EVENTS, REPLACEMENTS, Table
+from tillhouse.sources.schemas import CHANGES, LIFECYCLE_EVENTS, LOAD_LEDGER, OPERATION_EVENTS, Table
 from tillhouse.sources.tables import TableFolder, Tables
-from tillhouse.sources.versioned import ATTEMPT, Attempt, Snapshot, VersionedTables
-from tillhouse.store import Stack, Store
+from tillhouse.sources.versioned import Attempt, Snapshot, without
+from tillhouse.store import WHOLE_STACKS, Stack, Store
 
-#: The note that lists the attempts whose changes have not been through compaction.
-UNMERGED = "unmerged_changes"
-_HAS_OPENING = "has_opening"
+# What caused a change to a record.
+DELIVERY, MANUAL_LOAD, REPAIR = "delivery", "manual_load", "repair"
 
-
-def join_replacements(rows: DataFrame, replacements: DataFrame, how: str) -> DataFrame:
-    """Join stored rows to the later changes of their keys."""
-    later = replacements.withColumnsRenamed({column: f"later_{column}" for column in RECORD_KEY})
-    same_key = [F.col(column) == F.col(f"later_{column}") for column in BY_RECORD]
-    return rows.join(later, [*same_key, F.col(ATTEMPT) < F.col("replaced_by")], how)
+FACTS = {
+    stack: Table(
+        f"facts/{stack.name}",
+        ", ".join([stack.schema, *(f"{column} BIGINT" for column in LINEAGE), f"{MONTH} INT"]),
+        partition_by=("table_name", MONTH),
+        sort_by=("transaction_date", "source_folder", ID),
+    )
+    for stack in WHOLE_STACKS
+}
+_TAKEN_OVER = (LOAD_LEDGER, LIFECYCLE_EVENTS)
 
 
 class WarehouseView(Tables):
@@ -49,134 +53,90 @@ class WarehouseView(Tables):
     def __init__(self, warehouse: Warehouse, snapshot: Snapshot) -> None:
         self.snapshot = snapshot
         self._warehouse = warehouse
-        self._opening = warehouse.opening if snapshot.version == 0 else None
+        self._open = cache(snapshot.read)
+
+    def read(self, table: Table) -> DataFrame:
+        """One of the warehouse's own tables. Until it is first written, that of the opening state shows."""
+        opening = None if self.snapshot.has(table) else self._warehouse.opening_tables.get(table)
+        return opening() if opening else self._open(table)
+
+    def since(self, other: WarehouseView) -> WarehouseView:
+        """The part of the warehouse that lies in files which another commit does not have."""
+        return WarehouseView(self._warehouse, self.snapshot.since(other.snapshot))
 
     def control_table(self, table: Table) -> DataFrame:
         if table == OPERATION_EVENTS:
             return self._warehouse.operations.events()
-        if table in (LOAD_LEDGER, LIFECYCLE_EVENTS):
-            return self._opening.control_table(table) if self._opening else self.snapshot.read(table)
+        if table in _TAKEN_OVER:
+            return self.read(table)
         return TableFolder(self._warehouse.spark, self._warehouse.root).control_table(table)
 
     def stacked(self, stack: Stack) -> DataFrame:
-        return self.store.restacked(stack).drop(*LINEAGE)
+        return Store(WHOLE_STACKS, self.store.read, (MONTH,)).restacked(stack)
 
     @property
     def store(self) -> Store:
         """The fact tables, each row with the file and line that wrote it."""
-        if self._opening:
-            unknown = {column: F.lit(None).cast("long") for column in LINEAGE}
-            return self._opening.store.narrowed(lambda rows: self._warehouse.kept(rows).withColumns(unknown), LINEAGE)
-        return replace(self.all_written, visible=self._without_replaced)
-
-    @property
-    def all_written(self) -> Store:
-        """Every fact row in the committed folders, replaced or not, with the ``attempt`` that wrote it."""
-
-        def read(stack: Stack) -> DataFrame:
-            return self.snapshot.read_attempts(as_table(stack))
-
-        return Store(list(STACK_OF.values()), read, (*LINEAGE, ATTEMPT))
-
-    @property
-    def unmerged(self) -> list[str]:
-        """The attempts whose changes have not been through compaction."""
-        return self.snapshot.notes.get(UNMERGED, [])
-
-    @property
-    def replacements(self) -> DataFrame:
-        """Record keys with an attempt, ``replaced_by``, that made all earlier rows with that key obsolete."""
-        changes = self.snapshot.read_attempts(CHANGES, self.unmerged)
-        return self.snapshot.read(REPLACEMENTS).union(changes.select(*RECORD_KEY, ATTEMPT))
-
-    def _without_replaced(self, rows: DataFrame) -> DataFrame:
-        if self.unmerged or self.snapshot.attempts(REPLACEMENTS):
-            rows = join_replacements(rows, self.replacements, "left_anti")
-        return rows.drop(ATTEMPT)
+        return Store(WHOLE_STACKS, lambda stack: self.read(FACTS[stack]), LINEAGE)
 
 
 class Update:
     """One commit of the warehouse in the making."""
 
-    def __init__(self, warehouse: Warehouse, attempt: Attempt) -> None:
-        self.attempt = attempt
-        self.before = WarehouseView(warehouse, attempt.base)
-        self._warehouse = warehouse
+    def __init__(self, warehouse: Warehouse) -> None:
+        self.before = warehouse.view()
+        self.attempt = Attempt(self.before.snapshot)
+        self.warehouse = warehouse
 
     @property
     def after(self) -> WarehouseView:
-        """The warehouse as it will be once this update commits."""
-        return WarehouseView(self._warehouse, self.attempt.preview())
-
-    @cached_property
-    def changes(self) -> DataFrame:
-        """The changes given to :meth:`apply`, as written."""
-        return self.attempt.written(CHANGES)
-
-    def apply(self, changes: DataFrame, file_format: FileFormat = TILL_FORMAT) -> None:
-        """Decode changes, one per record key, into the typed tables."""
-        self._write_changes(changes)
-        written = {row[LAYOUT] for row in self.changes.where(is_write()).select(LAYOUT).distinct().collect()}
-        decoded = partial(typed_rows, self.changes, file_format=file_format)
-        self._write_facts([layout for layout in LAYOUTS if layout.name in written], decoded)
-
-    def overwrite(self, layout: Layout, rows: DataFrame) -> None:
-        """Put typed rows of one layout in place of the stored rows with their keys."""
-        self._write_changes(rows.withColumn("raw_line", F.expr(STACK_OF[layout].record_line_sql())))
-        self._write_facts([layout], lambda _: rows)
-
-    def add_ledger_entries(self, entries: DataFrame) -> None:
-        """Put entries, at most one per logical key, into the ledger."""
-        self.attempt.append(LOAD_LEDGER, entries)
-
-    def add_lifecycle_events(self, events: DataFrame) -> None:
-        """Save the stages of file versions."""
-        self.attempt.append(LIFECYCLE_EVENTS, events)
+        """The warehouse as it would be if the update committed now."""
+        return WarehouseView(self.warehouse, self.attempt.preview())
+
+    def apply(self, changes: DataFrame, file_format: FileFormat = TILL_FORMAT, origin: str = DELIVERY) -> DataFrame:
+        """Decode changes, one per record key, into the fact tables. Returns them, materialized."""
+        changes = stash(self.warehouse.kept(changes).select(CHANGE_COLUMNS))
+        writes = changes.where(is_write())
+        self._replace_records(changes, lambda stack: decode_stack(writes, stack, LINEAGE, file_format), origin)
+        return changes
+
+    def overwrite(self, records: Store, origin: str) -> None:
+        """Put typed records, with their lineage, in place of the stored ones with their keys."""
+        self._replace_records(records.keys(), records.restacked, origin)
+
+    def merge(self, table: Table, rows: DataFrame, replaced: DataFrame | None = None, **options) -> None:
+        """As :meth:`Attempt.merge`. The first write of a table also copies in what the opening state holds of it."""
+        if table in self.warehouse.opening_tables and not self.attempt.preview().has(table):
+            rows = rows.unionByName(without(self.before.read(table), replaced))
+        self.attempt.merge(table, rows, replaced, **options)
+
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Put rows in place of those with their keys."""
+        rows = materialize(rows)
+        self.merge(table, rows, rows.select(*table.key))
 
     def commit(self) -> WarehouseView:
         """Make all of the update visible at once."""
-        return WarehouseView(self._warehouse, self.attempt.commit())
-
-    def _write_changes(self, changes: DataFrame) -> None:
-        self.attempt.append(CHANGES, in_table_order(self._warehouse.kept(changes).select(CHANGE_COLUMNS)))
-        if self.attempt.base.version > 0:
-            self.attempt.notes[UNMERGED] = [*self.before.unmerged, self.attempt.name]
-
-    def _write_facts(self, layouts: list[Layout], rows_of: Callable[[Layout], DataFrame]) -> None:
-        def write(layout: Layout) -> None:
-            self.attempt.append(as_table(STACK_OF[layout]), as_written(rows_of(layout), layout))
-
-        run_concurrently(self._warehouse.spark, [partial(write, layout) for layout in layouts])
-
-
-class _FirstUpdate(Update):
-    """The commit that takes over an opening state. It writes each table merged with what the update adds to it."""
+        spark, written = self.warehouse.spark, self.attempt.preview()
+        untouched = [table for table in self.warehouse.opening_tables if not written.has(table)]
+        run_concurrently(spark, [partial(self.merge, table, literal_table(spark, table.schema)) for table in untouched])
+        return WarehouseView(self.warehouse, self.attempt.commit())
 
-    def add_ledger_entries(self, entries: DataFrame) -> None:
-        super().add_ledger_entries(merged_ledger(self.before.load_ledger, entries))
+    def _replace_records(self, changed: DataFrame, new_rows: Callable[[Stack], DataFrame], origin: str) -> None:
+        keys = changed.select(BY_RECORD)
+        tables, size = keys.agg(F.collect_set("table_name"), total_bytes(keys)).first()
+        replaced, prefilter = (F.broadcast(keys), None) if size <= BROADCAST_BYTES_LIMIT else (keys, near_keys(keys))
 
-    def add_lifecycle_events(self, events: DataFrame) -> None:
-        super().add_lifecycle_events(self.before.lifecycle_events.unionByName(events))
+        def write_facts(stack: Stack) -> None:
+            own_keys = replaced.where(F.col("table_name").isin(stack.tables))
+            self.merge(FACTS[stack], with_month(new_rows(stack)), own_keys, prefilter=prefilter)
 
-    def commit(self) -> WarehouseView:
-        if not self.attempt.has_written(CHANGES):
-            self.apply(self.attempt.base.read(CHANGES))
-        for table in (LOAD_LEDGER, LIFECYCLE_EVENTS):
-            if not self.attempt.has_written(table):
-                self.attempt.append(table, self.before.control_table(table))
-        self.attempt.notes[_HAS_OPENING] = True
-        return super().commit()
-
-    def _write_facts(self, layouts: list[Layout], rows_of: Callable[[Layout], DataFrame]) -> None:
-        store, changed_keys = self.before.store, broadcast_if_small(self.changes.select(LAYOUT, *RECORD_KEY))
-
-        def merged(layout: Layout) -> DataFrame:
-            own_keys = changed_keys.where(F.col(LAYOUT) == layout.name)
-            untouched = store.restacked(STACK_OF[layout]).join(own_keys, BY_RECORD, "left_anti")
-            return rows_of(layout).unionByName(untouched) if layout in layouts else untouched
+        def write_keys() -> None:
+            version = F.lit(self.attempt.version).cast("long")
+            self.merge(CHANGES, keys.withColumns({"version": version, "origin": F.lit(origin)}))
 
-        kept = {layout_of(table) for table in self._warehouse.fact_tables}
-        super()._write_facts([layout for layout in LAYOUTS if layout in kept], merged)
+        writes = [partial(write_facts, stack) for stack in _stacks_of(tables)]
+        run_concurrently(keys.sparkSession, [*writes, write_keys])
 
 
 class Warehouse:
@@ -194,12 +154,16 @@ class Warehouse:
     ) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.opening = opening
         self.fact_tables = frozenset(fact_tables or LAYOUT_OF_TABLE)
         self.operations = OperationLog(spark, self.root)
-        self._tables = VersionedTables(spark, self.root)
         if unknown := sorted(self.fact_tables - LAYOUT_OF_TABLE.keys()):
             raise ValueError(f"unknown fact tables {unknown}")
+        #: For each table that the opening state has, what opens it.
+        self.opening_tables: dict[Table, Callable[[], DataFrame]] = {}
+        if opening:
+            self.opening_tables = {table: partial(opening.control_table, table) for table in _TAKEN_OVER}
+            for stack in _stacks_of(self.fact_tables):
+                self.opening_tables[FACTS[stack]] = partial(self._opening_facts, opening, stack)
 
     def kept(self, rows: DataFrame) -> DataFrame:
         """The rows that belong to this warehouse's fact tables."""
@@ -208,19 +172,22 @@ class Warehouse:
 
     def view(self, version: int | None = None) -> WarehouseView:
         """The warehouse as of a commit, by default the last."""
-        return WarehouseView(self, self._tables.snapshot(version))
+        return WarehouseView(self, Snapshot.open(self.spark, self.root, version))
 
-    def begin(self, base_version: int | None = None) -> Update:
-        """Start an update. Building it on an earlier ``base_version`` undoes everything since then."""
-        attempt = self._tables.begin(base_version)
-        if attempt.base.version == 0 and self.opening:
-            return _FirstUpdate(self, attempt)
-        if attempt.base.version == 0 and self._tables.snapshot().notes.get(_HAS_OPENING):
-            raise ValueError("going back to before the first commit needs the opening state that it took over")
-        return Update(self, attempt)
+    def begin(self) -> Update:
+        """Start the next commit."""
+        return Update(self)
+
+    def _opening_facts(self, opening: Tables, stack: Stack) -> DataFrame:
+        unknown = {column: F.lit(None).cast("long") for column in LINEAGE}
+        return with_month(self.kept(opening.store.restacked(stack)).withColumns(unknown))
 
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     """The tables under ``folder``: a warehouse as of its last commit, or else a plain folder of Parquet tables."""
     view = Warehouse(spark, folder).view()
     return view if view.snapshot.version > 0 else TableFolder(spark, folder)
+
+
+def _stacks_of(tables: Collection[str]) -> list[Stack]:
+    return [stack for stack in WHOLE_STACKS if any(layout_of(table) in stack.layouts for table in tables)]

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import layouts
 from tillhouse.functions.fields import format_sql
-from tillhouse.functions.records import joined_line_sql
+from tillhouse.functions.records import case_by_type_sql, joined_line_sql
 from tillhouse.layouts import COMMON_FIELDS, LAYOUTS, Field, Kind, Layout, layout_of
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -32,16 +33,33 @@ class Stack:
         """Whether this table has the values of that field for the records of that layout."""
         return self.keeps_reserved or not field.is_reserved or (layout, field.name) == _EXPIRED_BONUS
 
-    @property
+    def column(self, field: Field) -> str:
+        """The column that holds a field.
+
+        Where layouts give one name to fields of different kinds, a table that keeps everything has a column for each
+        kind. In any other, the first layout decides the type.
+        """
+        has_own_column = self.keeps_reserved and field.kind is not self._first_kinds[field.name]
+        return f"{field.name}_{field.kind.name.lower()}" if has_own_column else field.name
+
+    @cached_property
     def kinds(self) -> dict[str, Kind]:
-        """The field columns. Where layouts disagree about a name, the first one decides its type."""
+        """The field columns."""
         kinds: dict[str, Kind] = {}
         for layout in self.layouts:
             for field in layout.fields:
                 if self.keeps(layout, field):
-                    kinds.setdefault(field.name, field.kind)
+                    kinds.setdefault(self.column(field), field.kind)
         return kinds
 
+    @cached_property
+    def _first_kinds(self) -> dict[str, Kind]:
+        return {field.name: field.kind for layout in reversed(self.layouts) for field in layout.fields}
+
+    @property
+    def tables(self) -> list[str]:
+        return [table for layout in self.layouts for table in layout.tables]
+
     @property
     def schema(self) -> str:
         first, *rest = [f"{name} {kind.sql_type}" for name, kind in self.kinds.items()]
@@ -52,7 +70,8 @@ class Stack:
         kinds = self.kinds
 
         def text_of(layout: Layout, field: Field) -> str:
-            return f"coalesce({format_sql(field.name, kinds[field.name])}, '')" if self.keeps(layout, field) else "''"
+            column = self.column(field)
+            return f"coalesce({format_sql(column, kinds[column])}, '')" if self.keeps(layout, field) else "''"
 
         return joined_line_sql(self.layouts, text_of)
 
@@ -67,10 +86,8 @@ TX_OTHER = Stack(
 )
 #: The four wide tables that the analyses read.
 ANALYSIS_STACKS = (TX_ITEM, TX_DOCUMENT, TX_PAYMENT, TX_OTHER)
-
-
-def _unchanged(rows: DataFrame) -> DataFrame:
-    return rows
+#: The same four with every field, the reserved ones too.
+WHOLE_STACKS = (TX_ITEM, TX_DOCUMENT, TX_PAYMENT, replace(TX_OTHER, keeps_reserved=True))
 
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:
@@ -85,13 +102,11 @@ class Store:
         stacks: The physical tables.
         read: Opens one of them.
         extra_columns: Columns that all of them have besides the fields, passed on to every result.
-        visible: Takes out the rows that a later load replaced or deleted.
     """
 
     stacks: Sequence[Stack]
     read: Callable[[Stack], DataFrame]
     extra_columns: tuple[str, ...] = ()
-    visible: Transform = _unchanged
 
     def narrowed(self, select: Transform, adds: Sequence[str] = ()) -> Store:
         """The store with a filter or join applied to each physical table, before any line is formatted."""
@@ -108,7 +123,7 @@ class Store:
 
     def rows_of(self, stack: Stack) -> DataFrame:
         """The records of one physical table, with its own columns."""
-        return self.visible(self.read(stack))
+        return self.read(stack)
 
     def table(self, name: str) -> DataFrame:
         """One fact table, with all fields of its layout."""
@@ -117,25 +132,28 @@ class Store:
 
     def restacked(self, target: Stack) -> DataFrame:
         """The records of the target's layouts, with the target's columns."""
-        parts = [
-            self._reshaped(stack, layout, target)
-            for stack in self.stacks
-            for layout in stack.layouts
-            if layout in target.layouts
-        ]
-        return self.visible(_union(parts))
+        holders = [stack for stack in self.stacks if set(stack.layouts) & set(target.layouts)]
+        return _union(self._reshaped(stack, target) for stack in holders)
 
     def _across_stacks(self, more: Callable[[Stack], list[str]]) -> DataFrame:
         shared = ["table_name", "source_folder", *(field.name for field in COMMON_FIELDS), *self.extra_columns]
-        return self.visible(_union(self.read(stack).selectExpr(*shared, *more(stack)) for stack in self.stacks))
+        return _union(self.read(stack).selectExpr(*shared, *more(stack)) for stack in self.stacks)
 
-    def _reshaped(self, stack: Stack, layout: Layout, target: Stack) -> DataFrame:
-        present = {field.name for field in layout.fields if stack.keeps(layout, field) and target.keeps(layout, field)}
+    def _reshaped(self, stack: Stack, target: Stack) -> DataFrame:
+        """One scan and one projection, however many layouts the two tables share."""
+        shared = [layout for layout in stack.layouts if layout in target.layouts]
+        types_by_value = defaultdict(lambda: defaultdict(list))
+        for layout in shared:
+            for field in layout.fields:
+                value = stack.column(field) if stack.keeps(layout, field) and target.keeps(layout, field) else "NULL"
+                if kind := target.kinds.get(column := target.column(field)):
+                    typed = value if stack.kinds.get(value) is kind else f"CAST({value} AS {kind.sql_type})"
+                    types_by_value[column][typed].extend(layout.types)
         first, *rest = [
-            f"CAST({name if name in present else 'NULL'} AS {kind.sql_type}) AS {name}"
+            f"{case_by_type_sql(types_by_value[name] or {f'CAST(NULL AS {kind.sql_type})': []})} AS {name}"
             for name, kind in target.kinds.items()
         ]
         rows = self.read(stack)
-        if len(stack.layouts) > 1:
-            rows = rows.where(F.col("table_name").isin(*layout.tables))
+        if len(shared) < len(stack.layouts):
+            rows = rows.where(F.col("table_name").isin([table for layout in shared for table in layout.tables]))
         return rows.selectExpr(first, "source_folder", "table_name", *rest, *self.extra_columns)

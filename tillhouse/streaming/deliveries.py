@@ -1,83 +1,109 @@
-"""Loading deliveries as they arrive.
+"""Loading deliveries as they arrive, as rows in an inbox of Parquet files or as files in the landing folder.
 
-The state of this stream is the warehouse itself. Each batch is one commit, and the delivery log makes a batch that
-is handed over twice a no-op. A delivery is known by its ``delivery_seq``, so a reused file name is simply new.
+The state of this stream is the warehouse itself. Each batch is one commit, and the delivery log makes a batch that is
+handed over twice a no-op. A reused file name is simply a new delivery. Delivered bytes are not copied: the rare load
+that needs an earlier file again finds it where it arrived.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Protocol
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.file_format import TILL_FORMAT, FileFormat
-from tillhouse.jobs.compaction import compact_if_due
-from tillhouse.jobs.loading import stage_deliveries
-from tillhouse.operators.inventory import FILE_IN_RUN, is_queued, marked_names
-from tillhouse.sources.deliveries import DeliveryTable
-from tillhouse.sources.schemas import CHANGES, DELIVERY_LOG, EXPORT_FILES, Table
-from tillhouse.sources.versioned import ATTEMPT, Snapshot, version_of
+from tillhouse.jobs.late_markers import loaded_too_soon, stage_reload
+from tillhouse.jobs.loading import BeforeCommit, stage_listing, unhandled
+from tillhouse.operators.inventory import marked_names
+from tillhouse.sources.deliveries import Deliveries, DeliveryTable
+from tillhouse.sources.landing import open_landing
+from tillhouse.sources.schemas import EXPORT_FILES
 from tillhouse.sources.warehouse import Update, Warehouse
-from tillhouse.streaming.runner import start
+from tillhouse.streaming.runner import read_inbox, start
 
-#: Every delivery that the stream has taken, with its bytes.
-ARRIVALS = Table("arrivals", EXPORT_FILES.schema)
 
+class Arrivals(Protocol):
+    """A place at which deliveries arrive, in ``delivery_seq`` order."""
 
-def start_loading(
-    deliveries: DataFrame,
-    warehouse: Warehouse,
-    interval: str | None = None,
-    file_format: FileFormat = TILL_FORMAT,
-    before_commit: Callable[[Update], None] | None = None,
-) -> StreamingQuery:
-    """Load a stream of delivered files, which must arrive in ``delivery_seq`` order.
+    def stream(self) -> DataFrame:
+        """A stream that has a batch whenever something may have arrived."""
+
+    def of_batch(self, batch: DataFrame) -> Deliveries:
+        """Deliveries that include all which are new with that batch."""
+
+    def so_far(self) -> Deliveries:
+        """All deliveries that are still there."""
+
+
+@dataclass(frozen=True)
+class Inbox:
+    """A folder in which Parquet files with rows of ``export_files`` appear."""
+
+    spark: SparkSession
+    folder: str
+
+    def stream(self) -> DataFrame:
+        return read_inbox(self.spark, self.folder, EXPORT_FILES.schema)
+
+    def of_batch(self, batch: DataFrame) -> Deliveries:
+        return DeliveryTable(batch)
 
-    ``before_commit`` may add tables of its own to each batch's commit.
+    def so_far(self) -> Deliveries:
+        return DeliveryTable(self.spark.read.schema(EXPORT_FILES.schema).parquet(self.folder, recursiveFileLookup=True))
+
+
+@dataclass(frozen=True)
+class LandingFolder:
+    """The folder in which the tills' own files land.
+
+    Spark's file stream sees neither empty files, as markers are, nor names that start with an underscore. So the
+    stream only keeps time, and at each tick the executors list the folder.
     """
 
-    def load(batch: DataFrame, _: int) -> None:
-        load_batch(batch, warehouse, file_format, before_commit)
+    spark: SparkSession
+    folder: str
+
+    def stream(self) -> DataFrame:
+        return self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+
+    def of_batch(self, batch: DataFrame) -> Deliveries:
+        return self.so_far()
 
-    return start(warehouse.spark, deliveries.writeStream.foreachBatch(load), warehouse.root, interval)
+    def so_far(self) -> Deliveries:
+        return open_landing(self.spark, self.folder)
 
 
-def load_batch(
-    batch: DataFrame,
+def start_loading(
+    arrivals: Arrivals,
     warehouse: Warehouse,
+    interval: str | None = None,
     file_format: FileFormat = TILL_FORMAT,
-    before_commit: Callable[[Update], None] | None = None,
-) -> None:
-    """Commit one batch of deliveries, with the same result wherever the stream was cut.
+    before_commit: BeforeCommit | None = None,
+) -> StreamingQuery:
+    """Keep the warehouse current with what arrives. The result is the same wherever the stream is cut into batches."""
 
-    A cut can fall between a file and the marker which says to skip it. The file has then been loaded already, so
-    this commit is built on the version before that one, and takes all arrivals since then once more.
-    """
-    latest = warehouse.view().snapshot
-    too_soon = _first_commit_of_marked_files(batch, latest)
-    update = warehouse.begin(warehouse.view(too_soon).snapshot.built_on if too_soon else latest.version)
-    undone = latest.attempts_since(ARRIVALS, update.attempt.base)
-    if set(latest.attempts_since(CHANGES, update.attempt.base)) - set(undone):
-        raise RuntimeError("a late marker would undo changes that were not made by this stream")
-
-    again = latest.read_attempts(ARRIVALS, undone).drop(ATTEMPT)
-    arrivals = again.unionByName(batch).dropDuplicates(["delivery_seq"]) if undone else batch
-    update.attempt.append(ARRIVALS, arrivals)
-    if stage_deliveries(update, DeliveryTable(update.attempt.written(ARRIVALS)), file_format):
+    def commit(update: Update) -> None:
         if before_commit:
             before_commit(update)
         update.commit()
-        compact_if_due(warehouse)
-
-
-def _first_commit_of_marked_files(batch: DataFrame, latest: Snapshot) -> int | None:
-    """The first version that loaded a file which the batch's markers declare handled, if there is one."""
-    first_run = marked_names(batch).agg(F.min("run_id")).first()[0] if latest.attempts(DELIVERY_LOG) else None
-    if first_run is None:
-        return None
-    log = latest.read_attempts(DELIVERY_LOG)
-    loaded_too_soon = log.where(is_queued() & (F.col("run_id") >= first_run)).join(marked_names(batch), FILE_IN_RUN)
-    first_attempt = loaded_too_soon.agg(F.min(ATTEMPT)).first()[0]
-    return version_of(first_attempt) if first_attempt else None
+
+    def load(batch: DataFrame, _: int) -> None:
+        deliveries = arrivals.of_batch(batch)
+        listing = unhandled(deliveries, warehouse.view())
+        if listing.isEmpty():
+            return
+        marked = marked_names(listing)
+        for version, sources in loaded_too_soon(warehouse.view(), marked):
+            update = warehouse.begin()
+            stage_reload(update, warehouse.view(version), sources, marked, arrivals.so_far(), file_format)
+            commit(update)
+        update = warehouse.begin()
+        stage_listing(update, deliveries, listing, update.before.snapshot.version, file_format)
+        commit(update)
+
+    # The opening state gets a commit of its own, so that even a file of the first batch can be taken back without it.
+    if warehouse.opening_tables and warehouse.view().snapshot.version == 0:
+        warehouse.begin().commit()
+    return start(warehouse.spark, arrivals.stream().writeStream.foreachBatch(load), warehouse.root, interval)

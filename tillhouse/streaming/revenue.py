@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,14 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse import record_types as rt
 from tillhouse.file_format import TILL_FORMAT, FileFormat
 from tillhouse.functions.retail import TOTAL, document_total, has_type, is_selling, moment, sum_where
-from tillhouse.operators.changes import around_keys
-from tillhouse.operators.restatement import SALES_TABLE, revenue_movements
+from tillhouse.operators.joins import join_equal
+from tillhouse.operators.restatement import SALES_TABLE
 from tillhouse.operators.sales import SOURCE_DAY, daily_revenue
+from tillhouse.scratch import materialize
 from tillhouse.sources.schemas import Table
 from tillhouse.sources.tables import Tables
-from tillhouse.sources.versioned import MAX_PIECES, REMOVED
 from tillhouse.sources.warehouse import Update, Warehouse, WarehouseView
-from tillhouse.streaming.deliveries import start_loading
+from tillhouse.streaming.deliveries import Arrivals, start_loading
 from tillhouse.streaming.runner import LiveTable, start
 
 DAILY_REVENUE = Table(
@@ -32,6 +30,8 @@ HOURLY_REVENUE = Table(
     key=("source_folder", "hour_start"),
 )
 
+_STATED_AT = "revenue_stated_at"
+
 
 def revenue_mart(spark: SparkSession, root: str, opening: Tables | None = None) -> Warehouse:
     """A warehouse that keeps only the closings of receipts, which is all that it takes to correct revenue."""
@@ -39,33 +39,41 @@ def revenue_mart(spark: SparkSession, root: str, opening: Tables | None = None)
 
 
 def start_daily_revenue(
-    deliveries: DataFrame, warehouse: Warehouse, interval: str | None = None, file_format: FileFormat = TILL_FORMAT
+    arrivals: Arrivals, warehouse: Warehouse, interval: str | None = None, file_format: FileFormat = TILL_FORMAT
 ) -> StreamingQuery:
-    """Load a stream of files and keep the revenue per source and day current, in the same commits."""
-    restate = partial(restate_revenue, file_format=file_format)
-    return start_loading(deliveries, warehouse, interval, file_format, before_commit=restate)
+    """Load what arrives and keep the revenue per source and day current, in the same commits."""
+    return start_loading(arrivals, warehouse, interval, file_format, before_commit=restate_revenue)
 
 
 def read_daily_revenue(warehouse: WarehouseView) -> DataFrame:
     """The maintained figures: one row per source and day that has a sale. Before any batch, those of the store."""
-    if not warehouse.snapshot.attempts(DAILY_REVENUE):
+    if not warehouse.snapshot.has(DAILY_REVENUE):
         return daily_revenue(warehouse.store.table(SALES_TABLE))
-    return warehouse.snapshot.read(DAILY_REVENUE)
+    return warehouse.read(DAILY_REVENUE)
+
 
+def restate_revenue(update: Update) -> None:
+    """Move the figures by the sales that have changed since they were last written, by loads or by hand.
 
-def restate_revenue(update: Update, file_format: FileFormat = TILL_FORMAT) -> None:
-    """Add the new figures of the days that an update moves. The first time, and now and then, write them all."""
-    if not 0 < len(update.attempt.base.attempts(DAILY_REVENUE)) < MAX_PIECES:
-        update.attempt.rewrite(DAILY_REVENUE, daily_revenue(update.after.store.table(SALES_TABLE)))
+    Files that were written again hold their unchanged sales both before and after, so those cancel out.
+    """
+    now, stated_at = update.after, update.attempt.notes.get(_STATED_AT)
+    update.attempt.notes[_STATED_AT] = update.attempt.version
+    if stated_at is None:
+        update.merge(DAILY_REVENUE, daily_revenue(now.store.table(SALES_TABLE)))
         return
-    stored_sales = around_keys(update.before.store, update.changes).table(SALES_TABLE)
-    moved, old = revenue_movements(stored_sales, update.changes, file_format), read_daily_revenue(update.before)
-    figures = moved.join(old, [moved[column].eqNullSafe(old[column]) for column in SOURCE_DAY], "left").select(
-        *[moved[column] for column in SOURCE_DAY],
-        (moved["sale_count"] + F.zeroifnull(old["sale_count"])).alias("sale_count"),
-        (moved["revenue"] + F.zeroifnull(old["revenue"])).cast(TOTAL).alias("revenue"),
-    )
-    update.attempt.append(DAILY_REVENUE, figures.withColumn(REMOVED, F.col("sale_count") == 0))
+    then = update.warehouse.view(stated_at)
+    added, taken_back = (daily_revenue(a.since(b).store.table(SALES_TABLE)) for a, b in ((now, then), (then, now)))
+    moved = _summed(added.union(taken_back.select(*SOURCE_DAY, -F.col("sale_count"), -F.col("revenue"))))
+    moved = materialize(moved.where((F.col("sale_count") != 0) | (F.col("revenue") != 0)))
+    days = moved.select(SOURCE_DAY)
+    figures = _summed(moved.unionByName(join_equal(now.read(DAILY_REVENUE), days, "left_semi")))
+    update.merge(DAILY_REVENUE, figures.where(F.col("sale_count") > 0), days)
+
+
+def _summed(figures: DataFrame) -> DataFrame:
+    sums = [F.sum("sale_count").alias("sale_count"), F.sum("revenue").cast(TOTAL).alias("revenue")]
+    return figures.groupBy(SOURCE_DAY).agg(*sums)
 
 
 def hourly_revenue_table(spark: SparkSession, root: str) -> LiveTable:

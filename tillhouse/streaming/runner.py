@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillhouse.scratch import materialize
 from tillhouse.session import unless_set
 from tillhouse.sources.schemas import Table
-from tillhouse.sources.versioned import MAX_PIECES, VersionedTables
+from tillhouse.sources.versioned import Attempt, Snapshot
+
+#: The column that marks an upserted row as the removal of its key.
+REMOVED = "removed"
 
 _LAST_BATCH = "last_batch"
 # State that no watermark ever clears would outgrow the heap, where Spark keeps it by default.
@@ -40,27 +46,25 @@ def start(spark: SparkSession, writer: DataStreamWriter, root: str, interval: st
 
 
 class LiveTable:
-    """A table with one row per key, to which each batch adds only the rows that it changes."""
+    """A table with one row per key, of which each batch rewrites only the files that it changes."""
 
     def __init__(self, spark: SparkSession, root: str, table: Table) -> None:
-        self._versions = VersionedTables(spark, root)
+        self._latest = partial(Snapshot.open, spark, root)
         self._table = table
 
     def read(self) -> DataFrame:
         """The rows as of the last finished batch."""
-        return self._versions.snapshot().read(self._table)
+        return self._latest().read(self._table)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Put rows in place of those with their keys; one with ``removed`` set deletes its key. Safe to repeat."""
-        attempt = self._versions.begin()
-        attempt.append(self._table, rows)
+        attempt, rows = Attempt(self._latest()), materialize(rows)
+        staying = rows.where(~F.col(REMOVED).eqNullSafe(True)).drop(REMOVED) if REMOVED in rows.columns else rows
+        attempt.merge(self._table, staying, rows.select(*self._table.key))
         attempt.notes[_LAST_BATCH] = batch_id
-        if len(attempt.commit().attempts(self._table)) >= MAX_PIECES:
-            tidying = self._versions.begin()
-            tidying.rewrite(self._table, self.read())
-            tidying.commit()
+        attempt.commit()
 
     def update_once(self, changes_to: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
         """Upsert what follows from the current rows, unless this batch has been taken before."""
-        if batch_id > self._versions.snapshot().notes.get(_LAST_BATCH, -1):
+        if batch_id > self._latest().notes.get(_LAST_BATCH, -1):
             self.upsert(changes_to(self.read()), batch_id)

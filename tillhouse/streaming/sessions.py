@@ -19,8 +19,7 @@ from tillhouse.operators.documents import sales
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.scratch import materialize
 from tillhouse.sources.schemas import Table
-from tillhouse.sources.versioned import REMOVED
-from tillhouse.streaming.runner import LiveTable, start
+from tillhouse.streaming.runner import REMOVED, LiveTable, start
 
 #: A longer pause between two sales ends a session.
 MAX_PAUSE = timedelta(minutes=30)
@@ -54,7 +53,7 @@ def session_changes(sessions: DataFrame, new_sales: DataFrame) -> DataFrame:
     """The sessions that new sales create or extend, and a removal for each old one that has become part of another.
 
     Sales in the same half hour always share a session, so they are summed first. The window that follows then sees
-    at most 48 rows per cashier and day, however many sales that cashier code has.
+    at most 48 rows per cashier and day that the batch spans, however many sales that cashier code has.
     """
     spells = materialize(
         new_sales.groupBy(*_CASHIER, time_slot(F.col("sold_at"), MAX_PAUSE).alias("slot"))
@@ -66,11 +65,16 @@ def session_changes(sessions: DataFrame, new_sales: DataFrame) -> DataFrame:
         )
         .drop("slot")
     )
-    touched = sessions.join(broadcast_if_small(spells.select(_CASHIER).distinct()), _CASHIER, "left_semi")
+    pause = F.lit(MAX_PAUSE)
+    reach = spells.groupBy(_CASHIER).agg(
+        (F.min("first_sale_at") - pause).alias("reach_from"), (F.max("last_sale_at") + pause).alias("reach_to")
+    )
+    in_reach = (F.col("last_sale_at") >= F.col("reach_from")) & (F.col("first_sale_at") <= F.col("reach_to"))
+    touched = sessions.join(broadcast_if_small(reach), _CASHIER).where(in_reach).select(sessions.columns)
     pieces = touched.withColumn("is_new", F.lit(False)).unionByName(spells.withColumn("is_new", F.lit(True)))
 
     in_order = Window.partitionBy(_CASHIER).orderBy("first_sale_at", "is_new")
-    busy_until = F.max("last_sale_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(MAX_PAUSE)
+    busy_until = F.max("last_sale_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + pause
     session = Window.partitionBy(*_CASHIER, "session_start")
     opens, absorbed = F.col("opens"), ~F.col("is_new") & (F.col("first_sale_at") > F.col("session_start"))
     return (
