@@ -9,6 +9,9 @@ REPORT_COLUMNS = {
     "base_document_chains": """
         source_folder string, cash_register_code bigint, document_number bigint, root_document_number bigint,
         depth bigint, status string""",
+    "bonus_liability": """
+        counter_type_code bigint, counter_code bigint, credited decimal(28,6), used decimal(28,6),
+        uncovered decimal(28,6), expired decimal(28,6), outstanding decimal(28,6)""",
     "bonus_movements": """
         source_folder string, transaction_id_unique bigint, transaction_type bigint, counter_type_code bigint,
         counter_code bigint, change decimal(18,6), expired decimal(18,6), balance decimal(28,6)""",

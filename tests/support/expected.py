@@ -7,8 +7,8 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
 from datetime import date
 
-from tests.support.model import FAILED, LOAD_FAULTS, RECOVERED, Stored, World
-from tillhouse.layouts import DOCUMENT, LAYOUT_OF_TABLE
+from tests.support.model import FAILED, LOAD_FAULTS, RECOVERED, Stored, World, parse_value
+from tillhouse.layouts import DOCUMENT, ID, LAYOUT_OF_TABLE, Kind
 
 
 def grouped(items: Iterable, key: Callable) -> dict:
@@ -239,6 +239,33 @@ def export_reload_round_trip(world: World):
             yield *key, day, line_no, Stored(stored.values | zeros).line
 
 
+def bonus_liability(world: World, today: date = date(2025, 3, 3)):
+    def limit(row: dict, column: str, default: date) -> date:
+        value = parse_value(row[column] or "", Kind.DATE)
+        return value if row["transaction_type"] == 9 and isinstance(value, date) else default
+
+    def order(row: dict) -> tuple:
+        moment = f"{row['transaction_date']} {row['transaction_time']}" if row["transaction_time"] else ""
+        return moment, row["source_folder"], row[ID], row["transaction_type"]
+
+    moves = [row for row in world.tables["tx_other"] if row["transaction_type"] in (9, 10, 32, 33)]
+    moves = [row for row in moves if row["counter_code"] is not None and (row["transaction_date"] or today) < today]
+    for counter, rows in grouped(moves, lambda row: (row["counter_type_code"], row["counter_code"])).items():
+        lots, credited, uncovered = [], 0, 0
+        for row in sorted(rows, key=order):
+            amount = abs(row["bonus_amount" if row["transaction_type"] in (9, 10) else "payment_amount"] or 0)
+            if row["transaction_type"] in (9, 33):
+                lots.append([amount, limit(row, "activation_date", date.min), limit(row, "expiration_date", date.max)])
+                credited += amount
+                continue
+            for lot in lots:
+                taken = min(amount, lot[0]) if lot[1] <= row["transaction_date"] < lot[2] else 0
+                lot[0], amount = lot[0] - taken, amount - taken
+            uncovered += amount
+        left, expired = sum(lot[0] for lot in lots), sum(lot[0] for lot in lots if lot[2] <= today)
+        yield *counter, credited, credited - left, uncovered, expired, left - expired
+
+
 def export_range(world: World):
     identity = ["source_folder", "transaction_id_unique", "transaction_date", "transaction_time", "document_number"]
     columns = [*identity, "reserved_12", "customer_card_numbers", "external_comment"]

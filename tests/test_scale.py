@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import Window
@@ -11,13 +12,16 @@ from pyspark.sql import functions as F
 
 from tests.support import expected
 from tests.support.compare import assert_matches_sql, assert_same_rows
-from tests.support.tables import record, sample_folder, write_tables
+from tests.support.model import World
+from tests.support.tables import read_tables, record, sample_folder, write_tables
 from tillhouse import scratch
 from tillhouse.operators.batch import Batch
+from tillhouse.operators.bonus_lots import bonus_balances
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.operators.lists import with_each_head
 from tillhouse.operators.ordered import nulls_last, with_highest_before, with_position, with_running_sum, with_slice
 from tillhouse.plans import audits, deliveries, exports, loads, loyalty, runs, sales
+from tillhouse.sources.tables import TableFolder
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -77,6 +81,22 @@ def test_one_source_may_hold_most_twins(spark, tmp_path):
     assert_matches_sql(audits.cross_source_duplicates(spark, data), "tillhouse.plans", "cross_source_duplicates", data)
 
 
+@pytest.mark.parametrize("block_bits", [4, 14])
+def test_a_hot_bonus_counter_is_settled_exactly_from_blocks_of_lots(spark, tmp_path, block_bits):
+    def movement(id_: int) -> dict:
+        day = date(2025, 2, 24) + timedelta(rng.randrange(8))
+        begins, ends = (f"{day + timedelta(rng.choice(days)):%d.%m.%Y}" for days in ([0, 0, 2], [1, 3, 30]))
+        values = {"activation_date": begins, "expiration_date": rng.choice([ends, ends, "never"])}
+        values |= dict.fromkeys(["bonus_amount", "payment_amount"], rng.randint(-9, 9))
+        values |= {"transaction_date": day, "transaction_time": f"1{id_ % 9}:00:00" if id_ % 97 else None}
+        return record(rng.choice([9, 9, 9, 9, 33, 10, 32, 32]), id_, counter_code=max(1, id_ % 2 * id_ % 99), **values)
+
+    rng = random.Random(8)
+    data = write_tables(tmp_path, records=[movement(id_) for id_ in range(2000)])
+    balances = bonus_balances(TableFolder(spark, data).tx_other, date(2025, 3, 3), block_bits)
+    assert_same_rows(balances, expected.bonus_liability(World(read_tables(data))))
+
+
 def test_the_change_feed_is_the_same_when_a_key_might_not_fit_in_a_task(spark, awkward, awkward_world, monkeypatch):
     monkeypatch.setattr(Batch, "most_commits_of_a_source", lambda _: 10**9)
     assert_same_rows(loads.record_change_history(spark, awkward), expected.record_change_history(awkward_world))

@@ -20,8 +20,9 @@ PHONE_PREFIXES = ["@", "#", "$"]
 #: The tills' card status codes.
 CARD_STATUSES = {"inactive": 0, "active": 1, "redeemed": 2}
 GIFT_CARD_TYPE = 1
-
-_HISTORY_ORDER = ["moment", "source_folder", ID, "transaction_type"]
+COUNTER = ["counter_type_code", "counter_code"]
+#: The order of a counter's or a card's records across all shops.
+HISTORY_ORDER = ["moment", "source_folder", ID, "transaction_type"]
 
 
 def card_uses(documents: DataFrame) -> DataFrame:
@@ -45,34 +46,33 @@ def card_activity(documents: DataFrame) -> DataFrame:
     )
 
 
-def bonus_statements(others: DataFrame) -> DataFrame:
-    """Every movement of every bonus counter, with the balance after it across all shops.
+def bonus_changes(others: DataFrame) -> DataFrame:
+    """The records that move a bonus counter, with their ``change`` and ``moment``.
 
     Tills sign these amounts differently, so the record type alone gives the direction.
     """
     is_accrual_or_refund = has_type(rt.BONUS_ACCRUAL, rt.BONUS_REFUND)
     size = F.abs(F.when(is_accrual_or_refund, amount("bonus_amount")).otherwise(amount("payment_amount")))
-    counter = ["counter_type_code", "counter_code"]
-    movements = others.where(
+    change = F.when(has_type(rt.BONUS_ACCRUAL, rt.BONUS_PAYMENT_REVERSAL), size).otherwise(-size)
+    return others.where(
         has_type(rt.BONUS_ACCRUAL, rt.BONUS_REFUND, rt.BONUS_PAYMENT, rt.BONUS_PAYMENT_REVERSAL)
         & F.col("counter_code").isNotNull()
-    ).select(
-        "source_folder",
-        ID,
-        "transaction_type",
-        *counter,
-        F.when(has_type(rt.BONUS_ACCRUAL, rt.BONUS_PAYMENT_REVERSAL), size).otherwise(-size).alias("change"),
-        F.when(has_type(rt.BONUS_REFUND), amount("reserved_20")).otherwise(0).cast(AMOUNT).alias("expired"),
-        moment().alias("moment"),
-    )
-    with_balance = with_running_sum(materialize(movements), counter, _HISTORY_ORDER, "balance", F.col("change"))
+    ).withColumns({"change": change, "moment": moment()})
+
+
+def bonus_statements(others: DataFrame) -> DataFrame:
+    """Every movement of every bonus counter, with the balance after it across all shops."""
+    expired = F.when(has_type(rt.BONUS_REFUND), amount("reserved_20")).otherwise(0).cast(AMOUNT).alias("expired")
+    shown = ["source_folder", ID, "transaction_type", *COUNTER, "change", expired]
+    movements = materialize(bonus_changes(others).select(*shown, "moment"))
+    with_balance = with_running_sum(movements, COUNTER, HISTORY_ORDER, "balance", F.col("change"))
     return with_balance.withColumn("balance", F.col("balance").cast(TOTAL)).drop("moment")
 
 
 def card_states(others: DataFrame) -> DataFrame:
     """Each card's current status and validity and, for a gift card, the balance last reported since its issue."""
     is_status = has_type(rt.CARD_STATUS)
-    place = F.struct(*_HISTORY_ORDER)
+    place = F.struct(*HISTORY_ORDER)
     status_place, counter_place = F.when(is_status, place), F.when(~is_status, place)
     per_card = (
         others.where(has_type(rt.CARD_STATUS, rt.COUNTER_CHANGE))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.frames import save_table
-from tillhouse.operators import loyalty, sketches
+from tillhouse.operators import bonus_lots, loyalty, sketches
 from tillhouse.scratch import new_folder
 from tillhouse.sources.warehouse import open_tables
 
@@ -20,6 +22,11 @@ def bonus_movements(spark: SparkSession, data: str) -> DataFrame:
     return loyalty.bonus_statements(open_tables(spark, data).tx_other)
 
 
+def bonus_liability(spark: SparkSession, data: str, today: date = date(2025, 3, 3)) -> DataFrame:
+    """How much bonus each counter has used, has lost to expiry and is still owed."""
+    return bonus_lots.bonus_balances(open_tables(spark, data).tx_other, today)
+
+
 def card_state(spark: SparkSession, data: str) -> DataFrame:
     """Each discount or gift card's current status, validity and gift balance."""
     return loyalty.card_states(open_tables(spark, data).tx_other)
