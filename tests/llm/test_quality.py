@@ -101,7 +101,7 @@ def test_the_classifier_is_right_on_held_out_sample_documents(spark):
         np.mean([row["predicted"] == label for row in rows if row["held_out"] and quality.get(row["doc_id"]) == label])
         for label in (0, 1)
     ]
-    assert np.mean(recalls) > 0.85
+    assert min(recalls) > 0.9
 
 
 def test_without_examples_both_models_are_undecided(spark):

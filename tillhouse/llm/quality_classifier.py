@@ -42,7 +42,7 @@ def fit_quality_classifier(
     features = positive.above(unlabelled)
     is_trusted = np.arange(features.n_rows) < positive.n_rows
     prior = estimate_prior(features, is_trusted)
-    model = minimize(features, lambda margins: _risk_slopes(margins, is_trusted, prior), 2 * STEPS)
+    model = minimize(features, lambda margins: _risk_slopes(margins, is_trusted, prior))
     return QualityClassifier(model, prior)
 
 
@@ -77,18 +77,18 @@ def estimate_prior(features: Features, is_trusted: np.ndarray) -> float:
     trusted_above, unlabelled_above = (1 - np.searchsorted(sample, samples[0]) / len(sample) for sample in samples)
     slack = sum(np.sqrt(np.log(4 / _PRIOR_FAILURE_CHANCE) / (2 * len(sample))) for sample in samples)
     best = np.argmin((unlabelled_above + slack) / trusted_above)
-    return float(min(unlabelled_above[best] / trusted_above[best], 1.0))
+    one_row = 1 / len(samples[1])
+    return float(np.clip(unlabelled_above[best] / trusted_above[best], one_row, 1 - one_row))
 
 
 def _risk_slopes(margins: np.ndarray, is_trusted: np.ndarray, prior: float) -> np.ndarray:
-    """The slopes of the non-negative risk estimator with the logistic loss (Kiryo et al., 2017).
+    """The slopes of the non-negative risk estimator with the sigmoid loss (Kiryo et al., 2017).
 
-    The risk on bad documents is that of calling all unlabelled ones bad, less the part that the good ones among
-    them contribute. Only overfitting can make this difference negative, and then the step raises it again.
+    The loss on bad documents is that of calling all unlabelled ones bad, less the part that the good ones among them
+    contribute. Only overfitting can make this difference negative, and then the step raises it again. The mean losses
+    of the two classes count equally (Su et al., 2021), or a small share of bad documents would hardly be learnt.
     """
-    as_good = is_trusted * prior / is_trusted.sum()
-    as_bad = ~is_trusted / (~is_trusted).sum() - as_good
+    as_good = is_trusted / is_trusted.sum()
+    as_bad = (~is_trusted / (~is_trusted).sum() - prior * as_good) / (1 - prior)
     scores = sigmoid(margins)
-    if as_bad @ np.logaddexp(0, margins) < 0:
-        return -as_bad * scores
-    return as_good * (scores - 1) + as_bad * scores
+    return (as_bad - as_good if as_bad @ scores >= 0 else -as_bad) * scores * (1 - scores)
