@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import as_strings, code_points, scramble
@@ -59,15 +59,15 @@ def _staying_lines(docs: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _first_occurrences(texts: DataFrame, max_edits: int) -> DataFrame:
-    """The earliest ``place`` of each distinct line, and its ``anchors``. Only digests are shuffled, never lines."""
+    """The earliest ``place`` of each distinct line, and its ``anchors``. Lines are shuffled as 128-bit hashes."""
     line = F.col("line")
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     measured = lines.where(line.rlike(_NOT_WHITE_SPACE)).withColumn("length", F.length(line))
-    digest, place = F.unhex(F.sha2(line, 256).substr(1, 32)), F.struct("document", "line_no").alias("place")
-    anchors = _anchors(line, F.col("length"), max_edits).alias("anchors")
+    digest = [F.xxhash64(F.lit(half), line).alias(half) for half in ("high", "low")]
+    place, anchors = F.struct("document", "line_no"), _anchors(line, F.col("length"), max_edits)
     return (
-        measured.select(digest.alias("digest"), F.struct(place, anchors).alias("occurrence"))
-        .groupBy("digest")
+        measured.select(*digest, F.struct(place.alias("place"), anchors.alias("anchors")).alias("occurrence"))
+        .groupBy("high", "low")
         .agg(F.min("occurrence").alias("first"))
         .select("first.*")
     )
@@ -105,12 +105,8 @@ def _sharing_an_anchor(firsts: DataFrame, max_edits: int) -> DataFrame:
         .agg(F.count("*").alias("holders"), F.min("probe").alias("first_probe"))
         .where((F.col("holders") > 1) & (F.col("first_probe") <= max_edits))
     )
-    return _holding(anchors.drop("probe"), shared, "anchor")
-
-
-def _holding(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is wanted. Spark's estimates miss that a line has many keys, so it must not broadcast."""
-    return lookup(rows, wanted.select(key).hint("merge"), [key], "left_semi")
+    # Spark's size estimate misses that a line has many anchors, so it must not choose to broadcast them.
+    return lookup(anchors.drop("probe"), shared.select("anchor").hint("merge"), ["anchor"], "left_semi")
 
 
 def _by_document(places: DataFrame) -> DataFrame:
@@ -136,13 +132,10 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
 
     schema = f"place {lines.schema['place'].dataType.simpleString()}, variant BIGINT"
     variants = map_batches(lines, lambda batches: _emit_variants(batches, max_edits), schema)
-    shared = variants.groupBy("variant").count().where(F.col("count") > 1)
-    matches = stash(_holding(variants, shared, "variant"))
-    earliest = matches.groupBy("variant").agg(F.min("place").alias("earlier"))
-    candidates = lookup(matches, earliest, ["variant"]).where(F.col("earlier") < F.col("place"))
+    # No variant is hot: the lines that share one are all different, yet differ only in what fills its gaps.
+    joined = variants.withColumn("earlier", F.min("place").over(Window.partitionBy("variant")))
     return (
-        candidates.select("place", "earlier")
-        .distinct()
+        stash(joined.where(F.col("earlier") < F.col("place")).select("place", "earlier").distinct())
         .join(lines, "place")
         .join(lines.toDF("earlier", "earlier_line"), "earlier")
         .where(text_function(lines.sparkSession, verify, "near BOOLEAN")("line", "earlier_line")["near"])
