@@ -1,8 +1,6 @@
 """Tables of counts under 64-bit hashes: summed by Spark, stored as sorted arrays, and memory-mapped by workers.
 
-A table is cut into shards by hash range, so shards are even however skewed the counts are. A shard is one Arrow file
-with the sorted ``keys``, a ``directory`` that says where each small range of keys begins, and for each key one of
-``codes`` into a ``codebook`` of the few distinct rows of counts.
+A table is cut into shards by hash range, so shards are even however skewed the counts are. A shard is one Arrow file.
 """
 
 from __future__ import annotations
@@ -12,14 +10,16 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import GOLDEN_GAMMA, as_bytes, dense_ids, list_array, offsets_of, opens_run, scramble
+from tillhouse.llm.arrays import GOLDEN_GAMMA, dense_ids, list_array, offsets_of, opens_run, scramble
 from tillhouse.llm.tasks import Batches, map_batches
 from tillhouse.sources.file_tasks import open_root
 from tillhouse.sources.hadoop import Folder
@@ -52,12 +52,57 @@ def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def sum_columns(inverse: np.ndarray, columns: Sequence[np.ndarray], size: int) -> np.ndarray:
     """A row for each of ``size`` keys, with the sum of each column over the entries that ``inverse`` gives the key."""
-    sums = np.empty((size, len(columns)))
+    sums = np.empty((size, len(columns)), order="F")
     for index, column in enumerate(columns):
         sums[:, index] = np.bincount(inverse, column, size)
     return sums
 
 
+class _Shard(NamedTuple):
+    """Sorted keys with their rows of counts. A key's leading bits follow from its place, so only the rest is stored."""
+
+    #: One number: how many bits of a key are its remainder.
+    shift: np.ndarray
+    #: For each value of the leading bits, where its few keys begin.
+    directory: np.ndarray
+    #: The remainders, each in as few whole bytes as it takes, and eight bytes of padding.
+    remainders: np.ndarray
+    #: For each key, its row in ``codebook``, which holds the few distinct rows of counts one after the other.
+    codes: np.ndarray
+    codebook: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, values: np.ndarray, key_range: int) -> _Shard:
+        shift = min((key_range * _KEYS_PER_DIRECTORY_ENTRY // max(len(keys), 1)).bit_length() - 1, 63)
+        leading = (keys >> np.uint64(shift)).view(np.int64)
+        directory = offsets_of(np.bincount(leading, minlength=(key_range >> shift) + 1))
+        remainders = np.append(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : -(-shift // 8)], np.zeros(8, "u1"))
+
+        row_hashes = np.zeros(len(keys), np.uint64)
+        for column in values.T:
+            row_hashes = scramble(row_hashes + column.astype(np.uint64) + GOLDEN_GAMMA)
+        codes = dense_ids(row_hashes)
+        example = np.empty(codes.max(initial=-1) + 1, np.int64)
+        example[codes] = np.arange(len(keys))
+        directory, codes = (array.astype(np.min_scalar_type(array.max(initial=0))) for array in (directory, codes))
+        return cls(np.array([shift], np.uint64), directory, remainders, codes, values[example].ravel())
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The indices of those of ``keys`` that are there, and their codes."""
+        shift = int(self.shift[0])
+        stored = np.ndarray(len(self.codes) + 1, "<u8", self.remainders, strides=-(-shift // 8))
+        leading, mask = (keys >> np.uint64(shift)).view(np.int64), np.uint64((1 << shift) - 1)
+        at, end, wanted = self.directory[leading].astype(np.int64), self.directory[1:][leading], keys & mask
+        found = stored[at] & mask
+        searching = np.flatnonzero((found < wanted) & (at < end))
+        while len(searching):
+            at[searching] = further = at[searching] + 1
+            found[searching] = met = stored[further] & mask
+            searching = searching[(met < wanted[searching]) & (further < end[searching])]
+        hits = np.flatnonzero((found == wanted) & (at < end))
+        return hits, self.codes[at[hits]].astype(np.int64)
+
+
 @dataclass(frozen=True)
 class HashTable:
     """Names a stored table. It is small enough to travel with any task."""
@@ -69,19 +114,11 @@ class HashTable:
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Look up sorted ``keys``: rows of counts, and the number of each key's row. Row 0, all zero, means absent."""
         codebooks, codes, known = [np.zeros((1, self.width))], np.zeros(len(keys), np.int64), 1
-        for shard, part in self._by_shard(keys):
-            stored, directory, stored_codes, codebook = _mapped(f"{self._mounted_at()}/{shard}.arrow")
-            if not len(stored):
-                continue
-            wanted = keys[part]
-            at = directory[self._directory_entries(wanted, shard, len(directory))].astype(np.int64)
-            searching = np.flatnonzero((stored.take(at, mode="clip") < wanted) & (wanted <= stored[-1]))
-            while len(searching):
-                at[searching] += 1
-                searching = searching[stored[at[searching]] < wanted[searching]]
-            is_there = stored.take(at, mode="clip") == wanted
-            codes[part] = (stored_codes.take(at, mode="clip").astype(np.int64) + known) * is_there
-            codebooks.append(codebook.reshape(-1, self.width))
+        for number, part in self._by_shard(keys):
+            shard = _mapped(f"{self._mounted_at()}/{number}.arrow")
+            hits, own_codes = shard.find(keys[part] - np.uint64(number * self._keys_per_shard))
+            codes[part][hits] = own_codes + known
+            codebooks.append(shard.codebook.reshape(-1, self.width))
             known += len(codebooks[-1])
         return np.concatenate(codebooks), codes
 
@@ -94,72 +131,55 @@ class HashTable:
         bounds = np.append(starts, len(keys))
         return ((int(shard), slice(*bounds[shard : shard + 2])) for shard in np.flatnonzero(np.diff(bounds)))
 
-    def _directory_entries(self, keys: np.ndarray, shard: int, n_entries: int) -> np.ndarray:
-        within_shard = keys - np.uint64(shard * self._keys_per_shard)
-        return (within_shard // np.uint64(-(-self._keys_per_shard // n_entries))).view(np.int64)
-
     def _mounted_at(self) -> str:
         if self.uri.startswith(_LOCAL_SCHEME):
             return self.uri.removeprefix(_LOCAL_SCHEME)
         return SparkFiles.get(os.path.basename(self.uri))
 
     def _packed(self, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-        """Partial counts as one compressed block for each shard. Keys go as differences, byte plane by byte plane."""
-        blocks = {"shard": [], "size": [], "block": []}
+        """Partial counts as one compressed block for each shard.
+
+        Keys go as differences, byte plane by byte plane, and counts column by column, in single precision as long as
+        that holds whole numbers exactly.
+        """
+        columns = values.T.astype(np.float32 if values.max(initial=0) < 1 << 24 else np.float64, order="C")
+        blocks, compress = {"shard": [], "keys": [], "counts": []}, zstandard.ZstdCompressor(level=1).compress
         for shard, part in self._by_shard(keys):
             planes = np.diff(keys[part], prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T
             blocks["shard"].append(shard)
-            blocks["size"].append(planes.shape[1])
-            blocks["block"].append(pa.compress(planes.tobytes() + values[part].tobytes(), "zstd", asbytes=True))
-        return pa.record_batch(blocks, pa.schema({"shard": pa.int64(), "size": pa.int64(), "block": pa.binary()}))
-
-    def _unpacked(self, blocks: pa.Table) -> Counts:
-        offsets = offsets_of(blocks["size"].to_numpy())
-        keys, values = np.empty(offsets[-1], np.uint64), np.empty((offsets[-1], self.width))
-        for start, stop, block in zip(offsets, offsets[1:], as_bytes(blocks["block"].combine_chunks())):
-            if size := int(stop - start):
-                raw = np.frombuffer(pa.decompress(block, 8 * size * (1 + self.width), "zstd"), np.uint8)
-                np.cumsum(raw[: 8 * size].reshape(8, size).T.copy().view(np.uint64), out=keys[start:stop])
-                values[start:stop] = raw[8 * size :].view(np.float64).reshape(size, self.width)
-        return keys, values
-
-    def _write_shard(self, shard: int, blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """Sum a shard's blocks and store them. Returns its codebook, and how many keys have each row of it.
-
-        The file appears by a rename, and a repeated attempt writes the same bytes.
-        """
-        keys, values = self._unpacked(blocks)
-        keys, inverse = distinct_keys(keys)
-        values = sum_columns(inverse, values.T, len(keys))
-        np.rint(values, out=values)
-        row_hashes = np.zeros(len(keys), np.uint64)
-        for column in values.T:
-            row_hashes = scramble(row_hashes + column.astype(np.uint64) + GOLDEN_GAMMA)
-        codes = dense_ids(row_hashes)
-        uses = np.bincount(codes)
-        example = np.empty(len(uses), np.int64)
-        example[codes] = np.arange(len(keys))
-
-        n_entries = len(keys) // _KEYS_PER_DIRECTORY_ENTRY + 1
-        directory = offsets_of(np.bincount(self._directory_entries(keys, shard, n_entries), minlength=n_entries))[:-1]
-        arrays = {
-            "keys": keys,
-            "directory": directory.astype(np.min_scalar_type(len(keys))),
-            "codes": codes.astype(np.min_scalar_type(len(uses))),
-            "codebook": values[example].ravel(),
-        }
-        batch = pa.record_batch({name: list_array([len(array)], array) for name, array in arrays.items()})
-        files, draft = open_root(self.uri), f"_{shard}-{uuid.uuid4().hex}"
+            blocks["keys"].append(compress(planes.tobytes()))
+            blocks["counts"].append(compress(columns[:, part].tobytes()))
+        return pa.record_batch(blocks, pa.schema({"shard": pa.int32(), "keys": pa.binary(), "counts": pa.binary()}))
+
+    def _summed(self, blocks: pa.Table) -> Counts:
+        """The distinct keys of a shard's blocks, with their counts summed and rounded."""
+        keys, columns = [np.empty(0, np.uint64)], [np.empty((self.width, 0), np.float32)]
+        decompress, blocks = zstandard.ZstdDecompressor().decompress, blocks.drop_null()
+        for packed_keys, packed_counts in zip(blocks["keys"].to_pylist(), blocks["counts"].to_pylist()):
+            planes, counts = np.frombuffer(decompress(packed_keys), np.uint8).reshape(8, -1), decompress(packed_counts)
+            keys.append(np.cumsum(planes.T.copy().view(np.uint64)))
+            precision = len(counts) // (self.width * planes.shape[1])
+            columns.append(np.frombuffer(counts, f"f{precision}").reshape(self.width, -1))
+        keys, inverse = distinct_keys(np.concatenate(keys))
+        sums = sum_columns(inverse, np.hstack(columns), len(keys))
+        return keys, np.rint(sums, out=sums)
+
+    def _write_shard(self, number: int, blocks: pa.Table) -> _Shard:
+        """Sum a shard's blocks and store them. The file appears by a rename, so an attempt may be repeated."""
+        keys, values = self._summed(blocks)
+        shard = _Shard.of(keys - np.uint64(number * self._keys_per_shard), values, self._keys_per_shard)
+        batch = pa.record_batch({name: list_array([len(array)], array) for name, array in shard._asdict().items()})
+        files, draft = open_root(self.uri), f"_{number}-{uuid.uuid4().hex}"
         with files.open_output_stream(draft) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
             writer.write_batch(batch)
-        files.move(draft, f"{shard}.arrow")
-        return values[example], uses
+        files.move(draft, f"{number}.arrow")
+        return shard
 
 
 @lru_cache(_MAPPED_SHARDS)
-def _mapped(path: str) -> list[np.ndarray]:
+def _mapped(path: str) -> _Shard:
     with pa.memory_map(path) as file:
-        return [column.values.to_numpy() for column in pa.ipc.open_file(file).get_batch(0).columns]
+        return _Shard(*[column.values.to_numpy() for column in pa.ipc.open_file(file).get_batch(0).columns])
 
 
 def build_table(
@@ -184,13 +204,14 @@ def build_table(
         return (table._packed(keys, values) for keys, values in count(batches))
 
     def store(blocks: pa.Table) -> pa.Table:
-        codebook, uses = table._write_shard(blocks["shard"][0].as_py(), blocks)
-        totals = uses @ summarize(codebook).astype(np.float64)
+        shard = table._write_shard(blocks["shard"][0].as_py(), blocks)
+        totals = np.bincount(shard.codes) @ summarize(shard.codebook.reshape(-1, width)).astype(np.float64)
         return pa.table({"index": np.arange(len(totals)), "total": totals})
 
-    every_shard = spark.range(table.n_shards).select("id", F.lit(0), F.lit(b""))
-    blocks = map_batches(rows, pack, "shard BIGINT, size BIGINT, block BINARY").union(every_shard)
-    summaries = blocks.groupBy("shard").applyInArrow(store, "index BIGINT, total DOUBLE")
+    every_shard = spark.range(table.n_shards).select(F.col("id").cast("int"), F.lit(None), F.lit(None))
+    blocks = map_batches(rows, pack, "shard INT, keys BINARY, counts BINARY").union(every_shard)
+    one_to_a_task = blocks.repartitionById(table.n_shards, F.col("shard"))
+    summaries = one_to_a_task.groupBy("shard").applyInArrow(store, "index BIGINT, total DOUBLE")
     totals = sorted(summaries.groupBy("index").sum("total").collect())
     if not table.uri.startswith(_LOCAL_SCHEME):
         spark.sparkContext.addFile(table.uri, recursive=True)
