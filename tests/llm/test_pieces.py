@@ -66,6 +66,12 @@ def test_every_text_decodes_to_itself(spark, library):
     assert all(row["lossless"] and row["n_pieces"] == len(row["piece_ids"] or []) for row in rows)
 
 
+def test_bytes_that_are_not_utf8_come_back_too(vocabulary):
+    # The damaged bytes are made up for the test.
+    texts = pa.array([random.Random(size).randbytes(size) for size in range(200)])
+    assert vocabulary.spell(*vocabulary.sample(texts, np.zeros(200, np.uint64), 0.5)).to_pylist() == texts.to_pylist()
+
+
 def test_the_draw_depends_on_seed_and_key_alone(spark, settings):
     def ids(docs, **options):
         return [tuple(row["piece_ids"]) for row in by_id(with_sampled_pieces(docs, MODEL, **options))]

@@ -71,8 +71,8 @@ class PieceVocabulary:
         """
         texts = texts.cast(pa.large_binary())
         prefix, nothing = pa.scalar(self._prefix, texts.type), pa.scalar(b"", texts.type)
-        prefixed = pc.binary_join_element_wise(prefix, pc.if_else(pc.equal(texts, nothing), None, texts), nothing)
-        data, offsets = utf8_of(prefixed)
+        prefixes = pc.if_else(pc.equal(texts, nothing), nothing, prefix)
+        data, offsets = utf8_of(pc.binary_join_element_wise(prefixes, texts, nothing))
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = self._never_adjacent[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[offsets] = True
@@ -116,12 +116,13 @@ class PieceVocabulary:
         self._never_adjacent[[prefix[-2] << 8 | prefix[-1] for prefix in states if len(prefix) > 1]] = False
 
     def _edges(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each length from 1, the last bytes and the pieces of the edges of that length."""
+        """For each length from 1, the last bytes and the pieces of the edges of that length.
+
+        A character that is no piece by itself gets an edge for each of its bytes.
+        """
         opens_unit = np.zeros(len(data) + 1, bool)
         opens_unit[offsets] = True
-        opens_character = np.append(data & 0xC0 != 0x80, True) | opens_unit
-        character_of = np.cumsum(opens_character[:-1], dtype=np.int32)
-        has_piece = np.zeros(len(data) + 1, bool)
+        character_of, is_spelt = np.cumsum(data & 0xC0 != 0x80, dtype=np.int32), np.zeros(len(data), bool)
 
         edges, at, state = [], np.arange(len(data)), np.zeros(len(data), np.int64)
         while len(at):
@@ -130,13 +131,13 @@ class PieceVocabulary:
             hits = np.flatnonzero(piece >= 0)
             last = at[hits]
             if len(edges) < 4:
-                character = character_of[last]
-                has_piece[character[character == character_of[last - len(edges)]]] = True
+                of_one_character = last[character_of[last] == character_of[last - len(edges)]]
+                is_spelt[of_one_character[:, None] - np.arange(len(edges) + 1)] = True
             edges.append((last, piece[hits]))
             goes_on = np.flatnonzero((state > 0) & (state < self._n_inner_states) & ~opens_unit[at + 1])
             at, state = at[goes_on] + 1, state[goes_on]
 
-        uncovered = np.flatnonzero(~has_piece[character_of])
+        uncovered = np.flatnonzero(~is_spelt)
         edges[0] = np.append(edges[0][0], uncovered), np.append(edges[0][1], self._byte_pieces[data[uncovered]])
         return edges
 
