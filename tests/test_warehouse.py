@@ -25,8 +25,8 @@ from tillhouse.plans import audits, exports, sales
 from tillhouse.sources.deliveries import DeliveryTable
 from tillhouse.sources.schemas import DELIVERY_LOG, EXPORT_FILES, QUARANTINE, Table
 from tillhouse.sources.tables import TableFolder
-from tillhouse.sources.versioned import MAX_SMALL_FILES, Attempt, Snapshot
-from tillhouse.sources.warehouse import FACTS, Warehouse
+from tillhouse.sources.versioned import MAX_SMALL_WRITES, Attempt, Snapshot
+from tillhouse.sources.warehouse import Warehouse
 
 ITEMS = "tx_item_registration_1_11"
 
@@ -83,10 +83,10 @@ def test_loading_again_changes_nothing(spark, resumed, awkward):
     assert load_deliveries(resumed, DeliveryTable(TableFolder(spark, awkward).export_files)).snapshot.version == version
 
 
-def test_each_fact_table_is_written_to_its_own_folders_and_typed(resumed):
+def test_each_fact_table_is_written_with_all_its_typed_fields(resumed):
     view = resumed.view()
-    written = {name.split("/")[1] for table in FACTS.values() for name in view.snapshot.files[table.name]}
-    assert written == {f"table_name={table}" for table in LAYOUT_OF_TABLE}
+    files = [pq.ParquetFile(uri.removeprefix("file://")) for uri in view.store.keys().inputFiles()]
+    assert {name for file in files for name in file.read()["table_name"].to_pylist()} == LAYOUT_OF_TABLE.keys()
     for table, layout in LAYOUT_OF_TABLE.items():
         first, *rest = [f"{field.name} {field.kind.sql_type}" for field in layout.fields]
         columns = [first, "source_folder STRING, table_name STRING", *rest, "delivery_seq BIGINT, line_no BIGINT"]
@@ -151,7 +151,7 @@ def test_small_files_do_not_pile_up_and_a_second_writer_is_refused(spark, tmp_pa
 
     numbers = Table("numbers", "id BIGINT")
     for number in range(9):
-        assert len(adding(number).commit().files["numbers"]) <= MAX_SMALL_FILES
+        assert len(adding(number).commit().files["numbers"]) <= MAX_SMALL_WRITES
     first, second = adding(9), adding(10)
     first.commit()
     with pytest.raises(ConcurrentWriteError):

@@ -35,7 +35,7 @@ def _worth_scaling_sql(text: str) -> str:
     A double tells the magnitude at once, whereas scaling a decimal by a wild exponent would take minutes.
     """
     magnitude = f"log10(abs(try_cast({_decimal_digits_sql(text)} AS DOUBLE)))"
-    return f"(NOT contains(lower({text}), 'e') OR abs({magnitude}) < 13)"
+    return f"(NOT (contains({text}, 'e') OR contains({text}, 'E')) OR abs({magnitude}) < 13)"
 
 
 def parse_sql(text: str, kind: Kind, file_format: FileFormat = TILL_FORMAT) -> str:

@@ -12,7 +12,7 @@ class Table:
     Attributes:
         key: The columns by which an upsert replaces rows.
         partition_by: The columns that become folders.
-        sort_by: The order of the rows within a file.
+        sort_by: The order of the rows within a file. The first of these columns also says which rows share one.
     """
 
     name: str

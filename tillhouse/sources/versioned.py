@@ -24,8 +24,8 @@ from tillhouse.sources.hadoop import Folder
 from tillhouse.sources.schemas import Table
 
 SMALL_FILE_BYTES = 8 * 1024 * 1024
-#: A partition with this many small files has them folded into the next write, so that they do not pile up.
-MAX_SMALL_FILES = 4
+#: Once this many writes have left small files in a partition, the next write folds them in.
+MAX_SMALL_WRITES = 4
 
 _WRITE = "write"
 
@@ -108,9 +108,10 @@ class Attempt:
         if rewritten:
             rows = rows.unionByName(without(self._base.read(table, rewritten), replaced))
 
-        rows, folder = rows.hint("rebalance", *table.partition_by), f"{self._base.root}/{table.name}/{name}"
+        rows = rows.hint("rebalance", *table.partition_by, *table.sort_by[:1])
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
+        folder = f"{self._base.root}/{table.name}/{name}"
         rows.write.partitionBy(*table.partition_by).parquet(folder)
         written = Folder(self._base.spark, folder).parquet_sizes()
         untouched = {file: size for file, size in stored.items() if file not in rewritten}
@@ -137,12 +138,14 @@ def without(rows: DataFrame, replaced: DataFrame | None) -> DataFrame:
 
 
 def _crowded(sizes: Mapping[str, int]) -> set[str]:
-    """The small files of those partitions that have too many."""
-    by_partition = defaultdict(list)
+    """The small files of those partitions in which too many writes have left some."""
+    small, writes = defaultdict(list), defaultdict(set)
     for name, size in sizes.items():
         if size < SMALL_FILE_BYTES:
-            by_partition[posixpath.dirname(name).partition("/")[2]].append(name)
-    return {name for names in by_partition.values() if len(names) >= MAX_SMALL_FILES for name in names}
+            write, _, partition = posixpath.dirname(name).partition("/")
+            small[partition].append(name)
+            writes[partition].add(write)
+    return {name for partition in small if len(writes[partition]) >= MAX_SMALL_WRITES for name in small[partition]}
 
 
 def _commit_name(version: int) -> str:

@@ -1,8 +1,9 @@
 """The warehouse: 50 typed fact tables and the loader's own tables, committed together.
 
-Facts lie under ``facts/<stack>/write=…/table_name=<fact table>/month=<yyyymm>``. Tables with similar fields share one
-of four schemas, so a load is four writes and a report reads one scan. The committed files hold each record once: a load
-appends its records, and writes again only the files that hold a record which it replaces or deletes.
+The fact tables are stacked as the analyses read them, with every field in a typed column, and lie under
+``facts/<stack>/write=…/month=<yyyymm>``, clustered by ``table_name``. So a load is four writes and a report reads one
+scan. The committed files hold each record once: a load appends its records, and writes again only the files that hold
+a record which it replaces or deletes.
 """
 
 from __future__ import annotations
@@ -36,12 +37,14 @@ FACTS = {
     stack: Table(
         f"facts/{stack.name}",
         ", ".join([stack.schema, *(f"{column} BIGINT" for column in LINEAGE), f"{MONTH} INT"]),
-        partition_by=("table_name", MONTH),
-        sort_by=("transaction_date", "source_folder", ID),
+        partition_by=(MONTH,),
+        sort_by=("table_name", "transaction_date", "source_folder", ID),
     )
     for stack in WHOLE_STACKS
 }
 _TAKEN_OVER = (LOAD_LEDGER, LIFECYCLE_EVENTS)
+# Every task generates its decoder anew, which takes as long as decoding thousands of records.
+_RECORDS_WORTH_A_TASK = 50_000
 
 
 class WarehouseView(Tables):
@@ -96,13 +99,17 @@ class Update:
     def apply(self, changes: DataFrame, file_format: FileFormat = TILL_FORMAT, origin: str = DELIVERY) -> DataFrame:
         """Decode changes, one per record key, into the fact tables. Returns them, materialized."""
         changes = stash(self.warehouse.kept(changes).select(CHANGE_COLUMNS))
-        writes = changes.where(is_write())
-        self._replace_records(changes, lambda stack: decode_stack(writes, stack, LINEAGE, file_format), origin)
+
+        def decoded(stack: Stack, count: int) -> DataFrame:
+            writes = changes.where(is_write()).coalesce(count // _RECORDS_WORTH_A_TASK + 1)
+            return decode_stack(writes, stack, LINEAGE, file_format)
+
+        self._replace_records(changes, decoded, origin)
         return changes
 
     def overwrite(self, records: Store, origin: str) -> None:
         """Put typed records, with their lineage, in place of the stored ones with their keys."""
-        self._replace_records(records.keys(), records.restacked, origin)
+        self._replace_records(records.keys(), lambda stack, _: records.restacked(stack), origin)
 
     def merge(self, table: Table, rows: DataFrame, replaced: DataFrame | None = None, **options) -> None:
         """As :meth:`Attempt.merge`. The first write of a table also copies in what the opening state holds of it."""
@@ -122,14 +129,14 @@ class Update:
         run_concurrently(spark, [partial(self.merge, table, literal_table(spark, table.schema)) for table in untouched])
         return WarehouseView(self.warehouse, self.attempt.commit())
 
-    def _replace_records(self, changed: DataFrame, new_rows: Callable[[Stack], DataFrame], origin: str) -> None:
+    def _replace_records(self, changed: DataFrame, new_rows: Callable[[Stack, int], DataFrame], origin: str) -> None:
         keys = changed.select(BY_RECORD)
-        tables, size = keys.agg(F.collect_set("table_name"), total_bytes(keys)).first()
+        tables, count, size = keys.agg(F.collect_set("table_name"), F.count("*"), total_bytes(keys)).first()
         replaced, prefilter = (F.broadcast(keys), None) if size <= BROADCAST_BYTES_LIMIT else (keys, near_keys(keys))
 
         def write_facts(stack: Stack) -> None:
             own_keys = replaced.where(F.col("table_name").isin(stack.tables))
-            self.merge(FACTS[stack], with_month(new_rows(stack)), own_keys, prefilter=prefilter)
+            self.merge(FACTS[stack], with_month(new_rows(stack, count)), own_keys, prefilter=prefilter)
 
         def write_keys() -> None:
             version = F.lit(self.attempt.version).cast("long")
