@@ -28,6 +28,8 @@ from tillhouse.sources.hadoop import Folder
 Counts = tuple[np.ndarray, np.ndarray]
 
 _KEYS_PER_DIRECTORY_ENTRY = 4
+# A lookup takes a shard's whole codebook only if it has this many hits for each row, so its cost follows its keys.
+_HITS_PER_ROW = 4
 _MAPPED_SHARDS = 16_384
 _LOCAL_SCHEME = "file:"
 
@@ -100,7 +102,7 @@ class _Shard(NamedTuple):
             found[searching] = met = stored[further] & mask
             searching = searching[(met < wanted[searching]) & (further < end[searching])]
         hits = np.flatnonzero((found == wanted) & (at < end))
-        return hits, self.codes[at[hits]].astype(np.int64)
+        return hits, self.codes[at[hits]]
 
 
 @dataclass(frozen=True)
@@ -117,9 +119,13 @@ class HashTable:
         for number, part in self._by_shard(keys):
             shard = _mapped(f"{self._mounted_at()}/{number}.arrow")
             hits, own_codes = shard.find(keys[part] - np.uint64(number * self._keys_per_shard))
-            codes[part][hits] = own_codes + known
-            codebooks.append(shard.codebook.reshape(-1, self.width))
-            known += len(codebooks[-1])
+            rows = shard.codebook.reshape(-1, self.width)
+            if len(rows) > len(hits) // _HITS_PER_ROW:
+                used, own_codes = np.unique(own_codes, return_inverse=True)
+                rows = rows[used]
+            codes[part][hits] = own_codes.astype(np.int64) + known
+            codebooks.append(rows)
+            known += len(rows)
         return np.concatenate(codebooks), codes
 
     @property

@@ -35,7 +35,7 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _ADJUSTED, _FOLLOWERS, _COUNT = 0, slice(1, 5), -1
 _WIDTH = 6
 _BEGIN_AND_END = scramble(np.array([1, 2], np.uint64))
-_SLICE_BYTES = 3 * MIB
+_SLICES_PER_SHARD = 3
 
 
 @dataclass(frozen=True)
@@ -64,6 +64,8 @@ class Order:
 class LanguageModel:
     #: From single tokens upwards.
     orders: tuple[Order, ...]
+    #: How much text a task looks up at a time.
+    slice_bytes: int
 
     @property
     def train_tokens(self) -> int:
@@ -78,20 +80,24 @@ def fit_language_model(docs: DataFrame, order: int = 3, text_bytes_per_shard: in
     """Count all n-grams of all texts into tables in the shared folder.
 
     A null text is empty and still has its end mark. Repeated rows count repeatedly. No rows give the model to which
-    every token is unknown. One task at a time sums a shard, in some 25 times ``text_bytes_per_shard`` of memory.
+    every token is unknown.
+
+    ``text_bytes_per_shard`` changes no result. A task needs some 25 times as much memory. Every slice of text visits
+    all shards, so raise it for a large corpus until there are no more than a few thousand.
     """
     if order < 1:
         raise ValueError("order must be 1 or more")
     spark, texts = docs.sparkSession, docs.select("text")
     text_bytes = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()[0] or 0
     n_shards = max(text_bytes // text_bytes_per_shard + 1, spark.sparkContext.defaultParallelism)
-    orders, longer = [], None
+    orders, longer, slice_bytes = [], None, text_bytes_per_shard // _SLICES_PER_SHARD
     with releasing_shuffles(spark):
         for n in range(order, 0, -1):
-            count, folder = partial(_count, n=n, longer=longer), new_folder(spark, f"{n}-grams")
+            count = partial(_count, n=n, longer=longer, slice_bytes=slice_bytes)
+            folder = new_folder(spark, f"{n}-grams")
             longer, totals = build_table(texts, count, _totals, folder, n_shards, _WIDTH if longer else 1)
             orders.insert(0, Order(longer, totals))
-    return LanguageModel(tuple(orders))
+    return LanguageModel(tuple(orders), slice_bytes)
 
 
 def with_language_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -101,7 +107,7 @@ def with_language_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
     - ``base_score``: the log10 probability under the unigram model with add-one smoothing, for comparison;
     - ``score``: the log10 probability under the model, in which all unknown words are one, and ``perplexity``.
     """
-    scores = text_function(docs.sparkSession, partial(_score, model=model), SCORES, _SLICE_BYTES)
+    scores = text_function(docs.sparkSession, partial(_score, model=model), SCORES, model.slice_bytes)
     return with_fields(docs, scores("text"), SCORES)
 
 
@@ -141,9 +147,9 @@ class _Tokens:
         return np.add.reduceat(np.where(self.depth > 0, values, 0), self.begins)
 
 
-def _count(batches: Batches, n: int, longer: HashTable | None) -> Iterator[Counts]:
+def _count(batches: Batches, n: int, longer: HashTable | None, slice_bytes: int) -> Iterator[Counts]:
     for batch in batches:
-        for part in text_slices(batch["text"], _SLICE_BYTES):
+        for part in text_slices(batch["text"], slice_bytes):
             yield _count_slice(_Tokens(batch["text"][part]), n, longer)
 
 
