@@ -16,7 +16,7 @@ from tillhouse.functions.records import fault_sql
 from tillhouse.layouts import ID
 from tillhouse.operators.changes import last_writes
 from tillhouse.operators.decoding import routed
-from tillhouse.scratch import materialize, stash
+from tillhouse.scratch import materialize, releasing_stashes, stash
 from tillhouse.sources.hadoop import Folder
 from tillhouse.sources.text_files import (
     folder_name_for,
@@ -51,11 +51,12 @@ def archive_store(spark: SparkSession, store: Store, out: str) -> ArchiveSummary
     keys, order = ["source_folder", "transaction_date"], ["transaction_time", ID, "table_name"]
     day = F.col("transaction_date")
     path = F.concat(folder_name_for(F.col("source_folder")), F.lit("/"), day.cast("string"), F.lit(".txt"))
-    # The only pass over the store. Counting these rows afterwards reads no more than their files' footers.
-    records = stash(store.lines().select(*keys, *order, "record_line"))
-    files = write_export_files(sorted_lines(records.where(day.isNotNull()), keys, order), path, out)
-    file_count, record_count = files.agg(F.count("*"), F.zeroifnull(F.sum("records"))).first()
-    summary = ArchiveSummary(file_count, record_count, records.count() - record_count)
+    with releasing_stashes(spark):
+        # The only pass over the store. Counting these rows afterwards reads no more than their files' footers.
+        records = stash(store.lines().select(*keys, *order, "record_line"))
+        files = write_export_files(sorted_lines(records.where(day.isNotNull()), keys, order), path, out)
+        file_count, record_count = files.agg(F.count("*"), F.zeroifnull(F.sum("records"))).first()
+        summary = ArchiveSummary(file_count, record_count, records.count() - record_count)
     folder.publish(SUMMARY_FILE, json.dumps(vars(summary)))
     if summary.undated_records:
         logger.warning("%d records have no date and were left out of the archive", summary.undated_records)
@@ -67,19 +68,23 @@ def restore_archive(warehouse: Warehouse, archive: str) -> WarehouseView:
     folder = Folder(warehouse.spark, archive)
     if not folder.has(SUMMARY_FILE):
         raise DamagedArchiveError(f"{archive} has no {SUMMARY_FILE}, so it was never finished")
-    lines = read_numbered_lines(warehouse.spark, archive)
-    _verify(lines, ArchiveSummary(**json.loads(folder.read(SUMMARY_FILE))))
+    update = warehouse.begin()
+    with releasing_stashes(warehouse.spark):
+        lines = read_numbered_lines(warehouse.spark, archive)
+        _verify(lines, ArchiveSummary(**json.loads(folder.read(SUMMARY_FILE))))
+        update.apply(last_writes(routed(_records(lines))), ARCHIVE_FORMAT, MANUAL_LOAD)
+    return update.commit()
+
+
+def _records(lines: DataFrame) -> DataFrame:
     # The folder name is encoded twice: once by the archive, and once more as part of a URI.
     source = text_of_folder_name(F.url_decode(F.substring_index(F.substring_index("uri", "/", -2), "/", 1)))
-    records = lines.where(F.col("line_number") > HEADER_LINES).select(
+    return lines.where(F.col("line_number") > HEADER_LINES).select(
         source.alias("source_folder"),
         F.lit(None).cast("long").alias("delivery_seq"),
         (F.col("line_number") - HEADER_LINES).alias("line_no"),
         F.col("line").alias("raw_line"),
     )
-    update = warehouse.begin()
-    update.apply(last_writes(routed(records)), ARCHIVE_FORMAT, MANUAL_LOAD)
-    return update.commit()
 
 
 def _verify(lines: DataFrame, summary: ArchiveSummary) -> None:

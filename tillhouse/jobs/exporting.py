@@ -17,7 +17,7 @@ from tillhouse.functions.months import between_days
 from tillhouse.jobs.dates import parse_day, requested_day
 from tillhouse.layouts import layout_of, table_of
 from tillhouse.operators import exports
-from tillhouse.scratch import materialize, stash
+from tillhouse.scratch import materialize, releasing_stashes, stash
 from tillhouse.sources import schemas
 from tillhouse.sources.operation_log import Operation, OperationLog, utc_now
 from tillhouse.sources.text_files import folder_name_for, sorted_lines, with_record_number, write_export_files
@@ -87,8 +87,9 @@ def export_day(spark: SparkSession, store: Store, selector: str, day: str | date
 def _serve(store: Store, requests: DataFrame, out: str, operation: Operation) -> Served:
     with OperationLog(requests.sparkSession, out).track([operation]):
         wanted = exports.wanted_exports(requests)
-        records = stash(exports.selected_records(store, wanted))
-        lines = materialize(sorted_lines(records, exports.EXPORT_KEY, exports.EXPORT_ORDER))
+        with releasing_stashes(requests.sparkSession):
+            records = stash(exports.selected_records(store, wanted))
+            lines = materialize(sorted_lines(records, exports.EXPORT_KEY, exports.EXPORT_ORDER))
         files = write_export_files(lines, export_path(), out)
         files = materialize(wanted.withColumn("path", export_path()).join(files, "path"))
         sizes = files.select(*exports.EXPORT_KEY, "records")

@@ -20,7 +20,7 @@ from tillhouse.operators.decoding import records_of
 from tillhouse.operators.files import LOAD, PARSE, fault_message, is_loadable, opened, validated
 from tillhouse.operators.ordered import with_position
 from tillhouse.operators.repairs import repair_report, repaired_rows
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, releasing_stashes
 from tillhouse.sources.fact_tables import LINEAGE, STACK_OF
 from tillhouse.sources.hadoop import Folder
 from tillhouse.sources.loose_files import FilesOnDisk, list_files
@@ -73,14 +73,15 @@ def load_paths(
         counts = records.groupBy("table_name").agg(F.count("*").alias("records"))
         update = warehouse.begin()
         operation_id = F.lit(operation.operation_id)
-        run_concurrently(
-            warehouse.spark,
-            [
-                lambda: update.apply(last_writes(records), file_format, MANUAL_LOAD),
-                lambda: update.merge(MANUAL_FILES, report.withColumn("operation_id", operation_id)),
-                lambda: update.merge(MANUAL_COUNTS, counts.withColumn("operation_id", operation_id)),
-            ],
-        )
+        with releasing_stashes(warehouse.spark):
+            run_concurrently(
+                warehouse.spark,
+                [
+                    lambda: update.apply(last_writes(records), file_format, MANUAL_LOAD),
+                    lambda: update.merge(MANUAL_FILES, report.withColumn("operation_id", operation_id)),
+                    lambda: update.merge(MANUAL_COUNTS, counts.withColumn("operation_id", operation_id)),
+                ],
+            )
         update.commit()
         if refused := report.where(F.col("outcome").isin(oc.FAILING)).count():
             operation.status, operation.failed_stage = oc.PARTIAL, "validation"

@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,8 @@ from tillhouse.frames import save_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a single-machine session may go without one."""
@@ -44,4 +49,23 @@ def stash(rows: DataFrame) -> DataFrame:
     That suits wide rows, of which later passes read only some columns. It also suits loops: a checkpoint hands its
     plan's size estimate on, and estimates that multiply from pass to pass soon take minutes to compute.
     """
-    return save_table(rows, new_folder(rows.sparkSession, "stash"))
+    block = _block_folder.get()
+    return save_table(rows, f"{block}/{uuid.uuid4().hex}" if block else new_folder(rows.sparkSession, "stash"))
+
+
+@contextmanager
+def releasing_stashes(spark: SparkSession) -> Iterator[None]:
+    """A block whose stashes go to a new folder, which is removed when the block ends, however it ends.
+
+    What is to outlive the block must be saved or materialized within it.
+    """
+    folder = new_folder(spark, "stashes")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    files.mkdirs(path)
+    outer = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(outer)
+        files.delete(path, True)

@@ -17,6 +17,7 @@ from tillhouse.file_format import TILL_FORMAT, FileFormat
 from tillhouse.jobs.late_markers import loaded_too_soon, stage_reload
 from tillhouse.jobs.loading import BeforeCommit, stage_listing, unhandled
 from tillhouse.operators.inventory import marked_names
+from tillhouse.scratch import releasing_stashes
 from tillhouse.sources.deliveries import Deliveries, DeliveryTable
 from tillhouse.sources.landing import open_landing
 from tillhouse.sources.schemas import EXPORT_FILES
@@ -97,7 +98,8 @@ def start_loading(
         marked = marked_names(listing)
         for version, sources in loaded_too_soon(warehouse.view(), marked):
             update = warehouse.begin()
-            stage_reload(update, warehouse.view(version), sources, marked, arrivals.so_far(), file_format)
+            with releasing_stashes(warehouse.spark):
+                stage_reload(update, warehouse.view(version), sources, marked, arrivals.so_far(), file_format)
             commit(update)
         update = warehouse.begin()
         stage_listing(update, deliveries, listing, update.before.snapshot.version, file_format)
