@@ -1,55 +1,72 @@
 from __future__ import annotations
 
 import random
+from functools import cache
 from itertools import chain
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sample_table
 from tests.support.tables import sample_folder
 from tillhouse.llm import queries
-from tillhouse.llm.queries import BYTE_BPE_FILE, tokenizer_path
-from tillhouse.llm.token_counts import ChunkedEncoder, with_token_counts
+from tillhouse.llm.queries import BYTE_BPE_FILE, PIECE_MODEL_FILE, tokenizer_path
+from tillhouse.llm.token_counts import PatternEncoder, PieceEncoder, with_token_counts
 
 AWKWARD_PARTS = [
     *[" ", "  ", "\n", " \n ", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", " " * 70],
     *["'s", "'ll", "'", "l", "word", "Ünï", "é", "e\u0301", "İ", "123", "?!", "😀", "漢字", "a" * 90],
-    *["<|endoftext|>", "<|endof", "text|>", "<|startoftext|>"],
+    *["<|endoftext|>", "<|endof", "text|>", "<|startoftext|>", "<s>", "▁", "\x00", "\U0010fffd"],
 ]
+ENCODERS = {BYTE_BPE_FILE: PatternEncoder, "word_bpe_49k.json": PatternEncoder, PIECE_MODEL_FILE: PieceEncoder}
 
 
-def library_ids(tokenizer: Tokenizer, text: str | None) -> list[int]:
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+@cache
+def library(file: str) -> Tokenizer | SentencePieceProcessor:
+    path = tokenizer_path(file)
+    return SentencePieceProcessor(model_file=path) if file == PIECE_MODEL_FILE else Tokenizer.from_file(path)
 
 
-@pytest.mark.parametrize("file", [BYTE_BPE_FILE, "word_bpe_49k.json"])
+def library_ids(file: str, text: str | None) -> list[int]:
+    if file == PIECE_MODEL_FILE:
+        return library(file).encode(text or "")
+    return library(file).encode(text or "", add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("file", ENCODERS)
 @pytest.mark.parametrize(("chunk_chars", "overlap"), [(1, 1), (37, 5), (100, 30), (5000, 128)])
 def test_spliced_chunks_equal_the_whole_encoding(file, chunk_chars, overlap):
-    rng, definition = random.Random(chunk_chars), Path(tokenizer_path(file)).read_text(encoding="utf-8")
-    encoder, tokenizer = ChunkedEncoder(definition, chunk_chars, overlap), Tokenizer.from_str(definition)
+    rng, definition = random.Random(chunk_chars), Path(tokenizer_path(file)).read_bytes()
+    encoder = ENCODERS[file](definition, chunk_chars, overlap)
     texts = ["".join(rng.choices(AWKWARD_PARTS, k=rng.randrange(80))) for _ in range(40)]
-    for text in texts:
-        assert list(chain.from_iterable(encoder.spliced_ids(text))) == library_ids(tokenizer, text)
-    assert encoder.count(pa.array(texts))["n_tokens"].tolist() == [len(library_ids(tokenizer, text)) for text in texts]
+    for text in ["", *texts]:
+        assert list(chain.from_iterable(encoder.spliced_ids(text))) == library_ids(file, text)
+    assert encoder.count(pa.array(texts))["n_tokens"].tolist() == [len(library_ids(file, text)) for text in texts]
+
+
+def test_a_piece_model_that_normalizes_is_refused():
+    # A later field of a protocol buffer wins: this one sets normalizer_spec.remove_extra_whitespaces.
+    squeezing_spaces = Path(tokenizer_path(PIECE_MODEL_FILE)).read_bytes() + b"\x1a\x02\x20\x01"
+    with pytest.raises(ValueError, match="stable boundaries"):
+        PieceEncoder(squeezing_spaces, 100, 10)
 
 
-def test_odd_and_huge_texts(spark):
-    rng, path = random.Random(8), tokenizer_path(BYTE_BPE_FILE)
+@pytest.mark.parametrize("file", [BYTE_BPE_FILE, PIECE_MODEL_FILE])
+def test_odd_and_huge_texts(spark, file):
+    rng, path = random.Random(8), tokenizer_path(file)
     texts = [*ODD_TEXTS, f"{prose(rng, 4000)} {'ab' * 20_000} {prose(rng, 60_000)}"]
-    tokenizer = Tokenizer.from_file(path)
     rows = by_id(with_token_counts(documents(spark, texts, n_tokens=texts), path))
-    expected = [(len((text or "").encode()), len(library_ids(tokenizer, text))) for text in texts]
+    expected = [(len((text or "").encode()), len(library_ids(file, text))) for text in texts]
     assert [(row["n_bytes"], row["n_tokens"]) for row in rows] == expected
     assert rows[-1]["n_chunks"] > 8
     assert with_token_counts(documents(spark, []), path).collect() == []
 
 
 def test_the_sample_documents(spark):
-    tokenizer = Tokenizer.from_file(tokenizer_path(BYTE_BPE_FILE))
-    expected = {row["doc_id"]: len(library_ids(tokenizer, row["text"])) for row in sample_table("documents")}
+    expected = {row["doc_id"]: len(library_ids(BYTE_BPE_FILE, row["text"])) for row in sample_table("documents")}
     rows = by_id(queries.token_counts(spark, sample_folder("sf0.01")))
     assert {row["doc_id"]: row["n_tokens"] for row in rows} == expected
     assert all(row["over_limit"] == (row["n_tokens"] > 512) for row in rows)

@@ -1,13 +1,7 @@
-"""Exact token counts for texts of any length, with a tokenizer of the ``tokenizers`` library.
+"""Exact token counts for texts of any length, with a tokenizer of the ``tokenizers`` or ``sentencepiece`` library.
 
-The library needs some hundred bytes for each character that it encodes at once. A long text is therefore encoded in
-overlapping chunks, which are spliced where both provably agree with an encoding of the whole.
-
-The proof is for tokenizers that first cut a text into *pre-tokens* with a pattern that never looks back, as byte-level
-and word-level BPE do. No token crosses a pre-token boundary, and from a boundary on, the result depends only on what
-follows. Cutting a text short changes no boundary further from the cut than the pattern's look-ahead plus the longest
-special token. So, if the left chunk is right up to such a boundary and the right chunk has it too, the right one is
-right from there on.
+The libraries need some hundred bytes for each character that they encode at once. A long text is therefore encoded in
+overlapping chunks, as :mod:`tillhouse.llm.splicing` describes. Each encoder here says why its boundaries are stable.
 """
 
 from __future__ import annotations
@@ -15,19 +9,20 @@ from __future__ import annotations
 import json
 import os
 import string
-from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import as_strings, cut_bytes, offsets_of, opens_run, utf8_of
 from tillhouse.llm.columns import with_fields
+from tillhouse.llm.piece_lattice import SPACE_MARK
+from tillhouse.llm.splicing import Chunk, ChunkedEncoder
 from tillhouse.llm.tasks import MIB, Fields, text_function, text_slices
 
 COUNTS = "n_bytes BIGINT, n_tokens BIGINT, n_chunks BIGINT"
@@ -36,89 +31,50 @@ _LOOK_AHEAD = 4
 _SLICE_BYTES = 16 * MIB
 _REMEMBERED_BYTES = 24 * MIB
 _BYTES_PER_CALL = 32 * 1024
+# Each of SentencePiece's built-in normalizations changes this text.
+_NORMALIZATION_PROBE = "A\ufb01  e\u0301\t "
 
 
 def with_token_counts(docs: DataFrame, tokenizer_file: str, chunk_chars: int = 32_768, overlap: int = 128) -> DataFrame:
     """Add ``n_bytes``, ``n_tokens`` and ``n_chunks`` for every whole text, without a shuffle.
 
     ``n_tokens`` is what the library gives without added special tokens, truncation or padding, whatever ``chunk_chars``
-    and ``overlap`` are. Null is empty and has no tokens. The file is read once, and travels with the tasks.
+    and ``overlap`` are. Null is empty and has no tokens. The file is read once, and travels with the tasks. One that
+    ends in ``.model`` is for ``sentencepiece``, and any other for ``tokenizers``.
     """
     if min(chunk_chars, overlap) < 1:
         raise ValueError("chunk_chars and overlap must be positive")
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    kind = PieceEncoder if Path(tokenizer_file).suffix == ".model" else PatternEncoder
+    definition = Path(tokenizer_file).read_bytes()
 
     def count(texts: pa.Array) -> Fields:
-        return _encoder(definition, chunk_chars, overlap).count(texts)
+        return _encoder(kind, definition, chunk_chars, overlap).count(texts)
 
     return with_fields(docs, text_function(docs.sparkSession, count, COUNTS, _SLICE_BYTES)("text"), COUNTS)
 
 
-class _Chunk(NamedTuple):
-    start: int
-    stop: int
-    ids: list[int]
-    #: For each position in the text at which a pre-token begins, the index of its first token.
-    boundaries: dict[int, int]
-
+class PatternEncoder(ChunkedEncoder):
+    """For tokenizers that first cut a text into *pre-tokens* with a pattern that never looks back.
 
-class ChunkedEncoder:
-    """Encodes texts in chunks that reach ``overlap`` characters beyond each seam."""
+    Byte-level and word-level BPE do so. Each pre-token begins at a boundary, and the margin is the pattern's look-ahead
+    plus the longest special token.
+    """
 
-    def __init__(self, definition: str, chunk_chars: int, overlap: int) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, definition: bytes, chunk_chars: int, overlap: int) -> None:
+        settings = json.loads(definition)
+        longest_special = max((len(token["content"]) for token in settings["added_tokens"]), default=0)
+        super().__init__(chunk_chars, overlap, margin=_LOOK_AHEAD + longest_special)
+        self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._chunk_chars, self._overlap = chunk_chars, overlap
-        settings = json.loads(definition)
-        self._margin = _LOOK_AHEAD + max((len(token["content"]) for token in settings["added_tokens"]), default=0)
         self._always_apart = _always_apart(settings)
         self._known_parts, self._known_sizes = pa.array([], pa.large_binary()), np.empty(0, np.int32)
 
-    def spliced_ids(self, text: str) -> Iterator[list[int]]:
-        """The token ids of the whole text, chunk by chunk.
-
-        Where two chunks share no stable boundary, as inside a very long word, both are encoded again with twice the
-        overlap. So no more is ever held than two chunks and a small multiple of the longest pre-token.
-        """
-        seam, overlap, done = self._chunk_chars, self._overlap, 0
-        left, first_token = self._encode(text, 0, seam + overlap), 0
-        while left.stop < len(text):
-            right = self._encode(text, max(seam - overlap, left.start), left.stop + self._chunk_chars)
-            splice = self._stable_boundary(left, right, done)
-            if splice is None:
-                overlap *= 2
-                left = self._encode(text, left.start, seam + overlap)
-                continue
-            yield left.ids[first_token : left.boundaries[splice]]
-            left, first_token, done = right, right.boundaries[splice], splice
-            seam, overlap = right.stop - self._overlap, self._overlap
-        yield left.ids[first_token:]
-
-    def count(self, texts: pa.Array) -> Fields:
-        texts = texts.fill_null("")
-        is_long = pc.greater(pc.utf8_length(texts), self._chunk_chars)
-        n_tokens, n_chunks = self._count_single_chunks(pc.if_else(is_long, "", texts)), np.ones(len(texts), np.int64)
-        for row in np.flatnonzero(is_long.to_numpy(zero_copy_only=False)):
-            sizes = [len(ids) for ids in self.spliced_ids(as_strings(texts[row : row + 1])[0])]
-            n_tokens[row], n_chunks[row] = sum(sizes), len(sizes)
-        return {"n_bytes": pc.binary_length(texts).cast(pa.int64()), "n_tokens": n_tokens, "n_chunks": n_chunks}
-
-    def _encode(self, text: str, start: int, stop: int) -> _Chunk:
+    def _encode(self, text: str, start: int, stop: int) -> Chunk:
         encoding = self._tokenizer.encode(text[start:stop], add_special_tokens=False)
         offsets, firsts = encoding.offsets, np.flatnonzero(opens_run(np.array(encoding.word_ids))).tolist()
         boundaries = {start + offsets[index][0]: index for index in reversed(firsts)}
-        return _Chunk(start, min(stop, len(text)), encoding.ids, boundaries)
-
-    def _stable_boundary(self, left: _Chunk, right: _Chunk, after: int) -> int | None:
-        """A boundary, out of reach of both cuts, that ends a stretch which both chunks encode alike."""
-        out_of_reach = range(max(right.start + self._margin, after), left.stop - self._margin + 1)
-        common = [position for position in out_of_reach if position in left.boundaries and position in right.boundaries]
-        for start, stop in zip(common, common[1:]):
-            stretches = [chunk.ids[chunk.boundaries[start] : chunk.boundaries[stop]] for chunk in (left, right)]
-            if stretches[0] == stretches[1]:
-                return stop
-        return None
+        return Chunk(start, min(stop, len(text)), encoding.ids, boundaries)
 
     def _count_single_chunks(self, texts: pa.Array) -> np.ndarray:
         """Texts without a seam need no offsets. They are cut at certain boundaries, and equal parts encoded once."""
@@ -145,6 +101,46 @@ class ChunkedEncoder:
         return sizes[places]
 
 
+class PieceEncoder(ChunkedEncoder):
+    """For SentencePiece BPE models with byte fallback that do not normalize. Other models are refused.
+
+    Every merge gives a piece, so none joins two characters that stand side by side in no piece. A boundary lies between
+    any two such characters, whatever surrounds them.
+    """
+
+    def __init__(self, definition: bytes, chunk_chars: int, overlap: int) -> None:
+        super().__init__(chunk_chars, overlap, margin=1)
+        self._processor = processor = SentencePieceProcessor(model_proto=definition)
+        ids = list(range(processor.get_piece_size()))
+        pieces, byte_ids = processor.id_to_piece(ids), [processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
+        self._prefix = processor.normalize(_NORMALIZATION_PROBE).removesuffix(_marked(_NORMALIZATION_PROBE))
+        only_ranks = all(score.is_integer() for score in processor.get_score(ids))
+        if not (only_ranks and all(processor.is_byte(byte_ids)) and self._prefix in ("", SPACE_MARK)):
+            raise ValueError("only a BPE model with byte fallback and no normalization has provably stable boundaries")
+        self._joinable = {piece[at : at + 2] for piece in pieces for at in range(len(piece) - 1)}
+        self._chars_begun = np.array([len(piece) for piece in pieces])
+        self._chars_begun[byte_ids] = [byte & 0xC0 != 0x80 for byte in range(256)]
+
+    def _encode(self, text: str, start: int, stop: int) -> Chunk:
+        ids = self._processor.encode(text[start:stop])
+        lengths = self._chars_begun[ids]
+        positions = offsets_of(lengths)[:-1] + start - len(self._prefix)
+        inner = np.flatnonzero((lengths > 0) & (positions > start))
+        boundaries = {
+            position: index
+            for position, index in zip(positions[inner].tolist(), inner.tolist())
+            if _marked(text[position - 1 : position + 1]) not in self._joinable
+        }
+        return Chunk(start, min(stop, len(text)), ids, boundaries)
+
+    def _count_single_chunks(self, texts: pa.Array) -> np.ndarray:
+        return np.fromiter((len(self._processor.encode(text)) for text in as_strings(texts)), np.int64, len(texts))
+
+
+def _marked(text: str) -> str:
+    return text.replace(" ", SPACE_MARK)
+
+
 def _always_apart(settings: dict) -> np.ndarray:
     """For each pair of bytes, whether a pre-token is sure to begin between them.
 
@@ -164,7 +160,7 @@ def _always_apart(settings: dict) -> np.ndarray:
 
 
 @lru_cache(2)
-def _encoder(definition: str, chunk_chars: int, overlap: int) -> ChunkedEncoder:
+def _encoder(kind: type[ChunkedEncoder], definition: bytes, chunk_chars: int, overlap: int) -> ChunkedEncoder:
     """One encoder for each worker. Spark already runs a task on every core, so the library starts no threads."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return ChunkedEncoder(definition, chunk_chars, overlap)
+    return kind(definition, chunk_chars, overlap)
