@@ -12,7 +12,12 @@ from tests.llm.support import ODD_TEXTS, ascii_lower, by_id, documents, prose, s
 from tests.support.tables import sample_folder
 from tillhouse.llm import queries
 from tillhouse.llm.hash_tables import distinct_keys
-from tillhouse.llm.language_model import FALLBACK_DISCOUNTS, fit_language_model, with_language_scores
+from tillhouse.llm.language_model import (
+    FALLBACK_DISCOUNTS,
+    fit_language_model,
+    load_language_model,
+    with_language_scores,
+)
 
 BEGIN, END = " begin", " end"
 
@@ -98,6 +103,21 @@ def test_a_model_of_nothing_knows_no_token(spark):
     assert with_language_scores(documents(spark, []), model).collect() == []
 
 
+def test_a_stored_model_scores_alike_from_a_mounted_folder_and_from_another_file_system(spark, tmp_path):
+    texts, out = [prose(random.Random(3), 500), *ODD_TEXTS], f"{tmp_path}/model"
+    docs = documents(spark, texts)
+    with pytest.raises(FileNotFoundError):
+        load_language_model(spark, out)
+    fit_language_model(docs, order=2, out=out)
+    with pytest.raises(FileExistsError):
+        fit_language_model(docs, order=2, out=out)
+
+    # Only Hadoop can open this name, so the workers must get copies.
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.models.link./all", tmp_path.as_uri())
+    for folder in (out, "viewfs://models/all/model"):
+        TextbookModel(texts, 2).check(by_id(with_language_scores(docs, load_language_model(spark, folder))), texts)
+
+
 def test_keys_that_differ_only_in_low_bits_are_sorted_too():
     keys = np.random.default_rng(0).integers(0, 500, 2000).astype(np.uint64)
     distinct, inverse = distinct_keys(keys)

@@ -12,7 +12,7 @@ from tests.llm.support import ODD_TEXTS, by_id, documents, junk, plan_of, prose,
 from tests.support.tables import sample_folder
 from tillhouse.frames import literal_table
 from tillhouse.llm import queries
-from tillhouse.llm.features import SampleLimits, sample_features
+from tillhouse.llm.features import N_FEATURES, SampleLimits, sample_features
 from tillhouse.llm.linear import LinearModel
 from tillhouse.llm.quality_classifier import fit_quality_classifier, with_quality_scores
 from tillhouse.llm.quality_rules import fit_quality_model, keep_good_documents, with_quality_verdicts
@@ -110,3 +110,15 @@ def test_without_examples_both_models_are_undecided(spark):
     assert with_quality_verdicts(nothing, model).collect() == with_quality_scores(nothing, classifier).collect() == []
     row = with_quality_scores(with_quality_verdicts(documents(spark, ["a b"], ids=[None]), model), classifier).first()
     assert (row.probability, row.score) == (0.5, 0.5)
+
+
+def test_a_stored_model_comes_back_exactly(spark, tmp_path):
+    model = LinearModel(np.random.default_rng(0).normal(size=N_FEATURES), np.float64(-1 / 3))
+    model.save(spark, f"{tmp_path}/model")
+    loaded = LinearModel.load(spark, f"{tmp_path}/model")
+    assert loaded.bias == model.bias and (loaded.weights == model.weights).all()
+    with pytest.raises(FileExistsError):
+        LinearModel.undecided().save(spark, f"{tmp_path}/model")
+    LinearModel(np.zeros(3), 0.0).save(spark, f"{tmp_path}/other")
+    with pytest.raises(ValueError, match="3 weights"):
+        LinearModel.load(spark, f"{tmp_path}/other")

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import GOLDEN_GAMMA, dense_ids, list_array, offsets_of, opens_run, scramble
@@ -128,6 +128,16 @@ class HashTable:
             known += len(rows)
         return np.concatenate(codebooks), codes
 
+    def supply(self, spark: SparkSession) -> None:
+        """Let workers map the shards: in place if the folder is mounted, or else from a copy on each machine."""
+        if not self.uri.startswith(_LOCAL_SCHEME):
+            spark.sparkContext.addFile(self.uri, recursive=True)
+
+    @property
+    def name(self) -> str:
+        """The name of the table's folder, which no other table may share."""
+        return os.path.basename(self.uri)
+
     @property
     def _keys_per_shard(self) -> int:
         return -(-(1 << 64) // self.n_shards)
@@ -140,7 +150,7 @@ class HashTable:
     def _mounted_at(self) -> str:
         if self.uri.startswith(_LOCAL_SCHEME):
             return self.uri.removeprefix(_LOCAL_SCHEME)
-        return SparkFiles.get(os.path.basename(self.uri))
+        return SparkFiles.get(self.name)
 
     def _packed(self, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
         """Partial counts as one compressed block for each shard.
@@ -199,9 +209,6 @@ def build_table(
     """Sum the partial counts that ``count`` yields for ``rows``, round them, and store them in the new ``folder``.
 
     Also returns the sum over all keys of ``summarize``, which maps rows of counts to rows of other numbers.
-
-    Workers map the shards in place if the folder is a mounted one. From any other file system, Spark copies them to
-    each machine first.
     """
     spark = rows.sparkSession
     table = HashTable(Folder(spark, folder).made().uri, max(n_shards, 2), width)
@@ -219,6 +226,5 @@ def build_table(
     one_to_a_task = blocks.repartitionById(table.n_shards, F.col("shard"))
     summaries = one_to_a_task.groupBy("shard").applyInArrow(store, "index BIGINT, total DOUBLE")
     totals = sorted(summaries.groupBy("index").sum("total").collect())
-    if not table.uri.startswith(_LOCAL_SCHEME):
-        spark.sparkContext.addFile(table.uri, recursive=True)
+    table.supply(spark)
     return table, np.array([total for _, total in totals])

@@ -8,6 +8,8 @@ shuffle carries nothing but hashes and sums, summed beforehand within each task.
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -15,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import GOLDEN_GAMMA, offsets_of, ranges, scramble
@@ -24,6 +26,7 @@ from tillhouse.llm.hash_tables import Counts, HashTable, build_table, distinct_k
 from tillhouse.llm.tasks import MIB, Batches, Fields, releasing_shuffles, text_function, text_slices
 from tillhouse.llm.words import Words
 from tillhouse.scratch import new_folder
+from tillhouse.sources.hadoop import Folder
 
 SCORES = "n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE, perplexity DOUBLE"
 #: The discounts for counts of 1, 2 and more in a corpus too small or too regular to estimate them from.
@@ -36,6 +39,7 @@ _ADJUSTED, _FOLLOWERS, _COUNT = 0, slice(1, 5), -1
 _WIDTH = 6
 _BEGIN_AND_END = scramble(np.array([1, 2], np.uint64))
 _SLICES_PER_SHARD = 3
+_DESCRIPTION_FILE = "model.json"
 
 
 @dataclass(frozen=True)
@@ -46,6 +50,15 @@ class Order:
     #: The sum of all adjusted counts; how many of them are 1, 2, 3, 4 and more; and the sum of all plain counts.
     totals: np.ndarray
 
+    @classmethod
+    def below(cls, root: str, name: str, n_shards: int, width: int, totals: list[float]) -> Order:
+        return cls(HashTable(f"{root}/{name}", n_shards, width), np.array(totals))
+
+    def described(self) -> dict:
+        """What :meth:`below` needs besides the model's folder."""
+        table = self.table
+        return {"name": table.name, "n_shards": table.n_shards, "width": table.width, "totals": self.totals.tolist()}
+
     @property
     def discounts(self) -> np.ndarray:
         """What is taken from adjusted counts of 0, 1, 2 and more."""
@@ -76,8 +89,10 @@ class LanguageModel:
         return int(self.orders[0].totals[1:6].sum())
 
 
-def fit_language_model(docs: DataFrame, order: int = 3, text_bytes_per_shard: int = 8 * MIB) -> LanguageModel:
-    """Count all n-grams of all texts into tables in the shared folder.
+def fit_language_model(
+    docs: DataFrame, order: int = 3, text_bytes_per_shard: int = 8 * MIB, out: str | None = None
+) -> LanguageModel:
+    """Count all n-grams of all texts into tables below ``out``, or else in the shared folder.
 
     A null text is empty and still has its end mark. Repeated rows count repeatedly. No rows give the model to which
     every token is unknown.
@@ -88,18 +103,35 @@ def fit_language_model(docs: DataFrame, order: int = 3, text_bytes_per_shard: in
     if order < 1:
         raise ValueError("order must be 1 or more")
     spark, texts = docs.sparkSession, docs.select("text")
+    root = Folder(spark, out or new_folder(spark, "language-model"))
+    if root.has(_DESCRIPTION_FILE):
+        raise FileExistsError(f"{out} already holds a language model")
     text_bytes = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()[0] or 0
     n_shards = max(text_bytes // text_bytes_per_shard + 1, spark.sparkContext.defaultParallelism)
     orders, longer, slice_bytes = [], None, text_bytes_per_shard // _SLICES_PER_SHARD
     with releasing_shuffles(spark):
         for n in range(order, 0, -1):
             count = partial(_count, n=n, longer=longer, slice_bytes=slice_bytes)
-            folder = new_folder(spark, f"{n}-grams")
+            folder = f"{root.uri}/{n}-grams-{uuid.uuid4().hex}"
             longer, totals = build_table(texts, count, _totals, folder, n_shards, _WIDTH if longer else 1)
             orders.insert(0, Order(longer, totals))
+    description = {"slice_bytes": slice_bytes, "orders": [each.described() for each in orders]}
+    root.publish(_DESCRIPTION_FILE, json.dumps(description))
     return LanguageModel(tuple(orders), slice_bytes)
 
 
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """Open a model that :func:`fit_language_model` stored, wherever it now lies. An unfinished one is refused."""
+    root = Folder(spark, folder)
+    if not root.has(_DESCRIPTION_FILE):
+        raise FileNotFoundError(f"{folder} holds no finished language model")
+    description = json.loads(root.read(_DESCRIPTION_FILE))
+    orders = tuple(Order.below(root.uri, **each) for each in description["orders"])
+    for order in orders:
+        order.table.supply(spark)
+    return LanguageModel(orders, description["slice_bytes"])
+
+
 def with_language_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Score every whole text, without a shuffle. Null is empty, so it has one token. Adds:
 

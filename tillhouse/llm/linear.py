@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import SparkSession
 
 from tillhouse.llm.features import N_FAMILIES, N_FEATURES, Features
+from tillhouse.sources.hadoop import Folder
 
 STEPS = 60
 L2_PENALTY = 1e-4
 _MOMENTUM = 0.9
 # A row has unit length in each family and in the bias, which bounds the curvature of the logistic loss.
 _STEP_SIZE = 4 / (N_FAMILIES + 1)
+_WEIGHTS_FILE = "weights.json"
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -30,6 +34,18 @@ class LinearModel:
         """The model that gives every text a probability of one half."""
         return cls(np.zeros(N_FEATURES), 0.0)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LinearModel:
+        """The model that :meth:`save` stored. One for another number of features is refused."""
+        stored = json.loads(Folder(spark, folder).read(_WEIGHTS_FILE))
+        if len(stored["weights"]) != N_FEATURES:
+            raise ValueError(f"{folder} holds {len(stored['weights'])} weights, not {N_FEATURES}")
+        return cls(np.array(stored["weights"]), stored["bias"])
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model exactly, so that later jobs judge alike. A folder that already holds one is refused."""
+        Folder(spark, folder).publish(_WEIGHTS_FILE, json.dumps({"bias": self.bias, "weights": self.weights.tolist()}))
+
     def margins(self, features: Features) -> np.ndarray:
         return features.times(self.weights) + self.bias
 
