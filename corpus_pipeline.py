@@ -17,7 +17,7 @@ from tillhouse.llm.quality_rules import fit_quality_model, keep_good_documents
 from tillhouse.llm.queries import PIECE_MODEL_FILE, mixing_rates, read_table, tokenizer_path
 from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.llm.tasks import releasing_shuffles
-from tillhouse.scratch import new_folder
+from tillhouse.scratch import new_folder, releasing_stashes
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +58,8 @@ def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``. Each result is a Parquet table below ``out``, or else in the shared folder."""
     docs, out = read_table(spark, sf_dir, "documents"), out or new_folder(spark, "corpus")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        with releasing_shuffles(spark):
-            docs = save_table(result, f"{out}/{name}")
+        with releasing_stashes(spark):
+            result = stage(spark, docs, sf_dir)
+            with releasing_shuffles(spark):
+                docs = save_table(result, f"{out}/{name}")
     return docs
