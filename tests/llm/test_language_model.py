@@ -11,7 +11,7 @@ import pytest
 from tests.llm.support import ODD_TEXTS, ascii_lower, by_id, documents, prose, sample_table, words_of
 from tests.support.tables import sample_folder
 from tillhouse.llm import queries
-from tillhouse.llm.hash_tables import distinct_keys
+from tillhouse.llm.hash_tables import MAX_PARTS_PER_SHARD, distinct_keys
 from tillhouse.llm.language_model import (
     FALLBACK_DISCOUNTS,
     fit_language_model,
@@ -76,7 +76,7 @@ def test_scores_equal_the_textbook_model(spark, order):
     rng = random.Random(order)
     training = [*[prose(rng, rng.randrange(200), 3000) for _ in range(60)], *ODD_TEXTS, *ODD_TEXTS]
     scored = [*training[50:], *[prose(rng, 100, 6000) for _ in range(10)]]
-    model = fit_language_model(documents(spark, training), order, text_bytes_per_shard=3000)
+    model = fit_language_model(documents(spark, training), order, text_bytes_per_part=3000)
     textbook = TextbookModel(training, order)
     assert (model.train_tokens, model.vocabulary_size) == (textbook.counts.total(), len(textbook.counts))
     textbook.check(by_id(with_language_scores(documents(spark, scored, score=scored), model)), scored)
@@ -84,6 +84,17 @@ def test_scores_equal_the_textbook_model(spark, order):
     assert sum(textbook.chance(context, token) for token in [*textbook.counts, " unknown"]) == pytest.approx(1)
 
 
+@pytest.mark.parametrize(("n_parts", "n_files"), [(20, 3), (5 * MAX_PARTS_PER_SHARD - 10, 5)])
+def test_parts_share_few_files_until_these_are_full(spark, tmp_path, n_parts, n_files):
+    rng = random.Random(n_parts)
+    texts = [*[prose(rng, 300, 3000) for _ in range(40)], *ODD_TEXTS]
+    part_bytes = sum(len((text or "").encode()) for text in texts) // n_parts
+    model = fit_language_model(documents(spark, texts), 3, part_bytes, str(tmp_path), shards=3)
+    assert [len(list(table.glob("*.arrow"))) for table in tmp_path.glob("*-grams-*")] == [n_files] * 3
+    scored = [*texts[30:], prose(rng, 300, 6000)]
+    TextbookModel(texts, 3).check(by_id(with_language_scores(documents(spark, scored), model)), scored)
+
+
 def test_the_query_learns_from_its_training_fold_only(spark):
     texts = {row["doc_id"]: row["text"] for row in sample_table("documents")}
     rows = by_id(queries.language_model_scores(spark, sample_folder("sf0.01")))

@@ -1,15 +1,17 @@
 """Tables of counts under 64-bit hashes: summed by Spark, stored as sorted arrays, and memory-mapped by workers.
 
 A table is cut into shards by hash range, so shards are even however skewed the counts are. A shard is one Arrow file.
+Lookups want few shards, and summing wants few keys at a time, so a large shard is summed in several *parts*.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +29,9 @@ from tillhouse.sources.hadoop import Folder
 #: Sorted keys, and a row of numbers for each.
 Counts = tuple[np.ndarray, np.ndarray]
 
+#: A task holds one shard in its stored form, which takes about a twentieth of the memory that summing it would.
+MAX_PARTS_PER_SHARD = 32
+
 _KEYS_PER_DIRECTORY_ENTRY = 4
 # A lookup takes a shard's whole codebook only if it has this many hits for each row, so its cost follows its keys.
 _HITS_PER_ROW = 4
@@ -60,6 +65,37 @@ def sum_columns(inverse: np.ndarray, columns: Sequence[np.ndarray], size: int) -
     return sums
 
 
+class _Block(NamedTuple):
+    """Compressed partial counts of one part, or none at all."""
+
+    part: int
+    keys: bytes | None
+    counts: bytes | None
+
+
+class _Codebook:
+    """The distinct rows of counts met so far, numbered in order of appearance."""
+
+    def __init__(self) -> None:
+        self.rows: list[np.ndarray] = []
+        self._hashes = np.empty(0, np.uint64)
+
+    def codes_of(self, values: np.ndarray) -> np.ndarray:
+        hashes, known = np.zeros(len(values), np.uint64), len(self._hashes)
+        for column in values.T:
+            hashes = scramble(hashes + column.astype(np.uint64) + GOLDEN_GAMMA)
+        codes = dense_ids(np.append(self._hashes, hashes))[known:]
+        example = np.empty(codes.max(initial=-1) + 1, np.int64)
+        example[codes] = np.arange(len(values))
+        self._hashes = np.append(self._hashes, hashes[example[known:]])
+        self.rows.append(values[example[known:]].ravel())
+        return _narrowed(codes)
+
+
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+
+
 class _Shard(NamedTuple):
     """Sorted keys with their rows of counts. A key's leading bits follow from its place, so only the rest is stored."""
 
@@ -74,20 +110,24 @@ class _Shard(NamedTuple):
     codebook: np.ndarray
 
     @classmethod
-    def of(cls, keys: np.ndarray, values: np.ndarray, key_range: int) -> _Shard:
-        shift = min((key_range * _KEYS_PER_DIRECTORY_ENTRY // max(len(keys), 1)).bit_length() - 1, 63)
-        leading = (keys >> np.uint64(shift)).view(np.int64)
-        directory = offsets_of(np.bincount(leading, minlength=(key_range >> shift) + 1))
-        remainders = np.append(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : -(-shift // 8)], np.zeros(8, "u1"))
-
-        row_hashes = np.zeros(len(keys), np.uint64)
-        for column in values.T:
-            row_hashes = scramble(row_hashes + column.astype(np.uint64) + GOLDEN_GAMMA)
-        codes = dense_ids(row_hashes)
-        example = np.empty(codes.max(initial=-1) + 1, np.int64)
-        example[codes] = np.arange(len(keys))
-        directory, codes = (array.astype(np.min_scalar_type(array.max(initial=0))) for array in (directory, codes))
-        return cls(np.array([shift], np.uint64), directory, remainders, codes, values[example].ravel())
+    def of(cls, parts: Iterable[Counts], n_parts: int, key_range: int) -> _Shard:
+        """Join one or more of ``n_parts`` equal ranges, in order. Hashes are even, so the first sizes the directory."""
+        remainders, codes, codebook = bytearray(), [], _Codebook()
+        for keys, values in parts:
+            if not codes:
+                shift = min((key_range * _KEYS_PER_DIRECTORY_ENTRY // max(len(keys) * n_parts, 1)).bit_length() - 1, 63)
+                sizes = np.zeros((key_range >> shift) + 1, np.int32)
+            np.add.at(sizes, (keys >> np.uint64(shift)).view(np.int64), np.int32(1))
+            remainders += keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : -(-shift // 8)].tobytes()
+            codes.append(codebook.codes_of(values))
+        remainders += bytes(8)
+        return cls(
+            shift=np.array([shift], np.uint64),
+            directory=_narrowed(offsets_of(sizes)),
+            remainders=np.frombuffer(remainders, np.uint8),
+            codes=np.concatenate(codes),
+            codebook=np.concatenate(codebook.rows),
+        )
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The indices of those of ``keys`` that are there, and their codes."""
@@ -116,14 +156,14 @@ class HashTable:
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Look up sorted ``keys``: rows of counts, and the number of each key's row. Row 0, all zero, means absent."""
         codebooks, codes, known = [np.zeros((1, self.width))], np.zeros(len(keys), np.int64), 1
-        for number, part in self._by_shard(keys):
+        for number, own in self._by_part(keys, parts_per_shard=1):
             shard = _mapped(f"{self._mounted_at()}/{number}.arrow")
-            hits, own_codes = shard.find(keys[part] - np.uint64(number * self._keys_per_shard))
+            hits, own_codes = shard.find(keys[own] - np.uint64(number * self._keys_per_shard))
             rows = shard.codebook.reshape(-1, self.width)
             if len(rows) > len(hits) // _HITS_PER_ROW:
                 used, own_codes = np.unique(own_codes, return_inverse=True)
                 rows = rows[used]
-            codes[part][hits] = own_codes.astype(np.int64) + known
+            codes[own][hits] = own_codes.astype(np.int64) + known
             codebooks.append(rows)
             known += len(rows)
         return np.concatenate(codebooks), codes
@@ -142,48 +182,52 @@ class HashTable:
     def _keys_per_shard(self) -> int:
         return -(-(1 << 64) // self.n_shards)
 
-    def _by_shard(self, keys: np.ndarray) -> Iterator[tuple[int, slice]]:
-        starts = np.searchsorted(keys, np.arange(self.n_shards, dtype=np.uint64) * np.uint64(self._keys_per_shard))
-        bounds = np.append(starts, len(keys))
-        return ((int(shard), slice(*bounds[shard : shard + 2])) for shard in np.flatnonzero(np.diff(bounds)))
+    def _by_part(self, keys: np.ndarray, parts_per_shard: int) -> Iterator[tuple[int, slice]]:
+        """The parts that sorted ``keys`` fall in, numbered through all shards, and which keys each has."""
+        shard, part = np.divmod(np.arange(self.n_shards * parts_per_shard, dtype=np.uint64), np.uint64(parts_per_shard))
+        starts = shard * np.uint64(self._keys_per_shard) + part * np.uint64(self._keys_per_shard // parts_per_shard)
+        bounds = np.append(np.searchsorted(keys, starts), len(keys))
+        return ((int(number), slice(*bounds[number : number + 2])) for number in np.flatnonzero(np.diff(bounds)))
 
     def _mounted_at(self) -> str:
         if self.uri.startswith(_LOCAL_SCHEME):
             return self.uri.removeprefix(_LOCAL_SCHEME)
         return SparkFiles.get(self.name)
 
-    def _packed(self, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-        """Partial counts as one compressed block for each shard.
+    def _packed(self, keys: np.ndarray, values: np.ndarray, parts_per_shard: int) -> pa.RecordBatch:
+        """Partial counts as one :class:`_Block` for each part.
 
         Keys go as differences, byte plane by byte plane, and counts column by column, in single precision as long as
         that holds whole numbers exactly.
         """
         columns = values.T.astype(np.float32 if values.max(initial=0) < 1 << 24 else np.float64, order="C")
-        blocks, compress = {"shard": [], "keys": [], "counts": []}, zstandard.ZstdCompressor(level=1).compress
-        for shard, part in self._by_shard(keys):
-            planes = np.diff(keys[part], prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T
-            blocks["shard"].append(shard)
-            blocks["keys"].append(compress(planes.tobytes()))
-            blocks["counts"].append(compress(columns[:, part].tobytes()))
-        return pa.record_batch(blocks, pa.schema({"shard": pa.int32(), "keys": pa.binary(), "counts": pa.binary()}))
-
-    def _summed(self, blocks: pa.Table) -> Counts:
-        """The distinct keys of a shard's blocks, with their counts summed and rounded."""
+        blocks, compress = {name: [] for name in _Block._fields}, zstandard.ZstdCompressor(level=1).compress
+        for part, own in self._by_part(keys, parts_per_shard):
+            steps = keys[own].copy()
+            steps[1:] -= keys[own][:-1]
+            blocks["part"].append(part)
+            blocks["keys"].append(compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes()))
+            blocks["counts"].append(compress(columns[:, own].tobytes()))
+        return pa.record_batch(blocks, pa.schema({"part": pa.int32(), "keys": pa.binary(), "counts": pa.binary()}))
+
+    def _summed(self, blocks: Iterable[_Block], first_key: int) -> Counts:
+        """The distinct keys of a part's blocks, counted from ``first_key``, with their counts summed and rounded."""
         keys, columns = [np.empty(0, np.uint64)], [np.empty((self.width, 0), np.float32)]
-        decompress, blocks = zstandard.ZstdDecompressor().decompress, blocks.drop_null()
-        for packed_keys, packed_counts in zip(blocks["keys"].to_pylist(), blocks["counts"].to_pylist()):
-            planes, counts = np.frombuffer(decompress(packed_keys), np.uint8).reshape(8, -1), decompress(packed_counts)
-            keys.append(np.cumsum(planes.T.copy().view(np.uint64)))
+        decompress = zstandard.ZstdDecompressor().decompress
+        for block in (block for block in blocks if block.keys):
+            planes, counts = np.frombuffer(decompress(block.keys), np.uint8).reshape(8, -1), decompress(block.counts)
+            keys.append(np.cumsum(planes.T.copy().view(np.uint64)) - np.uint64(first_key))
             precision = len(counts) // (self.width * planes.shape[1])
             columns.append(np.frombuffer(counts, f"f{precision}").reshape(self.width, -1))
         keys, inverse = distinct_keys(np.concatenate(keys))
         sums = sum_columns(inverse, np.hstack(columns), len(keys))
         return keys, np.rint(sums, out=sums)
 
-    def _write_shard(self, number: int, blocks: pa.Table) -> _Shard:
-        """Sum a shard's blocks and store them. The file appears by a rename, so an attempt may be repeated."""
-        keys, values = self._summed(blocks)
-        shard = _Shard.of(keys - np.uint64(number * self._keys_per_shard), values, self._keys_per_shard)
+    def _write_shard(self, number: int, blocks: Iterable[_Block], n_parts: int) -> _Shard:
+        """Sum blocks that come in order of part, and store them. The file appears by a rename, so this may run twice."""
+        by_part = groupby(blocks, lambda block: block.part)
+        parts = (self._summed(of_part, number * self._keys_per_shard) for _, of_part in by_part)
+        shard = _Shard.of(parts, n_parts, self._keys_per_shard)
         batch = pa.record_batch({name: list_array([len(array)], array) for name, array in shard._asdict().items()})
         files, draft = open_root(self.uri), f"_{number}-{uuid.uuid4().hex}"
         with files.open_output_stream(draft) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
@@ -203,28 +247,33 @@ def build_table(
     count: Callable[[Batches], Iterator[Counts]],
     summarize: Callable[[np.ndarray], np.ndarray],
     folder: str,
-    n_shards: int,
+    n_parts: int,
+    wanted_shards: int,
     width: int,
 ) -> tuple[HashTable, np.ndarray]:
     """Sum the partial counts that ``count`` yields for ``rows``, round them, and store them in the new ``folder``.
 
+    There are no more than ``wanted_shards`` shards, unless these would exceed ``MAX_PARTS_PER_SHARD`` of ``n_parts``.
     Also returns the sum over all keys of ``summarize``, which maps rows of counts to rows of other numbers.
     """
-    spark = rows.sparkSession
-    table = HashTable(Folder(spark, folder).made().uri, max(n_shards, 2), width)
+    spark, parts_per_shard = rows.sparkSession, min(-(-n_parts // wanted_shards), MAX_PARTS_PER_SHARD)
+    table = HashTable(Folder(spark, folder).made().uri, max(-(-n_parts // parts_per_shard), 2), width)
 
     def pack(batches: Batches) -> Batches:
-        return (table._packed(keys, values) for keys, values in count(batches))
-
-    def store(blocks: pa.Table) -> pa.Table:
-        shard = table._write_shard(blocks["shard"][0].as_py(), blocks)
-        totals = np.bincount(shard.codes) @ summarize(shard.codebook.reshape(-1, width)).astype(np.float64)
-        return pa.table({"index": np.arange(len(totals)), "total": totals})
-
-    every_shard = spark.range(table.n_shards).select(F.col("id").cast("int"), F.lit(None), F.lit(None))
-    blocks = map_batches(rows, pack, "shard INT, keys BINARY, counts BINARY").union(every_shard)
-    one_to_a_task = blocks.repartitionById(table.n_shards, F.col("shard"))
-    summaries = one_to_a_task.groupBy("shard").applyInArrow(store, "index BIGINT, total DOUBLE")
+        return (table._packed(keys, values, parts_per_shard) for keys, values in count(batches))
+
+    def store(batches: Batches) -> Batches:
+        blocks = (_Block(**row) for batch in batches for row in batch.to_pylist())
+        for number, of_shard in groupby(blocks, lambda block: block.part // parts_per_shard):
+            shard = table._write_shard(number, of_shard, parts_per_shard)
+            totals = np.bincount(shard.codes) @ summarize(shard.codebook.reshape(-1, width)).astype(np.float64)
+            yield pa.record_batch({"index": np.arange(len(totals)), "total": totals})
+
+    first_part = (F.col("id") * parts_per_shard).cast("int")
+    every_shard = spark.range(table.n_shards).select(first_part, F.lit(None), F.lit(None))
+    blocks = map_batches(rows, pack, "part INT, keys BINARY, counts BINARY").union(every_shard)
+    one_to_a_task = blocks.repartitionById(table.n_shards, (F.col("part") / parts_per_shard).cast("int"))
+    summaries = map_batches(one_to_a_task.sortWithinPartitions("part"), store, "index BIGINT, total DOUBLE")
     totals = sorted(summaries.groupBy("index").sum("total").collect())
     table.supply(spark)
     return table, np.array([total for _, total in totals])

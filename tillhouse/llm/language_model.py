@@ -38,7 +38,7 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _ADJUSTED, _FOLLOWERS, _COUNT = 0, slice(1, 5), -1
 _WIDTH = 6
 _BEGIN_AND_END = scramble(np.array([1, 2], np.uint64))
-_SLICES_PER_SHARD = 3
+_SLICES_PER_PART = 3
 _DESCRIPTION_FILE = "model.json"
 
 
@@ -90,30 +90,31 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, order: int = 3, text_bytes_per_shard: int = 8 * MIB, out: str | None = None
+    docs: DataFrame, order: int = 3, text_bytes_per_part: int = 8 * MIB, out: str | None = None, shards: int = 128
 ) -> LanguageModel:
     """Count all n-grams of all texts into tables below ``out``, or else in the shared folder.
 
     A null text is empty and still has its end mark. Repeated rows count repeatedly. No rows give the model to which
     every token is unknown.
 
-    ``text_bytes_per_shard`` changes no result. A task needs some 25 times as much memory. Every slice of text visits
-    all shards, so raise it for a large corpus until there are no more than a few thousand.
+    ``text_bytes_per_part`` and ``shards`` change no result. A task sums the n-grams of that much text at a time, and
+    needs some 25 times as much memory for it. A lookup visits all files of a table, so parts are joined into no more
+    than ``shards`` files until these are full, which by default they are at 32 GiB of text.
     """
-    if order < 1:
-        raise ValueError("order must be 1 or more")
+    if order < 1 or shards < 2:
+        raise ValueError("order must be 1 or more, and shards 2 or more")
     spark, texts = docs.sparkSession, docs.select("text")
     root = Folder(spark, out or new_folder(spark, "language-model"))
     if root.has(_DESCRIPTION_FILE):
         raise FileExistsError(f"{out} already holds a language model")
     text_bytes = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()[0] or 0
-    n_shards = max(text_bytes // text_bytes_per_shard + 1, spark.sparkContext.defaultParallelism)
-    orders, longer, slice_bytes = [], None, text_bytes_per_shard // _SLICES_PER_SHARD
+    n_parts = max(text_bytes // text_bytes_per_part + 1, spark.sparkContext.defaultParallelism)
+    orders, longer, slice_bytes = [], None, text_bytes_per_part // _SLICES_PER_PART
     with releasing_shuffles(spark):
         for n in range(order, 0, -1):
             count = partial(_count, n=n, longer=longer, slice_bytes=slice_bytes)
             folder = f"{root.uri}/{n}-grams-{uuid.uuid4().hex}"
-            longer, totals = build_table(texts, count, _totals, folder, n_shards, _WIDTH if longer else 1)
+            longer, totals = build_table(texts, count, _totals, folder, n_parts, shards, _WIDTH if longer else 1)
             orders.insert(0, Order(longer, totals))
     description = {"slice_bytes": slice_bytes, "orders": [each.described() for each in orders]}
     root.publish(_DESCRIPTION_FILE, json.dumps(description))
