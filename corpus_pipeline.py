@@ -6,10 +6,15 @@ the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+import json
+import uuid
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.frames import save_table
 from tillhouse.llm.line_dedup import without_repeated_lines
 from tillhouse.llm.mixing import mix
 from tillhouse.llm.pieces import with_sampled_pieces
@@ -18,6 +23,8 @@ from tillhouse.llm.queries import PIECE_MODEL_FILE, mixing_rates, read_table, to
 from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.llm.tasks import releasing_shuffles
 from tillhouse.scratch import new_folder, releasing_stashes
+from tillhouse.session import build_session
+from tillhouse.sources.hadoop import Folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,12 +61,58 @@ STAGES = [
 ]
 
 
+@dataclass(frozen=True)
+class StageReport:
+    """What a stage did. It is stored last, as ``<stage>.json``, and so marks the stage as finished."""
+
+    stage: str
+    #: The folder of input tables.
+    corpus: str
+    #: The folder of the stage's result.
+    table: str
+    rows_in: int
+    rows_out: int
+
+
 def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is a Parquet table below ``out``, or else in the shared folder."""
-    docs, out = read_table(spark, sf_dir, "documents"), out or new_folder(spark, "corpus")
+    """Apply all stages to ``documents``, as :func:`run_stages` does. Without ``out``, use a new shared folder."""
+    *_, last = run_stages(spark, sf_dir, out or new_folder(spark, "corpus"))
+    return spark.read.parquet(last.table)
+
+
+def run_stages(spark: SparkSession, sf_dir: str, out: str) -> Iterator[StageReport]:
+    """Write the result of each stage as a Parquet table below ``out``, and yield its report.
+
+    Stages that an earlier run finished in ``out`` are not run again, so use a new folder once the corpus has changed.
+    One that holds the results for another folder of inputs is refused. A half-written table is left alone, and the
+    stage writes a new one beside it.
+    """
+    docs, results, corpus = read_table(spark, sf_dir, "documents"), Folder(spark, out), Folder(spark, sf_dir).uri
     for name, stage in STAGES:
-        with releasing_stashes(spark):
-            result = stage(spark, docs, sf_dir)
-            with releasing_shuffles(spark):
-                docs = save_table(result, f"{out}/{name}")
-    return docs
+        if not results.has(f"{name}.json"):
+            table = f"{results.uri}/{name}" + (f"-{uuid.uuid4().hex[:8]}" if results.has(name) else "")
+            with releasing_stashes(spark):
+                result = stage(spark, docs, sf_dir)
+                with releasing_shuffles(spark):
+                    result.write.parquet(table)
+            report = StageReport(name, corpus, table, docs.count(), spark.read.parquet(table).count())
+            results.publish(f"{name}.json", json.dumps(asdict(report)))
+        report = StageReport(**json.loads(results.read(f"{name}.json")))
+        if report.corpus != corpus:
+            raise FileExistsError(f"{out} holds the results for {report.corpus}")
+        docs = spark.read.parquet(report.table)
+        yield report
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--master", help="where Spark runs, such as local[8]")
+    parser.add_argument("--data", required=True, help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("--out", required=True, help="the folder for all results; name it again to resume")
+    args = parser.parse_args()
+    for report in run_stages(build_session(args.master), args.data, args.out):
+        print(json.dumps(asdict(report)), flush=True)
+
+
+if __name__ == "__main__":
+    main()

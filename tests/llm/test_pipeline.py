@@ -51,5 +51,29 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert all(row[name] == "own" for row in encoded for name in CLASHING)
 
 
+def test_an_interrupted_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    data, out, started = write_inputs(tmp_path, [{"doc_id": number} for number in range(12)], []), f"{tmp_path}/out", []
+
+    def keep_where(**conditions: str) -> None:
+        def stage(name: str):
+            return lambda spark, docs, sf_dir: started.append(name) or docs.where(conditions[name])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage(name)) for name in conditions])
+
+    keep_where(even="doc_id % 2 = 0", low="raise_error('interrupted') IS NULL")
+    with pytest.raises(Exception, match="interrupted"):
+        corpus_pipeline.run(spark, data, out)
+    assert (tmp_path / "out/low").exists()
+
+    keep_where(even="doc_id % 2 = 0", low="doc_id < 5")
+    assert [row["doc_id"] for row in by_id(corpus_pipeline.run(spark, data, out))] == [0, 2, 4]
+    assert [(each.rows_in, each.rows_out) for each in corpus_pipeline.run_stages(spark, data, out)] == [(12, 6), (6, 3)]
+    assert started == ["even", "low", "low"]
+
+    (tmp_path / "other").mkdir()
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, write_inputs(tmp_path / "other", [], []), out)
+
+
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_inputs(tmp_path, [], [])).collect() == []
