@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, ascii_lower, by_id, documents, prose, sample_table, words_of
@@ -18,6 +19,7 @@ from tillhouse.llm.language_model import (
     load_language_model,
     with_language_scores,
 )
+from tillhouse.llm.words import hashed_words
 
 BEGIN, END = " begin", " end"
 
@@ -129,6 +131,17 @@ def test_a_stored_model_scores_alike_from_a_mounted_folder_and_from_another_file
         TextbookModel(texts, 2).check(by_id(with_language_scores(docs, load_language_model(spark, folder))), texts)
 
 
+def test_words_share_a_hash_exactly_if_they_are_equal():
+    rng = random.Random(5)
+    noise = ["".join(rng.choices("aaaaaab\x00é \r\x08\x0e", k=rng.randrange(60))) for _ in range(3000)]
+    texts = [*ODD_TEXTS, "a" * 8 + "b" * 8, "b" * 8 + "a" * 8, *noise]
+    counts, hashes = hashed_words(pa.array(["before the slice", *texts])[1:])
+    words = [word for text in texts for word in words_of(text)]
+    assert counts.tolist() == [len(words_of(text)) for text in texts]
+    assert len(set(zip(words, hashes, strict=True))) == len(set(words)) == len(set(hashes))
+    assert [each.tolist() for each in hashed_words(pa.array([None, " "], pa.string()))] == [[0, 0], []]
+
+
 def test_keys_that_differ_only_in_low_bits_are_sorted_too():
     keys = np.random.default_rng(0).integers(0, 500, 2000).astype(np.uint64)
     distinct, inverse = distinct_keys(keys)

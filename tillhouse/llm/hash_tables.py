@@ -118,7 +118,7 @@ class _Shard(NamedTuple):
                 shift = min((key_range * _KEYS_PER_DIRECTORY_ENTRY // max(len(keys) * n_parts, 1)).bit_length() - 1, 63)
                 sizes = np.zeros((key_range >> shift) + 1, np.int32)
             np.add.at(sizes, (keys >> np.uint64(shift)).view(np.int64), np.int32(1))
-            remainders += keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : -(-shift // 8)].tobytes()
+            remainders += keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : -(-shift // 8)].ravel().data
             codes.append(codebook.codes_of(values))
         remainders += bytes(8)
         return cls(
@@ -134,15 +134,15 @@ class _Shard(NamedTuple):
         shift = int(self.shift[0])
         stored = np.ndarray(len(self.codes) + 1, "<u8", self.remainders, strides=-(-shift // 8))
         leading, mask = (keys >> np.uint64(shift)).view(np.int64), np.uint64((1 << shift) - 1)
-        at, end, wanted = self.directory[leading].astype(np.int64), self.directory[1:][leading], keys & mask
-        found = stored[at] & mask
+        at, end = (self.directory[step:].take(leading).astype(np.int64) for step in (0, 1))
+        found, wanted = stored[at] & mask, keys & mask
         searching = np.flatnonzero((found < wanted) & (at < end))
         while len(searching):
             at[searching] = further = at[searching] + 1
             found[searching] = met = stored[further] & mask
             searching = searching[(met < wanted[searching]) & (further < end[searching])]
         hits = np.flatnonzero((found == wanted) & (at < end))
-        return hits, self.codes[at[hits]]
+        return hits, self.codes.take(at[hits])
 
 
 @dataclass(frozen=True)
@@ -206,8 +206,8 @@ class HashTable:
             steps = keys[own].copy()
             steps[1:] -= keys[own][:-1]
             blocks["part"].append(part)
-            blocks["keys"].append(compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes()))
-            blocks["counts"].append(compress(columns[:, own].tobytes()))
+            blocks["keys"].append(compress(steps.view(np.uint8).reshape(-1, 8).T.ravel()))
+            blocks["counts"].append(compress(columns[:, own].ravel()))
         return pa.record_batch(blocks, pa.schema({"part": pa.int32(), "keys": pa.binary(), "counts": pa.binary()}))
 
     def _summed(self, blocks: Iterable[_Block], first_key: int) -> Counts:
@@ -224,7 +224,7 @@ class HashTable:
         return keys, np.rint(sums, out=sums)
 
     def _write_shard(self, number: int, blocks: Iterable[_Block], n_parts: int) -> _Shard:
-        """Sum blocks that come in order of part, and store them. The file appears by a rename, so this may run twice."""
+        """Sum and store blocks that come in order of part. The file appears by a rename, so this may run twice."""
         by_part = groupby(blocks, lambda block: block.part)
         parts = (self._summed(of_part, number * self._keys_per_shard) for _, of_part in by_part)
         shard = _Shard.of(parts, n_parts, self._keys_per_shard)

@@ -24,7 +24,7 @@ from tillhouse.llm.arrays import GOLDEN_GAMMA, offsets_of, ranges, scramble
 from tillhouse.llm.columns import with_fields
 from tillhouse.llm.hash_tables import Counts, HashTable, build_table, distinct_keys, sum_columns
 from tillhouse.llm.tasks import MIB, Batches, Fields, releasing_shuffles, text_function, text_slices
-from tillhouse.llm.words import Words
+from tillhouse.llm.words import hashed_words
 from tillhouse.scratch import new_folder
 from tillhouse.sources.hadoop import Folder
 
@@ -37,7 +37,7 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # The highest order has only the first column, which there is the plain count.
 _ADJUSTED, _FOLLOWERS, _COUNT = 0, slice(1, 5), -1
 _WIDTH = 6
-_BEGIN_AND_END = scramble(np.array([1, 2], np.uint64))
+_BEGIN, _END = scramble(np.array([1, 2], np.uint64))
 _SLICES_PER_PART = 3
 _DESCRIPTION_FILE = "model.json"
 
@@ -148,23 +148,20 @@ class _Tokens:
     """The tokens of a batch of texts in one sequence, begin marks included."""
 
     def __init__(self, texts: pa.Array) -> None:
-        words = Words(pc.ascii_lower(texts))
-        self.n_tokens = words.counts + 1
-        self.begins = offsets_of(words.counts + 2)[:-1]
+        counts, hashes = hashed_words(pc.ascii_lower(texts))
+        self.n_tokens = counts + 1
+        self.begins = offsets_of(counts + 2)[:-1]
         #: How many tokens of its text precede each one.
-        self.depth = ranges(np.zeros(len(texts), np.int64), words.counts + 2)
-        self._vocabulary, rank = distinct_keys(np.append(_BEGIN_AND_END, words.distinct_hashes))
-        self._ranks = np.full(len(self.depth), rank[1])
-        self._ranks[self.begins] = rank[0]
-        self._ranks[ranges(self.begins + 1, words.counts)] = rank[2:][words.ids]
+        self.depth = ranges(np.zeros(len(texts), np.int64), counts + 2)
+        self._hashes = np.full(len(self.depth), _END)
+        self._hashes[self.begins] = _BEGIN
+        self._hashes[ranges(self.begins + 1, counts)] = hashes
 
     def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The positions at which an n-gram ends, the sorted distinct keys, and each position's index into them."""
-        if n == 1:
-            return np.arange(len(self.depth)), self._vocabulary, self._ranks
-        keys = hashes = self._vocabulary[self._ranks]
+        keys = self._hashes
         for offset in range(1, n):
-            keys = scramble(keys[:-1] * GOLDEN_GAMMA + hashes[offset:])
+            keys = scramble(keys[:-1] * GOLDEN_GAMMA + self._hashes[offset:])
         ends = np.flatnonzero(self.depth >= n - 1)
         return ends, *distinct_keys(keys[ends - (n - 1)])
 

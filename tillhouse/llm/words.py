@@ -11,16 +11,40 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import as_bytes, owners_of
+from tillhouse.llm.arrays import GOLDEN_GAMMA, as_bytes, offsets_of, owners_of, scramble, utf8_of
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BLOCK_BYTES = 8
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(_BLOCK_BYTES + 1)], np.uint64)
+
 
 def word_count(text: str | Column) -> Column:
     """The number of words in a text; 0 for null."""
     return F.zeroifnull(F.regexp_count(text, F.lit(WORD))).cast("long")
 
 
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The number of words in each text, and a 64-bit hash of every word. It is far cheaper than :class:`Words`.
+
+    A word is read in blocks of eight bytes. Its hash is the sum of theirs, which cover how far off its end is.
+    """
+    data, offsets = utf8_of(texts)
+    # One space before each text keeps its words apart from the last one's, and those at the end pad the last block.
+    data = np.insert(data, np.append(offsets, [len(data)] * _BLOCK_BYTES), ord(" "))
+    is_space = (data == ord(" ")) | (data - np.uint8(ord("\t")) <= ord("\r") - ord("\t"))
+    starts, stops = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
+
+    n_blocks = (stops - starts - 1) // _BLOCK_BYTES + 1
+    firsts, word_of = offsets_of(n_blocks), owners_of(n_blocks)
+    places = (starts - firsts[:-1] * _BLOCK_BYTES)[word_of] + np.arange(0, len(word_of) * _BLOCK_BYTES, _BLOCK_BYTES)
+    to_end = stops[word_of] - places
+    block_at = np.ndarray(len(data) - _BLOCK_BYTES, "<u8", data, strides=1)
+    blocks = block_at[places] & _FIRST_BYTES.take(to_end, mode="clip")
+    sums = offsets_of(scramble(blocks + to_end.view(np.uint64) * GOLDEN_GAMMA).view(np.int64))
+    return np.diff(np.searchsorted(starts, offsets + np.arange(len(offsets)))), np.diff(sums[firsts]).view(np.uint64)
+
+
 class Words:
     """The words of a batch of texts, all in one sequence. A null text has none."""
 
