@@ -10,7 +10,7 @@ import argparse
 import json
 import uuid
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,8 +61,7 @@ STAGES = [
 ]
 
 
-@dataclass(frozen=True)
-class StageReport:
+class StageReport(NamedTuple):
     """What a stage did. It is stored last, as ``<stage>.json``, and so marks the stage as finished."""
 
     stage: str
@@ -96,7 +95,7 @@ def run_stages(spark: SparkSession, sf_dir: str, out: str) -> Iterator[StageRepo
                 with releasing_shuffles(spark):
                     result.write.parquet(table)
             report = StageReport(name, corpus, table, docs.count(), spark.read.parquet(table).count())
-            results.publish(f"{name}.json", json.dumps(asdict(report)))
+            results.publish(f"{name}.json", json.dumps(report._asdict()))
         report = StageReport(**json.loads(results.read(f"{name}.json")))
         if report.corpus != corpus:
             raise FileExistsError(f"{out} holds the results for {report.corpus}")
@@ -111,7 +110,7 @@ def main() -> None:
     parser.add_argument("--out", required=True, help="the folder for all results; name it again to resume")
     args = parser.parse_args()
     for report in run_stages(build_session(args.master), args.data, args.out):
-        print(json.dumps(asdict(report)), flush=True)
+        print(json.dumps(report._asdict()), flush=True)
 
 
 if __name__ == "__main__":
