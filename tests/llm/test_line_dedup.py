@@ -51,6 +51,41 @@ def test_the_join_equals_comparing_every_pair(spark, edits):
         assert (row["n_lines"], row["n_removed"]) == (before, before - after)
 
 
+def test_a_long_line_with_one_word_replaced_added_or_dropped_is_a_repeat(spark):
+    line = "the morning train to the coast leaves from platform seven on weekdays"
+    repeats = [line.replace("seven", "twelve"), f"often {line}", line.replace("morning ", ""), line.replace(" ", "\t")]
+    others = [line.replace("morning", "evening").replace("coast", "hills"), "platform seven", "platform twelve"]
+    docs = documents(spark, [line, *repeats, *others])
+    for remove in (remove_repeated_lines, without_repeated_lines):
+        assert [row["text"] for row in by_id(remove(docs))] == [line, *[""] * len(repeats), *others]
+
+
+@pytest.mark.parametrize("edits", [1, 2])
+def test_the_joins_over_words_and_code_points_equal_comparing_every_pair(spark, edits):
+    rng = random.Random(edits)
+    # Made up for the test: random words, deliberately corrupted.
+    originals = [words_of(prose(rng, size, 5000)) for size in (7, 8, 9, 9, 10, 10, 11, 12, 13, 20)]
+    lines = []
+    for _ in range(110):
+        words = list(rng.choice(originals))
+        for _ in range(rng.randrange(edits + 2)):
+            at = rng.randint(0, len(words))
+            words[at : at + rng.randrange(2)] = words_of(prose(rng, rng.randrange(2), 5000))
+        line = " ".join(words)
+        for _ in range(rng.randrange(edits + 1)):
+            at = rng.choice([rng.randint(0, len(line)), line.rfind(" ", 0, rng.randint(len(line) // 2, len(line)))])
+            line = line[:at] + rng.choice(["", " ", "é"]) + line[at + rng.randrange(2) :]
+        lines.append(line)
+
+    def is_near(line: str, other: str) -> bool:
+        in_words = levenshtein(words_of(line), words_of(other))
+        by_words = len(words_of(line)) >= 10 and in_words <= edits
+        return by_words or (in_words <= 2 * edits and levenshtein(line, other) <= edits)
+
+    expected = ["" if any(is_near(line, other) for other in lines[:at]) else line for at, line in enumerate(lines)]
+    assert [row["text"] for row in by_id(remove_repeated_lines(documents(spark, lines), edits))] == expected
+
+
 def test_the_bounded_distance_equals_levenshtein():
     rng = random.Random(5)
     for _ in range(2000):

@@ -3,36 +3,49 @@
 Near repeats are found by a deletion-neighbourhood join. A *variant* of a line has ``max_edits`` gaps, each where a
 character was deleted or where another line may have one more. Two lines are within ``max_edits`` edits exactly if they
 have a variant in common. As a variant's key covers where its gaps are, all lines that share one are near each other,
-so each needs comparing with the earliest only, and no group is ever expanded into pairs.
+so each needs comparing with the earliest only, and no group is ever expanded into pairs. The join runs a second time
+with words in place of characters.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import as_strings, code_points, scramble
+from tillhouse.llm.arrays import as_strings, code_points, offsets_of, scramble
 from tillhouse.llm.columns import document_key, spare_name, with_match
-from tillhouse.llm.tasks import Batches, Fields, map_batches, releasing_shuffles, text_function
+from tillhouse.llm.tasks import MIB, Batches, Fields, map_batches, releasing_shuffles, text_function, text_slices
+from tillhouse.llm.words import WORD, hashed_words, word_count
 from tillhouse.operators.joins import lookup
 from tillhouse.scratch import stash
 
+#: In a line with fewer words, another word makes another statement, so only edits of code points count there.
+MIN_WORDS = 10
+
 _NOT_WHITE_SPACE = r"[^\x20\x09-\x0D]"
 _GAP = np.uint64(0x110000)
 _VARIANTS_PER_BATCH = 200_000
 
+#: Turns each of some lines into the numbers that stand for its code points or its words.
+_Encoder = Callable[[pa.Array], Iterable[np.ndarray]]
+
 
 def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     """Remove from ``text`` every line that lies within ``max_edits`` of an earlier line anywhere in ``docs``.
 
-    Lines end at LF. An edit inserts, deletes or replaces one code point. Earlier means a lower ``doc_id`` (nulls last,
-    ties by a hash of the text) or the same document further up, whether or not that line itself stays. Lines
-    without a word are never removed. Adds ``n_lines``, those with a word, and ``n_removed``.
+    Lines end at LF. An edit inserts, deletes or replaces one code point. A line of at least ``MIN_WORDS`` words is also
+    removed if as many edits of whole words lead to an earlier line, whatever white space parts them. With a
+    ``max_edits`` of 0, only equal lines are repeats.
+
+    Earlier means a lower ``doc_id`` (nulls last, ties by a hash of the text) or the same document further up, whether
+    or not that line itself stays. Lines without a word are never removed. Adds ``n_lines``, those with a word, and
+    ``n_removed``.
 
     Every row is returned, even if it loses all its lines. A null text stays null. Rows equal in id and text are one
     document and get the same result. A line of length n that may have a neighbour costs ``(2n) ** max_edits`` keys.
@@ -52,29 +65,48 @@ def _staying_lines(docs: DataFrame, max_edits: int) -> DataFrame:
     texts = docs.select(document_key().alias("document"), "text")
     with releasing_shuffles(docs.sparkSession):
         firsts = stash(_first_occurrences(texts, max_edits))
-        suspects = stash(_lines_at(texts, _sharing_an_anchor(firsts, max_edits)))
-        near_repeats = _near_repeats(suspects, max_edits)
+        sharing = _sharing_an_anchor(firsts, ["anchors", "word_anchors"], max_edits)
+        suspects = stash(_lines_at(texts, sharing))
+        near_repeats = _code_point_repeats(suspects, max_edits)
+        if max_edits:
+            near_repeats = near_repeats.union(_word_repeats(suspects, max_edits))
         staying = firsts.select("place").join(near_repeats, "place", "left_anti")
         return stash(_by_document(staying))
 
 
 def _first_occurrences(texts: DataFrame, max_edits: int) -> DataFrame:
-    """The earliest ``place`` of each distinct line, and its ``anchors``. Lines are shuffled as 128-bit hashes."""
-    line = F.col("line")
+    """The earliest ``place`` of each distinct line, and its anchors. Lines are shuffled as 128-bit hashes.
+
+    One edit of a code point touches at most one word of the line that has fewer. With that bound, ``word_anchors``
+    thus find both kinds of neighbour, and only lines of few words need ``anchors`` of code points.
+    """
+    line, words, n_words = F.col("line"), F.col("words"), F.size("words")
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    measured = lines.where(line.rlike(_NOT_WHITE_SPACE)).withColumn("length", F.length(line))
+    measured = lines.where(line.rlike(_NOT_WHITE_SPACE)).withColumns(
+        {"length": F.length(line), "words": F.regexp_extract_all(line, F.lit(WORD), 0)}
+    )
     digest = [F.xxhash64(F.lit(half), line).alias(half) for half in ("high", "low")]
-    place, anchors = F.struct("document", "line_no"), _anchors(line, F.col("length"), max_edits)
+    anchors = _anchors(line, F.col("length"), max_edits, F.substring)
+    occurrence = F.struct(
+        F.struct("document", "line_no").alias("place"),
+        (anchors if max_edits > 1 else F.when(n_words < MIN_WORDS, anchors)).alias("anchors"),
+        F.when(n_words >= MIN_WORDS - max_edits, _anchors(words, n_words, max_edits, _some_of)).alias("word_anchors"),
+    )
     return (
-        measured.select(*digest, F.struct(place.alias("place"), anchors.alias("anchors")).alias("occurrence"))
+        measured.select(*digest, occurrence.alias("occurrence"))
         .groupBy("high", "low")
         .agg(F.min("occurrence").alias("first"))
         .select("first.*")
     )
 
 
-def _anchors(line: Column, length: Column, max_edits: int) -> Column:
-    """Hashes of which two lines within ``max_edits`` must share one.
+def _some_of(words: Column, start: Column, count: Column) -> Column:
+    """As ``slice``, but like ``substring`` it accepts the bounds that a very short line gives."""
+    return F.slice(words, F.greatest(start, F.lit(1)), F.greatest(count, F.lit(0)))
+
+
+def _anchors(line: Column, length: Column, max_edits: int, segment: Callable[..., Column]) -> Column:
+    """Hashes of which two lines within ``max_edits`` must share one. A line is a string or an array of words.
 
     Cut the shorter line into ``max_edits + 1`` segments: one of them is left untouched, and stands in the longer line
     at a nearby offset (Li et al., Pass-Join, 2011). A line's own segments come first, followed by the places where
@@ -91,15 +123,16 @@ def _anchors(line: Column, length: Column, max_edits: int) -> Column:
     def anchor(surplus: int, shift: int, part: int) -> Column:
         shorter = length.cast("long") - surplus
         start, stop = F.floor(shorter * part / parts), F.floor(shorter * (part + 1) / parts)
-        return F.xxhash64(shorter, F.lit(part), F.substring(line, start + shift + 1, stop - start))
+        return F.xxhash64(shorter, F.lit(part), segment(line, start + shift + 1, stop - start))
 
     own_first = sorted(probes, key=lambda probe: probe[:2] != (0, 0))
     return F.array_distinct(F.array(*[anchor(*probe) for probe in own_first]))
 
 
-def _sharing_an_anchor(firsts: DataFrame, max_edits: int) -> DataFrame:
+def _sharing_an_anchor(lines: DataFrame, kinds: Sequence[str], max_edits: int) -> DataFrame:
     """The places of the lines that may have a neighbour. No variant of any other line could find a partner."""
-    anchors = firsts.select("place", F.posexplode("anchors").alias("probe", "anchor"))
+    by_kind = lines.select("place", F.explode(F.array(*kinds)).alias("of_kind"))
+    anchors = by_kind.select("place", F.posexplode("of_kind").alias("probe", "anchor"))
     shared = (
         anchors.groupBy("anchor")
         .agg(F.count("*").alias("holders"), F.min("probe").alias("first_probe"))
@@ -124,18 +157,41 @@ def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
-    """The places of those ``lines``, all different, that lie within ``max_edits`` of an earlier one."""
+def _code_point_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
+    """The places of those ``lines``, all different, that lie within ``max_edits`` code points of an earlier one."""
+    anchored = lines.select("place", _anchors(F.col("line"), F.length("line"), max_edits, F.substring).alias("anchors"))
+    suspects = lines.join(_sharing_an_anchor(anchored, ["anchors"], max_edits), "place", "left_semi")
+    variants = _variants(suspects, _code_points_of, max_edits)
+    # No variant is hot: the lines that share one are all different, yet differ only in what fills its gaps.
+    joined = variants.withColumn("earlier", F.min("place").over(Window.partitionBy("variant")))
+    return _verified(joined, lines, lambda later, earlier: within_edits(later, earlier, max_edits))
+
+
+def _word_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
+    """The places of those ``lines`` of at least ``MIN_WORDS`` that lie within ``max_edits`` words of an earlier one."""
+
+    def is_near(later: str, earlier: str) -> bool:
+        words = re.findall(WORD, later)
+        return len(words) >= MIN_WORDS and within_edits(words, re.findall(WORD, earlier), max_edits)
+
+    variants = _variants(lines.where(word_count("line") >= MIN_WORDS - max_edits), _word_hashes_of, max_edits)
+    # Any word can fill a gap, so the variant of a form letter is hot, and a window would bring it into one task.
+    shared = (
+        variants.groupBy("variant")
+        .agg(F.count("*").alias("holders"), F.min("place").alias("earlier"))
+        .where(F.col("holders") > 1)
+    )
+    return _verified(lookup(variants, shared.drop("holders").hint("merge"), ["variant"]), lines, is_near)
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, is_near: Callable[[str, str], bool]) -> DataFrame:
+    """Each ``place`` of ``pairs`` whose line comes after the one at ``earlier``, and is really near it."""
 
     def verify(later: pa.Array, earlier: pa.Array) -> Fields:
-        return {"near": [within_edits(a, b, max_edits) for a, b in zip(as_strings(later), as_strings(earlier))]}
+        return {"near": list(map(is_near, as_strings(later), as_strings(earlier)))}
 
-    schema = f"place {lines.schema['place'].dataType.simpleString()}, variant BIGINT"
-    variants = map_batches(lines, lambda batches: _emit_variants(batches, max_edits), schema)
-    # No variant is hot: the lines that share one are all different, yet differ only in what fills its gaps.
-    joined = variants.withColumn("earlier", F.min("place").over(Window.partitionBy("variant")))
     return (
-        stash(joined.where(F.col("earlier") < F.col("place")).select("place", "earlier").distinct())
+        stash(pairs.where(F.col("earlier") < F.col("place")).select("place", "earlier").distinct())
         .join(lines, "place")
         .join(lines.toDF("earlier", "earlier_line"), "earlier")
         .where(text_function(lines.sparkSession, verify, "near BOOLEAN")("line", "earlier_line")["near"])
@@ -143,11 +199,26 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _emit_variants(batches: Batches, max_edits: int) -> Batches:
+def _code_points_of(lines: pa.Array) -> Iterator[np.ndarray]:
+    return (code_points(line).astype(np.uint64) for line in as_strings(lines))
+
+
+def _word_hashes_of(lines: pa.Array) -> Iterator[np.ndarray]:
+    for rows in text_slices(lines, MIB):
+        counts, hashes = hashed_words(lines[rows])
+        yield from np.split(hashes, offsets_of(counts)[1:-1])
+
+
+def _variants(lines: DataFrame, encode: _Encoder, max_edits: int) -> DataFrame:
+    schema = f"place {lines.schema['place'].dataType.simpleString()}, variant BIGINT"
+    return map_batches(lines, lambda batches: _emit_variants(batches, encode, max_edits), schema)
+
+
+def _emit_variants(batches: Batches, encode: _Encoder, max_edits: int) -> Batches:
     for batch in batches:
         rows, keys, size = [], [], 0
-        for row, line in enumerate(as_strings(batch["line"])):
-            for found in variant_keys(code_points(line).astype(np.uint64), max_edits):
+        for row, characters in enumerate(encode(batch["line"])):
+            for found in variant_keys(characters, max_edits):
                 rows.append(np.full(len(found), row))
                 keys.append(found)
                 size += len(found)
@@ -168,6 +239,7 @@ def variant_keys(characters: np.ndarray, gaps: int, start: int = 0) -> Iterator[
     """The hashed keys of all variants with ``gaps`` gaps from position ``start`` on, each once.
 
     A key is a sum over the hashes of (position, character), so running sums give all keys for the last gap at once.
+    A character is a code point or the 64-bit hash of a word.
     """
     if gaps > 1:
         for at in range(start, len(characters) + 1):
@@ -177,17 +249,17 @@ def variant_keys(characters: np.ndarray, gaps: int, start: int = 0) -> Iterator[
         return
     positions = np.arange(1, len(characters) + 2, dtype=np.uint64) << np.uint64(32)
     in_place, moved = np.zeros((2, len(positions)), np.uint64)
-    np.cumsum(scramble(positions[:-1] | characters), out=in_place[1:])
+    np.cumsum(scramble(positions[:-1] ^ characters), out=in_place[1:])
     if gaps == 0:
         yield in_place[-1:]
         return
-    np.cumsum(scramble(positions[1:] | characters), out=moved[1:])
-    up_to_gap = in_place + scramble(positions | _GAP)
+    np.cumsum(scramble(positions[1:] ^ characters), out=moved[1:])
+    up_to_gap = in_place + scramble(positions ^ _GAP)
     deleting, deleting_nothing = up_to_gap[:-1] + (in_place[-1] - in_place[1:]), up_to_gap + (moved[-1] - moved)
     yield np.concatenate([deleting[start:], deleting_nothing[start:]])
 
 
-def within_edits(a: str, b: str, edits: int) -> bool:
+def within_edits(a: str | list[str], b: str | list[str], edits: int) -> bool:
     """Whether the Levenshtein distance is at most ``edits``, in time linear in the length."""
     if a == b:
         return True

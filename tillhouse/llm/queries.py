@@ -60,7 +60,7 @@ def url_filter(spark: SparkSession, data: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data: str) -> DataFrame:
-    """Each document without the lines that are within one edit of an earlier line."""
+    """Each document without the lines that are within one code point or, if long, one word of an earlier line."""
     return remove_repeated_lines(_texts(spark, data))
 
 
