@@ -7,7 +7,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pytest
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows
 from tests.support.expected import daily_revenue, grouped
 from tests.support.tables import record, sample_folder, write_tables
+from tillhouse.frames import literal_table
 from tillhouse.models import forecast, recommendations, segments
 from tillhouse.plans import loyalty, models, sales
 from tillhouse.scratch import materialize
@@ -249,6 +250,28 @@ def test_every_card_gets_offers_however_rare_all_items_are(spark, tmp_path):
         assert len({offer.item_identifier for offer in offers[card]} - set(own)) == 5
 
 
+def test_offers_equal_scoring_every_item_for_every_card(spark):
+    rng = random.Random(4)
+    bought = {f"card {n}": {f"item {int(60 ** rng.random())}" for _ in range(rng.randint(1, 6))} for n in range(300)}
+    bought["nearly all"] = {f"item {number}" for number in range(3, 60)}
+    rows = [{"card": card, "item_identifier": item} for card, items in bought.items() for item in items]
+    place = F.struct(F.xxhash64("card", "item_identifier").alias("sold_at"), "item_identifier")
+    purchases = literal_table(spark, "card STRING, item_identifier STRING", rows).withColumn("place", place)
+    rules = materialize(recommendations.learn_rules(purchases))
+
+    rankings, scores = grouped(rules.collect(), lambda rule: (rule.relation, rule.premise)), defaultdict(Counter)
+    for context in recommendations._contexts(purchases).collect():
+        for rule in rankings.get((context.relation, context.premise), []):
+            if rule.offer not in bought[context.card]:
+                scores[context.card][rule.offer] += Decimal(repr(rule.chance)).quantize(Decimal("1e-18"), ROUND_HALF_UP)
+    expected = [
+        (card, position, item, float(of_card[item]))
+        for card, of_card in scores.items()
+        for position, item in enumerate(sorted(of_card, key=lambda item: (-float(of_card[item]), item))[:5], 1)
+    ]
+    assert sorted(map(tuple, recommendations.best_offers(purchases, rules, 5).collect())) == sorted(expected)
+
+
 def test_recommendations_beat_best_sellers_on_each_cards_last_purchase(spark):
     tables, of_card = TableFolder(spark, sample_folder("sf0.1")), Window.partitionBy("card")
     is_last = (F.col("place") == F.max("place").over(of_card)) & (F.count("*").over(of_card) > 1)

@@ -3,12 +3,14 @@
 Cards are grouped several times over by a min-hash of *all* their purchases, so that two cards share a group with a
 chance equal to the overlap of what they bought (Das et al., 2007). The model is a table of rules: how often an item is
 bought in each group, right after each item, and at all. Every purchase counts, in a fixed number of rules, so learning
-and offering are both linear in the purchases. No rule is dropped for being rare.
+is linear in the purchases. No rule is dropped for being rare.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.retail import DOCUMENT_KEY, moment
@@ -16,7 +18,7 @@ from tillhouse.models.baskets import bought_items
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.loyalty import card_uses
 from tillhouse.operators.ordered import with_highest_before, with_position
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, stash
 
 #: How many purchases a premise needs before its rules count half.
 CREDIBLE_PURCHASES = 30
@@ -55,25 +57,63 @@ def learn_rules(purchases: DataFrame) -> DataFrame:
 
 
 def best_offers(purchases: DataFrame, rules: DataFrame, per_card: int) -> DataFrame:
-    """Each card's best items among those that it has not bought. ``score`` adds up the rules that it has read.
+    """Each card's best items among all that it has not bought. ``score`` adds up every rule that applies to the card.
 
-    A card reads each ranking that applies to it down to its number of purchases plus ``per_card``, which is sure to
-    pass that many new items. One ranking holds all items, so only a card that has bought nearly all gets fewer.
+    This is the threshold algorithm (Fagin et al., 2003). A card reads its rankings down to some depth, and the items
+    met there are scored in full. Cards for which an item further down could still be among the best read twice as deep,
+    until there are none. Equal scores are ordered by item.
     """
-    bought = purchases.select("card", "item_identifier")
-    reading = _contexts(purchases).withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("purchases") + per_card)))
-    # Summing decimals gives the same score, and so the same ranking, in whatever order the rules are met.
-    score = F.sum(F.col("chance").cast("decimal(20,18)")).cast("double")
-    ranking = Window.partitionBy("card").orderBy(F.desc("score"), "item_identifier")
+    bought = purchases.select("card", F.col("item_identifier").alias("offer"))
+    reading = stash(_contexts(purchases).withColumn("depth", F.col("purchases") + per_card))
+    settled = []
+    while not settled or not reading.isEmpty():
+        ranks = reading.withColumn("rank", F.explode(F.sequence(F.lit(1), "depth")))
+        met = _with_rules(ranks, rules, "rank").select("card", "offer").distinct()
+        best = stash(_best_of(met.join(bought, bought.columns, "left_anti"), reading, rules, per_card))
+        unsure = _unsure_cards(reading, rules, best.where(F.col("position") == per_card))
+        reading = stash(reading.join(unsure, "card", "left_semi").withColumn("depth", 2 * F.col("depth")))
+        settled.append(best.join(reading, "card", "left_anti"))
+    return reduce(DataFrame.union, settled).withColumnRenamed("offer", "item_identifier")
+
+
+def _best_of(candidates: DataFrame, contexts: DataFrame, rules: DataFrame, per_card: int) -> DataFrame:
+    """Each card's best ``candidates``, scored by their rules at whatever rank."""
+    ranking = Window.partitionBy("card").orderBy(F.desc("score"), "offer")
     return (
-        lookup(reading, rules, [*_CONTEXT, "rank"])
-        .groupBy("card", F.col("offer").alias("item_identifier"))
-        .agg(score.alias("score"))
-        .join(bought, bought.columns, "left_anti")
+        _with_rules(candidates.join(contexts.hint("shuffle_hash"), "card"), rules, "offer")
+        .groupBy("card", "offer")
+        .agg(_sum_of_chances().alias("score"))
         .withColumn("position", F.row_number().over(ranking))
         .where(F.col("position") <= per_card)
-        .select("card", F.col("position").cast("long"), "item_identifier", "score")
+        .select("card", F.col("position").cast("long"), "offer", "score")
+    )
+
+
+def _unsure_cards(reading: DataFrame, rules: DataFrame, last_offers: DataFrame) -> DataFrame:
+    """The cards for which an item below ``depth`` in all their rankings could come before their last offer.
+
+    Such an item scores at most the sum of the last chances read. To score just that, it must tie with the last item
+    read in every ranking that has not ended, and so sorts after all of those.
+    """
+    bounds = (
+        _with_rules(reading.withColumnRenamed("depth", "rank"), rules, "rank")
+        .groupBy("card")
+        .agg(_sum_of_chances().alias("bound"), F.max("offer").alias("last_read"))
     )
+    score, bound = F.col("score"), F.col("bound")
+    is_sure = (score > bound) | ((score == bound) & (F.col("offer") <= F.col("last_read")))
+    return bounds.join(last_offers, "card", "left").where(score.isNull() | ~is_sure).select("card")
+
+
+def _with_rules(rows: DataFrame, rules: DataFrame, key: str) -> DataFrame:
+    """Join each row to the rule of its context that has its ``rank`` or its ``offer``."""
+    # Spark's size estimate misses how many rows a card's depth makes, so it must not choose to broadcast them.
+    return lookup(rows, rules.hint("shuffle_hash"), [*_CONTEXT, key])
+
+
+def _sum_of_chances() -> Column:
+    # Summing decimals gives the same score, and so the same ranking, in whatever order the rules are met.
+    return F.sum(F.col("chance").cast("decimal(20,18)")).cast("double")
 
 
 def _contexts(purchases: DataFrame) -> DataFrame:
