@@ -12,7 +12,8 @@ from tests.llm.support import ODD_TEXTS, by_id, documents, junk, plan_of, prose,
 from tests.support.tables import sample_folder
 from tillhouse.frames import literal_table
 from tillhouse.llm import queries
-from tillhouse.llm.features import N_FEATURES, SampleLimits, sample_features
+from tillhouse.llm.columns import uniform_draw
+from tillhouse.llm.features import _SAMPLE_SEED, N_FEATURES, SampleLimits, sample_features
 from tillhouse.llm.linear import LinearModel
 from tillhouse.llm.quality_classifier import fit_quality_classifier, with_quality_scores
 from tillhouse.llm.quality_rules import fit_quality_model, keep_good_documents, with_quality_verdicts
@@ -93,6 +94,19 @@ def test_the_classifier_learns_without_bad_examples(spark, prior):
     assert len({(row["text"] or "", row["score"]) for row in scored[200:]}) == len(ODD_TEXTS) - 1
 
 
+def test_the_classifier_learns_from_documents_beyond_the_sample_limits(spark):
+    rng = random.Random(7)
+    ids = [row.id for row in spark.range(600).orderBy(uniform_draw(_SAMPLE_SEED, "id")).collect()]
+    # Made up for the test: all junk has the ids that a sample would take last.
+    texts = [(prose if number < 420 else junk)(rng, 80) for number in range(600)]
+    trusted = literal_table(spark, "doc_id BIGINT", [{"doc_id": id_} for id_ in ids[:420]])
+    classifier = fit_quality_classifier(documents(spark, texts, ids), trusted, SampleLimits(documents=200))
+    assert classifier.prior == pytest.approx(0.7, abs=0.07)
+    unseen = documents(spark, [make(rng, 80) for make in (junk, prose) * 50])
+    scored = by_id(with_quality_scores(unseen, classifier))
+    assert np.mean([row["predicted"] == row["doc_id"] % 2 for row in scored]) > 0.97
+
+
 def test_the_classifier_is_right_on_held_out_sample_documents(spark):
     quality = {row["doc_id"]: row["quality"] for row in sample_table("labels")}
     rows = by_id(queries.quality_classifier(spark, sample_folder("sf0.01")))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -11,14 +13,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import with_fields
 from tillhouse.llm.features import N_FEATURES, Features, SampleLimits, hashed_ngrams, sample_features
-from tillhouse.llm.linear import STEPS, LinearModel, fit_logistic, minimize, sigmoid
-from tillhouse.llm.tasks import Fields, text_function
+from tillhouse.llm.linear import STEPS, LinearModel, descend, gradient_of
+from tillhouse.llm.tasks import MIB, Batches, Fields, map_batches, text_function, text_slices
 from tillhouse.llm.words import Words
+from tillhouse.scratch import releasing_stashes, stash
 
 SCORE = "score DOUBLE, predicted INT"
 DEFAULT_LIMITS = SampleLimits(documents=1500, features=3_000_000)
 
 _PRIOR_FAILURE_CHANCE = 0.1
+_SUMS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -33,17 +37,16 @@ def fit_quality_classifier(
 ) -> QualityClassifier:
     """Learn what is good from the documents whose ``doc_id`` is in ``trusted``, with all ``docs`` as unlabelled text.
 
-    ``limits`` bounds the sample of each of the two. If either has fewer than two documents, every text scores one half.
+    ``limits`` bounds the sample of trusted documents. Every row of ``docs`` counts, in the prior and in the risk. If
+    there are fewer than two documents of either kind, every text scores one half.
     """
     positive, _ = sample_features(docs, trusted.select("doc_id", F.lit(1).alias("label")), limits)
-    unlabelled, _ = sample_features(docs, docs.select("doc_id", F.lit(0).alias("label")), limits)
-    if min(positive.n_rows, unlabelled.n_rows) < 2:
+    if positive.n_rows < 2:
         return QualityClassifier(LinearModel.undecided(), 0.5)
-    features = positive.above(unlabelled)
-    is_trusted = np.arange(features.n_rows) < positive.n_rows
-    prior = estimate_prior(features, is_trusted)
-    model = minimize(features, lambda margins: _risk_slopes(margins, is_trusted, prior))
-    return QualityClassifier(model, prior)
+    with releasing_stashes(docs.sparkSession):
+        corpus = _Corpus(docs, limits)
+        prior = _estimate_prior(positive, corpus)
+        return QualityClassifier(_minimize_risk(positive, corpus, prior), prior)
 
 
 def with_quality_scores(docs: DataFrame, classifier: QualityClassifier) -> DataFrame:
@@ -59,36 +62,124 @@ def with_quality_scores(docs: DataFrame, classifier: QualityClassifier) -> DataF
     return with_fields(docs, text_function(docs.sparkSession, score, SCORE)("text"), SCORE)
 
 
-def estimate_prior(features: Features, is_trusted: np.ndarray) -> float:
+class _Corpus:
+    """All unlabelled texts, dealt at random into stored parts. If ``limits`` admits them all, they are held here."""
+
+    def __init__(self, docs: DataFrame, limits: SampleLimits) -> None:
+        count = docs.count()
+        self._held, self._parts = None, [0]
+        if count <= limits.documents:
+            features, _ = sample_features(docs, docs.select("doc_id", F.lit(0).alias("label")), limits)
+            if features.n_rows == count:
+                self._held = features
+                return
+        part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(min(max(count // limits.documents, 1), STEPS)))
+        self._texts = stash(docs.select("text", part.alias("part")), "part")
+        self._parts = sorted(row.part for row in self._texts.select("part").distinct().collect())
+
+    def mini_batches(self, steps: int) -> Iterator[list[int]]:
+        """The parts for each step of a descent, such that ``steps`` steps read every part at least once."""
+        return cycle(self._parts[first::steps] for first in range(min(steps, len(self._parts))))
+
+    def total(self, measure: Callable[..., np.ndarray], *arguments, parts: list[int] | None = None) -> np.ndarray:
+        """The sum of the vectors ``measure(features, *arguments)`` over the texts of ``parts``, or over all."""
+        if self._held is not None:
+            return measure(self._held, *arguments)
+        texts = self._texts.where(F.col("part").isin(parts or self._parts)).select("text")
+        shared = texts.sparkSession.sparkContext.broadcast(arguments)
+
+        def measured(batches: Batches) -> Batches:
+            slices = (batch["text"][rows] for batch in batches for rows in text_slices(batch["text"], MIB))
+            return _summed(measure(hashed_ngrams(some, Words(some)), *shared.value) for some in slices)
+
+        def merged(batches: Batches) -> Batches:
+            return _summed(np.frombuffer(vector.as_py()) for batch in batches for vector in batch["vector"])
+
+        sums, tasks = map_batches(texts, measured, "vector BINARY"), texts.rdd.getNumPartitions()
+        while tasks > _SUMS_PER_TASK:
+            tasks = -(-tasks // _SUMS_PER_TASK)
+            sums = map_batches(sums.repartition(tasks), merged, "vector BINARY")
+        total = sum(np.frombuffer(row.vector) for row in sums.collect())
+        shared.destroy()
+        return total
+
+
+def _summed(vectors: Iterator[np.ndarray]) -> Batches:
+    total = sum(vectors)
+    if np.ndim(total):
+        yield pa.record_batch({"vector": [total.astype(np.float64).tobytes()]})
+
+
+def _estimate_prior(positive: Features, corpus: _Corpus) -> float:
     """Best-bin estimation of the class prior (Garg et al., 2021).
 
     A model that tells trusted from unlabelled rows scores the rows that it has not seen. Above a high enough cut,
     all are good, so the share of unlabelled rows there is the prior times the share of trusted ones. The cut taken
     is the one with the lowest upper confidence bound on that ratio.
     """
-    # Folds follow the content, so that a text which is in both samples is never scored by a model that saw it.
-    fold = features.times(np.arange(N_FEATURES)).astype(np.int64) % 2
-    scores = np.zeros(features.n_rows)
-    for unseen in (fold == 0, fold == 1):
-        model = fit_logistic(features.where(~unseen), is_trusted[~unseen], STEPS // 2)
-        scores[unseen] = model.margins(features.where(unseen))
-
-    samples = np.sort(scores[is_trusted]), np.sort(scores[~is_trusted])
-    trusted_above, unlabelled_above = (1 - np.searchsorted(sample, samples[0]) / len(sample) for sample in samples)
-    slack = sum(np.sqrt(np.log(4 / _PRIOR_FAILURE_CHANCE) / (2 * len(sample))) for sample in samples)
+    batches = corpus.mini_batches(STEPS // 2)
+
+    def gradients(models: list[LinearModel]) -> np.ndarray:
+        classes = _logistic_sums(positive, models, 1), corpus.total(_logistic_sums, models, 0, parts=next(batches))
+        return sum(_means(sums.reshape(len(models), -1)) for sums in classes) / 2
+
+    models = descend(gradients, 2, STEPS // 2)
+    cuts = np.sort(_unseen_margins(positive, models))
+    histogram = corpus.total(_histogram, models, cuts)
+    trusted_above = 1 - np.searchsorted(cuts, cuts) / len(cuts)
+    unlabelled_above = 1 - np.cumsum(histogram)[:-1] / histogram.sum()
+    slack = sum(np.sqrt(np.log(4 / _PRIOR_FAILURE_CHANCE) / (2 * rows)) for rows in (len(cuts), histogram.sum()))
     best = np.argmin((unlabelled_above + slack) / trusted_above)
-    one_row = 1 / len(samples[1])
+    one_row = 1 / histogram.sum()
     return float(np.clip(unlabelled_above[best] / trusted_above[best], one_row, 1 - one_row))
 
 
-def _risk_slopes(margins: np.ndarray, is_trusted: np.ndarray, prior: float) -> np.ndarray:
-    """The slopes of the non-negative risk estimator with the sigmoid loss (Kiryo et al., 2017).
+def _folds(features: Features) -> np.ndarray:
+    # Folds follow the content, so that a text which is also trusted is never scored by a model that saw it.
+    return features.times(np.arange(N_FEATURES)).astype(np.int64) % 2
+
+
+def _logistic_sums(features: Features, models: list[LinearModel], label: int) -> np.ndarray:
+    """For each fold's model in turn, the gradient of the logistic loss of the rows outside it, and their number."""
+    folds, sums = _folds(features), []
+    for fold, model in enumerate(models):
+        seen = folds != fold
+        sums += [gradient_of(features, (model.probabilities(features) - label) * seen), [seen.sum()]]
+    return np.concatenate(sums)
+
+
+def _unseen_margins(features: Features, models: list[LinearModel]) -> np.ndarray:
+    return np.choose(_folds(features), [model.margins(features) for model in models])
+
+
+def _histogram(features: Features, models: list[LinearModel], cuts: np.ndarray) -> np.ndarray:
+    """How many rows reach none of the ``cuts``, just one, and so on."""
+    return np.bincount(np.searchsorted(cuts, _unseen_margins(features, models), "right"), minlength=len(cuts) + 1)
+
+
+def _minimize_risk(positive: Features, corpus: _Corpus, prior: float) -> LinearModel:
+    """Minimize the non-negative risk estimator with the sigmoid loss, in mini-batches (Kiryo et al., 2017).
 
     The loss on bad documents is that of calling all unlabelled ones bad, less the part that the good ones among them
     contribute. Only overfitting can make this difference negative, and then the step raises it again. The mean losses
     of the two classes count equally (Su et al., 2021), or a small share of bad documents would hardly be learnt.
     """
-    as_good = is_trusted / is_trusted.sum()
-    as_bad = (~is_trusted / (~is_trusted).sum() - prior * as_good) / (1 - prior)
-    scores = sigmoid(margins)
-    return (as_bad - as_good if as_bad @ scores >= 0 else -as_bad) * scores * (1 - scores)
+    batches = corpus.mini_batches(STEPS)
+
+    def gradients(models: list[LinearModel]) -> np.ndarray:
+        good = _means(_score_sums(positive, *models))
+        bad = (_means(corpus.total(_score_sums, *models, parts=next(batches))) - prior * good) / (1 - prior)
+        return (bad - good if bad[-1] >= 0 else -bad)[:-1]
+
+    return descend(gradients, 1, STEPS)[0]
+
+
+def _score_sums(features: Features, model: LinearModel) -> np.ndarray:
+    """The gradient of the sum of the scores, that sum, and the number of rows."""
+    scores = model.probabilities(features)
+    return np.append(gradient_of(features, scores * (1 - scores)), [scores.sum(), features.n_rows])
+
+
+def _means(sums: np.ndarray) -> np.ndarray:
+    """Divide sums by the number of rows, which comes last."""
+    return sums[..., :-1] / np.maximum(sums[..., -1:], 1)

@@ -43,14 +43,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stash(rows: DataFrame) -> DataFrame:
-    """As :func:`materialize`, but as a Parquet table.
+def stash(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """As :func:`materialize`, but as a Parquet table, with a folder for each value of ``partition_by``.
 
     That suits wide rows, of which later passes read only some columns. It also suits loops: a checkpoint hands its
     plan's size estimate on, and estimates that multiply from pass to pass soon take minutes to compute.
     """
     block = _block_folder.get()
-    return save_table(rows, f"{block}/{uuid.uuid4().hex}" if block else new_folder(rows.sparkSession, "stash"))
+    path = f"{block}/{uuid.uuid4().hex}" if block else new_folder(rows.sparkSession, "stash")
+    return save_table(rows, path, partition_by)
 
 
 @contextmanager
