@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.language_model import fit_language_model, with_language_scores
 from tillhouse.llm.line_dedup import remove_repeated_lines
+from tillhouse.llm.manifest import build_manifest, verify_documents
 from tillhouse.llm.mixing import repetition_rates, source_sizes, with_copies, with_cycling_weights
 from tillhouse.llm.pieces import with_sampled_pieces
 from tillhouse.llm.quality_classifier import fit_quality_classifier, with_quality_scores
 from tillhouse.llm.quality_rules import fit_quality_model, with_quality_verdicts
 from tillhouse.llm.simhash import near_duplicate_groups
 from tillhouse.llm.token_counts import with_token_counts
+from tillhouse.llm.token_files import read_token_documents, write_token_files
 from tillhouse.llm.url_filter import ALLOW, BLOCK, ListedRule, listed_rule, mine_url_rules, with_url_verdicts
+from tillhouse.llm.whitening import Whitening, fit_whitening, identity_error, with_whitened
+from tillhouse.scratch import new_folder
 
 LISTED_URL_RULES = (
     ListedRule(ALLOW, "com", "/"),
@@ -30,6 +34,11 @@ MAX_REPETITION = 2
 CONTEXT_TOKENS = 512
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
+WORD_BPE_FILE = "word_bpe_49k.json"
+END_ID = 1
+MANIFEST_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
+FIXED_POINT_SCALE, FIXED_POINT_OFFSET = 1024, 100_000
+WHITENED_COMPONENTS = 8
 
 
 def read_table(spark: SparkSession, data: str, name: str) -> DataFrame:
@@ -104,6 +113,53 @@ def sampled_pieces(spark: SparkSession, data: str, tokenizer_dir: str | None = N
     return with_sampled_pieces(_texts(spark, data), tokenizer_path(PIECE_MODEL_FILE, tokenizer_dir)).drop("text")
 
 
+def token_files(spark: SparkSession, data: str, tokenizer_dir: str | None = None, out: str | None = None) -> DataFrame:
+    """Write all documents as token files, and give each one's place, length and checksum as read back from them."""
+    out = out or new_folder(spark, "tokens")
+    write_token_files(_texts(spark, data), tokenizer_path(WORD_BPE_FILE, tokenizer_dir), out, END_ID)
+    documents = read_token_documents(spark, out, as_bytes=True)
+    return documents.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def audit_copy(docs: DataFrame, copy: DataFrame, out: str | None = None) -> DataFrame:
+    """Build the manifest of ``docs``, and say for each row of a ``copy`` whether it is still the same document."""
+    verdicts = verify_documents(build_manifest(docs, MANIFEST_COLUMNS, out=out), copy)
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["left"], step["right"])), "")
+    proof = F.sha2(siblings, 256).alias("proof_sha256")
+    return verdicts.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def whitened_embeddings(spark: SparkSession, data: str) -> DataFrame:
+    """The leading whitened coordinates of every usable embedding, taken in fixed point, one row for each.
+
+    An entry too large for 64 bits makes its vector unusable. ``deviation`` is null where it is too large itself.
+    """
+
+    def fixed_point(entry: Column) -> Column:
+        scaled = entry.cast("double") * FIXED_POINT_SCALE
+        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled) + FIXED_POINT_OFFSET)
+
+    rows = read_table(spark, data, "embeddings").withColumn("embedding", F.transform("embedding", fixed_point))
+    model = fit_whitening(rows, n_components=WHITENED_COMPONENTS)
+    whitened = with_whitened(rows.withColumn("deviation", _deviation(model)), model)
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), F.col("place")).alias("explained"),
+        F.lit(identity_error(rows, model)).alias("identity_error"),
+    )
+
+
+def _deviation(model: Whitening) -> Column:
+    """An integer vector's squared distance from the mean, times the squared count so that it is an exact integer."""
+    count, sums = F.lit(model.count), F.lit([str(total) for total in model.sums]).try_cast("array<bigint>")
+    gaps = F.zip_with("embedding", sums, lambda entry, total: F.try_subtract(F.try_multiply(entry, count), total))
+    return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+
+
 def _texts(spark: SparkSession, data: str) -> DataFrame:
     return read_table(spark, data, "documents").select("doc_id", "text")
 
