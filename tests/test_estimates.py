@@ -250,10 +250,12 @@ def test_every_card_gets_offers_however_rare_all_items_are(spark, tmp_path):
         assert len({offer.item_identifier for offer in offers[card]} - set(own)) == 5
 
 
-def test_offers_equal_scoring_every_item_for_every_card(spark):
+def test_offers_equal_scoring_every_item_although_one_card_has_a_third_of_the_purchases(spark):
     rng = random.Random(4)
     bought = {f"card {n}": {f"item {int(60 ** rng.random())}" for _ in range(rng.randint(1, 6))} for n in range(300)}
     bought["nearly all"] = {f"item {number}" for number in range(3, 60)}
+    bought["shop"] = {f"item {number}" for number in range(9, 9 + sum(map(len, bought.values())) // 2)}
+    assert len(bought["shop"]) > recommendations.RANKS_PER_BLOCK
     rows = [{"card": card, "item_identifier": item} for card, items in bought.items() for item in items]
     place = F.struct(F.xxhash64("card", "item_identifier").alias("sold_at"), "item_identifier")
     purchases = literal_table(spark, "card STRING, item_identifier STRING", rows).withColumn("place", place)

@@ -24,6 +24,8 @@ from tillhouse.scratch import materialize, stash
 CREDIBLE_PURCHASES = 30
 #: The premise of the rules that hold for every card. No item has an empty identifier.
 ANY_ITEM = ""
+#: The most ranks of one ranking that one task reads for a card at a time. It changes no result.
+RANKS_PER_BLOCK = 256
 
 _GROUPINGS = [f"group_{number}" for number in range(6)]
 _NEXT, _POPULAR = "next", "popular"
@@ -67,20 +69,35 @@ def best_offers(purchases: DataFrame, rules: DataFrame, per_card: int) -> DataFr
     reading = stash(_contexts(purchases).withColumn("depth", F.col("purchases") + per_card))
     settled = []
     while not settled or not reading.isEmpty():
-        ranks = reading.withColumn("rank", F.explode(F.sequence(F.lit(1), "depth")))
-        met = _with_rules(ranks, rules, "rank").select("card", "offer").distinct()
-        best = stash(_best_of(met.join(bought, bought.columns, "left_anti"), reading, rules, per_card))
+        blocks = _in_blocks(reading)
+        candidates = _offers_met(blocks, rules).join(bought, bought.columns, "left_anti")
+        best = stash(_best_of(candidates, blocks, rules, per_card))
         unsure = _unsure_cards(reading, rules, best.where(F.col("position") == per_card))
         reading = stash(reading.join(unsure, "card", "left_semi").withColumn("depth", 2 * F.col("depth")))
         settled.append(best.join(reading, "card", "left_anti"))
     return reduce(DataFrame.union, settled).withColumnRenamed("offer", "item_identifier")
 
 
-def _best_of(candidates: DataFrame, contexts: DataFrame, rules: DataFrame, per_card: int) -> DataFrame:
+def _in_blocks(reading: DataFrame) -> DataFrame:
+    """Each card's contexts once for every ``block`` of its ranks. A shop's own card reads whole catalogues."""
+    counted = reading.withColumn("blocks", F.ceil(F.col("depth") / RANKS_PER_BLOCK))
+    return counted.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+
+
+def _offers_met(blocks: DataFrame, rules: DataFrame) -> DataFrame:
+    """The distinct offers that each card reads, dealt out by a hash among its blocks."""
+    # A block is one small row but much work, so the number of tasks is fixed and Spark does not merge them.
+    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranks = F.explode(F.sequence(F.col("block") + 1, "depth", "blocks"))
+    read = _with_rules(blocks.repartition(tasks, "card", "block").withColumn("rank", ranks), rules, "rank")
+    return read.select("card", "offer", F.pmod(F.xxhash64("offer"), "blocks").alias("block")).distinct()
+
+
+def _best_of(candidates: DataFrame, blocks: DataFrame, rules: DataFrame, per_card: int) -> DataFrame:
     """Each card's best ``candidates``, scored by their rules at whatever rank."""
     ranking = Window.partitionBy("card").orderBy(F.desc("score"), "offer")
     return (
-        _with_rules(candidates.join(contexts.hint("shuffle_hash"), "card"), rules, "offer")
+        _with_rules(candidates.join(blocks.hint("shuffle_hash"), ["card", "block"]), rules, "offer")
         .groupBy("card", "offer")
         .agg(_sum_of_chances().alias("score"))
         .withColumn("position", F.row_number().over(ranking))
