@@ -32,6 +32,10 @@ REPORT_COLUMNS = {
     "classify_deliveries": "delivery_seq bigint, logical_key string, outcome string, records_loaded bigint",
     "column_completeness": """
         transaction_type bigint, position bigint, records bigint, with_value bigint, without_value bigint""",
+    "counter_continuity_check": """
+        source_folder string, transaction_id_unique bigint, counter_type_code bigint, counter_code bigint,
+        previous_source string, previous_id bigint, expected_value decimal(28,6), reported_value decimal(18,6),
+        difference decimal(28,6)""",
     "cross_source_duplicates": """
         source_a string, source_b string, transaction_date date, twins bigint, min_id bigint, max_id bigint""",
     "daily_run_metrics": """
@@ -104,6 +108,9 @@ REPORT_COLUMNS = {
         last_issue_stage string""",
     "frequent_baskets": "item_set array<string>, set_size bigint, baskets bigint, lift double",
     "id_range_by_source": "transaction_date date, source_folder string, records bigint, min_id bigint, max_id bigint",
+    "item_catalogue": """
+        item_identifier string, spellings array<string>, barcodes array<string>, article_sku string,
+        registrations bigint, sources bigint, first_date date, last_date date""",
     "item_price_history": """
         source_folder string, item_identifier string, period_no bigint, price decimal(18,6),
         previous_price decimal(18,6), valid_from timestamp_ntz, valid_to timestamp_ntz, registrations bigint""",
@@ -183,6 +190,10 @@ REPORT_COLUMNS = {
     "retry_candidates": """
         request_id string, attempts bigint, first_failed_at timestamp_ntz, last_failed_at timestamp_ntz,
         last_error string, action string""",
+    "return_audit": """
+        source_folder string, cash_register_code bigint, document_number bigint, item_identifier string,
+        base_document_number bigint, refunded decimal(28,6), paid decimal(28,6), refunded_so_far decimal(28,6),
+        status string""",
     "revenue_forecast": """
         source_folder string, forecast_date date, actual decimal(28,6), naive decimal(28,6), forecast double""",
     "revenue_rollup": """
@@ -216,6 +227,10 @@ REPORT_COLUMNS = {
         kassa_code string, position bigint, item_identifier string, net_amount decimal(28,6), share double,
         running_share double""",
     "transaction_id_gaps": "source_folder string, gap_first bigint, gap_last bigint, missing_ids bigint",
+    "unsent_fiscal_documents": """
+        source_folder string, cash_register_code bigint, spell_no bigint, started_at timestamp_ntz,
+        cleared_at timestamp_ntz, reports bigint, peak_documents bigint, oldest_days bigint,
+        last_error_codes string""",
     "upsert_transactions": """
         table_name string, source_folder string, transaction_id_unique bigint, delivery_seq bigint,
         line_no bigint, action string, old_date date, new_date date""",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import balances
+from tillhouse.operators import balances, continuity
 from tillhouse.sources.warehouse import open_tables
 
 
@@ -35,3 +35,8 @@ def cash_drawer_check(spark: SparkSession, data: str) -> DataFrame:
     """The change in each drawer between two interim reports, against the cash movements in between."""
     tables = open_tables(spark, data)
     return balances.drawer_movements(tables.tx_other, tables.tx_payment)
+
+
+def unsent_fiscal_documents(spark: SparkSession, data: str) -> DataFrame:
+    """The spells in which a register's fiscal device held unsent documents, and whether they have cleared."""
+    return continuity.unsent_spells(open_tables(spark, data).tx_other)

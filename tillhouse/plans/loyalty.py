@@ -5,9 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.frames import save_table
-from tillhouse.operators import bonus_lots, loyalty, sketches
+from tillhouse.jobs.manual import LOCAL_SOURCE
+from tillhouse.operators import bonus_lots, continuity, loyalty, sketches
 from tillhouse.scratch import new_folder
 from tillhouse.sources.warehouse import open_tables
 
@@ -27,6 +29,11 @@ def bonus_liability(spark: SparkSession, data: str, today: date = date(2025, 3,
     return bonus_lots.bonus_balances(open_tables(spark, data).tx_other, today)
 
 
+def counter_continuity_check(spark: SparkSession, data: str) -> DataFrame:
+    """The bonus and gift card balances that do not follow from the one before. Days loaded by hand are left out."""
+    return continuity.balance_jumps(open_tables(spark, data).tx_other.where(F.col("source_folder") != LOCAL_SOURCE))
+
+
 def card_state(spark: SparkSession, data: str) -> DataFrame:
     """Each discount or gift card's current status, validity and gift balance."""
     return loyalty.card_states(open_tables(spark, data).tx_other)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import save_table
 from tillhouse.jobs.manual import LOCAL_SOURCE
-from tillhouse.operators import documents, lines, sales, sketches
+from tillhouse.operators import documents, lines, products, returns, sales, sketches
 from tillhouse.scratch import new_folder
 from tillhouse.sources.warehouse import open_tables
 
@@ -38,6 +38,18 @@ def item_price_history(spark: SparkSession, data: str, out: str | None = None) -
     return save_table(lines.price_periods(open_tables(spark, data).tx_item), out or new_folder(spark, "price-history"))
 
 
+def item_catalogue(spark: SparkSession, data: str, out: str | None = None) -> DataFrame:
+    """Write and return the product table, which unites the spellings and barcodes of each product."""
+    catalogue = products.product_catalogue(open_tables(spark, data).tx_item)
+    return save_table(catalogue, out or new_folder(spark, "products"))
+
+
+def return_audit(spark: SparkSession, data: str) -> DataFrame:
+    """Each returned item against its sale, to find refunds without one, for goods not sold, or above what was paid."""
+    tables = open_tables(spark, data)
+    return returns.refunds(tables.tx_item, tables.tx_document)
+
+
 def net_item_sales(spark: SparkSession, data: str) -> DataFrame:
     """Quantity and revenue per source, day and item, net of voids and cancelled receipts."""
     tables = open_tables(spark, data)

@@ -42,3 +42,6 @@ INTERIM_REPORT = 60
 SHIFT_CLOSING = 61
 SHIFT_OPENING = 62
 FISCAL_REPORT = 63
+SHIFT_OPENING_DOCUMENT = 64
+#: The reports in which the fiscal device says how many documents it has yet to send.
+DEVICE_REPORTS = [INTERIM_REPORT, SHIFT_CLOSING, FISCAL_REPORT, SHIFT_OPENING_DOCUMENT]
