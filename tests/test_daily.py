@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, timedelta
 
 import pytest
@@ -17,7 +18,7 @@ from tillhouse.operators.inventory import inventory
 from tillhouse.operators.operations import fold_events
 from tillhouse.sources.landing import Run, open_landing
 from tillhouse.sources.operation_log import Operation, OperationLog, utc_now
-from tillhouse.sources.schemas import FOLDER_REPORTS, RUN_REPORTS, SOURCE_ROSTER
+from tillhouse.sources.schemas import FOLDER_REPORTS, RUN_REPORTS, SOURCE_ROSTER, STRAY_FILES
 from tillhouse.sources.warehouse import Warehouse
 
 # The torn file is made up for the test.
@@ -62,10 +63,20 @@ def test_the_listing_has_hidden_and_empty_files(spark, tmp_path):
     )
 
 
-def test_two_files_cannot_be_one_delivery(spark, tmp_path):
-    landing = land(tmp_path, 1, {"K1/MAIN/1/response.txt": content(), "K2/MAIN/1/response.txt": content()})
-    with pytest.raises(ValueError, match="as delivery 1"):
-        open_landing(spark, landing, [Run(1, DAY)])
+def test_strays_are_reported_and_stop_nothing(spark, tmp_path, roster):
+    warehouse, delivered = Warehouse(spark, tmp_path / "warehouse"), "K3/MAIN/1/response.txt"
+    os.utime(f"{land(tmp_path, 1, {delivered: content(line(1))})}/{DAY}/1/{delivered}", (0, 0))
+    hidden = ["K1/MAIN/.keep", ".DS_Store", "K1/.trash/response.txt"]
+    misplaced = ["K1/MAIN/response.txt", "notes.txt", f"K1/MAIN/{10**30}/response.txt"]
+    rivals = ["K3/MAIN/1/Thumbs.db", "K1/MAIN/1/response.txt"]
+    landing = land(tmp_path, 1, dict.fromkeys([*hidden, *misplaced, *rivals], content(line(2))))
+    for _ in range(2):
+        assert load_day(warehouse, landing, roster, DAY, 1).first()[3:8] == (1, 0, 0, 1, 1)
+
+    assert_same_rows(warehouse.view().store.keys().select("source_folder", ID), [("K3/MAIN", 1)])
+    reasons = {"not in a delivery's folder": misplaced, "another file has landed as this delivery": rivals}
+    strays = [(f"{DAY}/1/{path}", reason) for reason, paths in reasons.items() for path in paths]
+    assert_same_rows(warehouse.view().read(STRAY_FILES).select("path", "reason"), strays)
 
 
 def test_a_run_is_loaded_reported_and_safe_to_start_again(spark, tmp_path, roster):
@@ -77,7 +88,7 @@ def test_a_run_is_loaded_reported_and_safe_to_start_again(spark, tmp_path, roste
     assert report.error_samples[0] == (1, "file_parse_error", "/response/K1/MAIN", "_torn.txt", "line 2: few_fields")
     assert report.table_details == {"tx_item_registration_1_11": 2, "tx_document_close_55": 1}
     statuses = [("K1/MAIN", "partial"), ("K2/Зал 1", "empty_response"), ("K3/MAIN", "no_response")]
-    assert_same_rows(warehouse.view().snapshot.read(FOLDER_REPORTS).select("source_folder", "status"), statuses)
+    assert_same_rows(warehouse.view().read(FOLDER_REPORTS).select("source_folder", "status"), statuses)
     messages = {row.last_issue_message for row in warehouse.view().read(FOLDER_REPORTS).collect()}
     assert messages == {"_torn.txt does not parse: line 2: few_fields", "response.txt is empty", "no file arrived"}
     markers = {path.parent.name for path in tmp_path.glob("landing/**/*.processed")}
@@ -90,7 +101,7 @@ def test_a_run_is_loaded_reported_and_safe_to_start_again(spark, tmp_path, roste
     assert load_day(warehouse, landing, roster, DAY, 2).first().status == "completed"
     assert load_day(warehouse, landing, roster, DAY, 1).first()[:11] == report[:11]
     assert_same_rows(warehouse.view().store.keys().select(ID), [(2,)])
-    assert warehouse.view().snapshot.read(RUN_REPORTS).count() == 2
+    assert warehouse.view().read(RUN_REPORTS).count() == 2
 
 
 def test_a_file_is_loaded_although_its_unfinished_upload_was_seen_first(spark, tmp_path, roster):
@@ -115,10 +126,11 @@ def test_malformed_and_future_dates_are_refused(spark, tmp_path, roster, day):
 
 def test_a_run_that_breaks_is_recorded_as_failed(spark, tmp_path, roster):
     warehouse = Warehouse(spark, tmp_path / "warehouse")
-    with pytest.raises(Exception, match="not in a delivery's folder"):
-        load_day(warehouse, land(tmp_path, 1, {"K1/MAIN/response.txt": content(line(1))}), roster, DAY, 1)
+    broken = roster.where("raise_error('the roster is gone') IS NULL")
+    with pytest.raises(Exception, match="the roster is gone"):
+        load_day(warehouse, land(tmp_path, 1, {"K1/MAIN/1/response.txt": content(line(1))}), broken, DAY, 1)
     assert fold_events(warehouse.operations.events()).first().status == "failed"
-    assert warehouse.view().snapshot.version == 0
+    assert warehouse.view().version == 0
 
 
 def test_an_operation_that_never_ended_is_abandoned_once(spark, tmp_path):

@@ -110,7 +110,7 @@ def test_a_damaged_archive_restores_nothing(spark, store, tmp_path):
         (archive / "source-K1%2FMAIN/2025-02-14.txt").write_text(text)
         with pytest.raises(DamagedArchiveError, match=message):
             restore_archive(warehouse, str(archive))
-    assert warehouse.view().snapshot.version == 0
+    assert warehouse.view().version == 0
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, settings, tmp_path):

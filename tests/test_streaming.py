@@ -73,7 +73,7 @@ def test_deliveries_keep_the_store_and_the_revenue_current(spark, awkward, awkwa
     view, store = Warehouse(spark, feed.root).view(), awkward_world.after.store
     rows = view.store.lines().select(*RECORD_KEY, "delivery_seq", "line_no", "record_line")
     assert_same_rows(rows, [(*key, row.delivery_seq, row.line_no, row.line) for key, row in store.items()])
-    outcomes = view.snapshot.read(DELIVERY_LOG).select("delivery_seq", "outcome").dropna()
+    outcomes = view.read(DELIVERY_LOG).select("delivery_seq", "outcome").dropna()
     assert_same_rows(outcomes, awkward_world.after.outcomes.items())
     figures = [(*day, *values) for day, values in expected.daily_revenue(store).items()]
     assert_same_rows(revenue.read_daily_revenue(view), figures)
@@ -132,11 +132,11 @@ def test_landing_files_with_work_by_hand_and_one_late_marker_after_another(spark
     assert after_landing({"K1/MAIN/6/a.txt.processed": b""}) == {**remaining, 3: "b"}
     assert after_landing({"K1/MAIN/7/_b.txt.processed": b""}) == remaining
     view = warehouse.view()
-    assert after_landing({}) == remaining and warehouse.view().snapshot.version == view.snapshot.version
+    assert after_landing({}) == remaining and warehouse.view().version == view.version
 
     in_ledger = {row.remote_path for row in view.load_ledger.collect()}
     assert in_ledger == {"/response/K1/MAIN/c.txt", "/response/K2/MAIN/a.txt"}
-    assert view.read(DELIVERY_LOG).where("source_folder = 'K2/MAIN' AND version > 2").isEmpty()
+    assert view.read(DELIVERY_LOG).where("source_folder = 'K2/MAIN' AND version > 1").isEmpty()
     assert_same_rows(
         read_source_status(view).drop("stored_chars"),
         [("K1/MAIN", 1, 1, 0, 3, None, None, None), ("K2/MAIN", 2, 1, 1, 1, 5, "empty_response", "empty.txt is empty")],
@@ -200,4 +200,4 @@ def test_a_live_table_holds_only_its_current_rows(spark, tmp_path):
     for batch_id, rows in enumerate(batches):
         table.upsert(literal_table(spark, f"{ID} BIGINT, value STRING, removed BOOLEAN", rows), batch_id)
     assert_same_rows(table.read(), [(1, None), (None, "c")])
-    assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 2
+    assert len(table.read().inputFiles()) == 1

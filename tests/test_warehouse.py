@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import shutil
 from datetime import date
 from decimal import Decimal
 
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import expected
-from tests.support.compare import assert_columns, assert_same_rows
+from tests.support.compare import assert_columns, assert_matches_sql, assert_same_rows
 from tests.support.tables import DAY, content, delivery, line, record, write_tables
 from tillhouse.errors import ConcurrentWriteError, InvalidRequestError
 from tillhouse.file_format import FileFormat
@@ -22,11 +23,11 @@ from tillhouse.jobs.manual import load_paths, repair_column
 from tillhouse.layouts import ID, LAYOUT_OF_TABLE, RECORD_KEY
 from tillhouse.operators.operations import fold_events
 from tillhouse.plans import audits, exports, sales
+from tillhouse.sources.commits import Attempt, Commit
 from tillhouse.sources.deliveries import DeliveryTable
 from tillhouse.sources.schemas import DELIVERY_LOG, EXPORT_FILES, QUARANTINE, Table
 from tillhouse.sources.tables import TableFolder
-from tillhouse.sources.versioned import MAX_SMALL_WRITES, Attempt, Snapshot
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import FACTS, Warehouse, as_store
 
 ITEMS = "tx_item_registration_1_11"
 
@@ -44,25 +45,39 @@ def lines_of(view):
 
 
 @pytest.fixture(scope="module")
-def resumed(spark, awkward, tmp_path_factory) -> Warehouse:
-    """The early runs loaded, a load of the rest stopped before its commit, and then a fresh start."""
+def stopped(spark, awkward, tmp_path_factory):
+    """What a reader sees once the early runs are loaded and a load of the rest has stopped before its commit."""
     tables, root = TableFolder(spark, awkward), tmp_path_factory.mktemp("warehouse")
     load_deliveries(Warehouse(spark, root, opening=tables), DeliveryTable(tables.export_files.where("run_id < 9")))
     assert stage_deliveries(Warehouse(spark, root).begin(), DeliveryTable(tables.export_files))
-    assert Warehouse(spark, root).view().snapshot.version == 1
-    load_deliveries(Warehouse(spark, root), DeliveryTable(tables.export_files))
-    return Warehouse(spark, root)
+    return Warehouse(spark, root).view()
 
 
-def test_a_stopped_load_shows_nothing(resumed, awkward_world):
+@pytest.fixture(scope="module")
+def resumed(spark, awkward, stopped) -> Warehouse:
+    """The same warehouse after a fresh start."""
+    load_deliveries(Warehouse(spark, stopped.commit.root), DeliveryTable(TableFolder(spark, awkward).export_files))
+    return Warehouse(spark, stopped.commit.root)
+
+
+def test_a_stopped_load_shows_nothing(stopped, awkward_world):
     early = awkward_world.loaded([file for file in awkward_world.files if file.run_id < 9])
-    assert_same_rows(lines_of(resumed.view(1)), [(*key, row.date, row.line) for key, row in early.store.items()])
+    assert stopped.version == 1
+    assert_same_rows(lines_of(stopped), [(*key, row.date, row.line) for key, row in early.store.items()])
+
+
+def test_the_replaced_rows_lead_back_to_every_earlier_state(resumed, awkward_world):
+    view, early = resumed.view(), awkward_world.loaded([file for file in awkward_world.files if file.run_id < 9])
+    for version, model in enumerate([awkward_world.before, early, awkward_world.after]):
+        untouched = view.read(FACTS).join(view.written_since(FACTS, version), RECORD_KEY, "left_anti")
+        lines = as_store(untouched.unionByName(view.replaced_since(FACTS, version))).lines()
+        assert_same_rows(lines.select(*RECORD_KEY, "record_line"), [(*key, r.line) for key, r in model.store.items()])
 
 
 def test_a_resumed_load_ends_like_an_uninterrupted_one(resumed, awkward_world):
     view, model = resumed.view(), awkward_world.after
     assert_same_rows(lines_of(view), expected.load_backlog(awkward_world))
-    log = view.snapshot.read(DELIVERY_LOG)
+    log = view.read(DELIVERY_LOG)
     assert_same_rows(log.select("delivery_seq", "disposition"), awkward_world.dispositions.items())
     assert_same_rows(log.select("delivery_seq", "outcome").dropna(), model.outcomes.items())
     entries = view.load_ledger.select("logical_key", "content_hash", "transaction_manifest").collect()
@@ -74,13 +89,13 @@ def test_a_resumed_load_ends_like_an_uninterrupted_one(resumed, awkward_world):
 
 def test_unparsable_versions_are_kept_with_their_bytes(resumed, awkward_world):
     failed = [file for file in awkward_world.files if awkward_world.outcome(file) == "file_parse_error"]
-    kept = resumed.view().snapshot.read(QUARANTINE).select("version_key", "content")
+    kept = resumed.view().read(QUARANTINE).select("version_key", "content")
     assert_same_rows(kept, [(file.version_key, file.content) for file in failed])
 
 
 def test_loading_again_changes_nothing(spark, resumed, awkward):
-    version = resumed.view().snapshot.version
-    assert load_deliveries(resumed, DeliveryTable(TableFolder(spark, awkward).export_files)).snapshot.version == version
+    version = resumed.view().version
+    assert load_deliveries(resumed, DeliveryTable(TableFolder(spark, awkward).export_files)).version == version
 
 
 def test_each_fact_table_is_written_with_all_its_typed_fields(resumed):
@@ -101,6 +116,20 @@ def test_reports_run_on_a_warehouse(spark, resumed, awkward_world):
     assert total.first()[0] == len(awkward_world.after.store)
 
 
+def test_an_opening_state_comes_back_with_every_named_column(spark, awkward, tmp_path):
+    tables = TableFolder(spark, awkward)
+    view = Warehouse(spark, tmp_path, opening=tables).begin().commit()
+    # The generator also fills this column where the layout does not name it.
+    expired = F.when(F.col("transaction_type").isin(9, 10), F.col("reserved_20"))
+    given = [tables.tx_item, tables.tx_document, tables.tx_payment, tables.tx_other.withColumn("reserved_20", expired)]
+    for stack, rows in zip(tables.store.stacks, given, strict=True):
+        assert_same_rows(view.stacked(stack).drop("period", "bucket"), rows.collect())
+    for name in ("audit_probes", "export_requests"):
+        shutil.copy(f"{awkward}/{name}.parquet", tmp_path)
+    for report in (audits.quality_violations, audits.check_missing_transactions, exports.items_by_source):
+        assert_matches_sql(report(spark, str(tmp_path)), "tillhouse.plans", report.__name__, awkward)
+
+
 def test_a_mart_can_open_with_a_warehouse(spark, resumed, tmp_path):
     mart = Warehouse(spark, tmp_path, opening=resumed.view(), fact_tables=[ITEMS]).begin().commit()
     assert item_ids(mart) == item_ids(resumed.view())
@@ -118,14 +147,16 @@ def test_a_correction_rewrites_only_its_files_and_reads_stay_plain_scans(spark,
     dates = dict.fromkeys(range(100, 200), date(2025, 1, 10)) | {9: DAY, 2: date(2025, 3, 1)}
     rows = [row for file in on_disk for row in file.to_pylist()]
     assert_same_rows([(row[ID], row["transaction_date"]) for row in rows], dates.items())
-    assert len(set(before.tx_item.inputFiles()) & set(after.tx_item.inputFiles())) == 2
+    (untouched,) = set(before.tx_item.inputFiles()) & set(after.tx_item.inputFiles())
+    assert "period=20250106" in untouched
     plan = exports.items_since(spark, warehouse.root, date(2025, 3, 1))._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("Join|Exchange|Aggregate|Union", plan) and re.search(r"PartitionFilters: [^]]*202503", plan)
+    assert not re.search("Join|Exchange|Aggregate|Union", plan)
+    assert re.search(r"PartitionFilters: [^]]*>= 20250224", plan)
 
 
 def test_changes_too_many_to_broadcast_give_the_same_store(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tillhouse.sources.warehouse.BROADCAST_BYTES_LIMIT", 0)
-    monkeypatch.setattr("tillhouse.sources.deliveries.BROADCAST_BYTES_LIMIT", 0)
+    monkeypatch.setattr("tillhouse.operators.joins.BROADCAST_BYTES_LIMIT", 0)
     warehouse = Warehouse(spark, tmp_path)
     first = delivery(1, content(line(1), line(2))), delivery(2, content(line(7)), file_name="b.txt")
     load_deliveries(warehouse, deliveries(spark, *first))
@@ -145,19 +176,21 @@ def test_a_correction_deletes_a_record_that_another_file_rewrote(spark, tmp_path
 
 def test_small_files_do_not_pile_up_and_a_second_writer_is_refused(spark, tmp_path):
     def adding(number: int) -> Attempt:
-        attempt = Attempt(Snapshot.open(spark, tmp_path))
+        attempt = Attempt(Commit.last(spark, tmp_path))
         attempt.merge(numbers, spark.range(number, number + 1))
         return attempt
 
-    numbers = Table("numbers", "id BIGINT")
+    numbers = Table("numbers", "id BIGINT", partition_by=("id div 4 AS quarter",))
     for number in range(9):
-        assert len(adding(number).commit().files["numbers"]) <= MAX_SMALL_WRITES
+        assert len(adding(number).commit().read(numbers).inputFiles()) == number // 4 + 1
     first, second = adding(9), adding(10)
     first.commit()
     with pytest.raises(ConcurrentWriteError):
         second.commit()
-    latest = Snapshot.open(spark, tmp_path)
+    latest = Commit.last(spark, tmp_path)
     assert (latest.version, sorted(row.id for row in latest.read(numbers).collect())) == (10, list(range(10)))
+    with pytest.raises(ValueError, match="would drop"):
+        Attempt(latest).overwrite(numbers, spark.range(1))
 
 
 def test_loose_files_load_in_the_given_order_and_whole(spark, tmp_path):

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillhouse import outcomes as oc
 from tillhouse.errors import InvalidRequestError
 from tillhouse.file_format import ENCODINGS, FileFormat
+from tillhouse.functions.partitions import PERIODS, Partitioning
 from tillhouse.jobs import archiving, daily, exporting, manual, publishing
 from tillhouse.jobs.dates import parse_day
 from tillhouse.jobs.recovery import recover_operations
@@ -77,7 +78,8 @@ def _load_files(spark: SparkSession, args: Arguments) -> int:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Load deliveries as they appear in the landing folder or in an inbox of Parquet files."""
-    arrivals = LandingFolder(spark, args.landing) if args.landing else Inbox(spark, args.inbox)
+    watch = args.open_runs, timedelta(minutes=args.sweep_minutes)
+    arrivals = LandingFolder(spark, args.landing, *watch) if args.landing else Inbox(spark, args.inbox)
     start_watching(arrivals, _warehouse(spark, args), args.interval, _file_format(args)).awaitTermination()
 
 
@@ -114,7 +116,7 @@ def _archive(spark: SparkSession, args: Arguments) -> None:
 
 def _restore(spark: SparkSession, args: Arguments) -> None:
     """Load an archive into a warehouse."""
-    _print_json({"version": archiving.restore_archive(_warehouse(spark, args), args.archive).snapshot.version})
+    _print_json({"version": archiving.restore_archive(_warehouse(spark, args), args.archive).version})
 
 
 def _report(spark: SparkSession, args: Arguments) -> None:
@@ -145,7 +147,9 @@ def _report_options(report: Callable[..., DataFrame], options: Sequence[str]) ->
 
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
-    return Warehouse(spark, args.warehouse, opening=TableFolder(spark, args.opening) if args.opening else None)
+    opening = TableFolder(spark, args.opening) if args.opening else None
+    chosen = {name: value for name in ("period", "buckets") if (value := getattr(args, name)) is not None}
+    return Warehouse(spark, args.warehouse, opening, partitioning=Partitioning(**chosen) if chosen else None)
 
 
 def _file_format(args: Arguments) -> FileFormat:
@@ -164,6 +168,8 @@ def _parser() -> argparse.ArgumentParser:
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", required=True, help="the warehouse's folder")
     warehouse.add_argument("--opening", help="a folder of Parquet tables that a new warehouse starts from")
+    warehouse.add_argument("--period", choices=PERIODS, help="the span of a new warehouse's folders; a week by default")
+    warehouse.add_argument("--buckets", type=int, help="its folders per period, among which the shops are dealt out")
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument("--encoding", choices=ENCODINGS, default=ENCODINGS[0])
     files.add_argument("--comma-is-always-decimal", action="store_true", help="read 0,485 as a number")
@@ -194,6 +200,8 @@ def _parser() -> argparse.ArgumentParser:
     place.add_argument("--landing")
     place.add_argument("--inbox")
     command.add_argument("--interval", help='such as "1 minute"; without it, the stream ends once it is drained')
+    command.add_argument("--open-runs", type=int, default=2, help="how many of the newest runs every tick lists")
+    command.add_argument("--sweep-minutes", type=float, default=60, help="how often finished runs are listed too")
 
     command = add("repair", _repair, warehouse)
     command.add_argument("--table", required=True)

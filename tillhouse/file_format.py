@@ -31,13 +31,10 @@ class FileFormat:
         encoding: Tills write Windows-1251; this library's exports are UTF-8.
         comma_is_always_decimal: ``0,485`` could be a weight or a number with a thousands separator, so by
             default it counts as malformed. Set this for tills known never to write such separators.
-        verbatim: Tills write 0 and nothing interchangeably, so by default the two are stored alike. Set this for
-            lines written from the store, to get back exactly the zeros and the nulls that it had.
     """
 
     encoding: str = "windows-1251"
     comma_is_always_decimal: bool = False
-    verbatim: bool = False
 
     def __post_init__(self) -> None:
         if self.encoding not in ENCODINGS:
@@ -46,5 +43,3 @@ class FileFormat:
 
 TILL_FORMAT = FileFormat()
 ARCHIVE_FORMAT = FileFormat("utf-8")
-#: For record lines that go straight from the store back into it.
-STORED_LINE_FORMAT = FileFormat("utf-8", verbatim=True)

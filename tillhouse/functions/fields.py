@@ -76,9 +76,9 @@ def overflows_sql(text: str, file_format: FileFormat = TILL_FORMAT) -> str:
         AND {parse_sql(text, Kind.DECIMAL, file_format)} IS NULL)"""
 
 
-def stored_value_sql(field: Field, file_format: FileFormat = TILL_FORMAT) -> str:
+def stored_value_sql(field: Field) -> str:
     """SQL that makes zero and "no value" one and the same in a parsed column: null, or 0 if the field keeps zero."""
-    if file_format.verbatim or not field.kind.is_number:
+    if not field.kind.is_number:
         return field.name
     return f"coalesce({field.name}, 0)" if field.keeps_zero else f"IF({field.name} = 0, NULL, {field.name})"
 

@@ -1,36 +1,87 @@
-"""The calendar month of a record, by which the warehouse divides its fact tables into folders."""
+"""How the warehouse divides its records into folders, and the filters that open only the folders needed."""
 
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date
+from dataclasses import asdict, dataclass
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: ``transaction_date`` as the number yyyymm, null if it is.
-MONTH = "month"
+#: The first day of the period of ``transaction_date``, as the number yyyymmdd; 0 without a date.
+PERIOD = "period"
+#: A hash of the shop, so that a source, and a selector of either kind, has exactly one.
+BUCKET = "bucket"
+PERIODS = ("day", "week", "month")
 
 
-def with_month(records: DataFrame) -> DataFrame:
-    return records.withColumn(MONTH, F.year("transaction_date") * 100 + F.month("transaction_date"))
+def period_sql(day: str, period: str) -> str:
+    """SQL for the first day of a date's day, week or month, as the number yyyymmdd; 0 for null."""
+    first = day if period == "day" else f"trunc({day}, '{period}')"
+    return f"coalesce(year({first}) * 10000 + month({first}) * 100 + day({first}), 0)"
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """The folders of the facts: one for each period and bucket of shops.
+
+    A load writes every folder that it changes anew, so choose both such that a folder holds a few gigabytes at most.
+    """
+
+    period: str = "week"
+    buckets: int = 16
+
+    def __post_init__(self) -> None:
+        if self.period not in PERIODS or self.buckets < 1:
+            raise ValueError(f"the period must be one of {PERIODS}, and there must be a bucket")
+
+    @classmethod
+    def of(cls, records: DataFrame) -> Partitioning | None:
+        """The partitioning with which ``records`` are :meth:`labelled`, if they are."""
+        label = records.schema[BUCKET].metadata if BUCKET in records.columns else None
+        return cls(**label) if label else None
+
+    def labelled(self, records: DataFrame) -> DataFrame:
+        """Note the partitioning on the bucket column, for the filters below."""
+        return records.withMetadata(BUCKET, asdict(self))
+
+    def columns(self, source: str = "source_folder", day: str = "transaction_date") -> dict[str, Column]:
+        """The period and the bucket, from columns with a source or selector and a date."""
+        return {PERIOD: F.expr(period_sql(day, self.period)), BUCKET: self.bucket_of(F.col(source))}
+
+    def bucket_of(self, source: Column) -> Column:
+        return (F.crc32(F.substring_index(source, "/", 1)) % self.buckets).cast("int")
+
+    def period_of(self, day: date) -> int:
+        first = day - timedelta({"day": 0, "week": day.weekday(), "month": day.day - 1}[self.period])
+        return first.year * 10000 + first.month * 100 + first.day
 
 
 def on_days(records: DataFrame, days: Collection[date]) -> DataFrame:
-    """The records of some days. Where they lie in folders by month, the other months are not opened."""
-    if MONTH in records.columns:
-        records = records.where(F.col(MONTH).isin(sorted(set(map(_month_of, days)))))
+    """The records of some days. Where they lie in folders, those of other periods are not opened."""
+    if partitioning := Partitioning.of(records):
+        records = records.where(F.col(PERIOD).isin(sorted(set(map(partitioning.period_of, days)))))
     return records.where(F.col("transaction_date").isin(list(days)))
 
 
 def between_days(records: DataFrame, first: date, last: date | None = None) -> DataFrame:
-    """As :func:`on_days` for a period, both ends included. Without ``last`` it has no end."""
-    if MONTH in records.columns:
-        records = records.where(F.col(MONTH) >= _month_of(first))
-        records = records.where(F.col(MONTH) <= _month_of(last)) if last else records
+    """As :func:`on_days` for a range of days, both ends included. Without ``last`` it has no end."""
+    if partitioning := Partitioning.of(records):
+        records = records.where(F.col(PERIOD).between(*map(partitioning.period_of, (first, last or date.max))))
     day = F.col("transaction_date")
     return records.where(day.between(first, last) if last else day >= first)
 
 
-def _month_of(day: date) -> int:
-    return day.year * 100 + day.month
+def in_folders_of(records: DataFrame, wanted: DataFrame, selector: str, day: str) -> DataFrame:
+    """Where records lie in folders, only the folders that can hold one of the ``wanted`` selectors and days.
+
+    However many rows are wanted, their folders are few. So this works even where the rows are too many to broadcast,
+    and Spark's own dynamic pruning would give up.
+    """
+    partitioning = Partitioning.of(records)
+    if partitioning is None:
+        return records
+    folder = F.col(PERIOD).cast("long") * partitioning.buckets + F.col(BUCKET)
+    folders = wanted.withColumns(partitioning.columns(selector, day)).agg(F.collect_set(folder)).first()[0]
+    return records.where(folder.isin(folders))

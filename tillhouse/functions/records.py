@@ -158,7 +158,7 @@ def record_line_sql(fields: str, file_format: FileFormat = TILL_FORMAT) -> str:
     def plain_form(_: Layout, field: Field) -> str:
         text = field_sql(fields, field)
         value = text if field.kind is Kind.TEXT else parse_sql(text, field.kind, file_format)
-        if field.kind.is_number and not file_format.verbatim:
+        if field.kind.is_number:
             # Unlike nullif, removing the zero from an array does not parse the field a second time.
             value = f"coalesce({value}, 0)" if field.keeps_zero else f"get(array_remove(array({value}), 0), 0)"
         return f"coalesce({format_sql(value, field.kind)}, '')"

@@ -25,7 +25,7 @@ from tillhouse.sources.text_files import (
     text_of_folder_name,
     write_export_files,
 )
-from tillhouse.sources.warehouse import MANUAL_LOAD, Warehouse, WarehouseView
+from tillhouse.sources.warehouse import Warehouse, WarehouseView
 from tillhouse.store import Store
 
 SUMMARY_FILE = "summary.json"
@@ -72,7 +72,7 @@ def restore_archive(warehouse: Warehouse, archive: str) -> WarehouseView:
     with releasing_stashes(warehouse.spark):
         lines = read_numbered_lines(warehouse.spark, archive)
         _verify(lines, ArchiveSummary(**json.loads(folder.read(SUMMARY_FILE))))
-        update.apply(last_writes(routed(_records(lines))), ARCHIVE_FORMAT, MANUAL_LOAD)
+        update.apply(last_writes(routed(_records(lines))), ARCHIVE_FORMAT, by_hand=True)
     return update.commit()
 
 

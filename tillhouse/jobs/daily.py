@@ -42,7 +42,8 @@ def load_runs(
 ) -> DataFrame:
     """Carry out any number of runs in one commit, as if one after the other, and return one report per run.
 
-    Starting a run again loads only the files that have landed since, and brings its report up to date.
+    Starting a run again loads only the files that have landed since, and brings its report up to date. Stray files
+    are listed in ``stray_files``, and count in no report.
     """
     operations = {run.run_id: Operation("load", f"run-{run.run_id}", run.requested_date.isoformat()) for run in runs}
     of_these_runs = F.col("run_id").isin(list(operations))
@@ -51,7 +52,7 @@ def load_runs(
         deliveries = open_landing(warehouse.spark, landing, runs)
         update = warehouse.begin()
         stage_deliveries(update, deliveries, file_format)
-        log = update.after.read(schemas.DELIVERY_LOG).where(of_these_runs)
+        log = update.after.read(schemas.DELIVERY_LOG, [(run_id,) for run_id in operations])
         _stage_reports(update, log, literal_table(warehouse.spark, schemas.LOAD_RUNS.schema, started), roster)
         reports = update.commit().read(schemas.RUN_REPORTS).where(of_these_runs)
 

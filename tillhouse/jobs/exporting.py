@@ -13,7 +13,7 @@ from tillhouse import outcomes as oc
 from tillhouse.errors import InvalidRequestError
 from tillhouse.frames import literal_table, save_table
 from tillhouse.functions.keys import kassa_code, selected_by
-from tillhouse.functions.months import between_days
+from tillhouse.functions.partitions import between_days
 from tillhouse.jobs.dates import parse_day, requested_day
 from tillhouse.layouts import layout_of, table_of
 from tillhouse.operators import exports

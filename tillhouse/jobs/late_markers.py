@@ -1,82 +1,82 @@
 """Taking back files that were loaded before their marker arrived to say that they should be skipped.
 
-Later files may have corrected or repeated such a file, so its source is set back to before it, and the source's other
-files since then are handled again. That is one more commit. Other sources are not touched, and work done by hand stays.
+Later files may have corrected or repeated such a file, so its source is set back to before it, from the rows that loads
+have replaced since, and the source's other files are handled again. That is one more commit. Other sources are not
+touched, and work done by hand stays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.file_format import STORED_LINE_FORMAT, FileFormat
+from tillhouse.concurrency import run_concurrently
+from tillhouse.file_format import FileFormat
+from tillhouse.frames import literal_table
 from tillhouse.functions.keys import logical_key
 from tillhouse.jobs.loading import stage_listing
 from tillhouse.layouts import BY_RECORD
-from tillhouse.operators.changes import around_keys
-from tillhouse.operators.inventory import FILE_IN_RUN, HAS_MARKER, is_queued
-from tillhouse.operators.joins import join_equal, matching
-from tillhouse.scratch import materialize
+from tillhouse.operators.inventory import FILE_IN_RUN, Listing, is_queued, marked_names
+from tillhouse.operators.joins import broadcast_if_small, join_equal
+from tillhouse.scratch import materialize, observed, stash
 from tillhouse.sources.deliveries import Deliveries
 from tillhouse.sources.fact_tables import LINEAGE
-from tillhouse.sources.schemas import CHANGES, DELIVERY_LOG, LIFECYCLE_EVENTS, LOAD_LEDGER, QUARANTINE
-from tillhouse.sources.warehouse import MANUAL_LOAD, REPAIR, Update, WarehouseView
+from tillhouse.sources.landing import Run
+from tillhouse.sources.schemas import DELIVERY_LOG, LEDGER, QUARANTINE, STAGES, Table
+from tillhouse.sources.warehouse import BY_HAND, FACTS, Update, WarehouseView
 
 
-def loaded_too_soon(warehouse: WarehouseView, marked: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """The sources that have handled one of the ``marked`` files, grouped by the last commit before they did."""
-    first_run = marked.agg(F.min("run_id")).first()[0] if warehouse.snapshot.has(DELIVERY_LOG) else None
-    if first_run is None:
+def loaded_too_soon(warehouse: WarehouseView, arrived: Listing) -> Iterator[tuple[int, DataFrame]]:
+    """The sources that have handled a file whose marker has ``arrived``, grouped by the last commit before they did."""
+    if not (arrived.marked_runs and warehouse.commit.has(DELIVERY_LOG)):
         return
-    handled = warehouse.read(DELIVERY_LOG).where(is_queued() & (F.col("run_id") >= first_run)).join(marked, FILE_IN_RUN)
-    sources = materialize(handled.groupBy("source_folder").agg(F.min("base_version").alias("base_version")))
-    for (version,) in sources.select("base_version").distinct().collect():
-        yield version, sources.where(F.col("base_version") == version)
+    log = warehouse.read(DELIVERY_LOG, [(run_id,) for run_id in arrived.marked_runs])
+    handled = log.where(is_queued()).join(marked_names(arrived.files), FILE_IN_RUN)
+    sources = handled.groupBy("source_folder").agg(F.min("base_version").alias("base_version"))
+    sources, found = observed(materialize, sources, versions=F.collect_set("base_version"))
+    for version in sorted(found.versions):
+        yield version, broadcast_if_small(sources.where(F.col("base_version") == version).select("source_folder"))
 
 
 def stage_reload(
     update: Update,
-    then: WarehouseView,
+    version: int,
     sources: DataFrame,
-    marked: DataFrame,
-    history: Deliveries,
+    arrived: Listing,
+    deliveries_of: Callable[[Sequence[Run]], Deliveries],
     file_format: FileFormat,
 ) -> None:
-    """Set ``sources`` back to how they were ``then``, and handle their files since again, without the ``marked``."""
-    now, version = update.before, then.snapshot.version
-    files = matching(now.read(DELIVERY_LOG).where(F.col("base_version") >= version), sources, "source_folder")
-    files = materialize(files.join(marked.withColumn("marked", F.lit(True)), FILE_IN_RUN, "left"))
-    changes = now.read(CHANGES).where((F.col("version") > version) & (F.col("origin") != REPAIR))
-    last_change = F.max(F.struct("version", (F.col("origin") == MANUAL_LOAD).alias("by_hand")))
-    touched = matching(changes, sources, "source_folder").groupBy(BY_RECORD)
-    touched = materialize(touched.agg(last_change["by_hand"].alias("by_hand")))
+    """Set ``sources`` back to a version, and handle their files since again, heeding the markers that ``arrived``."""
+    now, spark = update.before, update.warehouse.spark
 
-    file_keys = {
-        LOAD_LEDGER: files.select(logical_key().alias("logical_key")),
-        LIFECYCLE_EVENTS: files.select("version_key"),
-        QUARANTINE: files.select("version_key"),
-        DELIVERY_LOG: files.select("delivery_seq", "file_name"),
-    }
-    for table, keys in file_keys.items():
-        update.merge(table, join_equal(then.read(table), keys, "left_semi"), keys)
-    update.apply(_as_changes(then, touched), STORED_LINE_FORMAT)
+    def own(rows: DataFrame) -> DataFrame:
+        return rows.join(sources, "source_folder", "left_semi")
 
-    disposition = F.when(F.col("marked") & is_queued(), HAS_MARKER).otherwise(F.col("disposition"))
-    listing = files.select(*history.listing.columns, disposition.alias("disposition"))
-    stage_listing(update, history, listing, version, file_format)
+    def delete(table: Table, keys: DataFrame) -> Callable[[], None]:
+        return lambda: update.merge(table, literal_table(spark, table.schema), keys)
 
-    # A record that still comes from the same line keeps its repairs. One that was last loaded by hand stays so.
-    present = materialize(_as_changes(now, touched))
-    reloaded = _as_changes(update.after, touched).where(~F.col("by_hand"))
-    repaired = join_equal(present, reloaded.select(*BY_RECORD, *LINEAGE), "left_semi").exceptAll(reloaded)
-    for origin, kept in ((REPAIR, materialize(repaired)), (MANUAL_LOAD, present.where("by_hand"))):
-        if not kept.isEmpty():
-            update.apply(kept, STORED_LINE_FORMAT, origin)
+    runs = F.collect_set(F.struct("run_id", "requested_date"))
+    files, found = observed(materialize, own(now.written_since(DELIVERY_LOG, version)), runs=runs)
+    present = stash(own(now.written_since(FACTS, version)))
+    written = files.select(logical_key().alias("logical_key"), "version")
+    former_entries = now.replaced_since(LEDGER, version).join(written, "logical_key", "left_semi")
+    set_back = [
+        lambda: update.put(own(now.replaced_since(FACTS, version)), deleted=present),
+        lambda: update.merge(LEDGER, former_entries, written),
+        delete(STAGES, written),
+        delete(QUARANTINE, written),
+        delete(DELIVERY_LOG, files.select("run_id", "delivery_seq", "file_name")),
+    ]
+    run_concurrently(spark, set_back)
 
+    history = deliveries_of([Run(*run) for run in found.runs])
+    logged = now.read(DELIVERY_LOG, [(run_id,) for run_id, _ in found.runs]).select(FILE_IN_RUN)
+    listing = Listing.of(files.select(history.listing.columns), logged.union(arrived.files.select(FILE_IN_RUN)))
+    stage_listing(update, history, listing, version, file_format)
 
-def _as_changes(warehouse: WarehouseView, keys: DataFrame) -> DataFrame:
-    """The changes that make the records with ``keys`` what they are in ``warehouse``, or absent if they are."""
-    lines = around_keys(warehouse.store, keys).lines()
-    return keys.join(lines.select(*BY_RECORD, *LINEAGE, F.col("record_line").alias("raw_line")), BY_RECORD, "left")
+    # A record that still comes from the same line keeps its repairs. One that was last loaded by hand stays so.
+    reloaded = own(update.after.written_since(FACTS, version)).select(*BY_RECORD, *LINEAGE)
+    from_same_line = join_equal(present.where(~F.col(BY_HAND)), reloaded, "left_semi")
+    update.put(from_same_line.union(present.where(BY_HAND)))

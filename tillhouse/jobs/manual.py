@@ -15,19 +15,20 @@ from tillhouse.errors import InvalidRequestError
 from tillhouse.file_format import TILL_FORMAT, FileFormat
 from tillhouse.functions.expressions import first_that_fits
 from tillhouse.layouts import ID, layout_of
-from tillhouse.operators.changes import around_keys, last_writes, upsert_actions
+from tillhouse.operators.audits import with_ids
+from tillhouse.operators.changes import last_writes, upsert_actions
 from tillhouse.operators.decoding import records_of
-from tillhouse.operators.files import LOAD, PARSE, fault_message, is_loadable, opened, validated
+from tillhouse.operators.files import LOAD, PARSE, fault_message, is_loadable, opened, verdicts
 from tillhouse.operators.ordered import with_position
 from tillhouse.operators.repairs import repair_report, repaired_rows
-from tillhouse.scratch import materialize, releasing_stashes
-from tillhouse.sources.fact_tables import LINEAGE, STACK_OF
+from tillhouse.scratch import materialize, observed, releasing_stashes
+from tillhouse.sources.fact_tables import STACK_OF
 from tillhouse.sources.hadoop import Folder
 from tillhouse.sources.loose_files import FilesOnDisk, list_files
 from tillhouse.sources.operation_log import Operation
 from tillhouse.sources.schemas import MANUAL_COUNTS, MANUAL_FILES
-from tillhouse.sources.warehouse import MANUAL_LOAD, REPAIR, Warehouse
-from tillhouse.store import Store
+from tillhouse.sources.warehouse import FACTS, Warehouse, as_store
+from tillhouse.store import ALL_RECORDS, Store
 
 LOCAL_SOURCE = "local"
 LOADED = "loaded"
@@ -38,9 +39,9 @@ logger = logging.getLogger(__name__)
 def upsert_records(warehouse: Warehouse, records: DataFrame, file_format: FileFormat = TILL_FORMAT) -> DataFrame:
     """Merge sound records into the store, last write winning, and return what happened to each key."""
     update = warehouse.begin()
-    winners = update.apply(last_writes(records), file_format, MANUAL_LOAD)
-    update.commit()
-    return upsert_actions(winners, around_keys(update.before.store, winners).lines(), file_format)
+    winners = update.apply(last_writes(records), file_format, by_hand=True)
+    replaced = update.commit().replaced_since(FACTS, update.before.version)
+    return upsert_actions(winners, as_store(replaced).lines(), file_format)
 
 
 def load_paths(
@@ -55,7 +56,8 @@ def load_paths(
     operation = Operation("cli_local_load", source_folder=source)
     with warehouse.operations.track([operation]):
         files = _numbered_files(warehouse.spark, paths)
-        checked = validated(files.fetch(files.listing), file_format)
+        parted = materialize(files.hashed(files.listing).select("delivery_seq", "parts"))
+        checked = verdicts(files.fetch(parted), "delivery_seq", file_format, manifests=False)
         outcome = first_that_fits(
             {
                 oc.PARSE_ERROR: F.col("fault_stage") == PARSE,
@@ -64,12 +66,12 @@ def load_paths(
                 LOADED: is_loadable(),
             }
         )
-        verdicts = checked.select("delivery_seq", outcome.alias("outcome"), "records", fault_message().alias("error"))
+        judged = checked.select("delivery_seq", outcome.alias("outcome"), "records", fault_message().alias("error"))
         full_path = F.concat(F.lit(files.root), "path").alias("path")
-        report = materialize(files.located.select(full_path, "delivery_seq").join(verdicts, "delivery_seq"))
+        report = materialize(files.located.select(full_path, "delivery_seq").join(judged, "delivery_seq"))
 
         accepted = report.where(F.col("outcome") == LOADED).select("delivery_seq", F.lit(source).alias("source_folder"))
-        records = records_of(opened(files.fetch(accepted), file_format), file_format)
+        records = records_of(opened(files.fetch(parted.join(accepted, "delivery_seq")), file_format), file_format)
         counts = records.groupBy("table_name").agg(F.count("*").alias("records"))
         update = warehouse.begin()
         operation_id = F.lit(operation.operation_id)
@@ -77,7 +79,7 @@ def load_paths(
             run_concurrently(
                 warehouse.spark,
                 [
-                    lambda: update.apply(last_writes(records), file_format, MANUAL_LOAD),
+                    lambda: update.apply(last_writes(records), file_format, by_hand=True),
                     lambda: update.merge(MANUAL_FILES, report.withColumn("operation_id", operation_id)),
                     lambda: update.merge(MANUAL_COUNTS, counts.withColumn("operation_id", operation_id)),
                 ],
@@ -98,10 +100,11 @@ def _numbered_files(spark: SparkSession, paths: Sequence[str]) -> FilesOnDisk:
     roots = {root for root, _ in split}
     if len(roots) != 1:
         raise InvalidRequestError("give at least one path, and all on one file system")
-    found = materialize(list_files(spark, *roots, [path for _, path in split]))
+    found = list_files(spark, *roots, [path for _, path in split])
+    found, all_files = observed(materialize, found, size=F.zeroifnull(F.sum("size_bytes")))
     numbered = with_position(found, [], ["origin", "path"], "delivery_seq")
     located = materialize(numbered.select("delivery_seq", "path", "size_bytes"))
-    return FilesOnDisk(*roots, located, readable=located)
+    return FilesOnDisk(*roots, located, readable=located, size=all_files.size)
 
 
 def repair_column(warehouse: Warehouse, table: str, column: str, repairs: DataFrame) -> DataFrame:
@@ -117,7 +120,9 @@ def repair_column(warehouse: Warehouse, table: str, column: str, repairs: DataFr
     if repeated := repairs.groupBy(ID).count().where(F.col("count") > 1).first():
         raise InvalidRequestError(f"there is more than one repair for id {repeated[ID]}")
     update = warehouse.begin()
-    rows = materialize(repaired_rows(update.before.store.table(table), field, repairs))
-    update.overwrite(Store([STACK_OF[layout]], lambda _: rows, LINEAGE), REPAIR)
+    stored = as_store(update.before.read(FACTS))
+    rows = materialize(repaired_rows(with_ids(stored.table(table), repairs), field, repairs))
+    with releasing_stashes(warehouse.spark):
+        update.put(Store([STACK_OF[layout]], lambda _: rows, stored.extra_columns).restacked(ALL_RECORDS))
     update.commit()
     return repair_report(rows, field, repairs)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from enum import Enum
+from functools import cached_property
 
 from tillhouse.errors import InvalidRequestError
 
@@ -56,7 +57,7 @@ class Layout:
     tables: tuple[str, ...]
     fields: tuple[Field, ...]
 
-    @property
+    @cached_property
     def types(self) -> tuple[int, ...]:
         return tuple(code for table in self.tables for code in types_of(table))
 

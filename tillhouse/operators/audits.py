@@ -20,10 +20,23 @@ from tillhouse.scratch import materialize
 from tillhouse.store import Stack, Store
 
 TOTAL = "total"
+#: With more ids than this, nearly every Bloom filter would let one of them through by chance.
+MAX_PUSHED_IDS = 2000
 
 _BLOCK_BITS = 6
 
 
+def with_ids(records: DataFrame, ids: DataFrame) -> DataFrame:
+    """The records whose id is one of ``ids``.
+
+    A short list goes into the scan, where Parquet's Bloom filters rule out whole row groups. A long one is joined.
+    """
+    listed = [f"{id_}L" for (id_,) in ids.select(ID).dropna().take(MAX_PUSHED_IDS + 1)]
+    if len(listed) > MAX_PUSHED_IDS:
+        return matching(records, ids, ID)
+    return records.where(f"{ID} IN ({', '.join(listed) or 'NULL'})")
+
+
 def locate_ids(stored_keys: DataFrame, ids: DataFrame, expected_table: str, found_label: str) -> DataFrame:
     """Where each id is stored, in any source.
 
@@ -32,7 +45,7 @@ def locate_ids(stored_keys: DataFrame, ids: DataFrame, expected_table: str, foun
     """
     details = ["source_folder", "transaction_date", "transaction_time", "transaction_type"]
     wanted = ids.select(ID).dropna().distinct()
-    hits = materialize(matching(stored_keys.select(ID, "table_name", *details), wanted, ID))
+    hits = materialize(with_ids(stored_keys.select(ID, "table_name", *details), wanted))
     is_expected = F.col("table_name") == expected_table
     verdicts = wanted.join(hits.groupBy(ID).agg(F.bool_or(is_expected).alias("is_expected")), ID, "left")
     first_per_table = hits.groupBy(ID, "table_name").agg(F.min(F.struct(*details)).alias("first"))

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import outcomes as oc
 from tillhouse.file_format import TILL_FORMAT, FileFormat
+from tillhouse.functions.keys import logical_key, version_key
 from tillhouse.operators.changes import edits_of
-from tillhouse.operators.classification import classify, is_commit
+from tillhouse.operators.classification import classify, is_commit, with_saved_state
 from tillhouse.operators.decoding import records_of
-from tillhouse.operators.files import opened, quarantined_versions, summaries_with_manifests
+from tillhouse.operators.files import opened, quarantined_versions, verdicts
+from tillhouse.operators.inventory import Listing
+from tillhouse.operators.joins import broadcast_within, total_bytes
 from tillhouse.operators.ledger import entries_of, manifest_differences
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, observed
 from tillhouse.store import Transform
 
 _COMMIT_COLUMNS = [
@@ -30,44 +34,66 @@ _COMMIT_COLUMNS = [
 ]
 
 
+class Contents(Protocol):
+    """The bytes of delivered files. Both methods take rows that name some of the files by ``delivery_seq``."""
+
+    def hashed(self, selection: DataFrame) -> DataFrame:
+        """Add ``content_hash``, ``size_bytes``, and ``parts``, which only :meth:`fetch` looks into."""
+
+    def fetch(self, selection: DataFrame, line: str | None = None) -> DataFrame:
+        """Turn ``parts`` into ``content``.
+
+        A file may come as several rows, each with its header and some of its lines; all rows then have
+        ``lines_before``. If ``line`` names a column with a line number, only the row with that line comes.
+        """
+
+
 @dataclass(frozen=True)
 class Batch:
-    """Classified deliveries. Bytes are split into lines once for all that follows here, and once more for the records.
+    """Classified deliveries.
 
     Attributes:
-        outcomes: One row per queued file: its summary, ``outcome``, ``records_loaded`` and ``replaced_at``.
-        manifests: The ``transaction_manifest`` of each loadable file, by ``delivery_seq``.
+        outcomes: One row per queued file: its identity, verdict, ``outcome``, ``records_loaded`` and ``replaced_at``.
+        verdicts: One row per ``content_hash`` that had to be validated.
         ledger: The entries, from before the batch, of its logical files.
-        fetch: Adds ``content`` to rows that name files by ``delivery_seq``.
         per_file: Marks a table with a row of names per file for broadcast, if the batch is small enough.
     """
 
     outcomes: DataFrame
-    manifests: DataFrame
+    verdicts: DataFrame
     ledger: DataFrame
-    fetch: Transform
+    contents: Contents
     per_file: Transform
     file_format: FileFormat = TILL_FORMAT
 
     @classmethod
     def classify(
         cls,
-        queued: DataFrame,
-        fetch: Transform,
-        per_file: Transform,
+        listing: Listing,
+        contents: Contents,
         ledger: DataFrame,
         events: DataFrame,
         file_format: FileFormat = TILL_FORMAT,
+        manifests: bool = True,
     ) -> Batch:
-        """Fetch and validate the ``queued`` files, and decide their outcomes.
+        """Decide the outcomes of the queued files. Without ``manifests``, the batch gives nothing but these.
 
-        Ledger and events cover all history. They are cut down to this batch's keys at the scan, not shuffled whole.
+        Files are hashed first. Equal bytes are then validated once, under whatever names they came, and those that
+        the ledger already holds not at all. Ledger and events are cut down to the batch's keys at the scan.
         """
-        files = materialize(summaries_with_manifests(fetch(queued), file_format))
-        ledger = ledger.join(per_file(files.select("logical_key")), "logical_key", "left_semi")
-        events = events.join(per_file(files.select("version_key")), "version_key", "left_semi")
-        outcomes = materialize(classify(files.drop("transaction_manifest"), ledger, events))
-        return cls(outcomes, files.select("delivery_seq", "transaction_manifest"), ledger, fetch, per_file, file_format)
+        per_file, queued = listing.per_file, listing.queued().withColumn("logical_key", logical_key())
+        keys = per_file(queued.select("logical_key"))
+        ledger, events = (table.join(keys, "logical_key", "left_semi") for table in (ledger, events))
+        versions = contents.hashed(per_file(queued)).withColumn("version_key", version_key())
+        files = materialize(with_saved_state(versions, ledger, events))
+
+        unknown = files.where(~F.col("is_known")).groupBy("content_hash")
+        firsts = unknown.agg(F.min("delivery_seq").alias("delivery_seq"), F.any_value("parts").alias("parts"))
+        judged = verdicts(contents.fetch(per_file(firsts)), "content_hash", file_format, manifests)
+        judged, brief = observed(materialize, judged, size=total_bytes(judged.drop("transaction_manifest")))
+        brief = broadcast_within(judged.drop("transaction_manifest"), brief.size)
+        summaries = files.join(brief, "content_hash", "left")
+        return cls(materialize(classify(summaries)), judged, ledger, contents, per_file, file_format)
 
     def most_commits_of_a_source(self) -> int:
         """The highest number of files that any one source commits."""
@@ -75,22 +101,20 @@ class Batch:
 
     def records(self) -> DataFrame:
         """Every record of every committed file."""
-        commits = self.outcomes.where(is_commit()).select("delivery_seq", "source_folder", "replaced_at")
-        return records_of(opened(self.fetch(commits), self.file_format), self.file_format)
+        commits = self.outcomes.where(is_commit()).select("delivery_seq", "source_folder", "replaced_at", "parts")
+        return records_of(opened(self.contents.fetch(self.per_file(commits)), self.file_format), self.file_format)
 
     def entries(self) -> DataFrame:
         """The ledger entry of every committed file, with its ``run_id``, ``delivery_seq`` and ``replaced_at``."""
         commits = self.per_file(self.outcomes.where(is_commit()).select(_COMMIT_COLUMNS))
-        return entries_of(self.manifests.join(commits, "delivery_seq"), keep=["run_id", "delivery_seq", "replaced_at"])
+        manifests = self.verdicts.select("content_hash", "transaction_manifest")
+        return entries_of(manifests.join(commits, "content_hash"), keep=["run_id", "delivery_seq", "replaced_at"])
 
     def replaced_entries(self) -> DataFrame:
         """The manifests from before the batch that it replaces, each with the file that does so and its source."""
-        first_corrections = (
-            self.outcomes.where(F.col("outcome") == oc.CORRECTED)
-            .groupBy("logical_key", "source_folder")
-            .agg(F.min("delivery_seq").alias("delivery_seq"))
-        )
-        return self.ledger.select("logical_key", "transaction_manifest").join(first_corrections, "logical_key")
+        first_commits = self.outcomes.where("replaces_saved").select("logical_key", "source_folder", "delivery_seq")
+        manifests = self.ledger.select("logical_key", "transaction_manifest")
+        return manifests.join(self.per_file(first_commits), "logical_key")
 
     def edits(self) -> DataFrame:
         """All writes and deletes that the batch makes in the store."""
@@ -108,9 +132,9 @@ class Batch:
         return manifest_differences(entries.join(replaced, "delivery_seq"))
 
     def quarantined(self) -> DataFrame:
-        """The versions that this batch found unparsable, with their bytes and first fault."""
+        """The versions that this batch found unparsable, with their first fault and the bytes that hold it."""
         failed = self.outcomes.where(F.col("outcome") == oc.PARSE_ERROR).drop("db_id", "report_num", "table_counts")
-        return quarantined_versions(self.fetch(failed))
+        return quarantined_versions(self.contents.fetch(self.per_file(failed), line="fault_line"))
 
 
 def standing_entries(entries: DataFrame) -> DataFrame:

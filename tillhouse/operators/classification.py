@@ -3,7 +3,7 @@
 Each file's outcome depends on the state that earlier deliveries of the same logical file left behind. Instead of
 walking the files one by one, that state is derived with windows over each logical file's deliveries, which gives
 the same outcomes however the files are batched. A name occurs once per run and source, so such a window holds at
-most one row per run, and all windows share one shuffle of the files' summaries.
+most one row per run. Only the files' summaries are shuffled, never their bytes.
 """
 
 from __future__ import annotations
@@ -38,9 +38,13 @@ def _replaces(entry: Column) -> Column:
     return ~F.col("content_hash").eqNullSafe(entry["hash"]) & ((F.col("records") > 0) | entry["lists_ids"])
 
 
-def _with_saved_state(summaries: DataFrame, ledger: DataFrame, events: DataFrame) -> DataFrame:
-    """Add the ledger entry from before the load, and the outcomes that the saved stage settles on its own."""
+def with_saved_state(versions: DataFrame, ledger: DataFrame, events: DataFrame) -> DataFrame:
+    """Add what earlier loads say about hashed files, for :func:`classify`.
+
+    A file ``is_known`` if the ledger holds its bytes and no other version came before it. It needs no validating.
+    """
     saved = ledger.select("logical_key", F.col("content_hash").alias("hash"), lists_ids().alias("lists_ids"))
+    is_saved = F.col("content_hash").eqNullSafe(F.col("hash"))
     first_of_version = F.count("*").over(_earlier("logical_key", "content_hash")) == 0
     settled = first_that_fits(
         {
@@ -50,16 +54,20 @@ def _with_saved_state(summaries: DataFrame, ledger: DataFrame, events: DataFrame
         }
     )
     return (
-        summaries.join(current_stages(events), "version_key", "left")
+        versions.join(current_stages(events), "version_key", "left")
         .join(saved, "logical_key", "left")
         .repartition("logical_key")
-        .withColumn("saved_entry", F.struct("hash", F.coalesce("lists_ids", F.lit(False)).alias("lists_ids")))
-        .withColumn("settled", settled)
+        .select(
+            *versions.columns,
+            F.struct("hash", F.coalesce("lists_ids", F.lit(False)).alias("lists_ids")).alias("saved_entry"),
+            settled.alias("settled"),
+            (is_saved & (F.count_if(~is_saved).over(_earlier("logical_key")) == 0)).alias("is_known"),
+        )
     )
 
 
 def _with_ledger_entry(files: DataFrame) -> DataFrame:
-    """Add ``entry``: what the ledger holds for the logical file just before each delivery.
+    """Add ``entry``, what the ledger holds for the logical file just before each delivery, and ``replaces_saved``.
 
     Until a first file commits, candidates are compared with the saved entry. From then on the ledger is as good as
     that of the previous candidate, whether it committed, repeated the entry, or was one more file without records.
@@ -68,17 +76,19 @@ def _with_ledger_entry(files: DataFrame) -> DataFrame:
     replaces_saved = candidate & _replaces(F.col("saved_entry"))
     saved_is_gone = F.count_if(replaces_saved).over(_earlier("logical_key")) > 0
     commits = F.when(saved_is_gone, candidate & _replaces(F.col("previous"))).otherwise(replaces_saved)
+    is_first_correction = replaces_saved & ~saved_is_gone & F.col("saved_entry.hash").isNotNull()
     return (
         files.withColumn("previous", _entry_of_last(candidate))
-        .withColumn("commits", commits)
+        .withColumns({"commits": commits, "replaces_saved": is_first_correction})
         .withColumn("entry", F.coalesce(_entry_of_last(F.col("commits")), "saved_entry"))
     )
 
 
-def classify(summaries: DataFrame, ledger: DataFrame, events: DataFrame) -> DataFrame:
-    """Add ``outcome``, ``records_loaded`` and ``replaced_at`` to the summaries of queued files.
+def classify(summaries: DataFrame) -> DataFrame:
+    """Add ``outcome`` and ``records_loaded`` to queued files that have their saved state and, unless known, a verdict.
 
-    ``replaced_at`` is the next delivery that commits under the same logical key, if any.
+    ``replaced_at`` is the next delivery that commits under the same logical key, if any. A file ``replaces_saved`` if
+    it corrects an entry that the ledger held before the batch.
     """
     entry, fault_stage = F.col("entry"), F.col("fault_stage")
     outcome = first_that_fits(
@@ -96,10 +106,11 @@ def classify(summaries: DataFrame, ledger: DataFrame, events: DataFrame) -> Data
     failed_before = F.count_if(fails_to_parse).over(_earlier("logical_key", "content_hash")) > 0
     later = Window.partitionBy("logical_key").orderBy(F.desc("delivery_seq")).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        _with_ledger_entry(_with_saved_state(summaries, ledger, events))
+        _with_ledger_entry(summaries)
         .withColumn("outcome", F.coalesce("settled", outcome))
         .select(
-            *summaries.columns,
+            *[column for column in summaries.columns if column not in ("saved_entry", "settled")],
+            "replaces_saved",
             F.when(fails_to_parse & failed_before, oc.QUARANTINED).otherwise(F.col("outcome")).alias("outcome"),
             F.when(is_commit(), F.col("records")).otherwise(0).alias("records_loaded"),
             F.min(F.when(is_commit(), F.col("delivery_seq"))).over(later).alias("replaced_at"),

@@ -14,9 +14,9 @@ from tillhouse.functions import records as rules
 from tillhouse.functions.expressions import evaluate_once, let_sql, unfused_sql
 from tillhouse.functions.fields import parse_sql, stored_value_sql
 from tillhouse.functions.text import transcode
-from tillhouse.layouts import COMMON_FIELDS, ID, Field
-from tillhouse.operators.files import LOAD, PARSE
-from tillhouse.store import Stack
+from tillhouse.layouts import ID, TABLE_OF_TYPE, Field
+from tillhouse.operators.files import LOAD, PARSE, lines_before
+from tillhouse.store import ALL_RECORDS
 
 
 def numbered_lines(opened_files: DataFrame, file_format: FileFormat = TILL_FORMAT) -> DataFrame:
@@ -27,7 +27,7 @@ def numbered_lines(opened_files: DataFrame, file_format: FileFormat = TILL_FORMA
         .where(F.col("line") != "")
         .select(
             *kept,
-            (F.col("line_index") + 1).cast("long").alias("line_no"),
+            (lines_before(opened_files) + F.col("line_index") + 1).alias("line_no"),
             evaluate_once(transcode(F.col("line"), file_format.encoding)).alias("raw_line"),
         )
     )
@@ -110,28 +110,30 @@ def decode(
     return (
         records.select(*keep, evaluate_once(F.split("raw_line", ";")).alias("fields"))
         .selectExpr(*keep, *parsed)
-        .selectExpr(*keep, *[f"{stored_value_sql(field, file_format)} AS {field.name}" for field in fields])
+        .selectExpr(*keep, *[f"{stored_value_sql(field)} AS {field.name}" for field in fields])
     )
 
 
-def decode_stack(
-    records: DataFrame, stack: Stack, keep: Sequence[str], file_format: FileFormat = TILL_FORMAT
-) -> DataFrame:
-    """The routed records of a table that keeps every field, with its typed columns followed by those in ``keep``.
+def decode_records(records: DataFrame, keep: Sequence[str], file_format: FileFormat = TILL_FORMAT) -> DataFrame:
+    """Routed records of any layouts with the columns of ``ALL_RECORDS``, followed by those in ``keep``.
 
-    Layouts mostly agree about a position's kind, so each position is parsed once or twice and then sent to the column
-    that the record's layout names.
+    Each field is parsed once, as the kind that its record's layout gives its position.
     """
-    slots, types_by_value = {}, defaultdict(lambda: defaultdict(list))
-    for layout in stack.layouts:
-        for field in layout.fields:
-            name = field.name if field in COMMON_FIELDS else f"parsed_{len(slots)}"
-            slot = slots.setdefault((field.position, field.kind, field.keeps_zero), replace(field, name=name))
-            types_by_value[stack.column(field)][slot.name].extend(layout.types)
-    type_count = sum(len(layout.types) for layout in stack.layouts)
-    first, *rest = [f"{rules.case_by_type_sql(types_by_value[name], type_count)} AS {name}" for name in stack.kinds]
-    own, identity = records.where(F.col("table_name").isin(stack.tables)), ["source_folder", "table_name"]
-    return decode(own, list(slots.values()), [*identity, *keep], file_format).selectExpr(first, *identity, *rest, *keep)
+    parsing, storing = defaultdict(lambda: defaultdict(list)), defaultdict(lambda: defaultdict(list))
+    for field, types in ALL_RECORDS.types_with.items():
+        column = ALL_RECORDS.column(field)
+        parsing[column][parse_sql(rules.field_sql("fields", field), field.kind, file_format)].extend(types)
+        storing[column][stored_value_sql(replace(field, name=column))].extend(types)
+    parsed = {column: rules.case_by_type_sql(cases, len(TABLE_OF_TYPE)) for column, cases in parsing.items()}
+    parsed |= {ID: unfused_sql(parsed[ID]), "transaction_type": "transaction_type"}
+    first, *rest = [f"{rules.case_by_type_sql(cases)} AS {column}" for column, cases in storing.items()]
+    identity = ["source_folder", "table_name"]
+    return (
+        records.select(*identity, *keep, evaluate_once(F.split("raw_line", ";")).alias("fields"))
+        .withColumn("transaction_type", F.expr(rules.type_sql("fields")))
+        .selectExpr(*identity, *keep, *[f"{value} AS {column}" for column, value in parsed.items()])
+        .selectExpr(first, *identity, *rest, *keep)
+    )
 
 
 def lost_values(sound: DataFrame, file_format: FileFormat = TILL_FORMAT) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tillhouse.file_format import EXPORT_HEADER, HEADER_LINES
 from tillhouse.functions.expressions import first_that_fits, non_empty
 from tillhouse.functions.keys import selectors
-from tillhouse.functions.months import on_days
+from tillhouse.functions.partitions import in_folders_of, on_days
 from tillhouse.layouts import ID
-from tillhouse.operators.joins import BROADCAST_BYTES_LIMIT, lookup, total_bytes
+from tillhouse.operators.joins import broadcast_within, lookup, total_bytes
 from tillhouse.scratch import materialize
 from tillhouse.store import Store, Transform
 
@@ -43,14 +43,16 @@ def wanted_exports(requests: DataFrame) -> DataFrame:
 def selection(wanted: DataFrame) -> Transform:
     """A step that gives each row once for every wanted export that it belongs to, with the export's key.
 
-    The wanted dates, which are few whatever the number of requests, go into the scan as a filter.
+    The wanted dates, which are few whatever the number of requests, go into the scan as a filter. Of a warehouse,
+    only the folders with the wanted shops and dates are opened.
     """
     dates, size = wanted.agg(F.collect_set("export_date"), total_bytes(wanted)).first()
-    wanted = F.broadcast(wanted) if size <= BROADCAST_BYTES_LIMIT else wanted
+    hinted = broadcast_within(wanted, size)
 
     def select(rows: DataFrame) -> DataFrame:
+        near = on_days(in_folders_of(rows, wanted, *EXPORT_KEY), dates)
         export_key = {"source_selector": F.explode(selectors()), "export_date": F.col("transaction_date")}
-        return lookup(on_days(rows, dates).withColumns(export_key), wanted, EXPORT_KEY)
+        return lookup(near.withColumns(export_key), hinted, EXPORT_KEY)
 
     return select
 

@@ -1,7 +1,8 @@
 """What can be said about a delivered file as a whole: its identity, header, faults and manifest.
 
-A file is one row, and everything here is computed within that row. Validating a delivery therefore needs no
-shuffle, and parallelism comes from the number of files.
+A file is one row, and everything here is computed within that row, so validating it shuffles no lines. A large file may
+also come as several rows, its *parts*. Each is a small file with the same header, and says in ``lines_before`` how many
+lines after the header lie in earlier parts.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ from tillhouse.functions.text import byte_text, transcode, trim_sql
 PARSE = "parse"
 LOAD = "load"
 
+_HEADER = ["processed", "db_id", "report_num"]
+_COUNTS = ["records", "parse_faults"]
+_FIRST_FAULT = ["fault_line", "fault_stage", "fault"]
+
 
 def with_identity(files: DataFrame) -> DataFrame:
     """Add ``logical_key``, ``content_hash`` (SHA-256 of the raw bytes) and ``version_key``."""
@@ -25,6 +30,11 @@ def with_identity(files: DataFrame) -> DataFrame:
     return named.withColumn("version_key", version_key())
 
 
+def lines_before(files: DataFrame) -> Column:
+    """What to add to a line's number within its row to get that within its file."""
+    return F.col("lines_before") if "lines_before" in files.columns else F.lit(0).cast("long")
+
+
 def opened(files: DataFrame, file_format: FileFormat = TILL_FORMAT) -> DataFrame:
     """Add ``readable``, the header (``processed``, ``db_id``, ``report_num``), ``body`` and ``records``.
 
@@ -71,7 +81,7 @@ def validated(files: DataFrame, file_format: FileFormat = TILL_FORMAT) -> DataFr
             {
                 "fault_stage": stage,
                 "fault": F.when(F.col("readable"), first["fault"]).otherwise("unreadable"),
-                "fault_line": first["line_no"],
+                "fault_line": lines_before(files) + first["line_no"],
                 "parse_faults": F.zeroifnull(F.array_size(parse_faults)).cast("long"),
                 "records": F.zeroifnull("records"),
             }
@@ -95,26 +105,40 @@ def loadable_files(files: DataFrame, file_format: FileFormat = TILL_FORMAT) -> D
     return validated(files, file_format).where(is_loadable())
 
 
-def summaries(files: DataFrame, file_format: FileFormat = TILL_FORMAT) -> DataFrame:
-    """Each file's identity, header and faults, without its bytes: all that deciding its outcome takes."""
-    return _examined(files, file_format).drop("content", "body")
+def verdicts(files: DataFrame, key: str, file_format: FileFormat = TILL_FORMAT, manifests: bool = True) -> DataFrame:
+    """One row per file, as ``key`` names it, with its header, counts and first fault but without its bytes.
 
-
-def summaries_with_manifests(files: DataFrame, file_format: FileFormat = TILL_FORMAT) -> DataFrame:
-    """As :func:`summaries`, and for a loadable file its ``transaction_manifest``, as JSON, and ``table_counts``."""
-    counts = F.transform_values("listed", lambda _, ids: F.size(ids).cast("long"))
+    With ``manifests``, a loadable file also has its ``transaction_manifest``, as JSON, and ``table_counts``.
+    """
+    listed = F.when(is_loadable(), manifest()) if manifests else F.lit(None).cast("map<string, array<bigint>>")
+    judged = validated(files, file_format).withColumn("listed", evaluate_once(listed))
+    if "lines_before" in files.columns:
+        judged = _of_whole_files(judged, key)
+    counts = F.transform_values("listed", lambda _, ids: F.size(ids).cast("long")).alias("table_counts")
+    as_json = F.to_json("listed").alias("transaction_manifest")
+    return judged.select(key, *_HEADER, *_COUNTS, *_FIRST_FAULT, counts, as_json)
+
+
+def _of_whole_files(parts: DataFrame, key: str) -> DataFrame:
+    """What validating each file in one piece would have given."""
+    stage, readable = F.col("fault_stage"), F.bool_and("readable")
+    lists = F.sort_array(F.collect_list(F.struct("lines_before", F.map_entries("listed").alias("lists"))))["lists"]
+    by_table = """map_from_entries(transform(
+        sort_array(array_distinct(lists.key)),
+        name -> struct(name, flatten(filter(lists, list -> list.key = name).value))))"""
     return (
-        _examined(files, file_format)
-        .withColumn("listed", evaluate_once(F.when(is_loadable(), manifest())))
-        .withColumns({"transaction_manifest": F.to_json("listed"), "table_counts": counts})
-        .drop("content", "body", "listed")
+        parts.groupBy(key)
+        .agg(
+            *[F.when(readable, F.max(name)).alias(name) for name in _HEADER],
+            *[F.when(readable, F.sum(name)).otherwise(0).alias(name) for name in _COUNTS],
+            F.min(F.when(stage.isNotNull(), F.struct(stage != PARSE, *_FIRST_FAULT))).alias("first"),
+            # Null, and so no manifest, unless every part is loadable.
+            F.flatten(lists).alias("lists"),
+        )
+        .select(key, *_HEADER, *_COUNTS, "first.*", F.expr(by_table).alias("listed"))
     )
 
 
-def _examined(files: DataFrame, file_format: FileFormat) -> DataFrame:
-    return validated(with_identity(files).withColumn("size_bytes", F.length("content").cast("long")), file_format)
-
-
 def manifest() -> Column:
     """A loadable file's ids per fact table, in line order with repeats, as a map.
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.file_format import EXCLUDED_NAMES, MARKER_SUFFIX
 from tillhouse.functions.expressions import first_that_fits
 from tillhouse.functions.keys import folder_name, kassa_code
-from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.operators.joins import broadcast_if_small, broadcast_within, total_bytes
+from tillhouse.scratch import materialize, observed
 from tillhouse.store import Transform
 
 QUEUED = "queued"
@@ -17,6 +21,9 @@ HAS_MARKER = "has_marker"
 
 FILE_IN_RUN = ["run_id", "source_folder", "file_name"]
 
+# What a load notes about a file, with its keys and hashes, is at most this many times as large as its listed row.
+_GROWTH_OF_LISTED_ROW = 8
+
 
 def is_hidden() -> Column:
     """Whether the file's name starts with a dot, as that of an unfinished upload does."""
@@ -44,11 +51,13 @@ def marked_names(files: DataFrame) -> DataFrame:
     return files.where(is_marker()).withColumn("file_name", marked_name).select(FILE_IN_RUN).distinct()
 
 
-def with_disposition(files: DataFrame, marked: DataFrame | None = None, hint: Transform | None = None) -> DataFrame:
+def with_disposition(
+    files: DataFrame, marked: DataFrame | None = None, hint: Transform = broadcast_if_small
+) -> DataFrame:
     """Add ``disposition``: hidden, marker, has_marker, excluded or queued.
 
     ``marked`` gives the distinct files that have a marker, if there are markers beyond those among ``files``.
-    ``hint`` marks them for broadcast or not, if their size is known already.
+    ``hint`` marks them for broadcast or not.
     """
     marked = marked_names(files) if marked is None else marked
     disposition = first_that_fits(
@@ -60,7 +69,7 @@ def with_disposition(files: DataFrame, marked: DataFrame | None = None, hint: Tr
         },
         otherwise=QUEUED,
     )
-    flags = (hint or broadcast_if_small)(marked.withColumn("has_marker", F.lit(True)))
+    flags = hint(marked.withColumn("has_marker", F.lit(True)))
     return files.join(flags, FILE_IN_RUN, "left").select(*files.columns, disposition.alias("disposition"))
 
 
@@ -79,3 +88,39 @@ def inventory(listing: DataFrame) -> DataFrame:
         "size_bytes",
         "disposition",
     )
+
+
+@dataclass(frozen=True)
+class Listing:
+    """Files with their ``disposition``, materialized, and all that a load needs to know about them beforehand."""
+
+    files: DataFrame
+    count: int
+    size: int
+    first_seq: int | None
+    last_seq: int | None
+    days: list[date]
+    marked_runs: list[int]
+
+    @classmethod
+    def of(cls, names: DataFrame, earlier: DataFrame | None = None) -> Listing:
+        """List files that come without their bytes. Markers among ``earlier`` files count too."""
+        known = names if earlier is None else names.select(FILE_IN_RUN).union(earlier.select(FILE_IN_RUN))
+        files, found = observed(
+            materialize,
+            with_disposition(names, marked_names(known), hint=lambda marked: marked),
+            count=F.count("*"),
+            size=total_bytes(names),
+            first_seq=F.min("delivery_seq"),
+            last_seq=F.max("delivery_seq"),
+            days=F.collect_set("requested_date"),
+            marked_runs=F.collect_set(F.when(is_marker(), F.col("run_id"))),
+        )
+        return cls(files, **vars(found))
+
+    def queued(self) -> DataFrame:
+        return self.files.where(is_queued()).drop("disposition")
+
+    def per_file(self, rows: DataFrame) -> DataFrame:
+        """Mark a table with a row of names and hashes per file for broadcast, if the listing is small enough."""
+        return broadcast_within(rows, self.size * _GROWTH_OF_LISTED_ROW)

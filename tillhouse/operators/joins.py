@@ -20,6 +20,11 @@ def total_bytes(rows: DataFrame) -> Column:
     return F.expr(f"zeroifnull(sum({' + '.join([f'{_BYTES_PER_VALUE * (len(rows.columns) + 1)}L', *sizes])}))")
 
 
+def broadcast_within(rows: DataFrame, size: int) -> DataFrame:
+    """Mark ``rows``, which are known to take at most ``size`` bytes, for broadcast if that is within the limit."""
+    return F.broadcast(rows) if size <= BROADCAST_BYTES_LIMIT else rows
+
+
 def broadcast_rule(rows: DataFrame, limit: int = BROADCAST_BYTES_LIMIT) -> Callable[[DataFrame], DataFrame]:
     """Measure ``rows`` once, for many joins: a step that marks a table for broadcast if they fit in ``limit`` bytes."""
     return F.broadcast if rows.agg(total_bytes(rows)).first()[0] <= limit else lambda table: table

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse import record_types as rt
-from tillhouse.functions.months import between_days, on_days
+from tillhouse.functions.partitions import between_days, on_days
 from tillhouse.functions.retail import has_type
 from tillhouse.layouts import ID
 from tillhouse.operators.exports import selection

@@ -71,6 +71,7 @@ def violations(store: Store, rules: Sequence[Rule], today: date) -> DataFrame:
     """One row per stored record, broken rule and column. All rules are tested in one pass, without a shuffle."""
     if not rules:
         raise ValueError("there are no rules to check")
+    store = store.by_name()
     tests = {stack: _tests(stack, rules, today) for stack in store.stacks}
     per_stack = [_violations(store.rows_of(stack), own) for stack, own in tests.items() if own]
     return reduce(DataFrame.union, per_stack)

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.batch import Batch
-from tillhouse.operators.classification import classify
 from tillhouse.operators.decoding import records_of
-from tillhouse.operators.files import loadable_files, opened, summaries
-from tillhouse.operators.inventory import is_queued, queued_files, with_disposition
+from tillhouse.operators.files import loadable_files, opened
+from tillhouse.operators.inventory import Listing, queued_files
 from tillhouse.sources.deliveries import DeliveryTable, spread
 from tillhouse.sources.tables import Tables
 
@@ -30,11 +29,10 @@ def loadable_records(tables: Tables) -> DataFrame:
 
 def outcomes(tables: Tables) -> DataFrame:
     """What would become of each queued file if all were loaded now."""
-    return classify(summaries(queued(tables)), tables.load_ledger, tables.lifecycle_events)
+    return pending_batch(tables, manifests=False).outcomes
 
 
-def pending_batch(tables: Tables) -> Batch:
+def pending_batch(tables: Tables, manifests: bool = True) -> Batch:
     """All queued files as one classified batch."""
-    files = DeliveryTable(tables.export_files)
-    names = with_disposition(files.listing, hint=files.per_file).where(is_queued()).drop("disposition")
-    return Batch.classify(names, files.fetch, files.per_file, tables.load_ledger, tables.lifecycle_events)
+    files, saved = DeliveryTable(tables.export_files), (tables.load_ledger, tables.lifecycle_events)
+    return Batch.classify(Listing.of(files.listing), files, *saved, manifests=manifests)

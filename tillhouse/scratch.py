@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from types import SimpleNamespace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillhouse.frames import save_table
 
@@ -54,6 +55,15 @@ def stash(rows: DataFrame, *partition_by: str) -> DataFrame:
     return save_table(rows, path, partition_by)
 
 
+def observed(
+    keep: Callable[[DataFrame], DataFrame], rows: DataFrame, **aggregates: Column
+) -> tuple[DataFrame, SimpleNamespace]:
+    """``keep`` rows, by one of the two above, and take some aggregates of them on the way, which costs no job."""
+    observation = Observation()
+    kept = keep(rows.observe(observation, *[column.alias(name) for name, column in aggregates.items()]))
+    return kept, SimpleNamespace(**observation.get)
+
+
 @contextmanager
 def releasing_stashes(spark: SparkSession) -> Iterator[None]:
     """A block whose stashes go to a new folder, which is removed when the block ends, however it ends.

@@ -16,8 +16,12 @@ RECOMMENDED_SETTINGS = {
     # Plans with a hundred parsed fields are slow to describe and to validate, which Spark does after every stage.
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.lightweightPlanChangeValidation": "false",
-    # A commit names single files, and a job to look up a few dozen of them costs more than it saves.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # A commit names single partitions, and a job with a task for each of a few hundred costs more than it saves.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # The driver runs much code briefly, and its JIT compiler falls far behind if it inlines as deeply as by default.
+    "spark.driver.defaultJavaOptions": (
+        "-XX:MaxInlineLevel=5 -XX:InlineSmallCode=800 -XX:FreqInlineSize=120 -XX:+UseTransparentHugePages"
+    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

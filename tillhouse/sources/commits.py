@@ -1,21 +1,19 @@
-"""Parquet tables that change together or not at all.
+"""Partition overwrite, for several Parquet tables at once or not at all.
 
-A writer puts its files into new folders, and then publishes one small file, ``<root>/commits/<version>.json``, which
-names the files of every table. Reading a table is a plain scan of those. A writer that stops half-way leaves only files
-that nobody reads. One writer at a time is assumed; a second is refused when it commits.
+A writer puts each partition that it changes into a new folder, ``<table>/write=<version>-<id>/<partition>``. It then
+publishes one small file, ``commits/<version>.json``, which names the one folder of every partition. Only the last such
+file is ever read, and reading a table is a plain scan. A writer that stops half-way leaves only folders that nobody
+reads. One writer at a time is assumed; a second is refused when it commits.
 """
 
 from __future__ import annotations
 
 import json
-import posixpath
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.errors import ConcurrentWriteError
 from tillhouse.frames import literal_table
@@ -23,33 +21,29 @@ from tillhouse.operators.joins import join_equal
 from tillhouse.sources.hadoop import Folder
 from tillhouse.sources.schemas import Table
 
-SMALL_FILE_BYTES = 8 * 1024 * 1024
-#: Once this many writes have left small files in a partition, the next write folds them in.
-MAX_SMALL_WRITES = 4
-
-_WRITE = "write"
+#: The values of a table's partition columns.
+Partition = tuple[int, ...]
 
 
 @dataclass(frozen=True)
-class Snapshot:
-    """All tables as of one commit. Version 0 is the empty state before the first.
+class Commit:
+    """The tables under a root. Version 0 is the empty state before the first commit.
 
     Attributes:
-        files: For each table, the names and sizes of its files.
+        writes: For each table and partition folder, the write that holds it.
         notes: Small facts that writers commit along with the data, such as the last stream batch taken.
     """
 
     spark: SparkSession
     root: str
     version: int = 0
-    files: Mapping[str, Mapping[str, int]] = field(default_factory=dict)
+    writes: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     notes: Mapping[str, object] = field(default_factory=dict)
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, version: int | None = None) -> Snapshot:
-        """The tables as of a commit, by default the last. Versions have no gaps, so a few probes find that one."""
-        commits = Folder(spark, f"{root}/commits")
-        version, step = (0, 1) if version is None else (version, 0)
+    def last(cls, spark: SparkSession, root: str) -> Commit:
+        """The last commit. Versions have no gaps, so a few probes find it."""
+        commits, version, step = Folder(spark, f"{root}/commits"), 0, 1
         while step:
             if commits.has(_commit_name(version + step)):
                 version, step = version + step, 2 * step
@@ -58,78 +52,81 @@ class Snapshot:
         return cls(spark, str(root), version, **(json.loads(commits.read(_commit_name(version))) if version else {}))
 
     def has(self, table: Table) -> bool:
-        return table.name in self.files
-
-    def read(self, table: Table, names: Collection[str] | None = None) -> DataFrame:
-        """The rows of a table, or of some of its files; none if it has never been written."""
-        folder, names = f"{self.root}/{table.name}", self.files.get(table.name) if names is None else names
-        if not names:
+        return table.name in self.writes
+
+    def partitions(self, table: Table, after: int = 0) -> set[Partition]:
+        """The partitions of a table that were last written after a version."""
+        writes = self.writes.get(table.name, {})
+        return {_values(folder) for folder, write in writes.items() if int(write.split("-")[0]) > after}
+
+    def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The rows of a table, or of some of its partitions; none if it has never been written."""
+        base, wanted = f"{self.root}/{table.name}", None if partitions is None else set(partitions)
+        paths = [
+            f"{base}/write={write}/{folder}"
+            for folder, write in self.writes.get(table.name, {}).items()
+            if wanted is None or _values(folder) in wanted
+        ]
+        if not paths:
             return literal_table(self.spark, table.schema)
-        reader = self.spark.read.schema(f"{table.schema}, {_WRITE} STRING").option("basePath", folder)
-        return reader.parquet(*[f"{folder}/{name}" for name in names]).drop(_WRITE)
-
-    def since(self, earlier: Snapshot) -> Snapshot:
-        """Only the files that an earlier commit did not have. They hold every row that was written after it."""
-        files = {
-            table: {name: size for name, size in sizes.items() if name not in earlier.files.get(table, {})}
-            for table, sizes in self.files.items()
-        }
-        return replace(self, files=files)
+        reader = self.spark.read.schema(f"{table.schema}, write STRING").option("basePath", base)
+        return reader.parquet(*paths).selectExpr(*table.columns)
 
 
 class Attempt:
     """Writes that nobody sees until :meth:`commit`. Different tables may be written at the same time."""
 
-    def __init__(self, base: Snapshot) -> None:
+    def __init__(self, base: Commit) -> None:
         self.version = base.version + 1
         self.notes = dict(base.notes)
         self._base = base
-        self._files = dict(base.files)
-
-    def merge(
-        self,
-        table: Table,
-        rows: DataFrame,
-        replaced: DataFrame | None = None,
-        prefilter: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> None:
+        self._writes = dict(base.writes)
+
+    def overwrite(self, table: Table, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
+        """Put ``rows`` in place of some partitions. They may also open new ones, but must lie in no other."""
+        write, names = f"{self.version}-{uuid.uuid4().hex[:8]}", table.partition_columns
+        # Rebalancing gives a small partition one file, and spreads a large one, such as a large shop's, over many.
+        rows = rows.selectExpr(*[name for name in table.columns if name not in names], *table.partition_by)
+        rows = rows.hint("rebalance", *names)
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*names, *table.sort_by)
+        path = f"{self._base.root}/{table.name}/write={write}"
+        rows.write.options(**dict(table.options)).partitionBy(*names).parquet(path)
+
+        written, replaced = Folder(self._base.spark, path).partition_folders(len(names)), set(partitions)
+        kept = {name: own for name, own in self._writes.get(table.name, {}).items() if _values(name) not in replaced}
+        if lost := sorted(kept.keys() & written):
+            raise ValueError(f"writing {lost[0]} of {table.name} would drop the rows that it holds")
+        self._writes[table.name] = kept | dict.fromkeys(written, write)
+
+    def merge(self, table: Table, rows: DataFrame, replaced: DataFrame | None = None) -> None:
         """Delete the rows that equal one of ``replaced`` in all its columns, and add ``rows``.
 
-        Only the files that hold such a row are written again. ``prefilter`` may spare the search for them a shuffle,
-        by dropping stored rows that cannot match.
+        Only the partitions of these two are read and written, so ``replaced`` needs the columns that decide them.
         """
-        stored, name = self._files.get(table.name, {}), f"{_WRITE}={self.version}-{uuid.uuid4().hex[:8]}"
-        rewritten = _crowded(stored)
-        if stored and replaced is not None:
-            file = F.substring_index("_metadata.file_path", "/", -2 - len(table.partition_by))
-            keys = self._base.read(table, stored).select(*replaced.columns, file.alias("file"))
-            holders = join_equal(prefilter(keys) if prefilter else keys, replaced, "left_semi")
-            rewritten |= {row.file for row in holders.select("file").distinct().collect()}
-        if rewritten:
-            rows = rows.unionByName(without(self._base.read(table, rewritten), replaced))
-
-        rows = rows.hint("rebalance", *table.partition_by, *table.sort_by[:1])
-        if table.sort_by:
-            rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
-        folder = f"{self._base.root}/{table.name}/{name}"
-        rows.write.partitionBy(*table.partition_by).parquet(folder)
-        written = Folder(self._base.spark, folder).parquet_sizes()
-        untouched = {file: size for file, size in stored.items() if file not in rewritten}
-        self._files[table.name] = untouched | {f"{name}/{file}": size for file, size in written.items()}
-
-    def preview(self) -> Snapshot:
+        stored = self.preview()
+        touched = stored.partitions(table)
+        if touched and table.partition_by:
+            changed = rows.selectExpr(*table.partition_by)
+            changed = changed if replaced is None else changed.union(replaced.selectExpr(*table.partition_by))
+            touched &= set(map(tuple, changed.distinct().collect()))
+        if touched:
+            rows = without(stored.read(table, touched), replaced).union(rows.selectExpr(*table.columns))
+        self.overwrite(table, rows, touched)
+
+    def preview(self) -> Commit:
         """The tables as they would be if the attempt committed now."""
-        return replace(self._base, version=self.version, files=dict(self._files), notes=dict(self.notes))
+        return replace(self._base, version=self.version, writes=dict(self._writes), notes=dict(self.notes))
 
-    def commit(self) -> Snapshot:
+    def commit(self) -> Commit:
         """Make everything written so far visible, in one step."""
-        snapshot = self.preview()
-        record = json.dumps({"files": snapshot.files, "notes": snapshot.notes}, indent=1, sort_keys=True)
+        commit = self.preview()
+        record = json.dumps({"writes": commit.writes, "notes": commit.notes}, indent=1, sort_keys=True)
         try:
-            Folder(snapshot.spark, f"{snapshot.root}/commits").publish(_commit_name(self.version), record)
+            Folder(commit.spark, f"{commit.root}/commits").publish(_commit_name(self.version), record)
         except FileExistsError as error:
-            raise ConcurrentWriteError(f"version {self.version} of {snapshot.root} is already committed") from error
-        return snapshot
+            raise ConcurrentWriteError(f"version {self.version} of {commit.root} is already committed") from error
+        return commit
 
 
 def without(rows: DataFrame, replaced: DataFrame | None) -> DataFrame:
@@ -137,15 +134,8 @@ def without(rows: DataFrame, replaced: DataFrame | None) -> DataFrame:
     return rows if replaced is None else join_equal(rows, replaced, "left_anti")
 
 
-def _crowded(sizes: Mapping[str, int]) -> set[str]:
-    """The small files of those partitions in which too many writes have left some."""
-    small, writes = defaultdict(list), defaultdict(set)
-    for name, size in sizes.items():
-        if size < SMALL_FILE_BYTES:
-            write, _, partition = posixpath.dirname(name).partition("/")
-            small[partition].append(name)
-            writes[partition].add(write)
-    return {name for partition in small if len(writes[partition]) >= MAX_SMALL_WRITES for name in small[partition]}
+def _values(folder: str) -> Partition:
+    return tuple(int(level.partition("=")[2]) for level in folder.split("/") if level)
 
 
 def _commit_name(version: int) -> str:

@@ -1,7 +1,7 @@
 """Delivered files, with their names kept apart from their bytes.
 
-A load decides from the names which files it wants, and only then asks for content. That keeps the bytes out of
-every join and window that the bookkeeping needs.
+A load decides from the names and hashes which files it wants, and only then asks for content. That keeps the bytes out
+of every join and window that the bookkeeping needs.
 """
 
 from __future__ import annotations
@@ -12,30 +12,20 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.joins import BROADCAST_BYTES_LIMIT, broadcast_rule
-from tillhouse.store import Transform
+from tillhouse.operators.batch import Contents
 
-# What a load notes about a file, with its keys and hashes, is at most this many times as large as its listed row.
-_GROWTH_OF_LISTED_ROW = 8
 
-
-class Deliveries(ABC):
+class Deliveries(Contents, ABC):
     """A set of delivered files."""
 
+    #: Files that were found among them but are no deliveries, as rows of ``stray_files``; None if there are none.
+    strays: DataFrame | None = None
+
     @property
     @abstractmethod
     def listing(self) -> DataFrame:
         """One row per file, with the columns of :data:`tillhouse.sources.schemas.LISTING`."""
 
-    @abstractmethod
-    def fetch(self, selection: DataFrame) -> DataFrame:
-        """Add ``content`` to rows that name some of the files by ``delivery_seq``."""
-
-    @cached_property
-    def per_file(self) -> Transform:
-        """Marks a table with one row of names per file for broadcast, if the listing, measured once, is small."""
-        return broadcast_rule(self.listing, BROADCAST_BYTES_LIMIT // _GROWTH_OF_LISTED_ROW)
-
 
 def spread(files: DataFrame) -> DataFrame:
     """Deal files out to all cores if they come in too few splits. A file is far more work than its size suggests."""
@@ -45,7 +35,7 @@ def spread(files: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DeliveryTable(Deliveries):
-    """Deliveries held as the rows of a table, bytes included."""
+    """Deliveries held as the rows of a table, bytes included. Each is fetched whole."""
 
     files: DataFrame
 
@@ -53,8 +43,13 @@ class DeliveryTable(Deliveries):
     def listing(self) -> DataFrame:
         return self.files.drop("content")
 
-    def fetch(self, selection: DataFrame) -> DataFrame:
-        return self._contents.join(self.per_file(selection), "delivery_seq")
+    def hashed(self, selection: DataFrame) -> DataFrame:
+        hashes = ["sha2(content, 256) AS content_hash", "bigint(length(content)) AS size_bytes", "NULL AS parts"]
+        files = self.files.select("delivery_seq", "content").join(selection, "delivery_seq")
+        return files.selectExpr(*selection.columns, *hashes)
+
+    def fetch(self, selection: DataFrame, line: str | None = None) -> DataFrame:
+        return self._contents.join(selection.drop("parts"), "delivery_seq")
 
     @cached_property
     def _contents(self) -> DataFrame:

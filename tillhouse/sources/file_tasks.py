@@ -7,8 +7,10 @@ yields Arrow batches. Paths are relative to a root, and every write may be repea
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import posixpath
+import re
 import shutil
 import sys
 import uuid
@@ -20,6 +22,8 @@ import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 
+from tillhouse.file_format import HEADER_LINES, LINE_BYTES_LIMIT
+
 # Executors need not have this package installed: the module travels with the tasks that use it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -35,6 +39,14 @@ _LISTED = pa.schema(
         "modified_at": pa.timestamp("us"),
     }
 )
+#: A part of a file is its first ``header_size`` bytes, followed by ``size`` bytes of whole lines from ``start`` on.
+_PART = ["header_size", "start", "size", "lines_before"]
+HASHED = f"content_hash STRING, size_bytes BIGINT, parts ARRAY<STRUCT<{', '.join(f'{name} BIGINT' for name in _PART)}>>"
+_HASHED = {
+    "content_hash": pa.string(),
+    "size_bytes": pa.int64(),
+    "parts": pa.list_(pa.struct(dict.fromkeys(_PART, pa.int64()))),
+}
 PIECES = "path STRING, slice BIGINT, start BIGINT, first_row BIGINT, size BIGINT, lines BIGINT"
 _BYTES_PER_BATCH = 16 * 1024 * 1024
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -83,14 +95,49 @@ def list_folders(batches: Batches, root: str, recursive: bool) -> Batches:
             yield pa.RecordBatch.from_pylist([dict(zip(_LISTED.names, row)) for row in rows], schema=_LISTED)
 
 
-def read_files(batches: Batches, root: str) -> Batches:
-    """Append the ``content`` of each row's ``path``, a few megabytes at a time."""
+def hash_files(batches: Batches, root: str, part_bytes: int) -> Batches:
+    """Append the hash, the size and the parts of each row's ``path``, holding ``part_bytes`` of it at a time."""
     files = open_root(root)
     for batch in batches:
-        contents, size = [], 0
-        for end, path in enumerate(batch["path"].to_pylist(), start=1):
+        found = []
+        for path in batch["path"].to_pylist():
             with files.open_input_stream(path, compression=None) as stream:
-                contents.append(stream.read())
+                found.append(_hash_and_cut(stream, part_bytes))
+        for index, (name, arrow_type) in enumerate(_HASHED.items()):
+            batch = batch.append_column(name, pa.array([file[index] for file in found], arrow_type))
+        yield batch
+
+
+def _hash_and_cut(stream: pa.NativeFile, part_bytes: int) -> tuple[str, int, list[tuple]]:
+    """Hashing cannot be spread over tasks. Since it passes every byte anyway, it notes where everything else can be."""
+    digest, cuts = hashlib.sha256(), {0: 0}
+    size = lines = line_end = header_size = 0
+    while chunk := stream.read(part_bytes):
+        if lines >= HEADER_LINES:
+            cuts[line_end] = lines - HEADER_LINES
+        for header_line in itertools.islice(re.finditer(b"\n", chunk), max(HEADER_LINES - lines, 0)):
+            header_size = size + header_line.end()
+        if b"\n" in chunk:
+            line_end = size + chunk.rindex(b"\n") + 1
+        digest.update(chunk)
+        size, lines = size + len(chunk), lines + chunk.count(b"\n")
+    # A longer part begins with an oversized line, and this much of it shows that its file is unreadable.
+    most = part_bytes + (HEADER_LINES + 1) * LINE_BYTES_LIMIT
+    parts = [
+        (min(header_size, start, most), start, min(stop - start, most), cuts[start])
+        for start, stop in itertools.pairwise([*cuts, size])
+    ]
+    return digest.hexdigest(), size, parts
+
+
+def read_parts(batches: Batches, root: str) -> Batches:
+    """Append the ``content`` of each row's part of its ``path``, a few megabytes at a time."""
+    files = open_root(root)
+    for batch in batches:
+        contents, size = [], 0
+        for end, part in enumerate(batch.select(["path", *_PART]).to_pylist(), start=1):
+            with files.open_input_file(part["path"]) as file:
+                contents.append(file.read_at(part["header_size"], 0) + file.read_at(part["size"], part["start"]))
             size += len(contents[-1])
             if size >= _BYTES_PER_BATCH or end == len(batch):
                 yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))

@@ -31,18 +31,12 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
-    def parquet_sizes(self) -> dict[str, int]:
-        """The relative names and the sizes of the Parquet files at any depth."""
-        sizes, folders = {}, [("", self._path)]
-        while folders:
-            prefix, folder = folders.pop()
-            for entry in self._fs.listStatus(folder):
-                path = entry.getPath()
-                if (name := prefix + path.getName()).endswith(".parquet"):
-                    sizes[name] = entry.getLen()
-                elif entry.isDirectory():
-                    folders.append((f"{name}/", path))
-        return sizes
+    def partition_folders(self, depth: int) -> list[str]:
+        """The relative names of a table's partitions. A table without partition columns has one, the empty name."""
+        if not depth:
+            return [""]
+        found = self._fs.globStatus(self._child("/".join(["*=*"] * depth)))
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
 
     def read(self, name: str) -> str:
         stream = self._fs.open(self._child(name))

@@ -5,7 +5,7 @@ Tills reuse one file name, so every delivery gets a folder of its own::
     <landing>/<requested date>/<run_id>/<kassa>/<folder>/<delivery_seq>/<file name>
 
 The transport numbers deliveries in the order in which they are to be handled, never reusing a number, and leaves a
-file alone once it has landed.
+file alone once it has landed. Whatever else turns up there is a *stray*, and stops nothing.
 """
 
 from __future__ import annotations
@@ -14,15 +14,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.file_format import MARKER_SUFFIX
+from tillhouse.functions.expressions import first_that_fits
 from tillhouse.operators.inventory import is_hidden, is_marker
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, observed
 from tillhouse.sources.loose_files import FilesOnDisk, list_files, over_all_cores, write_files
 
-_LANDING_PATH = r"(?s)^(\d{4}-\d\d-\d\d)/(-?\d+)/(.+)/(-?\d+)/([^/]+)\z"
+_LANDING_PATH = r"(?s)^((?!0000)\d{4}-\d\d-\d\d)/(-?\d+)/(.+)/(-?\d+)/([^/]+)\z"
+# Anything in or with a name that starts with a dot, and the work folders of writers.
+_HIDDEN_PATH = r"^_|(^|/)\."
 
 
 @dataclass(frozen=True)
@@ -38,32 +41,46 @@ def landing_path() -> Column:
     return F.concat_ws("/", "requested_date", "run_id", "source_folder", "delivery_seq", "file_name")
 
 
-def open_landing(spark: SparkSession, root: str, runs: Sequence[Run] | None = None) -> FilesOnDisk:
-    """The deliveries of some runs or of all, as the folder holds them now. A file outside the layout is an error."""
+def open_landing(spark: SparkSession, root: str, runs: Sequence[Run]) -> FilesOnDisk:
+    """The deliveries of some runs, as the folder holds them now. What one task walks is one source's folder."""
+    return landed_deliveries(root, list_files(spark, root, [f"{run.requested_date}/{run.run_id}" for run in runs], 2))
+
+
+def landed_deliveries(root: str, files: DataFrame) -> FilesOnDisk:
+    """The deliveries and the strays among files with a ``path`` below ``root``, ``size_bytes`` and ``modified_at``.
+
+    A file outside a delivery's folder is a stray, unless it is hidden and so counts nowhere. Of several files that
+    claim one delivery's number, the first to land is the delivery and the others are strays.
+    """
 
     def part(number: int) -> Column:
-        misplaced = F.raise_error(F.concat(F.lit("not in a delivery's folder: "), "path"))
-        found = F.regexp_extract("path", _LANDING_PATH, number)
-        return F.when(found != "", found).otherwise(misplaced)
-
-    # Either way, what one task walks is one source's folder of one run.
-    starts, levels = ([""], 4) if runs is None else ([f"{run.requested_date}/{run.run_id}" for run in runs], 2)
-    located = list_files(spark, root, starts, levels).select(
-        part(4).cast("long").alias("delivery_seq"),
-        part(2).cast("long").alias("run_id"),
+        return F.nullif(F.regexp_extract("path", _LANDING_PATH, number), F.lit(""))
+
+    located = files.select(
+        part(4).try_cast("long").alias("delivery_seq"),
+        part(2).try_cast("long").alias("run_id"),
         part(3).alias("source_folder"),
-        part(1).cast("date").alias("requested_date"),
+        part(1).try_cast("date").alias("requested_date"),
         part(5).alias("file_name"),
         F.col("modified_at").alias("received_at"),
         "path",
         "size_bytes",
     )
+    is_misplaced = F.col("delivery_seq").isNull() | F.col("run_id").isNull() | F.col("requested_date").isNull()
+    has_content = ~is_hidden() & ~is_marker()
+    rivals = Window.partitionBy("delivery_seq", F.when(is_misplaced | ~has_content, F.col("path")))
+    reason = first_that_fits(
+        {
+            "not in a delivery's folder": is_misplaced,
+            "another file has landed as this delivery": F.row_number().over(rivals.orderBy("received_at", "path")) > 1,
+        }
+    )
+    judged = located.where(~(is_misplaced & F.col("path").rlike(_HIDDEN_PATH))).withColumn("reason", reason)
     # Files may land while a load runs; all of its steps must see the same ones.
-    landed = materialize(located)
-    deliveries = landed.where(~is_hidden() & ~is_marker())
-    if shared := deliveries.groupBy("delivery_seq").count().where(F.col("count") > 1).first():
-        raise ValueError(f"more than one file has landed as delivery {shared.delivery_seq}")
-    return FilesOnDisk(root, landed, deliveries)
+    judged, found = observed(materialize, judged, strays=F.count("reason"), size=F.zeroifnull(F.sum("size_bytes")))
+    landed = judged.where(F.col("reason").isNull()).drop("reason")
+    strays = judged.dropna(subset="reason").select("path", "size_bytes", "received_at", "reason")
+    return FilesOnDisk(root, landed, landed.where(has_content), found.size, strays if found.strays else None)
 
 
 def mark_processed(landing: FilesOnDisk, handled: DataFrame) -> int:

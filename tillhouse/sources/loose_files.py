@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillhouse.frames import literal_table
 from tillhouse.sources import file_tasks
@@ -16,11 +16,13 @@ from tillhouse.sources.deliveries import Deliveries
 from tillhouse.sources.hadoop import Folder
 
 BYTES_PER_TASK = 64 * 1024 * 1024
+#: About how much of a file one row holds.
+PART_BYTES = 8 * 1024 * 1024
 
 
-def over_all_cores(rows: DataFrame, at_least: int = 1) -> DataFrame:
+def over_all_cores(rows: DataFrame) -> DataFrame:
     """Deal rows out by ``path``. They are tiny but each stands for much work, so Spark must not merge the tasks."""
-    return rows.repartition(max(at_least, rows.sparkSession.sparkContext.defaultParallelism), "path")
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "path")
 
 
 def list_files(spark: SparkSession, root: str, paths: Sequence[str], levels: int = 1) -> DataFrame:
@@ -48,27 +50,36 @@ def write_files(files: DataFrame, root: str) -> int:
 
 @dataclass(frozen=True)
 class FilesOnDisk(Deliveries):
-    """Deliveries that lie below ``root``.
+    """Deliveries that lie below ``root``. A large file is fetched in parts, which different tasks read and parse.
 
     Attributes:
         located: Their listing, with each file's ``path`` and ``size_bytes``.
         readable: Those of its rows that can be fetched, at most one per ``delivery_seq``.
+        size: The bytes of them all.
     """
 
     root: str
     located: DataFrame
     readable: DataFrame
+    size: int
+    strays: DataFrame | None = None
 
     @property
     def listing(self) -> DataFrame:
         return self.located.drop("path", "size_bytes")
 
-    def fetch(self, selection: DataFrame) -> DataFrame:
-        wanted = selection.join(self.readable.select("delivery_seq", "path"), "delivery_seq")
-        reader = partial(file_tasks.read_files, root=Folder(selection.sparkSession, self.root).uri)
-        schema = StructType([*wanted.schema, StructField("content", BinaryType())])
-        return over_all_cores(wanted, self._tasks).mapInArrow(reader, schema).drop("path")
-
-    @cached_property
-    def _tasks(self) -> int:
-        return (self.readable.agg(F.sum("size_bytes")).first()[0] or 0) // BYTES_PER_TASK
+    def hashed(self, selection: DataFrame) -> DataFrame:
+        return self._read(selection, partial(file_tasks.hash_files, part_bytes=PART_BYTES), file_tasks.HASHED)
+
+    def fetch(self, selection: DataFrame, line: str | None = None) -> DataFrame:
+        parts = f"slice(filter(parts, part -> part.lines_before < coalesce({line}, 1)), -1, 1)" if line else "parts"
+        wanted = selection.selectExpr("* EXCEPT (parts)", f"inline({parts})")
+        return self._read(wanted, file_tasks.read_parts, "content BINARY", "start").drop("header_size", "start", "size")
+
+    def _read(self, selection: DataFrame, task: Callable, adds: str, *spread_by: str) -> DataFrame:
+        spark, wanted = selection.sparkSession, self.readable.select("delivery_seq", "path")
+        wanted = wanted.join(selection, "delivery_seq")
+        tasks = max(self.size // BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+        reader = partial(task, root=Folder(spark, self.root).uri)
+        schema = StructType([*wanted.schema, *StructType.fromDDL(adds)])
+        return wanted.repartition(tasks, "path", *spread_by).mapInArrow(reader, schema).drop("path")

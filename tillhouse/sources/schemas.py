@@ -3,6 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql.types import StructType
+
+from tillhouse.functions.partitions import period_sql
 
 
 @dataclass(frozen=True)
@@ -11,8 +16,9 @@ class Table:
 
     Attributes:
         key: The columns by which an upsert replaces rows.
-        partition_by: The columns that become folders.
-        sort_by: The order of the rows within a file. The first of these columns also says which rows share one.
+        partition_by: What becomes folders: columns, or ``<SQL> AS <name>``. A commit needs integers, never null.
+        sort_by: The order of the rows within a file.
+        options: Settings of the Parquet writer.
     """
 
     name: str
@@ -20,13 +26,33 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    options: tuple[tuple[str, str], ...] = ()
+
+    @cached_property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
+    @property
+    def partition_columns(self) -> list[str]:
+        return [level.split()[-1] for level in self.partition_by]
+
+    @cached_property
+    def history(self) -> Table:
+        """Where this table's replaced rows are kept, if they are, by the version that replaced them."""
+        return Table(f"replaced_{self.name}", f"{self.schema}, replaced_in BIGINT", partition_by=("replaced_in",))
+
 
+def by_period(day: str, period: str) -> tuple[str]:
+    """A ``partition_by`` with a folder for each day, week or month of a date, which is also its column's name."""
+    return (f"{period_sql(day, period)} AS {period}",)
+
+
+_DAY_OF_LOGICAL_KEY = "try_cast(substring_index(logical_key, '|', -1) AS DATE)"
 
 #: What is known about a delivered file without opening it.
 LISTING = """
     delivery_seq BIGINT, run_id BIGINT, source_folder STRING, requested_date DATE, file_name STRING,
     received_at TIMESTAMP_NTZ"""
-_RECORD_KEY = "table_name STRING, source_folder STRING, transaction_id_unique BIGINT"
 
 #: One row per file that a run found in a source's folder.
 EXPORT_FILES = Table("export_files", f"{LISTING}, content BINARY")
@@ -61,6 +87,16 @@ LIFECYCLE_EVENTS = Table(
     transaction_count BIGINT, stage STRING, updated_at TIMESTAMP_NTZ, last_error STRING""",
 )
 
+#: Those two as the warehouse keeps them: by requested date, and with the commit that wrote each row.
+LEDGER = Table(
+    LOAD_LEDGER.name, f"{LOAD_LEDGER.schema}, version BIGINT", partition_by=by_period(_DAY_OF_LOGICAL_KEY, "day")
+)
+STAGES = Table(
+    LIFECYCLE_EVENTS.name,
+    f"{LIFECYCLE_EVENTS.schema}, version BIGINT",
+    partition_by=by_period(_DAY_OF_LOGICAL_KEY, "week"),
+)
+
 #: Every status write of a load or download.
 OPERATION_EVENTS = Table(
     "operation_events",
@@ -76,17 +112,19 @@ DELIVERY_LOG = Table(
     "delivery_log",
     f"""{LISTING}, disposition STRING, version_key STRING, outcome STRING, records_loaded BIGINT, error STRING,
     table_counts MAP<STRING, BIGINT>, version BIGINT, base_version BIGINT""",
+    partition_by=("run_id",),
 )
 
-#: The file versions that did not parse, with their bytes, for someone to look at.
+#: The file versions that did not parse, with their bytes; of a large landed file, the part with the first fault.
 QUARANTINE = Table(
     "quarantine",
     """version_key STRING, logical_key STRING, first_delivery_seq BIGINT, deliveries BIGINT, reason STRING,
-    line_no BIGINT, faulty_records BIGINT, withheld_records BIGINT, content BINARY""",
+    line_no BIGINT, faulty_records BIGINT, withheld_records BIGINT, content BINARY, version BIGINT""",
+    partition_by=by_period(_DAY_OF_LOGICAL_KEY, "week"),
 )
 
-#: The key of every record that a commit wrote or deleted, and whether a delivery, a manual load or a repair did it.
-CHANGES = Table("changes", f"{_RECORD_KEY}, version BIGINT, origin STRING")
+#: The files in the landing folder that are no deliveries, and why not.
+STRAY_FILES = Table("stray_files", "path STRING, size_bytes BIGINT, received_at TIMESTAMP_NTZ, reason STRING")
 
 #: The report of a run, as of the last time that it was started.
 RUN_REPORTS = Table(
@@ -106,12 +144,15 @@ FOLDER_REPORTS = Table(
     files_skipped BIGINT, files_processed BIGINT, files_recovered BIGINT, files_failed BIGINT,
     last_issue_stage STRING, last_issue_message STRING""",
     key=("run_id", "source_folder"),
+    partition_by=("run_id",),
 )
 
 #: What became of each file that was loaded by hand.
 MANUAL_FILES = Table(
     "manual_files",
-    "path STRING, delivery_seq BIGINT, outcome STRING, records BIGINT, error STRING, operation_id STRING",
+    """path STRING, delivery_seq BIGINT, outcome STRING, records BIGINT, error STRING, operation_id STRING,
+    version BIGINT""",
+    partition_by=("version",),
 )
 
 #: The records that each load by hand brought into each fact table.

@@ -1,86 +1,113 @@
-"""The warehouse: 50 typed fact tables and the loader's own tables, committed together.
+"""The warehouse: the 50 typed fact tables and the loader's own tables, committed together.
 
-The fact tables are stacked as the analyses read them, with every field in a typed column, and lie under
-``facts/<stack>/write=…/month=<yyyymm>``, clustered by ``table_name``. So a load is four writes and a report reads one
-scan. The committed files hold each record once: a load appends its records, and writes again only the files that hold
-a record which it replaces or deletes.
+The facts lie in a folder for each period and bucket of shops, sorted by fact table, and hold each record once. A load
+writes only those folders anew that gain or lose a record. What it replaces or deletes goes to ``replaced_facts``. Every
+row names the ``version`` that wrote it, so the two tables together say what has changed since any version.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from functools import cache, partial
+from dataclasses import asdict, replace
+from functools import cache, cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_concurrently
+from tillhouse.errors import InvalidRequestError
 from tillhouse.file_format import TILL_FORMAT, FileFormat
-from tillhouse.frames import literal_table
-from tillhouse.functions.months import MONTH, with_month
-from tillhouse.layouts import BY_RECORD, ID, LAYOUT_OF_TABLE, layout_of
+from tillhouse.functions.partitions import BUCKET, PERIOD, Partitioning
+from tillhouse.functions.records import date_sql, leading_fields_sql
+from tillhouse.layouts import BY_RECORD, ID, LAYOUT_OF_TABLE
 from tillhouse.operators.changes import CHANGE_COLUMNS, is_write, near_keys
-from tillhouse.operators.decoding import decode_stack
-from tillhouse.operators.joins import BROADCAST_BYTES_LIMIT, total_bytes
-from tillhouse.scratch import materialize, stash
+from tillhouse.operators.decoding import decode_records
+from tillhouse.operators.joins import BROADCAST_BYTES_LIMIT, broadcast_within, total_bytes
+from tillhouse.scratch import materialize, observed, stash
+from tillhouse.sources.commits import Attempt, Commit, Partition, without
 from tillhouse.sources.fact_tables import LINEAGE
 from tillhouse.sources.operation_log import OperationLog
-from tillhouse.sources.schemas import CHANGES, LIFECYCLE_EVENTS, LOAD_LEDGER, OPERATION_EVENTS, Table
+from tillhouse.sources.schemas import LEDGER, LIFECYCLE_EVENTS, LOAD_LEDGER, OPERATION_EVENTS, STAGES, Table
 from tillhouse.sources.tables import TableFolder, Tables
-from tillhouse.sources.versioned import Attempt, Snapshot, without
-from tillhouse.store import WHOLE_STACKS, Stack, Store
-
-# What caused a change to a record.
-DELIVERY, MANUAL_LOAD, REPAIR = "delivery", "manual_load", "repair"
-
-FACTS = {
-    stack: Table(
-        f"facts/{stack.name}",
-        ", ".join([stack.schema, *(f"{column} BIGINT" for column in LINEAGE), f"{MONTH} INT"]),
-        partition_by=(MONTH,),
-        sort_by=("table_name", "transaction_date", "source_folder", ID),
-    )
-    for stack in WHOLE_STACKS
-}
-_TAKEN_OVER = (LOAD_LEDGER, LIFECYCLE_EVENTS)
+from tillhouse.store import ALL_RECORDS, Stack, Store
+
+#: Whether a record was loaded by hand, past the ledger.
+BY_HAND = "by_hand"
+
+FACTS = Table(
+    ALL_RECORDS.name,
+    f"""{ALL_RECORDS.schema}, delivery_seq BIGINT, line_no BIGINT, {BY_HAND} BOOLEAN, version BIGINT, {PERIOD} INT,
+    {BUCKET} INT""",
+    partition_by=(PERIOD, BUCKET),
+    sort_by=("table_name", "transaction_date", "source_folder", ID),
+    # Ids recur across sources, so a file's lowest and highest id rule out no lookup. A Bloom filter does.
+    options=(
+        (f"parquet.bloom.filter.enabled#{ID}", "true"),
+        (f"parquet.bloom.filter.fpp#{ID}", "0.001"),
+        (f"parquet.bloom.filter.candidates.number#{ID}", "9"),
+        ("parquet.bloom.filter.adaptive.enabled", "true"),
+    ),
+)
+#: The periods in which each source has had records with ids of each block. A record's key does not tell its date, and
+#: without this table, finding the records that a load replaces would mean reading the keys of all history.
+ID_BLOCKS = Table(
+    "id_blocks", f"source_folder STRING, id_block BIGINT, {PERIOD} INT, {BUCKET} INT", partition_by=(BUCKET,)
+)
+
+_TAKEN_OVER = {LOAD_LEDGER: LEDGER, LIFECYCLE_EVENTS: STAGES}
+_PARTITIONING = "partitioning"
+_ID_BLOCK_BITS = 12
 # Every task generates its decoder anew, which takes as long as decoding thousands of records.
-_RECORDS_WORTH_A_TASK = 50_000
+_RECORDS_WORTH_A_TASK = 12_000
 
 
 class WarehouseView(Tables):
-    """The warehouse as of one commit. Later commits do not change what it shows.
+    """The warehouse as it was when the view was taken. Later commits do not change what it shows.
 
     Tables that the warehouse does not keep itself, such as the roster, are read from ``<root>/<name>.parquet``.
     """
 
-    def __init__(self, warehouse: Warehouse, snapshot: Snapshot) -> None:
-        self.snapshot = snapshot
+    def __init__(self, warehouse: Warehouse, commit: Commit) -> None:
+        self.commit = commit
+        self.version = commit.version
         self._warehouse = warehouse
-        self._open = cache(snapshot.read)
 
-    def read(self, table: Table) -> DataFrame:
-        """One of the warehouse's own tables. Until it is first written, that of the opening state shows."""
-        opening = None if self.snapshot.has(table) else self._warehouse.opening_tables.get(table)
-        return opening() if opening else self._open(table)
+    @cached_property
+    def partitioning(self) -> Partitioning:
+        """The folders of the facts, which the first commit settles for good."""
+        wanted, saved = self._warehouse.partitioning, self.commit.notes.get(_PARTITIONING)
+        if wanted and saved and asdict(wanted) != saved:
+            raise InvalidRequestError(f"{self.commit.root} is already partitioned by {saved}")
+        return Partitioning(**saved) if saved else wanted or Partitioning()
 
-    def since(self, other: WarehouseView) -> WarehouseView:
-        """The part of the warehouse that lies in files which another commit does not have."""
-        return WarehouseView(self._warehouse, self.snapshot.since(other.snapshot))
+    def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """One of the warehouse's own tables, or some partitions. Until it is first written, all of the opening's."""
+        opening = None if self.commit.has(table) else self._warehouse.opening_tables.get(table)
+        return opening(self.partitioning) if opening else self.commit.read(table, partitions)
+
+    def written_since(self, table: Table, version: int) -> DataFrame:
+        """The rows of a table that were written after a version. Those of the opening state have version 0."""
+        return self.read(table, self.commit.partitions(table, after=version)).where(F.col("version") > version)
+
+    def replaced_since(self, table: Table, version: int) -> DataFrame:
+        """The rows that the facts or the ledger held at a version, and that were replaced or deleted after it."""
+        later = self.commit.partitions(table.history, after=version)
+        return self.read(table.history, later).where(F.col("version") <= version).drop("replaced_in")
 
     def control_table(self, table: Table) -> DataFrame:
         if table == OPERATION_EVENTS:
             return self._warehouse.operations.events()
         if table in _TAKEN_OVER:
-            return self.read(table)
+            return self.read(_TAKEN_OVER[table]).drop("version")
         return TableFolder(self._warehouse.spark, self._warehouse.root).control_table(table)
 
     def stacked(self, stack: Stack) -> DataFrame:
-        return Store(WHOLE_STACKS, self.store.read, (MONTH,)).restacked(stack)
+        return replace(self.store, extra_columns=(PERIOD, BUCKET)).restacked(stack)
 
-    @property
+    @cached_property
     def store(self) -> Store:
         """The fact tables, each row with the file and line that wrote it."""
-        return Store(WHOLE_STACKS, lambda stack: self.read(FACTS[stack]), LINEAGE)
+        return Store([ALL_RECORDS], cache(lambda _: self.partitioning.labelled(self.read(FACTS))), LINEAGE)
 
 
 class Update:
@@ -88,7 +115,8 @@ class Update:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.before = warehouse.view()
-        self.attempt = Attempt(self.before.snapshot)
+        self.attempt = Attempt(self.before.commit)
+        self.attempt.notes[_PARTITIONING] = asdict(self.before.partitioning)
         self.warehouse = warehouse
 
     @property
@@ -96,54 +124,91 @@ class Update:
         """The warehouse as it would be if the update committed now."""
         return WarehouseView(self.warehouse, self.attempt.preview())
 
-    def apply(self, changes: DataFrame, file_format: FileFormat = TILL_FORMAT, origin: str = DELIVERY) -> DataFrame:
-        """Decode changes, one per record key, into the fact tables. Returns them, materialized."""
-        changes = stash(self.warehouse.kept(changes).select(CHANGE_COLUMNS))
+    def apply(self, changes: DataFrame, file_format: FileFormat = TILL_FORMAT, by_hand: bool = False) -> DataFrame:
+        """Decode changes, one per record key, into the fact tables. Returns them, stashed."""
+        split = self.warehouse.kept(changes).selectExpr(*CHANGE_COLUMNS, f"{leading_fields_sql('raw_line')} AS fields")
+        dated = split.selectExpr(*CHANGE_COLUMNS, f"{date_sql('fields')} AS transaction_date")
 
-        def decoded(stack: Stack, count: int) -> DataFrame:
-            writes = changes.where(is_write()).coalesce(count // _RECORDS_WORTH_A_TASK + 1)
-            return decode_stack(writes, stack, LINEAGE, file_format)
+        def decoded(writes: DataFrame, count: int) -> DataFrame:
+            writes = writes.coalesce(count // _RECORDS_WORTH_A_TASK + 1).withColumn(BY_HAND, F.lit(by_hand))
+            return decode_records(writes, [*LINEAGE, BY_HAND, "version", PERIOD, BUCKET], file_format)
 
-        self._replace_records(changes, decoded, origin)
-        return changes
+        return self._change_facts(dated.withColumn("is_write", is_write()), decoded).select(CHANGE_COLUMNS)
 
-    def overwrite(self, records: Store, origin: str) -> None:
-        """Put typed records, with their lineage, in place of the stored ones with their keys."""
-        self._replace_records(records.keys(), lambda stack, _: records.restacked(stack), origin)
+    def put(self, facts: DataFrame, deleted: DataFrame | None = None) -> None:
+        """Delete the records with the keys of ``deleted``, and put ``facts`` in place of those with their own keys."""
+        changes = facts.withColumn("is_write", F.lit(True))
+        if deleted is not None:
+            changes = changes.unionByName(deleted.select(BY_RECORD), allowMissingColumns=True)
+        self._change_facts(changes, lambda writes, _: writes.selectExpr(*FACTS.columns))
 
-    def merge(self, table: Table, rows: DataFrame, replaced: DataFrame | None = None, **options) -> None:
-        """As :meth:`Attempt.merge`. The first write of a table also copies in what the opening state holds of it."""
+    def merge(self, table: Table, rows: DataFrame, replaced: DataFrame | None = None) -> None:
+        """As :meth:`Attempt.merge`, filling in ``version``. A table's first write also copies in the opening's rows."""
+        rows = rows.withColumn("version", self._version).selectExpr(*table.columns)
         if table in self.warehouse.opening_tables and not self.attempt.preview().has(table):
             rows = rows.unionByName(without(self.before.read(table), replaced))
-        self.attempt.merge(table, rows, replaced, **options)
+        self.attempt.merge(table, rows, replaced)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Put rows in place of those with their keys."""
         rows = materialize(rows)
         self.merge(table, rows, rows.select(*table.key))
 
+    def keep_replaced(self, table: Table, rows: DataFrame) -> None:
+        """Add rows that this update takes out of a table to its history."""
+        earlier, own = self.attempt.preview(), {(self.attempt.version,)}
+        rows = rows.withColumn("replaced_in", self._version)
+        if own <= earlier.partitions(table.history):
+            rows = rows.unionByName(earlier.read(table.history, own))
+        self.attempt.overwrite(table.history, rows, own)
+
     def commit(self) -> WarehouseView:
         """Make all of the update visible at once."""
-        spark, written = self.warehouse.spark, self.attempt.preview()
-        untouched = [table for table in self.warehouse.opening_tables if not written.has(table)]
-        run_concurrently(spark, [partial(self.merge, table, literal_table(spark, table.schema)) for table in untouched])
+        untouched = [table for table in self.warehouse.opening_tables if not self.attempt.preview().has(table)]
+        copies = [partial(self.attempt.overwrite, table, self.before.read(table)) for table in untouched]
+        run_concurrently(self.warehouse.spark, copies)
         return WarehouseView(self.warehouse, self.attempt.commit())
 
-    def _replace_records(self, changed: DataFrame, new_rows: Callable[[Stack, int], DataFrame], origin: str) -> None:
-        keys = changed.select(BY_RECORD)
-        tables, count, size = keys.agg(F.collect_set("table_name"), F.count("*"), total_bytes(keys)).first()
-        replaced, prefilter = (F.broadcast(keys), None) if size <= BROADCAST_BYTES_LIMIT else (keys, near_keys(keys))
-
-        def write_facts(stack: Stack) -> None:
-            own_keys = replaced.where(F.col("table_name").isin(stack.tables))
-            self.merge(FACTS[stack], with_month(new_rows(stack, count)), own_keys, prefilter=prefilter)
-
-        def write_keys() -> None:
-            version = F.lit(self.attempt.version).cast("long")
-            self.merge(CHANGES, keys.withColumns({"version": version, "origin": F.lit(origin)}))
-
-        writes = [partial(write_facts, stack) for stack in _stacks_of(tables)]
-        run_concurrently(keys.sparkSession, [*writes, write_keys])
+    @property
+    def _version(self) -> Column:
+        return F.lit(self.attempt.version).cast("long")
+
+    def _change_facts(self, changes: DataFrame, as_facts: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+        """Take out the records with the keys of ``changes``, and add ``as_facts`` of those that have ``is_write``."""
+        changes, extent = observed(
+            stash,
+            changes.withColumns(self.before.partitioning.columns()),
+            count=F.count("*"),
+            key_bytes=total_bytes(changes.select(BY_RECORD)),
+            buckets=F.collect_set(BUCKET),
+            filled=F.collect_set(F.when(F.col("is_write"), F.struct(PERIOD, BUCKET))),
+        )
+        if not extent.count:
+            return changes
+        keys, is_small = changes.select(BY_RECORD), extent.key_bytes <= BROADCAST_BYTES_LIMIT
+        keys, narrow = (F.broadcast(keys), lambda rows: rows) if is_small else (keys, near_keys(keys))
+
+        def changed(rows: DataFrame) -> DataFrame:
+            return narrow(rows).join(keys, BY_RECORD, "left_semi")
+
+        state, buckets = self.after, [(bucket,) for bucket in extent.buckets]
+        blocks, partitions = state.read(ID_BLOCKS, buckets), set(map(tuple, extent.filled))
+        if state.commit.partitions(FACTS) - partitions:
+            touched = broadcast_within(_id_blocks(changes), extent.key_bytes)
+            suspects = _partitions_of(blocks.join(touched, ["source_folder", "id_block"], "left_semi")) - partitions
+            partitions |= _partitions_of(changed(state.read(FACTS, suspects))) if suspects else set()
+        stored, writes = state.read(FACTS, partitions), changes.where("is_write").withColumn("version", self._version)
+
+        def write_facts() -> None:
+            staying = stored.join(keys, BY_RECORD, "left_anti")
+            self.attempt.overwrite(FACTS, as_facts(writes, extent.count).unionByName(staying), partitions)
+
+        def write_blocks() -> None:
+            self.attempt.overwrite(ID_BLOCKS, blocks.union(_id_blocks(writes)).distinct(), buckets)
+
+        jobs = [write_facts, write_blocks, lambda: self.keep_replaced(FACTS, changed(stored))]
+        run_concurrently(self.warehouse.spark, jobs)
+        return changes
 
 
 class Warehouse:
@@ -154,47 +219,73 @@ class Warehouse:
             first commit, which copies them in; after that the warehouse stands on its own.
         fact_tables: The fact tables to keep, for a mart that needs only some. Records of the others are still
             validated and listed in the ledger.
+        partitioning: The folders of a new warehouse's facts, if not the default ones.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, opening: Tables | None = None, fact_tables: Collection[str] | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        opening: Tables | None = None,
+        fact_tables: Collection[str] | None = None,
+        partitioning: Partitioning | None = None,
     ) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.fact_tables = frozenset(fact_tables or LAYOUT_OF_TABLE)
+        self.partitioning = partitioning
         self.operations = OperationLog(spark, self.root)
         if unknown := sorted(self.fact_tables - LAYOUT_OF_TABLE.keys()):
             raise ValueError(f"unknown fact tables {unknown}")
         #: For each table that the opening state has, what opens it.
-        self.opening_tables: dict[Table, Callable[[], DataFrame]] = {}
-        if opening:
-            self.opening_tables = {table: partial(opening.control_table, table) for table in _TAKEN_OVER}
-            for stack in _stacks_of(self.fact_tables):
-                self.opening_tables[FACTS[stack]] = partial(self._opening_facts, opening, stack)
+        self.opening_tables = self._tables_of(opening) if opening else {}
 
     def kept(self, rows: DataFrame) -> DataFrame:
         """The rows that belong to this warehouse's fact tables."""
         keeps_all = len(self.fact_tables) == len(LAYOUT_OF_TABLE)
         return rows if keeps_all else rows.where(F.col("table_name").isin(*self.fact_tables))
 
-    def view(self, version: int | None = None) -> WarehouseView:
-        """The warehouse as of a commit, by default the last."""
-        return WarehouseView(self, Snapshot.open(self.spark, self.root, version))
+    def view(self) -> WarehouseView:
+        """The warehouse as of its last commit."""
+        return WarehouseView(self, Commit.last(self.spark, self.root))
 
     def begin(self) -> Update:
         """Start the next commit."""
         return Update(self)
 
-    def _opening_facts(self, opening: Tables, stack: Stack) -> DataFrame:
-        unknown = {column: F.lit(None).cast("long") for column in LINEAGE}
-        return with_month(self.kept(opening.store.restacked(stack)).withColumns(unknown))
+    def _tables_of(self, opening: Tables) -> dict[Table, Callable[[Partitioning], DataFrame]]:
+        store = opening.store
+        store = replace(store, stacks=[stack for stack in store.stacks if self.fact_tables & set(stack.tables)])
+        taken_over = {"version": F.lit(0).cast("long")}
+
+        def control_table(table: Table, _: Partitioning) -> DataFrame:
+            return opening.control_table(table).withColumns(taken_over)
+
+        def facts(partitioning: Partitioning) -> DataFrame:
+            origin = {**dict.fromkeys(LINEAGE, F.lit(None).cast("long")), BY_HAND: F.lit(False), **taken_over}
+            return self.kept(store.restacked(ALL_RECORDS)).withColumns(origin | partitioning.columns())
+
+        def id_blocks(partitioning: Partitioning) -> DataFrame:
+            return _id_blocks(self.kept(store.keys()).withColumns(partitioning.columns())).distinct()
+
+        own = {table: partial(control_table, given) for given, table in _TAKEN_OVER.items()}
+        return {**own, FACTS: facts, ID_BLOCKS: id_blocks}
 
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     """The tables under ``folder``: a warehouse as of its last commit, or else a plain folder of Parquet tables."""
     view = Warehouse(spark, folder).view()
-    return view if view.snapshot.version > 0 else TableFolder(spark, folder)
+    return view if view.version > 0 else TableFolder(spark, folder)
+
+
+def as_store(facts: DataFrame) -> Store:
+    """Some rows of the facts or of their history, as fact tables."""
+    return Store([ALL_RECORDS], lambda _: facts, (*LINEAGE, BY_HAND))
+
+
+def _id_blocks(records: DataFrame) -> DataFrame:
+    return records.select("source_folder", F.shiftright(ID, _ID_BLOCK_BITS).alias("id_block"), PERIOD, BUCKET)
 
 
-def _stacks_of(tables: Collection[str]) -> list[Stack]:
-    return [stack for stack in WHOLE_STACKS if any(layout_of(table) in stack.layouts for table in tables)]
+def _partitions_of(rows: DataFrame) -> set[Partition]:
+    return set(map(tuple, rows.select(PERIOD, BUCKET).distinct().collect()))

@@ -76,6 +76,33 @@ class Stack:
         return joined_line_sql(self.layouts, text_of)
 
 
+class PositionalStack(Stack):
+    """A physical table with one column per position and kind, of which a row fills at most one per position.
+
+    Layouts name a position differently but mostly agree about its kind. So all 50 fact tables take 64 columns, where
+    their names take over 200, and one projection decodes or formats them all.
+    """
+
+    def column(self, field: Field) -> str:
+        return field.name if field in COMMON_FIELDS else f"field_{field.position}_{field.kind.name.lower()}"
+
+    @cached_property
+    def types_with(self) -> dict[Field, list[int]]:
+        """Every distinct field, with the record types that have it."""
+        types = defaultdict(list)
+        for layout in self.layouts:
+            for field in layout.fields:
+                types[field].extend(layout.types)
+        return dict(types)
+
+    def record_line_sql(self) -> str:
+        texts = defaultdict(dict)
+        for field in self.types_with:
+            texts[field.position][field.kind] = format_sql(self.column(field), field.kind)
+        either = {position: f"coalesce({', '.join(by_kind.values())}, '')" for position, by_kind in texts.items()}
+        return joined_line_sql(self.layouts, lambda _, field: either[field.position])
+
+
 TX_ITEM = Stack("tx_item", (layouts.ITEM,))
 TX_DOCUMENT = Stack("tx_document", (layouts.DOCUMENT,))
 TX_PAYMENT = Stack("tx_payment", (layouts.FISCAL_PAYMENT, layouts.NON_FISCAL_PAYMENT))
@@ -88,6 +115,8 @@ TX_OTHER = Stack(
 ANALYSIS_STACKS = (TX_ITEM, TX_DOCUMENT, TX_PAYMENT, TX_OTHER)
 #: The same four with every field, the reserved ones too.
 WHOLE_STACKS = (TX_ITEM, TX_DOCUMENT, TX_PAYMENT, replace(TX_OTHER, keeps_reserved=True))
+#: All fact tables in one, as the warehouse keeps them.
+ALL_RECORDS = PositionalStack("facts", LAYOUTS)
 
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:
@@ -121,6 +150,10 @@ class Store:
         """As :meth:`keys`, with the whole record as text in ``record_line``."""
         return self._across_stacks(lambda stack: [f"{stack.record_line_sql()} AS record_line"])
 
+    def by_name(self) -> Store:
+        """The same records in physical tables whose columns bear the names of their fields."""
+        return replace(self, stacks=WHOLE_STACKS, read=self.restacked) if ALL_RECORDS in self.stacks else self
+
     def rows_of(self, stack: Stack) -> DataFrame:
         """The records of one physical table, with its own columns."""
         return self.read(stack)
@@ -145,13 +178,15 @@ class Store:
         types_by_value = defaultdict(lambda: defaultdict(list))
         for layout in shared:
             for field in layout.fields:
-                value = stack.column(field) if stack.keeps(layout, field) and target.keeps(layout, field) else "NULL"
-                if kind := target.kinds.get(column := target.column(field)):
-                    typed = value if stack.kinds.get(value) is kind else f"CAST({value} AS {kind.sql_type})"
+                if stack.keeps(layout, field) and target.keeps(layout, field):
+                    value, column = stack.column(field), target.column(field)
+                    kind = target.kinds[column]
+                    typed = value if stack.kinds[value] is kind else f"CAST({value} AS {kind.sql_type})"
                     types_by_value[column][typed].extend(layout.types)
+        type_count = sum(len(layout.types) for layout in shared)
+        values = {name: case_by_type_sql(cases, type_count) for name, cases in types_by_value.items()}
         first, *rest = [
-            f"{case_by_type_sql(types_by_value[name] or {f'CAST(NULL AS {kind.sql_type})': []})} AS {name}"
-            for name, kind in target.kinds.items()
+            f"{values.get(name, f'CAST(NULL AS {kind.sql_type})')} AS {name}" for name, kind in target.kinds.items()
         ]
         rows = self.read(stack)
         if len(shared) < len(stack.layouts):

@@ -7,19 +7,23 @@ that needs an earlier file again finds it where it arrived.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.file_format import TILL_FORMAT, FileFormat
 from tillhouse.jobs.late_markers import loaded_too_soon, stage_reload
-from tillhouse.jobs.loading import BeforeCommit, stage_listing, unhandled
-from tillhouse.operators.inventory import marked_names
+from tillhouse.jobs.loading import BeforeCommit, stage_listing, stage_strays, unhandled
 from tillhouse.scratch import releasing_stashes
 from tillhouse.sources.deliveries import Deliveries, DeliveryTable
-from tillhouse.sources.landing import open_landing
+from tillhouse.sources.hadoop import Folder
+from tillhouse.sources.landing import Run, landed_deliveries, open_landing
+from tillhouse.sources.landing_stream import LandingSource
 from tillhouse.sources.schemas import EXPORT_FILES
 from tillhouse.sources.warehouse import Update, Warehouse
 from tillhouse.streaming.runner import read_inbox, start
@@ -34,8 +38,8 @@ class Arrivals(Protocol):
     def of_batch(self, batch: DataFrame) -> Deliveries:
         """Deliveries that include all which are new with that batch."""
 
-    def so_far(self) -> Deliveries:
-        """All deliveries that are still there."""
+    def of_runs(self, runs: Sequence[Run]) -> Deliveries:
+        """All deliveries of some runs that are still there."""
 
 
 @dataclass(frozen=True)
@@ -51,29 +55,44 @@ class Inbox:
     def of_batch(self, batch: DataFrame) -> Deliveries:
         return DeliveryTable(batch)
 
-    def so_far(self) -> Deliveries:
-        return DeliveryTable(self.spark.read.schema(EXPORT_FILES.schema).parquet(self.folder, recursiveFileLookup=True))
+    def of_runs(self, runs: Sequence[Run]) -> Deliveries:
+        files = self.spark.read.schema(EXPORT_FILES.schema).parquet(self.folder, recursiveFileLookup=True)
+        return DeliveryTable(files.where(F.col("run_id").isin([run.run_id for run in runs])))
 
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """The folder in which the tills' own files land.
+    """The folder in which the tills' own files land, watched as :mod:`tillhouse.sources.landing_stream` describes.
 
-    Spark's file stream sees neither empty files, as markers are, nor names that start with an underscore. So the
-    stream only keeps time, and at each tick the executors list the folder.
+    Attributes:
+        open_runs: How many of the newest runs are listed at every tick.
+        sweep_every: How often all runs are listed, which is the longest that a file in a finished run waits.
     """
 
     spark: SparkSession
     folder: str
+    open_runs: int = 2
+    sweep_every: timedelta = timedelta(hours=1)
+
+    def __post_init__(self) -> None:
+        if self.open_runs < 1 or self.sweep_every < timedelta(0):
+            raise ValueError("at least one run must be open, and sweep_every must not be negative")
 
     def stream(self) -> DataFrame:
-        return self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        self.spark.dataSource.register(LandingSource)
+        options = {
+            "root": Folder(self.spark, self.folder).uri,
+            "open_runs": self.open_runs,
+            "sweep_seconds": self.sweep_every // timedelta(seconds=1),
+            "tasks": self.spark.sparkContext.defaultParallelism,
+        }
+        return self.spark.readStream.load(format=LandingSource.name(), **options).where(~F.col("is_folder"))
 
     def of_batch(self, batch: DataFrame) -> Deliveries:
-        return self.so_far()
+        return landed_deliveries(self.folder, batch)
 
-    def so_far(self) -> Deliveries:
-        return open_landing(self.spark, self.folder)
+    def of_runs(self, runs: Sequence[Run]) -> Deliveries:
+        return open_landing(self.spark, self.folder, runs)
 
 
 def start_loading(
@@ -93,19 +112,14 @@ def start_loading(
     def load(batch: DataFrame, _: int) -> None:
         deliveries = arrivals.of_batch(batch)
         listing = unhandled(deliveries, warehouse.view())
-        if listing.isEmpty():
-            return
-        marked = marked_names(listing)
-        for version, sources in loaded_too_soon(warehouse.view(), marked):
+        for version, sources in loaded_too_soon(warehouse.view(), listing):
             update = warehouse.begin()
             with releasing_stashes(warehouse.spark):
-                stage_reload(update, warehouse.view(version), sources, marked, arrivals.so_far(), file_format)
+                stage_reload(update, version, sources, listing, arrivals.of_runs, file_format)
             commit(update)
         update = warehouse.begin()
-        stage_listing(update, deliveries, listing, update.before.snapshot.version, file_format)
-        commit(update)
+        stage_listing(update, deliveries, listing, update.before.version, file_format)
+        if stage_strays(update, deliveries) or listing.count:
+            commit(update)
 
-    # The opening state gets a commit of its own, so that even a file of the first batch can be taken back without it.
-    if warehouse.opening_tables and warehouse.view().snapshot.version == 0:
-        warehouse.begin().commit()
     return start(warehouse.spark, arrivals.stream().writeStream.foreachBatch(load), warehouse.root, interval)

@@ -18,6 +18,7 @@ OPERATION_STATUS = Table(
     """operation_id STRING, status STRING, started_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ, error_message STRING,
     timeout_report_sent BOOLEAN, events BIGINT""",
     key=("operation_id",),
+    partition_by=("pmod(hash(operation_id), 16) AS bucket",),
 )
 
 

@@ -13,9 +13,9 @@ from tillhouse.operators.joins import join_equal
 from tillhouse.operators.restatement import SALES_TABLE
 from tillhouse.operators.sales import SOURCE_DAY, daily_revenue
 from tillhouse.scratch import materialize
-from tillhouse.sources.schemas import Table
+from tillhouse.sources.schemas import Table, by_period
 from tillhouse.sources.tables import Tables
-from tillhouse.sources.warehouse import Update, Warehouse, WarehouseView
+from tillhouse.sources.warehouse import FACTS, Update, Warehouse, WarehouseView, as_store
 from tillhouse.streaming.deliveries import Arrivals, start_loading
 from tillhouse.streaming.runner import LiveTable, start
 
@@ -23,11 +23,13 @@ DAILY_REVENUE = Table(
     "daily_revenue",
     f"source_folder STRING, transaction_date DATE, sale_count BIGINT, revenue {TOTAL}",
     key=tuple(SOURCE_DAY),
+    partition_by=by_period("transaction_date", "month"),
 )
 HOURLY_REVENUE = Table(
     "hourly_revenue",
     f"source_folder STRING, hour_start TIMESTAMP_NTZ, sale_count BIGINT, cancellations BIGINT, revenue {TOTAL}",
     key=("source_folder", "hour_start"),
+    partition_by=by_period("date(hour_start)", "week"),
 )
 
 _STATED_AT = "revenue_stated_at"
@@ -47,23 +49,17 @@ def start_daily_revenue(
 
 def read_daily_revenue(warehouse: WarehouseView) -> DataFrame:
     """The maintained figures: one row per source and day that has a sale. Before any batch, those of the store."""
-    if not warehouse.snapshot.has(DAILY_REVENUE):
+    if not warehouse.commit.has(DAILY_REVENUE):
         return daily_revenue(warehouse.store.table(SALES_TABLE))
     return warehouse.read(DAILY_REVENUE)
 
 
 def restate_revenue(update: Update) -> None:
-    """Move the figures by the sales that have changed since they were last written, by loads or by hand.
-
-    Files that were written again hold their unchanged sales both before and after, so those cancel out.
-    """
-    now, stated_at = update.after, update.attempt.notes.get(_STATED_AT)
+    """Move the figures by the sales that loads or repairs have written and replaced since they were last stated."""
+    now, stated_at = update.after, update.attempt.notes.get(_STATED_AT, -1)
     update.attempt.notes[_STATED_AT] = update.attempt.version
-    if stated_at is None:
-        update.merge(DAILY_REVENUE, daily_revenue(now.store.table(SALES_TABLE)))
-        return
-    then = update.warehouse.view(stated_at)
-    added, taken_back = (daily_revenue(a.since(b).store.table(SALES_TABLE)) for a, b in ((now, then), (then, now)))
+    changed = now.written_since(FACTS, stated_at), now.replaced_since(FACTS, stated_at)
+    added, taken_back = (daily_revenue(as_store(facts).table(SALES_TABLE)) for facts in changed)
     moved = _summed(added.union(taken_back.select(*SOURCE_DAY, -F.col("sale_count"), -F.col("revenue"))))
     moved = materialize(moved.where((F.col("sale_count") != 0) | (F.col("revenue") != 0)))
     days = moved.select(SOURCE_DAY)

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.scratch import materialize
 from tillhouse.session import unless_set
+from tillhouse.sources.commits import Attempt, Commit
 from tillhouse.sources.schemas import Table
-from tillhouse.sources.versioned import Attempt, Snapshot
 
 #: The column that marks an upserted row as the removal of its key.
 REMOVED = "removed"
@@ -46,10 +46,10 @@ def start(spark: SparkSession, writer: DataStreamWriter, root: str, interval: st
 
 
 class LiveTable:
-    """A table with one row per key, of which each batch rewrites only the files that it changes."""
+    """A table with one row per key, of which each batch rewrites only the partitions that it changes."""
 
     def __init__(self, spark: SparkSession, root: str, table: Table) -> None:
-        self._latest = partial(Snapshot.open, spark, root)
+        self._latest = partial(Commit.last, spark, root)
         self._table = table
 
     def read(self) -> DataFrame:

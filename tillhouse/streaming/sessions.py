@@ -18,7 +18,7 @@ from tillhouse.functions.retail import TOTAL, moment
 from tillhouse.operators.documents import sales
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.scratch import materialize
-from tillhouse.sources.schemas import Table
+from tillhouse.sources.schemas import Table, by_period
 from tillhouse.streaming.runner import REMOVED, LiveTable, start
 
 #: A longer pause between two sales ends a session.
@@ -30,6 +30,7 @@ SESSIONS = Table(
     f"""source_folder STRING, cashier_code BIGINT, first_sale_at TIMESTAMP_NTZ, last_sale_at TIMESTAMP_NTZ,
     sale_count BIGINT, revenue {TOTAL}""",
     key=(*_CASHIER, "first_sale_at"),
+    partition_by=by_period("date(first_sale_at)", "week"),
 )
 
 

@@ -1,26 +1,31 @@
-"""A live table of how each source's deliveries have fared."""
+"""A live table of how each source's deliveries have fared, and of how much it has stored."""
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.file_format import TILL_FORMAT, FileFormat
-from tillhouse.functions.expressions import zero_if_null
 from tillhouse.operators.joins import matching
 from tillhouse.operators.run_reports import source_statuses
-from tillhouse.scratch import materialize
 from tillhouse.sources.schemas import DELIVERY_LOG, Table
-from tillhouse.sources.warehouse import Update, Warehouse, WarehouseView
+from tillhouse.sources.warehouse import FACTS, Update, Warehouse, WarehouseView, as_store
 from tillhouse.streaming.deliveries import Arrivals, start_loading
 
 SOURCE_STATUS = Table(
     "source_status",
-    """source_folder STRING, files_queued BIGINT, files_loaded BIGINT, files_failed BIGINT, last_issue_seq BIGINT,
-    last_issue_stage STRING, last_issue_message STRING""",
+    """source_folder STRING, files_queued BIGINT, files_loaded BIGINT, files_failed BIGINT, stored_records BIGINT,
+    stored_chars BIGINT, last_issue_seq BIGINT, last_issue_stage STRING, last_issue_message STRING""",
 )
 
+_STATED_AT = "status_stated_at"
+_FILE_COUNTS = ["files_queued", "files_loaded", "files_failed"]
+_SIZES = ["stored_records", "stored_chars"]
+_LAST_ISSUE = ["last_issue_seq", "last_issue_stage", "last_issue_message"]
+
 
 def start_watching(
     arrivals: Arrivals, warehouse: Warehouse, interval: str | None = None, file_format: FileFormat = TILL_FORMAT
@@ -31,15 +36,39 @@ def start_watching(
 
 def read_source_status(warehouse: WarehouseView) -> DataFrame:
     """One row per source that has had a queued file: its files, the size of its stored records, and its last issue."""
-    status = warehouse.read(SOURCE_STATUS)
-    sizes = {"stored_records": F.count("*"), "stored_chars": F.sum(F.length("record_line"))}
-    stored = warehouse.store.lines().groupBy("source_folder").agg(*[size.alias(name) for name, size in sizes.items()])
-    issue = [column for column in status.columns if column.startswith("last_issue")]
-    joined = status.join(stored, "source_folder", "left").withColumns(zero_if_null(*sizes))
-    return joined.select(*status.drop(*issue).columns, *sizes, *issue)
+    return _current_status(warehouse).where(F.col("files_queued") > 0)
 
 
 def _restate_status(update: Update) -> None:
-    log = update.after.read(DELIVERY_LOG)
-    sources = materialize(log.where(F.col("version") == update.attempt.version).select("source_folder").distinct())
-    update.merge(SOURCE_STATUS, source_statuses(matching(log, sources, "source_folder")), sources)
+    update.attempt.overwrite(SOURCE_STATUS, _current_status(update.after), partitions=[()])
+    update.attempt.notes[_STATED_AT] = update.attempt.version
+
+
+def _current_status(warehouse: WarehouseView) -> DataFrame:
+    """The written table, moved by whatever has been loaded, replaced or repaired since it was written."""
+    status, stated_at = warehouse.read(SOURCE_STATUS), warehouse.commit.notes.get(_STATED_AT, -1)
+    if stated_at == warehouse.version:
+        return status
+    files, log = status.drop(*_SIZES), warehouse.written_since(DELIVERY_LOG, stated_at)
+    # Files that were counted and have since been handled again cannot just be added, so their sources start over.
+    reloaded = log.where(F.col("base_version") < stated_at).select("source_folder").distinct()
+    if not reloaded.isEmpty():
+        earlier = warehouse.read(DELIVERY_LOG).where(F.col("version") <= stated_at)
+        log = log.unionByName(matching(earlier, reloaded, "source_folder"))
+        files = files.join(reloaded, "source_folder", "left_anti")
+    parts = [
+        files,
+        source_statuses(log),
+        status.select("source_folder", *_SIZES),
+        _sizes(warehouse.written_since(FACTS, stated_at), sign=1),
+        _sizes(warehouse.replaced_since(FACTS, stated_at), sign=-1),
+    ]
+    sums = [F.zeroifnull(F.sum(column)).alias(column) for column in [*_FILE_COUNTS, *_SIZES]]
+    issue = [F.max_by(column, "last_issue_seq").alias(column) for column in _LAST_ISSUE]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return stacked.groupBy("source_folder").agg(*sums, *issue)
+
+
+def _sizes(facts: DataFrame, sign: int) -> DataFrame:
+    per_source = as_store(facts).lines().groupBy("source_folder")
+    return per_source.agg(sign * F.count("*"), sign * F.sum(F.length("record_line"))).toDF("source_folder", *_SIZES)
