@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,10 +14,20 @@ from tests.support.tables import sample_folder
 from tillhouse.frames import literal_table
 from tillhouse.llm import queries
 from tillhouse.llm.columns import uniform_draw
-from tillhouse.llm.features import _SAMPLE_SEED, N_FEATURES, SampleLimits, sample_features
-from tillhouse.llm.linear import LinearModel
-from tillhouse.llm.quality_classifier import fit_quality_classifier, with_quality_scores
+from tillhouse.llm.features import _SAMPLE_SEED, BUCKET_BITS, N_FEATURES, SampleLimits, hashed_ngrams, sample_features
+from tillhouse.llm.linear import L2_PENALTY, LinearModel, calibrated, fit_logistic
+from tillhouse.llm.quality_classifier import (
+    PROFILE_SIZE,
+    as_matrix,
+    estimate_prior,
+    fit_quality_classifier,
+    profiles_of,
+    risk_and_slope,
+    with_quality_scores,
+)
 from tillhouse.llm.quality_rules import fit_quality_model, keep_good_documents, with_quality_verdicts
+from tillhouse.llm.words import Words
+from tillhouse.scratch import materialize
 
 LABELS = "doc_id BIGINT, quality INT"
 
@@ -48,6 +59,47 @@ def test_measures_equal_a_plain_count(spark):
     assert plan_of(verdicts).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(verdicts)
 
 
+def test_features_equal_plain_counts_of_ngrams():
+    def grams(text: str) -> list[list]:
+        words = words_of(text)
+        shape = "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in text)
+        pairs = [(first, second) if first != second else "stutter" for first, second in zip(words, words[1:])]
+        return [words, pairs, *[list(zip(form, form[1:], form[2:])) for form in (text, shape)]]
+
+    texts = pa.array([*ODD_TEXTS, "to be to be or or not not 42"])
+    features = hashed_ngrams(texts, Words(texts))
+    for row, text in enumerate(texts.to_pylist()):
+        for family, found in enumerate(grams(text or "")):
+            values = features.values[(features.rows == row) & (features.columns >> BUCKET_BITS == family)]
+            assert sorted(values) == pytest.approx(sorted((n / len(found)) ** 0.5 for n in Counter(found).values()))
+
+
+def test_fit_and_calibration_reach_the_optima_that_newtons_method_finds():
+    def newton(design: np.ndarray, targets: np.ndarray, row_weights: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+        point = np.zeros(design.shape[1])
+        for _ in range(25):
+            chances = 1 / (1 + np.exp(-design @ point))
+            curvature = design.T * (row_weights * chances * (1 - chances)) @ design + np.diag(penalty)
+            point -= np.linalg.solve(curvature, design.T @ (row_weights * (chances - targets)) + penalty * point)
+        return chances
+
+    rng = random.Random(9)
+    kinds = [rng.randrange(4) for _ in range(200)]
+    texts = pa.array([["ka lo", "ka KA!!", "mi | mi", "lo lo mi"][kind] for kind in kinds])
+    is_good = np.array([rng.random() < [0.9, 0.3, 0.5, 0.8][kind] for kind in kinds])
+    features = hashed_ngrams(texts, Words(texts))
+    used, columns = np.unique(features.columns, return_inverse=True)
+    design = np.column_stack([np.zeros((200, len(used))), np.ones(200)])
+    design[features.rows, columns] = features.values
+
+    model, sizes = fit_logistic(features, is_good, steps=200), np.where(is_good, is_good.sum(), (~is_good).sum())
+    optimum = newton(design, is_good, 0.5 / sizes, np.append(np.full(len(used), L2_PENALTY), 0))
+    assert model.probabilities(features) == pytest.approx(optimum, abs=1e-3)
+    margins, targets = np.column_stack([model.margins(features), np.ones(200)]), (is_good * sizes + 1) / (sizes + 2)
+    optimum = newton(margins, targets, np.ones(200), np.zeros(2))
+    assert calibrated(model, features, is_good).probabilities(features) == pytest.approx(optimum, abs=1e-6)
+
+
 def test_the_model_is_right_and_calibrated_on_unlabelled_documents(spark):
     rng = random.Random(2)
     is_good = [rng.random() < 0.7 for _ in range(1200)]
@@ -100,13 +152,34 @@ def test_the_classifier_learns_from_documents_beyond_the_sample_limits(spark):
     # Made up for the test: all junk has the ids that a sample would take last.
     texts = [(prose if number < 420 else junk)(rng, 80) for number in range(600)]
     trusted = literal_table(spark, "doc_id BIGINT", [{"doc_id": id_} for id_ in ids[:420]])
-    classifier = fit_quality_classifier(documents(spark, texts, ids), trusted, SampleLimits(documents=200))
+    classifier = fit_quality_classifier(documents(spark, texts, ids), trusted, max_trusted=200)
     assert classifier.prior == pytest.approx(0.7, abs=0.07)
     unseen = documents(spark, [make(rng, 80) for make in (junk, prose) * 50])
     scored = by_id(with_quality_scores(unseen, classifier))
     assert np.mean([row["predicted"] == row["doc_id"] % 2 for row in scored]) > 0.97
 
 
+def test_the_risk_and_its_gradient_over_many_partitions_equal_dense_ones(spark):
+    rng = random.Random(8)
+    good, bad = ([make(rng, 60) for _ in range(count)] for make, count in ((prose, 90), (junk, 30)))
+    texts = [*good, *bad, *ODD_TEXTS, *[bad[0]] * 20, prose(rng, 250_000)]
+    whole = materialize(profiles_of(documents(spark, texts, ids=[None] * len(texts), profile=texts)).coalesce(1))
+    unlabelled, profiles = materialize(whole.repartition(24)), as_matrix(whole.toArrow()["profile"].combine_chunks())
+    assert estimate_prior(profiles[:40], unlabelled) == estimate_prior(profiles[:40], whole)
+
+    def losses(weights: np.ndarray, prior: float) -> np.ndarray:
+        scores = 1 / (1 + np.exp(-profiles @ weights))
+        return np.array([1 - scores[:40].mean(), (scores.mean() - prior * scores[:40].mean()) / (1 - prior)])
+
+    weights, nudges = 3 * (profiles[:40].mean(axis=0) - profiles[90:].mean(axis=0)), 1e-5 * np.eye(PROFILE_SIZE)
+    for prior, is_overfitted in ((0.3, False), (0.99, True)):
+        risk, slope = risk_and_slope(weights, profiles[:40], unlabelled, prior)
+        on_good, on_bad = losses(weights, prior)
+        slopes = np.array([losses(weights + nudge, prior) - losses(weights - nudge, prior) for nudge in nudges]) / 2e-5
+        assert (on_bad < 0) == is_overfitted and risk == pytest.approx(on_good + max(on_bad, 0))
+        assert np.allclose(slope, -slopes[:, 1] if is_overfitted else slopes.sum(axis=1), atol=1e-7)
+
+
 def test_the_classifier_is_right_on_held_out_sample_documents(spark):
     quality = {row["doc_id"]: row["quality"] for row in sample_table("labels")}
     rows = by_id(queries.quality_classifier(spark, sample_folder("sf0.01")))

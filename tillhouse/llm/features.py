@@ -116,11 +116,21 @@ def _shapes() -> np.ndarray:
     return np.array([ord(shape(chr(code))) for code in range(1 << 16)], np.uint32)
 
 
-def sample_features(docs: DataFrame, marks: DataFrame, limits: SampleLimits) -> tuple[Features, np.ndarray]:
-    """The features and labels of a uniform, repeatable sample of the documents in ``marks`` (``doc_id``, ``label``).
+def sample_texts(docs: DataFrame, marks: DataFrame, size: int) -> DataFrame:
+    """A uniform, repeatable sample of at most ``size`` of ``marks`` (``doc_id``, ``label``), each with its ``text``.
 
     Marks without an id, a label or a document are ignored. An id counts once, with its lowest label and text.
     """
+    draw = uniform_draw(_SAMPLE_SEED, "doc_id")
+    marks = marks.select("doc_id", "label").dropna()
+    likely = marks.where(draw < 2 * size / max(marks.count(), 1))
+    chosen = likely.groupBy("doc_id").agg(F.min("label").alias("label")).orderBy(draw, "doc_id").limit(size)
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+
+
+def sample_features(docs: DataFrame, marks: DataFrame, limits: SampleLimits) -> tuple[Features, np.ndarray]:
+    """The features and labels of :func:`sample_texts`, within ``limits``."""
 
     def featurize(texts: pa.Array) -> Fields:
         features = hashed_ngrams(texts, Words(texts))
@@ -131,13 +141,9 @@ def sample_features(docs: DataFrame, marks: DataFrame, limits: SampleLimits) ->
         }
 
     draw = uniform_draw(_SAMPLE_SEED, "doc_id")
-    marks = marks.select("doc_id", "label").dropna()
-    likely = marks.where(draw < 2 * limits.documents / max(marks.count(), 1))
-    chosen = likely.groupBy("doc_id").agg(F.min("label").alias("label")).orderBy(draw, "doc_id").limit(limits.documents)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label")
     features = text_function(docs.sparkSession, featurize, "columns ARRAY<INT>, values ARRAY<FLOAT>")("text")
     sample = (
-        texts.agg(F.min("text").alias("text"))
+        sample_texts(docs, marks, limits.documents)
         .select("doc_id", "label", features["columns"].alias("columns"), features["values"].alias("values"))
         .withColumn("so_far", F.sum(F.size("columns")).over(Window.orderBy(draw, "doc_id")))
         .where(F.col("so_far") <= limits.features)

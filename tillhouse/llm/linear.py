@@ -53,32 +53,20 @@ class LinearModel:
         return sigmoid(self.margins(features))
 
 
-def descend(gradients: Callable[[list[LinearModel]], np.ndarray], count: int, steps: int) -> list[LinearModel]:
-    """Minimize the risks of ``count`` models side by side, each plus the L2 penalty, by Nesterov's accelerated descent.
+def minimize(features: Features, slopes: Callable[[np.ndarray], np.ndarray], steps: int = STEPS) -> LinearModel:
+    """Minimize a risk plus the L2 penalty by Nesterov's accelerated descent.
 
-    ``gradients`` is called once a step, and gives the derivatives of each model's risk by its weights and its bias.
+    ``slopes`` maps the margins of all rows to the derivatives of the risk by them.
     """
-
-    def models(points: np.ndarray) -> list[LinearModel]:
-        return [LinearModel(point[:-1], float(point[-1])) for point in points]
-
-    points, velocity = np.zeros((2, count, N_FEATURES + 1))
+    point, velocity = np.zeros((2, N_FEATURES + 1))
     penalty = np.append(np.full(N_FEATURES, L2_PENALTY), 0)
     for _ in range(steps):
-        ahead = points + _MOMENTUM * velocity
-        velocity = _MOMENTUM * velocity - _STEP_SIZE * (gradients(models(ahead)) + penalty * ahead)
-        points += velocity
-    return models(points)
-
-
-def gradient_of(features: Features, slopes: np.ndarray) -> np.ndarray:
-    """The derivatives by the weights and the bias, from those by the margins of the rows."""
-    return np.append(features.transposed_times(slopes), slopes.sum())
-
-
-def minimize(features: Features, slopes: Callable[[np.ndarray], np.ndarray], steps: int = STEPS) -> LinearModel:
-    """:func:`descend` for one model. ``slopes`` maps the margins of all rows to the derivatives of the risk by them."""
-    return descend(lambda models: gradient_of(features, slopes(models[0].margins(features))), 1, steps)[0]
+        ahead = point + _MOMENTUM * velocity
+        by_margin = slopes(features.times(ahead[:-1]) + ahead[-1])
+        gradient = np.append(features.transposed_times(by_margin), by_margin.sum())
+        velocity = _MOMENTUM * velocity - _STEP_SIZE * (gradient + penalty * ahead)
+        point += velocity
+    return LinearModel(point[:-1], float(point[-1]))
 
 
 def fit_logistic(features: Features, is_positive: np.ndarray, steps: int = STEPS) -> LinearModel:

@@ -1,28 +1,41 @@
-"""A quality classifier learnt from trusted documents and unlabelled text alone, without a single bad example."""
+"""A quality classifier learnt from trusted documents and unlabelled text alone, without a single bad example.
+
+Every text is hashed once, and its n-gram features are folded into a short dense *profile* that is stored in the shared
+folder. Each step of the fit is then one cheap pass over all profiles, which brings one short vector to the driver.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import cycle
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.arrays import cut_bytes, utf8_of
 from tillhouse.llm.columns import with_fields
-from tillhouse.llm.features import N_FEATURES, Features, SampleLimits, hashed_ngrams, sample_features
-from tillhouse.llm.linear import STEPS, LinearModel, descend, gradient_of
-from tillhouse.llm.tasks import MIB, Batches, Fields, map_batches, text_function, text_slices
+from tillhouse.llm.features import BUCKET_BITS, N_FAMILIES, N_FEATURES, hashed_ngrams, sample_texts
+from tillhouse.llm.linear import LinearModel, sigmoid
+from tillhouse.llm.tasks import Fields, text_function
+from tillhouse.llm.vector_sums import sum_vectors
 from tillhouse.llm.words import Words
 from tillhouse.scratch import releasing_stashes, stash
 
 SCORE = "score DOUBLE, predicted INT"
-DEFAULT_LIMITS = SampleLimits(documents=1500, features=3_000_000)
+#: The most trusted documents that are fitted on. Each takes a kilobyte in the driver, however long it is.
+MAX_TRUSTED = 3000
+
+_ENTRIES_PER_FAMILY = 128
+#: A profile's first entry is 1, for the bias.
+PROFILE_SIZE = 1 + N_FAMILIES * _ENTRIES_PER_FAMILY
 
 _PRIOR_FAILURE_CHANCE = 0.1
-_SUMS_PER_TASK = 16
+_STEPS, _STEP_SIZE, _MOMENTUM = 16, 4.0, 0.7
+# Directions in which trusted profiles vary by less than this are all stepped along alike, so noise is not magnified.
+_DAMPING = 0.2
 
 
 @dataclass(frozen=True)
@@ -32,21 +45,24 @@ class QualityClassifier:
     prior: float
 
 
-def fit_quality_classifier(
-    docs: DataFrame, trusted: DataFrame, limits: SampleLimits = DEFAULT_LIMITS
-) -> QualityClassifier:
+def fit_quality_classifier(docs: DataFrame, trusted: DataFrame, max_trusted: int = MAX_TRUSTED) -> QualityClassifier:
     """Learn what is good from the documents whose ``doc_id`` is in ``trusted``, with all ``docs`` as unlabelled text.
 
-    ``limits`` bounds the sample of trusted documents. Every row of ``docs`` counts, in the prior and in the risk. If
-    there are fewer than two documents of either kind, every text scores one half.
+    ``max_trusted`` bounds a uniform sample of the trusted ids; null and unknown ones are ignored, and repeated ones
+    count once. Every row of ``docs`` counts in the prior and in the risk, repeated rows repeatedly, each with its whole
+    text and null as empty. Other columns are ignored. With fewer than two trusted documents, as in an empty table,
+    every text scores one half.
     """
-    positive, _ = sample_features(docs, trusted.select("doc_id", F.lit(1).alias("label")), limits)
-    if positive.n_rows < 2:
+    sample = sample_texts(docs, trusted.select("doc_id", F.lit(1).alias("label")), max_trusted)
+    positive = as_matrix(profiles_of(sample).toArrow()["profile"].combine_chunks().sort())
+    if len(positive) < 2:
         return QualityClassifier(LinearModel.undecided(), 0.5)
     with releasing_stashes(docs.sparkSession):
-        corpus = _Corpus(docs, limits)
-        prior = _estimate_prior(positive, corpus)
-        return QualityClassifier(_minimize_risk(positive, corpus, prior), prior)
+        unlabelled = stash(profiles_of(docs))
+        prior = estimate_prior(positive, unlabelled)
+        weights = _minimize_risk(positive, unlabelled, prior)
+    entries, signs = _folded(np.arange(N_FEATURES))
+    return QualityClassifier(LinearModel(weights[entries] * signs, float(weights[0])), prior)
 
 
 def with_quality_scores(docs: DataFrame, classifier: QualityClassifier) -> DataFrame:
@@ -62,124 +78,103 @@ def with_quality_scores(docs: DataFrame, classifier: QualityClassifier) -> DataF
     return with_fields(docs, text_function(docs.sparkSession, score, SCORE)("text"), SCORE)
 
 
-class _Corpus:
-    """All unlabelled texts, dealt at random into stored parts. If ``limits`` admits them all, they are held here."""
-
-    def __init__(self, docs: DataFrame, limits: SampleLimits) -> None:
-        count = docs.count()
-        self._held, self._parts = None, [0]
-        if count <= limits.documents:
-            features, _ = sample_features(docs, docs.select("doc_id", F.lit(0).alias("label")), limits)
-            if features.n_rows == count:
-                self._held = features
-                return
-        part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(min(max(count // limits.documents, 1), STEPS)))
-        self._texts = stash(docs.select("text", part.alias("part")), "part")
-        self._parts = sorted(row.part for row in self._texts.select("part").distinct().collect())
-
-    def mini_batches(self, steps: int) -> Iterator[list[int]]:
-        """The parts for each step of a descent, such that ``steps`` steps read every part at least once."""
-        return cycle(self._parts[first::steps] for first in range(min(steps, len(self._parts))))
+def profiles_of(docs: DataFrame) -> DataFrame:
+    """The ``profile`` of each text, as the bytes of half-precision numbers."""
 
-    def total(self, measure: Callable[..., np.ndarray], *arguments, parts: list[int] | None = None) -> np.ndarray:
-        """The sum of the vectors ``measure(features, *arguments)`` over the texts of ``parts``, or over all."""
-        if self._held is not None:
-            return measure(self._held, *arguments)
-        texts = self._texts.where(F.col("part").isin(parts or self._parts)).select("text")
-        shared = texts.sparkSession.sparkContext.broadcast(arguments)
+    def profile(texts: pa.Array) -> Fields:
+        features = hashed_ngrams(texts, Words(texts))
+        entries, signs = _folded(features.columns)
+        cells = np.bincount(features.rows * PROFILE_SIZE + entries, features.values * signs, len(texts) * PROFILE_SIZE)
+        cells[::PROFILE_SIZE] = 1
+        packed = cells.astype(np.float16)
+        return {"profile": cut_bytes(packed.view(np.uint8), np.arange(len(texts) + 1) * PROFILE_SIZE * packed.itemsize)}
 
-        def measured(batches: Batches) -> Batches:
-            slices = (batch["text"][rows] for batch in batches for rows in text_slices(batch["text"], MIB))
-            return _summed(measure(hashed_ngrams(some, Words(some)), *shared.value) for some in slices)
+    return docs.select(text_function(docs.sparkSession, profile, "profile BINARY")("text")["profile"].alias("profile"))
 
-        def merged(batches: Batches) -> Batches:
-            return _summed(np.frombuffer(vector.as_py()) for batch in batches for vector in batch["vector"])
 
-        sums, tasks = map_batches(texts, measured, "vector BINARY"), texts.rdd.getNumPartitions()
-        while tasks > _SUMS_PER_TASK:
-            tasks = -(-tasks // _SUMS_PER_TASK)
-            sums = map_batches(sums.repartition(tasks), merged, "vector BINARY")
-        total = sum(np.frombuffer(row.vector) for row in sums.collect())
-        shared.destroy()
-        return total
+def as_matrix(profiles: pa.Array) -> np.ndarray:
+    return utf8_of(profiles)[0].view(np.float16).reshape(len(profiles), PROFILE_SIZE).astype(np.float64)
 
 
-def _summed(vectors: Iterator[np.ndarray]) -> Batches:
-    total = sum(vectors)
-    if np.ndim(total):
-        yield pa.record_batch({"vector": [total.astype(np.float64).tobytes()]})
-
-
-def _estimate_prior(positive: Features, corpus: _Corpus) -> float:
+def estimate_prior(positive: np.ndarray, unlabelled: DataFrame) -> float:
     """Best-bin estimation of the class prior (Garg et al., 2021).
 
-    A model that tells trusted from unlabelled rows scores the rows that it has not seen. Above a high enough cut,
-    all are good, so the share of unlabelled rows there is the prior times the share of trusted ones. The cut taken
-    is the one with the lowest upper confidence bound on that ratio.
+    A linear discriminant between trusted and unlabelled rows scores the half of the rows that it has not seen. Above a
+    high enough cut, all are good, so the share of unlabelled rows there is the prior times the share of trusted ones.
+    The cut taken is the one with the lowest upper confidence bound on that ratio.
     """
-    batches = corpus.mini_batches(STEPS // 2)
+    sums = [_sums_by_half(positive), _total(unlabelled, _sums_by_half, 2 * PROFILE_SIZE).reshape(2, PROFILE_SIZE)]
+    gaps = np.subtract(*[of_halves / np.maximum(of_halves[:, :1], 1) for of_halves in sums])
+    scorers = [_step_metric(positive[_halves(positive) == seen]) @ gaps[seen] for seen in (1, 0)]
 
-    def gradients(models: list[LinearModel]) -> np.ndarray:
-        classes = _logistic_sums(positive, models, 1), corpus.total(_logistic_sums, models, 0, parts=next(batches))
-        return sum(_means(sums.reshape(len(models), -1)) for sums in classes) / 2
+    def unseen_margins(profiles: np.ndarray) -> np.ndarray:
+        # Rounded, so that a trusted row reaches its own cut whatever other rows it is multiplied with.
+        return np.choose(_halves(profiles), [profiles @ scorer for scorer in scorers]).astype(np.float32)
 
-    models = descend(gradients, 2, STEPS // 2)
-    cuts = np.sort(_unseen_margins(positive, models))
-    histogram = corpus.total(_histogram, models, cuts)
+    def histogram(profiles: np.ndarray) -> np.ndarray:
+        return np.bincount(np.searchsorted(cuts, unseen_margins(profiles), "right"), minlength=len(cuts) + 1)
+
+    cuts = np.sort(unseen_margins(positive))
+    counts = _total(unlabelled, histogram, len(cuts) + 1)
     trusted_above = 1 - np.searchsorted(cuts, cuts) / len(cuts)
-    unlabelled_above = 1 - np.cumsum(histogram)[:-1] / histogram.sum()
-    slack = sum(np.sqrt(np.log(4 / _PRIOR_FAILURE_CHANCE) / (2 * rows)) for rows in (len(cuts), histogram.sum()))
+    unlabelled_above = 1 - np.cumsum(counts)[:-1] / counts.sum()
+    slack = sum(np.sqrt(np.log(4 / _PRIOR_FAILURE_CHANCE) / (2 * rows)) for rows in (len(cuts), counts.sum()))
     best = np.argmin((unlabelled_above + slack) / trusted_above)
-    one_row = 1 / histogram.sum()
-    return float(np.clip(unlabelled_above[best] / trusted_above[best], one_row, 1 - one_row))
+    return float(np.clip(unlabelled_above[best] / trusted_above[best], 1 / counts.sum(), 1 - 1 / counts.sum()))
 
 
-def _folds(features: Features) -> np.ndarray:
-    # Folds follow the content, so that a text which is also trusted is never scored by a model that saw it.
-    return features.times(np.arange(N_FEATURES)).astype(np.int64) % 2
+def risk_and_slope(
+    weights: np.ndarray, positive: np.ndarray, unlabelled: DataFrame, prior: float
+) -> tuple[float, np.ndarray]:
+    """The non-negative risk estimator with the sigmoid loss (Kiryo et al., 2017), and the gradient to step against.
 
+    The loss on bad documents is that of calling all unlabelled ones bad, less the part that the good ones among them
+    contribute. Only overfitting can make this difference negative, and then the step raises it again. The mean losses
+    of the two classes count equally (Su et al., 2021), or a small share of bad documents would hardly be learnt.
+    """
+    measure = partial(_score_sums, weights=weights)
+    good, mixed = (sums[1:] / sums[0] for sums in (measure(positive), _total(unlabelled, measure, PROFILE_SIZE + 2)))
+    bad = (mixed - prior * good) / (1 - prior)
+    return 1 - good[0] + max(bad[0], 0), (bad - good if bad[0] >= 0 else -bad)[1:]
 
-def _logistic_sums(features: Features, models: list[LinearModel], label: int) -> np.ndarray:
-    """For each fold's model in turn, the gradient of the logistic loss of the rows outside it, and their number."""
-    folds, sums = _folds(features), []
-    for fold, model in enumerate(models):
-        seen = folds != fold
-        sums += [gradient_of(features, (model.probabilities(features) - label) * seen), [seen.sum()]]
-    return np.concatenate(sums)
 
+def _minimize_risk(positive: np.ndarray, unlabelled: DataFrame, prior: float) -> np.ndarray:
+    """Nesterov's accelerated descent. Of all the weights that it visits, those with the lowest risk."""
+    metric, (weights, velocity), visited = _step_metric(positive), np.zeros((2, PROFILE_SIZE)), []
+    for _ in range(_STEPS):
+        ahead = weights + _MOMENTUM * velocity
+        risk, slope = risk_and_slope(ahead, positive, unlabelled, prior)
+        visited.append((risk, ahead))
+        velocity = _MOMENTUM * velocity - _STEP_SIZE * metric @ slope
+        weights = weights + velocity
+    return min(visited, key=lambda visit: visit[0])[1]
 
-def _unseen_margins(features: Features, models: list[LinearModel]) -> np.ndarray:
-    return np.choose(_folds(features), [model.margins(features) for model in models])
 
+def _step_metric(profiles: np.ndarray) -> np.ndarray:
+    """Shortens steps along what all profiles have in common, which would otherwise allow only tiny ones."""
+    return np.linalg.inv(profiles.T @ profiles / max(len(profiles), 1) + _DAMPING * np.eye(PROFILE_SIZE))
 
-def _histogram(features: Features, models: list[LinearModel], cuts: np.ndarray) -> np.ndarray:
-    """How many rows reach none of the ``cuts``, just one, and so on."""
-    return np.bincount(np.searchsorted(cuts, _unseen_margins(features, models), "right"), minlength=len(cuts) + 1)
 
+def _folded(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The entry of a profile to which each feature is added, and its sign there, so that collisions tend to cancel."""
+    entries = 1 + (features >> BUCKET_BITS) * _ENTRIES_PER_FAMILY + features % _ENTRIES_PER_FAMILY
+    return entries, 1 - 2 * (features >> (BUCKET_BITS - 1) & 1)
 
-def _minimize_risk(positive: Features, corpus: _Corpus, prior: float) -> LinearModel:
-    """Minimize the non-negative risk estimator with the sigmoid loss, in mini-batches (Kiryo et al., 2017).
 
-    The loss on bad documents is that of calling all unlabelled ones bad, less the part that the good ones among them
-    contribute. Only overfitting can make this difference negative, and then the step raises it again. The mean losses
-    of the two classes count equally (Su et al., 2021), or a small share of bad documents would hardly be learnt.
-    """
-    batches = corpus.mini_batches(STEPS)
+def _total(profiles: DataFrame, measure: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    return sum_vectors(profiles, lambda batch: measure(as_matrix(batch["profile"])).ravel(), size)
 
-    def gradients(models: list[LinearModel]) -> np.ndarray:
-        good = _means(_score_sums(positive, *models))
-        bad = (_means(corpus.total(_score_sums, *models, parts=next(batches))) - prior * good) / (1 - prior)
-        return (bad - good if bad[-1] >= 0 else -bad)[:-1]
 
-    return descend(gradients, 1, STEPS)[0]
+def _halves(profiles: np.ndarray) -> np.ndarray:
+    """0 or 1 by content, so that a text which is also trusted is never scored by a discriminant that saw it."""
+    return (profiles > 0).sum(axis=1) % 2
 
 
-def _score_sums(features: Features, model: LinearModel) -> np.ndarray:
-    """The gradient of the sum of the scores, that sum, and the number of rows."""
-    scores = model.probabilities(features)
-    return np.append(gradient_of(features, scores * (1 - scores)), [scores.sum(), features.n_rows])
+def _sums_by_half(profiles: np.ndarray) -> np.ndarray:
+    return np.eye(2)[:, _halves(profiles)] @ profiles
 
 
-def _means(sums: np.ndarray) -> np.ndarray:
-    """Divide sums by the number of rows, which comes last."""
-    return sums[..., :-1] / np.maximum(sums[..., -1:], 1)
+def _score_sums(profiles: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The number of rows, the sum of their scores, and its gradient."""
+    scores = sigmoid(profiles @ weights)
+    return np.append([len(profiles), scores.sum()], scores * (1 - scores) @ profiles)
