@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import plan_of
 from tillhouse.frames import literal_table
 from tillhouse.llm.queries import LISTED_URL_RULES
-from tillhouse.llm.url_filter import mine_url_rules, url_tokens, with_url_verdicts
+from tillhouse.llm.url_filter import mine_url_rules, url_tokens, url_words, with_url_verdicts
 
 LABELLED = "url STRING, verdict STRING"
 # All addresses here are made up for the tests.
@@ -53,6 +53,8 @@ def test_tokens_cover_every_part_of_a_url(spark):
         *["tld=org", "domain=example", "site=site", "subdomain=a.b"],
         *["section=news", "folders=0/x", "page=item0", "extension=tar.gz", "parameters=a&z"],
     ]
+    words = spark.range(1).select(url_words(F.lit(url))).first()[0]
+    assert words == [f"word={word}" for word in ("site", "example", "news", "item", "tar")]
 
 
 def test_mined_verdicts_equal_those_of_trying_every_combination(spark):
@@ -67,17 +69,47 @@ def test_mined_verdicts_equal_those_of_trying_every_combination(spark):
     long_url = {"url": "http://e.example.net/" + "/".join("p" * size for size in range(1, 90)), "verdict": "block"}
     examples = [*[example() for _ in range(600)], *[long_url] * 300, {"url": "http://z/"}]
     labelled = literal_table(spark, LABELLED, examples)
-    judged = with_url_verdicts(labelled.toDF("url", "label"), [], mine_url_rules(labelled, 0.02, 0.9))
-    rows = judged.withColumn("tokens", F.sort_array(F.array_compact(url_tokens(F.col("url"))))).collect()
-
-    def subsets(tokens):
-        return [subset for size in range(1, len(tokens) + 1) for subset in combinations(tokens, size)]
-
-    seen = Counter((subset, row.label) for row in rows if row.label for subset in subsets(row.tokens))
-    confidence = {(s, v): n / (seen[s, "allow"] + seen[s, "block"]) for (s, v), n in seen.items() if n >= 0.02 * 900}
-    for row in rows:
-        fitting = [(confidence.get((s, v), 0), seen[s, v], v) for s in subsets(row.tokens) for v in ("allow", "block")]
+    judged = with_url_verdicts(labelled.toDF("url", "label"), [], mine_url_rules(labelled, 0.02, 0.9, min_domains=2))
+    url = F.col("url")
+    rows = judged.withColumns({"tokens": F.array_compact(url_tokens(url)), "words": url_words(url)}).collect()
+    distinct, seen, domains = {row.url: row for row in rows}, Counter(), defaultdict(set)
+
+    def subsets(row):
+        roles = [subset for size in range(len(row.tokens) + 1) for subset in combinations(row.tokens, size)]
+        return roles[1:] + [(*subset, word) for subset in roles for word in row.words]
+
+    for (address, label), count in Counter((row.url, row.label) for row in rows if row.label).items():
+        for subset in subsets(distinct[address]):
+            seen[subset, label] += count
+            domains[subset, label].add(tuple(distinct[address].tokens[:2]))
+    confidence = {
+        (s, v): n / (seen[s, "allow"] + seen[s, "block"])
+        for (s, v), n in seen.items()
+        if n >= 0.02 * 900 and (len(domains[s, v]) >= 2 or s[:2] in domains[s, v])
+    }
+    for row in distinct.values():
+        fitting = [(confidence.get((s, v), 0), seen[s, v], v) for s in subsets(row) for v in ("allow", "block")]
         best, _, verdict = max(fitting)
         assert (row.confidence, row.verdict) == ((pytest.approx(best), verdict) if best >= 0.9 else (None, "allow"))
     assert sum(row.verdict == row.label for row in rows) > 0.96 * len(rows)
-    assert len({row.mined_rule for row in rows if row.url == long_url["url"]}.pop().split()) == 1
+    assert distinct[long_url["url"]].mined_rule == "domain=example tld=net"
+
+
+def test_a_word_is_learnt_across_domains_and_one_site_speaks_only_for_itself(spark):
+    one_site = [f"http://shop.example.com/en/{number}" for number in range(300)]
+    spam = [f"http://m.{name}-casino{number}.net/" for number, name in enumerate(["best", "top", "my", "win"] * 3)]
+    others = [f"http://site{number}.{tld}/" for number in range(40) for tld in ("net", "com")]
+    others += [f"http://m.{name}-books.org/de/1" for name in ("best", "top", "win")] * 3
+    labels = {"block": one_site + spam, "allow": others}
+    examples = [{"url": url, "verdict": verdict} for verdict, urls in labels.items() for url in urls]
+    expected = {
+        "http://www.example.com/en/new": "block",
+        "http://shop.example.org/en/1": "allow",
+        "http://another.com/en/1": "allow",
+        "http://a.CASINO-win.example.org/": "block",
+        "http://new.info/play/online_casino.html": "block",
+        "http://occasional.net/": "allow",
+    }
+    pages = literal_table(spark, "url STRING", [{"url": url} for url in expected])
+    judged = with_url_verdicts(pages, [], mine_url_rules(literal_table(spark, LABELLED, examples)))
+    assert dict(judged.select("url", "verdict").collect()) == expected

@@ -1,10 +1,12 @@
 """URL filters: a hand-kept list of host and path rules, and association rules mined from labelled URLs.
 
-Everything here is a Spark expression or Spark's own FP-growth, and judging pages shuffles none of them.
+Everything here is a Spark expression or Spark's own FP-growth. Judging pages shuffles none of them, unless the URLs
+that fit a rule about a word are too many to broadcast.
 """
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -22,7 +24,8 @@ ALLOW, BLOCK = "allow", "block"
 ROLES = ("tld", "domain", "site", "subdomain", "section", "folders", "page", "extension", "parameters")
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)([^#]*)"
-_VERDICT_TOKEN = "verdict="
+_VERDICT_TOKEN, _WORD_TOKEN = "verdict=", "word="
+_DOMAIN_TOKEN = "^(tld|domain)="
 
 
 class ListedRule(NamedTuple):
@@ -74,6 +77,13 @@ def url_tokens(url: Column) -> Column:
     return F.array(*[F.concat(F.lit(f"{role}="), F.nullif(values[role], F.lit(""))) for role in ROLES])
 
 
+def url_words(url: Column) -> Column:
+    """One ``word=value`` for each distinct run of three letters or more in the path, or in the host before its end."""
+    text = F.lower(F.concat(F.regexp_extract(url_host(url), r"(?s)^.*\.", 0), url_path(url)))
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}{3,}"), 0))
+    return F.transform(words, lambda word: F.concat(F.lit(_WORD_TOKEN), word))
+
+
 def listed_rule(url: Column, rules: Sequence[ListedRule]) -> Column:
     """The longest rule that fits a URL, as a struct of ``rule`` (host and path) and ``verdict``, or null.
 
@@ -92,43 +102,39 @@ def listed_rule(url: Column, rules: Sequence[ListedRule]) -> Column:
 
 
 def mine_url_rules(
-    labelled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.95, min_examples: int = 3
+    labelled: DataFrame,
+    min_support: float = 0.01,
+    min_confidence: float = 0.95,
+    min_examples: int = 3,
+    min_domains: int = 3,
 ) -> DataFrame:
     """Mine rules from ``labelled`` (``url``, ``verdict``): ``tokens``, ``verdict``, ``confidence`` and ``support``.
 
-    A rule must be borne out by the share ``min_support`` of all examples, and by ``min_examples`` at least, so there
-    are at most ``2 ** len(ROLES) / min_support`` rules. One that is no more confident than itself less a token is
-    dropped. Rows without a verdict are ignored, repeated rows count repeatedly, and no rows give no rules.
+    A rule combines any of a URL's :func:`url_tokens` with at most one of its :func:`url_words`. It must be borne out by
+    the share ``min_support`` of all examples, and by ``min_examples`` at least, so their number does not grow with the
+    examples. One that is no more confident than itself less a token is dropped.
+
+    One site's labels must not judge all others. So a rule either names its domain, the host's last two labels, or must
+    be borne out on ``min_domains`` different ones.
+
+    Rows without a verdict are ignored, repeated rows count repeatedly, and no rows give no rules.
     """
-    items = F.array_append(F.array_compact(url_tokens(F.col("url"))), F.concat(F.lit(_VERDICT_TOKEN), "verdict"))
-    examples = stash(labelled.where(F.col("verdict").isNotNull()).select(items.alias("items")))
-    count = examples.count()
-    support = min(max(min_support, (min_examples - 0.5) / max(count, 1)), 1.0)
-    consequent = F.col("consequent")[0]
-    rules = stash(
-        FPGrowth(minSupport=support, minConfidence=min_confidence)
-        .fit(examples)
-        .associationRules.where(consequent.startswith(_VERDICT_TOKEN) & F.lit(count >= min_examples))
-        .select(
-            F.sort_array("antecedent").alias("tokens"),
-            F.substr(consequent, F.lit(len(_VERDICT_TOKEN) + 1)).alias("verdict"),
-            "confidence",
-            "support",
-        )
-    )
-    shortened = F.transform("tokens", lambda token: F.array_remove("tokens", token))
-    general = rules.select(F.col("tokens").alias("shorter"), "verdict", F.col("confidence").alias("without"))
-    redundant = (
-        rules.withColumn("shorter", F.explode(shortened))
-        .join(general, ["shorter", "verdict"])
-        .where(F.col("without") >= F.col("confidence"))
+    examples = stash(_with_all_tokens(labelled.select("url", "verdict").dropna(subset="verdict")).drop("url"))
+    rules = stash(_without_redundant(stash(_confident_rules(examples, min_support, min_confidence, min_examples))))
+    is_local = _names_a_domain(F.col("tokens"))
+    widespread = (
+        _with_fitting_rule(examples, rules.where(~is_local))
+        .where(F.col("rule.verdict") == F.col("verdict"))
+        .groupBy("rule")
+        .agg(F.count_distinct(_domain_tokens(F.col("tokens"))).alias("domains"))
+        .where(F.col("domains") >= min_domains)
     )
-    return stash(rules.join(redundant.select("tokens", "verdict"), ["tokens", "verdict"], "left_anti"))
+    return stash(rules.where(is_local).union(widespread.select("rule.*").select(rules.columns)))
 
 
 def rule_index(rules: DataFrame) -> DataFrame:
     """An inverted index, ``token`` to ``rules``. Each rule is posted once, under the token that fewest rules have."""
-    rule = F.struct("confidence", "support", "verdict", "tokens")
+    rule = F.struct("confidence", "support", "verdict", (-F.size("tokens")).alias("brevity"), "tokens")
     postings = rules.select(rule.alias("rule"), F.explode("tokens").alias("token"))
     return (
         postings.join(postings.groupBy("token").count(), "token")
@@ -145,14 +151,20 @@ def with_url_verdicts(pages: DataFrame, listed: Sequence[ListedRule], mined: Dat
     A listed rule that fits decides. Otherwise the mined rule decides that has all its tokens in the URL and the highest
     confidence, then support; a tie blocks. A URL that nothing fits is allowed, as null and malformed ones are.
     """
-    index = broadcast_if_small(stash(rule_index(mined)))
+    has_word = F.exists("tokens", lambda token: token.startswith(_WORD_TOKEN))
+    index = broadcast_if_small(stash(rule_index(mined.where(~has_word))))
     url, tokens, postings = F.col("url"), spare_name("tokens"), [spare_name(role) for role in ROLES]
-    rows = pages.withColumn(tokens, url_tokens(url))
+
+    # A URL has any number of words, so these are looked up apart from the pages.
+    worded = _with_fitting_rule(_with_all_tokens(pages.select("url")), mined.where(has_word))
+    by_word, best_by_word = spare_name("word"), stash(worded.groupBy("url").agg(F.max("rule").alias("rule")))
+    rows = with_match(pages, url, broadcast_if_small(best_by_word), by_word).withColumn(tokens, url_tokens(url))
     for position, posting in enumerate(postings):
         rows = with_match(rows, F.col(tokens)[position], index, posting)
 
     candidates = F.flatten(F.array_compact(F.array(*[F.col(posting)["rules"] for posting in postings])))
     best = F.array_max(F.filter(candidates, lambda rule: F.size(F.array_except(rule["tokens"], tokens)) == 0))
+    best = F.greatest(best, F.col(by_word)["rule"])
     by_list, by_mining = spare_name("listed"), spare_name("mined")
     rows = rows.withColumn(by_list, listed_rule(url, listed)).withColumn(by_mining, F.when(F.isnull(by_list), best))
     verdicts = {
@@ -163,4 +175,63 @@ def with_url_verdicts(pages: DataFrame, listed: Sequence[ListedRule], mined: Dat
         "mined_rule": F.array_join(F.col(by_mining)["tokens"], " "),
         "confidence": F.col(by_mining)["confidence"],
     }
-    return rows.withColumns(verdicts).drop(tokens, by_list, by_mining, *postings)
+    return rows.withColumns(verdicts).drop(tokens, by_word, by_list, by_mining, *postings)
+
+
+def _with_all_tokens(rows: DataFrame) -> DataFrame:
+    url = F.col("url")
+    return rows.withColumn("tokens", F.concat(F.array_compact(url_tokens(url)), url_words(url)))
+
+
+def _domain_tokens(tokens: Column) -> Column:
+    return F.filter(tokens, lambda token: token.rlike(_DOMAIN_TOKEN))
+
+
+def _names_a_domain(tokens: Column) -> Column:
+    return F.size(_domain_tokens(tokens)) == 2
+
+
+def _confident_rules(examples: DataFrame, min_support: float, min_confidence: float, min_examples: int) -> DataFrame:
+    """Every example gives one basket for each of its words and one for the empty word, each with all its other tokens.
+
+    So no basket is long, and a combination that has a word, if only the empty one, is counted once per example.
+    """
+    words = F.filter("tokens", lambda token: token.startswith(_WORD_TOKEN))
+    others = F.array_append(F.array_except("tokens", words), F.concat(F.lit(_VERDICT_TOKEN), "verdict"))
+    worded = examples.select(others.alias("others"), F.explode(F.array_append(words, _WORD_TOKEN)).alias("word"))
+    count, n_baskets = examples.agg(F.count("*"), F.sum(F.size(words) + 1)).first()
+    count, n_baskets = max(count, 1), n_baskets or 1
+    needed, consequent = max(math.ceil(min_support * count), min_examples), F.col("consequent")[0]
+    return (
+        FPGrowth(minSupport=min((needed - 0.5) / n_baskets, 1.0), minConfidence=min_confidence)
+        .fit(worded.select(F.array_append("others", F.col("word")).alias("items")))
+        .associationRules.where(consequent.startswith(_VERDICT_TOKEN) & F.lit(count >= needed))
+        .where(F.exists("antecedent", lambda token: token.startswith(_WORD_TOKEN)))
+        .select(
+            F.sort_array(F.array_remove("antecedent", _WORD_TOKEN)).alias("tokens"),
+            F.substr(consequent, F.lit(len(_VERDICT_TOKEN) + 1)).alias("verdict"),
+            "confidence",
+            (F.round(F.col("support") * n_baskets) / count).alias("support"),
+        )
+        .where(F.size("tokens") > 0)
+    )
+
+
+def _without_redundant(rules: DataFrame) -> DataFrame:
+    """A rule for one domain is held against others for that domain only, since a wider one may yet be dropped."""
+    tokens = F.col("tokens")
+    removable = F.when(_names_a_domain(tokens), F.array_except(tokens, _domain_tokens(tokens))).otherwise(tokens)
+    general = rules.select(tokens.alias("shorter"), "verdict", F.col("confidence").alias("without"))
+    redundant = (
+        rules.withColumn("shorter", F.explode(F.transform(removable, lambda token: F.array_remove(tokens, token))))
+        .join(general, ["shorter", "verdict"])
+        .where(F.col("without") >= F.col("confidence"))
+    )
+    return rules.join(redundant.select("tokens", "verdict"), ["tokens", "verdict"], "left_anti")
+
+
+def _with_fitting_rule(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each row once for every ``rule`` that asks for none but its ``tokens``."""
+    index = broadcast_if_small(stash(rule_index(rules)))
+    posted = rows.withColumn("token", F.explode_outer("tokens")).join(index, "token")
+    return posted.withColumn("rule", F.explode("rules")).where(F.size(F.array_except("rule.tokens", "tokens")) == 0)
