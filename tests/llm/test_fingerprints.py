@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, words_of
+from tests.support.compare import assert_same_rows
 from tillhouse.llm.fingerprints import (
     CELLS,
     paragraph_digests,
@@ -14,12 +15,19 @@ from tillhouse.llm.fingerprints import (
     with_fingerprint_difference,
     with_text_difference,
 )
+from tillhouse.llm.neighbours import with_next_text
+from tillhouse.llm.queries import compare_versions
 
 
 def paragraphs(text: str | None) -> Counter:
     return Counter(line for line in (text or "").split("\n") if words_of(line))
 
 
+def likeness(old: str | None, new: str | None) -> float:
+    a, b = paragraphs(old), paragraphs(new)
+    return (a & b).total() / (a | b).total() if a or b else 1
+
+
 def signed_digests(text: str | None) -> set[int]:
     return {(digest ^ 1 << 63) - (1 << 63) for digest in paragraph_digests((text or "").encode())}
 
@@ -43,9 +51,8 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(compared):
     for row in compared:
         old, new, found = signed_digests(row["text"]), signed_digests(row["new"]), row["difference"]
         assert (sorted(found["removed"]), sorted(found["added"])) == (sorted(old - new), sorted(new - old))
-        a, b = paragraphs(row["text"]), paragraphs(row["new"])
-        assert found["likeness"] == pytest.approx((a & b).total() / (a | b).total() if a or b else 1)
-        assert (row["fingerprint"] == row["new_fingerprint"]) == (a == b)
+        assert found["likeness"] == pytest.approx(likeness(row["text"], row["new"]))
+        assert (row["fingerprint"] == row["new_fingerprint"]) == (paragraphs(row["text"]) == paragraphs(row["new"]))
 
 
 def test_the_size_needed_follows_the_difference_and_not_the_texts(compared):
@@ -63,3 +70,16 @@ def test_null_fingerprints_and_empty_tables(spark):
     rows = with_fingerprint(documents(spark, ["a"], ids=[None])).withColumn("missing", F.lit(None).cast("string"))
     assert with_fingerprint_difference(rows, "fingerprint", "missing").first().difference.likeness is None
     assert with_text_difference(with_fingerprint(documents(spark, [])), "text", "text").collect() == []
+
+
+def test_each_text_is_compared_with_its_neighbour_although_ids_are_null_or_repeated(spark):
+    rng = random.Random(12)
+    ids = [rng.choice([None, 7, rng.randrange(500)]) for _ in range(200)]
+    docs = documents(spark, ["\n".join(rng.choices("abcé", k=rng.randrange(5))) for _ in ids], ids)
+    ordered = docs.orderBy(F.desc_nulls_last("doc_id"), F.xxhash64("text").desc()).collect()
+    expected = [
+        (row.doc_id, len(row.text), float(likeness(row.text, "a")), float(likeness(row.text, following.text)))
+        for row, following in zip(ordered, ordered[1:] + ordered)
+    ]
+    found = compare_versions(with_next_text(docs).withColumn("edited", F.lit("a")))
+    assert_same_rows(found.select("doc_id", "n_chars", "near_edited", "near_next"), expected)

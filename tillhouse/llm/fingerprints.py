@@ -30,7 +30,7 @@ _CELL = np.dtype([("count", "<i4"), ("checks", "<u4"), ("digests", "<u8")])
 def with_fingerprint(docs: DataFrame, name: str = "fingerprint", text: str = "text", cells: int = CELLS) -> DataFrame:
     """Add ``name``: the sketch of each whole text in Base64, 16 bytes a cell. Null is empty.
 
-    Texts with the same paragraphs, in any order, have the same fingerprint.
+    Texts with the same paragraphs, in any order, have the same fingerprint. An empty table stays empty.
     """
     _check_size(cells)
 

@@ -7,10 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.fingerprints import with_fingerprint, with_text_difference
 from tillhouse.llm.language_model import fit_language_model, with_language_scores
 from tillhouse.llm.line_dedup import remove_repeated_lines
 from tillhouse.llm.manifest import build_manifest, verify_documents
 from tillhouse.llm.mixing import repetition_rates, source_sizes, with_copies, with_cycling_weights
+from tillhouse.llm.neighbours import with_next_text
 from tillhouse.llm.pieces import with_sampled_pieces
 from tillhouse.llm.quality_classifier import fit_quality_classifier, with_quality_scores
 from tillhouse.llm.quality_rules import fit_quality_model, with_quality_verdicts
@@ -108,6 +110,29 @@ def simhash_groups(spark: SparkSession, data: str) -> DataFrame:
     return near_duplicate_groups(_texts(spark, data))
 
 
+def neighbouring_texts(spark: SparkSession, data: str) -> DataFrame:
+    """Each document's ``text`` with the ``next_text`` by descending id. Null is empty."""
+    return with_next_text(_texts(spark, data).fillna({"text": ""}))
+
+
+def compare_versions(rows: DataFrame) -> DataFrame:
+    """The fingerprints of each ``text`` and of its ``edited`` version, and its likeness to that and ``next_text``."""
+    rows = with_fingerprint(with_fingerprint(rows), "edited_fingerprint", "edited")
+    rows = with_text_difference(with_text_difference(rows, "text", "edited", "edit"), "text", "next_text", "to_next")
+    return rows.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
+        F.col("edit.likeness").alias("near_edited"),
+        F.col("to_next.likeness").alias("near_next"),
+        F.size("edit.removed").alias("paragraphs_removed"),
+        F.size("edit.added").alias("paragraphs_added"),
+        F.col("edit.cells").alias("cells_needed"),
+    )
+
+
 def sampled_pieces(spark: SparkSession, data: str, tokenizer_dir: str | None = None) -> DataFrame:
     """A sampled SentencePiece segmentation of each document, checked by decoding it again."""
     return with_sampled_pieces(_texts(spark, data), tokenizer_path(PIECE_MODEL_FILE, tokenizer_dir)).drop("text")
