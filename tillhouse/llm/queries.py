@@ -167,7 +167,9 @@ def whitened_embeddings(spark: SparkSession, data: str) -> DataFrame:
     rows = read_table(spark, data, "embeddings").withColumn("embedding", F.transform("embedding", fixed_point))
     model = fit_whitening(rows, n_components=WHITENED_COMPONENTS)
     whitened = with_whitened(rows.withColumn("deviation", _deviation(model)), model)
-    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+    # From a plain explode Spark would infer a filter, and whiten every vector a second time for it.
+    entries = whitened.select("vec_id", "deviation", F.posexplode_outer("whitened").alias("place", "whitened"))
+    return entries.dropna(subset="place").select(
         "vec_id",
         (F.col("place") + 1).alias("component"),
         F.lit(model.count).cast("long").alias("n"),
