@@ -66,5 +66,10 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_a_very_long_text_counts_whole(spark):
+    text = prose(random.Random(11), 200_000, 10**6)
+    assert near_duplicate_groups(documents(spark, [text])).first().fingerprint == f"{simhash(text):016x}"
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []

@@ -23,7 +23,7 @@ from tillhouse.llm.columns import document_key, spare_name
 from tillhouse.llm.tasks import Batches, Fields, map_batches, releasing_shuffles, text_function
 from tillhouse.llm.words import Words
 from tillhouse.operators.graphs import connected_components
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_rule, lookup
 from tillhouse.scratch import stash
 
 SHINGLE_WORDS = 3
@@ -43,7 +43,8 @@ def near_duplicate_groups(
     of the fingerprint is set if it is in more than half of the shingles' XXH64 hashes. Null and texts without words
     have fingerprint zero. Fingerprints that differ in at most ``radius`` bits are linked.
 
-    Rows are grouped by their texts alone, so ids may be null or repeated. ``max_bucket`` changes no result.
+    Rows are grouped by their texts alone, so ids may be null or repeated. An empty table gives no rows.
+    ``max_bucket`` changes no result.
     """
     rows = _with_groups(docs, F.col("doc_id"), shingle_words, radius, max_bucket)
     lowest = rows.groupBy("group").agg(F.min("document").alias("component_id"))
@@ -56,11 +57,20 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS, max_bucket: int = MAX_BUCKET
 ) -> DataFrame:
-    """Exactly one unchanged row of each group of :func:`near_duplicate_groups`: that with the lowest id, nulls last."""
+    """Exactly one unchanged row of each group of :func:`near_duplicate_groups`: that with the lowest id, nulls last.
+
+    Only the keys of the rows that go are joined to the texts, so these are not shuffled unless very many go.
+    """
     key = spare_name("document")
-    rows = _with_groups(docs, document_key(), shingle_words, radius, max_bucket)
-    winners = rows.groupBy("group").agg(F.min("document").alias(key))
-    return docs.withColumn(key, document_key()).dropDuplicates([key]).join(winners, key, "left_semi").drop(key)
+    rows = _with_groups(docs, document_key(), shingle_words, radius, max_bucket).groupBy("group", "document").count()
+    firsts = rows.groupBy("group").agg(F.min("document").alias("first"))
+    judged = lookup(rows, firsts, ["group"]).withColumn("stays", F.col("document") == F.col("first"))
+    concerned = stash(judged.where("NOT stays OR count > 1").select(F.col("document").alias(key), "stays"))
+    hint, keyed, repeated = broadcast_rule(concerned), docs.withColumn(key, document_key()), concerned.where("stays")
+    kept = keyed.join(hint(concerned), key, "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.union(keyed.join(hint(repeated), key, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def _with_groups(docs: DataFrame, identity: Column, shingle_words: int, radius: int, max_bucket: int) -> DataFrame:
