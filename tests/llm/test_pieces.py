@@ -66,6 +66,21 @@ def test_every_text_decodes_to_itself(spark, library):
     assert all(row["lossless"] and row["n_pieces"] == len(row["piece_ids"] or []) for row in rows)
 
 
+def test_long_unbroken_runs_are_drawn_as_they_would_be_by_steps_over_arrays(vocabulary, monkeypatch):
+    def drawn(length: int) -> list[list[int]]:
+        bases = "".join(random.Random(3).choices("acgt", k=length))
+        texts = pa.array(["-" * length, bases, "ня" * (length // 9), "a b"])
+        sizes, ids = vocabulary.sample(texts, np.arange(4, dtype=np.uint64), 0.5)
+        assert vocabulary.spell(sizes, ids).cast(pa.string()) == texts
+        return [sizes.tolist(), ids.tolist()]
+
+    drawn(300_000)
+    singly = drawn(20_000)
+    monkeypatch.setattr("tillhouse.llm.piece_lattice._DEEPEST_ARRAY_STEP", 10**9)
+    monkeypatch.setattr("tillhouse.llm.piece_lattice._FEWEST_WALKS_IN_STEP", 1)
+    assert drawn(20_000) == singly
+
+
 def test_bytes_that_are_not_utf8_come_back_too(vocabulary):
     # The damaged bytes are made up for the test.
     texts = pa.array([random.Random(size).randbytes(size) for size in range(200)])

@@ -10,6 +10,7 @@ mostly words, so the forward pass runs once for each distinct unit and only the
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,9 @@ from tillhouse.llm.arrays import GOLDEN_GAMMA, cut_bytes, offsets_of, owners_of,
 SPACE_MARK = "▁"
 
 _BYTES_PER_LATTICE = 2 << 20
+# A step over arrays costs as much as a dozen nodes taken singly, and so is wasted on the few units that are very long.
+_DEEPEST_ARRAY_STEP = 8192
+_FEWEST_WALKS_IN_STEP = 16
 
 
 class _Lattice(NamedTuple):
@@ -164,7 +168,10 @@ class PieceVocabulary:
             source[slots], piece[slots] = node_before[last - extra_bytes], pieces
 
         log_weights, log_sums, chance = alpha * self.log_probabilities, np.zeros(len(data) + 1), np.empty(len(piece))
-        for start, stop in zip(depth_starts, depth_starts[1:]):
+        steps = np.append(depth_starts[:-1][: _DEEPEST_ARRAY_STEP + 1], depth_starts[-1])
+        for depth, (start, stop) in enumerate(zip(steps, steps[1:])):
+            if depth == _DEEPEST_ARRAY_STEP:
+                _sum_paths_singly(range(start, stop), first_edge, source, log_weights[piece], log_sums)
             into = slice(first_edge[start], first_edge[stop])
             node_of, firsts = owners_of(n_edges[start:stop]), first_edge[start:stop] - first_edge[start]
             paths = log_sums[source[into]] + log_weights[piece[into]]
@@ -187,9 +194,8 @@ class PieceVocabulary:
         self, lattice: _Lattice, nodes: np.ndarray, ends: np.ndarray, streams: np.ndarray, piece_ending_at: np.ndarray
     ) -> None:
         """Walk all occurrences of the units back to their beginnings in step, and note the pieces taken."""
-        while len(nodes):
-            draws = (scramble(streams + ends.view(np.uint64) * GOLDEN_GAMMA) >> np.uint64(11)) * 2.0**-53
-            edge = lattice.first_edge[nodes]
+        while len(nodes) >= _FEWEST_WALKS_IN_STEP:
+            draws, edge = _draws(streams, ends), lattice.first_edge[nodes]
             beyond = np.flatnonzero(draws >= lattice.chance_so_far[edge])
             while len(beyond):
                 edge[beyond] += 1
@@ -198,3 +204,29 @@ class PieceVocabulary:
             nodes = lattice.source[edge]
             goes_on = np.flatnonzero(nodes)
             nodes, ends, streams = nodes[goes_on], (ends - self._lengths[pieces])[goes_on], streams[goes_on]
+
+        _, first_edge, source, piece, chance_so_far, lengths = map(memoryview, (*lattice, self._lengths))
+        for node, end, stream in zip(nodes.tolist(), ends.tolist(), streams):
+            first = end + 1
+            while node:
+                if end < first:
+                    first = max(end - _DEEPEST_ARRAY_STEP, 0)
+                    draws = memoryview(_draws(stream, np.arange(first, end + 1)))
+                edge = first_edge[node]
+                while draws[end - first] >= chance_so_far[edge]:
+                    edge += 1
+                piece_ending_at[end] = piece[edge]
+                node, end = source[edge], end - lengths[piece[edge]]
+
+
+def _draws(streams: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return (scramble(streams + ends.view(np.uint64) * GOLDEN_GAMMA) >> np.uint64(11)) * 2.0**-53
+
+
+def _sum_paths_singly(nodes: range, *arrays: np.ndarray) -> None:
+    """Fill in the log sums of nodes of many depths, after which one step over arrays gives all their edges' chances."""
+    first_edge, source, log_weights, log_sums = map(memoryview, arrays)
+    for node in nodes:
+        paths = [log_sums[source[edge]] + log_weights[edge] for edge in range(first_edge[node], first_edge[node + 1])]
+        heaviest = max(paths, default=-math.inf)
+        log_sums[node] = heaviest + math.log(sum([math.exp(path - heaviest) for path in paths]) or 1)
