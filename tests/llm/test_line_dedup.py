@@ -58,6 +58,7 @@ def test_a_long_line_with_one_word_replaced_added_or_dropped_is_a_repeat(spark):
     docs = documents(spark, [line, *repeats, *others])
     for remove in (remove_repeated_lines, without_repeated_lines):
         assert [row["text"] for row in by_id(remove(docs))] == [line, *[""] * len(repeats), *others]
+    assert [row["doc_id"] for row in by_id(without_repeated_lines(docs, min_words=2, min_words_left=3))] == [0, 5, 6]
 
 
 @pytest.mark.parametrize("edits", [1, 2])

@@ -36,10 +36,10 @@ _VARIANTS_PER_BATCH = 200_000
 _Encoder = Callable[[pa.Array], Iterable[np.ndarray]]
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = MIN_WORDS) -> DataFrame:
     """Remove from ``text`` every line that lies within ``max_edits`` of an earlier line anywhere in ``docs``.
 
-    Lines end at LF. An edit inserts, deletes or replaces one code point. A line of at least ``MIN_WORDS`` words is also
+    Lines end at LF. An edit inserts, deletes or replaces one code point. A line of at least ``min_words`` words is also
     removed if as many edits of whole words lead to an earlier line, whatever white space parts them. With a
     ``max_edits`` of 0, only equal lines are repeats.
 
@@ -48,33 +48,42 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     ``n_removed``.
 
     Every row is returned, even if it loses all its lines. A null text stays null. Rows equal in id and text are one
-    document and get the same result. A line of length n that may have a neighbour costs ``(2n) ** max_edits`` keys.
+    document and get the same result. An empty table stays empty. A line of length n that may have a neighbour costs
+    ``(2n) ** max_edits`` keys.
     """
-    return _rebuilt(docs, _staying_lines(docs, max_edits), ["text", "n_lines", "n_removed"])
+    return _rebuilt(docs, _staying_lines(docs, max_edits, min_words), ["text", "n_lines", "n_removed"])
 
 
-def without_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
-    """As :func:`remove_repeated_lines`, but it changes ``text`` only and adds no column."""
-    return _rebuilt(docs, _staying_lines(docs, max_edits), ["text"])
+def without_repeated_lines(
+    docs: DataFrame, max_edits: int = 1, min_words: int = MIN_WORDS, min_words_left: int = 0
+) -> DataFrame:
+    """As :func:`remove_repeated_lines`, but it changes ``text`` only and adds no column.
+
+    A document that loses lines and is left with fewer than ``min_words_left`` words is dropped.
+    """
+    size = spare_name("size")
+    rows = _rebuilt(docs.withColumn(size, F.octet_length("text")), _staying_lines(docs, max_edits, min_words), ["text"])
+    is_whole = F.octet_length("text").eqNullSafe(F.col(size))
+    return rows.where(is_whole | (word_count("text") >= min_words_left)).drop(size)
 
 
-def _staying_lines(docs: DataFrame, max_edits: int) -> DataFrame:
+def _staying_lines(docs: DataFrame, max_edits: int, min_words: int) -> DataFrame:
     """The ``line_nos`` with a word that stay in each ``document``."""
-    if max_edits < 0:
-        raise ValueError("max_edits must not be negative")
+    if not 0 <= max_edits < min_words:
+        raise ValueError("max_edits must not be negative, and min_words must exceed it")
     texts = docs.select(document_key().alias("document"), "text")
     with releasing_shuffles(docs.sparkSession):
-        firsts = stash(_first_occurrences(texts, max_edits))
+        firsts = stash(_first_occurrences(texts, max_edits, min_words))
         sharing = _sharing_an_anchor(firsts, ["anchors", "word_anchors"], max_edits)
         suspects = stash(_lines_at(texts, sharing))
         near_repeats = _code_point_repeats(suspects, max_edits)
         if max_edits:
-            near_repeats = near_repeats.union(_word_repeats(suspects, max_edits))
+            near_repeats = near_repeats.union(_word_repeats(suspects, max_edits, min_words))
         staying = firsts.select("place").join(near_repeats, "place", "left_anti")
         return stash(_by_document(staying))
 
 
-def _first_occurrences(texts: DataFrame, max_edits: int) -> DataFrame:
+def _first_occurrences(texts: DataFrame, max_edits: int, min_words: int) -> DataFrame:
     """The earliest ``place`` of each distinct line, and its anchors. Lines are shuffled as 128-bit hashes.
 
     One edit of a code point touches at most one word of the line that has fewer. With that bound, ``word_anchors``
@@ -89,8 +98,8 @@ def _first_occurrences(texts: DataFrame, max_edits: int) -> DataFrame:
     anchors = _anchors(line, F.col("length"), max_edits, F.substring)
     occurrence = F.struct(
         F.struct("document", "line_no").alias("place"),
-        (anchors if max_edits > 1 else F.when(n_words < MIN_WORDS, anchors)).alias("anchors"),
-        F.when(n_words >= MIN_WORDS - max_edits, _anchors(words, n_words, max_edits, _some_of)).alias("word_anchors"),
+        (anchors if max_edits > 1 else F.when(n_words < min_words, anchors)).alias("anchors"),
+        F.when(n_words >= min_words - max_edits, _anchors(words, n_words, max_edits, _some_of)).alias("word_anchors"),
     )
     return (
         measured.select(*digest, occurrence.alias("occurrence"))
@@ -167,14 +176,14 @@ def _code_point_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     return _verified(joined, lines, lambda later, earlier: within_edits(later, earlier, max_edits))
 
 
-def _word_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
-    """The places of those ``lines`` of at least ``MIN_WORDS`` that lie within ``max_edits`` words of an earlier one."""
+def _word_repeats(lines: DataFrame, max_edits: int, min_words: int) -> DataFrame:
+    """The places of those ``lines`` of at least ``min_words`` that lie within ``max_edits`` words of an earlier one."""
 
     def is_near(later: str, earlier: str) -> bool:
         words = re.findall(WORD, later)
-        return len(words) >= MIN_WORDS and within_edits(words, re.findall(WORD, earlier), max_edits)
+        return len(words) >= min_words and within_edits(words, re.findall(WORD, earlier), max_edits)
 
-    variants = _variants(lines.where(word_count("line") >= MIN_WORDS - max_edits), _word_hashes_of, max_edits)
+    variants = _variants(lines.where(word_count("line") >= min_words - max_edits), _word_hashes_of, max_edits)
     # Any word can fill a gap, so the variant of a form letter is hot, and a window would bring it into one task.
     shared = (
         variants.groupBy("variant")
