@@ -58,6 +58,11 @@ def test_ceilings_hold_when_the_volume_is_out_of_reach(spark):
     assert mix(documents(spark, ["x"] * 3, ids=[None, None, 1], source=["a", "a", "unknown"]), rates).count() == 6
 
 
+def test_a_very_long_text_counts_whole(spark):
+    docs = documents(spark, ["word " * 2_000_000], source=["books"])
+    assert with_copies(docs, mixing_rates(docs)).select("size", "target").collect() == [(2_000_000, 3_000_000)]
+
+
 def test_no_documents_give_no_rows(spark):
     nothing = documents(spark, [], source=[])
     assert with_copies(nothing, mixing_rates(nothing)).collect() == []

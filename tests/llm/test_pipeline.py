@@ -28,6 +28,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     texts = dict(enumerate(f"{body}\n{FOOTER}{'.' * (index % 2)}" for index, body in enumerate(bodies)))
     texts |= {300 + index: junk(rng, 90) for index in range(60)}
     texts |= {400: texts[1], 401: bodies[2].replace(" ", "  ", 5), None: bodies[3]} | dict(enumerate(ODD_TEXTS, 500))
+    texts[402] = texts[4].split("\n")[0].replace(" ", "\n", 41).replace("\n", " ", 40)
     docs = [
         {"doc_id": doc_id, "text": text, "source": rng.choice(["a", "b", None]), **dict.fromkeys(CLASHING, "own")}
         for doc_id, text in texts.items()
@@ -40,15 +41,33 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert all(stage.columns == [*COLUMNS, *CLASHING] for stage in stages)
     good, short, unique, mixed = map(by_id, stages)
 
-    assert Counter(row["doc_id"] for row in good) == Counter([*range(300), 5, 400, 401, None])
+    assert Counter(row["doc_id"] for row in good) == Counter([*range(300), 5, 400, 401, 402, None])
     assert [row["text"] for row in short[:3]] == [texts[0], *bodies[1:3]]
-    assert len(short) == len(good) and all(row["n_chars"] == len(row["text"]) for row in short)
-    assert [row["doc_id"] for row in unique if row["text"]] == list(range(300))
+    assert Counter(row["doc_id"] for row in short) == Counter([*range(300), 5, 402])
+    assert all(row["n_chars"] == len(row["text"]) and len(words_of(row["text"])) >= 50 for row in short)
+    assert [row["doc_id"] for row in unique] == list(range(300))
     volume = [sum(len(words_of(row["text"])) for row in rows) for rows in (unique, mixed)]
     assert volume[1] / volume[0] == pytest.approx(1.5, abs=0.1)
     library = SentencePieceProcessor(model_file=tokenizer_path(PIECE_MODEL_FILE))
     assert [library.decode(row["piece_ids"]) or "" for row in encoded] == [row["text"] for row in mixed]
     assert all(row[name] == "own" for row in encoded for name in CLASHING)
+    assert len({tuple(row["piece_ids"]) for row in encoded}) == len(encoded) > len(unique)
+
+
+def test_each_stage_alone_takes_odd_rows(spark, tmp_path):
+    texts = [*ODD_TEXTS, prose(random.Random(15), 60_000, 50_000).replace("\n", " ")]
+    rows = [{"doc_id": number, "text": text, **dict.fromkeys(CLASHING, "own")} for number, text in enumerate(texts)]
+    data = write_inputs(tmp_path, [*rows, rows[10], {"text": "no id"}], [{"doc_id": None, "quality": None}])
+    docs = spark.read.parquet(f"{data}/documents.parquet")
+    good, short, unique, mixed, encoded = (by_id(stage(spark, docs, data)) for _, stage in corpus_pipeline.STAGES)
+
+    given = by_id(docs)
+    assert good == given[10:12] and unique == [given[0], *given[3:11], given[12]]
+    assert [row["text"] for row in short] == [row["text"] for row in given if row["doc_id"] != 5]
+    assert all(given.count(row) <= mixed.count(row) <= 2 * given.count(row) for row in given)
+    library = SentencePieceProcessor(model_file=tokenizer_path(PIECE_MODEL_FILE))
+    assert [row["piece_ids"] for row in encoded[:2]] == [None, []] and encoded[10] != encoded[11]
+    assert [library.decode(row["piece_ids"]) for row in encoded[2:]] == [row["text"] for row in given[2:]]
 
 
 def test_an_interrupted_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):

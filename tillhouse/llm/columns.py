@@ -41,3 +41,17 @@ def with_match(rows: DataFrame, key: Column, table: DataFrame, name: str) -> Dat
     table_key = spare_name("key")
     packed = table.select(F.col(table.columns[0]).alias(table_key), F.struct(*table.columns[1:]).alias(name))
     return rows.join(packed, key.eqNullSafe(F.col(table_key)), "left").drop(table_key)
+
+
+def repeated(rows: DataFrame, count: str) -> DataFrame:
+    """Each row as often as its ``count``, at least 1, says. That column then numbers the copies from 0."""
+    first, step = spare_name("first"), 10_000
+    # In two steps, so that no array is long.
+    begun = rows.withColumn(first, F.explode(F.sequence(F.lit(0), F.col(count) - 1, F.lit(step))))
+    return begun.withColumn(count, F.explode(F.sequence(first, F.least(F.col(first) + step, count) - 1))).drop(first)
+
+
+def with_copy_numbers(rows: DataFrame, name: str) -> DataFrame:
+    """Add ``name``, which numbers equal rows from 0. They are counted first, and so shuffled as one."""
+    counted = rows.select(F.struct("*").alias("row")).groupBy("row").count()
+    return repeated(counted.select("row.*", F.col("count").alias(name)), name)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import save_table
 from tillhouse.llm.arrays import as_bytes
-from tillhouse.llm.columns import with_match
+from tillhouse.llm.columns import repeated, with_match
 from tillhouse.llm.midstates import PROOF, MidstateTree
 from tillhouse.llm.tasks import Batches, map_batches
 from tillhouse.operators.ordered import nulls_last, with_position
@@ -143,7 +143,7 @@ def verify_documents(manifest: Manifest, docs: DataFrame) -> DataFrame:
     folded = map_batches(together, lambda batches: _fold_claims(batches, shape), _FOLDED)
     unknown = placed.where(F.col("position").isNull()).select("doc_id", "copies")
     root = F.lit(manifest.root).cast("string")
-    verdicts = _repeated(folded.unionByName(unknown, allowMissingColumns=True))
+    verdicts = repeated(folded.unionByName(unknown, allowMissingColumns=True), "copies").drop("copies")
     return verdicts.withColumns({"root": root, "verified": (F.col("folded_root") == root).eqNullSafe(True)})
 
 
@@ -233,11 +233,3 @@ def _fold_claims(batches: Batches, shape: TreeShape) -> Batches:
                 }
                 given = {name: claims[name] for name in ("doc_id", "source")}
                 yield pa.record_batch({**given, **found, "copies": claims["copies"]})
-
-
-def _repeated(rows: DataFrame) -> DataFrame:
-    """Each row as often as its ``copies`` says, in two steps so that no array is long."""
-    step, copies = 10_000, F.col("copies")
-    begun = rows.withColumn("done", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(step))))
-    more = F.array_repeat(F.lit(0), F.least(copies - F.col("done"), F.lit(step)).cast("int"))
-    return begun.withColumn("copies", F.explode(more)).drop("done", "copies")

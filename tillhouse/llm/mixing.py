@@ -56,7 +56,7 @@ def with_copies(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
 
     ``copies`` is the whole part of the source's rate, plus one with a chance equal to its fraction. A hash of ``seed``,
     id and text decides, so reruns agree, and so do repeated rows. A null text has size 0, and a source that ``rates``
-    lacks is left out. ``taken`` is ``copies`` times ``size``.
+    lacks is left out. ``taken`` is ``copies`` times ``size``. An empty table stays empty.
     """
     source = spare_name("source")
     rows = with_match(docs, F.col("source"), broadcast_if_small(rates), source)

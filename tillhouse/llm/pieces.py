@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import as_strings, list_array
-from tillhouse.llm.columns import with_fields
+from tillhouse.llm.columns import spare_name, with_copy_numbers, with_fields
 from tillhouse.llm.piece_lattice import PieceVocabulary
 from tillhouse.llm.tasks import MIB, Fields, text_function
 
@@ -32,7 +32,7 @@ def with_sampled_pieces(
     text, so reruns agree, and so do repeated rows. Use another seed for each epoch.
 
     Texts are not normalized, and what no piece spells is encoded as bytes. A null text has null ids and no pieces, and
-    an empty one has no ids. The model file is read once, and travels with the tasks.
+    an empty one has no ids. An empty table stays empty. The model file is read once, and travels with the tasks.
     """
     model = Path(model_file).read_bytes()
 
@@ -46,6 +46,18 @@ def with_sampled_pieces(
     return with_fields(docs, encoding("text", F.xxhash64(F.lit(seed), *key)), ENCODING)
 
 
+def as_training_pieces(docs: DataFrame, model_file: str, seed: int = 0) -> DataFrame:
+    """As :func:`with_sampled_pieces`, but the ids take the place of the text, and each copy of a row has its own draw.
+
+    Since the text is then gone, ids that do not decode to it fail the job.
+    """
+    copy = spare_name("copy")
+    encoded = with_sampled_pieces(with_copy_numbers(docs, copy), model_file, seed=seed, key=("doc_id", copy))
+    failure = F.raise_error(F.concat_ws(" ", F.lit("the pieces do not spell document"), "doc_id"))
+    checked = F.when(F.col("lossless"), F.col("piece_ids")).otherwise(failure)
+    return encoded.withColumn("piece_ids", checked).drop("text", "lossless", copy)
+
+
 def with_decoded_text(rows: DataFrame, model_file: str, name: str = "text") -> DataFrame:
     """Add ``name``: the text that ``piece_ids`` spell, or null for null.
 

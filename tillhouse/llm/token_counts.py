@@ -40,7 +40,7 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str, chunk_chars: int = 3
 
     ``n_tokens`` is what the library gives without added special tokens, truncation or padding, whatever ``chunk_chars``
     and ``overlap`` are. Null is empty and has no tokens. The file is read once, and travels with the tasks. One that
-    ends in ``.model`` is for ``sentencepiece``, and any other for ``tokenizers``.
+    ends in ``.model`` is for ``sentencepiece``, and any other for ``tokenizers``. An empty table stays empty.
     """
     if min(chunk_chars, overlap) < 1:
         raise ValueError("chunk_chars and overlap must be positive")
