@@ -1,7 +1,8 @@
 """From raw documents to token ids for training: filter, remove repeats, mix the sources, and encode.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. All but the last return
-the columns that they were given.
+the columns that they were given, whatever their names; the last puts its own in place of those with the same name.
+Every stage works on whole texts of any length, and turns an empty table into an empty table.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.line_dedup import without_repeated_lines
 from tillhouse.llm.mixing import mix
-from tillhouse.llm.pieces import with_sampled_pieces
-from tillhouse.llm.quality_rules import fit_quality_model, keep_good_documents
+from tillhouse.llm.pieces import as_training_pieces
+from tillhouse.llm.quality_rules import Thresholds, fit_quality_model, keep_good_documents
 from tillhouse.llm.queries import PIECE_MODEL_FILE, mixing_rates, read_table, tokenizer_path
 from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.llm.tasks import releasing_shuffles
@@ -33,8 +34,12 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines and bring ``n_chars`` up to date. A document that loses all its lines stays, empty."""
-    return without_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Remove repeated lines, and the documents that this leaves too short for the quality rules.
+
+    ``n_chars`` is brought up to date. Null and empty texts lose nothing and so stay, as do repeated rows.
+    """
+    shortened = without_repeated_lines(docs, min_words_left=Thresholds().min_words)
+    return shortened.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +53,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by sampled piece ids, null by null, and check that they decode to it."""
-    return with_sampled_pieces(docs, tokenizer_path(PIECE_MODEL_FILE)).drop("text")
+    """Replace each text by piece ids that decode to it, and null by null. Every copy of a row is sampled anew."""
+    return as_training_pieces(docs, tokenizer_path(PIECE_MODEL_FILE))
 
 
 STAGES = [
