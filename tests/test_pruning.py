@@ -17,6 +17,7 @@ from tillhouse.jobs.loading import load_deliveries, stage_deliveries
 from tillhouse.layouts import ID
 from tillhouse.operators.audits import MAX_PUSHED_IDS, with_ids
 from tillhouse.operators.exports import selected_records, selection
+from tillhouse.plans import exports
 from tillhouse.sources.commits import Commit
 from tillhouse.sources.deliveries import DeliveryTable
 from tillhouse.sources.schemas import EXPORT_FILES, LEDGER
@@ -137,12 +138,26 @@ def test_a_large_source_is_written_by_many_tasks(spark, settings, tmp_path):
     assert max(size["count"] for size in sizes) < 10_000 < 20_000 < sum(size["count"] for size in sizes)
 
 
+def test_correcting_one_till_of_a_large_shop_rewrites_only_its_range_of_ids(spark, tmp_path):
+    def till(number: int, seq: int, records: int) -> dict:
+        lines = [line(number * 4096 + offset) for offset in range(1, records + 1)]
+        return delivery(seq, content(*lines), run_id=seq // 100, file_name=f"till {number}.txt")
+
+    warehouse = Warehouse(spark, tmp_path, partitioning=Partitioning(large_shops=["K1"]))
+    before = load_deliveries(warehouse, deliveries(spark, [*[till(n - 8, n, 3) for n in range(32)], day_of(2, 0, 50)]))
+    after = load_deliveries(Warehouse(spark, tmp_path), deliveries(spark, [till(5, 100, 1)]))
+    old, new = (set(view.read(FACTS).inputFiles()) for view in (before, after))
+    assert len(old) == len(new) == 17 and folders_of(new - old) == {"period=20250210/bucket=21"}
+    assert exports.items_by_source(spark, warehouse.root, "K1/MAIN", DAY).count() == 31 * 3 + 1
+
+
 @pytest.mark.parametrize("period", PERIODS)
 def test_filters_and_writes_agree_about_a_folder(spark, period):
     days = [date.min, date.max, *(date(2024, 12, 20) + timedelta(offset) for offset in range(80))]
     given = [{"day": day, "source": source} for day in [*days, None] for source in ("Касса", "Касса/1/2")]
     partitioning = Partitioning(period, buckets=1000)
-    rows = literal_table(spark, "day DATE, source STRING", given).withColumns(partitioning.columns("source", "day"))
+    rows = literal_table(spark, "day DATE, source STRING", given)
+    rows = rows.withColumns(partitioning.columns_for(F.col("source"), "day", F.lit(0)))
     assert_same_rows(rows.select(PERIOD), [(number,) for number in [*map(partitioning.period_of, days), 0] * 2])
     assert rows.select(BUCKET).distinct().count() == 1
 

@@ -148,7 +148,7 @@ def _report_options(report: Callable[..., DataFrame], options: Sequence[str]) ->
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     opening = TableFolder(spark, args.opening) if args.opening else None
-    chosen = {name: value for name in ("period", "buckets") if (value := getattr(args, name)) is not None}
+    chosen = {name: value for name in ("period", "buckets", "large_shops") if (value := getattr(args, name))}
     return Warehouse(spark, args.warehouse, opening, partitioning=Partitioning(**chosen) if chosen else None)
 
 
@@ -170,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--opening", help="a folder of Parquet tables that a new warehouse starts from")
     warehouse.add_argument("--period", choices=PERIODS, help="the span of a new warehouse's folders; a week by default")
     warehouse.add_argument("--buckets", type=int, help="its folders per period, among which the shops are dealt out")
+    warehouse.add_argument("--large-shop", dest="large_shops", action="append", help="a shop to divide by id ranges")
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument("--encoding", choices=ENCODINGS, default=ENCODINGS[0])
     files.add_argument("--comma-is-always-decimal", action="store_true", help="read 0,485 as a number")

@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.layouts import ID
+
 #: The first day of the period of ``transaction_date``, as the number yyyymmdd; 0 without a date.
 PERIOD = "period"
-#: A hash of the shop, so that a source, and a selector of either kind, has exactly one.
+#: A hash of the shop or, for a large shop, of the id's block. Either way it follows from a record's key.
 BUCKET = "bucket"
 PERIODS = ("day", "week", "month")
 
+_ID_BLOCK_BITS = 12
+
+
+def id_block() -> Column:
+    """The block of 4,096 ids in which a record's lies. Tills count their ids up, so a file touches few blocks."""
+    return F.shiftright(ID, _ID_BLOCK_BITS).alias("id_block")
+
 
 def period_sql(day: str, period: str) -> str:
     """SQL for the first day of a date's day, week or month, as the number yyyymmdd; 0 for null."""
@@ -27,14 +36,17 @@ class Partitioning:
     """The folders of the facts: one for each period and bucket of shops.
 
     A load writes every folder that it changes anew, so choose both such that a folder holds a few gigabytes at most.
+    Each of the ``large_shops`` gets as many buckets again for itself, among which its blocks of ids are dealt out.
     """
 
     period: str = "week"
     buckets: int = 16
+    large_shops: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if self.period not in PERIODS or self.buckets < 1:
             raise ValueError(f"the period must be one of {PERIODS}, and there must be a bucket")
+        object.__setattr__(self, "large_shops", tuple(self.large_shops))
 
     @classmethod
     def of(cls, records: DataFrame) -> Partitioning | None:
@@ -46,12 +58,17 @@ class Partitioning:
         """Note the partitioning on the bucket column, for the filters below."""
         return records.withMetadata(BUCKET, asdict(self))
 
-    def columns(self, source: str = "source_folder", day: str = "transaction_date") -> dict[str, Column]:
-        """The period and the bucket, from columns with a source or selector and a date."""
-        return {PERIOD: F.expr(period_sql(day, self.period)), BUCKET: self.bucket_of(F.col(source))}
+    def columns(self) -> dict[str, Column]:
+        """The period and the bucket of a record."""
+        return self.columns_for(F.col("source_folder"), "transaction_date", id_block())
 
-    def bucket_of(self, source: Column) -> Column:
-        return (F.crc32(F.substring_index(source, "/", 1)) % self.buckets).cast("int")
+    def columns_for(self, selector: Column, day: str, block: Column) -> dict[str, Column]:
+        """The same for a shop or source, a date and a block of ids."""
+        shop = F.substring_index(selector, "/", 1)
+        bucket = F.crc32(shop) % self.buckets
+        for rank, large_shop in enumerate(self.large_shops, 1):
+            bucket = F.when(shop == large_shop, rank * self.buckets + F.pmod(block, self.buckets)).otherwise(bucket)
+        return {PERIOD: F.expr(period_sql(day, self.period)), BUCKET: bucket.cast("int")}
 
     def period_of(self, day: date) -> int:
         first = day - timedelta({"day": 0, "week": day.weekday(), "month": day.day - 1}[self.period])
@@ -83,5 +100,7 @@ def in_folders_of(records: DataFrame, wanted: DataFrame, selector: str, day: str
     if partitioning is None:
         return records
     folder = F.col(PERIOD).cast("long") * partitioning.buckets + F.col(BUCKET)
-    folders = wanted.withColumns(partitioning.columns(selector, day)).agg(F.collect_set(folder)).first()[0]
-    return records.where(folder.isin(folders))
+    blocks = F.sequence(F.lit(1), F.lit(partitioning.buckets if partitioning.large_shops else 1))
+    placed = partitioning.columns_for(F.col(selector), day, F.col("block"))
+    folders = wanted.select(selector, day, F.explode(blocks).alias("block")).withColumns(placed)
+    return records.where(folder.isin(folders.agg(F.collect_set(folder)).first()[0]))

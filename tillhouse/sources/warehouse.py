@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import run_concurrently
 from tillhouse.errors import InvalidRequestError
 from tillhouse.file_format import TILL_FORMAT, FileFormat
-from tillhouse.functions.partitions import BUCKET, PERIOD, Partitioning
+from tillhouse.functions.partitions import BUCKET, PERIOD, Partitioning, id_block
 from tillhouse.functions.records import date_sql, leading_fields_sql
 from tillhouse.layouts import BY_RECORD, ID, LAYOUT_OF_TABLE
 from tillhouse.operators.changes import CHANGE_COLUMNS, is_write, near_keys
@@ -56,7 +56,6 @@ ID_BLOCKS = Table(
 
 _TAKEN_OVER = {LOAD_LEDGER: LEDGER, LIFECYCLE_EVENTS: STAGES}
 _PARTITIONING = "partitioning"
-_ID_BLOCK_BITS = 12
 # Every task generates its decoder anew, which takes as long as decoding thousands of records.
 _RECORDS_WORTH_A_TASK = 12_000
 
@@ -76,7 +75,7 @@ class WarehouseView(Tables):
     def partitioning(self) -> Partitioning:
         """The folders of the facts, which the first commit settles for good."""
         wanted, saved = self._warehouse.partitioning, self.commit.notes.get(_PARTITIONING)
-        if wanted and saved and asdict(wanted) != saved:
+        if wanted and saved and wanted != Partitioning(**saved):
             raise InvalidRequestError(f"{self.commit.root} is already partitioned by {saved}")
         return Partitioning(**saved) if saved else wanted or Partitioning()
 
@@ -194,7 +193,7 @@ class Update:
         state, buckets = self.after, [(bucket,) for bucket in extent.buckets]
         blocks, partitions = state.read(ID_BLOCKS, buckets), set(map(tuple, extent.filled))
         if state.commit.partitions(FACTS) - partitions:
-            touched = broadcast_within(_id_blocks(changes), extent.key_bytes)
+            touched = broadcast_within(_id_blocks(changes).distinct(), extent.key_bytes)
             suspects = _partitions_of(blocks.join(touched, ["source_folder", "id_block"], "left_semi")) - partitions
             partitions |= _partitions_of(changed(state.read(FACTS, suspects))) if suspects else set()
         stored, writes = state.read(FACTS, partitions), changes.where("is_write").withColumn("version", self._version)
@@ -284,7 +283,7 @@ def as_store(facts: DataFrame) -> Store:
 
 
 def _id_blocks(records: DataFrame) -> DataFrame:
-    return records.select("source_folder", F.shiftright(ID, _ID_BLOCK_BITS).alias("id_block"), PERIOD, BUCKET)
+    return records.select("source_folder", id_block(), PERIOD, BUCKET)
 
 
 def _partitions_of(rows: DataFrame) -> set[Partition]:
