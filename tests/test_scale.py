@@ -97,6 +97,20 @@ def test_a_hot_bonus_counter_is_settled_exactly_from_blocks_of_lots(spark, tmp_p
     assert_same_rows(balances, expected.bonus_liability(World(read_tables(data))))
 
 
+def test_a_hot_bonus_counter_whose_limits_never_bind_is_settled_by_sums_alone(spark, tmp_path, monkeypatch):
+    def movement(id_: int) -> dict:
+        day = date(2025, 2, 20) + timedelta(rng.randrange(8))
+        values = {"activation_date": "20.02.2025", "expiration_date": rng.choice(["28.02.2025", "04.03.2025", None])}
+        values |= dict.fromkeys(["bonus_amount", "payment_amount"], rng.randint(-9, 9))
+        values |= {"transaction_date": day, "transaction_time": rng.choice([None, "10:00:00"])}
+        return record(rng.choice([9, 9, 9, 33, 10, 32, 32]), id_, counter_code=max(1, id_ % 2 * id_ % 99), **values)
+
+    rng = random.Random(9)
+    monkeypatch.setattr("tillhouse.operators.bonus_lots._play", None)
+    data = write_tables(tmp_path, records=[movement(id_) for id_ in range(2000)])
+    assert_same_rows(loyalty.bonus_liability(spark, data), expected.bonus_liability(World(read_tables(data))))
+
+
 def test_the_change_feed_is_the_same_when_a_key_might_not_fit_in_a_task(spark, awkward, awkward_world, monkeypatch):
     monkeypatch.setattr(Batch, "most_commits_of_a_source", lambda _: 10**9)
     assert_same_rows(loads.record_change_history(spark, awkward), expected.record_change_history(awkward_world))

@@ -1,7 +1,8 @@
 """What each bonus counter has used, has lost to expiry and is still owed.
 
-Every credit is a *lot*, usable within a window of days, and every debit draws on the oldest usable lots. That has to be
-played through in order, yet one shop card may have a large share of all records. So Spark first shrinks the history:
+Every credit is a *lot*, usable within a window of days, and every debit draws on the oldest usable lots. If no window
+ever shuts a debit out, running sums settle the counter. Any other has to be played through in order, yet one shop card
+may have a large share of all records. So Spark first shrinks its history:
 
 - The same lots are usable all day, so a day's debits become two draws: their greatest lead over that day's usable
   credits, which older lots must cover, and the rest, which is always covered.
@@ -28,6 +29,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse import record_types as rt
+from tillhouse.functions.expressions import zero_if_null
 from tillhouse.functions.fields import parse_sql
 from tillhouse.functions.retail import TOTAL, has_type
 from tillhouse.layouts import Kind
@@ -51,9 +53,43 @@ def bonus_balances(others: DataFrame, today: date, block_bits: int = BLOCK_BITS)
 
     A shortfall is ``uncovered`` and never carried forward. ``block_bits`` changes no result.
     """
-    change, history = F.col("change"), _history(others, today)
-    sizes = history.groupBy("counter").agg(F.length(F.bin(F.max("position"))).alias("bits"))
-    lots = lookup(history.where(change >= 0), sizes, ["counter"]).withColumn("bits", _finer(block_bits))
+    history, bits = _history(others, today), F.length(F.bin(F.max("position"))).alias("bits")
+    history = stash(lookup(history, history.groupBy("counter").agg(bits, _limits_bind().alias("bound")), ["counter"]))
+    settled = _summed(history.where("NOT bound"), today), _played(history.where("bound"), today, block_bits)
+    return DataFrame.unionByName(*settled).select("counter.*", *[F.col(name).cast(TOTAL) for name in _AMOUNTS])
+
+
+def _limits_bind() -> Column:
+    """Whether one of a counter's debits may meet a lot that is not usable yet or no longer, as an aggregate."""
+    is_lot, debited_on = F.col("change") > 0, F.when(F.col("change") < 0, F.col("day"))
+    # Only debits of its own day or later can follow a lot that has a time.
+    waits = is_lot & ~(F.col("spell.timed") & (F.col("begins") <= F.col("day")))
+    too_early = F.max(F.when(waits, F.col("begins"))) > F.min(debited_on)
+    too_late = F.min(F.when(is_lot, F.col("ends"))) <= F.max(debited_on)
+    return (too_early | too_late).eqNullSafe(True)
+
+
+def _summed(history: DataFrame, today: date) -> DataFrame:
+    """The debits' greatest lead over the credits is what stays uncovered, and the rest uses up the first lots."""
+    change = F.col("change")
+    credit, uncovered = F.greatest(change, F.lit(0)), F.greatest(F.max("lead"), F.lit(0)).cast(TOTAL)
+    used = F.sum(credit - change).cast(TOTAL) - uncovered
+    leads = with_running_sum(history, ["counter"], ["position"], "lead", -change).groupBy("counter")
+    totals = stash(leads.agg(F.sum(credit).alias("credited"), used.alias("used"), uncovered.alias("uncovered")))
+
+    lots = with_running_sum(history.where(change > 0), ["counter"], ["position"], "so_far", change)
+    left = F.least(F.greatest(F.col("so_far") - F.col("used"), F.lit(0)), change).cast(TOTAL)
+    lapsed = lookup(lots.where(F.col("ends") <= _day_number(today)), totals, ["counter"])
+    return (
+        totals.join(lapsed.groupBy("counter").agg(F.sum(left).alias("expired")), "counter", "left")
+        .withColumns(zero_if_null("expired"))
+        .withColumn("outstanding", F.col("credited") - F.col("used") - F.col("expired"))
+    )
+
+
+def _played(history: DataFrame, today: date, block_bits: int) -> DataFrame:
+    change = F.col("change")
+    lots = history.where(change >= 0).withColumn("bits", _finer(block_bits))
     block = F.expr("shiftleft(shiftright(position, bits), bits)")
     columns = [f"counter {history.schema['counter'].dataType.simpleString()}", "unclear ARRAY<BIGINT>"]
     schema = StructType.fromDDL(", ".join([*columns, *(f"{name} {TOTAL}" for name in _AMOUNTS)]))
@@ -68,7 +104,7 @@ def bonus_balances(others: DataFrame, today: date, block_bits: int = BLOCK_BITS)
         settled.append(played.where(F.size("unclear") == 0))
         again = played.where(F.size("unclear") > 0).select("counter", "unclear")
         if again.isEmpty():
-            return reduce(DataFrame.union, settled).select("counter.*", *_AMOUNTS)
+            return reduce(DataFrame.union, settled).drop("unclear")
         bits = F.when(F.array_contains("unclear", block), _finer(block_bits)).otherwise(F.col("bits"))
         lots = stash(lookup(lots, again, ["counter"]).withColumn("bits", bits).drop("unclear"))
         draws = stash(matching(draws, again, "counter"))
