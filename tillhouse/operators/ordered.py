@@ -17,6 +17,8 @@ from pyspark.sql.types import ArrayType
 from tillhouse.scratch import stash
 
 ROWS_PER_SLICE = 1_000_000
+#: Bounds the sample and the boundaries. Beyond it slices grow, which changes no result.
+MAX_SLICES = 100_000
 _SAMPLES_PER_SLICE = 32
 
 SortKey = Sequence[str | Column]
@@ -40,7 +42,7 @@ def with_slice(rows: DataFrame, order: SortKey, rows_per_slice: int = ROWS_PER_S
     """
     places = rows.select(_packed(order).alias("place"))
     count = places.count()
-    wanted = max(count // rows_per_slice + 1, 2 * rows.sparkSession.sparkContext.defaultParallelism)
+    wanted = min(max(count // rows_per_slice + 1, 2 * rows.sparkSession.sparkContext.defaultParallelism), MAX_SLICES)
     fraction = min(1.0, wanted * _SAMPLES_PER_SLICE / max(count, 1))
     stride = max(1, round(count * fraction / wanted))
     ranked = places.sample(fraction, seed=0).withColumn("rank", F.row_number().over(Window.orderBy("place")))
