@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose
+from tests.llm.support import ODD_TEXTS, by_id, documents, plan_of, prose
 from tillhouse.frames import literal_table
 from tillhouse.llm.piece_lattice import PieceVocabulary
 from tillhouse.llm.pieces import with_decoded_text, with_sampled_pieces
@@ -59,6 +59,7 @@ def test_every_text_decodes_to_itself(spark, library):
     noise = ["".join(rng.choices(alphabet, k=60)) for _ in range(50)]
     texts = [*ODD_TEXTS, " lead", "trail  ", *noise, prose(rng, 500_000)]
     encoded = with_sampled_pieces(documents(spark, texts, piece_ids=texts), MODEL)
+    assert plan_of(encoded).count("ArrowEvalPython") == 1
     rows = by_id(with_decoded_text(encoded, MODEL, "decoded"))
     assert [row["decoded"] for row in rows] == texts
     assert [library.decode(row["piece_ids"]) for row in rows[2:]] == texts[2:]

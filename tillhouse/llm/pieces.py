@@ -15,12 +15,10 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import as_strings, list_array
 from tillhouse.llm.columns import spare_name, with_copy_numbers, with_fields
 from tillhouse.llm.piece_lattice import PieceVocabulary
-from tillhouse.llm.tasks import MIB, Fields, text_function
+from tillhouse.llm.tasks import Fields, text_function
 
 ENCODING = "piece_ids ARRAY<INT>, n_pieces BIGINT, lossless BOOLEAN"
 
-_SLICE_BYTES = 4 * MIB
-
 
 def with_sampled_pieces(
     docs: DataFrame, model_file: str, alpha: float = 0.5, seed: int = 0, key: Sequence[str] = ("doc_id",)
@@ -42,7 +40,7 @@ def with_sampled_pieces(
         lossless = pc.equal(vocabulary.spell(sizes, ids), texts.cast(pa.large_binary())).fill_null(True)
         return {"piece_ids": list_array(sizes, ids, texts.is_null()), "n_pieces": sizes, "lossless": lossless}
 
-    encoding = text_function(docs.sparkSession, encode, ENCODING, _SLICE_BYTES)
+    encoding = text_function(docs.sparkSession, encode, ENCODING, streamed=True)
     return with_fields(docs, encoding("text", F.xxhash64(F.lit(seed), *key)), ENCODING)
 
 

@@ -43,25 +43,34 @@ def text_slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
 
 
 def text_function(
-    spark: SparkSession, compute: Callable[..., Fields], schema: str, slice_bytes: int = MIB
+    spark: SparkSession, compute: Callable[..., Fields], schema: str, slice_bytes: int = MIB, streamed: bool = False
 ) -> Callable[..., Column]:
     """A column function that returns a struct with the fields of ``schema``.
 
     ``compute`` gets one Arrow array for each argument, the first being texts, and returns one array for each field.
+    A ``streamed`` function sends each slice's result back at once, which suits results that are larger than the texts.
+    Spark cannot run it in one worker together with others.
     """
     _supply_code(spark)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
-    def in_slices(*columns: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.struct(fields))]
+    def of_slices(columns: tuple[pa.Array, ...]) -> Iterator[pa.Array]:
         for rows in text_slices(columns[0], slice_bytes):
             values = compute(*[column[rows] for column in columns])
             arrays = [pa.array(values[field.name], field.type) for field in fields]
-            parts.append(pa.StructArray.from_arrays(arrays, fields=fields))
-        return pa.concat_arrays(parts)
+            yield pa.StructArray.from_arrays(arrays, fields=fields)
 
-    return F.arrow_udf(in_slices, struct)
+    def of_batch(*columns: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array([], pa.struct(fields)), *of_slices(columns)])
+
+    def of_batches(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from of_slices(batch if isinstance(batch, tuple) else (batch,))
+        # The worker outlives the task, and would otherwise keep its largest batch's memory through later stages.
+        pa.default_memory_pool().release_unused()
+
+    return F.arrow_udf(of_batches if streamed else of_batch, struct)
 
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
