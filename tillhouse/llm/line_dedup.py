@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.expressions import evaluate_once
 from tillhouse.llm.arrays import as_strings, code_points, offsets_of, scramble
 from tillhouse.llm.columns import document_key, spare_name, with_match
 from tillhouse.llm.tasks import MIB, Batches, Fields, map_batches, releasing_shuffles, text_function, text_slices
@@ -64,7 +65,8 @@ def without_repeated_lines(
     size = spare_name("size")
     rows = _rebuilt(docs.withColumn(size, F.octet_length("text")), _staying_lines(docs, max_edits, min_words), ["text"])
     is_whole = F.octet_length("text").eqNullSafe(F.col(size))
-    return rows.where(is_whole | (word_count("text") >= min_words_left)).drop(size)
+    rebuilt = rows.withColumn("text", evaluate_once(F.col("text")))
+    return rebuilt.where(is_whole | (word_count("text") >= min_words_left)).drop(size)
 
 
 def _staying_lines(docs: DataFrame, max_edits: int, min_words: int) -> DataFrame:
