@@ -13,7 +13,7 @@ from tests.support.tables import DAY, SCHEMAS, content, delivery, line, record,
 from tillhouse.frames import literal_table
 from tillhouse.jobs.manual import load_paths, repair_column
 from tillhouse.layouts import ID, RECORD_KEY
-from tillhouse.sources.schemas import DELIVERY_LOG, Table
+from tillhouse.sources.schemas import DELIVERY_LOG, LEDGER, Table
 from tillhouse.sources.tables import TableFolder
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import operations, payments, revenue, runner, sessions
@@ -136,6 +136,8 @@ def test_landing_files_with_work_by_hand_and_one_late_marker_after_another(spark
 
     in_ledger = {row.remote_path for row in view.load_ledger.collect()}
     assert in_ledger == {"/response/K1/MAIN/c.txt", "/response/K2/MAIN/a.txt"}
+    set_back = view.replaced_since(LEDGER, 1).select("remote_path")
+    assert_same_rows(set_back, [(f"/response/K1/MAIN/{name}.txt",) for name in ("a", "_b", "c")])
     assert view.read(DELIVERY_LOG).where("source_folder = 'K2/MAIN' AND version > 1").isEmpty()
     assert_same_rows(
         read_source_status(view).drop("stored_chars"),

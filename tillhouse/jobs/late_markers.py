@@ -8,6 +8,7 @@ touched, and work done by hand stays.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,27 +50,16 @@ def stage_reload(
     file_format: FileFormat,
 ) -> None:
     """Set ``sources`` back to a version, and handle their files since again, heeding the markers that ``arrived``."""
-    now, spark = update.before, update.warehouse.spark
+    now = update.before
 
     def own(rows: DataFrame) -> DataFrame:
         return rows.join(sources, "source_folder", "left_semi")
 
-    def delete(table: Table, keys: DataFrame) -> Callable[[], None]:
-        return lambda: update.merge(table, literal_table(spark, table.schema), keys)
-
     runs = F.collect_set(F.struct("run_id", "requested_date"))
     files, found = observed(materialize, own(now.written_since(DELIVERY_LOG, version)), runs=runs)
     present = stash(own(now.written_since(FACTS, version)))
-    written = files.select(logical_key().alias("logical_key"), "version")
-    former_entries = now.replaced_since(LEDGER, version).join(written, "logical_key", "left_semi")
-    set_back = [
-        lambda: update.put(own(now.replaced_since(FACTS, version)), deleted=present),
-        lambda: update.merge(LEDGER, former_entries, written),
-        delete(STAGES, written),
-        delete(QUARANTINE, written),
-        delete(DELIVERY_LOG, files.select("run_id", "delivery_seq", "file_name")),
-    ]
-    run_concurrently(spark, set_back)
+    restore_facts = partial(update.put, own(now.replaced_since(FACTS, version)), deleted=present)
+    run_concurrently(update.warehouse.spark, [restore_facts, *_forgetting(update, files, version)])
 
     history = deliveries_of([Run(*run) for run in found.runs])
     logged = now.read(DELIVERY_LOG, [(run_id,) for run_id, _ in found.runs]).select(FILE_IN_RUN)
@@ -80,3 +70,18 @@ def stage_reload(
     reloaded = own(update.after.written_since(FACTS, version)).select(*BY_RECORD, *LINEAGE)
     from_same_line = join_equal(present.where(~F.col(BY_HAND)), reloaded, "left_semi")
     update.put(from_same_line.union(present.where(BY_HAND)))
+
+
+def _forgetting(update: Update, files: DataFrame, version: int) -> list[Callable[[], None]]:
+    """Jobs that set the loader's own tables back to a version, for the logged ``files`` that came after it."""
+    now, written = update.before, files.select(logical_key().alias("logical_key"), "version")
+
+    def restore_ledger() -> None:
+        update.keep_replaced(LEDGER, join_equal(now.written_since(LEDGER, version), written, "left_semi"))
+        update.merge(LEDGER, now.replaced_since(LEDGER, version).join(written, "logical_key", "left_semi"), written)
+
+    def deleting(table: Table, keys: DataFrame) -> Callable[[], None]:
+        return partial(update.merge, table, literal_table(files.sparkSession, table.schema), keys)
+
+    logged = files.select("run_id", "delivery_seq", "file_name")
+    return [restore_ledger, deleting(STAGES, written), deleting(QUARANTINE, written), deleting(DELIVERY_LOG, logged)]
