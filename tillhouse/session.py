@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Spark's driver runs much code briefly, and the JIT compiler falls far behind if it inlines as deeply as by default.
+_JVM_OPTIONS = ["-XX:MaxInlineLevel=5", "-XX:InlineSmallCode=800", "-XX:FreqInlineSize=120"]
+# Without its native library, Hadoop starts a process for every local file and folder that it makes.
+_LINUX_JVM_OPTIONS = ["-Djdk.lang.Process.launchMechanism=VFORK", "-XX:+UseTransparentHugePages"]
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,10 +24,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.lightweightPlanChangeValidation": "false",
     # A commit names single partitions, and a job with a task for each of a few hundred costs more than it saves.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
-    # The driver runs much code briefly, and its JIT compiler falls far behind if it inlines as deeply as by default.
-    "spark.driver.defaultJavaOptions": (
-        "-XX:MaxInlineLevel=5 -XX:InlineSmallCode=800 -XX:FreqInlineSize=120 -XX:+UseTransparentHugePages"
-    ),
+    "spark.driver.defaultJavaOptions": " ".join(_JVM_OPTIONS + (_LINUX_JVM_OPTIONS if sys.platform == "linux" else [])),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
