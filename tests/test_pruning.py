@@ -52,7 +52,7 @@ def scanned(rows, metric: str) -> int:
 
 @pytest.fixture(scope="module")
 def chain(spark, tmp_path_factory) -> Warehouse:
-    warehouse = Warehouse(spark, tmp_path_factory.mktemp("chain"))
+    warehouse = Warehouse(spark, tmp_path_factory.mktemp("chain"), partitioning=Partitioning("week"))
     files = [day_of(source, week, week * SOURCES + source) for week in range(len(DAYS)) for source in range(SOURCES)]
     load_deliveries(warehouse, deliveries(spark, files))
     return warehouse
@@ -147,7 +147,7 @@ def test_correcting_one_till_of_a_large_shop_rewrites_only_its_range_of_ids(spar
     before = load_deliveries(warehouse, deliveries(spark, [*[till(n - 8, n, 3) for n in range(32)], day_of(2, 0, 50)]))
     after = load_deliveries(Warehouse(spark, tmp_path), deliveries(spark, [till(5, 100, 1)]))
     old, new = (set(view.read(FACTS).inputFiles()) for view in (before, after))
-    assert len(old) == len(new) == 17 and folders_of(new - old) == {"period=20250210/bucket=21"}
+    assert len(old) == len(new) == 17 and folders_of(new - old) == {"period=20250201/bucket=21"}
     assert exports.items_by_source(spark, warehouse.root, "K1/MAIN", DAY).count() == 31 * 3 + 1
 
 

@@ -148,10 +148,10 @@ def test_a_correction_rewrites_only_its_files_and_reads_stay_plain_scans(spark,
     rows = [row for file in on_disk for row in file.to_pylist()]
     assert_same_rows([(row[ID], row["transaction_date"]) for row in rows], dates.items())
     (untouched,) = set(before.tx_item.inputFiles()) & set(after.tx_item.inputFiles())
-    assert "period=20250106" in untouched
+    assert "period=20250101" in untouched
     plan = exports.items_since(spark, warehouse.root, date(2025, 3, 1))._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Join|Exchange|Aggregate|Union", plan)
-    assert re.search(r"PartitionFilters: [^]]*>= 20250224", plan)
+    assert re.search(r"PartitionFilters: [^]]*>= 20250301", plan)
 
 
 def test_changes_too_many_to_broadcast_give_the_same_store(spark, tmp_path, monkeypatch):

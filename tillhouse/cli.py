@@ -168,7 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", required=True, help="the warehouse's folder")
     warehouse.add_argument("--opening", help="a folder of Parquet tables that a new warehouse starts from")
-    warehouse.add_argument("--period", choices=PERIODS, help="the span of a new warehouse's folders; a week by default")
+    warehouse.add_argument("--period", choices=PERIODS, help="what a new warehouse's folders span; a month by default")
     warehouse.add_argument("--buckets", type=int, help="its folders per period, among which the shops are dealt out")
     warehouse.add_argument("--large-shop", dest="large_shops", action="append", help="a shop to divide by id ranges")
     files = argparse.ArgumentParser(add_help=False)

@@ -39,7 +39,7 @@ class Partitioning:
     Each of the ``large_shops`` gets as many buckets again for itself, among which its blocks of ids are dealt out.
     """
 
-    period: str = "week"
+    period: str = "month"
     buckets: int = 16
     large_shops: Sequence[str] = ()
 

@@ -190,12 +190,14 @@ class Update:
         def changed(rows: DataFrame) -> DataFrame:
             return narrow(rows).join(keys, BY_RECORD, "left_semi")
 
-        state, buckets = self.after, [(bucket,) for bucket in extent.buckets]
-        blocks, partitions = state.read(ID_BLOCKS, buckets), set(map(tuple, extent.filled))
-        if state.commit.partitions(FACTS) - partitions:
-            touched = broadcast_within(_id_blocks(changes).distinct(), extent.key_bytes)
-            suspects = _partitions_of(blocks.join(touched, ["source_folder", "id_block"], "left_semi")) - partitions
-            partitions |= _partitions_of(changed(state.read(FACTS, suspects))) if suspects else set()
+        state, filled = self.after, set(map(tuple, extent.filled))
+        buckets = {(bucket,) for bucket in extent.buckets}
+        suspects = {folder for folder in state.commit.partitions(FACTS) - filled if folder[1:] in buckets}
+        if suspects:
+            blocks = _id_blocks(changes).select("source_folder", "id_block").distinct()
+            near = state.read(ID_BLOCKS, buckets).join(broadcast_within(blocks, extent.key_bytes), blocks.columns)
+            suspects &= _partitions_of(near)
+        partitions = filled | (_partitions_of(changed(state.read(FACTS, suspects))) if suspects else set())
         stored, writes = state.read(FACTS, partitions), changes.where("is_write").withColumn("version", self._version)
 
         def write_facts() -> None:
@@ -203,7 +205,8 @@ class Update:
             self.attempt.overwrite(FACTS, as_facts(writes, extent.count).unionByName(staying), partitions)
 
         def write_blocks() -> None:
-            self.attempt.overwrite(ID_BLOCKS, blocks.union(_id_blocks(writes)).distinct(), buckets)
+            every_block = state.read(ID_BLOCKS, buckets).union(_id_blocks(writes))
+            self.attempt.overwrite(ID_BLOCKS, every_block.distinct(), buckets)
 
         jobs = [write_facts, write_blocks, lambda: self.keep_replaced(FACTS, changed(stored))]
         run_concurrently(self.warehouse.spark, jobs)
