@@ -57,7 +57,7 @@ ID_BLOCKS = Table(
 _TAKEN_OVER = {LOAD_LEDGER: LEDGER, LIFECYCLE_EVENTS: STAGES}
 _PARTITIONING = "partitioning"
 # Every task generates its decoder anew, which takes as long as decoding thousands of records.
-_RECORDS_WORTH_A_TASK = 12_000
+_RECORDS_WORTH_A_TASK = 25_000
 
 
 class WarehouseView(Tables):
@@ -202,7 +202,7 @@ class Update:
 
         def write_facts() -> None:
             staying = stored.join(keys, BY_RECORD, "left_anti")
-            self.attempt.overwrite(FACTS, as_facts(writes, extent.count).unionByName(staying), partitions)
+            self.attempt.overwrite(FACTS, staying.unionByName(as_facts(writes, extent.count)), partitions)
 
         def write_blocks() -> None:
             every_block = state.read(ID_BLOCKS, buckets).union(_id_blocks(writes))
