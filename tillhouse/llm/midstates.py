@@ -17,6 +17,7 @@ from tillhouse.llm.arrays import list_array
 
 #: The way from a node to the root: at each level, its siblings' digests on either side, concatenated.
 PROOF = "ARRAY<STRUCT<left: STRING, right: STRING>>"
+_STEP = pa.struct({"left": pa.string(), "right": pa.string()})
 
 
 class Slot(NamedTuple):
@@ -58,8 +59,7 @@ class MidstateTree:
 
     def proofs(self, positions: np.ndarray) -> pa.Array:
         """The proofs of the digests at some positions."""
-        paths, (_, *sides) = self._paths(positions), zip(*self._slots)
-        steps = pa.StructArray.from_arrays([pa.array(side, pa.string()) for side in sides], ["left", "right"])
+        paths, steps = self._paths(positions), pa.array([(slot.left, slot.right) for slot in self._slots], _STEP)
         return list_array(np.full(len(paths), paths.shape[1]), steps.take(paths.ravel()))
 
     def folded(self, positions: np.ndarray, replacements: Sequence[bytes]) -> list[bytes]:
