@@ -80,7 +80,7 @@ class PositionalStack(Stack):
     """A physical table with one column per position and kind, of which a row fills at most one per position.
 
     Layouts name a position differently but mostly agree about its kind. So all 50 fact tables take 64 columns, where
-    their names take over 200, and one projection decodes or formats them all.
+    their names would take 169, and one projection decodes or formats them all.
     """
 
     def column(self, field: Field) -> str:
