@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+import pickle
 import random
 import zlib
 from itertools import accumulate
@@ -9,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_table
@@ -71,6 +73,7 @@ def test_sequences_are_views_of_the_files_with_their_masks(spark, tmp_path):
     assert (np.flatnonzero(is_end[is_token]) + 1).tolist() == list(accumulate(map(len, expected)))
     assert sum((row.doc_ids.to_pylist() for row in rows), []) == list(range(200))
     assert sequences[-1].doc_ids[-1].as_py() == 199
+    assert [row.input_ids.tolist() for row in pickle.loads(pickle.dumps(sequences))] == ids.tolist()
     with pytest.raises(IndexError):
         sequences[len(sequences)]
 
@@ -88,6 +91,22 @@ def test_only_indexed_files_count_and_an_index_is_never_replaced(spark, tmp_path
         write_token_files(documents(spark, ["more"]), tokenizer_path(WORD_BPE_FILE), str(tmp_path), END)
 
 
+def test_a_file_cut_off_between_two_batches_is_noticed(spark, settings, tmp_path):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
+    docs = documents(spark, [prose(random.Random(seed), 30) for seed in range(40)])
+    write_token_files(docs, tokenizer_path(WORD_BPE_FILE), str(tmp_path), END, 16, n_files=1)
+    # Made up for the test: a copy of the file that stopped after its first batch.
+    (path,) = tmp_path.glob("*.arrows")
+    stream = pa.BufferReader(whole := path.read_bytes())
+    kept = len(pa.ipc.open_stream(stream).read_next_batch())
+    path.write_bytes(whole[: stream.tell()])
+
+    with pytest.raises(OSError, match=f"holds {kept} sequences instead of"):
+        TokenSequences(tmp_path)[0]
+    with pytest.raises(PythonException, match=f"holds {kept} sequences instead of"):
+        read_token_documents(spark, str(tmp_path)).collect()
+
+
 def test_the_sample_documents_have_the_checksums_of_their_ids(spark):
     docs = sorted((row["doc_id"], row["text"]) for row in sample_table("documents"))
     ids = [np.array([*own, END], "<u4") for own in library_ids(WORD_BPE_FILE, [text for _, text in docs])]

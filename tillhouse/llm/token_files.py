@@ -8,7 +8,8 @@ The documents' ids, each followed by an end id, are laid end to end and cut into
 - ``doc_ids``: the documents that end in the sequence.
 
 Fixed-size lists have no offsets and the files are not compressed, so a sequence is a plain range of a file's bytes.
-``index.json`` is written last. It names the files in order, and so leaves out what a failed task had begun.
+``index.json`` is written last. It names the files in order, and so leaves out what a failed task had begun. A stream has
+no footer, and one that was cut off between two batches looks whole, so readers hold each file against the index.
 """
 
 from __future__ import annotations
@@ -105,32 +106,38 @@ def read_token_documents(spark: SparkSession, folder: str, as_bytes: bool = Fals
     """The documents in token files: ``doc_id``, ``start`` (the ids before it), ``n_tokens`` and ``token_ids``.
 
     The end id counts and padding does not. With ``as_bytes``, the ids come as little-endian unsigned 32-bit integers in
-    one binary value, which costs Spark far less than an array.
+    one binary value, which costs Spark far less than an array. A file that has lost sequences fails the job.
     """
     place = Folder(spark, folder)
     root, files = place.uri, json.loads(place.read(INDEX_FILE))["files"]
     starts = accumulate((file["n_tokens"] for file in files), initial=0)
-    listed = [{"name": file["name"], "start": start} for file, start in zip(files, starts)]
+    listed = [{**file, "start": start} for file, start in zip(files, starts)]
 
     def read_files(batches: Batches) -> Batches:
         for file in chain.from_iterable(batch.to_pylist() for batch in batches):
             with open_root(root).open_input_stream(file["name"]) as stream:
-                yield from _documents(pa.ipc.open_stream(stream), file["start"], as_bytes)
+                yield from _documents(_all_sequences(stream, file), file["start"], as_bytes)
 
-    tasks = literal_table(spark, "name STRING, start BIGINT", listed).repartitionByRange(max(len(files), 1), "start")
+    tasks = literal_table(spark, f"{_FILE}, start BIGINT", listed).repartitionByRange(max(len(files), 1), "start")
     schema = f"doc_id BIGINT, start BIGINT, n_tokens BIGINT, token_ids {'BINARY' if as_bytes else 'ARRAY<BIGINT>'}"
     return map_batches(tasks, read_files, schema)
 
 
 class TokenSequences:
-    """The sequences of a mounted folder of token files, by number. Nothing is copied, and Spark need not run."""
+    """The sequences of a mounted folder of token files, by number. Nothing is copied, and Spark need not run.
+
+    It can be sent to a trainer's worker processes, each of which then maps the files for itself.
+    """
 
     def __init__(self, folder: str | Path) -> None:
         index = json.loads(Path(folder, INDEX_FILE).read_text())
         self.format = SequenceFormat(**index["format"])
-        self._paths = [str(Path(folder, file["name"])) for file in index["files"]]
-        self._firsts = list(accumulate((file["n_sequences"] for file in index["files"]), initial=0))
-        self._mapped = lru_cache(_MAPPED_FILES)(lambda path: pa.ipc.open_stream(pa.memory_map(path)).read_all())
+        self._folder, self._files = Path(folder).absolute(), index["files"]
+        self._firsts = list(accumulate((file["n_sequences"] for file in self._files), initial=0))
+        self._mapped = lru_cache(_MAPPED_FILES)(self._map)
+
+    def __reduce__(self) -> tuple:
+        return type(self), (self._folder,)
 
     def __len__(self) -> int:
         return self._firsts[-1]
@@ -138,10 +145,14 @@ class TokenSequences:
     def __getitem__(self, number: int) -> TokenSequence:
         number = range(len(self))[number]
         file = bisect_right(self._firsts, number) - 1
-        table, row = self._mapped(self._paths[file]), number - self._firsts[file]
+        table, row = self._mapped(file), number - self._firsts[file]
         ids, *others = [table[name][row].values for name in TokenSequence._fields]
         return TokenSequence(ids.to_numpy(zero_copy_only=True), *others)
 
+    def _map(self, number: int) -> pa.Table:
+        file = self._files[number]
+        return pa.Table.from_batches(_all_sequences(pa.memory_map(str(self._folder / file["name"])), file))
+
 
 class _Stretch(NamedTuple):
     """Consecutive ids, with the places of the end ids among them and the documents that end there."""
@@ -204,6 +215,16 @@ def _write_file(batches: Batches, root: str) -> Batches:
     yield pa.RecordBatch.from_pylist([file])
 
 
+def _all_sequences(stream: pa.NativeFile, file: dict) -> Batches:
+    """The batches of a file, which must hold as many sequences as its entry in the index says."""
+    found = 0
+    for batch in pa.ipc.open_stream(stream):
+        found += len(batch)
+        yield batch
+    if found != file["n_sequences"]:
+        raise OSError(f"{file['name']} holds {found} sequences instead of {file['n_sequences']}")
+
+
 def _documents(batches: Batches, start: int, as_bytes: bool) -> Batches:
     """Cut the sequences of one file into documents again. ``start`` is the number of ids in all earlier files."""
     unfinished = []
