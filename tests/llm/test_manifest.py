@@ -2,7 +2,8 @@ from __future__ import annotations
 
 import hashlib
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from tests.llm.support import ODD_TEXTS, prose
 from tests.support.compare import assert_same_rows
 from tillhouse.frames import literal_table
-from tillhouse.llm.manifest import TreeShape, build_manifest, load_manifest, verify_documents
+from tillhouse.llm.manifest import TreeShape, build_manifest, changes_between, load_manifest, verify_documents
 from tillhouse.llm.midstates import MidstateTree, Slot, fold
 from tillhouse.llm.queries import MANIFEST_COLUMNS, audit_copy
 
@@ -122,7 +123,28 @@ def test_a_stored_manifest_verifies_repeated_and_null_ids_and_no_strangers(spark
         build_manifest(later, MANIFEST_COLUMNS, out=str(tmp_path))
 
 
+def test_two_manifests_tell_what_was_added_removed_and_edited(spark):
+    def only_in(docs: list[dict], others: list[dict]) -> Counter:
+        own, other = (Counter((doc["source"], doc["doc_id"], leaf_of(doc)) for doc in rows) for rows in (docs, others))
+        return Counter(leaf[:2] for leaf in (own - other).elements())
+
+    old = [*corpus({"same": 9, "gone": 2, None: 6, "hot": 30}), {"doc_id": None, "source": "hot"}]
+    arrivals = [{**old[11], "source": "moved"}, old[20], old[20], {"doc_id": None, "source": "hot", "text": ""}]
+    new = [*old[:9], *changed(old[12:40]), *arrivals]
+    before, after = (build_manifest(literal_table(spark, SCHEMA, docs), MANIFEST_COLUMNS) for docs in (old, new))
+
+    removed, added = only_in(old, new), only_in(new, old)
+    names = {(True, False): "removed", (False, True): "added", (True, True): "edited"}
+    expected = [(*key, removed[key], added[key], names[key in removed, key in added]) for key in removed | added]
+    assert {row[-1] for row in expected} == set(names.values())
+    assert_same_rows(changes_between(before, after), expected)
+    assert changes_between(after, after).isEmpty()
+    with pytest.raises(ValueError, match="cannot be compared"):
+        changes_between(before, replace(after, columns=["text"]))
+
+
 def test_an_empty_table_has_no_root(spark):
     manifest = build_manifest(literal_table(spark, SCHEMA), MANIFEST_COLUMNS)
     verdicts = verify_documents(manifest, literal_table(spark, SCHEMA, [{"doc_id": 1}]))
     assert manifest.root is None and verdicts.select("leaf", "root", "verified").collect() == [(None, None, False)]
+    assert changes_between(manifest, manifest).isEmpty()

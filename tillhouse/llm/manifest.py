@@ -20,10 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.frames import save_table
+from tillhouse.functions.expressions import first_that_fits
 from tillhouse.llm.arrays import as_bytes
 from tillhouse.llm.columns import repeated, with_match
 from tillhouse.llm.midstates import PROOF, MidstateTree
 from tillhouse.llm.tasks import Batches, map_batches
+from tillhouse.operators.joins import join_equal
 from tillhouse.operators.ordered import nulls_last, with_position
 from tillhouse.scratch import new_folder, releasing_stashes, stash
 from tillhouse.sources.hadoop import Folder
@@ -147,6 +149,37 @@ def verify_documents(manifest: Manifest, docs: DataFrame) -> DataFrame:
     return verdicts.withColumns({"root": root, "verified": (F.col("folded_root") == root).eqNullSafe(True)})
 
 
+def changes_between(old: Manifest, new: Manifest) -> DataFrame:
+    """The documents in which two versions of a dataset differ, from their manifests alone.
+
+    Unlike :func:`verify_documents`, this also finds what a version lacks. It gives a row per ``source`` and ``doc_id``,
+    nulls included, with the leaves that only the old version has, ``n_removed``, and only the new one, ``n_added``.
+    Repeated rows count repeatedly. ``change`` is removed, added or, with both, edited. A document that went to another
+    source is removed from one and added to the other. Only the sources whose subroots differ are taken apart.
+    """
+    if list(old.columns) != list(new.columns):
+        raise ValueError(f"leaves of {old.columns} cannot be compared with leaves of {new.columns}")
+
+    def leaves(manifest: Manifest, other: Manifest, sign: int) -> DataFrame:
+        # Leaves need not cover their source, so equal subroots count only under the same name.
+        unchanged = other.blocks.where(F.col("block") == 0).select("source", "subroot")
+        blocks = join_equal(manifest.blocks, unchanged, "left_anti")
+        entries = F.inline(F.arrays_zip("doc_ids", "digests")).alias("doc_id", "digest")
+        return blocks.select("source", entries, F.lit(sign).alias("gain"))
+
+    gain, removed, added = F.col("gain"), F.col("n_removed"), F.col("n_added")
+    return (
+        leaves(old, new, -1)
+        .union(leaves(new, old, 1))
+        .groupBy("source", "doc_id", "digest")
+        .agg(F.sum(gain).alias("gain"))
+        .where(gain != 0)
+        .groupBy("source", "doc_id")
+        .agg(F.sum(F.greatest(-gain, F.lit(0))).alias("n_removed"), F.sum(F.greatest(gain, F.lit(0))).alias("n_added"))
+        .withColumn("change", first_that_fits({"added": removed == 0, "removed": added == 0}, otherwise="edited"))
+    )
+
+
 def _id_and_digest(columns: Sequence[str]) -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), leaf_digest(columns).alias("digest")]
 
