@@ -22,15 +22,17 @@ from tillhouse import outcomes as oc
 from tillhouse.errors import InvalidRequestError
 from tillhouse.file_format import ENCODINGS, FileFormat
 from tillhouse.functions.partitions import PERIODS, Partitioning
-from tillhouse.jobs import archiving, daily, exporting, manual, publishing
+from tillhouse.jobs import archiving, daily, exporting, manual, publishing, raw_archive
 from tillhouse.jobs.dates import parse_day
 from tillhouse.jobs.recovery import recover_operations
 from tillhouse.layouts import ID
 from tillhouse.operators.exports import SENT
 from tillhouse.plans.catalogue import REPORTS
+from tillhouse.scratch import materialize
 from tillhouse.session import build_session
 from tillhouse.sources import schemas
 from tillhouse.sources.database import Database
+from tillhouse.sources.landing import Run
 from tillhouse.sources.operation_log import utc_now
 from tillhouse.sources.tables import TableFolder
 from tillhouse.sources.warehouse import Warehouse, open_tables
@@ -78,7 +80,7 @@ def _load_files(spark: SparkSession, args: Arguments) -> int:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Load deliveries as they appear in the landing folder or in an inbox of Parquet files."""
-    watch = args.open_runs, timedelta(minutes=args.sweep_minutes)
+    watch = args.open_runs, timedelta(minutes=args.sweep_minutes), args.archive
     arrivals = LandingFolder(spark, args.landing, *watch) if args.landing else Inbox(spark, args.inbox)
     start_watching(arrivals, _warehouse(spark, args), args.interval, _file_format(args)).awaitTermination()
 
@@ -119,6 +121,26 @@ def _restore(spark: SparkSession, args: Arguments) -> None:
     _print_json({"version": archiving.restore_archive(_warehouse(spark, args), args.archive).version})
 
 
+def _archive_raw(spark: SparkSession, args: Arguments) -> int:
+    """Copy the landed files of finished runs into the raw archive, and list the sources with files left out."""
+    report = raw_archive.archive_runs(spark, args.landing, args.archive, args.runs)
+    incomplete = report.where(F.col("files_left") > 0)
+    incomplete.show(truncate=False)
+    return int(not incomplete.isEmpty())
+
+
+def _restore_raw(spark: SparkSession, args: Arguments) -> None:
+    """Put the files of archived runs back into a landing folder."""
+    _print_json({"files": raw_archive.restore_runs(spark, args.landing, args.archive, args.runs)})
+
+
+def _audit_raw(spark: SparkSession, args: Arguments) -> int:
+    """Read the whole raw archive back, and list the files whose bytes are damaged."""
+    damaged = materialize(raw_archive.audit_archive(spark, args.archive).where(~F.col("is_intact")).select("path"))
+    damaged.show(truncate=False)
+    return int(not damaged.isEmpty())
+
+
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Run a named report, and show its first rows or save all of them."""
     report = REPORTS[args.name]
@@ -152,6 +174,11 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, args.warehouse, opening, partitioning=Partitioning(**chosen) if chosen else None)
 
 
+def _run_folder(text: str) -> Run:
+    day, _, run_id = text.partition("/")
+    return Run(int(run_id), date.fromisoformat(day))
+
+
 def _file_format(args: Arguments) -> FileFormat:
     return FileFormat(args.encoding, args.comma_is_always_decimal)
 
@@ -203,6 +230,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--interval", help='such as "1 minute"; without it, the stream ends once it is drained')
     command.add_argument("--open-runs", type=int, default=2, help="how many of the newest runs every tick lists")
     command.add_argument("--sweep-minutes", type=float, default=60, help="how often finished runs are listed too")
+    command.add_argument("--archive", help="the raw archive of the runs that were cleared from the landing folder")
 
     command = add("repair", _repair, warehouse)
     command.add_argument("--table", required=True)
@@ -230,6 +258,12 @@ def _parser() -> argparse.ArgumentParser:
     add("archive", _archive, data).add_argument("--out", required=True)
     add("restore", _restore, warehouse).add_argument("--archive", required=True)
 
+    for command in (add("archive-raw", _archive_raw), add("restore-raw", _restore_raw)):
+        command.add_argument("--landing", required=True)
+        command.add_argument("--archive", required=True)
+        command.add_argument("runs", nargs="+", type=_run_folder, metavar="DATE/RUN_ID")
+    add("audit-raw", _audit_raw).add_argument("--archive", required=True)
+
     command = add("report", _report, data)
     command.add_argument("name", choices=sorted(REPORTS), metavar="name", help=", ".join(sorted(REPORTS)))
     command.add_argument("--set", dest="options", action="append", default=[], metavar="NAME=VALUE")

@@ -14,7 +14,7 @@ import re
 import shutil
 import sys
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -49,6 +49,7 @@ _HASHED = {
 }
 PIECES = "path STRING, slice BIGINT, start BIGINT, first_row BIGINT, size BIGINT, lines BIGINT"
 _BYTES_PER_BATCH = 16 * 1024 * 1024
+_BYTES_PER_READ = 1024 * 1024
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
@@ -133,11 +134,74 @@ def _hash_and_cut(stream: pa.NativeFile, part_bytes: int) -> tuple[str, int, lis
 def read_parts(batches: Batches, root: str) -> Batches:
     """Append the ``content`` of each row's part of its ``path``, a few megabytes at a time."""
     files = open_root(root)
+
+    def read(part: dict) -> bytes:
+        with files.open_input_file(part["path"]) as file:
+            return file.read_at(part["header_size"], 0) + file.read_at(part["size"], part["start"])
+
+    return _with_content(batches, ["path", *_PART], read)
+
+
+def try_hashing(batches: Batches, root: str) -> Batches:
+    """Append the ``content_hash`` of each row's ``path`` or, if that cannot be read, the ``issue``."""
+    files = open_root(root)
+
+    def hash_or_issue(path: str) -> tuple[str | None, str | None]:
+        digest = hashlib.sha256()
+        try:
+            with files.open_input_stream(path, compression=None) as stream:
+                while chunk := stream.read(_BYTES_PER_READ):
+                    digest.update(chunk)
+        except OSError as error:
+            return None, f"cannot be read: {error}"
+        return digest.hexdigest(), None
+
+    for batch in batches:
+        found = [hash_or_issue(path) for path in batch["path"].to_pylist()]
+        for index, name in enumerate(["content_hash", "issue"]):
+            batch = batch.append_column(name, pa.array([file[index] for file in found], pa.string()))
+        yield batch
+
+
+def read_chunks(batches: Batches, root: str, chunk_bytes: int) -> Batches:
+    """Append the ``content`` of each row's ``path`` from ``start`` on. It is empty if the file cannot be read."""
+    files = open_root(root)
+
+    def read(chunk: dict) -> bytes:
+        try:
+            with files.open_input_file(chunk["path"]) as file:
+                return file.read_at(min(chunk_bytes, chunk["size_bytes"] - chunk["start"]), chunk["start"])
+        except OSError:
+            return b""
+
+    return _with_content(batches, ["path", "start", "size_bytes"], read)
+
+
+def hash_chunks(batches: Batches, key: Sequence[str]) -> Batches:
+    """For each run of rows with an equal ``key``, yield that key and, as ``found``, the hash of their ``content``."""
+    chunks = (chunk for batch in batches for chunk in zip(batch.select(key).to_pylist(), batch["content"]))
+    for values, run in itertools.groupby(chunks, key=lambda chunk: chunk[0]):
+        digest = hashlib.sha256()
+        for _, content in run:
+            digest.update(content.as_py())
+        yield pa.RecordBatch.from_pylist([{**values, "found": digest.hexdigest()}])
+
+
+def write_chunks(batches: Batches, root: str, work: str) -> Batches:
+    """Write the ``content`` of each run of rows with an equal ``path`` to that path, and yield the paths."""
+    files = open_root(root)
+    for path, runs in itertools.groupby(_runs_of_equal_path(batches), key=lambda run: run[0]):
+        with _whole_file(files, path, work) as stream:
+            for _, rows in runs:
+                stream.writelines(rows["content"].to_pylist())
+        yield pa.record_batch({"path": [path]})
+
+
+def _with_content(batches: Batches, columns: Sequence[str], read: Callable[[dict], bytes]) -> Batches:
     for batch in batches:
         contents, size = [], 0
-        for end, part in enumerate(batch.select(["path", *_PART]).to_pylist(), start=1):
-            with files.open_input_file(part["path"]) as file:
-                contents.append(file.read_at(part["header_size"], 0) + file.read_at(part["size"], part["start"]))
+        for end, row in enumerate(batch.select(columns).to_pylist(), start=1):
+            contents.append(read(row))
             size += len(contents[-1])
             if size >= _BYTES_PER_BATCH or end == len(batch):
                 yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))

@@ -25,6 +25,11 @@ def over_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "path")
 
 
+def by_size(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """Deal out rows that stand for ``size`` bytes in all: to every core, and to more tasks if the bytes are many."""
+    return rows.repartition(max(size // BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def list_files(spark: SparkSession, root: str, paths: Sequence[str], levels: int = 1) -> DataFrame:
     """Every file at or below ``paths``, hidden and empty ones included. All paths are relative to ``root``.
 
@@ -79,7 +84,6 @@ class FilesOnDisk(Deliveries):
     def _read(self, selection: DataFrame, task: Callable, adds: str, *spread_by: str) -> DataFrame:
         spark, wanted = selection.sparkSession, self.readable.select("delivery_seq", "path")
         wanted = wanted.join(selection, "delivery_seq")
-        tasks = max(self.size // BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
         reader = partial(task, root=Folder(spark, self.root).uri)
         schema = StructType([*wanted.schema, *StructType.fromDDL(adds)])
-        return wanted.repartition(tasks, "path", *spread_by).mapInArrow(reader, schema).drop("path")
+        return by_size(wanted, self.size, "path", *spread_by).mapInArrow(reader, schema).drop("path")

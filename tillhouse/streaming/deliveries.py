@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.file_format import TILL_FORMAT, FileFormat
 from tillhouse.jobs.late_markers import loaded_too_soon, stage_reload
 from tillhouse.jobs.loading import BeforeCommit, stage_listing, stage_strays, unhandled
+from tillhouse.jobs.raw_archive import restore_runs
 from tillhouse.scratch import releasing_stashes
 from tillhouse.sources.deliveries import Deliveries, DeliveryTable
 from tillhouse.sources.hadoop import Folder
@@ -67,12 +68,14 @@ class LandingFolder:
     Attributes:
         open_runs: How many of the newest runs are listed at every tick.
         sweep_every: How often all runs are listed, which is the longest that a file in a finished run waits.
+        archive: The raw archive, if finished runs are cleared. A run that a late marker reopens is restored from it.
     """
 
     spark: SparkSession
     folder: str
     open_runs: int = 2
     sweep_every: timedelta = timedelta(hours=1)
+    archive: str | None = None
 
     def __post_init__(self) -> None:
         if self.open_runs < 1 or self.sweep_every < timedelta(0):
@@ -92,6 +95,8 @@ class LandingFolder:
         return landed_deliveries(self.folder, batch)
 
     def of_runs(self, runs: Sequence[Run]) -> Deliveries:
+        if self.archive:
+            restore_runs(self.spark, self.folder, self.archive, runs)
         return open_landing(self.spark, self.folder, runs)
 
 
