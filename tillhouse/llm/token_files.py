@@ -8,8 +8,8 @@ The documents' ids, each followed by an end id, are laid end to end and cut into
 - ``doc_ids``: the documents that end in the sequence.
 
 Fixed-size lists have no offsets and the files are not compressed, so a sequence is a plain range of a file's bytes.
-``index.json`` is written last. It names the files in order, and so leaves out what a failed task had begun. A stream has
-no footer, and one that was cut off between two batches looks whole, so readers hold each file against the index.
+``index.json`` is written last. It names the files in order, and so leaves out what a failed task had begun. A stream
+has no footer, and one that was cut off between two batches looks whole, so readers hold each file against the index.
 """
 
 from __future__ import annotations
