@@ -7,6 +7,8 @@ takes a written record back. Stale deletes ignore ownership: they remove a key e
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,16 +16,19 @@ from tillhouse.file_format import TILL_FORMAT, FileFormat
 from tillhouse.functions.expressions import first_that_fits
 from tillhouse.layouts import BY_RECORD, ID, ITEM, RECORD_KEY
 from tillhouse.operators.decoding import decode, with_record_line
-from tillhouse.operators.joins import broadcast_if_small, lookup
+from tillhouse.operators.joins import broadcast_within, total_bytes
 from tillhouse.operators.ledger import listed_ids
 from tillhouse.operators.ordered import with_next, with_previous
-from tillhouse.scratch import materialize
-from tillhouse.store import Store, Transform
+from tillhouse.scratch import materialize, observed
+from tillhouse.store import Store
 
 #: The columns of a change: the one edit per record key that is left when a load is done.
 CHANGE_COLUMNS = [*RECORD_KEY, "delivery_seq", "line_no", "raw_line"]
 
 _KEYS_PER_BROADCAST = 250_000
+_MOST_BLOCKS = 1_000_000
+_PLACE_BITS = 6
+_WIDEST_BLOCK_BITS = 63
 
 
 def is_write() -> Column:
@@ -61,15 +66,26 @@ def net_changes(edits: DataFrame) -> DataFrame:
     )
 
 
-def near_keys(keys: DataFrame) -> Transform:
-    """A step that keeps all records with the given keys, and few others.
+def near_keys(keys: DataFrame) -> Callable[..., DataFrame]:
+    """A step that keeps all records with the given keys, and few others. Given ``left_anti``, it keeps the rest.
 
-    Tills count their ids up, so even a huge load touches few blocks of ids. Those blocks, unlike the keys, can
-    usually be broadcast, and the rest of the store is then dropped at the scan instead of being shuffled.
+    Tills count their ids up, so even a huge load touches few blocks of ids, and a mask tells which 64ths of each.
+    Those masks, unlike the keys, can be broadcast, so the rest of the store is told apart at the scan instead of being
+    shuffled. Scattered ids get wider blocks.
     """
-    block = F.shiftright(ID, (keys.count() // _KEYS_PER_BROADCAST).bit_length())
-    blocks = broadcast_if_small(materialize(keys.select("source_folder", block.alias("id_block")).distinct()))
-    return lambda rows: lookup(rows.withColumn("id_block", block), blocks, blocks.columns, "left_semi")
+    bits = max((keys.count() // _KEYS_PER_BROADCAST).bit_length(), _PLACE_BITS)
+    while True:
+        block = F.shiftright(ID, bits)
+        place = F.expr(f"shiftleft(1L, int(shiftright({ID}, {bits - _PLACE_BITS}) & {2**_PLACE_BITS - 1}))")
+        blocks = keys.groupBy(F.col("source_folder").alias("block_source"), block.alias("block"))
+        masks = blocks.agg(F.bit_or(place).alias("places"))
+        masks, found = observed(materialize, masks, count=F.count("*"), size=total_bytes(masks))
+        if found.count <= _MOST_BLOCKS or bits == _WIDEST_BLOCK_BITS:
+            break
+        bits = min(bits + _PLACE_BITS, _WIDEST_BLOCK_BITS)
+    masks = broadcast_within(masks, found.size)
+    in_block = (F.col("source_folder") == F.col("block_source")) & (block == F.col("block"))
+    return lambda rows, how="left_semi": rows.join(masks, in_block & (place.bitwiseAND(F.col("places")) != 0), how)
 
 
 def around_keys(store: Store, keys: DataFrame) -> Store:

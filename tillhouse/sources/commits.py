@@ -18,12 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.errors import ConcurrentWriteError
 from tillhouse.frames import literal_table
 from tillhouse.operators.joins import join_equal
+from tillhouse.session import unless_set
 from tillhouse.sources.hadoop import Folder
 from tillhouse.sources.schemas import Table
 
 #: The values of a table's partition columns.
 Partition = tuple[int, ...]
 
+# With a file open for each of the few partitions that it reads, a task need not sort its rows to write them.
+_WRITING_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "40"}
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -61,17 +65,24 @@ class Commit:
 
     def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows of a table, or of some of its partitions; none if it has never been written."""
-        base, wanted = f"{self.root}/{table.name}", None if partitions is None else set(partitions)
-        paths = [
-            f"{base}/write={write}/{folder}"
-            for folder, write in self.writes.get(table.name, {}).items()
-            if wanted is None or _values(folder) in wanted
-        ]
+        paths = self._paths(table, partitions)
         if not paths:
             return literal_table(self.spark, table.schema)
-        reader = self.spark.read.schema(f"{table.schema}, write STRING").option("basePath", base)
+        reader = self.spark.read.schema(f"{table.schema}, write STRING").option("basePath", f"{self.root}/{table.name}")
         return reader.parquet(*paths).selectExpr(*table.columns)
 
+    def has_file_of(self, size: int, table: Table, partitions: Collection[Partition]) -> bool:
+        """Whether one of these partitions has a file of at least ``size`` bytes."""
+        return any(Folder(self.spark, path).has_file_of(size) for path in self._paths(table, partitions))
+
+    def _paths(self, table: Table, partitions: Collection[Partition] | None) -> list[str]:
+        wanted = None if partitions is None else set(partitions)
+        return [
+            f"{self.root}/{table.name}/write={write}/{folder}"
+            for folder, write in self.writes.get(table.name, {}).items()
+            if wanted is None or _values(folder) in wanted
+        ]
+
 
 class Attempt:
     """Writes that nobody sees until :meth:`commit`. Different tables may be written at the same time."""
@@ -82,16 +93,25 @@ class Attempt:
         self._base = base
         self._writes = dict(base.writes)
 
-    def overwrite(self, table: Table, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
-        """Put ``rows`` in place of some partitions. They may also open new ones, but must lie in no other."""
+    def overwrite(
+        self, table: Table, rows: DataFrame, partitions: Collection[Partition] = (), carried: DataFrame | None = None
+    ) -> None:
+        """Put ``rows`` in place of some partitions. They may also open new ones, but must lie in no other.
+
+        ``carried`` are more rows, which come straight from the table's own files. They are laid out already, so the
+        tasks that read them write them too, without a shuffle or a sort.
+        """
         write, names = f"{self.version}-{uuid.uuid4().hex[:8]}", table.partition_columns
+        columns = [*[name for name in table.columns if name not in names], *table.partition_by]
         # Rebalancing gives a small partition one file, and spreads a large one, such as a large shop's, over many.
-        rows = rows.selectExpr(*[name for name in table.columns if name not in names], *table.partition_by)
-        rows = rows.hint("rebalance", *names)
+        rows = rows.selectExpr(*columns).hint("rebalance", *names)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*names, *table.sort_by)
         path = f"{self._base.root}/{table.name}/write={write}"
         rows.write.options(**dict(table.options)).partitionBy(*names).parquet(path)
+        if carried is not None:
+            with unless_set(carried.sparkSession, _WRITING_UNSORTED):
+                carried.selectExpr(*columns).write.options(**dict(table.options)).parquet(path, "append", names)
 
         written, replaced = Folder(self._base.spark, path).partition_folders(len(names)), set(partitions)
         kept = {name: own for name, own in self._writes.get(table.name, {}).items() if _values(name) not in replaced}

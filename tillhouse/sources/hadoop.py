@@ -31,6 +31,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def has_file_of(self, size: int) -> bool:
+        """Whether it holds a file of at least ``size`` bytes."""
+        return any(entry.getLen() >= size and entry.isFile() for entry in self._fs.listStatus(self._path))
+
     def partition_folders(self, depth: int) -> list[str]:
         """The relative names of a table's partitions. A table without partition columns has one, the empty name."""
         if not depth:

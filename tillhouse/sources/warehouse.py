@@ -58,6 +58,10 @@ _TAKEN_OVER = {LOAD_LEDGER: LEDGER, LIFECYCLE_EVENTS: STAGES}
 _PARTITIONING = "partitioning"
 # Every task generates its decoder anew, which takes as long as decoding thousands of records.
 _RECORDS_WORTH_A_TASK = 25_000
+# A smaller file is merged with the new records of its folder, so that small files do not pile up.
+_BYTES_WORTH_A_FILE = 1024 * 1024
+# The changed keys are broadcast to several joins, each of which builds a hash table of a few times their size.
+_GROWTH_OF_KEYS = 8
 
 
 class WarehouseView(Tables):
@@ -184,11 +188,12 @@ class Update:
         )
         if not extent.count:
             return changes
-        keys, is_small = changes.select(BY_RECORD), extent.key_bytes <= BROADCAST_BYTES_LIMIT
-        keys, narrow = (F.broadcast(keys), lambda rows: rows) if is_small else (keys, near_keys(keys))
+        keys, is_small = changes.select(BY_RECORD), extent.key_bytes * _GROWTH_OF_KEYS <= BROADCAST_BYTES_LIMIT
+        narrow = (lambda rows, how: rows.join(F.broadcast(keys), BY_RECORD, how)) if is_small else near_keys(keys)
 
         def changed(rows: DataFrame) -> DataFrame:
-            return narrow(rows).join(keys, BY_RECORD, "left_semi")
+            rows = narrow(rows, "left_semi")
+            return rows if is_small else rows.join(keys, BY_RECORD, "left_semi")
 
         state, filled = self.after, set(map(tuple, extent.filled))
         buckets = {(bucket,) for bucket in extent.buckets}
@@ -199,16 +204,21 @@ class Update:
             suspects &= _partitions_of(near)
         partitions = filled | (_partitions_of(changed(state.read(FACTS, suspects))) if suspects else set())
         stored, writes = state.read(FACTS, partitions), changes.where("is_write").withColumn("version", self._version)
+        replaced, spared = (changed(stored), None) if is_small else _told_apart(narrow(stored, "left_semi"), keys)
 
         def write_facts() -> None:
-            staying = stored.join(keys, BY_RECORD, "left_anti")
-            self.attempt.overwrite(FACTS, staying.unionByName(as_facts(writes, extent.count)), partitions)
+            merged, carried = stored, None
+            if state.commit.has_file_of(_BYTES_WORTH_A_FILE, FACTS, partitions):
+                is_large = stored.metadataColumn("_metadata")["file_size"] >= _BYTES_WORTH_A_FILE
+                merged, carried = stored.where(~is_large), narrow(stored.where(is_large), "left_anti")
+            rows = narrow(merged, "left_anti").unionByName(as_facts(writes, extent.count))
+            self.attempt.overwrite(FACTS, rows if spared is None else rows.unionByName(spared), partitions, carried)
 
         def write_blocks() -> None:
             every_block = state.read(ID_BLOCKS, buckets).union(_id_blocks(writes))
             self.attempt.overwrite(ID_BLOCKS, every_block.distinct(), buckets)
 
-        jobs = [write_facts, write_blocks, lambda: self.keep_replaced(FACTS, changed(stored))]
+        jobs = [write_facts, write_blocks, lambda: self.keep_replaced(FACTS, replaced)]
         run_concurrently(self.warehouse.spark, jobs)
         return changes
 
@@ -285,6 +295,12 @@ def as_store(facts: DataFrame) -> Store:
     return Store([ALL_RECORDS], lambda _: facts, (*LINEAGE, BY_HAND))
 
 
+def _told_apart(records: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records that have one of the keys, and those that have not, from a single join."""
+    records = stash(records.join(keys.distinct().withColumn("has_key", F.lit(True)), BY_RECORD, "left"))
+    return records.where("has_key").drop("has_key"), records.where("has_key IS NULL").drop("has_key")
+
+
 def _id_blocks(records: DataFrame) -> DataFrame:
     return records.select("source_folder", id_block(), PERIOD, BUCKET)
 
