@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.file_format import TILL_FORMAT, FileFormat
@@ -29,6 +29,7 @@ _KEYS_PER_BROADCAST = 250_000
 _MOST_BLOCKS = 1_000_000
 _PLACE_BITS = 6
 _WIDEST_BLOCK_BITS = 63
+_RUN_BITS = 6
 
 
 def is_write() -> Column:
@@ -42,6 +43,16 @@ def edits_of(records: DataFrame, replaced_entries: DataFrame) -> DataFrame:
     return records.select(*CHANGE_COLUMNS, "replaced_at").unionByName(deletes, allowMissingColumns=True)
 
 
+def _per_key(edits: DataFrame) -> GroupedData:
+    """Group by record key, for keys that seldom repeat.
+
+    Merging before the shuffle would sort each task's whole input, on disk, to save next to nothing. So the lines go
+    as they come, and short runs of ids stay together, since neighbouring lines are alike and compress well.
+    """
+    in_runs = edits.withColumn("id_run", F.shiftright(ID, _RUN_BITS)).repartition("source_folder", "id_run")
+    return in_runs.groupBy("source_folder", "table_name", ID, "id_run")
+
+
 def last_writes(records: DataFrame) -> DataFrame:
     """The record that wins each key: that of the latest file and, within it, the latest line."""
     latest = F.max(F.struct("delivery_seq", "line_no", "raw_line"))
@@ -53,7 +64,7 @@ def net_changes(edits: DataFrame) -> DataFrame:
 
     A file deletes before it writes, so a record stands unless a strictly later file deletes its key.
     """
-    folded = edits.groupBy(BY_RECORD).agg(
+    folded = _per_key(edits).agg(
         F.max(F.struct("delivery_seq", "line_no", "raw_line")).alias("latest"),
         F.max("replaced_at").alias("replaced_at"),
     )
