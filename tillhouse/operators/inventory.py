@@ -122,5 +122,9 @@ class Listing:
         return self.files.where(is_queued()).drop("disposition")
 
     def per_file(self, rows: DataFrame) -> DataFrame:
-        """Mark a table with a row of names and hashes per file for broadcast, if the listing is small enough."""
-        return broadcast_within(rows, self.size * _GROWTH_OF_LISTED_ROW)
+        """Mark a table with a row of names and hashes per file for broadcast, if the listing is small enough.
+
+        Otherwise it is joined by hashing, so that the other side, with the files' bytes or manifests, is not sorted.
+        """
+        marked = broadcast_within(rows, self.size * _GROWTH_OF_LISTED_ROW)
+        return rows.hint("shuffle_hash") if marked is rows else marked

@@ -11,8 +11,12 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.operators.batch import Contents
+from tillhouse.operators.joins import broadcast_within
+
+_BYTES_PER_NUMBER = 16
 
 
 class Deliveries(Contents, ABC):
@@ -27,6 +31,27 @@ class Deliveries(Contents, ABC):
         """One row per file, with the columns of :data:`tillhouse.sources.schemas.LISTING`."""
 
 
+@dataclass(frozen=True)
+class _Splits:
+    """How many ``files`` a scan gives, and the ``most`` that one of its tasks gets.
+
+    The number of tasks does not tell: a Parquet file is cut by its size, but a whole row group goes to one task.
+    """
+
+    files: int
+    most: int
+
+    @classmethod
+    def of(cls, files: DataFrame) -> _Splits:
+        per_task = files.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        return cls(*per_task.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first())
+
+    def evened(self, files: DataFrame) -> DataFrame:
+        """Some or all of the files, dealt out anew if the scan would leave half of the cores idle."""
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        return files.repartition(cores, "delivery_seq") if self.most * cores >= 2 * self.files else files
+
+
 def spread(files: DataFrame) -> DataFrame:
     """Deal files out to all cores if they come in too few splits. A file is far more work than its size suggests."""
     cores = files.sparkSession.sparkContext.defaultParallelism
@@ -45,12 +70,17 @@ class DeliveryTable(Deliveries):
 
     def hashed(self, selection: DataFrame) -> DataFrame:
         hashes = ["sha2(content, 256) AS content_hash", "bigint(length(content)) AS size_bytes", "NULL AS parts"]
-        files = self.files.select("delivery_seq", "content").join(selection, "delivery_seq")
-        return files.selectExpr(*selection.columns, *hashes)
+        files = self._contents(selection).selectExpr("delivery_seq", *hashes)
+        return files.join(selection, "delivery_seq").select(*selection.columns, *files.columns[1:])
 
     def fetch(self, selection: DataFrame, line: str | None = None) -> DataFrame:
-        return self._contents.join(selection.drop("parts"), "delivery_seq")
+        return self._splits.evened(self._contents(selection)).join(selection.drop("parts"), "delivery_seq")
+
+    def _contents(self, selection: DataFrame) -> DataFrame:
+        """The selected files' bytes. Bare numbers can be broadcast long after whole rows have become too many."""
+        numbers = broadcast_within(selection.select("delivery_seq"), self._splits.files * _BYTES_PER_NUMBER)
+        return self.files.select("delivery_seq", "content").join(numbers, "delivery_seq", "left_semi")
 
     @cached_property
-    def _contents(self) -> DataFrame:
-        return spread(self.files.select("delivery_seq", "content"))
+    def _splits(self) -> _Splits:
+        return _Splits.of(self.files)
