@@ -126,7 +126,8 @@ def decode_records(records: DataFrame, keep: Sequence[str], file_format: FileFor
         storing[column][stored_value_sql(replace(field, name=column))].extend(types)
     parsed = {column: rules.case_by_type_sql(cases, len(TABLE_OF_TYPE)) for column, cases in parsing.items()}
     parsed |= {ID: unfused_sql(parsed[ID]), "transaction_type": "transaction_type"}
-    first, *rest = [f"{rules.case_by_type_sql(cases)} AS {column}" for column, cases in storing.items()]
+    stored = {column: rules.case_by_type_sql(cases) for column, cases in storing.items()}
+    first, *rest = [f"{value} AS {column}" for column, value in (stored | {ID: unfused_sql(stored[ID])}).items()]
     identity = ["source_folder", "table_name"]
     return (
         records.select(*identity, *keep, evaluate_once(F.split("raw_line", ";")).alias("fields"))

@@ -50,6 +50,7 @@ _HASHED = {
 PIECES = "path STRING, slice BIGINT, start BIGINT, first_row BIGINT, size BIGINT, lines BIGINT"
 _BYTES_PER_BATCH = 16 * 1024 * 1024
 _BYTES_PER_READ = 1024 * 1024
+_ROWS_PER_BATCH = 10_000
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
@@ -84,16 +85,27 @@ def _whole_file(files: fs.FileSystem, path: str, work: str) -> Iterator[pa.Nativ
     files.move(draft, path)
 
 
+def _in_batches(rows: Iterator[tuple], schema: pa.Schema) -> Batches:
+    while chunk := list(itertools.islice(rows, _ROWS_PER_BATCH)):
+        yield pa.record_batch([pa.array(values, kind) for values, kind in zip(zip(*chunk), schema.types)], schema)
+
+
 def list_folders(batches: Batches, root: str, recursive: bool) -> Batches:
     """For each ``path``: what the folder holds, or the file itself. A path that does not exist gives nothing."""
     files = open_root(root)
-    for batch in batches:
-        for origin, path in zip(batch["origin"].to_pylist(), batch["path"].to_pylist()):
-            found = [files.get_file_info(path)]
-            if not found[0].is_file:
-                found = files.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=recursive))
-            rows = [(origin, entry.path, not entry.is_file, entry.size, entry.mtime) for entry in found]
-            yield pa.RecordBatch.from_pylist([dict(zip(_LISTED.names, row)) for row in rows], schema=_LISTED)
+
+    def entries(path: str) -> list[fs.FileInfo]:
+        if (itself := files.get_file_info(path)).is_file:
+            return [itself]
+        return files.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=recursive))
+
+    rows = (
+        (origin, entry.path, not entry.is_file, entry.size, entry.mtime)
+        for batch in batches
+        for origin, path in zip(batch["origin"].to_pylist(), batch["path"].to_pylist())
+        for entry in entries(path)
+    )
+    return _in_batches(rows, _LISTED)
 
 
 def hash_files(batches: Batches, root: str, part_bytes: int) -> Batches:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import layouts
+from tillhouse.functions.expressions import unfused_sql
 from tillhouse.functions.fields import format_sql
 from tillhouse.functions.records import case_by_type_sql, joined_line_sql
 from tillhouse.layouts import COMMON_FIELDS, LAYOUTS, Field, Kind, Layout, layout_of
@@ -19,6 +20,8 @@ Transform = Callable[[DataFrame], DataFrame]
 
 # Reserved by name, but it holds the amount of bonus that expired.
 _EXPIRED_BONUS = (layouts.BONUS, "reserved_20")
+# A projection that picks more columns than this by type is too large to be compiled as one method.
+_MOST_FUSED_CASES = 24
 
 
 @dataclass(frozen=True)
@@ -185,6 +188,9 @@ class Store:
                     types_by_value[column][typed].extend(layout.types)
         type_count = sum(len(layout.types) for layout in shared)
         values = {name: case_by_type_sql(cases, type_count) for name, cases in types_by_value.items()}
+        by_type = [name for name, value in values.items() if value.startswith("CASE")]
+        if len(by_type) > _MOST_FUSED_CASES:
+            values[by_type[-1]] = unfused_sql(values[by_type[-1]])
         first, *rest = [
             f"{values.get(name, f'CAST(NULL AS {kind.sql_type})')} AS {name}" for name, kind in target.kinds.items()
         ]
