@@ -240,3 +240,12 @@ def test_a_repair_changes_one_column_and_nothing_else(spark, tmp_path):
     repaired = [(1, "a", Decimal("2.5")), (1, None, Decimal("2.5")), (2, None, None)]
     assert_same_rows(store.table(table).select(ID, "bill_code", "bill_quantity"), repaired)
     assert_same_rows(store.table("tx_bill_storno_22_24").select(ID, "bill_quantity"), [(1, None)])
+
+
+def test_facts_and_stashed_lines_are_packed_with_zstandard(spark, tmp_path):
+    key = ["'K1/MAIN' AS source_folder", f"'{ITEMS}' AS table_name", f"1L AS {ID}"]
+    change = spark.range(1).selectExpr(*key, "id AS delivery_seq", "id AS line_no", f"'{line(1)}' AS raw_line")
+    update = Warehouse(spark, tmp_path).begin()
+    for rows in (update.apply(change), update.commit().read(FACTS)):
+        files = [pq.read_metadata(uri.removeprefix("file://")) for uri in rows.inputFiles()]
+        assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}

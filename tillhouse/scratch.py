@@ -44,7 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stash(rows: DataFrame, *partition_by: str) -> DataFrame:
+def stash(rows: DataFrame, *partition_by: str, **options: str) -> DataFrame:
     """As :func:`materialize`, but as a Parquet table, with a folder for each value of ``partition_by``.
 
     That suits wide rows, of which later passes read only some columns. It also suits loops: a checkpoint hands its
@@ -52,7 +52,12 @@ def stash(rows: DataFrame, *partition_by: str) -> DataFrame:
     """
     block = _block_folder.get()
     path = f"{block}/{uuid.uuid4().hex}" if block else new_folder(rows.sparkSession, "stash")
-    return save_table(rows, path, partition_by)
+    return save_table(rows, path, partition_by, **options)
+
+
+def stash_lines(rows: DataFrame) -> DataFrame:
+    """As :func:`stash`, for records as text, which Zstandard packs far better than Spark's default codec."""
+    return stash(rows, compression="zstd")
 
 
 def observed(

@@ -23,7 +23,7 @@ from tillhouse.layouts import BY_RECORD, ID, LAYOUT_OF_TABLE
 from tillhouse.operators.changes import CHANGE_COLUMNS, is_write, near_keys
 from tillhouse.operators.decoding import decode_records
 from tillhouse.operators.joins import BROADCAST_BYTES_LIMIT, broadcast_within, total_bytes
-from tillhouse.scratch import materialize, observed, stash
+from tillhouse.scratch import materialize, observed, stash, stash_lines
 from tillhouse.sources.commits import Attempt, Commit, Partition, without
 from tillhouse.sources.fact_tables import LINEAGE
 from tillhouse.sources.operation_log import OperationLog
@@ -40,8 +40,9 @@ FACTS = Table(
     {BUCKET} INT""",
     partition_by=(PERIOD, BUCKET),
     sort_by=("table_name", "transaction_date", "source_folder", ID),
-    # Ids recur across sources, so a file's lowest and highest id rule out no lookup. A Bloom filter does.
     options=(
+        ("compression", "zstd"),
+        # Ids recur across sources, so a file's lowest and highest id rule out no lookup. A Bloom filter does.
         (f"parquet.bloom.filter.enabled#{ID}", "true"),
         (f"parquet.bloom.filter.fpp#{ID}", "0.001"),
         (f"parquet.bloom.filter.candidates.number#{ID}", "9"),
@@ -179,7 +180,7 @@ class Update:
     def _change_facts(self, changes: DataFrame, as_facts: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
         """Take out the records with the keys of ``changes``, and add ``as_facts`` of those that have ``is_write``."""
         changes, extent = observed(
-            stash,
+            stash_lines,
             changes.withColumns(self.before.partitioning.columns()),
             count=F.count("*"),
             key_bytes=total_bytes(changes.select(BY_RECORD)),
