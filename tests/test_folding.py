@@ -22,3 +22,8 @@ def assert_folded_after_one_shuffle(folded) -> None:
 
 def test_a_load_does_not_sort_its_lines_before_it_shuffles_them(spark):
     assert_folded_after_one_shuffle(changes.net_changes(edits(spark)))
+
+
+def test_an_upsert_sorts_before_its_shuffle_only_where_keys_repeat(spark):
+    assert_folded_after_one_shuffle(changes.last_writes(edits(spark)))
+    assert_same_rows(changes.last_writes(edits(spark), keys_repeat=True), changes.last_writes(edits(spark)).collect())

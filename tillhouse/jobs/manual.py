@@ -79,7 +79,7 @@ def load_paths(
             run_concurrently(
                 warehouse.spark,
                 [
-                    lambda: update.apply(last_writes(records), file_format, by_hand=True),
+                    lambda: update.apply(last_writes(records, keys_repeat=True), file_format, by_hand=True),
                     lambda: update.merge(MANUAL_FILES, report.withColumn("operation_id", operation_id)),
                     lambda: update.merge(MANUAL_COUNTS, counts.withColumn("operation_id", operation_id)),
                 ],

@@ -53,10 +53,14 @@ def _per_key(edits: DataFrame) -> GroupedData:
     return in_runs.groupBy("source_folder", "table_name", ID, "id_run")
 
 
-def last_writes(records: DataFrame) -> DataFrame:
-    """The record that wins each key: that of the latest file and, within it, the latest line."""
+def last_writes(records: DataFrame, keys_repeat: bool = False) -> DataFrame:
+    """The record that wins each key: that of the latest file and, within it, the latest line.
+
+    If ``keys_repeat`` often, as when many tills are loaded under one source, each task first picks its own winners.
+    """
     latest = F.max(F.struct("delivery_seq", "line_no", "raw_line"))
-    return records.groupBy(BY_RECORD).agg(latest.alias("latest")).select(*RECORD_KEY, "latest.*")
+    per_key = records.groupBy(BY_RECORD) if keys_repeat else _per_key(records.select(CHANGE_COLUMNS))
+    return per_key.agg(latest.alias("latest")).select(*RECORD_KEY, "latest.*")
 
 
 def net_changes(edits: DataFrame) -> DataFrame:
