@@ -25,7 +25,7 @@ from tillhouse.operators.operations import fold_events
 from tillhouse.plans import audits, exports, sales
 from tillhouse.sources.commits import Attempt, Commit
 from tillhouse.sources.deliveries import DeliveryTable
-from tillhouse.sources.schemas import DELIVERY_LOG, EXPORT_FILES, QUARANTINE, Table
+from tillhouse.sources.schemas import DELIVERY_LOG, EXPORT_FILES, MANUAL_COUNTS, QUARANTINE, Table
 from tillhouse.sources.tables import TableFolder
 from tillhouse.sources.warehouse import FACTS, Warehouse, as_store
 
@@ -249,3 +249,18 @@ def test_facts_and_stashed_lines_are_packed_with_zstandard(spark, tmp_path):
     for rows in (update.apply(change), update.commit().read(FACTS)):
         files = [pq.read_metadata(uri.removeprefix("file://")) for uri in rows.inputFiles()]
         assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_loose_files_are_counted_without_being_read_again(spark, tmp_path, monkeypatch):
+    def noting(self, table, rows, replaced=None):
+        plans[table.name] = rows._jdf.queryExecution().optimizedPlan().toString()
+        merge(self, table, rows, replaced)
+
+    plans, merge, warehouse = {}, Attempt.merge, Warehouse(spark, tmp_path / "warehouse")
+    monkeypatch.setattr(Attempt, "merge", noting)
+    (tmp_path / "sound.txt").write_bytes(content(line(1), line(1), line(2, 50)))
+    (tmp_path / "refused.txt").write_bytes(content(line(5), line(0)))
+    load_paths(warehouse, [tmp_path / "sound.txt", tmp_path / "refused.txt"])
+    counts = warehouse.view().read(MANUAL_COUNTS).select("table_name", "records")
+    assert_same_rows(counts, [(ITEMS, 2), ("tx_cash_in_50", 1)])
+    assert "MapInArrow" not in plans[MANUAL_COUNTS.name]
