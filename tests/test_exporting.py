@@ -118,3 +118,15 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, settings, tmp_pat
     (tmp_path / "long.txt").write_bytes("".join(text + "\n" for text in lines).encode())
     settings({"spark.sql.files.maxPartitionBytes": "10000"})
     assert_same_rows(read_numbered_lines(spark, str(tmp_path)).select("line_number", "line"), enumerate(lines, 1))
+
+
+def test_text_files_are_listed_and_cut_by_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pyspark.sql.readwriter.DataFrameReader.text", None)
+    monkeypatch.setattr("tillhouse.sources.text_files.PART_BYTES", 7)
+    lines = ["#", "", "Чай" * 20, "", "a\r", "last"]
+    texts = {"a%2F b/ended.txt": "\ufeff" + "\n".join(lines) + "\n", "open.txt": "\n".join(lines), "empty.txt": ""}
+    for name, text in (texts | dict.fromkeys(["_work/a.txt", "c/.a.txt", "summary.json"], "ignored")).items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    wanted = [(f"file:{tmp_path}/{name}", *line) for name in texts if texts[name] for line in enumerate(lines, 1)]
+    assert_same_rows(read_numbered_lines(spark, str(tmp_path)), wanted)

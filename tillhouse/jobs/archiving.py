@@ -16,7 +16,7 @@ from tillhouse.functions.records import fault_sql
 from tillhouse.layouts import ID
 from tillhouse.operators.changes import last_writes
 from tillhouse.operators.decoding import routed
-from tillhouse.scratch import materialize, releasing_stashes, stash
+from tillhouse.scratch import materialize, releasing_stashes, stash_lines
 from tillhouse.sources.hadoop import Folder
 from tillhouse.sources.text_files import (
     folder_name_for,
@@ -53,7 +53,7 @@ def archive_store(spark: SparkSession, store: Store, out: str) -> ArchiveSummary
     path = F.concat(folder_name_for(F.col("source_folder")), F.lit("/"), day.cast("string"), F.lit(".txt"))
     with releasing_stashes(spark):
         # The only pass over the store. Counting these rows afterwards reads no more than their files' footers.
-        records = stash(store.lines().select(*keys, *order, "record_line"))
+        records = stash_lines(store.lines().select(*keys, *order, "record_line"))
         files = write_export_files(sorted_lines(records.where(day.isNotNull()), keys, order), path, out)
         file_count, record_count = files.agg(F.count("*"), F.zeroifnull(F.sum("records"))).first()
         summary = ArchiveSummary(file_count, record_count, records.count() - record_count)
@@ -77,8 +77,7 @@ def restore_archive(warehouse: Warehouse, archive: str) -> WarehouseView:
 
 
 def _records(lines: DataFrame) -> DataFrame:
-    # The folder name is encoded twice: once by the archive, and once more as part of a URI.
-    source = text_of_folder_name(F.url_decode(F.substring_index(F.substring_index("uri", "/", -2), "/", 1)))
+    source = text_of_folder_name(F.substring_index(F.substring_index("uri", "/", -2), "/", 1))
     return lines.where(F.col("line_number") > HEADER_LINES).select(
         source.alias("source_folder"),
         F.lit(None).cast("long").alias("delivery_seq"),

@@ -47,6 +47,8 @@ _HASHED = {
     "size_bytes": pa.int64(),
     "parts": pa.list_(pa.struct(dict.fromkeys(_PART, pa.int64()))),
 }
+PARTS = f"path STRING, {', '.join(f'{name} BIGINT' for name in _PART)}"
+_PARTS = pa.schema({"path": pa.string(), **dict.fromkeys(_PART, pa.int64())})
 PIECES = "path STRING, slice BIGINT, start BIGINT, first_row BIGINT, size BIGINT, lines BIGINT"
 _BYTES_PER_BATCH = 16 * 1024 * 1024
 _BYTES_PER_READ = 1024 * 1024
@@ -143,6 +145,25 @@ def _hash_and_cut(stream: pa.NativeFile, part_bytes: int) -> tuple[str, int, lis
     return digest.hexdigest(), size, parts
 
 
+def cut_at_lines(batches: Batches, root: str, part_bytes: int) -> Batches:
+    """Yield the parts, without a header, of each ``path``. A file within ``part_bytes`` is one, and is not opened."""
+    files = open_root(root)
+
+    def parts(path: str, size_bytes: int) -> Iterator[tuple]:
+        start = lines = 0
+        if size_bytes > part_bytes:
+            with files.open_input_file(path) as file:
+                while chunk := file.read(part_bytes):
+                    if b"\n" in chunk:
+                        stop = file.tell() - len(chunk) + chunk.rindex(b"\n") + 1
+                        yield path, 0, start, stop - start, lines
+                        start, lines = stop, lines + chunk.count(b"\n")
+        if start < size_bytes:
+            yield path, 0, start, size_bytes - start, lines
+
+    return _in_batches((part for batch in batches for file in batch.to_pylist() for part in parts(**file)), _PARTS)
+
+
 def read_parts(batches: Batches, root: str) -> Batches:
     """Append the ``content`` of each row's part of its ``path``, a few megabytes at a time."""
     files = open_root(root)

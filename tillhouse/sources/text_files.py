@@ -9,14 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.file_format import EXPORT_HEADER
-from tillhouse.operators.joins import broadcast_if_small, broadcast_rule
-from tillhouse.scratch import materialize, stash
+from tillhouse.operators.joins import broadcast_rule
+from tillhouse.scratch import materialize, observed, stash_lines
 from tillhouse.sources import file_tasks
 from tillhouse.sources.hadoop import Folder
-from tillhouse.sources.loose_files import over_all_cores
+from tillhouse.sources.loose_files import PART_BYTES, by_size, list_files, over_all_cores
 
 _FOLDER_PREFIX = "source-"
-_SPLITS_PER_TASK = 8
+_HIDDEN_PATH = r"(^|/)[._]"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def folder_name_for(text: Column) -> Column:
@@ -68,22 +69,20 @@ def with_record_number(lines: DataFrame, files: DataFrame, keys: Sequence[str])
 def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every ``line`` of the UTF-8 ``.txt`` files below ``root``, with its file's ``uri`` and its ``line_number``.
 
-    Files are read in splits like any other. Lines are numbered within their split, and each split adds the lines of
-    the splits before it, so no task needs a whole file.
+    Tasks list and read the files, so Spark's driver never holds their names. A large file is cut between lines into
+    parts, so no task needs a whole file. Files and folders whose names start with a dot or an underscore are ignored.
     """
-    text = spark.read.text(root, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.txt").select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
-    )
-    # Spark gives a task only some thirty files, however small they are.
-    tasks = max(spark.sparkContext.defaultParallelism, text.rdd.getNumPartitions() // _SPLITS_PER_TASK)
-    lines = stash(text.coalesce(tasks).withColumn("row_id", F.monotonically_increasing_id()))
-    lines_so_far = F.sum("lines").over(Window.partitionBy("uri").orderBy("split_start"))
-    shifts = materialize(
-        lines.groupBy("uri", "split_start")
-        .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_row_id"))
-        .select("uri", "split_start", (lines_so_far - F.col("last_row_id")).alias("shift"))
-    )
-    numbered = lines.join(broadcast_if_small(shifts), ["uri", "split_start"])
-    return numbered.select("uri", (F.col("row_id") + F.col("shift")).alias("line_number"), "line")
+    root, path = Folder(spark, root).uri, F.col("path")
+    found = list_files(spark, root, [""]).where(path.endswith(".txt") & ~path.rlike(_HIDDEN_PATH))
+    found, all_files = observed(materialize, found.select(path, "size_bytes"), size=F.zeroifnull(F.sum("size_bytes")))
+    parts = found.mapInArrow(partial(file_tasks.cut_at_lines, root=root, part_bytes=PART_BYTES), file_tasks.PARTS)
+    parts = by_size(parts, all_files.size, "path", "start")
+    contents = parts.mapInArrow(partial(file_tasks.read_parts, root=root), f"{file_tasks.PARTS}, content BINARY")
+
+    text, line = F.col("content").cast("string"), F.col("line")
+    split = contents.withColumns({"uri": F.concat(F.lit(f"{root}/"), path), "lines": F.split(text, "\n")})
+    ended = F.slice("lines", 1, F.size("lines") - text.endswith("\n").cast("int"))
+    lines = split.select("uri", "lines_before", F.posexplode(ended).alias("index", "line"))
+    number = F.col("lines_before") + F.col("index") + 1
+    unmarked = F.when((number == 1) & line.startswith(_BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
+    return stash_lines(lines.select("uri", number.alias("line_number"), unmarked.alias("line")))
