@@ -27,3 +27,8 @@ def test_files_are_hashed_at_the_scan_and_fetched_by_all_cores(spark, settings,
     assert plan.index("Exchange hashpartitioning") < plan.index("sha2")
     fetched = table.fetch(F.broadcast(selection))
     assert fetched.count() == 150 and 2 * busy_tasks(fetched) > spark.sparkContext.defaultParallelism
+
+
+def test_splits_without_rows_do_not_count_as_busy_cores(spark, settings, tmp_path):
+    files = deliveries.spread(in_one_row_group(spark, settings, tmp_path))
+    assert files.count() == 200 and 2 * busy_tasks(files) > spark.sparkContext.defaultParallelism

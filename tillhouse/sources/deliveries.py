@@ -53,9 +53,8 @@ class _Splits:
 
 
 def spread(files: DataFrame) -> DataFrame:
-    """Deal files out to all cores if they come in too few splits. A file is far more work than its size suggests."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "delivery_seq") if 2 * files.rdd.getNumPartitions() <= cores else files
+    """Deal files out to all cores if few tasks would get them. A file is far more work than its size suggests."""
+    return _Splits.of(files).evened(files)
 
 
 @dataclass(frozen=True)
