@@ -141,3 +141,11 @@ def test_random_lines_get_the_faults_and_values_of_the_model(spark):
 def test_nearly_all_real_records_take_the_quick_check(spark):
     quick = F.col("raw_line").rlike(plainly_sound_pattern()).cast("int")
     assert route_records(spark, sample_folder("sf0.01")).agg(F.avg(quick)).first()[0] > 0.95
+
+
+def test_lines_of_other_types_are_dropped_before_they_are_transcoded(spark):
+    records = decoding.records_of(files.opened(frame(spark, content(line(1, 55, "Чай"), line(2, 11, "Кофе")))))
+    closings = records.where("transaction_type = 55").select("line_no", "raw_line")
+    plan = closings._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("translate") < plan.index("= 55")
+    assert_same_rows(closings, [(1, line(1, 55, "Чай"))])

@@ -21,6 +21,14 @@ from tillhouse.store import ALL_RECORDS
 
 def numbered_lines(opened_files: DataFrame, file_format: FileFormat = TILL_FORMAT) -> DataFrame:
     """One row per record, with its text in ``raw_line``. ``line_no`` starts after the header and counts empty lines."""
+    return _transcoded(_byte_lines(opened_files), file_format)
+
+
+def _transcoded(lines: DataFrame, file_format: FileFormat) -> DataFrame:
+    return lines.withColumn("raw_line", evaluate_once(transcode(F.col("raw_line"), file_format.encoding)))
+
+
+def _byte_lines(opened_files: DataFrame) -> DataFrame:
     kept = [column for column in opened_files.columns if column not in ("content", "body")]
     return (
         opened_files.select(*kept, F.posexplode("body").alias("line_index", "line"))
@@ -28,7 +36,7 @@ def numbered_lines(opened_files: DataFrame, file_format: FileFormat = TILL_FORMA
         .select(
             *kept,
             (lines_before(opened_files) + F.col("line_index") + 1).alias("line_no"),
-            evaluate_once(transcode(F.col("line"), file_format.encoding)).alias("raw_line"),
+            F.col("line").alias("raw_line"),
         )
     )
 
@@ -50,8 +58,11 @@ def routed(lines: DataFrame) -> DataFrame:
 
 
 def records_of(opened_files: DataFrame, file_format: FileFormat = TILL_FORMAT) -> DataFrame:
-    """The numbered and routed records of opened files."""
-    return routed(numbered_lines(opened_files, file_format))
+    """The numbered and routed records of opened files.
+
+    Routing needs only digits, so it comes first, and the lines that a filter on type drops are never transcoded.
+    """
+    return _transcoded(routed(_byte_lines(opened_files)), file_format)
 
 
 def field_count() -> Column:
